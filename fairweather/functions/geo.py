@@ -4,16 +4,17 @@
 EARTH_RADIUS_M = 6356752
 
 
-def distance_m(lat1: str, lon1: str, lat2: str, lon2: str, radius: float = EARTH_RADIUS_M) -> str:
-    """Great-circle distance by the haversine formula."""
-    haversine = (
+def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The haversine of the angle between two positions: 0 for the same place, 1 for its antipode."""
+    return (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     )
-    return (
-        f"CASE WHEN {lat1} + {lon1} + {lat2} + {lon2} IS NOT NULL"
-        f" THEN {2 * radius} * asin(sqrt(least(1, greatest(0, {haversine})))) END"
-    )
+
+
+def arc_m(haversine_value: str, radius: float = EARTH_RADIUS_M) -> str:
+    """The great-circle distance for a haversine, which rounding may have pushed just outside 0 to 1."""
+    return f"{2 * radius} * asin(sqrt(IF({haversine_value} > 1, 1, abs({haversine_value}))))"
 
 
 def on_globe(lat: str, lon: str) -> str:

@@ -29,7 +29,7 @@ from fairweather.sources.headers import from_headers, to_headers
 from fairweather.sources.outputs import Output
 
 # The raw list of centres has its positions in the fourth field, whatever the header calls it.
-_DMS_FIELD = 3
+DMS_FIELD = 3
 
 # The tagged station list is the one output that grows with its input. Beyond this size it is written in parts.
 MAX_SINGLE_FILE_BYTES = 256 * 2**20
@@ -70,12 +70,12 @@ def format_centroids(spark: SparkSession, raw_centres: str, target: str | Output
     """Convert the semicolon file of department centres to decimal ``Lat`` and ``Long``. Replaces an earlier output."""
     records = read_in_order(spark, raw_centres, "_record", sep=";", keep_empty=True)
     fields = require_columns(records, headers.RAW_CENTRES.values(), raw_centres).columns[:-1]
-    if len(fields) <= _DMS_FIELD:
-        raise ValueError(f"{raw_centres} lacks required columns: the position in field {_DMS_FIELD + 1}")
+    if len(fields) <= DMS_FIELD:
+        raise ValueError(f"{raw_centres} lacks required columns: the position in field {DMS_FIELD + 1}")
     names = (headers.CENTRES["lat"], headers.CENTRES["lon"])
-    centres = convert_dms(skip_subheader(records, "_record"), fields[_DMS_FIELD], rules.west_letters, names)
+    centres = convert_dms(skip_subheader(records, "_record"), fields[DMS_FIELD], rules.west_letters, names)
     return _as_output(spark, target, replace=True).publish(
-        lambda path: write_quoted_csv(drop_column_at(centres, _DMS_FIELD), path, order="_record")
+        lambda path: write_quoted_csv(drop_column_at(centres, DMS_FIELD), path, order="_record")
     )
 
 

@@ -1,8 +1,12 @@
-"""Stored tables into which later deliveries are merged. A merge rewrites only the years that it touches."""
+"""Stored tables into which later deliveries are merged. A merge rewrites only the years that it touches.
+
+What a merge sets aside is filed under the ``table_version`` that it makes, so repeating a stopped merge doubles nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.dates import year_of_month
+from fairweather.jobs.concurrency import together
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.joins import merge_rows
 from fairweather.operators.months import months_in, years_spanned
@@ -14,6 +18,11 @@ from fairweather.sources.stored_table import StoredTable, slices_in, yearly_tabl
 from fairweather.sources.tables import read_table
 
 
+def _set_aside(rows: DataFrame, quarantine: StoredTable, table: StoredTable) -> None:
+    version = table.version + 1
+    quarantine.replace(derive_columns(rows, table_version=str(version)), [version])
+
+
 class DailyWeatherStore:
     """Clean station days below ``folder``."""
 
@@ -21,8 +30,8 @@ class DailyWeatherStore:
         self.spark = spark
         self.rules = rules
         self.days = yearly_table(spark, f"{folder}/days")
-        self.rejected_lines = StoredTable(spark, f"{folder}/quarantine/lines")
-        self.invalid_changes = StoredTable(spark, f"{folder}/quarantine/changes")
+        self.rejected_lines = StoredTable(spark, f"{folder}/quarantine/lines", "table_version")
+        self.invalid_changes = StoredTable(spark, f"{folder}/quarantine/changes", "table_version")
 
     def build(self, reports: DataFrame) -> None:
         """Store the clean days of raw reports."""
@@ -33,8 +42,11 @@ class DailyWeatherStore:
         """Insert or wholly replace the days of a delivery. Its last line for a day counts; nothing is deleted."""
         judged = delivery.judge_lines(lines, self.rules)
         reports = delivery.typed_lines(judged)
-        self.rejected_lines.append(delivery.rejected_lines(judged))
-        self.invalid_changes.append(invalid_reports(reports, self.rules))
+        together(
+            self.spark,
+            lambda: _set_aside(delivery.rejected_lines(judged), self.rejected_lines, self.days),
+            lambda: _set_aside(invalid_reports(reports, self.rules), self.invalid_changes, self.days),
+        )
         with materialized(self.spark, self._as_stored(clean_days(reports, self.rules, "line_id DESC"))) as changes:
             years = slices_in(changes, "year")
             self.days.replace(merge_rows(self.days.read(years), changes, STATION_DAY, _with_outcome), years)
@@ -62,7 +74,7 @@ class FigureStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.figures = yearly_table(spark, f"{folder}/figures")
-        self.invalid_revisions = StoredTable(spark, f"{folder}/quarantine/revisions")
+        self.invalid_revisions = StoredTable(spark, f"{folder}/quarantine/revisions", "table_version")
 
     def build(self, values: DataFrame) -> None:
         """Store the figures of the wide table."""
@@ -70,7 +82,7 @@ class FigureStore:
 
     def merge(self, revisions: DataFrame) -> None:
         """Update, insert and withdraw figures. The outcome is the same however revisions are split or repeated."""
-        self.invalid_revisions.append(series.invalid_revisions(revisions))
+        _set_aside(series.invalid_revisions(revisions), self.invalid_revisions, self.figures)
         with materialized(self.spark, _with_year(series.latest_figures(series.valid_revisions(revisions)))) as changes:
             years = slices_in(changes, "year")
             self.figures.replace(merge_rows(self.figures.read(years), changes, series.FIGURE, _last_published), years)

@@ -4,10 +4,13 @@ Each writes below ``out_dir``, in a folder named like the job, and returns the r
 goes to ``<out_dir>/quarantine/<job>``. Without ``out_dir`` the files last only as long as the application.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.dates import year_of_month
 from fairweather.jobs import files
+from fairweather.jobs.concurrency import together
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.coordinates import validate_dms
 from fairweather.plans import delivery
@@ -44,9 +47,13 @@ def daily_weather_clean(
     """One validated and typed row per station and day. Reports without a station or a usable date are set aside."""
     out_dir = out_dir or scratch_folder(spark)
     reports = read_table(spark, data_dir, "daily_weather")
-    StoredTable(spark, f"{out_dir}/quarantine/daily_weather_clean").replace(invalid_reports(reports, rules))
     days = clean_days(reports, rules).select(*STATION_DAY, *DAY_VALUES, "report_id")
-    return _publish_years(days, f"{out_dir}/daily_weather_clean", rules, year="year(obs_date)")
+    published, _ = together(
+        spark,
+        lambda: _publish_years(days, f"{out_dir}/daily_weather_clean", rules, year="year(obs_date)"),
+        lambda: _publish(invalid_reports(reports, rules), f"{out_dir}/quarantine/daily_weather_clean"),
+    )
+    return published
 
 
 def monthly_weather_clean(
@@ -76,10 +83,15 @@ def weather_tourism_clean(
 def weather_tourism(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = ORIGINAL) -> DataFrame:
     """The main result as a CSV file, beside the files of monthly weather and hotel nights that it is made from."""
     out_dir = out_dir or scratch_folder(spark)
-    months = department_monthly_weather(spark, data_dir, rules)
-    weather = files.write_output(months, headers.MONTHLY_WEATHER, f"{out_dir}/monthly_weather")
-    nights = department_hotel_nights(spark, data_dir, rules)
-    hotels = files.write_output(nights, headers.HOTEL_NIGHTS, f"{out_dir}/hotel_nights")
+
+    def write(query: Callable, file_headers: dict[str, str], name: str) -> str:
+        return files.write_output(query(spark, data_dir, rules), file_headers, f"{out_dir}/{name}")
+
+    weather, hotels = together(
+        spark,
+        lambda: write(department_monthly_weather, headers.MONTHLY_WEATHER, "monthly_weather"),
+        lambda: write(department_hotel_nights, headers.HOTEL_NIGHTS, "hotel_nights"),
+    )
     result = files.weather_tourism(spark, weather, hotels, f"{out_dir}/weather_tourism", rules)
     return files.with_numbers(files.read_output(spark, result, headers.WEATHER_TOURISM))
 
@@ -101,8 +113,12 @@ def read_weather_files(
     """The good lines of a delivery as a typed table. Bad lines and rejected files are set aside with the reason."""
     out_dir = out_dir or scratch_folder(spark)
     judged = delivery.judge_lines(read_table(spark, data_dir, "weather_lines"), rules)
-    StoredTable(spark, f"{out_dir}/quarantine/read_weather_files").replace(delivery.rejected_lines(judged))
-    return _publish(delivery.typed_lines(judged), f"{out_dir}/read_weather_files")
+    published, _ = together(
+        spark,
+        lambda: _publish(delivery.typed_lines(judged), f"{out_dir}/read_weather_files"),
+        lambda: _publish(delivery.rejected_lines(judged), f"{out_dir}/quarantine/read_weather_files"),
+    )
+    return published
 
 
 def series_revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

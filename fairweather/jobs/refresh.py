@@ -17,7 +17,7 @@ from fairweather.plans.daily import (
     department_station_months,
     valid_reports,
 )
-from fairweather.plans.places import department_centres
+from fairweather.plans.places import Departments, read_departments
 from fairweather.plans.tourism import DEPARTMENT_PERIOD
 from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.scratch import materialized, scratch_folder
@@ -38,10 +38,10 @@ class IncrementalMonths:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, centres: DataFrame, rules: Rules = CORRECTED, **counts: str
+        self, spark: SparkSession, folder: str, departments: Departments, rules: Rules = CORRECTED, **counts: str
     ) -> None:
         self.spark = spark
-        self.centres = centres
+        self.departments = departments
         self.rules = rules
         self.counts = counts
         self.days = StoredTable(spark, f"{folder}/days", slice_by="ref_month")
@@ -59,7 +59,7 @@ class IncrementalMonths:
             self.days.append(new_days, months, step)
             rivals = self.days.read(months).join(touched, touched.columns, "left_semi")
             current = top_per_key(rivals, STATION_DAY, LAST_RECEIVED)
-            recomputed = department_station_months(current, self.centres, **self.counts)
+            recomputed = department_station_months(current, self.departments, **self.counts)
             self.station_months.replace_keys(recomputed, touched, months, step)
         return area_months(self.station_months.read(months), ["departement", "depnum"], list(self.counts)), months
 
@@ -68,13 +68,13 @@ class MonthlyWeatherStore:
     """Clean monthly weather below ``folder``, first built from the reports received before ``cutoff``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, centres: DataFrame, cutoff: datetime, rules: Rules = CORRECTED
+        self, spark: SparkSession, folder: str, departments: Departments, cutoff: datetime, rules: Rules = CORRECTED
     ) -> None:
         self.cutoff = cutoff
         self.months = StoredTable(spark, f"{folder}/department_months", slice_by="ref_month")
         self._first_keys = StoredTable(spark, f"{folder}/first_build")
         self._increments = IncrementalMonths(
-            spark, folder, centres, rules, late_days=f"count_if(NOT {_received_before(cutoff)})"
+            spark, folder, departments, rules, late_days=f"count_if(NOT {_received_before(cutoff)})"
         )
 
     @property
@@ -118,6 +118,6 @@ def monthly_weather_refresh(
 ) -> DataFrame:
     """Bring stored monthly weather up to date with late and corrected reports, rewriting only the months they touch."""
     folder = f"{out_dir or scratch_folder(spark)}/monthly_weather_refresh"
-    store = MonthlyWeatherStore(spark, folder, department_centres(spark, data_dir, CORRECTED), cutoff)
+    store = MonthlyWeatherStore(spark, folder, read_departments(spark, data_dir, CORRECTED), cutoff)
     store.refresh(read_table(spark, data_dir, "daily_weather"))
     return store.read()

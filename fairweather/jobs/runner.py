@@ -2,11 +2,14 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from fairweather.jobs import files
+from fairweather.jobs.concurrency import together
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.csv_files import require_paths, year_folders
 from fairweather.sources.filesystem import FileSystem
@@ -53,7 +56,7 @@ def run_jobs(
     resume: bool = False,
     jobs: Sequence[Job] = JOBS,
 ) -> dict[str, JobResult]:
-    """Run the jobs in order, each reading what earlier ones wrote to ``<output_root>/<job>``.
+    """Run the jobs, each after those whose output in ``<output_root>/<job>`` it reads, and otherwise side by side.
 
     ``rules`` give the years and the country. All sources are looked for before any job starts.
 
@@ -69,7 +72,8 @@ def run_jobs(
     require_paths(spark, [path for job in jobs for path in source_paths(job)])
     inputs = FileSystem(spark, input_root)
     results: dict[str, JobResult] = {}
-    for job in jobs:
+
+    def run(job: Job) -> JobResult:
         earlier = [results[name].path for name in job.after]
         sources = {path: [inputs.size(path), inputs.modified(path)] for path in source_paths(job)}
         made_from = {"rules": repr(rules), "sources": sources, "outputs": earlier}
@@ -77,6 +81,13 @@ def run_jobs(
         reused = resume and output.is_current()
         if not reused:
             job.run(spark, *(f"{input_root}/{source}" for source in job.sources), *earlier, output, rules)
-        results[job.name] = JobResult(output.path, reused)
-        log.info("%s %s %s", job.name, "reused" if reused else "wrote", results[job.name].path)
-    return results
+        log.info("%s %s %s", job.name, "reused" if reused else "wrote", output.path)
+        return JobResult(output.path, reused)
+
+    order = TopologicalSorter({job.name: job.after for job in jobs})
+    order.prepare()
+    by_name = {job.name: job for job in jobs}
+    while ready := order.get_ready():
+        results.update(zip(ready, together(spark, *(partial(run, by_name[name]) for name in ready))))
+        order.done(*ready)
+    return {name: results[name] for name in by_name}

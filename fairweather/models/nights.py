@@ -28,8 +28,10 @@ _WEATHER = {"temp_mean": "temp_mean", "rain": "prcp / days", "wind": "wdsp"}
 _SEASON = ["departement", "calendar_month"]
 
 
-def _anomaly(name: str) -> str:
-    return f"coalesce({name} - normal_{name}, 0)"
+def _weather_effect(effects: dict[str, float]) -> str:
+    """However wild a reading is, the weather may at most halve or double the nights."""
+    terms = " + ".join(f"{literal(slope)} * coalesce({name} - normal_{name}, 0)" for name, slope in effects.items())
+    return f"greatest(-ln(2), least(ln(2), {terms}))"
 
 
 @dataclass(frozen=True)
@@ -42,33 +44,30 @@ class NightsModel:
     @classmethod
     def fit(cls, history: DataFrame) -> "NightsModel":
         """Learn from ``model_inputs``. Every window and median covers one department, so at most one row per month."""
+        logged = derive_columns(history.repartition("departement"), log_nights="log1p(greatest(nights_all, 0))")
+        effects = _fit_effects(logged)
+
         same_year = f"OVER (PARTITION BY departement, {year_of_month('ref_month')})"
         same_season = f"OVER (PARTITION BY {', '.join(_SEASON)})"
         normals = {f"normal_{name}": f"avg({name}) {same_season}" for name in _WEATHER}
-        rows = derive_columns(history.repartition("departement"), log_nights="log1p(greatest(nights_all, 0))")
-        rows = derive_columns(rows, swing=f"log_nights - median(log_nights) {same_year}")
-        rows = derive_columns(
-            rows,
-            season=f"median(swing) {same_season}",
-            age="row_number() OVER (PARTITION BY departement ORDER BY ref_month DESC)",
-            **normals,
-        )
-        rows = materialize(rows)
+        rows = derive_columns(logged, age="row_number() OVER (PARTITION BY departement ORDER BY ref_month DESC)", **normals)
+        rows = derive_columns(rows, in_usual_weather=f"log_nights - {_weather_effect(effects)}")
+        rows = derive_columns(rows, swing=f"in_usual_weather - median(in_usual_weather) {same_year}")
+        rows = derive_columns(rows, season=f"median(swing) {same_season}")
 
-        departments = rows.groupBy("departement").agg(*named(level="median(IF(age <= 12, log_nights - season, NULL))"))
+        recent_level = "median(IF(age <= 12, in_usual_weather - season, NULL))"
+        departments = rows.groupBy("departement").agg(*named(level=recent_level))
         seasons = (
             derive_columns(departments, calendar_month="explode(sequence(1, 12))")
             .join(rows.select(*_SEASON, "season", *normals).dropDuplicates(_SEASON), _SEASON, "left")
             .selectExpr(*_SEASON, "level + coalesce(season, 0) AS usual", *normals)
         )
-        return cls(seasons, _weather_effects(rows))
+        return cls(seasons, effects)
 
     def predict(self, months: DataFrame) -> DataFrame:
         """Append ``predicted`` and ``without_weather`` to the ``model_inputs`` of the departments that it knows."""
-        weather = " + ".join(f"{literal(slope)} * {_anomaly(name)}" for name, slope in self.effects.items())
-        # However wild a reading is, the weather may at most halve or double the nights.
-        effect = f"greatest(-ln(2), least(ln(2), {weather}))"
-        estimates = named(predicted=f"greatest(0, expm1(usual + {effect}))", without_weather="greatest(0, expm1(usual))")
+        logs = {"predicted": f"usual + {_weather_effect(self.effects)}", "without_weather": "usual"}
+        estimates = named(**{name: f"greatest(0, expm1({value}))" for name, value in logs.items()})
         return months.join(self.seasons, _SEASON).select(*months.columns, *estimates)
 
     def save(self, path: str) -> None:
@@ -80,11 +79,17 @@ class NightsModel:
         return cls(spark.read.parquet(f"{path}/seasons"), FileSystem(spark, path).read_json(f"{path}/effects.json"))
 
 
-def _weather_effects(rows: DataFrame) -> dict[str, float]:
-    anomalies = {name: _anomaly(name) for name in _WEATHER}
-    # A month that is far off its season shows a gap in the statistics, not the weather.
-    usable = rows.select(*named(label="swing - season", **anomalies)).where("temp_mean <> 0 AND abs(label) < 0.3")
-    if len(usable.take(2 * len(_WEATHER))) < 2 * len(_WEATHER):
+def _fit_effects(months: DataFrame) -> dict[str, float]:
+    """Regress the change in log nights since the same calendar month before on the change in its weather."""
+
+    def change(column: str) -> str:
+        return f"{column} - lag({column}) OVER (PARTITION BY {', '.join(_SEASON)} ORDER BY ref_month)"
+
+    weather = {name: f"coalesce({change(name)}, 0)" for name in _WEATHER}
+    # A total that changes by half shows a gap in the statistics, not the weather.
+    usable = months.select(*named(label=change("log_nights"), **weather)).where("temp_mean <> 0 AND abs(label) < ln(1.5)")
+    usable = materialize(usable)
+    if usable.count() < 2 * len(_WEATHER):
         return dict.fromkeys(_WEATHER, 0.0)
     features = VectorAssembler(inputCols=list(_WEATHER), outputCol="features").transform(usable)
     regression = LinearRegression(regParam=0.01, solver="normal").fit(features)

@@ -6,11 +6,13 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.measures import MEASURE_NAMES
 from fairweather.plans.daily import STATION_DAY, read_clean_days
 from fairweather.sources.outputs import Output
 from fairweather.sources.scratch import materialize, scratch_folder
 
+# What the model needs of a clean day, beside its date.
+READINGS = ["lat", "temp_mean", "temp_max", "temp_min", "dewp", "slp", "visib", "wdsp", "mxspd"]
+
 # Signs of rain, each shifted and scaled so that an ordinary day lies within about one of zero.
 _SIGNALS = {
     "dryness": "(temp_mean - dewp - 4) / 2.5",
@@ -52,8 +54,7 @@ def classify_days(days: DataFrame, model_dir: str, test_from: int = 2018) -> Dat
 
     The model can be loaded again with ``PipelineModel.load(Output(spark, model_dir).path)``.
     """
-    readings = [name for name in MEASURE_NAMES if name != "prcp"]
-    labelled = materialize(days.selectExpr(*STATION_DAY, "lat", *readings, "prcp > 0 AS rained"))
+    labelled = materialize(days.selectExpr(*STATION_DAY, *READINGS, "prcp > 0 AS rained"))
     for_training = f"rained IS NOT NULL AND obs_date < DATE '{test_from}-01-01'"
     training = labelled.where(for_training)
     if training.isEmpty():

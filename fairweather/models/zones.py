@@ -41,7 +41,8 @@ def assign_zones(stations: DataFrame, zones: int = 5) -> DataFrame:
 def _cluster(points: DataFrame, zones: int, total_squares: float) -> KMeansModel:
     attempts = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=zones, predictionCol="zone", seed=seed, tol=0.002, maxIter=300).fit(points)
+        # Each further seeding step reaches stations that lie closer together than the earlier steps could see.
+        model = KMeans(k=zones, predictionCol="zone", seed=seed, initSteps=2 + seed, tol=0.002, maxIter=300).fit(points)
         unused = zones - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / total_squares
         if unexplained < 1e-20 or (not unused and unexplained <= _MAX_UNEXPLAINED):

@@ -18,7 +18,7 @@ BLOCK = "_block"
 # Callers cut their table into about this many blocks at most, which bounds every per-block table that is broadcast.
 MAX_BLOCKS = 32_768
 
-_PROBES_PER_SHARD = 8_192
+PROBES_PER_SHARD = 8_192
 
 Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Match = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -76,7 +76,7 @@ def search_blocks(
         return pa.table([*columns, pa.array(distances)], names=schema.names)
 
     sent = materialize(probes.mapInArrow(send, StructType([*probe_schema, StructField(BLOCK, LongType())])))
-    shards = F.broadcast(sent.groupBy(BLOCK).agg(*named(_shards=f"ceil(count(*) / {_PROBES_PER_SHARD})")))
+    shards = F.broadcast(sent.groupBy(BLOCK).agg(*named(_shards=f"ceil(count(*) / {PROBES_PER_SHARD})")))
     spread = derive_columns(sent.join(shards, BLOCK), _shard=f"pmod(xxhash64({', '.join(probe_key)}), _shards)")
     copied = derive_columns(members.join(shards, BLOCK), _shard="explode(sequence(0, _shards - 1))")
     left, right = (side.drop("_shards").groupBy(F.col(BLOCK), F.col("_shard")) for side in (spread, copied))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fairweather.functions.expressions import one_of, quoted
-from fairweather.functions.geo import EARTH_RADIUS_M, distance_m
+from fairweather.functions.geo import EARTH_RADIUS_M, arc_m, haversine
 from fairweather.operators.columns import derive_columns, derive_once
 
 # The marks for degrees, minutes and seconds, and the precision of a converted position.
@@ -62,4 +62,4 @@ def add_distance(
     df: DataFrame, start: tuple[str, str], end: tuple[str, str], name: str = "distance_m", radius: float = EARTH_RADIUS_M
 ) -> DataFrame:
     """Append the great-circle distance between two pairs of latitude and longitude columns."""
-    return derive_columns(df, **{name: distance_m(*map(quoted, (*start, *end)), radius)})
+    return derive_columns(df, **{name: arc_m(haversine(*map(quoted, (*start, *end))), radius)})

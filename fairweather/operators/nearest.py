@@ -8,89 +8,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import literal, named
-from fairweather.functions.geo import EARTH_RADIUS_M, distance_m
+from fairweather.functions.geo import arc_m, haversine
 from fairweather.operators.arrays import as_numpy
 from fairweather.operators.joins import join_summary
-from fairweather.operators.sphere import distances_m
+from fairweather.operators.sphere import unit_vectors
 from fairweather.operators.tiles import nearest_by_tiles
 
 # The broadcast grid has a fixed number of cells, and each lists at most this many sites.
 MAX_BROADCAST_SITES = 500
-_GRID_SIDE = 32
-_OUTSIDE_GRID = -1
+_SIDE = 32
+_OUTSIDE = -1
 
+Span = tuple[float, float]
 
-def nearest_join(
-    points: DataFrame,
-    sites: DataFrame,
-    site_order: Sequence[str],
-    position: tuple[str, str] = ("lat", "lon"),
-    count: int = 1,
-    how: str = "left",
-    max_broadcast_sites: int = MAX_BROADCAST_SITES,
-) -> DataFrame:
-    """Append the columns of each point's nearest sites, however far, with ``distance_m`` and ``site_rank``.
 
-    A short list of sites is broadcast as a grid that names the few sites worth measuring from each cell. A longer one
-    is searched tile by tile, once for each distinct position.
+class NearestSites:
+    """Sites that are ready to be joined to any number of tables or batches.
+
+    A short list of sites is broadcast as a grid that names the two or three worth measuring from each cell. A longer
+    one is searched tile by tile, once for each distinct position.
 
     Args:
         sites: Rows with ``site_lat`` and ``site_lon``. Their other columns are named unlike the points'.
-        site_order: Columns that rank sites at the same distance.
-        position: The points' numeric latitude and longitude columns.
+        order: Columns that rank sites at the same distance.
         count: How many sites, and so rows, each point gets.
-        how: ``left`` keeps a point that has no position or finds no site; ``inner`` drops it.
     """
-    sites = sites.dropna(subset=["site_lat", "site_lon"])
-    first_sites = sites.limit(max_broadcast_sites + 1).toArrow()
-    if len(first_sites) <= max_broadcast_sites:
-        return _nearest_by_grid(points, first_sites, site_order, position, count, how)
-    positions = points.select(*named(lat=position[0], lon=position[1])).dropna().distinct()
-    found = nearest_by_tiles(positions, sites, ["lat", "lon"], site_order, count, decimals=9)
-    return join_summary(points, found.toDF(*position, *found.columns[2:]), position, how)
-
-
-def _nearest_by_grid(
-    points: DataFrame, sites: pa.Table, site_order: Sequence[str], position: tuple[str, str], count: int, how: str
-) -> DataFrame:
-    axes = [_grid_axis(as_numpy(sites, name)) for name in ("site_lat", "site_lon")]
-    row, column = (f"({name} - {literal(start)}) / {literal(step)}" for name, (start, step) in zip(position, axes))
-    cell = f"""
-        CASE WHEN {row} >= 0 AND {row} < {_GRID_SIDE} AND {column} >= 0 AND {column} < {_GRID_SIDE}
-             THEN floor({row}) * {_GRID_SIDE} + floor({column})
-             WHEN {row} + {column} IS NOT NULL THEN {_OUTSIDE_GRID} END"""
-    grid = points.sparkSession.createDataFrame(_candidates_by_cell(sites, axes, count))
-
-    metres = distance_m(*position, "_site.site_lat", "_site.site_lon")
-    ties = ", ".join(f"_site.{name} AS _tie_{name}" for name in site_order)
-    ranked = f"sort_array(transform(_candidates, _site -> struct({metres} AS distance_m, {ties}, _site AS site)))"
-    explode = {"left": "posexplode_outer", "inner": "posexplode"}[how]
-    return (
-        points.join(F.broadcast(grid), F.expr(f"{cell} = _cell"), "left")
-        .selectExpr("*", f"{explode}(slice({ranked}, 1, {count})) AS (_place, _found)")
-        .selectExpr("*", "_found.site.*", "_found.distance_m", "_place + 1 AS site_rank")
-        .drop("_cell", "_candidates", "_place", "_found")
-    )
-
-
-def _grid_axis(degrees: np.ndarray) -> tuple[float, float]:
-    """Start and step of cells that span the bulk of the sites with a margin. A few remote sites don't stretch them."""
+
+    def __init__(
+        self, sites: DataFrame, order: Sequence[str], count: int = 1, max_broadcast: int = MAX_BROADCAST_SITES
+    ) -> None:
+        self.sites = sites.where("site_lat IS NOT NULL AND site_lon IS NOT NULL")
+        self.order = order
+        self.count = count
+        self._grid = None
+        first_sites = self.sites.limit(max_broadcast + 1).toArrow()
+        if len(first_sites) <= max_broadcast:
+            self._spans = [_bulk(as_numpy(first_sites, name)) for name in ("site_lat", "site_lon")]
+            self._grid = sites.sparkSession.createDataFrame(_candidates_by_cell(first_sites, *self._spans, count))
+
+    def join(self, points: DataFrame, position: tuple[str, str] = ("lat", "lon"), how: str = "left") -> DataFrame:
+        """Append the columns of each point's nearest sites, however far, with ``distance_m`` and ``site_rank``.
+
+        A point that has no numeric ``position`` or finds no site is kept if ``how`` is ``left``, not if ``inner``.
+        """
+        if self._grid is not None:
+            return self._join_grid(points, position, how)
+        positions = points.select(*named(lat=position[0], lon=position[1])).dropna().distinct()
+        found = nearest_by_tiles(positions, self.sites, ["lat", "lon"], self.order, self.count, decimals=6)
+        return join_summary(points, found.toDF(*position, *found.columns[2:]), position, how)
+
+    def _join_grid(self, points: DataFrame, position: tuple[str, str], how: str) -> DataFrame:
+        row, column = (
+            f"(width_bucket({name}, {literal(low)}, {literal(high)}, {_SIDE}) - 1)"
+            for name, (low, high) in zip(position, self._spans)
+        )
+        cell = f"""
+            CASE WHEN {row} NOT IN (-1, {_SIDE}) AND {column} NOT IN (-1, {_SIDE}) THEN {row} * {_SIDE} + {column}
+                 WHEN {" + ".join(position)} IS NOT NULL THEN {_OUTSIDE} END"""
+        listed = points.join(F.broadcast(self._grid), F.expr(f"{cell} = _cell"), "left")
+        if how == "inner":
+            # As a filter on a left join this is not turned into further tests of the points' positions.
+            listed = listed.where("coalesce(size(_candidates), 0) > 0")
+
+        remoteness = haversine(*position, "_site.site_lat", "_site.site_lon")
+        ties = ", ".join(f"_site.{name} AS _tie_{name}" for name in self.order)
+        measured = f"transform(_candidates, _site -> struct({remoteness} AS remoteness, {ties}, _site AS site))"
+        if self.count == 1:
+            found = listed.selectExpr("*", "IF(size(_candidates) > 0, 0, NULL) AS _place", f"array_min({measured}) AS _found")
+        else:
+            found = listed.selectExpr("*", f"posexplode_outer(slice(sort_array({measured}), 1, {self.count})) AS (_place, _found)")
+        return found.selectExpr(
+            "*", "_found.site.*", f"{arc_m('_found.remoteness')} AS distance_m", "_place + 1 AS site_rank"
+        ).drop("_cell", "_candidates", "_place", "_found")
+
+
+def _bulk(degrees: np.ndarray) -> Span:
+    """A range that holds most of the values, with a margin. A few remote sites do not stretch it."""
     low, high = np.quantile(degrees, [0.05, 0.95]) if len(degrees) else (0, 0)
     margin = max((high - low) / 4, 0.1)
-    return float(low - margin), float(high - low + 2 * margin) / _GRID_SIDE
+    return float(low - margin), float(high + margin)
 
 
-def _candidates_by_cell(sites: pa.Table, axes: list[tuple[float, float]], count: int) -> pa.Table:
+def _candidates_by_cell(sites: pa.Table, latitudes: Span, longitudes: Span, count: int) -> pa.Table:
     """For each cell the sites that can be among the nearest from somewhere in it; outside the grid, all sites."""
-    (south, height), (west, width) = axes
-    cells = np.arange(_GRID_SIDE**2)
-    lat, lon = south + (cells // _GRID_SIDE + 0.5) * height, west + (cells % _GRID_SIDE + 0.5) * width
-    metres = distances_m(lat[:, None], lon[:, None], as_numpy(sites, "site_lat"), as_numpy(sites, "site_lon"))
-    # Moving from the middle of a cell changes any distance by at most half the diagonal.
-    diagonal = EARTH_RADIUS_M * np.radians(np.hypot(height, width))
-    reach = np.sort(metres)[:, :count].max(axis=1, initial=0) + diagonal + 1
-    listed = np.vstack([metres <= reach[:, None], np.ones(len(sites), bool)])
+    cells = np.arange(_SIDE**2)
+    height, width = (np.ptp(span) / _SIDE for span in (latitudes, longitudes))
+    middles = unit_vectors(latitudes[0] + (cells // _SIDE + 0.5) * height, longitudes[0] + (cells % _SIDE + 0.5) * width)
+    vectors = unit_vectors(as_numpy(sites, "site_lat"), as_numpy(sites, "site_lon"))
+    closeness = middles @ vectors.T
+    # Within a cell, one site's lead in closeness over another changes by at most this much.
+    sway = np.radians(np.hypot(height, width)) / 2 * np.linalg.norm(vectors[:, None] - vectors, axis=2) + 1e-12
+    in_reach = np.zeros(closeness.shape, bool)
+    for leader in np.argsort(-closeness).T[:count]:
+        in_reach |= closeness[cells, leader][:, None] - closeness <= sway[leader]
+
+    listed = np.vstack([in_reach, np.ones(len(sites), bool)])
     offsets = np.append(0, listed.sum(axis=1).cumsum()).astype(np.int32)
     records = pa.StructArray.from_arrays([column.combine_chunks() for column in sites.columns], sites.column_names)
     candidates = pa.ListArray.from_arrays(offsets, records.take(listed.nonzero()[1]))
-    return pa.table({"_cell": np.append(cells, _OUTSIDE_GRID), "_candidates": candidates})
+    return pa.table({"_cell": np.append(cells, _OUTSIDE), "_candidates": candidates})

@@ -2,8 +2,8 @@
 
 The sites are sorted along a space-filling curve and cut into tiles of equal row count, so crowded places get small
 tiles. Each tile is summed up by its bounding box and a few of its sites, its anchors. The anchors prove a distance
-within which a point has enough sites, and the point visits only the tiles whose boxes come that close, typically two
-or three. No distance limit is needed and no candidate is given up.
+within which a point has enough sites, and the point visits only the tiles whose boxes come that close, typically a
+handful. No distance limit is needed and no candidate is given up.
 """
 
 import math

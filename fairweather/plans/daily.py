@@ -10,7 +10,7 @@ from fairweather.functions.geo import on_globe
 from fairweather.measures import MARKERS, MEASURE_NAMES, MONTHLY_SUMMARY, TEMPERATURES
 from fairweather.operators.aggregate import aggregate_by_spec, top_per_key
 from fairweather.operators.columns import cast_measures, derive_columns, to_celsius
-from fairweather.plans.places import department_centres, tag_departments
+from fairweather.plans.places import Departments, read_departments
 from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.tables import read_table
 
@@ -65,9 +65,9 @@ def french_with_position(days: DataFrame) -> DataFrame:
     return days.where("french AND lat IS NOT NULL")
 
 
-def tag_days(days: DataFrame, centres: DataFrame) -> DataFrame:
+def tag_days(days: DataFrame, departments: Departments) -> DataFrame:
     """The French days that have a position, each with the department nearest to where the station stood that day."""
-    tagged = tag_departments(french_with_position(days), centres, CORRECTED, how="inner")
+    tagged = departments.tag(french_with_position(days), how="inner")
     return tagged.select(*STATION_DAY, "departement", "depnum", "lat", "lon", *MEASURE_NAMES)
 
 
@@ -84,14 +84,14 @@ def monthly_temperatures(days: DataFrame, keys: Sequence[str], min_days: int = 1
     return months.where(f"days >= {min_days}")
 
 
-def department_station_months(days: DataFrame, centres: DataFrame, **counts: str) -> DataFrame:
+def department_station_months(days: DataFrame, departments: Departments, **counts: str) -> DataFrame:
     """The first level of the monthly summary: French days per station, position and month, with their department.
 
     ``counts`` are further aggregates over the days. Tagging after the aggregation spares a search for every day.
     """
     keys = ["station", "lat", "lon"]
     months = by_month(french_with_position(days), keys, MONTHLY_SUMMARY, days="count(*)", **counts)
-    return tag_departments(months, centres, CORRECTED, how="inner")
+    return departments.tag(months, how="inner")
 
 
 def area_months(station_months: DataFrame, area: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
@@ -101,8 +101,8 @@ def area_months(station_months: DataFrame, area: Sequence[str], counts: Sequence
     return aggregate_by_spec(station_months, keys, MONTHLY_SUMMARY, stations="count(DISTINCT station)", **totals)
 
 
-def department_months(days: DataFrame, centres: DataFrame) -> DataFrame:
-    return area_months(department_station_months(days, centres), ["departement", "depnum"])
+def department_months(days: DataFrame, departments: Departments) -> DataFrame:
+    return area_months(department_station_months(days, departments), ["departement", "depnum"])
 
 
 def country_months(days: DataFrame) -> DataFrame:
@@ -115,12 +115,12 @@ def read_clean_days(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED
 
 
 def read_clean_months(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
-    return department_months(read_clean_days(spark, data_dir, rules), department_centres(spark, data_dir, rules))
+    return department_months(read_clean_days(spark, data_dir, rules), read_departments(spark, data_dir, rules))
 
 
 def tag_daily_weather(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
     """Every clean French station day with its department: the base of all departmental analyses."""
-    return tag_days(read_clean_days(spark, data_dir, rules), department_centres(spark, data_dir, rules))
+    return tag_days(read_clean_days(spark, data_dir, rules), read_departments(spark, data_dir, rules))
 
 
 def country_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:

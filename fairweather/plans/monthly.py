@@ -16,7 +16,7 @@ from fairweather.operators.columns import (
     split_year_month,
     to_celsius,
 )
-from fairweather.plans.places import department_centres, tag_departments
+from fairweather.plans.places import Departments, department_centres
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.tables import read_table
 
@@ -41,9 +41,9 @@ def summarise_stations(reports: DataFrame, rules: Rules = ORIGINAL) -> DataFrame
     return aggregate_by_spec(readings, STATION_MONTH, MONTHLY_SUMMARY)
 
 
-def tag_station_months(station_months: DataFrame, centres: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
+def tag_station_months(station_months: DataFrame, departments: Departments) -> DataFrame:
     placed = cast_measures(station_months.selectExpr("*", "latitude AS lat", "longitude AS lon"), ["lat", "lon"])
-    return tag_departments(placed, centres, rules).drop("lat", "lon")
+    return departments.tag(placed).drop("lat", "lon")
 
 
 def summarise_departments(tagged_station_months: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def summarise_departments(tagged_station_months: DataFrame) -> DataFrame:
 
 def summarise_weather(reports: DataFrame, centres: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
     """From daily reports to department months."""
-    return summarise_departments(tag_station_months(summarise_stations(reports, rules), centres, rules))
+    return summarise_departments(tag_station_months(summarise_stations(reports, rules), Departments(centres, rules)))
 
 
 def french_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:

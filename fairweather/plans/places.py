@@ -6,7 +6,7 @@ from fairweather.functions.expressions import named
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.coordinates import convert_dms, validate_dms
 from fairweather.operators.joins import lookup_join
-from fairweather.operators.nearest import nearest_join
+from fairweather.operators.nearest import NearestSites
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.csv_files import skip_subheader
 from fairweather.sources.tables import read_table
@@ -24,18 +24,23 @@ def centre_sites(centres: DataFrame) -> DataFrame:
     return lookup_join(sites, centres.withColumnRenamed("dep_num", "depnum"), "departement", "depnum", "record_no")
 
 
-def tag_departments(
-    places: DataFrame, centres: DataFrame, rules: Rules, position: tuple[str, str] = ("lat", "lon"), how: str = "left"
-) -> DataFrame:
-    """Append ``departement`` and ``depnum`` of the nearest centre. The earlier record wins a tie."""
-    tagged = nearest_join(places, centre_sites(centres), ["centre_no"], position, how=how)
-    if rules.fill_unknown:
-        tagged = derive_columns(
-            tagged,
-            departement=f"CASE WHEN {' + '.join(position)} IS NOT NULL THEN coalesce(departement, '') END",
-            depnum="coalesce(depnum, '')",
-        )
-    return tagged.drop("centre_no", "site_lat", "site_lon", "distance_m", "site_rank")
+class Departments:
+    """The centres from ``format_centres``, read once and ready to tag any number of tables or batches."""
+
+    def __init__(self, centres: DataFrame, rules: Rules) -> None:
+        self.rules = rules
+        self._nearest = NearestSites(centre_sites(centres), ["centre_no"])
+
+    def tag(self, places: DataFrame, position: tuple[str, str] = ("lat", "lon"), how: str = "left") -> DataFrame:
+        """Append ``departement`` and ``depnum`` of the nearest centre. The earlier record wins a tie."""
+        tagged = self._nearest.join(places, position, how)
+        if self.rules.fill_unknown:
+            tagged = derive_columns(
+                tagged,
+                departement=f"CASE WHEN {' + '.join(position)} IS NOT NULL THEN coalesce(departement, '') END",
+                depnum="coalesce(depnum, '')",
+            )
+        return tagged.drop("centre_no", "site_lat", "site_lon", "distance_m", "site_rank")
 
 
 def located_communes(communes: DataFrame) -> DataFrame:
@@ -43,10 +48,10 @@ def located_communes(communes: DataFrame) -> DataFrame:
     return validate_dms(communes, "dms").where("status = 'ok'").drop("dms", "status")
 
 
-def assignment_confusion(communes: DataFrame, centres: DataFrame) -> DataFrame:
+def assignment_confusion(communes: DataFrame, departments: Departments) -> DataFrame:
     """Count places by the department they belong to and the one that the nearest centre gives them."""
     known = located_communes(communes).where("dep_num IS NOT NULL").select("dep_num", "lat", "lon")
-    assigned = tag_departments(known, centres, ORIGINAL).withColumnRenamed("depnum", "assigned_num")
+    assigned = departments.tag(known).withColumnRenamed("depnum", "assigned_num")
     return derive_columns(
         assigned.groupBy("dep_num", "assigned_num").agg(*named(places="count(*)")),
         share="places / sum(places) OVER (PARTITION BY dep_num)",
@@ -60,6 +65,10 @@ def department_centres(spark: SparkSession, data_dir: str, rules: Rules = ORIGIN
     return format_centres(read_table(spark, data_dir, "department_coords").coalesce(1), rules)
 
 
+def read_departments(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> Departments:
+    return Departments(department_centres(spark, data_dir, rules), rules)
+
+
 def nearest_centroid_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the nearest centre puts a commune in another department than its own, and in which."""
-    return assignment_confusion(read_table(spark, data_dir, "commune_coords"), department_centres(spark, data_dir))
+    return assignment_confusion(read_table(spark, data_dir, "commune_coords"), read_departments(spark, data_dir))

@@ -8,10 +8,10 @@ from fairweather.functions.numbers import number
 from fairweather.operators.aggregate import top_per_key
 from fairweather.operators.columns import cast_measures, derive_columns, filter_text
 from fairweather.operators.joins import join_summary
-from fairweather.operators.nearest import nearest_join
+from fairweather.operators.nearest import NearestSites
 from fairweather.operators.proximity import group_by_proximity
 from fairweather.operators.tiles import nearest_by_tiles
-from fairweather.plans.places import centre_sites, department_centres, located_communes, tag_departments
+from fairweather.plans.places import Departments, centre_sites, department_centres, located_communes
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def tag_stations(stations: DataFrame, centres: DataFrame, rules: Rules = ORIGINA
     """The listings of the country, unchanged, with ``departement`` and ``depnum`` appended."""
     domestic = filter_text(stations, "country", rules.country)
     placed = derive_columns(domestic, _lat=number("lat"), _lon=number("lon"))
-    return tag_departments(placed, centres, rules, ("_lat", "_lon")).drop("_lat", "_lon")
+    return Departments(centres, rules).tag(placed, ("_lat", "_lon")).drop("_lat", "_lon")
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def two_nearest_departments(stations: DataFrame, centres: DataFrame) -> DataFram
     sites = centre_sites(centres).drop("depnum")
     # Another name must turn up among one centre more than any single name has.
     most_per_name = sites.groupBy("departement").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    ranked = nearest_join(located_stations(stations), sites, ["centre_no"], count=most_per_name + 1)
+    ranked = NearestSites(sites, ["centre_no"], most_per_name + 1).join(located_stations(stations))
     found = ranked.groupBy("entry_id", "station").agg(
         *named(centres="sort_array(collect_list(struct(site_rank, departement, distance_m)))")
     )

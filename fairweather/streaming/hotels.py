@@ -1,5 +1,7 @@
 """Department totals of hotel nights from a stream of revisions."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.expressions import named
@@ -10,6 +12,7 @@ from fairweather.plans.series import latest_figures, unrevised_figures, valid_re
 from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.scratch import materialize, materialized
 from fairweather.sources.stored_table import StoredTable, slices_in
+from fairweather.sources.tables import read_table
 from fairweather.streaming.maintained import MaintainedTable
 
 _TOTAL = [*BY_RESIDENCE, "ref_month"]
@@ -22,6 +25,8 @@ class HotelNightsStream(MaintainedTable):
     in force. Unlike adding differences, that gathers no rounding error and needs no order of arrival.
     """
 
+    follows = "series_revisions"
+
     def __init__(
         self, spark: SparkSession, folder: str, catalog: DataFrame, values: DataFrame, rules: Rules = CORRECTED
     ) -> None:
@@ -34,6 +39,11 @@ class HotelNightsStream(MaintainedTable):
             self.figures.replace(unrevised.join(self.labels, "idbank"), months_in(values))
             self.result.replace(_totals(self.figures.read()), months_in(values))
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        catalog = read_table(spark, data_dir, "series_catalog")
+        return cls(spark, folder, catalog, read_table(spark, data_dir, "series_values"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(self.spark, latest_figures(valid_revisions(batch)).join(self.labels, "idbank")) as revised:
             months = slices_in(revised, "ref_month")

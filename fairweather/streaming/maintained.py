@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, a stored result and a batch function that is safe to repeat."""
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,8 @@ class MaintainedTable(ABC):
     so tables that already have the batch skip it, and no row is lost or counted twice.
     """
 
+    # The source table that arrives as a stream.
+    follows = "daily_weather"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, slice_by: str) -> None:
@@ -22,6 +25,11 @@ class MaintainedTable(ABC):
         self.folder = folder
         self.result = StoredTable(spark, f"{folder}/result", slice_by)
 
+    @classmethod
+    @abstractmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        """The job, with its static inputs taken from the source tables."""
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output reaches ``apply``."""
         return stream

@@ -1,5 +1,7 @@
 """The stretches in which each station reported, from reports that arrive in any order."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.expressions import named
@@ -40,6 +42,10 @@ class OutageStream(MaintainedTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, slice_by="_slice")
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        return cls(spark, folder)
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return derive_columns(reporting_stretches(stream), _slice=f"pmod(xxhash64(station), {_STATION_BUCKETS})")
 

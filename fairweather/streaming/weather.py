@@ -1,5 +1,7 @@
 """Monthly results from a stream of daily weather reports."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.dates import is_month
@@ -8,6 +10,8 @@ from fairweather.jobs.refresh import IncrementalMonths
 from fairweather.operators.columns import derive_columns
 from fairweather.plans import monthly
 from fairweather.plans.daily import invalid_reports
+from fairweather.plans.hotels import read_clean_nights
+from fairweather.plans.places import Departments, department_centres
 from fairweather.plans.tourism import add_nights
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
 from fairweather.sources.scratch import materialize, materialized
@@ -26,17 +30,21 @@ class MonthlyWeatherStream(MaintainedTable):
 
     def __init__(self, spark: SparkSession, folder: str, centres: DataFrame, rules: Rules = ORIGINAL) -> None:
         super().__init__(spark, folder, slice_by="_slice")
-        self.centres = centres
+        self.departments = Departments(centres, rules)
         self.rules = rules
         self.station_months = StoredTable(spark, f"{folder}/station_months", slice_by="_slice")
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        return cls(spark, folder, department_centres(spark, data_dir))
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return _sliced(monthly.summarise_stations(monthly.in_year_folders(stream, self.rules), self.rules))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(self.spark, batch) as changed:
             months = slices_in(changed, "_slice")
-            tagged = monthly.tag_station_months(changed, self.centres, self.rules)
+            tagged = monthly.tag_station_months(changed, self.departments)
             self.station_months.replace_keys(tagged, changed.select(*monthly.STATION_MONTH), months, batch_id)
         self.result.replace(_sliced(monthly.summarise_departments(self.station_months.read(months))), months, batch_id)
 
@@ -62,9 +70,13 @@ class WeatherTourismStream(MaintainedTable):
         super().__init__(spark, folder, slice_by="ref_month")
         self.nights = materialize(nights)
         self.rules = rules
-        self.weather = IncrementalMonths(spark, folder, centres, rules)
+        self.weather = IncrementalMonths(spark, folder, Departments(centres, rules), rules)
         self.invalid_reports = StoredTable(spark, f"{folder}/quarantine/reports")
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+        return cls(spark, folder, department_centres(spark, data_dir, CORRECTED), read_clean_nights(spark, data_dir))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.invalid_reports.append(invalid_reports(batch, self.rules), step=batch_id)
         weather, months = self.weather.take_in(batch, batch_id)

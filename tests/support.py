@@ -1,21 +1,36 @@
 """Sessions, test data and comparisons that the tests share."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fairweather.session import build_session
+from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.tables import COLUMNS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def local_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "4g",
+        # On so little data the optimising compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -25,6 +40,52 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """A small table from tuples or dicts, with its columns given as DDL."""
+    schema = StructType.fromDDL(columns)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def table_rows(spark: SparkSession, table: str, rows: Iterable[dict], first_id: int = 1) -> DataFrame:
+    """Rows of a source table whose first column is an id, numbered in order."""
+    columns = COLUMNS[table]
+    numbered = ({next(iter(columns)): number} | row for number, row in enumerate(rows, first_id))
+    return frame(spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()), numbered)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_before_commit(folder_name: str) -> Iterator[None]:
+    """Let the code in the block lose its application after writing, but before committing, to the named table."""
+    write_json = FileSystem.write_json
+
+    def failing(files: FileSystem, path: str, content: object) -> None:
+        if f"/{folder_name}/" in path:
+            raise OSError("made-up loss of the application")
+        write_json(files, path, content)
+
+    with mock.patch.object(FileSystem, "write_json", failing), pytest.raises(Exception, match="made-up loss"):
+        yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each table in the folder."""
     connection = duckdb.connect()
