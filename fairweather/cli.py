@@ -31,6 +31,7 @@ QUERIES = _by_name(
     places.nearest_centroid_accuracy,
     stations.french_stations,
     stations.station_departments,
+    stations.station_departments_by_commune,
     stations.station_centroid_distances,
     stations.commune_nearest_station,
     stations.station_neighbours,
@@ -61,11 +62,13 @@ QUERIES = _by_name(
     series.series_seasonal_adjustment,
     series.series_join_audit,
     hotels.hotel_series_catalog,
+    hotels.hotel_series_exclusions,
     hotels.department_hotel_nights,
     hotels.nights_by_indicator,
     hotels.nights_by_residence,
     hotels.residence_total_check,
     hotels.nights_year_over_year,
+    hotels.nights_like_for_like,
     hotels.nights_yearly_ranking,
     tourism.department_weather_tourism,
     tourism.corrected_weather_tourism,

@@ -2,6 +2,7 @@
 
 An input is a file, a folder of files or the output of another job. A target is a path or an ``Output``; each job
 returns the folder that holds its new file. Columns that a job does not name are kept, except where it aggregates.
+``options`` are those of ``read_csv``, for the job's source files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.headers import from_headers, to_headers
 from fairweather.sources.outputs import Output
 
+Target = str | Output
+
 # The raw list of centres has its positions in the fourth field, whatever the header calls it.
 DMS_FIELD = 3
 
@@ -35,11 +38,11 @@ DMS_FIELD = 3
 MAX_SINGLE_FILE_BYTES = 256 * 2**20
 
 
-def _as_output(spark: SparkSession, target: str | Output, replace: bool = False) -> Output:
+def _as_output(spark: SparkSession, target: Target, replace: bool = False) -> Output:
     return target if isinstance(target, Output) else Output(spark, target, replace=replace)
 
 
-def write_output(df: DataFrame, file_headers: dict[str, str], target: str | Output, single_file: bool = True) -> str:
+def write_output(df: DataFrame, file_headers: dict[str, str], target: Target, single_file: bool = True) -> str:
     output = _as_output(df.sparkSession, target)
     return output.publish(lambda path: write_csv(to_headers(df, file_headers), path, single_file=single_file))
 
@@ -66,7 +69,7 @@ def read_centres(spark: SparkSession, path: str) -> DataFrame:
     return _as_doubles(from_headers(centres, headers.CENTRES, path), ["lat", "lon"])
 
 
-def format_centroids(spark: SparkSession, raw_centres: str, target: str | Output, rules: Rules = ORIGINAL) -> str:
+def format_centroids(spark: SparkSession, raw_centres: str, target: Target, rules: Rules = ORIGINAL) -> str:
     """Convert the semicolon file of department centres to decimal ``Lat`` and ``Long``. Replaces an earlier output."""
     records = read_in_order(spark, raw_centres, "_record", sep=";", keep_empty=True)
     fields = require_columns(records, headers.RAW_CENTRES.values(), raw_centres).columns[:-1]
@@ -80,7 +83,7 @@ def format_centroids(spark: SparkSession, raw_centres: str, target: str | Output
 
 
 def assign_stations(
-    spark: SparkSession, stations: str, centres: str, target: str | Output, rules: Rules = ORIGINAL
+    spark: SparkSession, stations: str, centres: str, target: Target, rules: Rules = ORIGINAL
 ) -> str:
     """Add ``departement`` and ``depNum`` to the country's rows of the station list. Fails if the target exists."""
     listed = from_headers(read_csv(spark, stations, keep_empty=True), headers.STATIONS, stations)
@@ -90,22 +93,24 @@ def assign_stations(
 
 
 def monthly_weather(
-    spark: SparkSession, daily_root: str, centres: str, target: str | Output, rules: Rules = ORIGINAL
+    spark: SparkSession, root: str, centres: str, target: Target, rules: Rules = ORIGINAL, **options: str | bool
 ) -> str:
-    """Reduce the daily files in ``<daily_root>/<year>/`` to department months. Fails if the target exists."""
-    reports = from_headers(read_year_range(spark, daily_root, rules.years), headers.DAILY_WEATHER, daily_root)
+    """Reduce the daily files in ``<root>/<year>/`` to department months. Fails if the target exists."""
+    reports = from_headers(read_year_range(spark, root, rules.years, **options), headers.DAILY_WEATHER, root)
     months = summarise_weather(reports, read_centres(spark, centres), rules)
     return write_output(months, headers.MONTHLY_WEATHER, target)
 
 
-def hotel_nights(spark: SparkSession, catalog: str, values: str, target: str | Output, rules: Rules = ORIGINAL) -> str:
+def hotel_nights(
+    spark: SparkSession, catalog: str, values: str, target: Target, rules: Rules = ORIGINAL, **options: str | bool
+) -> str:
     """Add up the semicolon files of series to nights per department and residence. Fails if the target exists."""
-    series = hotel_series(from_headers(read_csv(spark, catalog, ";"), headers.SERIES_CATALOG, catalog), rules)
-    figures = from_headers(read_csv(spark, values, ";"), headers.SERIES_VALUES, values)
-    return write_output(wide_nights(series, figures, rules), headers.HOTEL_NIGHTS, target)
+    labels = from_headers(read_csv(spark, catalog, ";", **options), headers.SERIES_CATALOG, catalog)
+    figures = from_headers(read_csv(spark, values, ";", **options), headers.SERIES_VALUES, values)
+    return write_output(wide_nights(hotel_series(labels, rules), figures, rules), headers.HOTEL_NIGHTS, target)
 
 
-def weather_tourism(spark: SparkSession, weather: str, hotels: str, target: str | Output, rules: Rules = ORIGINAL) -> str:
+def weather_tourism(spark: SparkSession, weather: str, hotels: str, target: Target, rules: Rules = ORIGINAL) -> str:
     """Add the output of ``hotel_nights`` to that of ``monthly_weather``. Fails if the target exists."""
     months = add_period_key(read_output(spark, weather, headers.WEATHER_KEYS))
     cells = unpivot_months(read_output(spark, hotels, headers.HOTEL_NIGHTS), BY_RESIDENCE, "nights")

@@ -1,5 +1,7 @@
 """Whether it rained, judged from a day's other readings, for days on which precipitation was not measured."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -10,6 +12,8 @@ from fairweather.plans.daily import STATION_DAY, read_clean_days
 from fairweather.sources.outputs import Output
 from fairweather.sources.scratch import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # What the model needs of a clean day, beside its date.
 READINGS = ["lat", "temp_mean", "temp_max", "temp_min", "dewp", "slp", "visib", "wdsp", "mxspd"]
 
@@ -56,12 +60,15 @@ def classify_days(days: DataFrame, model_dir: str, test_from: int = 2018) -> Dat
     """
     labelled = materialize(days.selectExpr(*STATION_DAY, *READINGS, "prcp > 0 AS rained"))
     for_training = f"rained IS NOT NULL AND obs_date < DATE '{test_from}-01-01'"
-    training = labelled.where(for_training)
+    training, others = labelled.where(for_training), labelled.where(f"NOT ({for_training})")
     if training.isEmpty():
-        raise ValueError(f"No day before {test_from} has a measured precipitation to learn from")
-    model = fit_rain_model(training)
-    Output(days.sparkSession, model_dir, replace=True).publish(model.save)
-    return predict_rain(model, labelled.where(f"NOT ({for_training})")).select(*STATION_DAY, "rained", "rain_probability")
+        log.warning("No day before %d has a measured precipitation, so no model is fitted and all odds are even", test_from)
+        judged = others.selectExpr("*", "0.5D AS rain_probability")
+    else:
+        model = fit_rain_model(training)
+        Output(days.sparkSession, model_dir, replace=True).publish(model.save)
+        judged = predict_rain(model, others)
+    return judged.select(*STATION_DAY, "rained", "rain_probability")
 
 
 def rain_day_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from fairweather.plans.daily import by_month, french_with_position, read_clean_d
 from fairweather.plans.places import located_communes
 from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.scratch import materialize
-from fairweather.sources.tables import read_table
+from fairweather.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -184,5 +184,5 @@ def station_climate(days: DataFrame, min_days: int = 10) -> DataFrame:
 def commune_climate_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and daily rain, with standard errors, for every month at every commune that has a valid position."""
     surface = ClimateSurface.fit(station_climate(read_clean_days(spark, data_dir)))
-    communes = located_communes(read_table(spark, data_dir, "commune_coords"))
+    communes = located_communes(spread(read_table(spark, data_dir, "commune_coords")))
     return surface.predict(communes.select("record_no", "commune_code", "lat", "lon")).drop("lat", "lon")

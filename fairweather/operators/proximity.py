@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,8 @@ from fairweather.operators.joins import join_summary
 from fairweather.operators.tiles import nearest_by_tiles
 from fairweather.sources.scratch import materialize
 
+_CORNER = ["_x", "_y", "_z"]
+
 # A link spans at most two cubes along each axis. Of two opposite steps one is enough, because links are mutual.
 _STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
 
@@ -20,29 +23,39 @@ _STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (
 def group_by_proximity(points: DataFrame, max_distance_m: float, name: str) -> DataFrame:
     """Append a number ``name`` shared by all points (``lat``, ``lon``) that hops of at most the distance connect.
 
-    Space is cut into cubes so small that the points in one are all linked, so a crowded spot costs no pairs. Two
-    nearby cubes are linked if some point of one finds its nearest point in the other close enough.
+    Space is cut into cubes whose diagonal is just under that distance. The points in one are all linked, so a crowded
+    spot costs no pairs. Two cubes are linked if some point of one finds its nearest point in the other close enough.
     """
     side = 2 * math.sin(max_distance_m / EARTH_RADIUS_M / 2) / math.sqrt(3) * (1 - 1e-6)
-    scaled = [f"{axis} / {literal(side)}" for axis in unit_vector("lat", "lon")]
-    cube = ["_x", "_y", "_z"]
-    placed = derive_columns(points, **{key: f"floor({axis})" for key, axis in zip(cube, scaled)})
-    cubes = materialize(derive_columns(placed.select(*cube).distinct(), _cube="monotonically_increasing_id()"))
-    numbered = materialize(join_summary(placed, cubes, cube))
-    positions = numbered.select("lat", "lon", "_cube", *cube).distinct()
+    in_sides = [f"{axis} / {literal(side)}" for axis in unit_vector("lat", "lon")]
+    placed = derive_columns(points, **{corner: f"floor({axis})" for corner, axis in zip(_CORNER, in_sides)})
+    cubes = materialize(derive_columns(placed.select(*_CORNER).distinct(), _cube="monotonically_increasing_id()"))
+    numbered = materialize(join_summary(placed, cubes, _CORNER))
+    positions = numbered.select("lat", "lon", "_cube", *_CORNER).distinct()
 
-    steps = ", ".join(f"array{step}" for step in _STEPS)
-    gaps = " + ".join(f"pow(greatest(0, {key} - {axis}, {axis} - {key} - 1), 2)" for key, axis in zip(cube, scaled))
-    reached = (
-        derive_columns(positions, _step=f"explode(array({steps}))")
-        .select("lat", "lon", *named(_own="_cube", **{key: f"{key} + _step[{i}]" for i, key in enumerate(cube)}))
-        .where(f"{gaps} <= 3.001")
-    )
-    probes = join_summary(reached, cubes, cube).drop(*cube)
+    probes = join_summary(_cubes_in_reach(positions, in_sides, radius=1 / side), cubes, _CORNER).drop(*_CORNER)
     sites = positions.select("_cube", *named(site_lat="lat", site_lon="lon"))
     nearest = nearest_by_tiles(
         probes, sites, ["lat", "lon", "_cube"], ["site_lat", "site_lon"], within="_cube", decimals=9
     )
     roots = connected_components(nearest.where(f"distance_m <= {max_distance_m}").select("_own", "_cube"))
     grouped = join_summary(numbered, roots.toDF("_cube", "_root"), ["_cube"], "left")
-    return derive_columns(grouped, **{name: "coalesce(_root, _cube)"}).drop("_root", "_cube", *cube)
+    return derive_columns(grouped, **{name: "coalesce(_root, _cube)"}).drop("_root", "_cube", *_CORNER)
+
+
+def _cubes_in_reach(positions: DataFrame, in_sides: list[str], radius: float) -> DataFrame:
+    """For each position, the corners of the other cubes that lie within a diagonal of it and touch the sphere."""
+    steps = ", ".join(f"array{step}" for step in _STEPS)
+    corners = {corner: f"{corner} + _step[{axis}]" for axis, corner in enumerate(_CORNER)}
+    gaps = (f"greatest(0, {corner} - {axis}, {axis} - {corner} - 1)" for corner, axis in zip(_CORNER, in_sides))
+    diagonal = math.sqrt(3) + 0.001
+    return (
+        derive_columns(positions, _step=f"explode(array({steps}))")
+        .select("lat", "lon", *named(_own="_cube", **corners))
+        .where(f"abs({_length(f'{corner} + 0.5D' for corner in _CORNER)} - {radius}) <= {diagonal / 2}")
+        .where(f"{_length(gaps)} <= {diagonal}")
+    )
+
+
+def _length(vector: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in vector)})"

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.functions.dates import month_index, year_of_month
-from fairweather.functions.expressions import named, one_of
+from fairweather.functions.dates import month_at_index, month_index, year_of_month
+from fairweather.functions.expressions import literal, named, one_of
+from fairweather.functions.text import area_name
 from fairweather.operators.aggregate import sum_by_category
-from fairweather.operators.columns import derive_columns, filter_text, parse_area_label
+from fairweather.operators.columns import derive_columns, derive_once, filter_text, parse_area_label
 from fairweather.operators.months import pivot_months, select_month_columns, sum_month_columns
+from fairweather.plans.series import series_arrays
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
 from fairweather.sources.tables import read_table
 
@@ -87,19 +89,57 @@ def yearly_ranking(nights: DataFrame) -> DataFrame:
     """Totals per department and year, and over all of either or both, where that key is null."""
     dated = derive_columns(nights.where(one_of("residence", RESIDENCES)), year=year_of_month("ref_month"))
     sums = named(**{name: f"sum({name})" for name in NIGHT_COLUMNS})
+    totals = residence_columns(dated, "year").cube("departement", "year").agg(*sums)
+    # Spark's cube of no rows lacks even the overall one.
+    blank_overall = nights.sparkSession.sql("SELECT NULL AS year")
     rank = "rank() OVER (PARTITION BY year, departement IS NULL ORDER BY nights_all DESC)"
     return derive_columns(
-        residence_columns(dated, "year").cube("departement", "year").agg(*sums),
+        totals.unionByName(blank_overall, allowMissingColumns=True).groupBy("departement", "year").agg(*sums),
         foreign_share="try_divide(nights_foreign, nights_fr + nights_foreign)",
         nights_rank=f"IF(departement IS NULL OR nights_all IS NULL, NULL, {rank})",
     )
 
 
+def explain_catalog(catalog: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
+    """Count the catalog rows by the first test that keeps them out of the night columns, and by the text at fault."""
+    tests = {
+        "periodicite": f"periodicite = {literal(MONTHLY)}",
+        "indicateur": f"contains(indicateur, {literal(HOTEL_NIGHTS)})",
+        "zone_geo": f"{area_name('zone_geo', rules.lettered_codes)} <> ''",
+        "residence": one_of("residence", RESIDENCES),
+        "idbank": "idbank IS NOT NULL",
+    }
+    failures = (f"WHEN ({test}) IS NOT TRUE THEN array('{name}', {name})" for name, test in tests.items())
+    excluded = derive_once(catalog, "failure", f"CASE {' '.join(failures)} END").where("failure IS NOT NULL")
+    return excluded.groupBy(*named(excluded_by="failure[0]", wording="failure[1]")).agg(
+        *named(catalog_rows="count(*)", example_idbank="min(idbank)")
+    )
+
+
+def like_for_like(series: DataFrame, values: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
+    """Growth on the same month a year before, over the ``hotel_series`` that have both figures. Each counts once."""
+    labelled = series_arrays(values, rules.months).join(series.select("idbank", *BY_RESIDENCE).distinct(), "idbank")
+    pairs = labelled.selectExpr("*", "posexplode(amounts) AS (i, nights)").where("nights + get(amounts, i - 12) IS NOT NULL")
+    totals = pairs.groupBy(*BY_RESIDENCE, "i").agg(
+        *named(series="count(*)", nights="sum(nights)", previous_nights="sum(get(amounts, i - 12))")
+    )
+    return derive_columns(
+        totals.withColumnRenamed("i", "ref_month"),
+        ref_month=month_at_index(f"{rules.first_year * 12} + ref_month"),
+        growth="try_divide(nights, previous_nights) - 1",
+    )
+
+
 def hotel_series_catalog(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """The series that count as hotel nights, with the department that each is credited to."""
     return hotel_series(read_table(spark, data_dir, "series_catalog"), rules)
 
 
+def hotel_series_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why series are left out of the clean hotel nights, by wording: a misspelt label or residence shows up here."""
+    return explain_catalog(read_table(spark, data_dir, "series_catalog"))
+
+
 def read_nights(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     return sum_nights(hotel_series_catalog(spark, data_dir, rules), read_table(spark, data_dir, "series_values"), rules)
 
@@ -134,6 +174,11 @@ def nights_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_over_year(read_clean_nights(spark, data_dir))
 
 
+def nights_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly growth of hotel nights that series which start, end or have gaps do not distort."""
+    return like_for_like(hotel_series_catalog(spark, data_dir, CORRECTED), read_table(spark, data_dir, "series_values"))
+
+
 def nights_yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel nights by department and year, with subtotals, the share of foreign guests and a rank."""
     return yearly_ranking(read_clean_nights(spark, data_dir))

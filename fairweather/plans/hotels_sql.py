@@ -1,8 +1,9 @@
 """The results of ``hotels`` stated in DuckDB SQL."""
 
-from fairweather.plans.series_sql import CELLS
+from fairweather.plans.series_sql import CELLS, LONG_FIGURES
 
 _ORIGINAL_MONTHS = [(year, month) for year in range(2010, 2020) for month in range(1, 12)]
+_CORSICA = "parts[1] IN ('2A', '2B')"
 
 BY_RESIDENCE = """
     sum(nights) FILTER (residence = 'France') AS nights_fr, sum(nights) FILTER (residence = 'Étranger') AS nights_foreign,
@@ -10,9 +11,9 @@ BY_RESIDENCE = """
 ZERO_IF_UNKNOWN = ", ".join(f"coalesce({name}, 0) AS {name}" for name in ("nights_fr", "nights_foreign", "nights_all"))
 
 
-def _series(other_codes: str) -> str:
+def _series(other_codes: str, columns: str = "residence, indicateur") -> str:
     return f"""
-    SELECT idbank, array_to_string(parts[2:last_filled], ' - ') AS departement, residence, indicateur
+    SELECT idbank, array_to_string(parts[2:last_filled], ' - ') AS departement, {columns}
     FROM (
         SELECT *, list_max([i FOR i IN generate_series(1, len(parts)) IF parts[i] <> '']) AS last_filled
         FROM (SELECT *, string_split(zone_geo, ' - ') AS parts FROM series_catalog))
@@ -34,7 +35,7 @@ def _wide(sums: str, key: str) -> str:
 
 
 HOTEL_SERIES = _series("false")
-CLEAN_HOTEL_SERIES = _series("parts[1] IN ('2A', '2B')")
+CLEAN_HOTEL_SERIES = _series(_CORSICA)
 
 ORIGINAL_NIGHTS = _sums(HOTEL_SERIES, "residence", "(0.|10|11)")
 HOTEL_NIGHTS = _wide(ORIGINAL_NIGHTS, "residence")
@@ -67,6 +68,30 @@ NIGHTS_YEAR_OVER_YEAR = f"""
           ON e.departement = n.departement AND e.residence IS NOT DISTINCT FROM n.residence AND e.day <= n.day
         GROUP BY ALL)"""
 
+NIGHTS_LIKE_FOR_LIKE = f"""
+    WITH figures AS (FROM ({LONG_FIGURES}) WHERE amount IS NOT NULL AND ref_month LIKE '201%')
+    SELECT departement, residence, f.ref_month, count(*) AS series, sum(f.amount) AS nights,
+           sum(p.amount) AS previous_nights, nights / nullif(previous_nights, 0) - 1 AS growth
+    FROM (SELECT DISTINCT idbank, departement, residence FROM ({CLEAN_HOTEL_SERIES}))
+    JOIN figures f USING (idbank)
+    JOIN figures p ON p.idbank = f.idbank AND p.ref_month = (f.ref_month[:4]::INT - 1) || f.ref_month[5:]
+    GROUP BY departement, residence, f.ref_month"""
+
+HOTEL_SERIES_EXCLUSIONS = f"""
+    SELECT excluded_by, map(['periodicite', 'indicateur', 'zone_geo', 'residence'],
+                            [periodicite, indicateur, zone_geo, residence])[excluded_by] AS wording,
+           count(*) AS catalog_rows, min(idbank) AS example_idbank
+    FROM (
+        SELECT *, CASE WHEN periodicite IS DISTINCT FROM 'Mensuelle' THEN 'periodicite'
+                       WHEN coalesce(indicateur, '') NOT LIKE '%Nombre de nuitées%' THEN 'indicateur'
+                       WHEN coalesce(zone_geo, '') NOT IN (SELECT zone_geo FROM ({_series(_CORSICA, "zone_geo")}))
+                       THEN 'zone_geo'
+                       WHEN coalesce(residence, '') NOT IN ('France', 'Étranger', 'Ensemble') THEN 'residence'
+                       WHEN idbank IS NULL THEN 'idbank' END AS excluded_by
+        FROM series_catalog)
+    WHERE excluded_by IS NOT NULL
+    GROUP BY ALL"""
+
 NIGHTS_YEARLY_RANKING = f"""
     WITH totals AS (
         SELECT departement, year, {BY_RESIDENCE}

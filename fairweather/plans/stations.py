@@ -11,8 +11,8 @@ from fairweather.operators.joins import join_summary
 from fairweather.operators.nearest import NearestSites
 from fairweather.operators.proximity import group_by_proximity
 from fairweather.operators.tiles import nearest_by_tiles
-from fairweather.plans.places import Departments, centre_sites, department_centres, located_communes
-from fairweather.rules import ORIGINAL, Rules
+from fairweather.plans.places import Departments, centre_sites, department_centres, located_communes, read_departments
+from fairweather.rules import CORRECTED, ORIGINAL, Rules
 from fairweather.sources.tables import read_table
 
 _AS_SITE = {"lat": "site_lat", "lon": "site_lon"}
@@ -81,6 +81,18 @@ def group_sites(stations: DataFrame, max_distance_m: float = 150) -> DataFrame:
     return join_summary(grouped, sites, ["site"]).drop("lat", "lon", "site")
 
 
+def departments_by_vote(stations: DataFrame, communes: DataFrame, voters: int = 5) -> DataFrame:
+    """The ``dep_num`` that most of a listing's nearest communes have. The code of the nearer commune wins a tie."""
+    known = located_communes(communes).where("dep_num <> ''").select("record_no", "dep_num", "lat", "lon")
+    nearest = nearest_by_tiles(
+        located_stations(stations), known.withColumnsRenamed(_AS_SITE), ["entry_id"], ["record_no"], voters
+    )
+    tallies = nearest.groupBy("entry_id", "station", "lat", "lon", "dep_num").agg(
+        *named(votes="count(*)", nearest_m="min(distance_m)", best_rank="min(site_rank)")
+    )
+    return top_per_key(tallies, ["entry_id"], "votes DESC, best_rank").drop("best_rank")
+
+
 def french_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that count as French, before any department is assigned."""
     return filter_text(read_table(spark, data_dir, "weather_stations"), "country", ORIGINAL.country)
@@ -92,6 +104,13 @@ def station_departments(spark: SparkSession, data_dir: str, rules: Rules = ORIGI
     return tag_stations(stations, department_centres(spark, data_dir, rules), rules)
 
 
+def station_departments_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each French station's department by a vote of nearby communes, which follows borders as no centre can."""
+    voted = departments_by_vote(french_stations(spark, data_dir), read_table(spark, data_dir, "commune_coords"))
+    compared = read_departments(spark, data_dir, CORRECTED).tag(voted).drop("lat", "lon", "departement")
+    return derive_columns(compared, agrees="dep_num <=> depnum").withColumnRenamed("depnum", "centre_num")
+
+
 def station_centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances to the two nearest departments, which show remote and borderline assignments."""
     return two_nearest_departments(read_table(spark, data_dir, "weather_stations"), department_centres(spark, data_dir))

@@ -1,6 +1,13 @@
 """The results of ``stations`` stated by brute force in DuckDB SQL."""
 
-from fairweather.plans.places_sql import COMMUNE_POSITIONS, metres, number, usable_centres, with_filled_department
+from fairweather.plans.places_sql import (
+    COMMUNE_POSITIONS,
+    metres,
+    number,
+    usable_centres,
+    with_department,
+    with_filled_department,
+)
 
 FRENCH_STATIONS = "SELECT * FROM weather_stations WHERE country = 'FR'"
 
@@ -11,6 +18,19 @@ STATION_DEPARTMENTS = f"""
     SELECT s.*, departement, depnum
     FROM ({FRENCH_STATIONS}) s JOIN ({with_filled_department(_POSITIONS)}) USING (entry_id)"""
 
+STATION_DEPARTMENTS_BY_COMMUNE = f"""
+    WITH voters AS (
+        SELECT entry_id, dep_num, {metres("s", "c")} AS d,
+               row_number() OVER (PARTITION BY entry_id ORDER BY round(d, 3), record_no) AS place
+        FROM ({_LOCATED}) s, ({COMMUNE_POSITIONS}) c
+        WHERE status = 'ok' AND dep_num <> '' AND entry_id IN (SELECT entry_id FROM ({FRENCH_STATIONS}))
+        QUALIFY place <= 5)
+    SELECT DISTINCT ON (entry_id) entry_id, station, dep_num, count(*) AS votes, min(d) AS nearest_m,
+           depnum AS centre_num, dep_num IS NOT DISTINCT FROM depnum AS agrees
+    FROM voters JOIN ({with_department(_LOCATED, "'O', 'W'")}) USING (entry_id)
+    GROUP BY entry_id, station, dep_num, depnum
+    ORDER BY entry_id, votes DESC, min(place)"""
+
 STATION_CENTROID_DISTANCES = f"""
     WITH pairs AS (
         SELECT entry_id, departement, record_no, {metres("s", "c")} AS d FROM ({_LOCATED}) s, ({usable_centres()}) c),

@@ -2,7 +2,7 @@
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fairweather.functions.expressions import named, one_of
 from fairweather.sources.filesystem import FileSystem
 
-Slices = Iterable[str | int]
+Slices = Collection[str | int]
 Step = str | int | None
 
 _WHOLE_TABLE = ["all"]
@@ -57,7 +57,7 @@ class StoredTable:
 
     @property
     def step(self) -> Step:
-        """The step that the latest write named."""
+        """The latest step that a write has named."""
         return self._latest()["step"]
 
     def read(self, slices: Slices | None = None) -> DataFrame:
@@ -94,6 +94,10 @@ class StoredTable:
             df = df.unionByName(stored.join(changed, same_key, "left_anti"))
         self.replace(df, slices, step)
 
+    def compact(self, slices: Slices | None = None) -> None:
+        """Gather slices that many appends have scattered into one folder. Neither the rows nor ``step`` change."""
+        self.replace(self.read(slices), slices)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the owner to remove once nothing reads or writes them."""
         used = {folder["name"] for folder in self._latest()["folders"]}
@@ -122,7 +126,7 @@ class StoredTable:
             self._commit_path(version),
             {
                 "version": version,
-                "step": step,
+                "step": commit["step"] if step is None else step,
                 "schema": df.schema.toNullable().jsonValue(),
                 "folders": [folder for folder in folders if folder["slices"]],
             },

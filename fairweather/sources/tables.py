@@ -37,6 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), COLUMNS[table], table)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to be split among all cores, ahead of work that is costly for each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def stream_table(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files with the rows of a table are delivered."""
     reader = spark.readStream.schema(", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items()))

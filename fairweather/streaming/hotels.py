@@ -35,8 +35,7 @@ class HotelNightsStream(MaintainedTable):
         self.labels = materialize(labels)
         self.figures = StoredTable(spark, f"{folder}/figures", slice_by="ref_month")
         if not self.result.version:
-            unrevised = unrevised_figures(values.join(self.labels, "idbank", "left_semi"))
-            self.figures.replace(unrevised.join(self.labels, "idbank"), months_in(values))
+            self.figures.replace(unrevised_figures(values).join(self.labels, "idbank"), months_in(values))
             self.result.replace(_totals(self.figures.read()), months_in(values))
 
     @classmethod

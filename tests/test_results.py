@@ -34,6 +34,7 @@ STATEMENTS = {
     places.nearest_centroid_accuracy: places_sql.NEAREST_CENTROID_ACCURACY,
     stations.french_stations: stations_sql.FRENCH_STATIONS,
     stations.station_departments: stations_sql.STATION_DEPARTMENTS,
+    stations.station_departments_by_commune: stations_sql.STATION_DEPARTMENTS_BY_COMMUNE,
     stations.station_centroid_distances: stations_sql.STATION_CENTROID_DISTANCES,
     stations.commune_nearest_station: stations_sql.COMMUNE_NEAREST_STATION,
     stations.station_neighbours: stations_sql.STATION_NEIGHBOURS,
@@ -65,8 +66,10 @@ STATEMENTS = {
     hotels.department_hotel_nights: hotels_sql.HOTEL_NIGHTS,
     hotels.nights_by_indicator: hotels_sql.NIGHTS_BY_INDICATOR,
     hotels.nights_by_residence: hotels_sql.NIGHTS_BY_RESIDENCE,
+    hotels.hotel_series_exclusions: hotels_sql.HOTEL_SERIES_EXCLUSIONS,
     hotels.residence_total_check: hotels_sql.RESIDENCE_TOTAL_CHECK,
     hotels.nights_year_over_year: hotels_sql.NIGHTS_YEAR_OVER_YEAR,
+    hotels.nights_like_for_like: hotels_sql.NIGHTS_LIKE_FOR_LIKE,
     hotels.nights_yearly_ranking: hotels_sql.NIGHTS_YEARLY_RANKING,
     tourism.department_weather_tourism: tourism_sql.WEATHER_TOURISM,
     tourism.corrected_weather_tourism: tourism_sql.CORRECTED_WEATHER_TOURISM,
