@@ -1,6 +1,6 @@
 """Stored tables into which later deliveries are merged. A merge rewrites only the years that it touches.
 
-What a merge sets aside is filed under the ``table_version`` that it makes, so repeating a stopped merge doubles nothing.
+What a merge sets aside is filed under the ``table_version`` it makes, so repeating a stopped merge doubles nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession

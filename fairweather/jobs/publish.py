@@ -80,7 +80,9 @@ def weather_tourism_clean(
     return _publish_years(read_clean_tourism(spark, data_dir, rules), f"{out_dir}/weather_tourism_clean", rules)
 
 
-def weather_tourism(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = ORIGINAL) -> DataFrame:
+def weather_tourism(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = ORIGINAL
+) -> DataFrame:
     """The main result as a CSV file, beside the files of monthly weather and hotel nights that it is made from."""
     out_dir = out_dir or scratch_folder(spark)
 

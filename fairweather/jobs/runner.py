@@ -26,7 +26,7 @@ YEAR_FOLDERS = "."
 
 
 class Job(NamedTuple):
-    """``run`` is called with the session, the paths of ``sources``, the outputs of ``after``, a target and the rules."""
+    """``run`` takes the session, the paths of ``sources``, the outputs of ``after``, a target and the rules."""
 
     name: str
     run: Callable[..., str]

@@ -18,6 +18,7 @@ from fairweather.plans.daily import monthly_temperatures, read_clean_days
 from fairweather.sources.scratch import materialize
 
 _STATION_MONTH = ["station", "month_no"]
+_EDGE_MONTHS = 3
 
 
 @dataclass(frozen=True)
@@ -57,11 +58,14 @@ def homogenise(station_months: DataFrame, test: JumpTest = JumpTest()) -> DataFr
         derive_columns(station_months, month_no=month_index("ref_month"), jump="double(NULL)", adjustment="0D")
     )
     links = materialize(_neighbour_links(series, test))
-    later_jumps = "sum(jump) OVER (PARTITION BY station ORDER BY month_no DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    while not (found := materialize(_clearest_jumps(series, links, test))).isEmpty():
+    later_jumps = (
+        "sum(jump) OVER (PARTITION BY station ORDER BY month_no DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    while not (found := materialize(_clearest_jumps(_steps(series, links, test), test))).isEmpty():
         marked = derive_columns(series.join(found, _STATION_MONTH, "left"), jump="coalesce(jump, step)").drop("step")
         series = materialize(derive_columns(marked, adjustment=f"coalesce({later_jumps}, 0)"))
-    return series.selectExpr("station", "ref_month", "temp_mean", "jump", "adjustment", "temp_mean + adjustment AS homogenised")
+    corrected = derive_columns(series, homogenised="temp_mean + adjustment")
+    return corrected.select("station", "ref_month", "temp_mean", "jump", "adjustment", "homogenised")
 
 
 def _neighbour_links(series: DataFrame, test: JumpTest) -> DataFrame:
@@ -74,35 +78,53 @@ def _neighbour_links(series: DataFrame, test: JumpTest) -> DataFrame:
     return close.select(*_STATION_MONTH, "neighbour")
 
 
-def _clearest_jumps(series: DataFrame, links: DataFrame, test: JumpTest) -> DataFrame:
-    """At most one new jump per station. A month has one jump at most, so the passes come to an end."""
+def _steps(series: DataFrame, links: DataFrame, test: JumpTest) -> DataFrame:
+    """For each station month without a jump yet, what the comparisons with its neighbours say of a step there.
+
+    ``step`` and ``score`` come from the ``pairs`` with long enough records, ``edge`` from the months next to it.
+    """
     own = series.selectExpr(*_STATION_MONTH, "jump", "temp_mean + adjustment AS own")
     theirs = series.selectExpr("station AS neighbour", "month_no", "temp_mean + adjustment AS theirs")
     differences = links.join(theirs, ["neighbour", "month_no"]).join(own, _STATION_MONTH)
 
-    pair = "PARTITION BY station, neighbour ORDER BY month_no RANGE BETWEEN"
-    sides = {
-        "before": f"OVER ({pair} {test.window_months} PRECEDING AND 1 PRECEDING)",
-        "after": f"OVER ({pair} CURRENT ROW AND {test.window_months - 1} FOLLOWING)",
-    }
-    moments = {
-        f"{moment}_{side}": f"{moment}(own - theirs) {frame}"
-        for side, frame in sides.items()
-        for moment in ("count", "avg", "variance")
-    }
-    testable = derive_columns(differences, **moments).where(
-        f"jump IS NULL AND least(count_before, count_after) >= {test.min_months}"
+    def either_side(name: str, aggregate: str, months: int) -> dict[str, str]:
+        over = f"{aggregate}(own - theirs) OVER (PARTITION BY station, neighbour ORDER BY month_no RANGE BETWEEN"
+        return {
+            f"{name}_before": f"{over} {months} PRECEDING AND 1 PRECEDING)",
+            f"{name}_after": f"{over} CURRENT ROW AND {months - 1} FOLLOWING)",
+        }
+
+    sides = derive_columns(
+        differences,
+        **either_side("n", "count", test.window_months),
+        **either_side("mean", "avg", test.window_months),
+        **either_side("variance", "variance", test.window_months),
+        **either_side("just", "avg", _EDGE_MONTHS),
+    )
+    long_enough = f"FILTER (WHERE least(n_before, n_after) >= {test.min_months})"
+    standard_error = "sqrt(try_divide(variance_before, n_before) + variance_after / n_after + 1e-6)"
+    verdicts = named(
+        pairs=f"count(*) {long_enough}",
+        step=f"median(mean_after - mean_before) {long_enough}",
+        score=f"abs(median((mean_after - mean_before) / {standard_error}) {long_enough})",
+        edge="median(just_after - just_before)",
     )
-    standard_error = "sqrt(variance_before / count_before + variance_after / count_after + 1e-6)"
-    verdicts = testable.groupBy(*_STATION_MONTH).agg(
-        *named(
-            pairs="count(*)",
-            step="median(avg_after - avg_before)",
-            score=f"abs(median((avg_after - avg_before) / {standard_error}))",
-        )
+    return sides.where("jump IS NULL").groupBy(*_STATION_MONTH).agg(*verdicts)
+
+
+def _clearest_jumps(steps: DataFrame, test: JumpTest) -> DataFrame:
+    """At most one new jump per station. A month has one jump at most, so the passes come to an end.
+
+    Where neighbours come and go, the long comparisons can only place a jump roughly. The sharpest edge nearby dates it.
+    """
+    reach = 2 * _EDGE_MONTHS
+    nearby = f"OVER (PARTITION BY station ORDER BY month_no RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
+    sharpest = f"IF(step > 0, max_by(month_no, edge) {nearby}, min_by(month_no, edge) {nearby})"
+    jumps = derive_columns(steps, sharpest=sharpest).where(
+        f"pairs >= {test.min_neighbours} AND abs(step) >= {test.min_step} AND score >= {test.min_score}"
     )
-    jumps = verdicts.where(f"pairs >= {test.min_neighbours} AND abs(step) >= {test.min_step} AND score >= {test.min_score}")
-    return top_per_key(jumps, ["station"], "score DESC, month_no").select(*_STATION_MONTH, "step")
+    clearest = top_per_key(jumps, ["station"], "score DESC, month_no")
+    return clearest.selectExpr("station", "coalesce(sharpest, month_no) AS month_no", "step")
 
 
 def homogenise_station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

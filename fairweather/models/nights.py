@@ -6,6 +6,7 @@ whenever one of its series has a gap. The weather's effect is a ridge regression
 
 import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -42,7 +43,7 @@ class NightsModel:
     effects: dict[str, float]
 
     @classmethod
-    def fit(cls, history: DataFrame) -> "NightsModel":
+    def fit(cls, history: DataFrame) -> Self:
         """Learn from ``model_inputs``. Every window and median covers one department, so at most one row per month."""
         logged = derive_columns(history.repartition("departement"), log_nights="log1p(greatest(nights_all, 0))")
         effects = _fit_effects(logged)
@@ -50,7 +51,8 @@ class NightsModel:
         same_year = f"OVER (PARTITION BY departement, {year_of_month('ref_month')})"
         same_season = f"OVER (PARTITION BY {', '.join(_SEASON)})"
         normals = {f"normal_{name}": f"avg({name}) {same_season}" for name in _WEATHER}
-        rows = derive_columns(logged, age="row_number() OVER (PARTITION BY departement ORDER BY ref_month DESC)", **normals)
+        age = "row_number() OVER (PARTITION BY departement ORDER BY ref_month DESC)"
+        rows = derive_columns(logged, age=age, **normals)
         rows = derive_columns(rows, in_usual_weather=f"log_nights - {_weather_effect(effects)}")
         rows = derive_columns(rows, swing=f"in_usual_weather - median(in_usual_weather) {same_year}")
         rows = derive_columns(rows, season=f"median(swing) {same_season}")
@@ -75,7 +77,7 @@ class NightsModel:
         FileSystem(self.seasons.sparkSession, path).write_json(f"{path}/effects.json", self.effects)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NightsModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(spark.read.parquet(f"{path}/seasons"), FileSystem(spark, path).read_json(f"{path}/effects.json"))
 
 
@@ -87,8 +89,8 @@ def _fit_effects(months: DataFrame) -> dict[str, float]:
 
     weather = {name: f"coalesce({change(name)}, 0)" for name in _WEATHER}
     # A total that changes by half shows a gap in the statistics, not the weather.
-    usable = months.select(*named(label=change("log_nights"), **weather)).where("temp_mean <> 0 AND abs(label) < ln(1.5)")
-    usable = materialize(usable)
+    changes = months.select(*named(label=change("log_nights"), **weather)).where("abs(label) < ln(1.5)")
+    usable = materialize(changes.where("temp_mean <> 0"))
     if usable.count() < 2 * len(_WEATHER):
         return dict.fromkeys(_WEATHER, 0.0)
     features = VectorAssembler(inputCols=list(_WEATHER), outputCol="features").transform(usable)
@@ -98,7 +100,8 @@ def _fit_effects(months: DataFrame) -> dict[str, float]:
 
 def model_inputs(weather: DataFrame, nights: DataFrame) -> DataFrame:
     """Every published total of nights, with the month's weather where there is any."""
-    months = total_nights(nights).join(weather.select(*DEPARTMENT_PERIOD, *named(**_WEATHER)), DEPARTMENT_PERIOD, "left")
+    readings = weather.select(*DEPARTMENT_PERIOD, *named(**_WEATHER))
+    months = total_nights(nights).join(readings, DEPARTMENT_PERIOD, "left")
     return derive_columns(months, calendar_month=calendar_month("ref_month"))
 
 

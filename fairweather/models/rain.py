@@ -62,7 +62,7 @@ def classify_days(days: DataFrame, model_dir: str, test_from: int = 2018) -> Dat
     for_training = f"rained IS NOT NULL AND obs_date < DATE '{test_from}-01-01'"
     training, others = labelled.where(for_training), labelled.where(f"NOT ({for_training})")
     if training.isEmpty():
-        log.warning("No day before %d has a measured precipitation, so no model is fitted and all odds are even", test_from)
+        log.warning("No precipitation was measured before %d, so there is no model and all odds are even", test_from)
         judged = others.selectExpr("*", "0.5D AS rain_probability")
     else:
         model = fit_rain_model(training)

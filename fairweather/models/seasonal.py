@@ -90,7 +90,8 @@ def forecast_year(values: DataFrame, year: int) -> DataFrame:
     ahead = [f"{year}-{month:02d}" for month in range(1, 13)]
     present = months_in(values)
     months = [month for month in present if month < ahead[0]] + ahead
-    extended = derive_columns(values, **{month_column(month): "string(NULL)" for month in ahead if month not in present})
+    blanks = {month_column(month): "string(NULL)" for month in ahead if month not in present}
+    extended = derive_columns(values, **blanks)
     start = _index(ahead[0], months)
     running = _fitted_months(extended, months, ahead).where(f"array_max(known) >= {start - 12}")
     return _at_indexes(running, f"sequence({start}, {start + 11})", months, "forecast")

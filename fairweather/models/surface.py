@@ -1,13 +1,14 @@
 """Monthly temperature and rain anywhere, by fixed rank kriging (after Cressie and Johannesson, 2008).
 
-A value is the month's level plus smooth bumps around a bounded number of knots, at three scales, each with a yearly
-wave of its own. One pass over the station months sums the normal equations of five folds of stations. From those alone
-follow the smoothing that predicts unseen stations best, and the size of the error to expect.
+A value is the month's level plus a bounded number of local terms: the elevation, and smooth bumps around knots at
+three scales. Each local term has a constant part and a yearly wave. One pass over the station months sums the normal
+equations of five folds of stations. From those alone follow the smoothing that predicts unseen stations best, and the
+size of the error to expect.
 """
 
 import logging
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.dates import month_at_index, month_index
 from fairweather.functions.expressions import named
+from fairweather.functions.numbers import number
 from fairweather.operators.aggregate import top_per_key
-from fairweather.operators.arrays import append_computed, as_lists, as_numpy, row_chunks, sum_over_rows
-from fairweather.operators.columns import derive_columns
+from fairweather.operators.arrays import append_computed, as_lists, as_numpy, sum_over_rows
+from fairweather.operators.columns import derive_columns, require_columns
 from fairweather.operators.sphere import unit_vectors
 from fairweather.plans.daily import by_month, french_with_position, read_clean_days
 from fairweather.plans.places import located_communes
@@ -34,40 +36,45 @@ _KNOT_SPACINGS_DEGREES = (24, 6, 1.5)
 _KNOTS_PER_SCALE = 64
 _FOLDS = 5
 _SMOOTHINGS = 10.0 ** np.arange(-3, 4)
-_WAVES = 3
+_ALL_BUT_FREE = 1e-3
 
 
 @dataclass(frozen=True)
 class Basis:
-    """The knots as unit vectors, the spacing of the grid that each is on, and the number of months."""
+    """The columns of the model: the local terms times each of the ``waves``, then one for each month."""
 
     knots: np.ndarray
     spacings: np.ndarray
+    elevation_mean: float
+    elevation_sd: float
     months: int
 
-    @property
-    def size(self) -> int:
-        return len(self.knots) * _WAVES + self.months
-
     @property
     def waves(self) -> np.ndarray:
         angles = np.arange(self.months) * np.pi / 6
-        return np.column_stack([np.ones(self.months), np.cos(angles), np.sin(angles)])
+        return np.array([np.ones(self.months), np.cos(angles), np.sin(angles)])
+
+    @property
+    def size(self) -> int:
+        return len(self.waves) * (len(self.knots) + 1) + self.months
 
-    def bumps(self, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-        return np.exp((unit_vectors(lat, lon) @ self.knots.T - 1) / np.radians(self.spacings) ** 2)
+    def local_terms(self, places: pa.RecordBatch) -> np.ndarray:
+        """The bumps and, last, the standardised elevation, which is zero where it is unknown."""
+        closeness = unit_vectors(as_numpy(places, "lat"), as_numpy(places, "lon")) @ self.knots.T
+        height = (as_numpy(places, "elevation") - self.elevation_mean) / self.elevation_sd
+        return np.column_stack([np.exp((closeness - 1) / np.radians(self.spacings) ** 2), np.nan_to_num(height)])
 
     def penalty(self, smoothing: float) -> np.ndarray:
-        """Finer bumps are expected to be smaller. The monthly levels are all but free."""
-        fineness = (max(_KNOT_SPACINGS_DEGREES) / self.spacings) ** 2
-        return np.diag(np.append(smoothing * fineness.repeat(_WAVES), np.full(self.months, 1e-3)))
+        """Finer bumps are expected to be smaller."""
+        local = np.append(smoothing * (max(_KNOT_SPACINGS_DEGREES) / self.spacings) ** 2, 1)
+        return np.diag(np.append(np.tile(local, len(self.waves)), np.full(self.months, _ALL_BUT_FREE)))
 
 
 class Fit(NamedTuple):
-    """A prediction ``x @ weights`` has the variance ``noise * (1 + x @ spread @ x)``."""
+    """A prediction ``x @ weights`` has the variance ``noise + x @ covariance @ x``."""
 
     weights: np.ndarray
-    spread: np.ndarray
+    covariance: np.ndarray
     noise: float
     observed_months: np.ndarray
     held_out_error: float
@@ -80,11 +87,12 @@ class ClimateSurface:
     first_year: int
 
     @classmethod
-    def fit(cls, station_months: DataFrame, rules: Rules = CORRECTED) -> "ClimateSurface":
-        """Learn from rows of ``station``, ``lat``, ``lon``, ``ref_month`` and the ``TARGETS``."""
+    def fit(cls, station_months: DataFrame, rules: Rules = CORRECTED) -> Self:
+        """Learn from rows of ``station``, ``lat``, ``lon``, ``elevation``, ``ref_month`` and the ``TARGETS``."""
         month_no = f"{month_index('ref_month')} - {rules.first_year * 12}"
-        points = materialize(derive_columns(station_months, month_no=month_no, fold=f"pmod(xxhash64(station), {_FOLDS})"))
-        basis = _place_knots(points, 12 * len(rules.years))
+        fold = f"pmod(xxhash64(station), {_FOLDS})"
+        points = materialize(derive_columns(station_months, month_no=month_no, fold=fold))
+        basis = _choose_basis(points, 12 * len(rules.years))
         shape = (len(TARGETS), _FOLDS, basis.size + 1, basis.size + 1)
         products = sum_over_rows(points, lambda batch: _cross_products(batch, basis), shape)
         fits = {target: _cross_validate(folds, basis) for target, folds in zip(TARGETS, products)}
@@ -93,23 +101,24 @@ class ClimateSurface:
         return cls(basis, fits, rules.first_year)
 
     def predict(self, places: DataFrame) -> DataFrame:
-        """One row per place (``lat``, ``lon``) and month. The values are null in a month that no station measured."""
+        """One row per place (``lat``, ``lon``, ``elevation``) and month; nulls in a month that no station measured.
+
+        A place without an elevation is taken to lie as high as the stations do, and its error widens by their spread.
+        """
         columns = [name for pair in TARGETS.items() for name in pair]
 
         def all_months(batch: pa.RecordBatch) -> list[pa.Array]:
-            bumps = self.basis.bumps(as_numpy(batch, "lat"), as_numpy(batch, "lon"))
-            return [as_lists(part) for fit in self.fits.values() for part in _predict(bumps, self.basis.waves, fit)]
+            return [as_lists(part) for fit in self.fits.values() for part in _predict(batch, self.basis, fit)]
 
         arrays = append_computed(places, all_months, ", ".join(f"{name} array<double>" for name in columns))
-        months = derive_columns(arrays, i=f"explode(sequence(0, {self.basis.months - 1}))").select(
-            *places.columns,
-            *named(ref_month=month_at_index(f"{self.first_year * 12} + i"), **{name: f"{name}[i]" for name in columns}),
-        )
-        return derive_columns(months, rain_mm_per_day="IF(rain_mm_per_day < 0, 0, rain_mm_per_day)")
+        values = {"ref_month": month_at_index(f"{self.first_year * 12} + i")} | {name: f"{name}[i]" for name in columns}
+        months = derive_columns(arrays, i=f"explode(sequence(0, {self.basis.months - 1}))")
+        predictions = months.select(*places.columns, *named(**values))
+        return derive_columns(predictions, rain_mm_per_day="IF(rain_mm_per_day < 0, 0, rain_mm_per_day)")
 
 
-def _place_knots(points: DataFrame, months: int) -> Basis:
-    """At each scale, the grid points around which most was measured."""
+def _choose_basis(points: DataFrame, months: int) -> Basis:
+    """At each scale, the knots are the grid points around which most was measured."""
     spacings = ", ".join(f"double({spacing})" for spacing in _KNOT_SPACINGS_DEGREES)
     nodes = (
         derive_columns(points, spacing=f"explode(array({spacings}))")
@@ -118,71 +127,80 @@ def _place_knots(points: DataFrame, months: int) -> Basis:
         .count()
     )
     knots = top_per_key(nodes, ["spacing"], "count DESC, lat, lon", _KNOTS_PER_SCALE).toArrow()
-    return Basis(unit_vectors(as_numpy(knots, "lat"), as_numpy(knots, "lon")), as_numpy(knots, "spacing"), months)
+    vectors = unit_vectors(as_numpy(knots, "lat"), as_numpy(knots, "lon"))
+    mean, sd = points.selectExpr("coalesce(avg(elevation), 0)", "greatest(stddev_pop(elevation), 1)").first()
+    return Basis(vectors, as_numpy(knots, "spacing"), mean, sd, months)
 
 
 def _cross_products(batch: pa.RecordBatch, basis: Basis) -> np.ndarray:
-    """For each target and fold, the products of all basis columns and, last, of the target."""
-    month, fold = as_numpy(batch, "month_no"), as_numpy(batch, "fold")
-    local = basis.bumps(as_numpy(batch, "lat"), as_numpy(batch, "lon"))[:, :, None] * basis.waves[month, None]
-    design = np.hstack([local.reshape(len(batch), -1), np.eye(basis.months)[month]])
+    """For each target and fold, the products of all columns of the model and, last, of the target."""
+    month, fold, local = as_numpy(batch, "month_no"), as_numpy(batch, "fold"), basis.local_terms(batch)
+    design = np.hstack([*(local * wave[month, None] for wave in basis.waves), np.eye(basis.months)[month]])
 
-    def products(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    def products(values: np.ndarray, chosen_fold: int) -> np.ndarray:
+        chosen = np.isfinite(values) & (fold == chosen_fold)
         rows = np.column_stack([design[chosen], values[chosen]])
         return rows.T @ rows
 
-    targets = (as_numpy(batch, target) for target in TARGETS)
-    return np.array([[products(y, np.isfinite(y) & (fold == number)) for number in range(_FOLDS)] for y in targets])
+    return np.array([[products(as_numpy(batch, target), each) for each in range(_FOLDS)] for target in TARGETS])
 
 
 def _cross_validate(folds: np.ndarray, basis: Basis) -> Fit:
     total = folds.sum(axis=0)
     rows_per_month = total.diagonal()[-1 - basis.months : -1]
+    rows = max(1, rows_per_month.sum())
 
-    def solve(products: np.ndarray, smoothing: float) -> np.ndarray:
-        return np.linalg.solve(products[:-1, :-1] + basis.penalty(smoothing), products[:-1, -1])
-
-    def held_out_squares(smoothing: float) -> float:
-        residual_weights = (np.append(solve(total - fold, smoothing), -1) for fold in folds)
-        return sum(weights @ fold @ weights for weights, fold in zip(residual_weights, folds))
+    def held_out_squares(fold: np.ndarray, smoothing: float) -> float:
+        others = total - fold
+        residual = np.append(np.linalg.solve(others[:-1, :-1] + basis.penalty(smoothing), others[:-1, -1]), -1)
+        return max(0, residual @ fold @ residual)
 
-    squares, smoothing = min((held_out_squares(smoothing), smoothing) for smoothing in _SMOOTHINGS)
+    mean_squares = {each: sum(held_out_squares(fold, each) for fold in folds) / rows for each in _SMOOTHINGS}
+    smoothing = min(mean_squares, key=mean_squares.get)
     # Not np.linalg.inv: its threaded factorisation deadlocks in some OpenBLAS builds once the JVM has been forked.
-    spread = np.linalg.pinv(total[:-1, :-1] + basis.penalty(smoothing), hermitian=True)
-    rows = max(1, rows_per_month.sum())
-    mean_square, mean_leverage = max(0, squares) / rows, (spread * total[:-1, :-1]).sum() / rows
-    noise = mean_square / (1 + mean_leverage)
-    return Fit(spread @ total[:-1, -1], spread, noise, rows_per_month > 0, float(np.sqrt(mean_square)))
-
-
-def _predict(bumps: np.ndarray, waves: np.ndarray, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
-    """Means and standard errors by place and month, without building a row of the design for each pair of them."""
-    (places, knots), months = bumps.shape, len(waves)
-    split = knots * _WAVES
-    means = bumps @ fit.weights[:split].reshape(knots, _WAVES) @ waves.T + fit.weights[split:]
-
-    among_bumps = fit.spread[:split, :split].reshape(knots, _WAVES, knots, _WAVES)
-    per_wave = np.concatenate(
-        [
-            np.einsum("pk,kalb,pl->pab", bumps[chunk], among_bumps, bumps[chunk], optimize=["einsum_path", (0, 1), (0, 1)])
-            for chunk in row_chunks(places, split * _WAVES)
-        ]
+    inverse = np.linalg.pinv(total[:-1, :-1] + basis.penalty(smoothing), hermitian=True)
+    # The noise is set so that the variance stated for the stations is, on average, what was seen when holding them out.
+    noise = mean_squares[smoothing] / (1 + (inverse * total[:-1, :-1]).sum() / rows)
+    return Fit(inverse @ total[:-1, -1], noise * inverse, noise, rows_per_month > 0, mean_squares[smoothing] ** 0.5)
+
+
+def _predict(places: pa.RecordBatch, basis: Basis, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
+    """Means and standard errors by place and month, without building a row of the model for each pair of them."""
+    local, waves = basis.local_terms(places), basis.waves
+    terms, split = (len(waves), local.shape[1]), -basis.months
+    effects = fit.weights[:split].reshape(terms).T @ waves
+    means = local @ effects + fit.weights[split:]
+
+    blocks = fit.covariance[:split, :split].reshape(*terms, *terms).swapaxes(1, 2)
+    per_pair_of_waves = np.array([[(local @ block * local).sum(axis=1) for block in row] for row in blocks])
+    with_levels = np.einsum("akm,am->km", fit.covariance[:split, split:].reshape(*terms, -1), waves)
+    variances = (
+        fit.noise
+        + np.einsum("abp,am,bm->pm", per_pair_of_waves, waves, waves, optimize=True)
+        + 2 * local @ with_levels
+        + fit.covariance.diagonal()[split:]
+        + np.isnan(as_numpy(places, "elevation"))[:, None] * effects[-1] ** 2
     )
-    with_levels = np.einsum("kam,ma->km", fit.spread[:split, split:].reshape(knots, _WAVES, months), waves)
-    leverage = np.einsum("pab,ma,mb->pm", per_wave, waves, waves) + 2 * bumps @ with_levels + fit.spread.diagonal()[split:]
-    errors = np.sqrt(fit.noise * (1 + leverage.clip(0)))
-    return np.where(fit.observed_months, means, np.nan), np.where(fit.observed_months, errors, np.nan)
+    return np.where(fit.observed_months, means, np.nan), np.where(fit.observed_months, np.sqrt(variances), np.nan)
 
 
 def station_climate(days: DataFrame, min_days: int = 10) -> DataFrame:
     """The ``TARGETS`` per French station, position and month, each null unless enough days have it."""
+    placed = french_with_position(require_columns(days, ["elevation"], "daily_weather"))
     daily = {"temp_mean": "temp_mean", "rain_mm_per_day": "prcp * 25.4"}
     means = {name: f"IF(count({value}) >= {min_days}, avg({value}), NULL)" for name, value in daily.items()}
-    return by_month(french_with_position(days), ["station", "lat", "lon"], {}, **means)
+    return by_month(
+        derive_columns(placed, metres=number("elevation")),
+        ["station", "lat", "lon"],
+        {},
+        elevation="avg(metres) FILTER (WHERE metres BETWEEN -500 AND 9000)",
+        **means,
+    )
 
 
 def commune_climate_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and daily rain, with standard errors, for every month at every commune that has a valid position."""
     surface = ClimateSurface.fit(station_climate(read_clean_days(spark, data_dir)))
     communes = located_communes(spread(read_table(spark, data_dir, "commune_coords")))
-    return surface.predict(communes.select("record_no", "commune_code", "lat", "lon")).drop("lat", "lon")
+    places = communes.selectExpr("record_no", "commune_code", "lat", "lon", "double(NULL) AS elevation")
+    return surface.predict(places).drop("lat", "lon", "elevation")

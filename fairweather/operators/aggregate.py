@@ -21,7 +21,7 @@ def aggregate_by_spec(df: DataFrame, keys: Sequence[str], spec: Mapping[str, str
 def sum_by_category(
     df: DataFrame, keys: Sequence[str], category: str, value: str, names: Mapping[str, str], **others: str
 ) -> DataFrame:
-    """Pivot onto fixed columns in one pass: ``names`` maps each category to the column of its sum, null without rows."""
+    """Pivot in one pass: ``names`` maps each category to the column of its sum, which is null without rows."""
     sums = {name: f"sum({value}) FILTER (WHERE {category} = {literal(label)})" for label, name in names.items()}
     return df.groupBy(*keys).agg(*named(**sums, **others))
 

@@ -43,7 +43,9 @@ def append_computed(df: DataFrame, compute: Callable[[pa.RecordBatch], Sequence[
     return df.mapInArrow(extend, schema)
 
 
-def sum_over_rows(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_rows(
+    df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """Add up arrays of a fixed shape, such as normal equations: first within each task, then cell by cell in Spark."""
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,7 +59,11 @@ def validate_dms(df: DataFrame, column: str) -> DataFrame:
 
 
 def add_distance(
-    df: DataFrame, start: tuple[str, str], end: tuple[str, str], name: str = "distance_m", radius: float = EARTH_RADIUS_M
+    df: DataFrame,
+    start: tuple[str, str],
+    end: tuple[str, str],
+    name: str = "distance_m",
+    radius: float = EARTH_RADIUS_M,
 ) -> DataFrame:
     """Append the great-circle distance between two pairs of latitude and longitude columns."""
     return derive_columns(df, **{name: arc_m(haversine(*map(quoted, (*start, *end))), radius)})

@@ -9,8 +9,9 @@ from fairweather.functions.expressions import literal, named
 from fairweather.functions.numbers import number
 from fairweather.operators.columns import require_columns
 
-# The columns in which ``fold_years`` puts January to December.
+# The columns in which ``fold_years`` puts January to December, and what stands for any of them in ``for_each_cell``.
 CELLS = [f"cell_{month}" for month in range(1, 13)]
+CELL = "<cell>"
 
 
 def month_column(month: str) -> str:
@@ -68,8 +69,8 @@ def fold_years(df: DataFrame, keys: Sequence[str], months: Sequence[str]) -> Dat
 
 
 def for_each_cell(template: str) -> str:
-    """An array of twelve expressions, made by putting each of ``CELLS`` in place of ``{cell}``."""
-    return f"array({', '.join(template.replace('{cell}', cell) for cell in CELLS)})"
+    """An array of twelve expressions, made by putting each of ``CELLS`` in place of ``CELL``."""
+    return f"array({', '.join(template.replace(CELL, cell) for cell in CELLS)})"
 
 
 def unfold_years(df: DataFrame, arrays: Sequence[str], months: Sequence[str]) -> DataFrame:
@@ -94,7 +95,7 @@ def sum_month_columns(values: DataFrame, labels: DataFrame, key: str, months: Se
     """
     groups = [name for name in labels.columns if name != key]
     label_counts = labels.groupBy(key, *groups).agg(*named(_copies="count(*)"))
-    amount = number("{cell}")
+    amount = number(CELL)
     per_key = (
         fold_years(values, [key], months)
         .groupBy(key, "year")

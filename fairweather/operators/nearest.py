@@ -67,19 +67,21 @@ class NearestSites:
                  WHEN {" + ".join(position)} IS NOT NULL THEN {_OUTSIDE} END"""
         listed = points.join(F.broadcast(self._grid), F.expr(f"{cell} = _cell"), "left")
         if how == "inner":
-            # As a filter on a left join this is not turned into further tests of the points' positions.
+            # A real inner join would make Catalyst compute each point's cell a second time, to test it for null.
             listed = listed.where("coalesce(size(_candidates), 0) > 0")
 
         remoteness = haversine(*position, "_site.site_lat", "_site.site_lon")
         ties = ", ".join(f"_site.{name} AS _tie_{name}" for name in self.order)
         measured = f"transform(_candidates, _site -> struct({remoteness} AS remoteness, {ties}, _site AS site))"
         if self.count == 1:
-            found = listed.selectExpr("*", "IF(size(_candidates) > 0, 0, NULL) AS _place", f"array_min({measured}) AS _found")
+            chosen = ["IF(size(_candidates) > 0, 0, NULL) AS _place", f"array_min({measured}) AS _found"]
         else:
-            found = listed.selectExpr("*", f"posexplode_outer(slice(sort_array({measured}), 1, {self.count})) AS (_place, _found)")
-        return found.selectExpr(
-            "*", "_found.site.*", f"{arc_m('_found.remoteness')} AS distance_m", "_place + 1 AS site_rank"
-        ).drop("_cell", "_candidates", "_place", "_found")
+            chosen = [f"posexplode_outer(slice(sort_array({measured}), 1, {self.count})) AS (_place, _found)"]
+        return (
+            listed.selectExpr("*", *chosen)
+            .selectExpr("*", "_found.site.*", f"{arc_m('_found.remoteness')} AS distance_m", "_place + 1 AS site_rank")
+            .drop("_cell", "_candidates", "_place", "_found")
+        )
 
 
 def _bulk(degrees: np.ndarray) -> Span:
@@ -93,7 +95,8 @@ def _candidates_by_cell(sites: pa.Table, latitudes: Span, longitudes: Span, coun
     """For each cell the sites that can be among the nearest from somewhere in it; outside the grid, all sites."""
     cells = np.arange(_SIDE**2)
     height, width = (np.ptp(span) / _SIDE for span in (latitudes, longitudes))
-    middles = unit_vectors(latitudes[0] + (cells // _SIDE + 0.5) * height, longitudes[0] + (cells % _SIDE + 0.5) * width)
+    rows, columns = np.divmod(cells, _SIDE)
+    middles = unit_vectors(latitudes[0] + (rows + 0.5) * height, longitudes[0] + (columns + 0.5) * width)
     vectors = unit_vectors(as_numpy(sites, "site_lat"), as_numpy(sites, "site_lon"))
     closeness = middles @ vectors.T
     # Within a cell, one site's lead in closeness over another changes by at most this much.

@@ -37,7 +37,9 @@ def nearest_vectors(df: DataFrame, key: str, vector: str, count: int, block_rows
 
     members = append_computed(eligible, home_block, f"{BLOCK} bigint")
     match = partial(_nearest_in_block, count=count + 1)
-    found = search_blocks(rows, members, [key], ["peer"], blocks_to_visit, match, "distance", ["_vector", "_peer_vector"])
+    found = search_blocks(
+        rows, members, [key], ["peer"], blocks_to_visit, match, distance="distance", omit=["_vector", "_peer_vector"]
+    )
     ranked = top_per_key(found.where(f"peer <> {key}"), [key], "distance, peer", count, rank="peer_rank")
     return ranked.select(key, "peer_rank", "peer", "distance")
 

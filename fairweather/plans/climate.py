@@ -45,7 +45,11 @@ def interpolate_at_centres(days: DataFrame, centres: DataFrame, count: int = 5,
     return (
         derive_columns(nearest, weight="pow(greatest(distance_m, 1000), -2)")
         .groupBy("departement", "month_no", "ref_month")
-        .agg(*named(temp_mean="sum(temp_mean * weight) / sum(weight)", sources="int(count(*))", nearest_m="min(distance_m)"))
+        .agg(
+            *named(
+                temp_mean="sum(temp_mean * weight) / sum(weight)", sources="int(count(*))", nearest_m="min(distance_m)"
+            )
+        )
         .drop("month_no")
     )
 
@@ -74,7 +78,11 @@ def warming_trends(department_days: DataFrame) -> DataFrame:
     return (
         centred.where("years > 1")
         .groupBy("departement")
-        .agg(*named(stations="count(DISTINCT station)", points="count(*)", degrees_per_decade="10 * sum(x * y) / sum(x * x)"))
+        .agg(
+            *named(
+                stations="count(DISTINCT station)", points="count(*)", degrees_per_decade="10 * sum(x * y) / sum(x * x)"
+            )
+        )
     )
 
 

@@ -12,7 +12,8 @@ DEPARTMENT_TEMPERATURES = f"""
            count(*)::INT AS sources, min(d) AS nearest_m
     FROM (
         SELECT departement, ref_month, t, {metres("c", "s")} AS d FROM targets c, measured s
-        QUALIFY row_number() OVER (PARTITION BY departement, ref_month ORDER BY round(d, 3), station, s.lat, s.lon) <= 5)
+        QUALIFY row_number() OVER (PARTITION BY departement, ref_month
+                                   ORDER BY round(d, 3), station, s.lat, s.lon) <= 5)
     GROUP BY ALL"""
 
 STATION_TEMPERATURE_ANOMALIES = f"""
@@ -40,7 +41,8 @@ HEAT_WAVES = f"""
         SELECT *, count(*) FILTER (begins) OVER (PARTITION BY departement ORDER BY obs_date) AS wave
         FROM (
             SELECT departement, obs_date, avg(temp_max) AS high,
-                   lag(obs_date) OVER (PARTITION BY departement ORDER BY obs_date) IS DISTINCT FROM obs_date - 1 AS begins
+                   lag(obs_date) OVER (PARTITION BY departement ORDER BY obs_date) IS DISTINCT FROM obs_date - 1
+                       AS begins
             FROM ({DEPARTMENT_DAYS}) GROUP BY departement, obs_date HAVING round(high, 6) >= 28))
     GROUP BY departement, wave HAVING count(*) >= 3"""
 
@@ -55,7 +57,8 @@ MONTHLY_WEATHER_INDICATORS = f"""
 
 FILLED_DAILY_TEMPERATURES = f"""
     WITH known AS (
-        SELECT station, obs_date, temp_mean, lead(obs_date) OVER w - obs_date AS span, lead(temp_mean) OVER w AS following
+        SELECT station, obs_date, temp_mean,
+               lead(obs_date) OVER w - obs_date AS span, lead(temp_mean) OVER w AS following
         FROM ({CLEAN_DAYS}) WHERE temp_mean IS NOT NULL WINDOW w AS (PARTITION BY station ORDER BY obs_date))
     SELECT station, obs_date, temp_mean, false AS filled FROM known
     UNION ALL
@@ -72,7 +75,8 @@ ROLLING_STATION_WEATHER = f"""
 DEPARTMENT_WEATHER_RECORDS = f"""
     SELECT departement, measure,
            row_number() OVER (PARTITION BY departement, measure
-                              ORDER BY reading * IF(measure = 'temp_min', -1, 1) DESC, obs_date, station)::INT AS record_rank,
+                              ORDER BY reading * IF(measure = 'temp_min', -1, 1) DESC, obs_date, station
+                             )::INT AS record_rank,
            station, obs_date, reading
     FROM ({DEPARTMENT_DAYS}) UNPIVOT (reading FOR measure IN (temp_max, temp_min, prcp, gust))
     QUALIFY record_rank <= 10"""

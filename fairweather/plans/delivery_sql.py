@@ -27,7 +27,8 @@ _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _LINES = f"""
     WITH split AS (
         SELECT *, regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') AS well_quoted,
-               [IF(f[1] = '"', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)]
+               [IF(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+                FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)]
                    AS fields
         FROM weather_lines),
     headers AS (

@@ -38,7 +38,7 @@ def join_series(series: DataFrame, values: DataFrame, rules: Rules = ORIGINAL) -
 def sum_nights(
     series: DataFrame, values: DataFrame, rules: Rules = ORIGINAL, keys: Sequence[str] = BY_RESIDENCE
 ) -> DataFrame:
-    """``nights``, ``cells`` and ``missing_cells`` of ``hotel_series`` per key and month; null if no cell is a number."""
+    """Per key and month the ``nights``, null if no cell is a number, and how many ``cells`` are one or are missing."""
     sums = sum_month_columns(values, series.select("idbank", *keys), "idbank", rules.months)
     return sums.withColumnRenamed("total", "nights")
 
@@ -119,7 +119,8 @@ def explain_catalog(catalog: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
 def like_for_like(series: DataFrame, values: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
     """Growth on the same month a year before, over the ``hotel_series`` that have both figures. Each counts once."""
     labelled = series_arrays(values, rules.months).join(series.select("idbank", *BY_RESIDENCE).distinct(), "idbank")
-    pairs = labelled.selectExpr("*", "posexplode(amounts) AS (i, nights)").where("nights + get(amounts, i - 12) IS NOT NULL")
+    months = labelled.selectExpr("*", "posexplode(amounts) AS (i, nights)")
+    pairs = derive_columns(months, previous="get(amounts, i - 12)").where("nights + previous IS NOT NULL")
     totals = pairs.groupBy(*BY_RESIDENCE, "i").agg(
         *named(series="count(*)", nights="sum(nights)", previous_nights="sum(get(amounts, i - 12))")
     )
@@ -150,7 +151,8 @@ def read_clean_nights(spark: SparkSession, data_dir: str, rules: Rules = CORRECT
 
 def department_hotel_nights(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """Hotel nights per department and residence, with a column for each month."""
-    return wide_nights(hotel_series_catalog(spark, data_dir, rules), read_table(spark, data_dir, "series_values"), rules)
+    values = read_table(spark, data_dir, "series_values")
+    return wide_nights(hotel_series_catalog(spark, data_dir, rules), values, rules)
 
 
 def nights_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:

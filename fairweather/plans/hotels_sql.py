@@ -6,7 +6,8 @@ _ORIGINAL_MONTHS = [(year, month) for year in range(2010, 2020) for month in ran
 _CORSICA = "parts[1] IN ('2A', '2B')"
 
 BY_RESIDENCE = """
-    sum(nights) FILTER (residence = 'France') AS nights_fr, sum(nights) FILTER (residence = 'Étranger') AS nights_foreign,
+    sum(nights) FILTER (residence = 'France') AS nights_fr,
+    sum(nights) FILTER (residence = 'Étranger') AS nights_foreign,
     sum(nights) FILTER (residence = 'Ensemble') AS nights_all"""
 ZERO_IF_UNKNOWN = ", ".join(f"coalesce({name}, 0) AS {name}" for name in ("nights_fr", "nights_foreign", "nights_all"))
 

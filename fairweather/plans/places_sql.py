@@ -17,7 +17,8 @@ def metres(a: str, b: str) -> str:
 def _dms_parts(lat_letter: str, lon_letter: str) -> str:
     numbers = "([0-9]+[.]?[0-9]*|[.][0-9]+) " * 3
     return (
-        f"regexp_extract(regexp_replace(dms, '[°′″]', '', 'g'), '^{numbers}({lat_letter})[,;] {numbers}({lon_letter})$',"
+        "regexp_extract(regexp_replace(dms, '[°′″]', '', 'g'),"
+        f" '^{numbers}({lat_letter})[,;] {numbers}({lon_letter})$',"
         " ['d1', 'm1', 's1', 'letter1', 'd2', 'm2', 's2', 'letter2'])"
     )
 

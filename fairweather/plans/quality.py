@@ -60,8 +60,8 @@ def audit_deliveries(reports: DataFrame) -> DataFrame:
     )
     order = (
         join_summary(distinct_reports, days, STATION_DAY)
-        .groupBy("station")
-        .agg(*named(stored_rows="max(stored_rows)", days="max(days)", out_of_order="count_if(received_at > overtaken_at)"))
+        .groupBy("station", "stored_rows", "days")
+        .agg(*named(out_of_order="count_if(received_at > overtaken_at)"))
     )
     lags = exact_median(derive_columns(distinct_reports, lag="datediff(received_at, obs_date)"), ["station"], "lag")
     return order.join(lags, "station").selectExpr(

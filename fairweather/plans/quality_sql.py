@@ -9,7 +9,8 @@ MEASURE_COMPLETENESS = " UNION ALL ".join(
     SELECT folder_year, '{name}' AS measure, count(*) - count(field) AS null_fields,
            count(field) - count(x) AS junk_fields, count(x) - count(good) AS marker_fields, count(good) AS good_fields,
            avg(x) AS raw_mean, avg(good) AS good_mean, min(good) AS good_min, max(good) AS good_max
-    FROM (SELECT folder_year, {name} AS field, {number(name)} AS x, nullif(x, {marker}::DOUBLE) AS good FROM daily_weather)
+    FROM (SELECT folder_year, {name} AS field, {number(name)} AS x, nullif(x, {marker}::DOUBLE) AS good
+          FROM daily_weather)
     GROUP BY folder_year"""
     for name, marker in MARKERS.items()
 )

@@ -9,7 +9,7 @@ from fairweather.functions.expressions import named
 from fairweather.functions.numbers import number
 from fairweather.operators.aggregate import top_per_key
 from fairweather.operators.columns import derive_columns, derive_once
-from fairweather.operators.months import fold_years, for_each_cell, months_in, unfold_years, years_spanned
+from fairweather.operators.months import CELL, fold_years, for_each_cell, months_in, unfold_years, years_spanned
 from fairweather.operators.versions import version_periods
 from fairweather.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def series_years(values: DataFrame, months: list[str]) -> DataFrame:
     return (
         fold_years(values.where("idbank IS NOT NULL"), ["idbank"], months)
         .groupBy("idbank", "year")
-        .agg(*named(amount=for_each_cell(f"max({number('{cell}')})"), filled=for_each_cell("bool_or(trim({cell}) <> '')")))
+        .agg(*named(amount=for_each_cell(f"max({number(CELL)})"), filled=for_each_cell(f"bool_or(trim({CELL}) <> '')")))
     )
 
 

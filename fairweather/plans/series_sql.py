@@ -62,6 +62,7 @@ REVISION_HISTORY = f"""
 SEASON_PROFILES = f"""
     SELECT idbank, list(mean / total ORDER BY season) AS profile
     FROM (
-        SELECT idbank, ref_month[6:] AS season, avg(amount) AS mean, sum(avg(amount)) OVER (PARTITION BY idbank) AS total
+        SELECT idbank, ref_month[6:] AS season, avg(amount) AS mean,
+               sum(avg(amount)) OVER (PARTITION BY idbank) AS total
         FROM ({LONG_FIGURES}) WHERE ref_month LIKE '201%' GROUP BY idbank, season)
     WHERE total > 0 GROUP BY idbank HAVING count(mean) = 12"""

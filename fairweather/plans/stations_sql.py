@@ -50,7 +50,8 @@ COMMUNE_NEAREST_STATION = f"""
     ORDER BY record_no, round(distance_m, 3), entry_id"""
 
 STATION_NEIGHBOURS = f"""
-    WITH listed AS (SELECT DISTINCT ON (station) * FROM ({_LOCATED}) WHERE station <> '' ORDER BY station, entry_id DESC)
+    WITH listed AS (
+        SELECT DISTINCT ON (station) * FROM ({_LOCATED}) WHERE station <> '' ORDER BY station, entry_id DESC)
     SELECT station, row_number() OVER (PARTITION BY station ORDER BY round(d, 3), neighbour)::INT AS neighbour_rank,
            neighbour, d AS distance_m
     FROM (SELECT a.station, b.station AS neighbour, {metres("a", "b")} AS d FROM listed a, listed b)

@@ -13,11 +13,12 @@ def _with_nights(weather: str, nights: str, condition: str) -> str:
     return f"SELECT w.*, {BY_RESIDENCE} FROM ({weather}) w LEFT JOIN ({nights}) h ON {condition} GROUP BY ALL"
 
 
+_NAME_INSIDE = "contains(h.departement, w.departement)"
 _SAME_PERIOD = "h.ref_month = w.year || '-' || w.mo"
 
 WEATHER_TOURISM = f"""
     SELECT * REPLACE ({ZERO_IF_UNKNOWN})
-    FROM ({_with_nights(MONTHLY_WEATHER, ORIGINAL_NIGHTS, f"contains(h.departement, w.departement) AND {_SAME_PERIOD}")})"""
+    FROM ({_with_nights(MONTHLY_WEATHER, ORIGINAL_NIGHTS, f"{_NAME_INSIDE} AND {_SAME_PERIOD}")})"""
 
 CORRECTED_WEATHER_TOURISM = _with_nights(
     CORRECTED_MONTHLY_WEATHER, CLEAN_NIGHTS, f"h.departement = w.departement AND {_SAME_PERIOD}"
@@ -85,7 +86,8 @@ WEATHER_NIGHTS_LAG_RESPONSE = f"""
 
 NIGHTS_BY_TEMPERATURE_BAND = f"""
     SELECT (5 * floor(round(temp_mean, 6) / 5))::INT AS band_from, count(*) AS months,
-           count(DISTINCT departement) AS departments, sum(nights_fr) AS nights_fr, sum(nights_foreign) AS nights_foreign,
+           count(DISTINCT departement) AS departments,
+           sum(nights_fr) AS nights_fr, sum(nights_foreign) AS nights_foreign,
            avg(domestic) AS index_fr, avg(abroad) AS index_foreign
     FROM (
         SELECT *, nights_fr / nullif(avg(nights_fr) OVER (PARTITION BY departement), 0) AS domestic,

@@ -8,6 +8,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # One run generates more classes than the default 100, and a stream needs them again for every batch.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every expression takes ten JVM calls each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

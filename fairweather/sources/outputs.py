@@ -53,7 +53,8 @@ class Output:
         return path
 
     def _attempts(self) -> list[int]:
-        return [int(name.removeprefix(_ATTEMPT)) for name in self._files.names(self.folder) if name.startswith(_ATTEMPT)]
+        names = self._files.names(self.folder)
+        return [int(name.removeprefix(_ATTEMPT)) for name in names if name.startswith(_ATTEMPT)]
 
     def _attempt_path(self, number: int) -> str:
         return f"{self.folder}/{_ATTEMPT}{number:04d}"

@@ -53,7 +53,10 @@ _POSITIONS = [
     "-45° 00′ 00″ N, 2° 00′ 00″ E",
 ]
 _REMARKS = ["", " ", "a\r\nb", "a\rb", "a\\", '\\"', '""', "#;,", "\n"]
-_LABELS = ["01 - A.%", "+1 - xA.%", "1 - Ab%", "2A - A.%", "2C - A.%", "9999999999 - A.%", "1 - A - - ", "1 -  - A", " - A"]
+_LABELS = [
+    *(f"{code} - A.%" for code in ("01", "2A", "2C", "9999999999", "")),
+    *("+1 - xA.%", "1 - Ab%", "1 - A - - ", "1 -  - A"),
+]
 _NOON = datetime(2016, 1, 1, 12)
 
 ODD_ROWS = {
@@ -137,5 +140,6 @@ def write_tables(folder: Path, sample_dir: str) -> str:
         first = sample.schema[0]
         if pa.types.is_integer(first.type):
             rows = [{first.name: number} | row for number, row in enumerate(rows, _FIRST_ID)]
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        extended = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+        pq.write_table(extended, folder / f"{name}.parquet")
     return str(folder)

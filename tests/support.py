@@ -1,10 +1,10 @@
 """Sessions, test data and comparisons that the tests share."""
 
-import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -26,7 +26,6 @@ def local_session() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         # On so little data the optimising compiler takes more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -81,9 +80,18 @@ def stop_before_commit(folder_name: str) -> Iterator[None]:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, parameter: str, check: Callable) -> Iterator[dict[object, Future]]:
+    """Start ``check`` for each selected value of a test parameter, because one small query leaves most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    values = [item.callspec.params[parameter] for item in selected if parameter in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {value: pool.submit(check, value) for value in values}
+        pool.shutdown(cancel_futures=True)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

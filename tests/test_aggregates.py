@@ -33,7 +33,8 @@ def test_extremes_of_text_compare_as_text(spark):
 
 def test_categories_match_exactly(spark):
     rows = frame(spark, "key int, kind string, n int", [(1, "a", 1), (1, "a", 2), (1, "A", 4), (2, None, 8)])
-    assert_rows(sum_by_category(rows, ["key"], "kind", "n", {"a": "first", "b": "second"}), [(1, 3, None), (2, None, None)])
+    sums = sum_by_category(rows, ["key"], "kind", "n", {"a": "first", "b": "second"})
+    assert_rows(sums, [(1, 3, None), (2, None, None)])
 
 
 def test_median_of_odd_and_even_counts(spark):

@@ -71,7 +71,8 @@ l;010;p;9;;;;;;9;;;;;9
 }
 
 RESULT_HEADER = (
-    "DEPARTEMENT DEPNUM YEAR MO TEMP DEWP SLP VISIB WDSP SNDP PRCP MAX GUST MXSPD MIN NIGHTS_FR NIGHTS_FOREIGN NIGHTS_ALL"
+    "DEPARTEMENT DEPNUM YEAR MO TEMP DEWP SLP VISIB WDSP SNDP PRCP MAX GUST MXSPD MIN"
+    " NIGHTS_FR NIGHTS_FOREIGN NIGHTS_ALL"
 )
 ORIGINAL_RESULT = [
     ("Loire", "42", "2018", "01", 10, 5, 1010, 8, 6, 3, 1.75, 20, 999.9, 9, -5, 1110, 5, 120),

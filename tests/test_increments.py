@@ -39,7 +39,8 @@ def test_a_delivery_is_merged_whole_or_not_at_all(spark, tmp_path):
 
     store = DailyWeatherStore(spark, str(tmp_path))
     store.build(table_rows(spark, "daily_weather", [report("a"), report("b"), report("c", "2011-01-01")]))
-    lines = delivery(HEADER, line("a"), line("b", temp="1"), line("b", temp=""), line("d"), line("e", "2015-6-1"), "cut")
+    good = [line("a"), line("b", temp="1"), line("b", temp=""), line("d")]
+    lines = delivery(HEADER, *good, line("e", "2015-6-1"), "cut")
     with stop_before_commit("days"):
         store.merge(lines)
     assert_rows(stored(), [(station, 10.0, "kept") for station in "abc"])

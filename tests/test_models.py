@@ -12,13 +12,14 @@ from pyspark.ml import PipelineModel
 
 from fairweather import Rules
 from fairweather.models import nights, rain, seasonal, zones
-from fairweather.models.homogenise import homogenise, homogenise_station_temperatures
+from fairweather.models.homogenise import homogenise, homogenise_station_temperatures, station_series
 from fairweather.models.offsets import fit_offsets, station_temperature_offsets
-from fairweather.models.surface import ClimateSurface, commune_climate_surface
+from fairweather.models.surface import TARGETS, ClimateSurface, commune_climate_surface
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.months import month_column
 from fairweather.plans.climate import approx_weather_quantiles
 from fairweather.plans.climate_sql import SORTED_READINGS, STATION_TEMPERATURE_ANOMALIES
+from fairweather.plans.daily import read_clean_days
 from fairweather.plans.daily_sql import CLEAN_DAYS, REF_MONTH
 from fairweather.plans.hotels_sql import CLEAN_NIGHTS
 from fairweather.plans.places_sql import COMMUNE_POSITIONS
@@ -28,7 +29,7 @@ from fairweather.plans.series_sql import LONG_FIGURES, SEASON_PROFILES
 from fairweather.plans.tourism_sql import CLEAN_WEATHER_TOURISM
 from fairweather.sources.outputs import Output
 from fairweather.sources.tables import read_table
-from tests.support import assert_rows, frame, rows_of, sql_rows
+from tests.support import assert_rows, data_dir, frame, rows_of, sql_rows
 
 
 def month_name(index):
@@ -135,7 +136,8 @@ def test_nights_model_beats_each_departments_mean(spark, tables, tmp_path):
     assert_rows([row[:3] for row in rows], [row for row in sql_rows(tables, tested) if row[0] in means])
     errors = [abs(predicted - true) for *_, true, predicted in rows]
     assert sum(errors) <= 0.6 * sum(abs(means[name] - true) for name, _, true, _ in rows)
-    report = json.loads(Path(Output(spark, f"{tmp_path}/nights_from_weather_model").path, "test_error.json").read_text())
+    saved = Path(Output(spark, f"{tmp_path}/nights_from_weather_model").path)
+    report = json.loads((saved / "test_error.json").read_text())
     assert report["mean_absolute_error"] == pytest.approx(np.mean(errors))
 
 
@@ -200,7 +202,7 @@ def test_similar_series_are_the_true_nearest(spark, tables):
     profiles = {idbank: np.array(profile) for idbank, profile in sql_rows(tables, SEASON_PROFILES)}
     expected = []
     for idbank, own in profiles.items():
-        peers = sorted((np.linalg.norm(own - other).round(12), peer) for peer, other in profiles.items() if peer != idbank)
+        peers = sorted((np.linalg.norm(own - profiles[peer]).round(12), peer) for peer in profiles if peer != idbank)
         expected += [(idbank, rank, peer, distance) for rank, (distance, peer) in enumerate(peers[:5], 1)]
     assert_rows(seasonal.similar_season_series(spark, tables), expected)
 
@@ -226,33 +228,48 @@ def test_planted_jumps_are_found_and_blamed_on_the_right_station(spark):
     assert len(result.loc[12:]) == 121 and (result.adjustment.loc[12:] == 0).all()
 
 
+def test_a_changed_sensor_is_found_in_the_patchy_sample_network(spark):
+    series = station_series(read_clean_days(spark, data_dir("sf0.1")).where("french"))
+    longest = series.groupBy("station").count().orderBy(["count", "station"], ascending=False).first().station
+    changed = f"temp_mean + IF(station = '{longest}' AND ref_month >= '2015-03', 1.5, 0)"
+    jumps = homogenise(derive_columns(series, temp_mean=changed)).select("station", "ref_month", "jump").dropna()
+    assert rows_of(jumps) == [(longest, "2015-03", pytest.approx(1.5, abs=0.3))]
+
+
 def test_homogenising_keeps_every_station_month(spark, tables):
-    result = homogenise_station_temperatures(spark, tables).selectExpr("station", "ref_month", "homogenised - adjustment")
-    assert_rows(result, sql_rows(tables, f"SELECT station, ref_month, temp_mean FROM ({STATION_TEMPERATURE_ANOMALIES})"))
+    homogenised = homogenise_station_temperatures(spark, tables)
+    result = homogenised.selectExpr("station", "ref_month", "homogenised - adjustment")
+    measured = f"SELECT station, ref_month, temp_mean FROM ({STATION_TEMPERATURE_ANOMALIES})"
+    assert_rows(result, sql_rows(tables, measured))
 
 
 def test_surface_predicts_unseen_places_within_its_stated_error(spark):
     rng = np.random.default_rng(4)
-    lat, lon = rng.uniform([43, -3], [50, 7], (400, 2)).T[:, :, None]
+    places = rng.uniform([43, -3, 0], [50, 7, 1000], (400, 3))
+    lat, lon, metres = places.T[:, :, None]
     winter = np.cos(np.arange(23) * np.pi / 6)
-    warmth = 50 - 0.8 * lat + 2 * np.sin(lon) - (7 + lon / 3) * winter + rng.normal(0, 2, 23) + rng.normal(0, 0.5, (400, 23))
+    warmth = 50 - 0.8 * lat + 2 * np.sin(lon) - (7 + lon / 3) * winter - 0.0065 * metres
+    warmth += rng.normal(0, 2, 23) + rng.normal(0, 0.5, (400, 23))
     wetness = 3 - lon / 5 + winter / 2 + rng.normal(0, 0.3, (400, 23))
+    position = "lat double, lon double, elevation double"
     points = frame(
         spark,
-        "station int, lat double, lon double, ref_month string, temp_mean double, rain_mm_per_day double",
-        [(n, lat[n, 0], lon[n, 0], month_name(m), warmth[n, m], wetness[n, m]) for n in range(300) for m in range(23)],
+        f"station int, {position}, ref_month string, temp_mean double, rain_mm_per_day double",
+        [(n, *places[n], month_name(m), warmth[n, m], wetness[n, m]) for n in range(300) for m in range(23)],
     )
-    unseen = [*((n, lat[n, 0], lon[n, 0]) for n in range(300, 400)), (400, 30, 20)]
+    far_away, without_elevation = (400, 30, 20, 500), (401, 46, 2, None)
+    unseen = [*((n, *places[n]) for n in range(300, 400)), far_away, without_elevation]
     surface = ClimateSurface.fit(points, Rules(last_year=2011))
-    result = surface.predict(frame(spark, "place int, lat double, lon double", unseen)).toPandas()
+    result = surface.predict(frame(spark, f"place int, {position}", unseen)).toPandas()
 
     assert result[result.ref_month == "2011-12"].temp_mean.isna().all()
-    wide = result.dropna().pivot(index="place", columns="ref_month")
-    for name, error, truth, noise in (("temp_mean", "temp_sd", warmth, 0.5), ("rain_mm_per_day", "rain_sd", wetness, 0.3)):
+    wide = result.dropna(subset="temp_mean").pivot(index="place", columns="ref_month")
+    for (name, error), truth, noise in zip(TARGETS.items(), (warmth, wetness), (0.5, 0.3)):
         misses = wide[name].to_numpy()[:100] - truth[300:]
         assert np.sqrt(np.mean(misses**2)) < 1.15 * noise
         assert 0.92 < np.mean(abs(misses) < 1.96 * wide[error].to_numpy()[:100]) < 0.98
     assert wide.temp_sd.loc[400].min() > 2 * wide.temp_sd.loc[:399].max(axis=None)
+    assert wide.temp_sd.loc[401].mean() == pytest.approx(np.hypot(0.5, 0.0065 * metres.std()), rel=0.1)
 
 
 def test_surface_covers_every_commune_and_month(spark, tables):

@@ -29,7 +29,7 @@ def uneven_positions(seed, count):
             np.tile([45.0, 2.0], (count - 6 * share, 1)),
             rng.normal([45, 2], 0.001, (share, 2)),
             rng.uniform([42, -4], [51, 8], (2 * share, 2)),
-            rng.uniform([-20, 179], [-15, 180], (share, 2)) * np.column_stack([[1] * share, rng.choice([-1, 1], share)]),
+            (rng.uniform([-20, 179], [-15, 181], (share, 2)) + 180) % 360 - 180,
             rng.uniform([89, -180], [90, 180], (share, 2)),
             rng.uniform([-90, -180], [90, 180], (share, 2)),
         ]
@@ -109,7 +109,8 @@ def test_the_first_site_wins_a_tie_and_points_without_position_are_optional(spar
 
 def test_few_sites_need_no_shuffle(spark):
     nearest = NearestSites(frame(spark, SITES, [(1, 0, 1)]), ["site"])
-    assert "hashpartitioning" not in physical_plan(nearest.join(spark.range(9).selectExpr("id / 2 AS lat", "0D AS lon")))
+    tagged = nearest.join(spark.range(9).selectExpr("id / 2 AS lat", "0D AS lon"))
+    assert "hashpartitioning" not in physical_plan(tagged)
 
 
 @pytest.mark.parametrize(("rules", "unknown"), [(ORIGINAL, ""), (CORRECTED, None)])
@@ -138,7 +139,8 @@ def smallest_reachable(linked):
 def test_components_of_chains_and_hubs(spark, max_local_edges):
     rng = np.random.default_rng(8)
     chain = rng.permutation(40).tolist()
-    edges = [*zip(chain, chain[1:]), *((99, spoke) for spoke in range(60, 100)), *rng.integers(100, 200, (60, 2)).tolist()]
+    hub = [(99, spoke) for spoke in range(60, 100)]
+    edges = [*zip(chain, chain[1:]), *hub, *rng.integers(100, 200, (60, 2)).tolist()]
     linked = np.eye(200, dtype=bool)
     linked[tuple(np.transpose(edges))] = True
     expected = [(node, root) for node, root in enumerate(smallest_reachable(linked | linked.T)) if node != root]

@@ -27,7 +27,7 @@ from fairweather.plans import (
     tourism,
     tourism_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, side_by_side
 
 STATEMENTS = {
     places.department_centres: places_sql.DEPARTMENT_CENTRES,
@@ -93,8 +93,17 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def checks(spark, tables, request):
+    def check(query):
+        result = query(spark, tables)
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
+        assert_matches_sql(result, tables, STATEMENTS[query])
+
+    with side_by_side(request, "query", check) as started:
+        yield started
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result_matches_sql_without_pairing_all_rows(spark, tables, query):
-    result = query(spark, tables)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, tables, STATEMENTS[query])
+def test_result_matches_sql_without_pairing_all_rows(checks, query):
+    checks[query].result()
