@@ -7,8 +7,8 @@ from fairweather.functions.expressions import literal, one_of
 # A code, " - " and a name. The name may hold further separators, but those that end it are no part of it.
 _AREA_LABEL = r"(?s)\A(.*?) - ((?> - |.)*?)(?: - )*+\z"
 
-# One field and its comma: wholly quoted with inner quotes doubled, or free of quotes.
-_CSV_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# One field and its comma: wholly quoted with inner quotes doubled, or free of quotes. Group 2 is its content.
+_CSV_FIELD = r'("?+)((?<=")[^"]*+(?:""[^"]*+)*+|(?<!")[^",]*+)\1,'
 
 
 def area_name(label: str, lettered_codes: Sequence[str] = ()) -> str:
@@ -23,18 +23,17 @@ def joined(first: str, second: str, separator: str = "-") -> str:
     return f"concat({first}, {literal(separator)}, {second})"
 
 
-def csv_fields(line: str) -> str:
-    """The fields of a comma-separated line, still quoted, up to the first that is wrongly quoted."""
-    return f"regexp_extract_all(concat({line}, ','), r'{_CSV_FIELD}', 1)"
+def is_well_quoted(line: str) -> str:
+    return rf"concat({line}, ',') RLIKE r'\A(?:{_CSV_FIELD})++\z'"
 
 
-def covers_line(fields: str, line: str) -> str:
-    """Whether ``csv_fields`` got to the end of the line."""
-    return f"array_join({fields}, ',') = {line}"
+def csv_fields(line: str) -> str:
+    """The fields of a well quoted, comma-separated line. Their inner quotes are still doubled."""
+    return rf"regexp_extract_all(concat({line}, ','), r'\G{_CSV_FIELD}', 2)"
 
 
-def csv_unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+def undoubled(field: str) -> str:
+    return f"""replace({field}, '""', '"')"""
 
 
 def csv_line(values: Sequence[str]) -> str:

@@ -6,7 +6,6 @@ What a merge sets aside is filed under the ``table_version`` it makes, so repeat
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.dates import year_of_month
-from fairweather.jobs.concurrency import together
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.joins import merge_rows
 from fairweather.operators.months import months_in, years_spanned
@@ -41,21 +40,21 @@ class DailyWeatherStore:
     def merge(self, lines: DataFrame) -> None:
         """Insert or wholly replace the days of a delivery. Its last line for a day counts; nothing is deleted."""
         judged = delivery.judge_lines(lines, self.rules)
-        reports = delivery.typed_lines(judged)
-        together(
-            self.spark,
-            lambda: _set_aside(delivery.rejected_lines(judged), self.rejected_lines, self.days),
-            lambda: _set_aside(invalid_reports(reports, self.rules), self.invalid_changes, self.days),
-        )
-        with materialized(self.spark, self._as_stored(clean_days(reports, self.rules, "line_id DESC"))) as changes:
-            years = slices_in(changes, "year")
-            self.days.replace(merge_rows(self.days.read(years), changes, STATION_DAY, _with_outcome), years)
+        _set_aside(delivery.rejected_lines(judged), self.rejected_lines, self.days)
+        with materialized(self.spark, delivery.typed_lines(judged)) as reports:
+            _set_aside(invalid_reports(reports, self.rules), self.invalid_changes, self.days)
+            self._apply(reports)
 
     def read(self) -> DataFrame:
         """The days, with what the latest merge did to each: kept, inserted, unchanged or updated."""
         outcome = f"IF(table_version = {self.days.version}, outcome, 'kept') AS outcome"
         return self.days.read().selectExpr(*STATION_DAY, *DAY_VALUES, outcome)
 
+    def _apply(self, reports: DataFrame) -> None:
+        with materialized(self.spark, self._as_stored(clean_days(reports, self.rules, "line_id DESC"))) as changes:
+            years = slices_in(changes, "year")
+            self.days.replace(merge_rows(self.days.read(years), changes, STATION_DAY, _with_outcome), years)
+
     def _as_stored(self, days: DataFrame) -> DataFrame:
         bookkeeping = ["year(obs_date) AS year", f"{self.days.version + 1} AS table_version"]
         return days.selectExpr(*STATION_DAY, *DAY_VALUES, *bookkeeping)

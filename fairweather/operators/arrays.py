@@ -26,6 +26,11 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
+def sorted_by(rows: pa.Table, names: Sequence[str]) -> pa.Table:
+    """Sorted as Spark would sort: ascending, with nulls first."""
+    return rows.sort_by([(name, "ascending") for name in names], null_placement="at_start")
+
+
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     """Slices of a matrix's rows that are each small enough to stay in the processor's cache."""
     step = max(1, _MATRIX_CELLS // max(1, columns))

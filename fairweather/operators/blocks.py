@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from fairweather.functions.expressions import named
+from fairweather.operators.arrays import sorted_by
 from fairweather.operators.columns import derive_columns
 from fairweather.sources.scratch import materialize
 
@@ -70,7 +71,7 @@ def search_blocks(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return arrow_schema.empty_table()
-        block = block.sort_by([(name, "ascending") for name in member_order], null_placement="at_start")
+        block = sorted_by(block, member_order)
         rows, matches, distances = match(shard, block)
         columns = [*shard.select(probe_names).take(rows).columns, *block.select(member_names).take(matches).columns]
         return pa.table([*columns, pa.array(distances)], names=schema.names)

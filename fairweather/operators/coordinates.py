@@ -54,7 +54,7 @@ def validate_dms(df: DataFrame, column: str) -> DataFrame:
              THEN 'out_of_range'
              ELSE 'ok' END"""
     lat, lon = (f"CASE WHEN _status = 'ok' THEN {value} END" for value in _signed(("O", "W")))
-    judged = derive_columns(_with_parts(df, column, "[NS]", "[EOW]"), _status=status)
+    judged = derive_once(_with_parts(df, column, "[NS]", "[EOW]"), "_status", status)
     return derive_columns(judged, lat=lat, lon=lon, status="_status").drop("_parts", "_status")
 
 

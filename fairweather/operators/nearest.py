@@ -1,6 +1,7 @@
 """Nearest-site join for any number of rows, without a shuffle when the sites are few."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,24 +10,52 @@ from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import literal, named
 from fairweather.functions.geo import arc_m, haversine
-from fairweather.operators.arrays import as_numpy
+from fairweather.operators.arrays import as_numpy, sorted_by
+from fairweather.operators.columns import derive_columns
 from fairweather.operators.joins import join_summary
 from fairweather.operators.sphere import unit_vectors
 from fairweather.operators.tiles import nearest_by_tiles
 
-# The broadcast grid has a fixed number of cells, and each lists at most this many sites.
+# What is broadcast has a fixed number of cells, and each lists at most this many sites.
 MAX_BROADCAST_SITES = 500
 _SIDE = 32
-_OUTSIDE = -1
-
-Span = tuple[float, float]
+_CELLS = _SIDE**2
+
+# Spark interprets lambdas. Lists up to this length, which is nearly all of them, are measured by compiled code instead.
+_SHORT_LIST = 5
+
+
+class _Grid(NamedTuple):
+    south: float
+    north: float
+    west: float
+    east: float
+
+    def cell(self, lat: str, lon: str) -> str:
+        """The number of a position's cell, null outside the grid."""
+        row = f"(width_bucket({lat}, {literal(self.south)}, {literal(self.north)}, {_SIDE}) - 1)"
+        column = f"(width_bucket({lon}, {literal(self.west)}, {literal(self.east)}, {_SIDE}) - 1)"
+        return f"IF({row} NOT IN (-1, {_SIDE}) AND {column} NOT IN (-1, {_SIDE}), {row} * {_SIDE} + {column}, NULL)"
+
+    def in_reach(self, sites: np.ndarray, count: int) -> np.ndarray:
+        """For each cell, which of the unit vectors can be among the ``count`` nearest from somewhere in it."""
+        cells = np.arange(_CELLS)
+        height, width = (self.north - self.south) / _SIDE, (self.east - self.west) / _SIDE
+        middles = unit_vectors(self.south + (cells // _SIDE + 0.5) * height, self.west + (cells % _SIDE + 0.5) * width)
+        closeness = middles @ sites.T
+        # Within a cell, one site's lead in closeness over another changes by at most this much.
+        sway = np.radians(np.hypot(height, width)) / 2 * np.linalg.norm(sites[:, None] - sites, axis=2) + 1e-12
+        possible = np.zeros(closeness.shape, bool)
+        for leader in np.argsort(-closeness).T[:count]:
+            possible |= closeness[cells, leader][:, None] - closeness <= sway[leader]
+        return possible
 
 
 class NearestSites:
     """Sites that are ready to be joined to any number of tables or batches.
 
-    A short list of sites is broadcast as a grid that names the two or three worth measuring from each cell. A longer
-    one is searched tile by tile, once for each distinct position.
+    A short list of sites is broadcast as a fine grid around them and a coarse one over the globe, whose cells name the
+    few sites worth measuring. A longer list is searched tile by tile, once for each distinct position.
 
     Args:
         sites: Rows with ``site_lat`` and ``site_lon``. Their other columns are named unlike the points'.
@@ -40,73 +69,66 @@ class NearestSites:
         self.sites = sites.where("site_lat IS NOT NULL AND site_lon IS NOT NULL")
         self.order = order
         self.count = count
-        self._grid = None
+        self._cells = None
         first_sites = self.sites.limit(max_broadcast + 1).toArrow()
         if len(first_sites) <= max_broadcast:
-            self._spans = [_bulk(as_numpy(first_sites, name)) for name in ("site_lat", "site_lon")]
-            self._grid = sites.sparkSession.createDataFrame(_candidates_by_cell(first_sites, *self._spans, count))
+            around_sites = _Grid(*_bulk(as_numpy(first_sites, "site_lat")), *_bulk(as_numpy(first_sites, "site_lon")))
+            self._grids = [around_sites, _Grid(-90, 90, -180, 180)]
+            candidates = _candidates_by_cell(sorted_by(first_sites, order), self._grids, count)
+            self._cells = sites.sparkSession.createDataFrame(candidates)
 
     def join(self, points: DataFrame, position: tuple[str, str] = ("lat", "lon"), how: str = "left") -> DataFrame:
         """Append the columns of each point's nearest sites, however far, with ``distance_m`` and ``site_rank``.
 
         A point that has no numeric ``position`` or finds no site is kept if ``how`` is ``left``, not if ``inner``.
         """
-        if self._grid is not None:
-            return self._join_grid(points, position, how)
+        if self._cells is not None:
+            return self._choose(self._with_candidates(points, position, how), position)
         positions = points.select(*named(lat=position[0], lon=position[1])).dropna().distinct()
         found = nearest_by_tiles(positions, self.sites, ["lat", "lon"], self.order, self.count, decimals=6)
         return join_summary(points, found.toDF(*position, *found.columns[2:]), position, how)
 
-    def _join_grid(self, points: DataFrame, position: tuple[str, str], how: str) -> DataFrame:
-        row, column = (
-            f"(width_bucket({name}, {literal(low)}, {literal(high)}, {_SIDE}) - 1)"
-            for name, (low, high) in zip(position, self._spans)
-        )
-        cell = f"""
-            CASE WHEN {row} NOT IN (-1, {_SIDE}) AND {column} NOT IN (-1, {_SIDE}) THEN {row} * {_SIDE} + {column}
-                 WHEN {" + ".join(position)} IS NOT NULL THEN {_OUTSIDE} END"""
-        listed = points.join(F.broadcast(self._grid), F.expr(f"{cell} = _cell"), "left")
-        if how == "inner":
-            # A real inner join would make Catalyst compute each point's cell a second time, to test it for null.
-            listed = listed.where("coalesce(size(_candidates), 0) > 0")
-
-        remoteness = haversine(*position, "_site.site_lat", "_site.site_lon")
-        ties = ", ".join(f"_site.{name} AS _tie_{name}" for name in self.order)
-        measured = f"transform(_candidates, _site -> struct({remoteness} AS remoteness, {ties}, _site AS site))"
+    def _with_candidates(self, points: DataFrame, position: tuple[str, str], how: str) -> DataFrame:
+        in_grids = [f"{grid.cell(*position)} + {number * _CELLS}" for number, grid in enumerate(self._grids)]
+        elsewhere = f"IF({' + '.join(position)} IS NULL, NULL, {len(self._grids) * _CELLS})"
+        cell = f"coalesce({', '.join(in_grids)}, {elsewhere})"
+        listed = points.join(F.broadcast(self._cells), F.expr(f"{cell} = _cell"), "left").drop("_cell")
+        # A real inner join would make Catalyst compute each point's cell a second time, to test it for null.
+        return listed.where("coalesce(size(_candidates), 0) > 0") if how == "inner" else listed
+
+    def _choose(self, listed: DataFrame, position: tuple[str, str]) -> DataFrame:
+        def remoteness(site: str) -> str:
+            return haversine(*position, f"{site}.site_lat", f"{site}.site_lon")
+
         if self.count == 1:
-            chosen = ["IF(size(_candidates) > 0, 0, NULL) AS _place", f"array_min({measured}) AS _found"]
+            short = f"array({', '.join(remoteness(f'get(_candidates, {i})') for i in range(_SHORT_LIST))})"
+            long = f"transform(_candidates, _each -> {remoteness('_each')})"
+            measured = derive_columns(listed, _all=f"IF(size(_candidates) <= {_SHORT_LIST}, {short}, {long})")
+            chosen = derive_columns(measured, _place="0", _index="int(array_position(_all, array_min(_all))) - 1")
         else:
-            chosen = [f"posexplode_outer(slice(sort_array({measured}), 1, {self.count})) AS (_place, _found)"]
+            ranked = f"sort_array(transform(_candidates, (_each, i) -> struct({remoteness('_each')}, i AS index)))"
+            best = f"slice({ranked}.index, 1, {self.count})"
+            chosen = listed.selectExpr("*", f"posexplode_outer({best}) AS (_place, _index)")
+        measures = named(distance_m=arc_m(remoteness("_site")), site_rank="IF(_site IS NULL, NULL, _place + 1)")
         return (
-            listed.selectExpr("*", *chosen)
-            .selectExpr("*", "_found.site.*", f"{arc_m('_found.remoteness')} AS distance_m", "_place + 1 AS site_rank")
-            .drop("_cell", "_candidates", "_place", "_found")
+            derive_columns(chosen, _site="get(_candidates, _index)")
+            .select("*", "_site.*", *measures)
+            .drop("_candidates", "_all", "_place", "_index", "_site")
         )
 
 
-def _bulk(degrees: np.ndarray) -> Span:
+def _bulk(degrees: np.ndarray) -> tuple[float, float]:
     """A range that holds most of the values, with a margin. A few remote sites do not stretch it."""
     low, high = np.quantile(degrees, [0.05, 0.95]) if len(degrees) else (0, 0)
-    margin = max((high - low) / 4, 0.1)
+    margin = max((high - low) / 8, 0.1)
     return float(low - margin), float(high + margin)
 
 
-def _candidates_by_cell(sites: pa.Table, latitudes: Span, longitudes: Span, count: int) -> pa.Table:
-    """For each cell the sites that can be among the nearest from somewhere in it; outside the grid, all sites."""
-    cells = np.arange(_SIDE**2)
-    height, width = (np.ptp(span) / _SIDE for span in (latitudes, longitudes))
-    rows, columns = np.divmod(cells, _SIDE)
-    middles = unit_vectors(latitudes[0] + (rows + 0.5) * height, longitudes[0] + (columns + 0.5) * width)
+def _candidates_by_cell(sites: pa.Table, grids: list[_Grid], count: int) -> pa.Table:
+    """The sites in reach of each cell of the grids, in their order. A last cell, for anywhere else, has them all."""
     vectors = unit_vectors(as_numpy(sites, "site_lat"), as_numpy(sites, "site_lon"))
-    closeness = middles @ vectors.T
-    # Within a cell, one site's lead in closeness over another changes by at most this much.
-    sway = np.radians(np.hypot(height, width)) / 2 * np.linalg.norm(vectors[:, None] - vectors, axis=2) + 1e-12
-    in_reach = np.zeros(closeness.shape, bool)
-    for leader in np.argsort(-closeness).T[:count]:
-        in_reach |= closeness[cells, leader][:, None] - closeness <= sway[leader]
-
-    listed = np.vstack([in_reach, np.ones(len(sites), bool)])
+    listed = np.vstack([*(grid.in_reach(vectors, count) for grid in grids), np.ones(len(sites), bool)])
     offsets = np.append(0, listed.sum(axis=1).cumsum()).astype(np.int32)
     records = pa.StructArray.from_arrays([column.combine_chunks() for column in sites.columns], sites.column_names)
     candidates = pa.ListArray.from_arrays(offsets, records.take(listed.nonzero()[1]))
-    return pa.table({"_cell": np.append(cells, _OUTSIDE), "_candidates": candidates})
+    return pa.table({"_cell": np.arange(len(listed)), "_candidates": candidates})

@@ -9,7 +9,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.expressions import literal, named, one_of
-from fairweather.functions.text import covers_line, csv_fields, csv_unquoted
+from fairweather.functions.text import csv_fields, is_well_quoted, undoubled
 from fairweather.measures import MEASURE_NAMES
 from fairweather.operators.columns import cast_measures, derive_columns, derive_once
 from fairweather.operators.joins import join_summary
@@ -25,17 +25,16 @@ REGULAR_ORDER = "STATION DATE LATITUDE LONGITUDE NAME TEMP DEWP SLP VISIB WDSP M
 def file_layouts(lines: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
     """One row per file: its ``status``, ``header_id`` and ``width``, and the ``positions`` of ``REGULAR_ORDER``."""
     first_lines = lines.groupBy("file_path").agg(*named(header_id="min(line_id)", header="min_by(line_text, line_id)"))
-    capitals = f"translate({csv_unquoted('field')}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
-    headers = derive_once(first_lines, "fields", csv_fields("header"))
-    headers = derive_once(headers, "names", f"transform(fields, field -> {capitals})")
+    capitals = f"translate(header, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    headers = derive_once(first_lines, "names", csv_fields(capitals))
     required = f"array({', '.join(map(literal, REGULAR_ORDER))})"
     once_each = f"forall({required}, wanted -> size(filter(names, name -> name = wanted)) = 1)"
     status = f"""
         CASE WHEN NOT {one_of("left(file_path, 5)", [f"{year}/" for year in rules.years])} THEN 'out_of_range'
-             WHEN {covers_line("fields", "header")} AND {once_each} THEN 'accepted'
+             WHEN {is_well_quoted("header")} AND {once_each} THEN 'accepted'
              ELSE 'bad_header' END"""
     positions = f"transform({required}, wanted -> int(array_position(names, wanted)) - 1)"
-    return headers.select("file_path", "header_id", *named(status=status, width="size(fields)", positions=positions))
+    return headers.select("file_path", "header_id", *named(status=status, width="size(names)", positions=positions))
 
 
 def judge_lines(lines: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
@@ -44,19 +43,17 @@ def judge_lines(lines: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
     reason = f"""
         CASE WHEN status <> 'accepted' THEN status
              WHEN line_text = '' THEN 'empty_line'
-             WHEN NOT {covers_line("fields", "line_text")} THEN 'bad_quoting'
+             WHEN NOT {is_well_quoted("line_text")} THEN 'bad_quoting'
              WHEN size(fields) <> width THEN 'wrong_field_count' END"""
     return derive_columns(derive_once(laid_out, "fields", csv_fields("line_text")), reason=reason)
 
 
 def typed_lines(judged: DataFrame) -> DataFrame:
     """The good data lines as reports. Empty fields are null; missing-value markers and units are left as they are."""
-    fields = {
-        name: f"nullif({csv_unquoted(f'get(fields, positions[{REGULAR_ORDER.index(header)}])')}, '')"
-        for name, header in DAILY_WEATHER.items()
-    }
+    fields = {name: f"get(fields, positions[{REGULAR_ORDER.index(header)}])" for name, header in DAILY_WEATHER.items()}
+    texts = {name: f"nullif({undoubled(name)}, '')" for name in ("station", "obs_date", "station_name")}
     good = judged.where("reason IS NULL AND line_id > header_id").select("line_id", "file_path", *named(**fields))
-    return cast_measures(good, ["latitude", "longitude", *MEASURE_NAMES])
+    return cast_measures(derive_columns(good, **texts), ["latitude", "longitude", *MEASURE_NAMES])
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:

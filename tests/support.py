@@ -79,9 +79,9 @@ def stop_before_commit(folder_name: str) -> Iterator[None]:
         yield
 
 
-def physical_plan(df: DataFrame) -> str:
-    """What ``explain("formatted")`` prints."""
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 @contextmanager

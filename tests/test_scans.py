@@ -2,10 +2,16 @@
 
 import re
 
+import pytest
+
 from fairweather.plans.climate import heat_waves
 from fairweather.plans.daily import tag_daily_weather
+from fairweather.plans.delivery import judge_lines, typed_lines
+from fairweather.plans.places import nearest_centroid_accuracy
+from fairweather.plans.series import unpivot_series
 from fairweather.plans.tourism import department_weather_tourism
-from tests.support import physical_plan
+from fairweather.sources.tables import read_table
+from tests.support import physical_plan, session_settings
 
 
 def scans_of(plan, table):
@@ -29,3 +35,14 @@ def test_days_are_thinned_before_their_only_shuffle(spark, small_tables):
     plan = physical_plan(tag_daily_weather(spark, small_tables))
     assert plan.count("hashpartitioning") == 1
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
+
+
+def delivered_reports(spark, data_dir):
+    return typed_lines(judge_lines(read_table(spark, data_dir, "weather_lines")))
+
+
+@pytest.mark.parametrize("query", [tag_daily_weather, delivered_reports, nearest_centroid_accuracy, unpivot_series])
+def test_per_row_code_stays_small_enough_for_the_jvm_to_compile(spark, small_tables, query):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        generated = physical_plan(query(spark, small_tables), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) <= 8000
