@@ -13,6 +13,7 @@ from fairweather.operators.coordinates import convert_dms
 from fairweather.operators.months import month_column, months_in, unpivot_months
 from fairweather.plans.hotels import BY_RESIDENCE, NIGHT_COLUMNS, hotel_series, wide_nights
 from fairweather.plans.monthly import summarise_weather
+from fairweather.plans.places import Departments
 from fairweather.plans.stations import tag_stations
 from fairweather.plans.tourism import add_nights
 from fairweather.rules import ORIGINAL, Rules
@@ -63,10 +64,10 @@ def with_numbers(output: DataFrame) -> DataFrame:
     return _as_doubles(output, [name for name in output.columns if name in numeric])
 
 
-def read_centres(spark: SparkSession, path: str) -> DataFrame:
-    """The output of ``format_centroids``, with the order of its records in ``record_no``."""
+def _read_departments(spark: SparkSession, path: str, rules: Rules) -> Departments:
+    """From the output of ``format_centroids``, whose order breaks ties."""
     centres = read_in_order(spark, Output(spark, path).path, "record_no", keep_empty=True)
-    return _as_doubles(from_headers(centres, headers.CENTRES, path), ["lat", "lon"])
+    return Departments(_as_doubles(from_headers(centres, headers.CENTRES, path), ["lat", "lon"]), rules)
 
 
 def format_centroids(spark: SparkSession, raw_centres: str, target: Target, rules: Rules = ORIGINAL) -> str:
@@ -82,12 +83,10 @@ def format_centroids(spark: SparkSession, raw_centres: str, target: Target, rule
     )
 
 
-def assign_stations(
-    spark: SparkSession, stations: str, centres: str, target: Target, rules: Rules = ORIGINAL
-) -> str:
+def assign_stations(spark: SparkSession, stations: str, centres: str, target: Target, rules: Rules = ORIGINAL) -> str:
     """Add ``departement`` and ``depNum`` to the country's rows of the station list. Fails if the target exists."""
     listed = from_headers(read_csv(spark, stations, keep_empty=True), headers.STATIONS, stations)
-    tagged = tag_stations(listed, read_centres(spark, centres), rules)
+    tagged = tag_stations(listed, _read_departments(spark, centres, rules), rules)
     small = FileSystem(spark, stations).size(stations) <= MAX_SINGLE_FILE_BYTES
     return write_output(tagged, headers.TAGGED_STATIONS, target, single_file=small)
 
@@ -97,7 +96,7 @@ def monthly_weather(
 ) -> str:
     """Reduce the daily files in ``<root>/<year>/`` to department months. Fails if the target exists."""
     reports = from_headers(read_year_range(spark, root, rules.years, **options), headers.DAILY_WEATHER, root)
-    months = summarise_weather(reports, read_centres(spark, centres), rules)
+    months = summarise_weather(reports, _read_departments(spark, centres, rules), rules)
     return write_output(months, headers.MONTHLY_WEATHER, target)
 
 

@@ -76,6 +76,7 @@ class NearestSites:
             self._grids = [around_sites, _Grid(-90, 90, -180, 180)]
             candidates = _candidates_by_cell(sorted_by(first_sites, order), self._grids, count)
             self._cells = sites.sparkSession.createDataFrame(candidates)
+            self.sites = sites.sparkSession.createDataFrame(first_sites)
 
     def join(self, points: DataFrame, position: tuple[str, str] = ("lat", "lon"), how: str = "left") -> DataFrame:
         """Append the columns of each point's nearest sites, however far, with ``distance_m`` and ``site_rank``.
@@ -120,7 +121,7 @@ class NearestSites:
 def _bulk(degrees: np.ndarray) -> tuple[float, float]:
     """A range that holds most of the values, with a margin. A few remote sites do not stretch it."""
     low, high = np.quantile(degrees, [0.05, 0.95]) if len(degrees) else (0, 0)
-    margin = max((high - low) / 8, 0.1)
+    margin = max((high - low) / 4, 0.1)
     return float(low - margin), float(high + margin)
 
 

@@ -16,7 +16,7 @@ from fairweather.operators.columns import (
     split_year_month,
     to_celsius,
 )
-from fairweather.plans.places import Departments, department_centres
+from fairweather.plans.places import Departments, read_departments
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.tables import read_table
 
@@ -52,27 +52,30 @@ def summarise_departments(tagged_station_months: DataFrame) -> DataFrame:
     return to_celsius(cast_measures(summary, MEASURE_NAMES), TEMPERATURES)
 
 
-def summarise_weather(reports: DataFrame, centres: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
+def summarise_weather(reports: DataFrame, departments: Departments, rules: Rules = ORIGINAL) -> DataFrame:
     """From daily reports to department months."""
-    return summarise_departments(tag_station_months(summarise_stations(reports, rules), Departments(centres, rules)))
+    return summarise_departments(tag_station_months(summarise_stations(reports, rules), departments))
+
+
+def read_reports(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
+    return in_year_folders(read_table(spark, data_dir, "daily_weather"), rules)
 
 
 def french_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports behind the monthly weather, as numbers and in Celsius, for tracing a figure to its inputs."""
-    reports = domestic_reports(in_year_folders(read_table(spark, data_dir, "daily_weather")))
+    reports = domestic_reports(read_reports(spark, data_dir))
     readings = cast_measures(reports.select("report_id", "station", "year", "mo", *MEASURE_NAMES), MEASURE_NAMES)
     return to_celsius(readings, TEMPERATURES)
 
 
 def station_monthly_weather(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """French daily reports reduced to station months."""
-    return summarise_stations(in_year_folders(read_table(spark, data_dir, "daily_weather"), rules), rules)
+    return summarise_stations(read_reports(spark, data_dir, rules), rules)
 
 
 def department_monthly_weather(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """French daily reports reduced to department months."""
-    reports = in_year_folders(read_table(spark, data_dir, "daily_weather"), rules)
-    return summarise_weather(reports, department_centres(spark, data_dir, rules), rules)
+    return summarise_weather(read_reports(spark, data_dir, rules), read_departments(spark, data_dir, rules), rules)
 
 
 def label_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,14 @@ class Departments:
         self.rules = rules
         self._nearest = NearestSites(centre_sites(centres), ["centre_no"])
 
+    @property
+    def names(self) -> DataFrame:
+        """Every ``departement`` that ``tag`` can give, which includes ``''`` for when there are no centres."""
+        return self._nearest.sites.select("departement").union(self._nearest.sites.sparkSession.sql("SELECT ''"))
+
     def tag(self, places: DataFrame, position: tuple[str, str] = ("lat", "lon"), how: str = "left") -> DataFrame:
         """Append ``departement`` and ``depnum`` of the nearest centre. The earlier record wins a tie."""
-        tagged = self._nearest.join(places, position, how)
+        tagged = self._nearest.join(places.drop("departement", "depnum"), position, how)
         if self.rules.fill_unknown:
             tagged = derive_columns(
                 tagged,

@@ -18,11 +18,11 @@ from fairweather.sources.tables import read_table
 _AS_SITE = {"lat": "site_lat", "lon": "site_lon"}
 
 
-def tag_stations(stations: DataFrame, centres: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
+def tag_stations(stations: DataFrame, departments: Departments, rules: Rules = ORIGINAL) -> DataFrame:
     """The listings of the country, unchanged, with ``departement`` and ``depnum`` appended."""
     domestic = filter_text(stations, "country", rules.country)
     placed = derive_columns(domestic, _lat=number("lat"), _lon=number("lon"))
-    return Departments(centres, rules).tag(placed, ("_lat", "_lon")).drop("_lat", "_lon")
+    return departments.tag(placed, ("_lat", "_lon")).drop("_lat", "_lon")
 
 
 def located_stations(stations: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def french_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_departments(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """Every French listing with the name and code of the nearest department."""
     stations = read_table(spark, data_dir, "weather_stations")
-    return tag_stations(stations, department_centres(spark, data_dir, rules), rules)
+    return tag_stations(stations, read_departments(spark, data_dir, rules), rules)
 
 
 def station_departments_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from fairweather.plans.hotels import (
     residence_columns,
     total_nights,
 )
-from fairweather.plans.monthly import department_monthly_weather
-from fairweather.plans.places import department_centres
+from fairweather.plans.monthly import department_monthly_weather, read_reports, summarise_weather
+from fairweather.plans.places import department_centres, read_departments
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
 from fairweather.sources.scratch import materialize
 
@@ -176,10 +176,10 @@ def temperature_bands(weather_nights: DataFrame, width: int = 5) -> DataFrame:
 
 def department_weather_tourism(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """The main result as one plan from the tables: monthly weather beside domestic, foreign and all hotel nights."""
-    weather = add_period_key(department_monthly_weather(spark, data_dir, rules))
-    # Every name that can occur is known from the small tables, so the large ones are read only once.
-    possible_names = department_centres(spark, data_dir, rules).select("departement").union(spark.sql("SELECT ''"))
-    matches = name_matches(possible_names, hotel_series_catalog(spark, data_dir, rules))
+    departments = read_departments(spark, data_dir, rules)
+    weather = add_period_key(summarise_weather(read_reports(spark, data_dir, rules), departments, rules))
+    # Every name that can occur is known without the reports and the figures, so those are read only once.
+    matches = name_matches(departments.names, hotel_series_catalog(spark, data_dir, rules))
     return add_nights(weather, read_nights(spark, data_dir, rules), rules, matches).drop("ref_month")
 
 

@@ -23,6 +23,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return OwnFolder(spark, _shared_folder(spark)).path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder that is removed when the block ends."""
+    folder = OwnFolder(spark, _shared_folder(spark))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
@@ -36,8 +46,5 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, for work that repeats as long as the application runs."""
-    folder = OwnFolder(spark, _shared_folder(spark))
-    try:
-        yield _write_and_read(spark, df, folder.path)
-    finally:
-        folder.remove()
+    with temporary_folder(spark) as folder:
+        yield _write_and_read(spark, df, folder)

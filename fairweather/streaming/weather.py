@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.dates import is_month
 from fairweather.functions.text import joined
+from fairweather.jobs.concurrency import together
 from fairweather.jobs.refresh import IncrementalMonths
 from fairweather.operators.columns import derive_columns
 from fairweather.plans import monthly
 from fairweather.plans.daily import invalid_reports
 from fairweather.plans.hotels import read_clean_nights
-from fairweather.plans.places import Departments, department_centres
+from fairweather.plans.places import Departments, read_departments
 from fairweather.plans.tourism import add_nights
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
 from fairweather.sources.scratch import materialize, materialized
@@ -28,15 +29,15 @@ class MonthlyWeatherStream(MaintainedTable):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, centres: DataFrame, rules: Rules = ORIGINAL) -> None:
+    def __init__(self, spark: SparkSession, folder: str, departments: Departments, rules: Rules = ORIGINAL) -> None:
         super().__init__(spark, folder, slice_by="_slice")
-        self.departments = Departments(centres, rules)
+        self.departments = departments
         self.rules = rules
         self.station_months = StoredTable(spark, f"{folder}/station_months", slice_by="_slice")
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
-        return cls(spark, folder, department_centres(spark, data_dir))
+        return cls(spark, folder, read_departments(spark, data_dir))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return _sliced(monthly.summarise_stations(monthly.in_year_folders(stream, self.rules), self.rules))
@@ -65,19 +66,22 @@ class WeatherTourismStream(MaintainedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, centres: DataFrame, nights: DataFrame, rules: Rules = CORRECTED
+        self, spark: SparkSession, folder: str, departments: Departments, nights: DataFrame, rules: Rules = CORRECTED
     ) -> None:
         super().__init__(spark, folder, slice_by="ref_month")
         self.nights = materialize(nights)
         self.rules = rules
-        self.weather = IncrementalMonths(spark, folder, Departments(centres, rules), rules)
+        self.weather = IncrementalMonths(spark, folder, departments, rules)
         self.invalid_reports = StoredTable(spark, f"{folder}/quarantine/reports")
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
-        return cls(spark, folder, department_centres(spark, data_dir, CORRECTED), read_clean_nights(spark, data_dir))
+        return cls(spark, folder, read_departments(spark, data_dir, CORRECTED), read_clean_nights(spark, data_dir))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.invalid_reports.append(invalid_reports(batch, self.rules), step=batch_id)
-        weather, months = self.weather.take_in(batch, batch_id)
+        (weather, months), _ = together(
+            self.spark,
+            lambda: self.weather.take_in(batch, batch_id),
+            lambda: self.invalid_reports.append(invalid_reports(batch, self.rules), step=batch_id),
+        )
         self.result.replace(add_nights(weather, self.nights, self.rules), months, batch_id)
