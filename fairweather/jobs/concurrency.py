@@ -1,14 +1,22 @@
 """Submitting independent Spark actions at once, so that the small ones run in the shadow of the large."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def start[T](spark: SparkSession, action: Callable[[], T]) -> Future[T]:
+    """Run the action in a thread of its own, in the caller's job group."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return future
+
+
 def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """The actions' results, in order. All of them run to their end, even if one fails."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    futures = [start(spark, action) for action in actions]
+    wait(futures)
     return [future.result() for future in futures]

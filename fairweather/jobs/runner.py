@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, wait
 from functools import partial
-from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from fairweather.jobs import files
-from fairweather.jobs.concurrency import together
+from fairweather.jobs.concurrency import start
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.csv_files import require_paths, year_folders
 from fairweather.sources.filesystem import FileSystem
@@ -58,7 +58,8 @@ def run_jobs(
 ) -> dict[str, JobResult]:
     """Run the jobs, each after those whose output in ``<output_root>/<job>`` it reads, and otherwise side by side.
 
-    ``rules`` give the years and the country. All sources are looked for before any job starts.
+    ``rules`` give the years and the country. All sources are looked for before any job starts. If a job
+    fails, those that do not need it still finish before the error is raised.
 
     With ``resume``, a job is skipped if it has finished before with the same rules, with sources of the same size and
     modification time, and on the same outputs of earlier jobs. Any other output is replaced.
@@ -71,10 +72,10 @@ def run_jobs(
 
     require_paths(spark, [path for job in jobs for path in source_paths(job)])
     inputs = FileSystem(spark, input_root)
-    results: dict[str, JobResult] = {}
+    started: dict[str, Future[JobResult]] = {}
 
     def run(job: Job) -> JobResult:
-        earlier = [results[name].path for name in job.after]
+        earlier = [started[name].result().path for name in job.after]
         sources = {path: [inputs.size(path), inputs.modified(path)] for path in source_paths(job)}
         made_from = {"rules": repr(rules), "sources": sources, "outputs": earlier}
         output = Output(spark, f"{output_root}/{job.name}", made_from, replace=resume)
@@ -84,10 +85,7 @@ def run_jobs(
         log.info("%s %s %s", job.name, "reused" if reused else "wrote", output.path)
         return JobResult(output.path, reused)
 
-    order = TopologicalSorter({job.name: job.after for job in jobs})
-    order.prepare()
-    by_name = {job.name: job for job in jobs}
-    while ready := order.get_ready():
-        results.update(zip(ready, together(spark, *(partial(run, by_name[name]) for name in ready))))
-        order.done(*ready)
-    return {name: results[name] for name in by_name}
+    for job in jobs:
+        started[job.name] = start(spark, partial(run, job))
+    wait(started.values())
+    return {name: future.result() for name, future in started.items()}

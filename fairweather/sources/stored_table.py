@@ -6,6 +6,7 @@ from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairweather.functions.expressions import named, one_of
@@ -67,6 +68,7 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         schema = StructType.fromJson(commit["schema"])
         wanted = None if slices is None else set(slices)
+        # Folders that have lost the same slices to later writes share a scan.
         scans = defaultdict(list)
         for folder in commit["folders"]:
             if wanted is None or wanted.intersection(folder["slices"]):
@@ -90,7 +92,7 @@ class StoredTable:
         """Delete the rows that match one of ``keys``, null matching null, and add those of ``df``."""
         if self.version:
             stored, changed = self.read(slices).alias("stored"), keys.alias("changed")
-            [same_key] = named(same=" AND ".join(f"stored.{key} <=> changed.{key}" for key in keys.columns))
+            same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in keys.columns))
             df = df.unionByName(stored.join(changed, same_key, "left_anti"))
         self.replace(df, slices, step)
 
@@ -136,13 +138,14 @@ class StoredTable:
         name = f"write=w{uuid.uuid4().hex}"
         if self.slice_by:
             inside = f"assert_true({one_of(self.slice_by, slices)}, 'A row lies outside the slices being written')"
-            [checked] = named(checked=f"IF({inside} IS NULL, {self.slice_by}, NULL)")
+            checked = F.expr(f"IF({inside} IS NULL, {self.slice_by}, NULL)")
             df = df.withColumn(self.slice_by, checked).sortWithinPartitions(self.slice_by)
         df.write.parquet(f"{self.path}/data/{name}", partitionBy=self.slice_by if self.divided else None)
         return name
 
 
 def _without(folder: dict, slices: set) -> dict:
+    """A commit's entry for a folder, after the slices have been replaced. Their rows stay in its files, unread."""
     held = set(folder["slices"])
     return {**folder, "slices": sorted(held - slices), "replaced": sorted({*folder["replaced"], *(held & slices)})}
 

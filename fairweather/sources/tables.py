@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.measures import MEASURE_NAMES
 from fairweather.operators.columns import require_columns
+from fairweather.sources.filesystem import FileSystem
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -31,16 +32,22 @@ COLUMNS = {
     },
 }
 
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, and check that the required columns exist."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), COLUMNS[table], table)
+# Parsing these takes many times longer than reading them, so it pays to keep every core busy.
+_COSTLY_TO_PARSE = {"commune_coords", "weather_lines", "series_values"}
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to be split among all cores, ahead of work that is costly for each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, and check that the required columns exist.
+
+    A row group cannot be split, so a costly table that may have fewer of them than there are cores is dealt out first.
+    """
+    path = f"{data_dir}/{table}.parquet"
+    rows = require_columns(spark.read.parquet(path), COLUMNS[table], table)
+    cores = spark.sparkContext.defaultParallelism
+    if table in _COSTLY_TO_PARSE and FileSystem(spark, path).size(path) < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def stream_table(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:

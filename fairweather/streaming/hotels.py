@@ -19,7 +19,7 @@ _TOTAL = [*BY_RESIDENCE, "ref_month"]
 
 
 class HotelNightsStream(MaintainedTable):
-    """Nights per department, residence and month, starting from the wide table ``values``.
+    """Nights per department, residence and month, starting from the wide table of figures.
 
     Revisions are appended to the stored figures, and the totals that they touch are added up again from the figures
     in force. Unlike adding differences, that gathers no rounding error and needs no order of arrival.

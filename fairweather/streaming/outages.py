@@ -35,7 +35,7 @@ def reporting_stretches(reports: DataFrame, max_step: int = 7) -> DataFrame:
 
 
 class OutageStream(MaintainedTable):
-    """``reporting_stretches``, kept current. A late report may join two stretches, so a station is replaced whole."""
+    """Each station's stretches and outages. A late report may join two stretches, so a station is replaced whole."""
 
     output_mode = "update"
 
