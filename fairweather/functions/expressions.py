@@ -22,6 +22,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def column_list(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
 def one_of(expression: str, values: Iterable[Scalar]) -> str:
     """Whether the expression equals one of the values; false if there are none."""
     listed = ", ".join(map(literal, values))

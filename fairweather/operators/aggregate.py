@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from fairweather.functions.expressions import literal, named, quoted
+from fairweather.functions.expressions import column_list, literal, named, quoted
 from fairweather.operators.columns import derive_columns
 
 
@@ -22,7 +22,10 @@ def sum_by_category(
     df: DataFrame, keys: Sequence[str], category: str, value: str, names: Mapping[str, str], **others: str
 ) -> DataFrame:
     """Pivot in one pass: ``names`` maps each category to the column of its sum, which is null without rows."""
-    sums = {name: f"sum({value}) FILTER (WHERE {category} = {literal(label)})" for label, name in names.items()}
+    sums = {
+        name: f"sum({quoted(value)}) FILTER (WHERE {quoted(category)} = {literal(label)})"
+        for label, name in names.items()
+    }
     return df.groupBy(*keys).agg(*named(**sums, **others))
 
 
@@ -32,18 +35,19 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: str, count: int = 1,
     Spark applies such a limit within each task before it shuffles.
     """
     place = rank or "_place"
-    numbered = derive_columns(df, **{place: f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"})
+    numbered = derive_columns(df, **{place: f"row_number() OVER (PARTITION BY {column_list(keys)} ORDER BY {order})"})
     return numbered.where(f"{place} <= {count}").drop("_place")
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """``n``, ``median`` and ``greatest`` of a column's non-null values per key, from their histogram."""
-    histogram = df.where(f"{column} IS NOT NULL").groupBy(*keys, column).agg(*named(_rows="count(*)"))
-    group = f"PARTITION BY {', '.join(keys)}"
+    values = df.withColumnRenamed(column, "_value").where("_value IS NOT NULL")
+    histogram = values.groupBy(*keys, "_value").agg(*named(_rows="count(*)"))
+    group = f"PARTITION BY {column_list(keys)}"
     placed = derive_columns(
-        histogram, _through=f"sum(_rows) OVER ({group} ORDER BY {column})", _total=f"sum(_rows) OVER ({group})"
+        histogram, _through=f"sum(_rows) OVER ({group} ORDER BY _value)", _total=f"sum(_rows) OVER ({group})"
     )
-    lower, upper = (f"min({column}) FILTER (WHERE _through * 2 {reaches} _total)" for reaches in (">=", ">"))
+    lower, upper = (f"min(_value) FILTER (WHERE _through * 2 {reaches} _total)" for reaches in (">=", ">"))
     return placed.groupBy(*keys).agg(
-        *named(n="sum(_rows)", median=f"(double({lower}) + {upper}) / 2", greatest=f"max({column})")
+        *named(n="sum(_rows)", median=f"(double({lower}) + {upper}) / 2", greatest="max(_value)")
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.functions.expressions import Scalar, literal, named
+from fairweather.functions.expressions import Scalar, column_list, literal, quoted
 from fairweather.operators.aggregate import aggregate_by_spec
 from fairweather.operators.columns import derive_columns
 
@@ -16,15 +16,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     Adaptive execution splits a hot key only if both sides are shuffled for the join itself, which is not so when the
     summary was just grouped by the same keys. Joining on a struct of the keys gives it that shuffle.
     """
-    key = f"struct({', '.join(keys)})"
+    key = f"struct({column_list(keys)})"
     keyed_summary = derive_columns(summary, _key=key).drop(*keys)
     return rows.join(keyed_summary, F.expr(f"{key} = _key"), how).drop("_key")
 
 
 def lookup_join(df: DataFrame, table: DataFrame, key: str, value: str, order: str, default: Scalar = None) -> DataFrame:
     """Append ``value`` from the table's last row, by ``order``, with the same key. No row is added or lost."""
-    last = table.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(**{value: f"max_by({value}, {order})"}))
-    return derive_columns(join_summary(df, last, [key], "left"), **{value: f"coalesce({value}, {literal(default)})"})
+    last_value = F.max_by(quoted(value), quoted(order)).alias(value)
+    found = join_summary(df, table.dropna(subset=key).groupBy(key).agg(last_value), [key], "left")
+    return derive_columns(found, **{value: f"coalesce({quoted(value)}, {literal(default)})"})
 
 
 def substring_join(parts: DataFrame, wholes: DataFrame, part: str, whole: str) -> DataFrame:
@@ -33,18 +34,18 @@ def substring_join(parts: DataFrame, wholes: DataFrame, part: str, whole: str) -
     Each whole is cut into its substrings of the lengths that parts have, and those are looked up by equality. The
     work grows with the amount of text, not with the number of pairs that could be formed.
     """
-    sought = parts.select(part).dropna().distinct()
-    lengths = sought.agg(F.collect_set(F.length(part))).scalar()
+    sought = parts.select(part).toDF("part").dropna().distinct()
     pieces = (
         wholes.select(whole)
+        .toDF("whole")
         .distinct()
-        .withColumn("_lengths", lengths)
-        .selectExpr(whole, "explode(_lengths) AS _length")
-        .where(f"_length <= length({whole})")
-        .selectExpr("*", f"explode(sequence(1, length({whole}) - _length + 1)) AS _start")
-        .selectExpr(f"substr({whole}, _start, _length) AS {part}", whole)
+        .withColumn("sizes", sought.agg(F.collect_set(F.length("part"))).scalar())
+        .selectExpr("whole", "explode(sizes) AS size")
+        .where("size <= length(whole)")
+        .selectExpr("*", "explode(sequence(1, length(whole) - size + 1)) AS start")
+        .selectExpr("substr(whole, start, size) AS part", "whole")
     )
-    return pieces.join(sought, part, "left_semi").distinct()
+    return pieces.join(sought, "part", "left_semi").distinct().toDF(part, whole)
 
 
 def enrich_by_period(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fairweather.functions.expressions import literal, named
+from fairweather.functions.expressions import literal, named, quoted
 from fairweather.functions.numbers import number
 from fairweather.operators.columns import require_columns
 
@@ -37,20 +37,20 @@ def _months_of(year: int) -> list[str]:
 def select_month_columns(df: DataFrame, keys: Sequence[str], months: Sequence[str]) -> DataFrame:
     """Keep the keys and the given months. A month without a column is an error."""
     columns = [month_column(month) for month in months]
-    return require_columns(df, columns, "The table of monthly figures").selectExpr(*keys, *columns)
+    return require_columns(df, columns, "The table of monthly figures").selectExpr(*map(quoted, keys), *columns)
 
 
 def unpivot_months(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per input row and month column, with ``ref_month`` and the cell as it is, null included."""
     cells = ", ".join(f"{literal(month)}, {month_column(month)}" for month in months_in(df))
-    return df.selectExpr(*keys, f"explode(map({cells})) AS (ref_month, {value})")
+    return df.selectExpr(*map(quoted, keys), f"explode(map({cells})) AS (ref_month, {value})")
 
 
 def pivot_months(df: DataFrame, keys: Sequence[str], value: str, months: Sequence[str]) -> DataFrame:
     """The reverse of ``unpivot_months``, for a table with at most one row per key and month."""
     packed = df.groupBy(*keys).agg(*named(_cells=f"map_from_entries(collect_list(struct(ref_month, {value})))"))
     cells = ", ".join(f"try_element_at(_cells, {literal(month)}) AS {month_column(month)}" for month in months)
-    return packed.selectExpr(*keys, f"struct({cells}) AS _months").select(*keys, "_months.*")
+    return packed.selectExpr(*map(quoted, keys), f"struct({cells}) AS _months").select(*keys, "_months.*")
 
 
 def fold_years(df: DataFrame, keys: Sequence[str], months: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def fold_years(df: DataFrame, keys: Sequence[str], months: Sequence[str]) -> Dat
         texts = (month_column(month) if month in months else "NULL" for month in _months_of(year))
         return f"struct({year} AS year, {', '.join(f'string({text}) AS {cell}' for text, cell in zip(texts, CELLS))})"
 
-    return df.selectExpr(*keys, f"inline(array({', '.join(map(one_year, years_spanned(months)))}))")
+    return df.selectExpr(*map(quoted, keys), f"inline(array({', '.join(map(one_year, years_spanned(months)))}))")
 
 
 def for_each_cell(template: str) -> str:
@@ -111,4 +111,4 @@ def sum_month_columns(values: DataFrame, labels: DataFrame, key: str, months: Se
         .agg(*named(total=weighted("_sums"), cells=weighted("_counts"), _pairs="sum(_rows * _copies)"))
     )
     long = unfold_years(per_label, ["total", "cells"], months)
-    return long.selectExpr(*groups, "ref_month", "total", "cells", "_pairs - cells AS missing_cells")
+    return long.selectExpr(*map(quoted, groups), "ref_month", "total", "cells", "_pairs - cells AS missing_cells")

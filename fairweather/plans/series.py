@@ -8,7 +8,7 @@ from fairweather.functions.dates import is_month, month_at_index
 from fairweather.functions.expressions import named
 from fairweather.functions.numbers import number
 from fairweather.operators.aggregate import top_per_key
-from fairweather.operators.columns import derive_columns, derive_once
+from fairweather.operators.columns import derive_columns
 from fairweather.operators.months import CELL, fold_years, for_each_cell, months_in, unfold_years, years_spanned
 from fairweather.operators.versions import version_periods
 from fairweather.sources.tables import read_table
@@ -40,31 +40,19 @@ def series_arrays(values: DataFrame, months: list[str]) -> DataFrame:
 
 
 def adjust_for_season(values: DataFrame) -> DataFrame:
-    """Classical multiplicative decomposition. Each series is one row until the end, so no cell is shuffled alone."""
+    """Classical multiplicative decomposition. Series are shuffled as arrays, so the window needs only a local sort."""
     months = months_in(values)
+    cells = series_arrays(values, months).selectExpr("*", "posexplode(amounts) AS (i, amount)")
     inner = " + ".join(f"get(amounts, i + {step})" for step in range(-5, 6))
-    trends = f"transform(amounts, (amount, i) -> ({inner} + (get(amounts, i - 6) + get(amounts, i + 6)) / 2) / 12)"
-    factors = """
-        transform(sequence(0, 11), month -> aggregate(
-            filter(sequence(month, size(amounts) - 1, 12), i -> trends[i] > 0),
-            struct(0D AS total, 0 AS years),
-            (ratios, i) -> struct(ratios.total + amounts[i] / trends[i] AS total, ratios.years + 1 AS years),
-            ratios -> try_divide(ratios.total, ratios.years)))"""
-    decomposed = derive_once(derive_once(series_arrays(values, months), "trends", trends), "factors", factors)
-    return (
-        decomposed.selectExpr("idbank", "trends", "factors", "posexplode(amounts) AS (i, amount)")
-        .where("amount IS NOT NULL")
-        .select(
-            "idbank",
-            *named(
-                ref_month=month_at_index(f"{years_spanned(months).start * 12} + i"),
-                amount="amount",
-                trend="trends[i]",
-                seasonal_factor="factors[i % 12]",
-                adjusted="try_divide(amount, factors[i % 12])",
-            ),
-        )
+    trended = derive_columns(
+        cells.where("amount IS NOT NULL"), trend=f"({inner} + (get(amounts, i - 6) + get(amounts, i + 6)) / 2) / 12"
+    )
+    decomposed = derive_columns(
+        trended, seasonal_factor="avg(IF(trend > 0, amount / trend, NULL)) OVER (PARTITION BY idbank, i % 12)"
     )
+    ref_month = month_at_index(f"{years_spanned(months).start * 12} + i")
+    adjusted = derive_columns(decomposed, ref_month=ref_month, adjusted="try_divide(amount, seasonal_factor)")
+    return adjusted.select(*FIGURE, "amount", "trend", "seasonal_factor", "adjusted")
 
 
 def audit_join(catalog: DataFrame, values: DataFrame) -> DataFrame:

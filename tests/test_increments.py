@@ -9,10 +9,13 @@ from fairweather import CORRECTED, cli
 from fairweather.jobs import publish
 from fairweather.jobs.merges import DailyWeatherStore, FigureStore
 from fairweather.jobs.refresh import MonthlyWeatherStore
-from fairweather.plans.places import Departments
+from fairweather.plans.climate import find_heat_waves, heat_waves
+from fairweather.plans.daily import tag_days
+from fairweather.plans.places import Departments, read_departments
+from fairweather.plans.places_sql import COMMUNE_POSITIONS
 from fairweather.sources.stored_table import StoredTable, yearly_table
 from tests.odd_rows import HEADER, line, report, revision
-from tests.support import assert_rows, frame, rows_of, stop_before_commit, table_rows
+from tests.support import assert_rows, frame, rows_of, sql_rows, stop_before_commit, table_rows
 
 CUTOFF = datetime(2019, 1, 1)
 
@@ -30,6 +33,22 @@ def test_a_rerun_replaces_only_the_years_it_covers(spark, small_tables, tmp_path
     assert {file.split("/")[-2] for file in new_files} == {"year=2018", "year=2019"}
 
 
+def test_analyses_can_start_from_the_stored_clean_days(spark, small_tables, tmp_path):
+    publish.daily_weather_clean(spark, small_tables, str(tmp_path))
+    days = yearly_table(spark, f"{tmp_path}/daily_weather_clean").read()
+    waves = rows_of(find_heat_waves(tag_days(days, read_departments(spark, small_tables, CORRECTED))))
+    assert waves
+    assert_rows(waves, heat_waves(spark, small_tables))
+
+
+def test_communes_without_a_valid_position_are_set_aside_with_their_text(spark, small_tables, tmp_path):
+    publish.convert_commune_coords(spark, small_tables, str(tmp_path))
+    set_aside = StoredTable(spark, f"{tmp_path}/quarantine/convert_commune_coords").read()
+    expected = f"""SELECT record_no, dms, status FROM ({COMMUNE_POSITIONS}) JOIN commune_coords USING (record_no)
+                   WHERE status <> 'ok'"""
+    assert_rows(set_aside.select("record_no", "dms", "status"), sql_rows(small_tables, expected))
+
+
 def test_a_delivery_is_merged_whole_or_not_at_all(spark, tmp_path):
     def delivery(*texts):
         return table_rows(spark, "weather_lines", [{"file_path": "2015/a.csv", "line_text": text} for text in texts])

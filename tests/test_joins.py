@@ -11,14 +11,14 @@ from tests.support import assert_rows, frame, physical_plan, session_settings
 
 
 def test_lookup_takes_the_last_row_and_never_multiplies(spark):
-    names = frame(spark, "name string", [("A",), ("A",), ("B",), ("C",), (None,)])
+    names = frame(spark, "`Département` string", [("A",), ("A",), ("B",), ("C",), (None,)])
     codes = frame(
         spark,
-        "name string, code string, place int",
+        "`Département` string, `Nº` string, place int",
         [("A", "02", 2), ("A", "01", 1), ("B", "03", 3), ("B", None, 4), (None, "04", 5)],
     )
     expected = [("A", "02"), ("A", "02"), ("B", ""), ("C", ""), (None, "")]
-    assert_rows(lookup_join(names, codes, "name", "code", "place", default=""), expected)
+    assert_rows(lookup_join(names, codes, "Département", "Nº", "place", default=""), expected)
 
 
 def test_substring_join_equals_testing_every_pair(spark):
