@@ -1,9 +1,9 @@
 """Monthly temperature and rain anywhere, by fixed rank kriging (after Cressie and Johannesson, 2008).
 
-A value is the month's level plus a bounded number of local terms: the elevation, and smooth bumps around knots at
-three scales. Each local term has a constant part and a yearly wave. One pass over the station months sums the normal
-equations of five folds of stations. From those alone follow the smoothing that predicts unseen stations best, and the
-size of the error to expect.
+A value is the month's anomaly plus a bounded number of local terms: a base, the elevation, and smooth bumps around
+knots at three scales. Each local term has a constant part and a yearly wave. One pass over the station months sums the
+normal equations of five folds of stations. From those alone follow the smoothing that predicts unseen stations best,
+and the size of the error to expect.
 """
 
 import logging
@@ -36,7 +36,6 @@ _KNOT_SPACINGS_DEGREES = (24, 6, 1.5)
 _KNOTS_PER_SCALE = 64
 _FOLDS = 5
 _SMOOTHINGS = 10.0 ** np.arange(-3, 4)
-_ALL_BUT_FREE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -56,18 +55,19 @@ class Basis:
 
     @property
     def size(self) -> int:
-        return len(self.waves) * (len(self.knots) + 1) + self.months
+        return len(self.waves) * (len(self.knots) + 2) + self.months
 
     def local_terms(self, places: pa.RecordBatch) -> np.ndarray:
-        """The bumps and, last, the standardised elevation, which is zero where it is unknown."""
+        """The base, the bumps and, last, the standardised elevation, which is zero where it is unknown."""
         closeness = unit_vectors(as_numpy(places, "lat"), as_numpy(places, "lon")) @ self.knots.T
         height = (as_numpy(places, "elevation") - self.elevation_mean) / self.elevation_sd
-        return np.column_stack([np.exp((closeness - 1) / np.radians(self.spacings) ** 2), np.nan_to_num(height)])
+        bumps = np.exp((closeness - 1) / np.radians(self.spacings) ** 2)
+        return np.column_stack([np.ones(len(places)), bumps, np.nan_to_num(height)])
 
     def penalty(self, smoothing: float) -> np.ndarray:
-        """Finer bumps are expected to be smaller."""
-        local = np.append(smoothing * (max(_KNOT_SPACINGS_DEGREES) / self.spacings) ** 2, 1)
-        return np.diag(np.append(np.tile(local, len(self.waves)), np.full(self.months, _ALL_BUT_FREE)))
+        """The base is all but free, and finer bumps are expected to be smaller."""
+        local = [1e-3, *(smoothing * (max(_KNOT_SPACINGS_DEGREES) / self.spacings) ** 2), 1]
+        return np.diag(np.append(np.tile(local, len(self.waves)), np.ones(self.months)))
 
 
 class Fit(NamedTuple):
@@ -76,7 +76,6 @@ class Fit(NamedTuple):
     weights: np.ndarray
     covariance: np.ndarray
     noise: float
-    observed_months: np.ndarray
     held_out_error: float
 
 
@@ -101,9 +100,10 @@ class ClimateSurface:
         return cls(basis, fits, rules.first_year)
 
     def predict(self, places: DataFrame) -> DataFrame:
-        """One row per place (``lat``, ``lon``, ``elevation``) and month; nulls in a month that no station measured.
+        """One row per place (``lat``, ``lon``, ``elevation``) and month. A target never measured is null.
 
-        A place without an elevation is taken to lie as high as the stations do, and its error widens by their spread.
+        A place without an elevation is taken to lie as high as the stations do, and a month that no station measured
+        to be an ordinary one. Either widens the error.
         """
         columns = [name for pair in TARGETS.items() for name in pair]
 
@@ -148,7 +148,9 @@ def _cross_products(batch: pa.RecordBatch, basis: Basis) -> np.ndarray:
 def _cross_validate(folds: np.ndarray, basis: Basis) -> Fit:
     total = folds.sum(axis=0)
     rows_per_month = total.diagonal()[-1 - basis.months : -1]
-    rows = max(1, rows_per_month.sum())
+    rows = rows_per_month.sum()
+    if not rows:
+        return Fit(np.full(basis.size, np.nan), total[:-1, :-1], np.nan, np.nan)
 
     def held_out_squares(fold: np.ndarray, smoothing: float) -> float:
         others = total - fold
@@ -161,7 +163,11 @@ def _cross_validate(folds: np.ndarray, basis: Basis) -> Fit:
     inverse = np.linalg.pinv(total[:-1, :-1] + basis.penalty(smoothing), hermitian=True)
     # The noise is set so that the variance stated for the stations is, on average, what was seen when holding them out.
     noise = mean_squares[smoothing] / (1 + (inverse * total[:-1, :-1]).sum() / rows)
-    return Fit(inverse @ total[:-1, -1], noise * inverse, noise, rows_per_month > 0, mean_squares[smoothing] ** 0.5)
+    weights, covariance = inverse @ total[:-1, -1], noise * inverse
+    # An unmeasured month may be as unusual as the measured ones were.
+    unmeasured = np.flatnonzero(rows_per_month == 0) - basis.months
+    covariance[unmeasured, unmeasured] = np.mean(weights[-basis.months :][rows_per_month > 0] ** 2)
+    return Fit(weights, covariance, noise, mean_squares[smoothing] ** 0.5)
 
 
 def _predict(places: pa.RecordBatch, basis: Basis, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +187,7 @@ def _predict(places: pa.RecordBatch, basis: Basis, fit: Fit) -> tuple[np.ndarray
         + fit.covariance.diagonal()[split:]
         + np.isnan(as_numpy(places, "elevation"))[:, None] * effects[-1] ** 2
     )
-    return np.where(fit.observed_months, means, np.nan), np.where(fit.observed_months, np.sqrt(variances), np.nan)
+    return means, np.sqrt(variances)
 
 
 def station_climate(days: DataFrame, min_days: int = 10) -> DataFrame:

@@ -15,6 +15,9 @@ from fairweather.sources.filesystem import FileSystem
 Slices = Collection[str | int]
 Step = str | int | None
 
+# So many appends are gathered into one folder, and so many of those again, so that a stream leaves few folders to read.
+APPENDS_PER_FOLDER = 16
+
 _WHOLE_TABLE = ["all"]
 
 
@@ -66,19 +69,10 @@ class StoredTable:
         commit = self._latest()
         if not commit["version"]:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        schema = StructType.fromJson(commit["schema"])
-        wanted = None if slices is None else set(slices)
-        # Folders that have lost the same slices to later writes share a scan.
-        scans = defaultdict(list)
-        for folder in commit["folders"]:
-            if wanted is None or wanted.intersection(folder["slices"]):
-                scans[tuple(folder["replaced"])].append(f"{self.path}/data/{folder['name']}")
-        if not scans:
-            return self.spark.range(0).select(*named(**dict.fromkeys(schema.names, "NULL"))).to(schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        parts = (reader.parquet(*paths).where(f"NOT {one_of(self.slice_by, gone)}") for gone, paths in scans.items())
-        rows = reduce(DataFrame.union, parts).to(schema)
-        return rows if wanted is None else rows.where(one_of(self.slice_by, sorted(wanted)))
+        if slices is None:
+            return self._scan(commit["folders"], commit["schema"])
+        folders = [folder for folder in commit["folders"] if not set(slices).isdisjoint(folder["slices"])]
+        return self._scan(folders, commit["schema"]).where(one_of(self.slice_by, slices))
 
     def append(self, df: DataFrame, slices: Slices | None = None, step: Step = None) -> None:
         """Add rows, all of which lie in the given slices."""
@@ -96,10 +90,6 @@ class StoredTable:
             df = df.unionByName(stored.join(changed, same_key, "left_anti"))
         self.replace(df, slices, step)
 
-    def compact(self, slices: Slices | None = None) -> None:
-        """Gather slices that many appends have scattered into one folder. Neither the rows nor ``step`` change."""
-        self.replace(self.read(slices), slices)
-
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the owner to remove once nothing reads or writes them."""
         used = {folder["name"] for folder in self._latest()["folders"]}
@@ -114,6 +104,18 @@ class StoredTable:
             return {"version": 0, "step": None, "folders": []}
         return self._files.read_json(self._commit_path(version))
 
+    def _scan(self, folders: list[dict], schema_json: dict) -> DataFrame:
+        """Folders that have lost the same slices to later writes share a scan."""
+        schema = StructType.fromJson(schema_json)
+        if not folders:
+            return self.spark.range(0).select(*named(**dict.fromkeys(schema.names, "NULL"))).to(schema)
+        scans = defaultdict(list)
+        for folder in folders:
+            scans[tuple(folder["replaced"])].append(f"{self.path}/data/{folder['name']}")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        parts = (reader.parquet(*paths).where(f"NOT {one_of(self.slice_by, gone)}") for gone, paths in scans.items())
+        return reduce(DataFrame.union, (part.to(schema) for part in parts))
+
     def _write(self, df: DataFrame, slices: Slices | None, step: Step, replace: bool) -> None:
         if (slices is None) != (self.slice_by is None):
             raise ValueError("Name the slices of a write if, and only if, the table is sliced")
@@ -122,7 +124,12 @@ class StoredTable:
             return
         written = set(_WHOLE_TABLE if slices is None else slices)
         folders = [_without(folder, written) for folder in commit["folders"]] if replace else commit["folders"]
-        folders.append({"name": self._write_folder(df, sorted(written)), "slices": sorted(written), "replaced": []})
+        absorbed = [] if replace else _pop_due_appends(folders)
+        if absorbed:
+            df = df.unionByName(self._scan(absorbed, commit["schema"]))
+        held = sorted(written.union(*(folder["slices"] for folder in absorbed)))
+        writes = 1 + sum(folder["writes"] for folder in absorbed)
+        folders.append({"name": self._write_folder(df, held), "slices": held, "replaced": [], "writes": writes})
         version = commit["version"] + 1
         self._files.write_json(
             self._commit_path(version),
@@ -150,6 +157,15 @@ def _without(folder: dict, slices: set) -> dict:
     return {**folder, "slices": sorted(held - slices), "replaced": sorted({*folder["replaced"], *(held & slices)})}
 
 
+def _pop_due_appends(folders: list[dict]) -> list[dict]:
+    """Take off the last folders that the next append should absorb, the way a counter carries its digits."""
+    due, writes, run = [], 1, APPENDS_PER_FOLDER - 1
+    while [folder["writes"] for folder in folders[-run:]] == [writes] * run:
+        due += [folders.pop() for _ in range(run)]
+        writes *= APPENDS_PER_FOLDER
+    return due
+
+
 def yearly_table(spark: SparkSession, path: str) -> StoredTable:
     """A table divided into ``year=<yyyy>`` folders by its column ``year``."""
     return StoredTable(spark, path, slice_by="year", divided=True)

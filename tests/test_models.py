@@ -262,8 +262,10 @@ def test_surface_predicts_unseen_places_within_its_stated_error(spark):
     surface = ClimateSurface.fit(points, Rules(last_year=2011))
     result = surface.predict(frame(spark, f"place int, {position}", unseen)).toPandas()
 
-    assert result[result.ref_month == "2011-12"].temp_mean.isna().all()
-    wide = result.dropna(subset="temp_mean").pivot(index="place", columns="ref_month")
+    unmeasured = result[(result.ref_month == "2011-12") & (result.place < 400)]
+    assert unmeasured.temp_mean.mean() == pytest.approx(warmth[300:, [0, 10, 11, 12, 22]].mean(), abs=2)
+    assert unmeasured.temp_sd.between(1.5, 3).all()
+    wide = result[result.ref_month < "2011-12"].pivot(index="place", columns="ref_month")
     for (name, error), truth, noise in zip(TARGETS.items(), (warmth, wetness), (0.5, 0.3)):
         misses = wide[name].to_numpy()[:100] - truth[300:]
         assert np.sqrt(np.mean(misses**2)) < 1.15 * noise
