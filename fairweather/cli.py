@@ -119,7 +119,7 @@ def _rules(args: argparse.Namespace, base: Rules = ORIGINAL) -> Rules:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the five jobs from the source files to their CSV outputs."""
     rules = replace(_rules(args, CORRECTED if args.corrected else ORIGINAL), country=args.country)
-    run_jobs(spark, args.input_root, args.output_root, rules, args.resume)
+    run_jobs(spark, args.input_root, args.output_root, rules, args.resume, args.split_files)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--country", default=ORIGINAL.country)
     running.add_argument("--corrected", action="store_true", help="use the corrected rules instead of the original")
     running.add_argument("--resume", action="store_true", help="keep finished outputs and replace the others")
+    running.add_argument("--split-files", action="store_true", help="promise that no field holds a line break")
     loading.add_argument("--delivery", help="year folders of a later delivery, to be loaded as weather_lines")
     add(query, "data_dir", choices=QUERIES).add_argument("--out", help="a new folder for the result")
     add(build, "data_dir", "out_dir", choices=PUBLISHERS)

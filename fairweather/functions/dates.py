@@ -12,6 +12,7 @@ def date_field(date: str, index: int) -> str:
 
 
 def is_month(text: str) -> str:
+    """Whether text is exactly ``yyyy-MM``; false for null."""
     return rf"coalesce({text} RLIKE r'\A\d\d\d\d-(0[1-9]|1[0-2])\z', false)"
 
 
@@ -29,8 +30,10 @@ def calendar_month(month: str) -> str:
 
 
 def month_index(month: str) -> str:
+    """Months since January of the year 0."""
     return f"({year_of_month(month)} * 12 + {calendar_month(month)} - 1)"
 
 
 def month_at_index(index: str) -> str:
+    """The reverse of ``month_index``."""
     return f"concat(lpad(string(({index}) DIV 12), 4, '0'), '-', lpad(string(({index}) % 12 + 1), 2, '0'))"

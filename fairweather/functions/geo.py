@@ -18,6 +18,7 @@ def arc_m(haversine_value: str, radius: float = EARTH_RADIUS_M) -> str:
 
 
 def on_globe(lat: str, lon: str) -> str:
+    """Whether both coordinates are in range."""
     return f"(abs({lat}) <= 90 AND abs({lon}) <= 180)"
 
 

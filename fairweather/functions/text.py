@@ -24,6 +24,7 @@ def joined(first: str, second: str, separator: str = "-") -> str:
 
 
 def is_well_quoted(line: str) -> str:
+    """Whether every field of a comma-separated line is either wholly quoted or free of quotes."""
     return rf"concat({line}, ',') RLIKE r'\A(?:{_CSV_FIELD})++\z'"
 
 
@@ -33,6 +34,7 @@ def csv_fields(line: str) -> str:
 
 
 def undoubled(field: str) -> str:
+    """The value of one of the ``csv_fields``."""
     return f"""replace({field}, '""', '"')"""
 
 

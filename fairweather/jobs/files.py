@@ -44,6 +44,7 @@ def _as_output(spark: SparkSession, target: Target, replace: bool = False) -> Ou
 
 
 def write_output(df: DataFrame, file_headers: dict[str, str], target: Target, single_file: bool = True) -> str:
+    """Publish a result as comma CSV under the file's headers."""
     output = _as_output(df.sparkSession, target)
     return output.publish(lambda path: write_csv(to_headers(df, file_headers), path, single_file=single_file))
 
@@ -83,9 +84,11 @@ def format_centroids(spark: SparkSession, raw_centres: str, target: Target, rule
     )
 
 
-def assign_stations(spark: SparkSession, stations: str, centres: str, target: Target, rules: Rules = ORIGINAL) -> str:
+def assign_stations(
+    spark: SparkSession, stations: str, centres: str, target: Target, rules: Rules = ORIGINAL, **options: str | bool
+) -> str:
     """Add ``departement`` and ``depNum`` to the country's rows of the station list. Fails if the target exists."""
-    listed = from_headers(read_csv(spark, stations, keep_empty=True), headers.STATIONS, stations)
+    listed = from_headers(read_csv(spark, stations, **{"keep_empty": True} | options), headers.STATIONS, stations)
     tagged = tag_stations(listed, _read_departments(spark, centres, rules), rules)
     small = FileSystem(spark, stations).size(stations) <= MAX_SINGLE_FILE_BYTES
     return write_output(tagged, headers.TAGGED_STATIONS, target, single_file=small)

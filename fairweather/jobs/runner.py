@@ -12,7 +12,6 @@ from fairweather.jobs import files
 from fairweather.jobs.concurrency import start
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.csv_files import require_paths, year_folders
-from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -26,43 +25,60 @@ YEAR_FOLDERS = "."
 
 
 class Job(NamedTuple):
-    """``run`` takes the session, the paths of ``sources``, the outputs of ``after``, a target and the rules."""
+    """``run`` takes the session, the paths of ``sources``, the outputs of ``after``, a target and the rules.
+
+    If the sources may be ``large``, it also takes options for reading them.
+    """
 
     name: str
     run: Callable[..., str]
     sources: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
+    large: bool = False
 
 
 class JobResult(NamedTuple):
+    """The folder with a job's file, and whether an earlier run had written it."""
+
     path: str
     reused: bool
 
 
 JOBS = (
     Job("format_centroids", files.format_centroids, sources=(CENTRES_FILE,)),
-    Job("assign_stations", files.assign_stations, sources=(STATIONS_FILE,), after=("format_centroids",)),
-    Job("monthly_weather", files.monthly_weather, sources=(YEAR_FOLDERS,), after=("format_centroids",)),
-    Job("hotel_nights", files.hotel_nights, sources=(CATALOG_FILE, VALUES_FILE)),
+    Job("assign_stations", files.assign_stations, sources=(STATIONS_FILE,), after=("format_centroids",), large=True),
+    Job("monthly_weather", files.monthly_weather, sources=(YEAR_FOLDERS,), after=("format_centroids",), large=True),
+    Job("hotel_nights", files.hotel_nights, sources=(CATALOG_FILE, VALUES_FILE), large=True),
     Job("weather_tourism", files.weather_tourism, after=("monthly_weather", "hotel_nights")),
 )
 
 
+def _fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
+    """A hash of the names, sizes and modification times of all files. Their content is not read."""
+    if not paths:
+        return None
+    listing = spark.read.format("binaryFile").load(paths)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def run_jobs(
     spark: SparkSession,
     input_root: str,
     output_root: str,
     rules: Rules = ORIGINAL,
     resume: bool = False,
+    split_files: bool = False,
     jobs: Sequence[Job] = JOBS,
 ) -> dict[str, JobResult]:
     """Run the jobs, each after those whose output in ``<output_root>/<job>`` it reads, and otherwise side by side.
 
-    ``rules`` give the years and the country. All sources are looked for before any job starts. If a job
-    fails, those that do not need it still finish before the error is raised.
+    All sources are looked for before any job starts. If a job fails, those that do not need it still finish.
 
-    With ``resume``, a job is skipped if it has finished before with the same rules, with sources of the same size and
-    modification time, and on the same outputs of earlier jobs. Any other output is replaced.
+    Args:
+        rules: Among other things, the years and the country.
+        resume: Skip a job that has finished before with the same rules, source files and outputs of earlier jobs.
+            Replace any other output.
+        split_files: Promise that no field of the large sources holds a line break, so that many tasks can share a file.
     """
 
     def source_paths(job: Job) -> list[str]:
@@ -70,21 +86,20 @@ def run_jobs(
             return year_folders(input_root, rules.years)
         return [f"{input_root}/{source}" for source in job.sources]
 
-    require_paths(spark, [path for job in jobs for path in source_paths(job)])
-    inputs = FileSystem(spark, input_root)
-    started: dict[str, Future[JobResult]] = {}
-
     def run(job: Job) -> JobResult:
+        sources = _fingerprint(spark, source_paths(job))
         earlier = [started[name].result().path for name in job.after]
-        sources = {path: [inputs.size(path), inputs.modified(path)] for path in source_paths(job)}
         made_from = {"rules": repr(rules), "sources": sources, "outputs": earlier}
         output = Output(spark, f"{output_root}/{job.name}", made_from, replace=resume)
         reused = resume and output.is_current()
         if not reused:
-            job.run(spark, *(f"{input_root}/{source}" for source in job.sources), *earlier, output, rules)
+            options = {"multiLine": False} if split_files and job.large else {}
+            job.run(spark, *(f"{input_root}/{source}" for source in job.sources), *earlier, output, rules, **options)
         log.info("%s %s %s", job.name, "reused" if reused else "wrote", output.path)
         return JobResult(output.path, reused)
 
+    require_paths(spark, [path for job in jobs for path in source_paths(job)])
+    started: dict[str, Future[JobResult]] = {}
     for job in jobs:
         started[job.name] = start(spark, partial(run, job))
     wait(started.values())

@@ -81,6 +81,8 @@ class Fit(NamedTuple):
 
 @dataclass(frozen=True)
 class ClimateSurface:
+    """A fitted surface. Its size does not depend on the number of stations."""
+
     basis: Basis
     fits: dict[str, Fit]
     first_year: int

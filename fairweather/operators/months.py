@@ -25,6 +25,7 @@ def months_in(df: DataFrame) -> list[str]:
 
 
 def years_spanned(months: Sequence[str]) -> range:
+    """Every year from that of the first month to that of the last."""
     if not months:
         raise ValueError("The table has no month columns")
     return range(int(min(months)[:4]), int(max(months)[:4]) + 1)

@@ -31,6 +31,7 @@ def dated_reports(reports: DataFrame) -> DataFrame:
 
 
 def valid_reports(reports: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
+    """The ``dated_reports`` within the years of the rules, whichever folder held them."""
     return dated_reports(reports.where(_in_years(rules)))
 
 
@@ -62,6 +63,7 @@ def clean_days(reports: DataFrame, rules: Rules = CORRECTED, precedence: str = L
 
 
 def french_with_position(days: DataFrame) -> DataFrame:
+    """The clean days that a department can be found for."""
     return days.where("french AND lat IS NOT NULL")
 
 
@@ -102,19 +104,23 @@ def area_months(station_months: DataFrame, area: Sequence[str], counts: Sequence
 
 
 def department_months(days: DataFrame, departments: Departments) -> DataFrame:
+    """Both levels of the monthly summary, from clean days to departments."""
     return area_months(department_station_months(days, departments), ["departement", "depnum"])
 
 
 def country_months(days: DataFrame) -> DataFrame:
+    """Both levels for the whole world. Days without a country or a position form groups of their own."""
     station_months = by_month(days, ["station", "lat", "lon", "country"], MONTHLY_SUMMARY, days="count(*)")
     return area_months(station_months, ["country"])
 
 
 def read_clean_days(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
+    """``clean_days`` of the source table."""
     return clean_days(read_table(spark, data_dir, "daily_weather"), rules)
 
 
 def read_clean_months(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
+    """``department_months`` of the source tables."""
     return department_months(read_clean_days(spark, data_dir, rules), read_departments(spark, data_dir, rules))
 
 

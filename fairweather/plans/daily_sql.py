@@ -8,6 +8,7 @@ NUMERIC_FIELDS = f"{number('latitude')} AS latitude, {number('longitude')} AS lo
 
 
 def dated(reports: str) -> str:
+    """The rows of a statement that have a station and a real date."""
     return f"""
     SELECT * REPLACE (try_cast(obs_date AS DATE) AS obs_date) FROM ({reports})
     WHERE station <> '' AND regexp_full_match(obs_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
@@ -15,6 +16,7 @@ def dated(reports: str) -> str:
 
 
 def cleaned(numeric_reports: str, precedence: str) -> str:
+    """One typed report per station and day."""
     return f"""
     SELECT * REPLACE ({IN_CELSIUS}), coalesce(suffix(station_name, ', FR'), false) AS french,
            IF(placed, latitude, NULL) AS lat, IF(placed, longitude, NULL) AS lon

@@ -62,6 +62,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 
 def audit_files(judged: DataFrame) -> DataFrame:
+    """Count the judged lines of each file. The details are null for a file that was not accepted."""
     files = judged.groupBy("file_path", "status", *named(reordered="positions <> sort_array(positions)")).agg(
         *named(data_lines="count(*) - 1", bad_lines="count(reason)")
     )

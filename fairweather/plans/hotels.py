@@ -38,7 +38,7 @@ def join_series(series: DataFrame, values: DataFrame, rules: Rules = ORIGINAL) -
 def sum_nights(
     series: DataFrame, values: DataFrame, rules: Rules = ORIGINAL, keys: Sequence[str] = BY_RESIDENCE
 ) -> DataFrame:
-    """Per key and month the ``nights``, null if no cell is a number, and how many ``cells`` are one or are missing."""
+    """Per key and month the ``nights``, null without any number, and the counts ``cells`` and ``missing_cells``."""
     sums = sum_month_columns(values, series.select("idbank", *keys), "idbank", rules.months)
     return sums.withColumnRenamed("total", "nights")
 
@@ -73,7 +73,7 @@ def check_totals(nights: DataFrame) -> DataFrame:
 
 
 def year_over_year(nights: DataFrame) -> DataFrame:
-    """The frames span calendar months and not rows, so a missing month is neither skipped over nor taken as zero."""
+    """Growth and twelve-month totals by the calendar: a missing month is neither skipped over nor taken as zero."""
     by_month = "PARTITION BY departement, residence ORDER BY month_no RANGE BETWEEN"
     last_twelve = f"OVER ({by_month} 11 PRECEDING AND CURRENT ROW)"
     compared = derive_columns(
@@ -122,7 +122,7 @@ def like_for_like(series: DataFrame, values: DataFrame, rules: Rules = CORRECTED
     months = labelled.selectExpr("*", "posexplode(amounts) AS (i, nights)")
     pairs = derive_columns(months, previous="get(amounts, i - 12)").where("nights + previous IS NOT NULL")
     totals = pairs.groupBy(*BY_RESIDENCE, "i").agg(
-        *named(series="count(*)", nights="sum(nights)", previous_nights="sum(get(amounts, i - 12))")
+        *named(series="count(*)", nights="sum(nights)", previous_nights="sum(previous)")
     )
     return derive_columns(
         totals.withColumnRenamed("i", "ref_month"),
@@ -142,10 +142,12 @@ def hotel_series_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_nights(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
+    """``sum_nights`` of the source tables."""
     return sum_nights(hotel_series_catalog(spark, data_dir, rules), read_table(spark, data_dir, "series_values"), rules)
 
 
 def read_clean_nights(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
+    """The months of ``read_nights`` that have a figure, under the corrected rules."""
     return read_nights(spark, data_dir, rules).where("nights IS NOT NULL")
 
 

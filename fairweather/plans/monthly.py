@@ -25,6 +25,7 @@ DEPARTMENT_MONTH = ["departement", "depnum", "year", "mo"]
 
 
 def in_year_folders(reports: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
+    """The reports that were filed under the years of the rules, whatever their dates say."""
     return reports.where(f"folder_year BETWEEN {rules.first_year} AND {rules.last_year}")
 
 
@@ -42,6 +43,7 @@ def summarise_stations(reports: DataFrame, rules: Rules = ORIGINAL) -> DataFrame
 
 
 def tag_station_months(station_months: DataFrame, departments: Departments) -> DataFrame:
+    """Append the department. A station month without a numeric position stays, with none."""
     placed = cast_measures(station_months.selectExpr("*", "latitude AS lat", "longitude AS lon"), ["lat", "lon"])
     return departments.tag(placed).drop("lat", "lon")
 
@@ -58,6 +60,7 @@ def summarise_weather(reports: DataFrame, departments: Departments, rules: Rules
 
 
 def read_reports(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
+    """The source table's reports in the year folders of the rules."""
     return in_year_folders(read_table(spark, data_dir, "daily_weather"), rules)
 
 

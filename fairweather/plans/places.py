@@ -71,6 +71,7 @@ def department_centres(spark: SparkSession, data_dir: str, rules: Rules = ORIGIN
 
 
 def read_departments(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> Departments:
+    """The ``Departments`` of the source table."""
     return Departments(department_centres(spark, data_dir, rules), rules)
 
 

@@ -28,6 +28,7 @@ def _angle(n: int) -> str:
 
 
 def formatted_centres(west: str = "'O'") -> str:
+    """``west`` lists the letters that make a longitude negative."""
     return f"""
     SELECT record_no, dep_num, departement, commune, remark,
            round({_angle(1)} * IF(p.letter1 = 'N', 1, -1), 5) AS lat,
@@ -37,6 +38,7 @@ def formatted_centres(west: str = "'O'") -> str:
 
 
 def usable_centres(west: str = "'O'") -> str:
+    """The centres with a name and a position, and the last code of that name."""
     return f"""
     SELECT record_no, departement, lat, lon,
            first_value(dep_num) OVER (PARTITION BY departement ORDER BY record_no DESC) AS depnum
@@ -56,6 +58,7 @@ def with_department(places: str, west: str = "'O'") -> str:
 
 
 def with_filled_department(places: str) -> str:
+    """``with_department`` under the original rules, with ``''`` for what is unknown."""
     return f"""
     SELECT * REPLACE (IF(lat + lon IS NULL, NULL, coalesce(departement, '')) AS departement,
                       coalesce(depnum, '') AS depnum)

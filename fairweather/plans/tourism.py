@@ -189,6 +189,7 @@ def corrected_weather_tourism(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_clean_tourism(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
+    """Clean department months with their hotel nights, from the source tables."""
     return add_nights(read_clean_months(spark, data_dir, rules), read_clean_nights(spark, data_dir, rules), rules)
 
 

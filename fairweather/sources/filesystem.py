@@ -29,9 +29,6 @@ class FileSystem:
         """Bytes in a file or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def modified(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that must still be free."""
         if self.exists(target):

@@ -157,7 +157,7 @@ def test_original_result(outputs):
 
 
 def test_corrected_result_from_the_command_line(spark, sources, tmp_path):
-    cli.main(["run", str(sources), str(tmp_path), "--corrected", *ONLY_2018])
+    cli.main(["run", str(sources), str(tmp_path), "--corrected", "--split-files", *ONLY_2018])
     assert_result(Output(spark, f"{tmp_path}/weather_tourism").path, CORRECTED_RESULT)
 
 
@@ -217,3 +217,6 @@ def test_a_stopped_run_resumes_and_redoes_only_what_is_out_of_date(spark, tmp_pa
 
     (inputs / "stations.csv").write_text(SOURCES["stations.csv"] + "S6,FR,46,5\n")
     assert resume() == ["assign_stations"]
+
+    (inputs / "2018/daily.csv").write_text(SOURCES["2018/daily.csv"].replace("DELTA", "SIGMA"))
+    assert resume() == ["monthly_weather", "weather_tourism"]
