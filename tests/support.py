@@ -104,7 +104,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(folder: str, statement: str) -> list[tuple]:
-    return duck(folder).execute(statement).fetchall()
+    with duck(folder) as connection:
+        return connection.execute(statement).fetchall()
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
@@ -138,7 +139,9 @@ def assert_rows(actual: DataFrame | Sequence[Sequence], expected: DataFrame | Se
 
 def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    result = duck(folder).execute(statement)
-    columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
+    with duck(folder) as connection:
+        result = connection.execute(statement)
+        columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
+        expected = result.fetchall()
     assert df.dtypes == columns, f"got {df.dtypes}, expected {columns}"
-    assert_rows(df, result.fetchall())
+    assert_rows(df, expected)
