@@ -37,6 +37,18 @@ def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def in_tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches, regrouped into tables of so many rows. The last may have fewer."""
+    waiting = None
+    for batch in filter(len, batches):
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
+        while len(waiting) >= rows:
+            yield waiting.slice(0, rows)
+            waiting = waiting.slice(rows)
+    if waiting:
+        yield waiting
+
+
 def append_computed(df: DataFrame, compute: Callable[[pa.RecordBatch], Sequence[pa.Array]], columns: str) -> DataFrame:
     """Append the ``columns``, given as DDL, that ``compute`` returns for each batch of rows."""
     schema = StructType([*df.schema, *StructType.fromDDL(columns)]).toNullable()

@@ -1,31 +1,36 @@
 """Connected components, by the star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fairweather.functions.expressions import named
-from fairweather.operators.arrays import as_numpy
+from fairweather.operators.arrays import as_numpy, in_tables
 from fairweather.operators.joins import join_summary
-from fairweather.sources.scratch import materialize
-
-# At 16 bytes an edge, a graph this small is solved in less time than it takes to schedule one distributed pass.
-MAX_LOCAL_EDGES = 100_000
+from fairweather.sources.scratch import LoopState
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = 500_000) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node it is connected to. Roots themselves get no row.
 
-    ``edges`` has two columns of whole numbers. The number of passes grows with the logarithm of the longest chain,
-    and each pass is written to shared storage.
+    ``edges`` has two columns of whole numbers. The number of passes grows with the logarithm of the longest chain.
+    Each pass is written to shared storage and frees the one before. To save passes, a task first turns every
+    ``batch_edges`` edges that it holds into stars.
     """
+
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars, in_tables(batches, batch_edges))
+
+    state = LoopState()
     pairs = edges.toDF("a", "b").where("a <> b")
-    links = materialize(pairs.select(*named(node="bigint(greatest(a, b))", root="bigint(least(a, b))")).distinct())
-    if links.count() <= max_local_edges:
-        return edges.sparkSession.createDataFrame(_components_in_memory(links.toArrow()))
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    links = pairs.select(*named(node="bigint(greatest(a, b))", root="bigint(least(a, b))")).distinct()
+    while True:
+        links = state.store(links.mapInArrow(as_stars, links.schema))
+        if _only_stars(links):
+            return links.distinct()
+        links = _small_star(state.store(_large_star(links)))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -47,11 +52,12 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    nodes = _both_ways(links).groupBy("node").agg(*named(least="min(neighbour)", neighbours="count(*)"))
-    return nodes.where("least < node AND neighbours > 1").isEmpty()
+    nodes = _both_ways(links).groupBy("node").agg(*named(least="min(neighbour)", greatest="max(neighbour)"))
+    return nodes.where("least < node AND least < greatest").isEmpty()
 
 
-def _components_in_memory(links: pa.Table) -> pa.Table:
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Links that connect the same nodes as the given ones, each straight to the least node of its component."""
     nodes, ends = np.unique(np.stack([as_numpy(links, "node"), as_numpy(links, "root")]), return_inverse=True)
     first, second = ends.reshape(2, len(links))
     roots = np.arange(len(nodes))
@@ -60,4 +66,4 @@ def _components_in_memory(links: pa.Table) -> pa.Table:
         while (roots != roots[roots]).any():
             roots = roots[roots]
     linked = nodes != nodes[roots]
-    return pa.table({"node": nodes[linked], "root": nodes[roots][linked]})
+    return pa.record_batch({"node": nodes[linked], "root": nodes[roots][linked]})

@@ -48,3 +48,18 @@ def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, for work that repeats as long as the application runs."""
     with temporary_folder(spark) as folder:
         yield _write_and_read(spark, df, folder)
+
+
+class LoopState:
+    """``materialize`` for the passes of a loop: storing the rows of one pass frees those of the pass before."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        before, self._folder = self._folder, OwnFolder(spark, _shared_folder(spark))
+        stored = _write_and_read(spark, df, self._folder.path)
+        if before:
+            before.remove()
+        return stored

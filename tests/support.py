@@ -36,6 +36,8 @@ def local_session() -> SparkSession:
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -97,9 +99,8 @@ def side_by_side(request: pytest.FixtureRequest, parameter: str, check: Callable
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each table in the folder."""
     connection = duckdb.connect()
-    for table in COLUMNS:
-        if Path(folder, f"{table}.parquet").exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
