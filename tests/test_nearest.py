@@ -135,8 +135,8 @@ def smallest_reachable(linked):
     return roots.tolist()
 
 
-@pytest.mark.parametrize("max_local_edges", [10_000, 0])
-def test_components_of_chains_and_hubs(spark, max_local_edges):
+@pytest.mark.parametrize("batch_edges", [10_000, 3])
+def test_components_of_chains_and_hubs(spark, batch_edges):
     rng = np.random.default_rng(8)
     chain = rng.permutation(40).tolist()
     hub = [(99, spoke) for spoke in range(60, 100)]
@@ -144,7 +144,7 @@ def test_components_of_chains_and_hubs(spark, max_local_edges):
     linked = np.eye(200, dtype=bool)
     linked[tuple(np.transpose(edges))] = True
     expected = [(node, root) for node, root in enumerate(smallest_reachable(linked | linked.T)) if node != root]
-    assert_rows(connected_components(frame(spark, "a int, b int", edges), max_local_edges), expected)
+    assert_rows(connected_components(frame(spark, "a int, b int", edges), batch_edges), expected)
 
 
 def test_proximity_groups_equal_those_of_all_links(spark):
