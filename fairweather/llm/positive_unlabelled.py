@@ -37,7 +37,7 @@ def risk_gradient(margins: np.ndarray, positive: np.ndarray, unlabelled: np.ndar
 
 
 def fit_weights(
-    examples: Examples, features: int, prior: float, sparsity: float = 0.05, steps: int = 400, rate: float = 0.2
+    examples: Examples, features: int, prior: float, sparsity: float = 0.02, steps: int = 400, rate: float = 0.2
 ) -> tuple[np.ndarray, float]:
     """A weight of zero or more for each feature, and a negative bias, by projected gradient descent.
 

@@ -1,13 +1,13 @@
 """Scoring texts for toxicity with a model learnt from confirmed toxic examples and unlabelled text.
 
-A text's terms are its words and their stems, which carry what is learnt over to other forms of a word. Only their
-presence counts and no weight is negative, so no amount of harmless text hides an insult.
+A word's terms are itself and its stems, which carry what is learnt over to its other forms. Each distinct word of a
+text counts once and no weight is negative, so no amount of harmless text hides an insult.
 """
 
 import re
 import warnings
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from fairweather.operators.columns import derive_columns
 from fairweather.sources.scratch import materialized
 
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (4, 6)
+_SHORTEST_STEM, _LONGEST_STEM = 4, 8
 
 # A term is a candidate if the likelihood-ratio statistic of its excess among the toxic examples reaches this, which
 # chance does about once in 20,000.
@@ -33,12 +33,29 @@ _MIN_EVIDENCE = 15.0
 _LEAST_PRIOR = 1e-6
 
 
-def terms_of(text: bytes | None) -> set[str]:
-    """The distinct words of a text in lower case, and their stems, which end in a hyphen."""
+def words_of(text: bytes | None) -> set[str]:
+    """The distinct words of a text, in lower case."""
     words = set()
     for part in slices_between_words(text or b""):
         words.update(_WORD.findall(part.decode(errors="replace").lower()))
-    return words.union(*([word[:length] + "-" for word in words if len(word) >= length] for length in _STEM_LENGTHS))
+    return words
+
+
+def terms_of(word: str) -> list[str]:
+    """The word, and its stems with a hyphen after each."""
+    return [word, *(word[:length] + "-" for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1))]
+
+
+def find_terms(texts: pa.Array, terms: Iterable[str]) -> pa.ListArray:
+    """For each text, the ascending numbers of the given terms, each as often as distinct words have it."""
+    numbers = {term: number for number, term in enumerate(terms)}
+    beginnings = {term[:_SHORTEST_STEM] for term in numbers}
+
+    def find(text: pa.Scalar) -> list[int]:
+        words = [word for word in words_of(text.as_py()) if word[:_SHORTEST_STEM] in beginnings]
+        return sorted(numbers[term] for word in words for term in terms_of(word) if term in numbers)
+
+    return pa.array(map(find, texts), pa.list_(pa.int32()))
 
 
 @dataclass(frozen=True)
@@ -53,9 +70,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            cues = set(self.weights)
-            sums = [sum(self.weights[term] for term in sorted(cues & terms_of(text.as_py()))) for text in texts]
-            return pa.array(sigmoid(self.bias + np.array(sums, np.float64)))
+            rows, numbers = _rows_and_values(find_terms(texts, self.weights))
+            weights = np.fromiter(self.weights.values(), np.float64)
+            return pa.array(sigmoid(self.bias + np.bincount(rows, weights[numbers], len(texts))))
 
         return toxicity(text.cast("binary"))
 
@@ -107,12 +124,16 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_tables(batches, 1024):
-            counts = {True: Counter(), False: Counter()}
-            for text, is_toxic in zip(rows["text"], rows["toxic"].to_pylist()):
-                counts[is_toxic].update(terms_of(text.as_py()))
-            terms = list(counts[True].keys() | counts[False].keys())
-            tallies = [pa.array([count[term] for term in terms], pa.int64()) for count in counts.values()]
-            yield pa.record_batch([pa.array(terms, pa.string()), *tallies], names=["term", "toxic", "other"])
+            for is_toxic in (True, False):
+                words, counts = Counter(), Counter()
+                for text in rows.filter(pc.field("toxic") == is_toxic)["text"]:
+                    words.update(words_of(text.as_py()))
+                for word, count in words.items():
+                    for term in terms_of(word):
+                        counts[term] += count
+                tally = np.fromiter(counts.values(), np.int64)
+                columns = [pa.array(list(counts), pa.string()), tally * is_toxic, tally * (not is_toxic)]
+                yield pa.record_batch(columns, names=["term", "toxic", "other"])
 
     share = sample.selectExpr("avg(int(toxic))").first()[0]
     counted = sample.select("text", "toxic").mapInArrow(count_terms, "term string, toxic bigint, other bigint")
@@ -127,15 +148,15 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
 
 
 def _fit(sample: DataFrame, terms: list[str], prior: float) -> ToxicityModel:
-    numbers = {term: number for number, term in enumerate(terms)}
-
     @F.arrow_udf("array<int>")
     def term_numbers(texts: pa.Array) -> pa.Array:
-        found = (terms_of(text.as_py()) & numbers.keys() for text in texts)
-        return pa.array([sorted(numbers[term] for term in some) for some in found], pa.list_(pa.int32()))
+        return find_terms(texts, terms)
 
-    table = sample.withColumn("text", term_numbers("text")).toArrow().sort_by("digest")
-    rows, columns = (np.asarray(part(table["text"])) for part in (pc.list_parent_indices, pc.list_flatten))
-    examples = Examples(rows, columns, as_numpy(table, "toxic"), as_numpy(table, "unlabelled"))
+    table = sample.withColumn("terms", term_numbers("text")).drop("text").toArrow().sort_by("digest")
+    examples = Examples(*_rows_and_values(table["terms"]), as_numpy(table, "toxic"), as_numpy(table, "unlabelled"))
     weights, bias = fit_weights(examples, len(terms), prior)
     return ToxicityModel({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias)
+
+
+def _rows_and_values(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return np.asarray(pc.list_parent_indices(lists)), np.asarray(pc.list_flatten(lists))
