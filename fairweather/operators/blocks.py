@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -20,6 +20,7 @@ BLOCK = "_block"
 MAX_BLOCKS = 32_768
 
 PROBES_PER_SHARD = 8_192
+MEMBERS_PER_PIECE = 16_384
 
 Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Match = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -44,13 +45,13 @@ def search_blocks(
 ) -> DataFrame:
     """Send each probe to a few blocks of members and return its best matches in each.
 
-    A block that many probes go to is searched by several tasks, each with a copy of the block and a share of the
-    probes.
+    A large block is cut into pieces, and the many probes of a busy one into shards. Each piece meets each shard in a
+    group of its own and gives its own best matches, so the caller ranks what comes back.
 
     Args:
-        members: Rows with their block's number in the column ``BLOCK``.
+        members: Rows with their block's number in the column ``BLOCK``. They are read twice.
         probe_key: Columns that tell probes apart.
-        member_order: Columns by which a block is sorted before ``match`` sees it.
+        member_order: Columns that tell members apart, by which they are sorted before ``match`` sees them.
         route: For a batch of probes, the row numbers and the blocks to send those rows to.
         match: For some probes and a block, the row numbers on either side of each match, and its distance.
         distance: The name of the last column, which follows those of the probe and of the member.
@@ -77,8 +78,14 @@ def search_blocks(
         return pa.table([*columns, pa.array(distances)], names=schema.names)
 
     sent = materialize(probes.mapInArrow(send, StructType([*probe_schema, StructField(BLOCK, LongType())])))
-    shards = F.broadcast(sent.groupBy(BLOCK).agg(*named(_shards=f"ceil(count(*) / {PROBES_PER_SHARD})")))
-    spread = derive_columns(sent.join(shards, BLOCK), _shard=f"pmod(xxhash64({', '.join(probe_key)}), _shards)")
-    copied = derive_columns(members.join(shards, BLOCK), _shard="explode(sequence(0, _shards - 1))")
-    left, right = (side.drop("_shards").groupBy(F.col(BLOCK), F.col("_shard")) for side in (spread, copied))
+    shards = sent.groupBy(BLOCK).agg(*named(_shards=f"ceil(count(*) / {PROBES_PER_SHARD})"))
+    pieces = members.groupBy(BLOCK).agg(*named(_pieces=f"ceil(count(*) / {MEMBERS_PER_PIECE})"))
+    sizes = F.broadcast(shards.join(pieces, BLOCK))
+
+    def grouped(side: DataFrame, key: Sequence[str], dealt: str, copied: str) -> GroupedData:
+        number, each = f"pmod(xxhash64({', '.join(key)}), {dealt}s)", f"explode(sequence(0, {copied}s - 1))"
+        placed = derive_columns(side.join(sizes, BLOCK), **{dealt: number, copied: each}).drop("_shards", "_pieces")
+        return placed.toDF(*placed.columns).groupBy(BLOCK, "_shard", "_piece")
+
+    left, right = grouped(sent, probe_key, "_shard", "_piece"), grouped(members, member_order, "_piece", "_shard")
     return left.cogroup(right).applyInArrow(search, schema)

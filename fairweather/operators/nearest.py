@@ -1,4 +1,4 @@
-"""Nearest-site join for any number of rows, without a shuffle when the sites are few."""
+"""Nearest-site join of any number of rows to a short list of sites, without a shuffle."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -12,12 +12,10 @@ from fairweather.functions.expressions import literal, named
 from fairweather.functions.geo import arc_m, haversine
 from fairweather.operators.arrays import as_numpy, sorted_by
 from fairweather.operators.columns import derive_columns
-from fairweather.operators.joins import join_summary
 from fairweather.operators.sphere import unit_vectors
-from fairweather.operators.tiles import nearest_by_tiles
 
 # What is broadcast has a fixed number of cells, and each lists at most this many sites.
-MAX_BROADCAST_SITES = 500
+MAX_SITES = 2_000
 _SIDE = 32
 _CELLS = _SIDE**2
 
@@ -54,8 +52,8 @@ class _Grid(NamedTuple):
 class NearestSites:
     """Sites that are ready to be joined to any number of tables or batches.
 
-    A short list of sites is broadcast as a fine grid around them and a coarse one over the globe, whose cells name the
-    few sites worth measuring. A longer list is searched tile by tile, once for each distinct position.
+    They are broadcast as a fine grid around them and a coarse one over the globe, whose cells name the few sites worth
+    measuring. Distances are compared unrounded. More than ``MAX_SITES`` are refused: use ``nearest_by_tiles``.
 
     Args:
         sites: Rows with ``site_lat`` and ``site_lon``. Their other columns are named unlike the points'.
@@ -63,31 +61,23 @@ class NearestSites:
         count: How many sites, and so rows, each point gets.
     """
 
-    def __init__(
-        self, sites: DataFrame, order: Sequence[str], count: int = 1, max_broadcast: int = MAX_BROADCAST_SITES
-    ) -> None:
-        self.sites = sites.where("site_lat IS NOT NULL AND site_lon IS NOT NULL")
-        self.order = order
+    def __init__(self, sites: DataFrame, order: Sequence[str], count: int = 1) -> None:
+        listed = sites.where("site_lat IS NOT NULL AND site_lon IS NOT NULL").limit(MAX_SITES + 1).toArrow()
+        if len(listed) > MAX_SITES:
+            raise ValueError(f"More than {MAX_SITES} sites are too many to broadcast")
         self.count = count
-        self._cells = None
-        first_sites = self.sites.limit(max_broadcast + 1).toArrow()
-        if len(first_sites) <= max_broadcast:
-            around_sites = _Grid(*_bulk(as_numpy(first_sites, "site_lat")), *_bulk(as_numpy(first_sites, "site_lon")))
-            self._grids = [around_sites, _Grid(-90, 90, -180, 180)]
-            candidates = _candidates_by_cell(sorted_by(first_sites, order), self._grids, count)
-            self._cells = sites.sparkSession.createDataFrame(candidates)
-            self.sites = sites.sparkSession.createDataFrame(first_sites)
+        self.sites = sites.sparkSession.createDataFrame(listed)
+        around_sites = _Grid(*_bulk(as_numpy(listed, "site_lat")), *_bulk(as_numpy(listed, "site_lon")))
+        self._grids = [around_sites, _Grid(-90, 90, -180, 180)]
+        candidates = _candidates_by_cell(sorted_by(listed, order), self._grids, count)
+        self._cells = sites.sparkSession.createDataFrame(candidates)
 
     def join(self, points: DataFrame, position: tuple[str, str] = ("lat", "lon"), how: str = "left") -> DataFrame:
         """Append the columns of each point's nearest sites, however far, with ``distance_m`` and ``site_rank``.
 
         A point that has no numeric ``position`` or finds no site is kept if ``how`` is ``left``, not if ``inner``.
         """
-        if self._cells is not None:
-            return self._choose(self._with_candidates(points, position, how), position)
-        positions = points.select(*named(lat=position[0], lon=position[1])).dropna().distinct()
-        found = nearest_by_tiles(positions, self.sites, ["lat", "lon"], self.order, self.count, decimals=6)
-        return join_summary(points, found.toDF(*position, *found.columns[2:]), position, how)
+        return self._choose(self._with_candidates(points, position, how), position)
 
     def _with_candidates(self, points: DataFrame, position: tuple[str, str], how: str) -> DataFrame:
         in_grids = [f"{grid.cell(*position)} + {number * _CELLS}" for number, grid in enumerate(self._grids)]

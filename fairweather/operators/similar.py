@@ -35,7 +35,7 @@ def nearest_vectors(df: DataFrame, key: str, vector: str, count: int, block_rows
     def blocks_to_visit(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return np.arange(len(batch)).repeat(visits), _nearest_pivots(as_matrix(batch, "_vector"), pivots.value, visits)
 
-    members = append_computed(eligible, home_block, f"{BLOCK} bigint")
+    members = materialize(append_computed(eligible, home_block, f"{BLOCK} bigint"))
     match = partial(_nearest_in_block, count=count + 1)
     found = search_blocks(
         rows, members, [key], ["peer"], blocks_to_visit, match, distance="distance", omit=["_vector", "_peer_vector"]

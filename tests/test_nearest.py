@@ -7,7 +7,7 @@ from fairweather import CORRECTED, ORIGINAL
 from fairweather.functions.geo import EARTH_RADIUS_M
 from fairweather.operators import blocks
 from fairweather.operators.components import connected_components
-from fairweather.operators.nearest import NearestSites
+from fairweather.operators.nearest import MAX_SITES, NearestSites
 from fairweather.operators.proximity import group_by_proximity
 from fairweather.operators.similar import nearest_vectors
 from fairweather.operators.tiles import nearest_by_tiles
@@ -66,6 +66,7 @@ def assert_ranking(found, metres, count):
 @pytest.mark.parametrize("count", [1, 5])
 def test_tiles_find_the_true_nearest(spark, monkeypatch, count):
     monkeypatch.setattr(blocks, "PROBES_PER_SHARD", 100)
+    monkeypatch.setattr(blocks, "MEMBERS_PER_PIECE", 15)
     points, sites = uneven_positions(1, 900), uneven_positions(2, 1800)
     found = nearest_by_tiles(
         numbered(spark, POINTS, *points.T), numbered(spark, SITES, *sites.T), ["point"], ["site"], count, tile_sites=40
@@ -89,24 +90,35 @@ def test_tiles_keep_to_the_group_even_if_it_has_too_few_sites(spark):
     assert_ranking(found, np.where(point_groups[:, None] == site_groups, metres_between(points, sites), np.inf), 3)
 
 
-@pytest.mark.parametrize(("count", "max_broadcast"), [(1, 500), (3, 500), (2, 10)])
-def test_grid_and_its_fallback_find_the_true_nearest(spark, count, max_broadcast):
+@pytest.mark.parametrize("count", [1, 3])
+def test_the_grid_finds_the_true_nearest(spark, count):
     rng = np.random.default_rng(6)
     sites = np.vstack([rng.uniform([42, -4], [51, 8], (97, 2)), [[15, -60], [45, 2], [45, 2]]])
     points = np.vstack([uneven_positions(7, 300), rng.uniform([38, -9], [55, 13], (5000, 2)), [[-99.9, -999.9]]])
-    nearest = NearestSites(numbered(spark, SITES, *sites.T), ["site"], count, max_broadcast)
+    nearest = NearestSites(numbered(spark, SITES, *sites.T), ["site"], count)
     assert_ranking(nearest.join(numbered(spark, POINTS, *points.T)), metres_between(points, sites), count)
 
 
-@pytest.mark.parametrize("max_broadcast", [500, 0])
-def test_the_first_site_wins_a_tie_and_points_without_position_are_optional(spark, max_broadcast):
+def test_the_first_site_wins_a_tie_and_points_without_position_are_optional(spark):
     sites = frame(spark, SITES, [(2, 0, -1), (1, 0, 1), (0, None, 0)])
     points = frame(spark, POINTS, [(1, 0, 0), (1, 0, 0), (2, None, 0)])
-    nearest = NearestSites(sites, ["site"], max_broadcast=max_broadcast)
+    nearest = NearestSites(sites, ["site"])
     assert_rows(nearest.join(points).select("point", "site"), [(1, 1), (1, 1), (2, None)])
     assert_rows(nearest.join(points, how="inner").select("point", "site"), [(1, 1), (1, 1)])
 
 
+@pytest.mark.parametrize("others", [0, 598])
+def test_a_near_tie_has_the_same_winner_among_any_number_of_sites(spark, others):
+    # In doubles, 2.3 - 2.2 is a little less than 2.2 - 2.1.
+    sites = frame(spark, SITES, [(1, 45, 2.1), (2, 45, 2.3), *((3 + n, 48, n / 100) for n in range(others))])
+    assert NearestSites(sites, ["site"]).join(frame(spark, POINTS, [(1, 45, 2.2)])).first().site == 2
+
+
+def test_too_many_sites_to_broadcast_are_refused(spark):
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        NearestSites(frame(spark, SITES, [(n, 0, 0) for n in range(MAX_SITES + 1)]), ["site"])
+
+
 def test_few_sites_need_no_shuffle(spark):
     nearest = NearestSites(frame(spark, SITES, [(1, 0, 1)]), ["site"])
     tagged = nearest.join(spark.range(9).selectExpr("id / 2 AS lat", "0D AS lon"))
@@ -165,3 +177,15 @@ def test_nearest_vectors_are_nearly_all_true_and_exactly_measured(spark):
     np.testing.assert_allclose(distances, np.linalg.norm(vectors[ids] - vectors[peers], axis=2))
     assert (distances <= fifth_nearest + 1e-12)[:2000].mean() > 0.95
     assert peers[2999].tolist() == [2000, 2001, 2002, 2003, 2004]
+
+
+def test_nearest_vectors_when_most_share_nearly_one_profile_and_few_blocks_are_visited(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MEMBERS_PER_PIECE", 100)
+    rng = np.random.default_rng(12)
+    vectors = np.vstack([rng.normal(1 / 12, 1e-5, (5000, 12)), rng.dirichlet(np.ones(12), 1000)])
+    vectors /= vectors.sum(axis=1, keepdims=True)
+    # That makes 50 blocks, of which each vector visits 11.
+    found = nearest_vectors(numbered(spark, "id int, v array<double>", vectors), "id", "v", 5, block_rows=120)
+    distances = np.reshape([row[-1] for row in sorted(rows_of(found))], (6000, 5))
+    fifth_nearest = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[[5]] for vector in vectors[::5]])
+    assert (distances[::5] <= fifth_nearest * (1 + 1e-9)).mean() >= 0.9
