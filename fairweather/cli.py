@@ -9,12 +9,13 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from fairweather.jobs import merges, publish, refresh
-from fairweather.jobs.ingest import load_tables
+from fairweather.jobs.ingest import account_for_load, load_tables
 from fairweather.jobs.runner import run_jobs
-from fairweather.models import homogenise, nights, offsets, rain, seasonal, surface, zones
+from fairweather.models import effects, homogenise, nights, offsets, rain, seasonal, surface, zones
 from fairweather.plans import climate, daily, delivery, hotels, monthly, places, quality, series, stations, tourism
-from fairweather.rules import CORRECTED, ORIGINAL, Rules
+from fairweather.rules import CORRECTED, ORIGINAL
 from fairweather.session import build_session
+from fairweather.sources.csv_files import MAX_RECORD_LINES
 from fairweather.sources.tables import stream_table
 from fairweather.streaming.hotels import HotelNightsStream
 from fairweather.streaming.outages import OutageStream
@@ -70,6 +71,7 @@ QUERIES = _by_name(
     hotels.nights_year_over_year,
     hotels.nights_like_for_like,
     hotels.nights_yearly_ranking,
+    hotels.hotel_nights_vintages,
     tourism.department_weather_tourism,
     tourism.corrected_weather_tourism,
     tourism.department_name_matches,
@@ -78,6 +80,7 @@ QUERIES = _by_name(
     tourism.weather_nights_correlation,
     tourism.weather_nights_lag_response,
     tourism.nights_by_temperature_band,
+    effects.weather_effect_on_nights,
     offsets.station_temperature_offsets,
     zones.station_climate_zones,
     homogenise.homogenise_station_temperatures,
@@ -97,6 +100,7 @@ PUBLISHERS = _by_name(
     publish.convert_commune_coords,
     publish.read_weather_files,
     publish.series_revision_history,
+    publish.series_catalog_repair,
     merges.daily_weather_upsert,
     merges.series_revision_merge,
     refresh.monthly_weather_refresh,
@@ -112,19 +116,18 @@ STREAMS = {
 }
 
 
-def _rules(args: argparse.Namespace, base: Rules = ORIGINAL) -> Rules:
-    return replace(base, first_year=args.first_year, last_year=args.last_year)
-
-
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the five jobs from the source files to their CSV outputs."""
-    rules = replace(_rules(args, CORRECTED if args.corrected else ORIGINAL), country=args.country)
-    run_jobs(spark, args.input_root, args.output_root, rules, args.resume, args.split_files)
+    scope = {"first_year": args.first_year, "last_year": args.last_year, "country": args.country}
+    rules = replace(CORRECTED if args.corrected else ORIGINAL, **scope)
+    reading = {"max_lines": args.max_lines, "quarantine": args.quarantine}
+    run_jobs(spark, args.input_root, args.output_root, rules, args.resume, **reading)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the source files as Parquet tables."""
-    load_tables(spark, args.input_root, args.data_dir, _rules(args), args.delivery)
+    """Load the source files as Parquet tables, and show how many records arrived and how many lines were damaged."""
+    load_tables(spark, args.input_root, args.data_dir, args.years, args.delivery, max_lines=args.max_lines)
+    account_for_load(spark, args.data_dir).select("source", "loaded", "quarantined").distinct().show()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +146,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored result current with the Parquet files that arrive in a folder."""
-    job = STREAMS[args.name].from_tables(spark, args.data_dir, args.out_dir)
+    job = STREAMS[args.name].from_tables(spark, args.data_dir, args.out_dir, args.buckets)
     arrivals = stream_table(spark, args.inbox, job.follows, args.files_per_batch)
     if args.every:
         job.start(arrivals, processingTime=args.every).awaitTermination()
@@ -173,18 +176,21 @@ def _parser() -> argparse.ArgumentParser:
 
     running, loading = add(run, "input_root", "output_root"), add(load, "input_root", "data_dir")
     for sub in (running, loading):
-        sub.add_argument("--first-year", type=int, default=ORIGINAL.first_year)
-        sub.add_argument("--last-year", type=int, default=ORIGINAL.last_year)
+        sub.add_argument("--max-lines", type=int, default=MAX_RECORD_LINES, help="the most lines of one record")
+    running.add_argument("--first-year", type=int, default=ORIGINAL.first_year)
+    running.add_argument("--last-year", type=int, default=ORIGINAL.last_year)
     running.add_argument("--country", default=ORIGINAL.country)
     running.add_argument("--corrected", action="store_true", help="use the corrected rules instead of the original")
-    running.add_argument("--resume", action="store_true", help="keep finished outputs and replace the others")
-    running.add_argument("--split-files", action="store_true", help="promise that no field holds a line break")
+    running.add_argument("--resume", action="store_true", help="keep current outputs, replace partial or stale ones")
+    running.add_argument("--quarantine", help="a folder for damaged lines, which otherwise fail their job")
+    loading.add_argument("--years", type=int, nargs="+", help="the year folders to load, if not all")
     loading.add_argument("--delivery", help="year folders of a later delivery, to be loaded as weather_lines")
     add(query, "data_dir", choices=QUERIES).add_argument("--out", help="a new folder for the result")
     add(build, "data_dir", "out_dir", choices=PUBLISHERS)
     streaming = add(stream, "data_dir", "inbox", "out_dir", choices=STREAMS)
     streaming.add_argument("--every", help="keep running, with a batch every so often, such as '5 minutes'")
     streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--buckets", type=int, default=refresh.BUCKETS, help="slices per month of a new store")
     return parser
 
 

@@ -1,6 +1,8 @@
 """Area labels and CSV lines."""
 
+import unicodedata
 from collections.abc import Sequence
+from functools import cache
 
 from fairweather.functions.expressions import literal, one_of
 
@@ -18,6 +20,20 @@ def area_name(label: str, lettered_codes: Sequence[str] = ()) -> str:
     return f"CASE WHEN {whole_number} OR {one_of(code, lettered_codes)} THEN {name} ELSE '' END"
 
 
+@cache
+def _accented_letters() -> dict[str, str]:
+    """The characters whose canonical decomposition is an ASCII letter and marks, each with that letter."""
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0x80, 0x3000))}
+    return {letter: base for letter, base in bases.items() if base.isascii() and base.isalpha()}
+
+
+def plain_words(text: str) -> str:
+    """The runs of ASCII letters and digits in a text, in lower case, once accents are taken off."""
+    accented, plain = (literal("".join(letters)) for letters in zip(*_accented_letters().items()))
+    unmarked = rf"regexp_replace(translate({text}, {accented}, {plain}), r'\p{{M}}', '')"
+    return f"regexp_extract_all(lower({unmarked}), '[a-z0-9]+', 0)"
+
+
 def joined(first: str, second: str, separator: str = "-") -> str:
     """Two pieces of text as they are, null if either is. Makes area labels and period keys."""
     return f"concat({first}, {literal(separator)}, {second})"

@@ -1,7 +1,7 @@
 """The five jobs from CSV to CSV.
 
 An input is a file, a folder of files or the output of another job. A target is a path or an ``Output``; each job
-returns the folder that holds its new file. Columns that a job does not name are kept, except where it aggregates.
+returns the folder that holds its file. Columns that a job does not name are kept, except where it aggregates.
 ``options`` are those of ``read_csv``, for the job's source files.
 """
 
@@ -18,15 +18,7 @@ from fairweather.plans.stations import tag_stations
 from fairweather.plans.tourism import add_nights
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources import headers
-from fairweather.sources.csv_files import (
-    read_csv,
-    read_in_order,
-    read_year_range,
-    skip_subheader,
-    write_csv,
-    write_quoted_csv,
-)
-from fairweather.sources.filesystem import FileSystem
+from fairweather.sources.csv_files import read_csv, read_written_csv, read_year_range, write_csv, write_quoted_csv
 from fairweather.sources.headers import from_headers, to_headers
 from fairweather.sources.outputs import Output
 
@@ -35,23 +27,19 @@ Target = str | Output
 # The raw list of centres has its positions in the fourth field, whatever the header calls it.
 DMS_FIELD = 3
 
-# The tagged station list is the one output that grows with its input. Beyond this size it is written in parts.
-MAX_SINGLE_FILE_BYTES = 256 * 2**20
-
 
 def _as_output(spark: SparkSession, target: Target, replace: bool = False) -> Output:
     return target if isinstance(target, Output) else Output(spark, target, replace=replace)
 
 
-def write_output(df: DataFrame, file_headers: dict[str, str], target: Target, single_file: bool = True) -> str:
-    """Publish a result as comma CSV under the file's headers."""
-    output = _as_output(df.sparkSession, target)
-    return output.publish(lambda path: write_csv(to_headers(df, file_headers), path, single_file=single_file))
+def write_output(df: DataFrame, file_headers: dict[str, str], target: Target) -> str:
+    """Publish a result as one comma CSV file under the file's headers."""
+    return _as_output(df.sparkSession, target).publish(lambda path: write_csv(to_headers(df, file_headers), path))
 
 
 def read_output(spark: SparkSession, path: str, file_headers: dict[str, str], keep_empty: bool = True) -> DataFrame:
     """A job's output as text, under the library's column names."""
-    return from_headers(read_csv(spark, Output(spark, path).path, keep_empty=keep_empty), file_headers, path)
+    return from_headers(read_written_csv(spark, Output(spark, path).path, keep_empty), file_headers, path)
 
 
 def _as_doubles(output: DataFrame, columns: list[str]) -> DataFrame:
@@ -67,35 +55,49 @@ def with_numbers(output: DataFrame) -> DataFrame:
 
 def _read_departments(spark: SparkSession, path: str, rules: Rules) -> Departments:
     """From the output of ``format_centroids``, whose order breaks ties."""
-    centres = read_in_order(spark, Output(spark, path).path, "record_no", keep_empty=True)
-    return Departments(_as_doubles(from_headers(centres, headers.CENTRES, path), ["lat", "lon"]), rules)
+    centres = derive_columns(read_output(spark, path, headers.CENTRES), record_no="monotonically_increasing_id()")
+    return Departments(_as_doubles(centres, ["lat", "lon"]), rules)
 
 
-def format_centroids(spark: SparkSession, raw_centres: str, target: Target, rules: Rules = ORIGINAL) -> str:
+def format_centroids(
+    spark: SparkSession, raw_centres: str, target: Target, rules: Rules = ORIGINAL, **options: object
+) -> str:
     """Convert the semicolon file of department centres to decimal ``Lat`` and ``Long``. Replaces an earlier output."""
-    records = read_in_order(spark, raw_centres, "_record", sep=";", keep_empty=True)
+    records = read_csv(spark, raw_centres, ";", keep_empty=True, skip=1, extra={"_record": "order"}, **options)
     fields = require_columns(records, headers.RAW_CENTRES.values(), raw_centres).columns[:-1]
     if len(fields) <= DMS_FIELD:
         raise ValueError(f"{raw_centres} lacks required columns: the position in field {DMS_FIELD + 1}")
     names = (headers.CENTRES["lat"], headers.CENTRES["lon"])
-    centres = convert_dms(skip_subheader(records, "_record"), fields[DMS_FIELD], rules.west_letters, names)
+    centres = convert_dms(records, fields[DMS_FIELD], rules.west_letters, names)
     return _as_output(spark, target, replace=True).publish(
         lambda path: write_quoted_csv(drop_column_at(centres, DMS_FIELD), path, order="_record")
     )
 
 
 def assign_stations(
-    spark: SparkSession, stations: str, centres: str, target: Target, rules: Rules = ORIGINAL, **options: str | bool
+    spark: SparkSession,
+    stations: str,
+    centres: str,
+    target: Target,
+    rules: Rules = ORIGINAL,
+    single_file: bool = True,
+    **options: object,
 ) -> str:
-    """Add ``departement`` and ``depNum`` to the country's rows of the station list. Fails if the target exists."""
+    """Add ``departement`` and ``depNum`` to the country's rows of the station list. Fails if the target exists.
+
+    This is the one output that grows with its input. Without ``single_file`` each task writes a part of it.
+    """
     listed = from_headers(read_csv(spark, stations, **{"keep_empty": True} | options), headers.STATIONS, stations)
     tagged = tag_stations(listed, _read_departments(spark, centres, rules), rules)
-    small = FileSystem(spark, stations).size(stations) <= MAX_SINGLE_FILE_BYTES
-    return write_output(tagged, headers.TAGGED_STATIONS, target, single_file=small)
+    if single_file:
+        return write_output(tagged, headers.TAGGED_STATIONS, target)
+    folder = _as_output(spark, target).folder
+    write_csv(to_headers(tagged, headers.TAGGED_STATIONS), folder, single_file=False)
+    return folder
 
 
 def monthly_weather(
-    spark: SparkSession, root: str, centres: str, target: Target, rules: Rules = ORIGINAL, **options: str | bool
+    spark: SparkSession, root: str, centres: str, target: Target, rules: Rules = ORIGINAL, **options: object
 ) -> str:
     """Reduce the daily files in ``<root>/<year>/`` to department months. Fails if the target exists."""
     reports = from_headers(read_year_range(spark, root, rules.years, **options), headers.DAILY_WEATHER, root)
@@ -104,7 +106,7 @@ def monthly_weather(
 
 
 def hotel_nights(
-    spark: SparkSession, catalog: str, values: str, target: Target, rules: Rules = ORIGINAL, **options: str | bool
+    spark: SparkSession, catalog: str, values: str, target: Target, rules: Rules = ORIGINAL, **options: object
 ) -> str:
     """Add up the semicolon files of series to nights per department and residence. Fails if the target exists."""
     labels = from_headers(read_csv(spark, catalog, ";", **options), headers.SERIES_CATALOG, catalog)

@@ -1,45 +1,108 @@
 """Loading the source files as the Parquet tables that the analyses read."""
 
+import re
+from collections.abc import Iterable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.functions.expressions import named
+from fairweather.functions.expressions import column_list, literal, named, quoted
+from fairweather.jobs.concurrency import together
 from fairweather.jobs.files import DMS_FIELD
 from fairweather.jobs.runner import CATALOG_FILE, CENTRES_FILE, STATIONS_FILE, VALUES_FILE
-from fairweather.rules import ORIGINAL, Rules
+from fairweather.operators.columns import derive_columns
+from fairweather.operators.joins import join_summary
 from fairweather.sources import headers
-from fairweather.sources.csv_files import read_csv, read_in_order, read_lines, read_year_range
+from fairweather.sources.csv_files import MAX_RECORD_LINES, read_csv, read_lines, read_year_range
+from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.headers import from_headers
 
+GROWING_TABLES = ("weather_stations", "daily_weather", "series_catalog", "series_values")
+SOURCE_TABLES = ("department_coords", *GROWING_TABLES)
+
+# A report counts as received when its file was last written.
+_RECEIPT = {
+    "report_id": "order",
+    "folder_year": "int(split_part(file, '/', -2))",
+    "received_at": "CAST(modified AS TIMESTAMP_NTZ)",
+}
+
+
+def source_table(
+    spark: SparkSession, input_root: str, table: str, years: Iterable[int] | None = None, **options: str | int
+) -> DataFrame:
+    """One of the ``SOURCE_TABLES`` from its files, by default of all years. ``options`` are those of ``read_csv``."""
+
+    def read(name: str, sep: str, file_headers: dict[str, str], **extra: str) -> DataFrame:
+        return from_headers(read_csv(spark, f"{input_root}/{name}", sep, extra=extra, **options), file_headers, name)
 
-def source_tables(spark: SparkSession, input_root: str, rules: Rules = ORIGINAL) -> dict[str, DataFrame]:
-    """The inputs of the five jobs as tables. A report counts as received when its file was last written."""
-    centres = read_in_order(spark, f"{input_root}/{CENTRES_FILE}", "record_no", ";")
-    centres = centres.withColumnRenamed(centres.columns[DMS_FIELD], "dms")
-    stations = read_in_order(spark, f"{input_root}/{STATIONS_FILE}", "entry_id")
-    reports = read_year_range(spark, input_root, rules.years).select(
-        "*",
-        *named(
-            report_id="monotonically_increasing_id()",
-            folder_year="int(split_part(_metadata.file_path, '/', -2))",
-            received_at="CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)",
-        ),
-    )
-    catalog, values = (read_csv(spark, f"{input_root}/{name}", ";") for name in (CATALOG_FILE, VALUES_FILE))
-    return {
-        "department_coords": from_headers(centres, headers.RAW_CENTRES, CENTRES_FILE),
-        "weather_stations": from_headers(stations, headers.STATIONS, STATIONS_FILE),
-        "daily_weather": from_headers(reports, headers.DAILY_WEATHER, input_root),
-        "series_catalog": from_headers(catalog, headers.SERIES_CATALOG, CATALOG_FILE),
-        "series_values": from_headers(values, headers.SERIES_VALUES, VALUES_FILE),
-    }
+    match table:
+        case "department_coords":
+            centres = read(CENTRES_FILE, ";", headers.RAW_CENTRES, record_no="order")
+            return centres.withColumnRenamed(centres.columns[DMS_FIELD], "dms")
+        case "weather_stations":
+            return read(STATIONS_FILE, ",", headers.STATIONS, entry_id="order")
+        case "series_catalog":
+            return read(CATALOG_FILE, ";", headers.SERIES_CATALOG).withColumnsRenamed(headers.SERIES_NOTES)
+        case "series_values":
+            return read(VALUES_FILE, ";", headers.SERIES_VALUES).withColumnsRenamed(headers.SERIES_NOTES)
+    present = [int(name) for name in FileSystem(spark, input_root).names(input_root) if re.fullmatch(r"\d{4}", name)]
+    reports = read_year_range(spark, input_root, years or present, extra=_RECEIPT, **options)
+    lowered = reports.toDF(*map(str.lower, reports.columns))
+    return _with_shared_ids(from_headers(lowered, headers.DAILY_WEATHER, input_root))
+
+
+def _with_shared_ids(reports: DataFrame) -> DataFrame:
+    """Give the copies of a report one id, that of the last, so that they can be told from corrections."""
+    content = column_list(name for name in reports.columns if name != "report_id")
+    digested, same = derive_columns(reports, _digest=f"md5(to_json(struct({content})))"), ["_digest"]
+    ids = digested.groupBy(*same).agg(*named(report_id="max(report_id)"))
+    return join_summary(digested.drop("report_id"), ids, same).drop("_digest")
 
 
 def load_tables(
-    spark: SparkSession, input_root: str, data_dir: str, rules: Rules = ORIGINAL, delivery_root: str | None = None
+    spark: SparkSession,
+    input_root: str,
+    data_dir: str,
+    years: Iterable[int] | None = None,
+    delivery_root: str | None = None,
+    tables: Iterable[str] = SOURCE_TABLES,
+    max_lines: int = MAX_RECORD_LINES,
 ) -> None:
-    """Write the tables, and the lines of a later delivery if there is one, to ``data_dir``. None may exist yet."""
-    tables = source_tables(spark, input_root, rules)
+    """Write the tables, and the lines of a later delivery if there is one, to ``data_dir``. None may exist yet.
+
+    Damaged lines go to ``<data_dir>/quarantine/<table>``, and cost no other record.
+    """
+
+    def load(table: str) -> None:
+        options = {"quarantine": _quarantine(data_dir, table), "max_lines": max_lines}
+        source_table(spark, input_root, table, years, **options).write.parquet(f"{data_dir}/{table}.parquet")
+
+    together(spark, *(partial(load, table) for table in tables))
     if delivery_root:
-        tables["weather_lines"] = read_lines(spark, delivery_root)
-    for name, table in tables.items():
-        table.write.parquet(f"{data_dir}/{name}.parquet")
+        read_lines(spark, delivery_root).write.parquet(f"{data_dir}/weather_lines.parquet")
+
+
+def account_for_load(spark: SparkSession, data_dir: str, tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
+    """What arrived, as read back: a row per ``source`` and text ``field``.
+
+    ``loaded`` and ``quarantined`` count the source's records and damaged lines, ``filled`` and ``characters`` the
+    field's values and their length.
+    """
+
+    def account(table: str) -> DataFrame:
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+        fields = {literal(name): quoted(name) for name, kind in rows.dtypes if kind == "string"}
+        quarantined = spark.read.parquet(_quarantine(data_dir, table)).count()
+        counts = (f"struct({name}, count({text}), coalesce(sum(length({text})), 0))" for name, text in fields.items())
+        totals = rows.agg(*named(loaded="count(*)", fields=f"array({', '.join(counts)})"))
+        per_field = totals.selectExpr("loaded", "inline(fields) AS (field, filled, characters)")
+        return per_field.selectExpr(
+            f"'{table}' AS source", "field", "loaded", f"{quarantined}L AS quarantined", "filled", "characters"
+        )
+
+    return reduce(DataFrame.union, map(account, tables))
+
+
+def _quarantine(data_dir: str, table: str) -> str:
+    return f"{data_dir}/quarantine/{table}"

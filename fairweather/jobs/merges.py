@@ -13,7 +13,7 @@ from fairweather.plans import delivery, series
 from fairweather.plans.daily import DAY_VALUES, STATION_DAY, clean_days, invalid_reports
 from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.scratch import materialized, scratch_folder
-from fairweather.sources.stored_table import StoredTable, slices_in, yearly_table
+from fairweather.sources.stored_table import StoredTable, slices_in
 from fairweather.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ class DailyWeatherStore:
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = CORRECTED) -> None:
         self.spark = spark
         self.rules = rules
-        self.days = yearly_table(spark, f"{folder}/days")
+        self.days = StoredTable(spark, f"{folder}/days", "year")
         self.rejected_lines = StoredTable(spark, f"{folder}/quarantine/lines", "table_version")
         self.invalid_changes = StoredTable(spark, f"{folder}/quarantine/changes", "table_version")
 
@@ -72,7 +72,7 @@ class FigureStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.figures = yearly_table(spark, f"{folder}/figures")
+        self.figures = StoredTable(spark, f"{folder}/figures", "year")
         self.invalid_revisions = StoredTable(spark, f"{folder}/quarantine/revisions", "table_version")
 
     def build(self, values: DataFrame) -> None:

@@ -2,6 +2,9 @@
 
 Each writes below ``out_dir``, in a folder named like the job, and returns the result as read back. What it sets aside
 goes to ``<out_dir>/quarantine/<job>``. Without ``out_dir`` the files last only as long as the application.
+
+The results are plain Parquet or CSV. A rerun replaces the years that it covers in a table per department and month.
+Tables that grow with the data need a new folder.
 """
 
 from collections.abc import Callable
@@ -14,31 +17,31 @@ from fairweather.jobs.concurrency import together
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.coordinates import validate_dms
 from fairweather.plans import delivery
+from fairweather.plans.catalog import repair_catalog
 from fairweather.plans.daily import DAY_VALUES, STATION_DAY, clean_days, invalid_reports, read_clean_months
 from fairweather.plans.hotels import department_hotel_nights, read_clean_nights
 from fairweather.plans.monthly import department_monthly_weather
+from fairweather.plans.places import department_centres
 from fairweather.plans.series import revision_history
 from fairweather.plans.tourism import read_clean_tourism
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
 from fairweather.sources import headers
-from fairweather.sources.csv_files import read_quoted_csv, write_quoted_csv
-from fairweather.sources.outputs import Output
+from fairweather.sources.csv_files import read_quoted_csv, write_csv, write_quoted_csv
+from fairweather.sources.outputs import replace_years
 from fairweather.sources.scratch import scratch_folder
-from fairweather.sources.stored_table import StoredTable, yearly_table
 from fairweather.sources.tables import read_table
 
 
-def _publish_years(df: DataFrame, path: str, rules: Rules, year: str = year_of_month("ref_month")) -> DataFrame:
-    """Replace the years of the rules in a table divided by year. Other years stay as they are."""
-    table = yearly_table(df.sparkSession, path)
-    table.replace(derive_columns(df, year=year), rules.years)
-    return table.read(rules.years).drop("year")
+def _publish_years(df: DataFrame, path: str, rules: Rules) -> DataFrame:
+    dated = derive_columns(df, year=year_of_month("ref_month"))
+    replace_years(dated, path, rules.years)
+    table = df.sparkSession.read.schema(dated.schema).parquet(path)
+    return table.where(f"year BETWEEN {rules.first_year} AND {rules.last_year}").drop("year")
 
 
-def _publish(df: DataFrame, path: str) -> DataFrame:
-    table = StoredTable(df.sparkSession, path)
-    table.replace(df)
-    return table.read()
+def _publish(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def daily_weather_clean(
@@ -47,10 +50,10 @@ def daily_weather_clean(
     """One validated and typed row per station and day. Reports without a station or a usable date are set aside."""
     out_dir = out_dir or scratch_folder(spark)
     reports = read_table(spark, data_dir, "daily_weather")
-    days = clean_days(reports, rules).select(*STATION_DAY, *DAY_VALUES, "report_id")
+    days = clean_days(reports, rules).selectExpr(*STATION_DAY, *DAY_VALUES, "report_id", "year(obs_date) AS year")
     published, _ = together(
         spark,
-        lambda: _publish_years(days, f"{out_dir}/daily_weather_clean", rules, year="year(obs_date)"),
+        lambda: _publish(days, f"{out_dir}/daily_weather_clean", partition_by="year").drop("year"),
         lambda: _publish(invalid_reports(reports, rules), f"{out_dir}/quarantine/daily_weather_clean"),
     )
     return published
@@ -103,8 +106,8 @@ def convert_commune_coords(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or scratch_folder(spark)
     communes = validate_dms(read_table(spark, data_dir, "commune_coords"), "dms")
     valid = communes.where("status = 'ok'").drop("dms")
-    output = Output(spark, f"{out_dir}/convert_commune_coords", replace=True)
-    exported = read_quoted_csv(spark, output.publish(lambda path: write_quoted_csv(valid, path)), valid.schema)
+    write_quoted_csv(valid, f"{out_dir}/convert_commune_coords")
+    exported = read_quoted_csv(spark, f"{out_dir}/convert_commune_coords", valid.schema)
     rejected = _publish(communes.where("status <> 'ok'"), f"{out_dir}/quarantine/convert_commune_coords")
     return exported.unionByName(rejected.drop("dms"))
 
@@ -128,3 +131,20 @@ def series_revision_history(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir = out_dir or scratch_folder(spark)
     history = revision_history(read_table(spark, data_dir, "series_revisions"))
     return _publish(history, f"{out_dir}/series_revision_history")
+
+
+def series_catalog_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalog with misspelt labels mended and repeats merged. Rows without an id are set aside.
+
+    It is written as a table that can stand in for ``series_catalog``, and beside that as the semicolon files that the
+    ``hotel_nights`` job reads.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    catalog = read_table(spark, data_dir, "series_catalog")
+    unnamed = derive_columns(catalog.where("coalesce(idbank, '') = ''"), reason="'no_id'")
+    _publish(unnamed, f"{out_dir}/quarantine/series_catalog_repair")
+    centres = department_centres(spark, data_dir)
+    repaired = _publish(repair_catalog(catalog, centres), f"{out_dir}/series_catalog_repair")
+    as_source = headers.to_headers(repaired, headers.SERIES_CATALOG)
+    write_csv(as_source, f"{out_dir}/series_catalog_repair.csv", ";", single_file=False)
+    return repaired

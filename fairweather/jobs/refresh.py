@@ -1,123 +1,169 @@
 """Keeping clean monthly weather up to date without reading again what has been taken in."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.dates import month_of
-from fairweather.measures import MEASURE_NAMES
-from fairweather.operators.aggregate import top_per_key
+from fairweather.functions.expressions import named, one_of
+from fairweather.measures import MEASURE_NAMES, MONTHLY_SUMMARY
+from fairweather.operators.aggregate import combine_subtotals, subtotals_by_spec, top_per_key
 from fairweather.operators.columns import derive_columns
-from fairweather.plans.daily import (
-    DAY_VALUES,
-    LAST_RECEIVED,
-    STATION_DAY,
-    area_months,
-    clean_days,
-    department_station_months,
-    valid_reports,
-)
+from fairweather.plans.daily import DAY_VALUES, LAST_RECEIVED, STATION_DAY, clean_days, department_station_months
 from fairweather.plans.places import Departments, read_departments
 from fairweather.plans.tourism import DEPARTMENT_PERIOD
 from fairweather.rules import CORRECTED, Rules
+from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.scratch import materialized, scratch_folder
-from fairweather.sources.stored_table import Step, StoredTable, slices_in
+from fairweather.sources.stored_table import StoredTable, month_and_bucket, slices_in
 from fairweather.sources.tables import read_table
 
 FIRST_BUILD_UNTIL = datetime(2019, 1, 1)
 
+# Into how many slices a store divides each month. For a large archive, choose enough for a few hundred megabytes each.
+BUCKETS = 2
+
+_DEPARTMENT_MONTH = ["departement", "depnum", "ref_month"]
+
+
+def settle_buckets(spark: SparkSession, folder: str, buckets: int) -> int:
+    """The number of buckets that the store in a folder was begun with, which is the given one for a new store."""
+    files, path = FileSystem(spark, folder), f"{folder}/_buckets.json"
+    if not files.exists(path):
+        files.write_json(path, buckets)
+    return files.read_json(path)
+
 
 class IncrementalMonths:
     """Clean department months that can take in further reports, in any order and any number of times.
 
-    Days are only ever appended. The station months that new reports touch are recomputed from them, so a superseded
-    report leaves no trace, even in an extreme or in the department that it had been counted for.
+    The winning report of each day is stored by month and bucket of stations, and so are the subtotals that each such
+    slice adds to the departments. New reports cost only the slices that they touch. Those are added up again, so a
+    superseded report leaves no trace, even in an extreme or in the department that it had been counted for.
 
     Args:
         counts: Further aggregates over a station month's days, which are added up per department.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, departments: Departments, rules: Rules = CORRECTED, **counts: str
+        self, spark: SparkSession, folder: str, departments: Departments, rules: Rules, buckets: int, **counts: str
     ) -> None:
         self.spark = spark
         self.departments = departments
         self.rules = rules
+        self.buckets = settle_buckets(spark, folder, buckets)
         self.counts = counts
-        self.days = StoredTable(spark, f"{folder}/days", slice_by="ref_month")
-        self.station_months = StoredTable(spark, f"{folder}/station_months", slice_by="ref_month")
+        self.days = StoredTable(spark, f"{folder}/days", "slice")
+        self.subtotals = StoredTable(spark, f"{folder}/subtotals", "bucket")
 
-    def take_in(self, reports: DataFrame, step: Step) -> tuple[DataFrame, list[str]]:
+    def take_in(self, reports: DataFrame) -> tuple[DataFrame, list[str]]:
         """Returns all department rows of the months that the reports touch, and those months."""
-        ref_month = f"{month_of('obs_date')} AS ref_month"
-        new_days = clean_days(reports, self.rules).selectExpr(
-            *STATION_DAY, *DAY_VALUES, "received_at", "report_id", ref_month
+        where = named(slice=month_and_bucket(month_of("obs_date"), "station", self.buckets))
+        cleaned = clean_days(reports, self.rules).select(*STATION_DAY, *DAY_VALUES, "received_at", "report_id", *where)
+        with materialized(self.spark, cleaned) as new_days:
+            slices = slices_in(new_days, "slice")
+            rivals = new_days.unionByName(self.days.read(slices)) if self.days.version else new_days
+            self.days.replace_small(top_per_key(rivals, STATION_DAY, LAST_RECEIVED), slices)
+        self._add_up(slices)
+        months = sorted({name.partition("_")[0] for name in slices})
+        subtotals = self.subtotals.read().where(one_of("ref_month", months))
+        return combine_subtotals(subtotals, _DEPARTMENT_MONTH, self._sums("stations") | MONTHLY_SUMMARY), months
+
+    def _sums(self, *others: str) -> dict[str, str]:
+        return dict.fromkeys([*others, "days", *self.counts], "sum")
+
+    def _add_up(self, slices: list[str]) -> None:
+        """A station is in one bucket only, so even the numbers of distinct stations add up."""
+        station_months = department_station_months(self.days.read(slices), self.departments, **self.counts)
+        sliced = derive_columns(station_months, slice=month_and_bucket("ref_month", "station", self.buckets))
+        subtotals = subtotals_by_spec(
+            derive_columns(sliced, bucket="substring_index(slice, '_', -1)"),
+            ["bucket", "slice", *_DEPARTMENT_MONTH],
+            self._sums() | MONTHLY_SUMMARY,
+            stations="count(DISTINCT station)",
         )
-        keys = valid_reports(reports, self.rules).selectExpr("station", ref_month).distinct()
-        with materialized(self.spark, keys) as touched:
-            months = slices_in(touched, "ref_month")
-            self.days.append(new_days, months, step)
-            rivals = self.days.read(months).join(touched, touched.columns, "left_semi")
-            current = top_per_key(rivals, STATION_DAY, LAST_RECEIVED)
-            recomputed = department_station_months(current, self.departments, **self.counts)
-            self.station_months.replace_keys(recomputed, touched, months, step)
-        return area_months(self.station_months.read(months), ["departement", "depnum"], list(self.counts)), months
+        buckets = {name.partition("_")[2] for name in slices}
+        if self.subtotals.version:
+            subtotals = subtotals.unionByName(self.subtotals.read(buckets).where(f"NOT {one_of('slice', slices)}"))
+        self.subtotals.replace_small(subtotals, buckets)
 
 
 class MonthlyWeatherStore:
-    """Clean monthly weather below ``folder``, first built from the reports received before ``cutoff``."""
+    """Clean monthly weather below ``folder``, first built from the reports received before ``cutoff``.
+
+    Progress is the list of source files taken in, with their sizes and times. So a report counts whenever it lands,
+    whatever its ``received_at`` says. The list is written last; taking a file in twice changes nothing.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, departments: Departments, cutoff: datetime, rules: Rules = CORRECTED
+        self,
+        spark: SparkSession,
+        folder: str,
+        departments: Departments,
+        cutoff: datetime,
+        rules: Rules = CORRECTED,
+        buckets: int = BUCKETS,
     ) -> None:
-        self.cutoff = cutoff
-        self.months = StoredTable(spark, f"{folder}/department_months", slice_by="ref_month")
-        self._first_keys = StoredTable(spark, f"{folder}/first_build")
-        self._increments = IncrementalMonths(
-            spark, folder, departments, rules, late_days=f"count_if(NOT {_received_before(cutoff)})"
+        self.spark = spark
+        self.months = StoredTable(spark, f"{folder}/department_months", "ref_month")
+        self._is_early = f"received_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'"
+        self._first_keys = StoredTable(spark, f"{folder}/first_build", "is_new")
+        self._files_read = StoredTable(spark, f"{folder}/files_read", "extent")
+        late_days = f"count_if(NOT {self._is_early})"
+        self.increments = IncrementalMonths(spark, folder, departments, rules, buckets, late_days=late_days)
+
+    def build(self, data_dir: str) -> None:
+        """Make the first build from the table ``daily_weather``, or finish one that stopped."""
+        if not self._files_read.version:
+            listed = self._source_files(data_dir)
+            self._advance(read_table(self.spark, data_dir, "daily_weather").where(self._is_early))
+            self._first_keys.replace(self.months.read().selectExpr(*DEPARTMENT_PERIOD, "false AS is_new"), ["false"])
+            self._files_read.replace(derive_columns(listed, extent="'early'"), ["early"])
+
+    def refresh(self, data_dir: str) -> list[str]:
+        """Take in all reports that are not in yet, however old their dates. Returns the rewritten months."""
+        self.build(data_dir)
+        listed = self._source_files(data_dir)
+        known = listed.join(self._files_read.read(), listed.columns, "left")
+        unread = known.where("NOT extent <=> 'whole'").collect()
+        if not unread:
+            return []
+        is_open, is_unseen = (
+            one_of("_metadata.file_path", [file.path for file in unread if file.extent in extents])
+            for extents in ([None, "early"], [None])
         )
-
-    @property
-    def read_until(self) -> datetime | None:
-        """All reports received before this time are in the table. It is committed together with the table's rows."""
-        step = self.months.step
-        return datetime.fromisoformat(step) if step else None
-
-    def build(self, reports: DataFrame) -> None:
-        """Make the first build, or finish one that stopped."""
-        if not self._first_keys.version:
-            self._advance(reports, self.cutoff)
-            self._first_keys.replace(self.months.read().selectExpr(*DEPARTMENT_PERIOD, "false AS is_new"))
-
-    def refresh(self, reports: DataFrame) -> list[str]:
-        """Take in the reports received since the last run, however old their dates. Returns the rewritten months."""
-        self.build(reports)
-        unread = reports.where(f"NOT {_received_before(self.read_until)}")
-        newest = unread.selectExpr("max(received_at)").first()[0]
-        return self._advance(unread, newest + timedelta(microseconds=1)) if newest else []
+        reports = read_table(self.spark, data_dir, "daily_weather")
+        months = self._advance(reports.where(f"{is_open} AND ({is_unseen} OR NOT {self._is_early})"))
+        self._files_read.replace(derive_columns(listed, extent="'whole'"), ["early", "whole"])
+        return months
 
     def read(self) -> DataFrame:
         """The months, with whether the first build lacked each and how many of its days came after the cutoff."""
         months = self.months.read().join(self._first_keys.read(), DEPARTMENT_PERIOD, "left")
         return derive_columns(months, is_new="coalesce(is_new, true)").select(
-            "departement", "depnum", "ref_month", "stations", "days", *MEASURE_NAMES, "is_new", "late_days"
+            *_DEPARTMENT_MONTH, "stations", "days", *MEASURE_NAMES, "is_new", "late_days"
         )
 
-    def _advance(self, reports: DataFrame, until: datetime) -> list[str]:
-        rows, months = self._increments.take_in(reports.where(_received_before(until)), until.isoformat())
-        self.months.replace(rows, months, until.isoformat())
-        return months
-
+    def _source_files(self, data_dir: str) -> DataFrame:
+        """The files as they are now. They are listed before the table is read, so none is noted that was not read."""
+        files = self.spark.read.format("binaryFile").load(f"{data_dir}/daily_weather.parquet")
+        return files.selectExpr("_metadata.file_path AS path", "length", "modificationTime")
 
-def _received_before(time: datetime) -> str:
-    return f"received_at < TIMESTAMP_NTZ '{time.isoformat()}'"
+    def _advance(self, reports: DataFrame) -> list[str]:
+        rows, months = self.increments.take_in(reports)
+        self.months.replace_small(rows, months)
+        return months
 
 
 def monthly_weather_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = FIRST_BUILD_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = FIRST_BUILD_UNTIL,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Bring stored monthly weather up to date with late and corrected reports, rewriting only the months they touch."""
     folder = f"{out_dir or scratch_folder(spark)}/monthly_weather_refresh"
-    store = MonthlyWeatherStore(spark, folder, read_departments(spark, data_dir, CORRECTED), cutoff)
-    store.refresh(read_table(spark, data_dir, "daily_weather"))
+    store = MonthlyWeatherStore(spark, folder, read_departments(spark, data_dir, CORRECTED), cutoff, buckets=buckets)
+    store.refresh(data_dir)
     return store.read()

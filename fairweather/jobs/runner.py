@@ -1,4 +1,4 @@
-"""All five file jobs in one call, which can be resumed after a stop."""
+"""All five file jobs in one call, which can be resumed after a stop or a correction of its sources."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from fairweather.jobs import files
 from fairweather.jobs.concurrency import start
 from fairweather.rules import ORIGINAL, Rules
-from fairweather.sources.csv_files import require_paths, year_folders
+from fairweather.sources.csv_files import MAX_RECORD_LINES, require_paths, year_folders
 from fairweather.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -25,16 +25,12 @@ YEAR_FOLDERS = "."
 
 
 class Job(NamedTuple):
-    """``run`` takes the session, the paths of ``sources``, the outputs of ``after``, a target and the rules.
-
-    If the sources may be ``large``, it also takes options for reading them.
-    """
+    """``run`` takes the session, the paths of ``sources``, the outputs of ``after``, a target, rules and options."""
 
     name: str
     run: Callable[..., str]
     sources: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
-    large: bool = False
 
 
 class JobResult(NamedTuple):
@@ -46,9 +42,9 @@ class JobResult(NamedTuple):
 
 JOBS = (
     Job("format_centroids", files.format_centroids, sources=(CENTRES_FILE,)),
-    Job("assign_stations", files.assign_stations, sources=(STATIONS_FILE,), after=("format_centroids",), large=True),
-    Job("monthly_weather", files.monthly_weather, sources=(YEAR_FOLDERS,), after=("format_centroids",), large=True),
-    Job("hotel_nights", files.hotel_nights, sources=(CATALOG_FILE, VALUES_FILE), large=True),
+    Job("assign_stations", files.assign_stations, sources=(STATIONS_FILE,), after=("format_centroids",)),
+    Job("monthly_weather", files.monthly_weather, sources=(YEAR_FOLDERS,), after=("format_centroids",)),
+    Job("hotel_nights", files.hotel_nights, sources=(CATALOG_FILE, VALUES_FILE)),
     Job("weather_tourism", files.weather_tourism, after=("monthly_weather", "hotel_nights")),
 )
 
@@ -67,7 +63,8 @@ def run_jobs(
     output_root: str,
     rules: Rules = ORIGINAL,
     resume: bool = False,
-    split_files: bool = False,
+    quarantine: str | None = None,
+    max_lines: int = MAX_RECORD_LINES,
     jobs: Sequence[Job] = JOBS,
 ) -> dict[str, JobResult]:
     """Run the jobs, each after those whose output in ``<output_root>/<job>`` it reads, and otherwise side by side.
@@ -76,9 +73,10 @@ def run_jobs(
 
     Args:
         rules: Among other things, the years and the country.
-        resume: Skip a job that has finished before with the same rules, source files and outputs of earlier jobs.
-            Replace any other output.
-        split_files: Promise that no field of the large sources holds a line break, so that many tasks can share a file.
+        resume: Skip a job that has finished before with the same rules, and with the same source files for it and for
+            the jobs that it follows. Replace any other output, at the same path.
+        quarantine: A folder that gets a table of damaged source lines for each job. Without it they fail their job.
+        max_lines: The most lines that a record of the sources may span.
     """
 
     def source_paths(job: Job) -> list[str]:
@@ -89,17 +87,19 @@ def run_jobs(
     def run(job: Job) -> JobResult:
         sources = _fingerprint(spark, source_paths(job))
         earlier = [started[name].result().path for name in job.after]
-        made_from = {"rules": repr(rules), "sources": sources, "outputs": earlier}
-        output = Output(spark, f"{output_root}/{job.name}", made_from, replace=resume)
+        made_from[job.name] = {"rules": repr(rules), "sources": sources, "after": [made_from[n] for n in job.after]}
+        output = Output(spark, f"{output_root}/{job.name}", made_from[job.name], replace=resume)
         reused = resume and output.is_current()
         if not reused:
-            options = {"multiLine": False} if split_files and job.large else {}
-            job.run(spark, *(f"{input_root}/{source}" for source in job.sources), *earlier, output, rules, **options)
+            paths = (f"{input_root}/{source}" for source in job.sources)
+            options = {"quarantine": quarantine and f"{quarantine}/{job.name}", "max_lines": max_lines}
+            job.run(spark, *paths, *earlier, output, rules, **options if job.sources else {})
         log.info("%s %s %s", job.name, "reused" if reused else "wrote", output.path)
         return JobResult(output.path, reused)
 
     require_paths(spark, [path for job in jobs for path in source_paths(job)])
     started: dict[str, Future[JobResult]] = {}
+    made_from: dict[str, dict] = {}
     for job in jobs:
         started[job.name] = start(spark, partial(run, job))
     wait(started.values())

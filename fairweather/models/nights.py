@@ -19,7 +19,6 @@ from fairweather.plans.daily import read_clean_months
 from fairweather.plans.hotels import read_clean_nights, total_nights
 from fairweather.plans.tourism import DEPARTMENT_PERIOD
 from fairweather.sources.filesystem import FileSystem
-from fairweather.sources.outputs import Output
 from fairweather.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -113,9 +112,9 @@ def backtest_nights(weather: DataFrame, nights: DataFrame, model_dir: str, test_
     spark = weather.sparkSession
     months = materialize(model_inputs(weather, nights))
     model = NightsModel.fit(months.where(f"ref_month < {literal(test_from)}"))
-    path = Output(spark, model_dir, replace=True).publish(model.save)
+    model.save(model_dir)
     later = months.where(f"ref_month >= {literal(test_from)} AND temp_mean IS NOT NULL")
-    predictions = NightsModel.load(spark, path).predict(later)
+    predictions = NightsModel.load(spark, model_dir).predict(later)
     errors = predictions.agg(
         *named(
             months="count(*)",
@@ -123,8 +122,8 @@ def backtest_nights(weather: DataFrame, nights: DataFrame, model_dir: str, test_
             mean_absolute_error_without_weather="avg(abs(without_weather - nights_all))",
         )
     ).first()
-    FileSystem(spark, path).write_json(f"{path}/test_error.json", errors.asDict())
-    log.info("Test error of the model in %s: %s", path, errors.asDict())
+    FileSystem(spark, model_dir).write_json(f"{model_dir}/test_error.json", errors.asDict())
+    log.info("Test error of the model in %s: %s", model_dir, errors.asDict())
     return predictions.select(*DEPARTMENT_PERIOD, "nights_all", "predicted")
 
 

@@ -9,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.plans.daily import STATION_DAY, read_clean_days
-from fairweather.sources.outputs import Output
 from fairweather.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -56,7 +55,7 @@ def predict_rain(model: PipelineModel, days: DataFrame) -> DataFrame:
 def classify_days(days: DataFrame, model_dir: str, test_from: int = 2018) -> DataFrame:
     """Train on the measured days before ``test_from``, save the model, and judge all other days.
 
-    The model can be loaded again with ``PipelineModel.load(Output(spark, model_dir).path)``.
+    ``model_dir`` must be new. The model can be loaded again with ``PipelineModel.load(model_dir)``.
     """
     labelled = materialize(days.selectExpr(*STATION_DAY, *READINGS, "prcp > 0 AS rained"))
     for_training = f"rained IS NOT NULL AND obs_date < DATE '{test_from}-01-01'"
@@ -66,7 +65,7 @@ def classify_days(days: DataFrame, model_dir: str, test_from: int = 2018) -> Dat
         judged = others.selectExpr("*", "0.5D AS rain_probability")
     else:
         model = fit_rain_model(training)
-        Output(days.sparkSession, model_dir, replace=True).publish(model.save)
+        model.save(model_dir)
         judged = predict_rain(model, others)
     return judged.select(*STATION_DAY, "rained", "rain_probability")
 

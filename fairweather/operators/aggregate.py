@@ -18,6 +18,21 @@ def aggregate_by_spec(df: DataFrame, keys: Sequence[str], spec: Mapping[str, str
     return df.groupBy(*keys).agg(*named(**others, **summaries))
 
 
+def subtotals_by_spec(df: DataFrame, keys: Sequence[str], spec: Mapping[str, str], **others: str) -> DataFrame:
+    """Like ``aggregate_by_spec``, but a mean is kept as its sum and count, so that subtotals can be combined."""
+    means = {name: f"struct(sum({name}) AS total, count({name}) AS n)" for name in spec if spec[name] == "avg"}
+    return aggregate_by_spec(df, keys, {name: spec[name] for name in spec if name not in means}, **others, **means)
+
+
+def combine_subtotals(subtotals: DataFrame, keys: Sequence[str], spec: Mapping[str, str]) -> DataFrame:
+    """What ``aggregate_by_spec`` would give for the rows behind some ``subtotals_by_spec``."""
+    totals = {
+        name: f"try_divide(sum({name}.total), sum({name}.n))" if function == "avg" else f"{function}({name})"
+        for name, function in spec.items()
+    }
+    return subtotals.groupBy(*keys).agg(*named(**totals))
+
+
 def sum_by_category(
     df: DataFrame, keys: Sequence[str], category: str, value: str, names: Mapping[str, str], **others: str
 ) -> DataFrame:

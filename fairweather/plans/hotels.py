@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fairweather.functions.dates import month_at_index, month_index, year_of_month
 from fairweather.functions.expressions import literal, named, one_of
 from fairweather.functions.text import area_name
-from fairweather.operators.aggregate import sum_by_category
+from fairweather.operators.aggregate import aggregate_by_spec, sum_by_category
 from fairweather.operators.columns import derive_columns, derive_once, filter_text, parse_area_label
 from fairweather.operators.months import pivot_months, select_month_columns, sum_month_columns
-from fairweather.plans.series import series_arrays
+from fairweather.plans.series import FIGURE, latest_figures, series_arrays, unrevised_figures, valid_revisions
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
 from fairweather.sources.tables import read_table
 
@@ -131,6 +131,33 @@ def like_for_like(series: DataFrame, values: DataFrame, rules: Rules = CORRECTED
     )
 
 
+def nights_by_vintage(series: DataFrame, values: DataFrame, revisions: DataFrame, vintages: range) -> DataFrame:
+    """The totals of the ``hotel_series`` as they stood at the end of each year, beside those of the year before.
+
+    A figure has at most one version per year. Versions are added up by the span of years for which they hold, and only
+    those sums are spread over the years.
+    """
+    published = derive_columns(
+        unrevised_figures(values).unionByName(valid_revisions(revisions)),
+        since=f"greatest({vintages.start}, {year_of_month('ref_month')}, year(published_at))",
+    )
+    following = f"lead(since, 1, {vintages.stop}) OVER (PARTITION BY {', '.join(FIGURE)} ORDER BY since)"
+    versions = derive_columns(latest_figures(published.where(f"since < {vintages.stop}"), ["since"]), until=following)
+    labels = series.groupBy("idbank", *BY_RESIDENCE).agg(*named(copies="count(*)"))
+    total = [*BY_RESIDENCE, "ref_month"]
+    sums = {"nights": "amount * copies", "cells": "copies", "revised_cells": "IF(revision_id IS NULL, 0, copies)"}
+    spans = (
+        versions.where("amount IS NOT NULL")
+        .join(labels, "idbank")
+        .groupBy(*total, "since", "until")
+        .agg(*named(**{name: f"sum({value})" for name, value in sums.items()}))
+    )
+    yearly = derive_columns(spans, vintage="explode(sequence(since, until - 1))")
+    year_before = f"PARTITION BY {', '.join(total)} ORDER BY vintage RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    totals = aggregate_by_spec(yearly, ["vintage", *total], dict.fromkeys(sums, "sum"))
+    return derive_columns(totals, previous_nights=f"max(nights) OVER ({year_before})")
+
+
 def hotel_series_catalog(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """The series that count as hotel nights, with the department that each is credited to."""
     return hotel_series(read_table(spark, data_dir, "series_catalog"), rules)
@@ -186,3 +213,9 @@ def nights_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
 def nights_yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel nights by department and year, with subtotals, the share of foreign guests and a rank."""
     return yearly_ranking(read_clean_nights(spark, data_dir))
+
+
+def hotel_nights_vintages(spark: SparkSession, data_dir: str, vintages: range = range(2009, 2021)) -> DataFrame:
+    """Department totals as published by the end of each year, which shows how later revisions moved them."""
+    values, revisions = (read_table(spark, data_dir, table) for table in ("series_values", "series_revisions"))
+    return nights_by_vintage(hotel_series_catalog(spark, data_dir, CORRECTED), values, revisions, vintages)

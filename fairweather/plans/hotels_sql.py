@@ -1,6 +1,6 @@
 """The results of ``hotels`` stated in DuckDB SQL."""
 
-from fairweather.plans.series_sql import CELLS, LONG_FIGURES
+from fairweather.plans.series_sql import CELLS, LONG_FIGURES, VALID_REVISIONS
 
 _ORIGINAL_MONTHS = [(year, month) for year in range(2010, 2020) for month in range(1, 12)]
 _CORSICA = "parts[1] IN ('2A', '2B')"
@@ -102,3 +102,22 @@ NIGHTS_YEARLY_RANKING = f"""
               (SELECT 1 + count(o.departement) FROM totals o
                WHERE o.year IS NOT DISTINCT FROM t.year AND o.nights_all > t.nights_all))::INT AS nights_rank
     FROM totals t"""
+
+NIGHTS_BY_VINTAGE = f"""
+    WITH vintages AS (SELECT range::INT AS vintage FROM range(2009, 2021)),
+    revised AS (
+        SELECT DISTINCT ON (vintage, idbank, ref_month) *
+        FROM vintages JOIN ({VALID_REVISIONS}) ON year(published_at) <= vintage
+        ORDER BY vintage, idbank, ref_month, published_at DESC, revision_id DESC),
+    figures AS (
+        SELECT vintage, idbank, ref_month, IF(revision_id IS NULL, f.amount, r.amount) AS amount, revision_id
+        FROM (FROM vintages, ({LONG_FIGURES})) f FULL JOIN revised r USING (vintage, idbank, ref_month)),
+    totals AS (
+        SELECT vintage, departement, residence, ref_month, sum(amount) AS nights, count(*) AS cells,
+               count(revision_id) AS revised_cells
+        FROM figures JOIN ({CLEAN_HOTEL_SERIES}) USING (idbank)
+        WHERE amount IS NOT NULL AND try_cast(ref_month[:4] AS INT) <= vintage GROUP BY ALL)
+    SELECT now.*, earlier.nights AS previous_nights
+    FROM totals now LEFT JOIN totals earlier
+      ON earlier.vintage = now.vintage - 1 AND earlier.departement = now.departement
+     AND earlier.residence IS NOT DISTINCT FROM now.residence AND earlier.ref_month = now.ref_month"""

@@ -1,6 +1,7 @@
 """Department centres, and the rule that a place belongs to the department whose centre is nearest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import named
 from fairweather.operators.columns import derive_columns
@@ -8,13 +9,13 @@ from fairweather.operators.coordinates import convert_dms, validate_dms
 from fairweather.operators.joins import lookup_join
 from fairweather.operators.nearest import NearestSites
 from fairweather.rules import ORIGINAL, Rules
-from fairweather.sources.csv_files import skip_subheader
 from fairweather.sources.tables import read_table
 
 
 def format_centres(raw: DataFrame, rules: Rules = ORIGINAL) -> DataFrame:
     """Drop the second header from the raw list of centres and replace ``dms`` by decimal ``lat`` and ``lon``."""
-    return convert_dms(skip_subheader(raw, "record_no"), "dms", rules.west_letters).drop("dms")
+    records = raw.where(F.col("record_no") > raw.agg(F.min("record_no")).scalar())
+    return convert_dms(records, "dms", rules.west_letters).drop("dms")
 
 
 def centre_sites(centres: DataFrame) -> DataFrame:

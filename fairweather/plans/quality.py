@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairweather.functions.expressions import literal, named
 from fairweather.functions.numbers import number
 from fairweather.measures import MARKERS
-from fairweather.operators.aggregate import exact_median
+from fairweather.operators.aggregate import aggregate_by_spec, exact_median
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.coordinates import add_distance
 from fairweather.operators.joins import join_summary
@@ -49,10 +49,10 @@ def profile_measures(reports: DataFrame) -> DataFrame:
 def audit_deliveries(reports: DataFrame) -> DataFrame:
     """Per station: how many rows, reports and days it sent, how late, and how many after a report of a later day."""
     rows = dated_reports(reports).select(*STATION_DAY, "received_at", "report_id")
-    distinct_reports = rows.distinct()
+    distinct_reports = materialize(rows.groupBy(*rows.columns).agg(*named(copies="count(*)")))
     # The windows run over a station's days, which the calendar bounds, and not over its reports.
     days = derive_columns(
-        rows.groupBy(*STATION_DAY).agg(*named(day_rows="count(*)", first_received="min(received_at)")),
+        distinct_reports.groupBy(*STATION_DAY).agg(*named(day_rows="sum(copies)", first_received="min(received_at)")),
         stored_rows="sum(day_rows) OVER (PARTITION BY station)",
         days="count(*) OVER (PARTITION BY station)",
         overtaken_at="min(first_received) OVER (PARTITION BY station ORDER BY obs_date DESC"
@@ -138,7 +138,10 @@ def estimate_network_size(reports: DataFrame) -> DataFrame:
     estimates = {
         name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS}))" for name in ("stations", "station_days")
     }
-    return folders.rollup("folder_year").agg(*named(stored_rows="sum(stored_rows)", **estimates))
+    totals = folders.rollup("folder_year").agg(*named(stored_rows="sum(stored_rows)", **estimates))
+    # Spark's rollup of no rows lacks even the overall one.
+    with_overall = totals.union(reports.sparkSession.sql("SELECT NULL, 0, 0, 0"))
+    return aggregate_by_spec(with_overall, ["folder_year"], dict.fromkeys(totals.columns[1:], "sum"))
 
 
 def measure_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

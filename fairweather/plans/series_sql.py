@@ -36,7 +36,7 @@ SERIES_JOIN_AUDIT = """
                (SELECT count(*) FROM series_values v WHERE v.idbank IS NOT DISTINCT FROM ids.idbank) AS value_rows
         FROM (SELECT idbank FROM series_catalog UNION SELECT idbank FROM series_values) ids)"""
 
-_REVISIONS = f"""
+VALID_REVISIONS = f"""
     SELECT *, {number("cell")} AS amount FROM series_revisions
     WHERE idbank IS NOT NULL AND regexp_full_match(ref_month, '[0-9]{{4}}-(0[1-9]|1[012])')"""
 
@@ -44,13 +44,13 @@ REVISED_FIGURES = f"""
     SELECT * FROM (
         SELECT idbank, ref_month, IF(revision_id IS NULL, f.amount, r.amount) AS amount, revision_id
         FROM ({LONG_FIGURES}) f
-        FULL JOIN (SELECT DISTINCT ON (idbank, ref_month) * FROM ({_REVISIONS})
+        FULL JOIN (SELECT DISTINCT ON (idbank, ref_month) * FROM ({VALID_REVISIONS})
                    ORDER BY idbank, ref_month, published_at DESC, revision_id DESC) r USING (idbank, ref_month))
     WHERE amount IS NOT NULL"""
 
 REVISION_HISTORY = f"""
     WITH published AS (
-        SELECT DISTINCT ON (idbank, ref_month, published_at) * FROM ({_REVISIONS})
+        SELECT DISTINCT ON (idbank, ref_month, published_at) * FROM ({VALID_REVISIONS})
         ORDER BY idbank, ref_month, published_at, revision_id DESC),
     changes AS (
         SELECT * FROM published WINDOW earlier AS (PARTITION BY idbank, ref_month ORDER BY published_at)

@@ -1,7 +1,6 @@
 """Headed UTF-8 CSV files. Every field is read as text; padding, quotes and line breaks survive both ways."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +8,24 @@ from pyspark.sql.types import StructType
 
 from fairweather.functions.expressions import literal, named, quoted
 from fairweather.functions.text import csv_line
+from fairweather.sources.csv_lines import field_value, read_records
 from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.scratch import materialize
 
 CRLF = "\r\n"
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A quote that is not closed within so many lines counts as damage.
+MAX_RECORD_LINES = 10_000
+
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _FIRST_ROW_OF_TASK = f"(monotonically_increasing_id() & {2**33 - 1}) = 0"
 
 
 def require_paths(spark: SparkSession, paths: list[str]) -> list[str]:
     """The paths, or an error that names every one that is missing."""
+    if not paths:
+        raise FileNotFoundError("Missing input: there is nothing to read")
     files = FileSystem(spark, paths[0])
     missing = [path for path in paths if not files.exists(path)]
     if missing:
@@ -29,44 +34,57 @@ def require_paths(spark: SparkSession, paths: list[str]) -> list[str]:
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], sep: str = ",", keep_empty: bool = False, **options: str | bool
+    spark: SparkSession,
+    path: str | list[str],
+    sep: str = ",",
+    keep_empty: bool = False,
+    skip: int = 0,
+    max_lines: int = MAX_RECORD_LINES,
+    quarantine: str | None = None,
+    extra: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read files that share one header. A file with another header is an error, never a silent swap of columns.
-
-    Empty fields are null; with ``keep_empty`` a quoted one stays empty text, as the writers here mark it. Each file
-    is read by one task, because a record may span lines. Pass ``multiLine=False`` to split large files that are known
-    to have none. Other options also go to Spark's reader.
+    """Read source files by header name, in whatever order and case. Many tasks share a large file.
+
+    A column that only some files have is null in the others. A line is damaged if it is badly quoted or has another
+    number of fields than its header, and is no part of a sound record of several lines. It then fails the read with
+    its file and text, unless there is a ``quarantine``.
+
+    Args:
+        keep_empty: Empty fields are null; with this a quoted one stays empty text, as the writers here mark it.
+        skip: How many records after the header of each file continue it and hold no data.
+        max_lines: The most lines that a record may span. Give 1 for files that have no line breaks in fields.
+        quarantine: A Parquet table to which the damaged lines are appended: ``file_path``, ``line_text``, ``reason``.
+        extra: Columns to append, as SQL over a record's ``file``, the time that was ``modified``, and its ``order``.
     """
-    settings = {"header": True, "sep": sep, "escape": '"', "multiLine": True, "enforceSchema": False}
+    paths = require_paths(spark, [path] if isinstance(path, str) else path)
+    records, names = read_records(spark, paths, sep, max_lines, skip)
+    if quarantine:
+        damaged = records.where("reason IS NOT NULL").selectExpr("file AS file_path", "text AS line_text", "reason")
+        damaged.write.parquet(quarantine, mode="append")
+    refusal = "false" if quarantine else "raise_error(concat('Damaged line (', reason, ') in ', file, ': ', text))"
+    raw = [f"get(fields, positions[{number}]) AS _{number}" for number in range(len(names))]
+    values = [f"{field_value(f'_{number}', keep_empty)} AS {quoted(name)}" for number, name in enumerate(names)]
+    appended = [f"{expression} AS {quoted(name)}" for name, expression in (extra or {}).items()]
+    return records.where(f"IF(reason IS NULL, true, {refusal})").selectExpr("*", *raw).selectExpr(*values, *appended)
+
+
+def read_written_csv(spark: SparkSession, path: str, keep_empty: bool = True, **options: str) -> DataFrame:
+    """Read files that a writer here has made. They are sound, so Spark's own reader does it in one pass."""
+    settings = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     if keep_empty:
         settings["nullValue"] = "\0"
-    paths = require_paths(spark, [path] if isinstance(path, str) else path)
-    return spark.read.options(**settings | options).csv(paths)
+    return spark.read.options(**settings | options).csv(require_paths(spark, [path]))
 
 
 def year_folders(root: str, years: Iterable[int]) -> list[str]:
     return [f"{root}/{year}" for year in years]
 
 
-def read_year_range(spark: SparkSession, root: str, years: Iterable[int], **options: str | bool) -> DataFrame:
-    """Read the files in ``<root>/<year>/`` as one table. Other years are not even listed."""
+def read_year_range(spark: SparkSession, root: str, years: Iterable[int], **options: object) -> DataFrame:
+    """``read_csv`` of the files in ``<root>/<year>/``. Other years are not even listed."""
     return read_csv(spark, year_folders(root, years), **options)
 
 
-def read_in_order(spark: SparkSession, path: str, order: str, sep: str = ",", keep_empty: bool = False) -> DataFrame:
-    """Read a file, or a folder's files by name, and append a column ``order`` that rises from record to record."""
-    files = [f"{path}/{name}" for name in FileSystem(spark, path).names(path)] or [path]
-    records = reduce(DataFrame.unionByName, (read_csv(spark, file, sep, keep_empty) for file in files))
-    return records.withColumn(order, F.monotonically_increasing_id())
-
-
-def skip_subheader(records: DataFrame, order: str, skip: int = 1) -> DataFrame:
-    """Drop the first records, which continue the header and hold no data."""
-    for _ in range(skip):
-        records = records.where(F.col(order) > records.agg(F.min(order)).scalar())
-    return records
-
-
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The unparsed lines of ``<root>/<year>/<name>``: ``line_id``, ``file_path`` and ``line_text``.
 
@@ -86,7 +104,8 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = True) -> None:
     """Write a new folder of headed files; fail if it exists. For one file, only the writing is done by one task."""
-    (df.repartition(1) if single_file else df).write.options(**WRITE_OPTIONS).csv(path, sep=sep)
+    writer = df.repartition(1).write.option("maxRecordsPerFile", 0) if single_file else df.write
+    writer.options(**WRITE_OPTIONS).csv(path, sep=sep)
 
 
 def write_quoted_csv(df: DataFrame, path: str, order: str | None = None) -> None:
@@ -109,7 +128,7 @@ def write_quoted_csv(df: DataFrame, path: str, order: str | None = None) -> None
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read back exactly what ``write_quoted_csv`` wrote, as text or with the types of ``schema``."""
-    text = read_csv(spark, path, keep_empty=True, lineSep=CRLF)
+    text = read_written_csv(spark, path, lineSep=CRLF)
     if schema is None:
         return text
     return text.select(*(F.col(quoted(field.name)).cast(field.dataType) for field in schema))

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from typing import Any
+from collections.abc import Collection
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -36,6 +38,14 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot rename {source} to {target}")
 
+    def put(self, source: str, target: str) -> None:
+        """Give a staged file its place. If a file is there already, it is written over."""
+        if self.exists(target):
+            self._copy(self._fs, self._path(source), self._fs, self._path(target), False, True, self._fs.getConf())
+        else:
+            self._fs.mkdirs(self._path(target).getParent())
+            self.rename(source, target)
+
     def read_json(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
         try:
@@ -43,30 +53,46 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_json(self, path: str, content: Any) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
+    def write_json(self, path: str, content: Any, replace: bool = False) -> None:
+        """Create a small file that appears whole or not at all, or with ``replace`` write straight to its path."""
+        draft = path if replace else f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), replace)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self.rename(draft, path)
+        if not replace:
+            self.rename(draft, path)
 
 
 class OwnFolder(FileSystem):
-    """A new folder below ``parent`` that lasts until ``remove`` or the end of the application.
+    """A new folder below ``parent``. This is the only thing the library ever deletes.
 
-    This is the only thing the library ever deletes.
+    It lasts until ``remove`` or the end of its ``with`` block. One without a ``name`` also goes when the application
+    ends. Readers of ``parent`` skip a ``hidden`` one.
     """
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None, hidden: bool = False) -> None:
         super().__init__(spark, parent)
-        self.path = f"{parent.rstrip('/')}/fairweather-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{'_' * hidden}{name or f'fairweather-{uuid.uuid4().hex}'}"
         self._location = self._path(self.path)
+        if self._fs.exists(self._location):
+            raise FileExistsError(self.path)
         self._fs.mkdirs(self._location)
-        self._fs.deleteOnExit(self._location)
+        if not name:
+            self._fs.deleteOnExit(self._location)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
 
     def remove(self) -> None:
         self._fs.delete(self._location, True)
         self._fs.cancelDeleteOnExit(self._location)
+
+    def remove_entries(self, names: Collection[str]) -> None:
+        """Remove some of what has been written to the folder."""
+        for name in set(names).intersection(self.names(self.path)):
+            self._fs.delete(self._path(self._location, name), True)

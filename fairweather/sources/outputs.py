@@ -1,21 +1,21 @@
-"""Output folders that can be written again, and that tell a finished write from one that stopped."""
+"""Results as ordinary folders of files, which any reader can take at the path given.
 
-from collections.abc import Callable
+A result that may be replaced has files of fixed names, and a rerun writes over those. So nothing at a caller's path is
+ever deleted, and whatever else lies there is safe.
+"""
+
+from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.sources.filesystem import FileSystem
+from fairweather.sources.filesystem import FileSystem, OwnFolder
 
-_ATTEMPT = "attempt-"
-_RECEIPT = "_receipt.json"
+CSV_FILE, PARQUET_FILE = "part-00000.csv", "part-00000.parquet"
 
 
 class Output:
-    """A folder of numbered attempts, of which the last finished one counts.
-
-    An attempt is finished once it holds a receipt, which is written after all its files. A new attempt thus replaces
-    an earlier or a partial one in a single step, and without deleting anything.
+    """A folder with one CSV file, and a hidden receipt that tells a finished write from one that stopped.
 
     Args:
         made_from: A description of the inputs and settings, which is kept in the receipt.
@@ -23,42 +23,70 @@ class Output:
     """
 
     def __init__(self, spark: SparkSession, folder: str, made_from: Any = None, replace: bool = False) -> None:
+        self.spark = spark
         self.folder = folder
         self.made_from = made_from
         self.replace = replace
         self._files = FileSystem(spark, folder)
+        self._receipt_path = f"{folder}/_receipt.json"
 
     @property
     def path(self) -> str:
-        """Where the current files are. A plain file or folder that has no attempts stands for itself."""
-        if not self._attempts():
-            return self.folder
-        finished = self._last_finished()
-        if finished is None:
+        """The folder, unless a write to it has stopped. One without a receipt was made elsewhere and is trusted."""
+        if self._files.exists(self._receipt_path) and not self._receipt():
             raise FileNotFoundError(f"No write to {self.folder} has finished")
-        return finished
+        return self.folder
 
     def is_current(self) -> bool:
-        """Whether there are finished files, made from the same inputs and settings."""
-        finished = self._last_finished()
-        return finished is not None and self._files.read_json(f"{finished}/{_RECEIPT}") == self.made_from
+        """Whether the file is as a finished write left it, made from the same inputs and settings."""
+        return self._files.names(self.folder) == [CSV_FILE] and self._receipt() == self._due_receipt()
 
     def publish(self, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill a new attempt, make it the current one and return its path."""
+        """Let ``write`` make a new folder with one file, and put that file in place."""
         if not self.replace and self._files.exists(self.folder):
             raise FileExistsError(f"The target {self.folder} exists")
-        path = self._attempt_path(max(self._attempts(), default=0) + 1)
-        write(path)
-        self._files.write_json(f"{path}/{_RECEIPT}", self.made_from)
-        return path
+        _require_only(self._files, self.folder, CSV_FILE)
+        self._files.write_json(self._receipt_path, None, replace=True)
+        with OwnFolder(self.spark, self.folder, hidden=True) as staging:
+            write(f"{staging.path}/rows")
+            _put_only_file(self._files, f"{staging.path}/rows", f"{self.folder}/{CSV_FILE}")
+        self._files.write_json(self._receipt_path, self._due_receipt(), replace=True)
+        return self.folder
+
+    def _due_receipt(self) -> dict:
+        return {"made_from": self.made_from, "bytes": self._files.size(f"{self.folder}/{CSV_FILE}")}
+
+    def _receipt(self) -> dict | None:
+        try:
+            return self._files.read_json(self._receipt_path) if self._files.exists(self._receipt_path) else None
+        except ValueError:
+            return None
+
+
+def replace_years(df: DataFrame, path: str, years: Iterable[int]) -> None:
+    """Make the rows, by their column ``year``, the content of those years of a Parquet table. Other years stay.
+
+    Each year is one file in ``year=<yyyy>/``, an empty one if it has no rows. That suits a result per department and
+    month, which does not grow with the data.
+    """
+    spark, folders = df.sparkSession, [f"year={year}" for year in years]
+    files = FileSystem(spark, path)
+    for folder in folders:
+        _require_only(files, f"{path}/{folder}", PARQUET_FILE)
+    with OwnFolder(spark, path, hidden=True) as staging:
+        staged = f"{staging.path}/rows"
+        df.repartition(len(folders), "year").write.option("maxRecordsPerFile", 0).parquet(staged, partitionBy="year")
+        for folder in folders:
+            if not files.exists(f"{staged}/{folder}"):
+                df.drop("year").limit(0).write.parquet(f"{staged}/{folder}")
+            _put_only_file(files, f"{staged}/{folder}", f"{path}/{folder}/{PARQUET_FILE}")
+
 
-    def _attempts(self) -> list[int]:
-        names = self._files.names(self.folder)
-        return [int(name.removeprefix(_ATTEMPT)) for name in names if name.startswith(_ATTEMPT)]
+def _require_only(files: FileSystem, folder: str, name: str) -> None:
+    if others := set(files.names(folder)) - {name}:
+        raise FileExistsError(f"{folder} holds {min(others)}, which a reader would take for part of the result")
 
-    def _attempt_path(self, number: int) -> str:
-        return f"{self.folder}/{_ATTEMPT}{number:04d}"
 
-    def _last_finished(self) -> str | None:
-        paths = map(self._attempt_path, sorted(self._attempts(), reverse=True))
-        return next((path for path in paths if self._files.exists(f"{path}/{_RECEIPT}")), None)
+def _put_only_file(files: FileSystem, folder: str, target: str) -> None:
+    [name] = files.names(folder)
+    files.put(f"{folder}/{name}", target)

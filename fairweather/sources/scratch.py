@@ -26,11 +26,8 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new, empty folder that is removed when the block ends."""
-    folder = OwnFolder(spark, _shared_folder(spark))
-    try:
+    with OwnFolder(spark, _shared_folder(spark)) as folder:
         yield folder.path
-    finally:
-        folder.remove()
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:

@@ -1,24 +1,17 @@
-"""Parquet tables that are changed without ever being unreadable."""
+"""Parquet tables whose partitions are replaced together or not at all, for merges and streams."""
 
-import uuid
-from collections import defaultdict
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairweather.functions.expressions import named, one_of
-from fairweather.sources.filesystem import FileSystem
+from fairweather.functions.expressions import named
+from fairweather.sources.filesystem import FileSystem, OwnFolder
 
 Slices = Collection[str | int]
-Step = str | int | None
 
-# So many appends are gathered into one folder, and so many of those again, so that a stream leaves few folders to read.
-APPENDS_PER_FOLDER = 16
-
-_WHOLE_TABLE = ["all"]
+_WRITE = "write="
+_MANIFEST = "_manifest.json"
 
 
 def slices_in(df: DataFrame, expression: str) -> list[str | int]:
@@ -26,146 +19,86 @@ def slices_in(df: DataFrame, expression: str) -> list[str | int]:
     return sorted(row[0] for row in df.selectExpr(expression).distinct().collect())
 
 
-class StoredTable:
-    """A table of slices, such as years or months, each of which can be added to or replaced on its own.
+def month_and_bucket(month: str, key: str, buckets: int) -> str:
+    """A slice such as ``2015-06_b3``. A late row then costs one bucket of one month."""
+    return f"concat({month}, '_b', pmod(xxhash64({key}), {buckets}))"
 
-    Every write goes to a new folder below ``data/`` and takes effect when a small file in ``commits/`` names it, so a
-    stop at any moment leaves either the old or the new table. Nothing is deleted; see ``unused_folders``. A table has
-    one writer at a time.
 
-    A write may name a ``step``, such as the number of a streaming batch. Repeating the latest step does nothing.
+class StoredTable:
+    """A table partitioned into slices by the column ``slice_by``, with one writer at a time.
+
+    Each write goes to a new folder, ``write=<n>/``, and takes effect when that gets its manifest, which says from
+    which write each slice is to be read. A stop at any moment thus leaves either the old or the new table.
 
-    Args:
-        slice_by: The column whose values are the slices. Without it the table is one slice.
-        divided: Give each slice a ``<column>=<value>`` folder. Otherwise slices share files, sorted so that a reader
-            skips the row groups it does not need, which suits many small slices.
+    A slice that this object wrote is removed at the write after the one that replaced it, so a result of ``read``
+    outlasts one write. What earlier runs wrote is never removed; see ``unused_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slice_by: str | None = None, divided: bool = False) -> None:
+    def __init__(self, spark: SparkSession, path: str, slice_by: str) -> None:
         self.spark = spark
         self.path = path
         self.slice_by = slice_by
-        self.divided = divided
         self._files = FileSystem(spark, path)
+        self._own_writes: dict[str, OwnFolder] = {}
 
     @property
     def version(self) -> int:
-        """How many writes have taken effect. Found by bisection, so that a long history costs no long listing."""
-        present, absent = 0, 1
-        while self._files.exists(self._commit_path(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._files.exists(self._commit_path(middle)) else (present, middle)
-        return present
+        """How many writes have taken effect."""
+        return self._manifest()["version"]
 
     @property
-    def step(self) -> Step:
-        """The latest step that a write has named."""
-        return self._latest()["step"]
+    def slices(self) -> list[str]:
+        """Those that have rows."""
+        return sorted(self._manifest()["slices"])
 
     def read(self, slices: Slices | None = None) -> DataFrame:
-        """The current rows, of all slices or only of those given. Later writes do not change the result."""
-        commit = self._latest()
-        if not commit["version"]:
+        """The current rows, of all slices or only of those given."""
+        manifest = self._manifest()
+        if not manifest["version"]:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        if slices is None:
-            return self._scan(commit["folders"], commit["schema"])
-        folders = [folder for folder in commit["folders"] if not set(slices).isdisjoint(folder["slices"])]
-        return self._scan(folders, commit["schema"]).where(one_of(self.slice_by, slices))
-
-    def append(self, df: DataFrame, slices: Slices | None = None, step: Step = None) -> None:
-        """Add rows, all of which lie in the given slices."""
-        self._write(df, slices, step, replace=False)
+        schema, held = StructType.fromJson(manifest["schema"]), manifest["slices"]
+        wanted = held if slices is None else held.keys() & map(str, slices)
+        if not wanted:
+            return self.spark.range(0).select(*named(**dict.fromkeys(schema.names, "NULL"))).to(schema)
+        folders = (f"{self.path}/{held[name]}" for name in wanted)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)
 
-    def replace(self, df: DataFrame, slices: Slices | None = None, step: Step = None) -> None:
+    def replace(self, df: DataFrame, slices: Slices) -> None:
         """Make the rows the whole content of the given slices. One that gets no rows is emptied."""
-        self._write(df, slices, step, replace=True)
-
-    def replace_keys(self, df: DataFrame, keys: DataFrame, slices: Slices, step: Step = None) -> None:
-        """Delete the rows that match one of ``keys``, null matching null, and add those of ``df``."""
-        if self.version:
-            stored, changed = self.read(slices).alias("stored"), keys.alias("changed")
-            same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in keys.columns))
-            df = df.unionByName(stored.join(changed, same_key, "left_anti"))
-        self.replace(df, slices, step)
+        before, replaced = self._manifest(), set(map(str, slices))
+        write = f"{_WRITE}{max(self._write_numbers(), default=0) + 1}"
+        folder = self._own_writes[write] = OwnFolder(self.spark, self.path, name=write)
+        df.write.parquet(folder.path, mode="append", partitionBy=self.slice_by)
+        written = {name.partition("=")[2]: f"{write}/{name}" for name in self._files.names(folder.path)}
+        if not written.keys() <= replaced:
+            raise ValueError(f"Rows of {min(written.keys() - replaced)} lie outside the slices being written")
+        held = {name: path for name, path in before["slices"].items() if name not in replaced} | written
+        manifest = {"version": before["version"] + 1, "schema": df.schema.toNullable().jsonValue(), "slices": held}
+        self._files.write_json(f"{folder.path}/{_MANIFEST}", manifest)
+        self._remove_own_except({*before["slices"].values(), *held.values()}, write)
+
+    def replace_small(self, df: DataFrame, slices: Slices) -> None:
+        """``replace`` for many slices that each suit one task, and so one file."""
+        self.replace(df.repartition(self.spark.sparkContext.defaultParallelism, self.slice_by), slices)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for the owner to remove once nothing reads or writes them."""
-        used = {folder["name"] for folder in self._latest()["folders"]}
-        return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in used]
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:08d}.json"
-
-    def _latest(self) -> dict:
-        version = self.version
-        if not version:
-            return {"version": 0, "step": None, "folders": []}
-        return self._files.read_json(self._commit_path(version))
-
-    def _scan(self, folders: list[dict], schema_json: dict) -> DataFrame:
-        """Folders that have lost the same slices to later writes share a scan."""
-        schema = StructType.fromJson(schema_json)
-        if not folders:
-            return self.spark.range(0).select(*named(**dict.fromkeys(schema.names, "NULL"))).to(schema)
-        scans = defaultdict(list)
-        for folder in folders:
-            scans[tuple(folder["replaced"])].append(f"{self.path}/data/{folder['name']}")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        parts = (reader.parquet(*paths).where(f"NOT {one_of(self.slice_by, gone)}") for gone, paths in scans.items())
-        return reduce(DataFrame.union, (part.to(schema) for part in parts))
-
-    def _write(self, df: DataFrame, slices: Slices | None, step: Step, replace: bool) -> None:
-        if (slices is None) != (self.slice_by is None):
-            raise ValueError("Name the slices of a write if, and only if, the table is sliced")
-        commit = self._latest()
-        if step is not None and step == commit["step"]:
-            return
-        written = set(_WHOLE_TABLE if slices is None else slices)
-        folders = [_without(folder, written) for folder in commit["folders"]] if replace else commit["folders"]
-        absorbed = [] if replace else _pop_due_appends(folders)
-        if absorbed:
-            df = df.unionByName(self._scan(absorbed, commit["schema"]))
-        held = sorted(written.union(*(folder["slices"] for folder in absorbed)))
-        writes = 1 + sum(folder["writes"] for folder in absorbed)
-        folders.append({"name": self._write_folder(df, held), "slices": held, "replaced": [], "writes": writes})
-        version = commit["version"] + 1
-        self._files.write_json(
-            self._commit_path(version),
-            {
-                "version": version,
-                "step": commit["step"] if step is None else step,
-                "schema": df.schema.toNullable().jsonValue(),
-                "folders": [folder for folder in folders if folder["slices"]],
-            },
-        )
-
-    def _write_folder(self, df: DataFrame, slices: Slices) -> str:
-        name = f"write=w{uuid.uuid4().hex}"
-        if self.slice_by:
-            inside = f"assert_true({one_of(self.slice_by, slices)}, 'A row lies outside the slices being written')"
-            checked = F.expr(f"IF({inside} IS NULL, {self.slice_by}, NULL)")
-            df = df.withColumn(self.slice_by, checked).sortWithinPartitions(self.slice_by)
-        df.write.parquet(f"{self.path}/data/{name}", partitionBy=self.slice_by if self.divided else None)
-        return name
-
-
-def _without(folder: dict, slices: set) -> dict:
-    """A commit's entry for a folder, after the slices have been replaced. Their rows stay in its files, unread."""
-    held = set(folder["slices"])
-    return {**folder, "slices": sorted(held - slices), "replaced": sorted({*folder["replaced"], *(held & slices)})}
-
-
-def _pop_due_appends(folders: list[dict]) -> list[dict]:
-    """Take off the last folders that the next append should absorb, the way a counter carries its digits."""
-    due, writes, run = [], 1, APPENDS_PER_FOLDER - 1
-    while [folder["writes"] for folder in folders[-run:]] == [writes] * run:
-        due += [folders.pop() for _ in range(run)]
-        writes *= APPENDS_PER_FOLDER
-    return due
-
-
-def yearly_table(spark: SparkSession, path: str) -> StoredTable:
-    """A table divided into ``year=<yyyy>`` folders by its column ``year``."""
-    return StoredTable(spark, path, slice_by="year", divided=True)
+        """Slices that were replaced or never took effect, for the owner to remove once nothing reads or writes them."""
+        writes = (f"{_WRITE}{number}" for number in self._write_numbers())
+        present = {f"{write}/{name}" for write in writes for name in self._files.names(f"{self.path}/{write}")}
+        return [f"{self.path}/{folder}" for folder in sorted(present - set(self._manifest()["slices"].values()))]
+
+    def _write_numbers(self) -> list[int]:
+        return sorted(int(name.removeprefix(_WRITE)) for name in self._files.names(self.path))
+
+    def _manifest(self) -> dict:
+        paths = (f"{self.path}/{_WRITE}{number}/{_MANIFEST}" for number in reversed(self._write_numbers()))
+        return next(map(self._files.read_json, filter(self._files.exists, paths)), {"version": 0, "slices": {}})
+
+    def _remove_own_except(self, needed: set[str], latest: str) -> None:
+        for write in self._own_writes.keys() - {latest}:
+            names = self._files.names(f"{self.path}/{write}")
+            spent = [name for name in names if f"{write}/{name}" not in needed]
+            if spent == names:
+                self._own_writes.pop(write).remove()
+            else:
+                self._own_writes[write].remove_entries(spent)

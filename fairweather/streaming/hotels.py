@@ -5,13 +5,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.expressions import named
-from fairweather.operators.joins import join_summary
-from fairweather.operators.months import months_in
+from fairweather.jobs.refresh import BUCKETS, settle_buckets
+from fairweather.operators.columns import derive_columns
 from fairweather.plans.hotels import BY_RESIDENCE, hotel_series
 from fairweather.plans.series import latest_figures, unrevised_figures, valid_revisions
 from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.scratch import materialize, materialized
-from fairweather.sources.stored_table import StoredTable, slices_in
+from fairweather.sources.stored_table import StoredTable, month_and_bucket, slices_in
 from fairweather.sources.tables import read_table
 from fairweather.streaming.maintained import MaintainedTable
 
@@ -21,35 +21,44 @@ _TOTAL = [*BY_RESIDENCE, "ref_month"]
 class HotelNightsStream(MaintainedTable):
     """Nights per department, residence and month, starting from the wide table of figures.
 
-    Revisions are appended to the stored figures, and the totals that they touch are added up again from the figures
-    in force. Unlike adding differences, that gathers no rounding error and needs no order of arrival.
+    The figures in force are stored by month and bucket of totals. A batch rewrites the slices that it revises, and
+    their totals are added up again. Unlike adding differences, that gathers no rounding error and needs no order of
+    arrival.
     """
 
     follows = "series_revisions"
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog: DataFrame, values: DataFrame, rules: Rules = CORRECTED
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: DataFrame,
+        values: DataFrame,
+        rules: Rules = CORRECTED,
+        buckets: int = BUCKETS,
     ) -> None:
-        super().__init__(spark, folder, slice_by="ref_month")
+        super().__init__(spark, folder)
         labels = hotel_series(catalog, rules).groupBy("idbank", *BY_RESIDENCE).agg(*named(copies="count(*)"))
         self.labels = materialize(labels)
-        self.figures = StoredTable(spark, f"{folder}/figures", slice_by="ref_month")
+        self.figures = StoredTable(spark, f"{folder}/figures", "slice")
+        self._slice = month_and_bucket("ref_month", ", ".join(BY_RESIDENCE), settle_buckets(spark, folder, buckets))
         if not self.result.version:
-            self.figures.replace(unrevised_figures(values).join(self.labels, "idbank"), months_in(values))
-            self.result.replace(_totals(self.figures.read()), months_in(values))
+            self._take_in(unrevised_figures(values))
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
-        catalog = read_table(spark, data_dir, "series_catalog")
-        return cls(spark, folder, catalog, read_table(spark, data_dir, "series_values"))
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str, buckets: int = BUCKETS) -> Self:
+        catalog, values = (read_table(spark, data_dir, table) for table in ("series_catalog", "series_values"))
+        return cls(spark, folder, catalog, values, buckets=buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(self.spark, latest_figures(valid_revisions(batch)).join(self.labels, "idbank")) as revised:
-            months = slices_in(revised, "ref_month")
-            self.figures.append(revised, months, batch_id)
-            touched = revised.select(*_TOTAL).distinct()
-            rivals = join_summary(self.figures.read(months), touched, _TOTAL, "left_semi")
-            self.result.replace_keys(_totals(latest_figures(rivals, BY_RESIDENCE)), touched, months, batch_id)
+        self._take_in(latest_figures(valid_revisions(batch)))
+
+    def _take_in(self, figures: DataFrame) -> None:
+        with materialized(self.spark, derive_columns(figures.join(self.labels, "idbank"), slice=self._slice)) as new:
+            slices = slices_in(new, "slice")
+            rivals = new.unionByName(self.figures.read(slices)) if self.figures.version else new
+            self.figures.replace_small(latest_figures(rivals, BY_RESIDENCE), slices)
+        self.replace_totals(_totals(self.figures.read(slices)), self._slice, slices)
 
 
 def _totals(figures: DataFrame) -> DataFrame:

@@ -6,29 +6,32 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fairweather.functions.expressions import one_of
+from fairweather.jobs.refresh import BUCKETS
+from fairweather.operators.columns import derive_columns
 from fairweather.sources.stored_table import StoredTable
 
 
 class MaintainedTable(ABC):
     """A result below ``folder`` that is brought up to date after every batch of a stream.
 
-    After a stop Spark repeats the unfinished batch under the same number. Every write names that number as its step,
-    so tables that already have the batch skip it, and no row is lost or counted twice.
+    After a stop Spark repeats the unfinished batch. Every write replaces slices by what they should hold, so a table
+    that already has the batch ends up the same, and no row is lost or counted twice.
     """
 
     # The source table that arrives as a stream.
     follows = "daily_weather"
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, slice_by: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.result = StoredTable(spark, f"{folder}/result", slice_by)
+        self.result = StoredTable(spark, f"{folder}/result", "slice")
 
     @classmethod
     @abstractmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
-        """The job, with its static inputs taken from the source tables."""
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str, buckets: int = BUCKETS) -> Self:
+        """The job, with its static inputs from the source tables. A new store divides a month into ``buckets``."""
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output reaches ``apply``."""
@@ -40,7 +43,19 @@ class MaintainedTable(ABC):
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.result.read().drop("_slice")
+        return self.result.read().drop("slice")
+
+    def replace_totals(self, totals: DataFrame, part: str, changed: list[str]) -> None:
+        """Put ``totals`` in place of the result's rows whose expression ``part`` is among those ``changed``.
+
+        A result per department and month does not grow with the data, so it has a slice per year, with which ``part``
+        begins.
+        """
+        years = {f"y{name[:4]}" for name in changed}
+        rows = derive_columns(totals, slice=f"concat('y', left({part}, 4))")
+        if self.result.version:
+            rows = rows.unionByName(self.result.read(years).where(f"NOT {one_of(part, changed)}"))
+        self.result.replace_small(rows, years)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the stream from where the last run stopped. ``trigger`` is as for ``DataStreamWriter.trigger``."""

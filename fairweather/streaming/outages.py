@@ -5,14 +5,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.expressions import named
+from fairweather.jobs.refresh import BUCKETS
 from fairweather.operators.columns import derive_columns, derive_once
 from fairweather.plans.daily import dated_reports
-from fairweather.sources.scratch import materialized
-from fairweather.sources.stored_table import slices_in
 from fairweather.streaming.maintained import MaintainedTable
 
-_STATION_BUCKETS = 64
-
 
 def reporting_stretches(reports: DataFrame, max_step: int = 7) -> DataFrame:
     """Runs of a station's dates that lie at most ``max_step`` days apart, each with the outage before it.
@@ -35,20 +32,30 @@ def reporting_stretches(reports: DataFrame, max_step: int = 7) -> DataFrame:
 
 
 class OutageStream(MaintainedTable):
-    """Each station's stretches and outages. A late report may join two stretches, so a station is replaced whole."""
+    """Each station's stretches and outages.
+
+    A late report may join two stretches, so a batch stores all stretches of the stations that it changes, as a slice
+    of its own, and a station's latest slice counts. Every ``gather_every`` batches the slices are made one again.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, slice_by="_slice")
+    def __init__(self, spark: SparkSession, folder: str, gather_every: int = 32) -> None:
+        super().__init__(spark, folder)
+        self.gather_every = gather_every
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str, buckets: int = BUCKETS) -> Self:
         return cls(spark, folder)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return derive_columns(reporting_stretches(stream), _slice=f"pmod(xxhash64(station), {_STATION_BUCKETS})")
+        return reporting_stretches(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(self.spark, batch) as stretches:
-            self.result.replace_keys(stretches, stretches.select("station"), slices_in(stretches, "_slice"), batch_id)
+        self.result.replace(derive_columns(batch, slice=f"{batch_id}L"), [batch_id])
+        if len(self.result.slices) >= self.gather_every:
+            self.result.replace(derive_columns(self.read(), slice=f"{batch_id}L"), [*self.result.slices, batch_id])
+
+    def read(self) -> DataFrame:
+        ranked = derive_columns(self.result.read(), age="rank() OVER (PARTITION BY station ORDER BY slice DESC)")
+        return ranked.where("age = 1").drop("slice", "age")

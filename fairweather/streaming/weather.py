@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fairweather.functions.dates import is_month
 from fairweather.functions.text import joined
 from fairweather.jobs.concurrency import together
-from fairweather.jobs.refresh import IncrementalMonths
+from fairweather.jobs.refresh import BUCKETS, IncrementalMonths, settle_buckets
 from fairweather.operators.columns import derive_columns
+from fairweather.operators.joins import join_summary
 from fairweather.plans import monthly
 from fairweather.plans.daily import invalid_reports
 from fairweather.plans.hotels import read_clean_nights
@@ -16,44 +17,51 @@ from fairweather.plans.places import Departments, read_departments
 from fairweather.plans.tourism import add_nights
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
 from fairweather.sources.scratch import materialize, materialized
-from fairweather.sources.stored_table import StoredTable, slices_in
+from fairweather.sources.stored_table import StoredTable, month_and_bucket, slices_in
 from fairweather.streaming.maintained import MaintainedTable
 
 
 class MonthlyWeatherStream(MaintainedTable):
     """Department months in which every report counts, repeats and corrections included.
 
-    Spark's state store holds the running station months. Those that a batch changes replace their stored rows, and
-    the department rows of their months are made again.
+    Spark's state store holds the running station months. They are also stored by month and bucket of departments. A
+    batch rewrites the slices of those that it changes, and the department rows of these slices are made again.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, departments: Departments, rules: Rules = ORIGINAL) -> None:
-        super().__init__(spark, folder, slice_by="_slice")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        departments: Departments,
+        rules: Rules = ORIGINAL,
+        buckets: int = BUCKETS,
+    ) -> None:
+        super().__init__(spark, folder)
         self.departments = departments
         self.rules = rules
-        self.station_months = StoredTable(spark, f"{folder}/station_months", slice_by="_slice")
+        self.station_months = StoredTable(spark, f"{folder}/station_months", "slice")
+        # Dates are not validated here, so all malformed ones count as one month and cannot multiply the slices.
+        month = f"IF({is_month(joined('year', 'mo'))}, {joined('year', 'mo')}, 'none')"
+        self._slice = month_and_bucket(month, "departement", settle_buckets(spark, folder, buckets))
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
-        return cls(spark, folder, read_departments(spark, data_dir))
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str, buckets: int = BUCKETS) -> Self:
+        return cls(spark, folder, read_departments(spark, data_dir), buckets=buckets)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return _sliced(monthly.summarise_stations(monthly.in_year_folders(stream, self.rules), self.rules))
+        return monthly.summarise_stations(monthly.in_year_folders(stream, self.rules), self.rules)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(self.spark, batch) as changed:
-            months = slices_in(changed, "_slice")
-            tagged = monthly.tag_station_months(changed, self.departments)
-            self.station_months.replace_keys(tagged, changed.select(*monthly.STATION_MONTH), months, batch_id)
-        self.result.replace(_sliced(monthly.summarise_departments(self.station_months.read(months))), months, batch_id)
-
-
-def _sliced(months: DataFrame) -> DataFrame:
-    """Dates are not validated here, so all malformed ones share a slice and cannot multiply the slices."""
-    period = joined("year", "mo")
-    return derive_columns(months, _slice=f"IF({is_month(period)}, {period}, 'malformed')")
+            rows = derive_columns(monthly.tag_station_months(changed, self.departments), slice=self._slice)
+            slices, keys = slices_in(rows, "slice"), monthly.STATION_MONTH
+            if self.station_months.version:
+                stored = self.station_months.read(slices)
+                rows = rows.unionByName(join_summary(stored, changed.select(*keys), keys, "left_anti"))
+            self.station_months.replace_small(rows, slices)
+        self.replace_totals(monthly.summarise_departments(self.station_months.read(slices)), self._slice, slices)
 
 
 class WeatherTourismStream(MaintainedTable):
@@ -66,22 +74,28 @@ class WeatherTourismStream(MaintainedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, departments: Departments, nights: DataFrame, rules: Rules = CORRECTED
+        self,
+        spark: SparkSession,
+        folder: str,
+        departments: Departments,
+        nights: DataFrame,
+        rules: Rules = CORRECTED,
+        buckets: int = BUCKETS,
     ) -> None:
-        super().__init__(spark, folder, slice_by="ref_month")
+        super().__init__(spark, folder)
         self.nights = materialize(nights)
         self.rules = rules
-        self.weather = IncrementalMonths(spark, folder, departments, rules)
-        self.invalid_reports = StoredTable(spark, f"{folder}/quarantine/reports")
+        self.weather = IncrementalMonths(spark, folder, departments, rules, buckets)
+        self.invalid_reports = StoredTable(spark, f"{folder}/quarantine/reports", "batch")
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str) -> Self:
-        return cls(spark, folder, read_departments(spark, data_dir, CORRECTED), read_clean_nights(spark, data_dir))
+    def from_tables(cls, spark: SparkSession, data_dir: str, folder: str, buckets: int = BUCKETS) -> Self:
+        departments = read_departments(spark, data_dir, CORRECTED)
+        return cls(spark, folder, departments, read_clean_nights(spark, data_dir), buckets=buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        invalid = derive_columns(invalid_reports(batch, self.rules), batch=f"{batch_id}L")
         (weather, months), _ = together(
-            self.spark,
-            lambda: self.weather.take_in(batch, batch_id),
-            lambda: self.invalid_reports.append(invalid_reports(batch, self.rules), step=batch_id),
+            self.spark, lambda: self.weather.take_in(batch), lambda: self.invalid_reports.replace(invalid, [batch_id])
         )
-        self.result.replace(add_nights(weather, self.nights, self.rules), months, batch_id)
+        self.replace_totals(add_nights(weather, self.nights, self.rules), "ref_month", months)

@@ -27,6 +27,7 @@ def local_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # On so little data the optimising compiler takes more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -72,10 +73,10 @@ def stop_before_commit(folder_name: str) -> Iterator[None]:
     """Let the code in the block lose its application after writing, but before committing, to the named table."""
     write_json = FileSystem.write_json
 
-    def failing(files: FileSystem, path: str, content: object) -> None:
-        if f"/{folder_name}/" in path:
+    def failing(files: FileSystem, path: str, content: object, replace: bool = False) -> None:
+        if f"/{folder_name}/" in path and content:
             raise OSError("made-up loss of the application")
-        write_json(files, path, content)
+        write_json(files, path, content, replace)
 
     with mock.patch.object(FileSystem, "write_json", failing), pytest.raises(Exception, match="made-up loss"):
         yield

@@ -5,11 +5,13 @@ import csv
 import pytest
 
 from fairweather.sources import csv_files
-from tests.support import assert_rows, frame, rows_of, session_settings
+from tests.support import assert_rows, frame, physical_plan, rows_of, session_settings
 
 # Made-up fields with everything that CSV can get wrong.
 AWKWARD = ['x "y", z', " padded ", "007", "a;b", "a\nb", "a\r\nb", "back\\", '\\"', "#é", "", None]
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1000"}
+
 
 @pytest.fixture
 def awkward(spark):
@@ -61,24 +63,79 @@ def test_only_the_years_asked_for_are_read(spark, tmp_path):
         csv_files.read_year_range(spark, root, range(2013, 2016))
 
 
-def test_a_reordered_header_is_never_read_by_position(spark, tmp_path):
-    root = write_files(tmp_path, {"a.csv": "A,B\n1,2\n", "b.csv": "B,A\n2,1\n"})
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_csv(spark, root).collect()
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    root = write_files(tmp_path, {"a.csv": "A,B\r\n1,2\r\n\r\n", "b.csv": '"b",a,Text\n4,3,5', "empty.csv": ""})
+    table = csv_files.read_csv(spark, root)
+    assert table.columns == ["A", "B", "Text"]
+    assert_rows(table, [("1", "2", None), ("3", "4", "5")])
+
+
+def test_a_name_may_stand_only_once_in_a_header(spark, tmp_path):
+    with pytest.raises(ValueError, match="a stands twice"):
+        csv_files.read_csv(spark, write_files(tmp_path, {"a.csv": "A,a\n1,2\n"}))
+
+
+@pytest.mark.parametrize("max_lines", [1, 100])
+def test_a_damaged_line_is_refused_or_set_aside_and_costs_no_other(spark, tmp_path, max_lines):
+    # Lines damaged on purpose: cut inside quotes, cut short, too long, and with text after a closing quote.
+    damaged = {1: '1,"cut', 30: "30", 31: "31,x,y", 70: '70,"a"b', 98: '"98'}
+    lines = [damaged.get(n, f'{n},"x, y"' if n % 2 else f'{n},5" of rain') for n in range(100)]
+    root = write_files(tmp_path / "in", {"broken.csv": "\n".join(["A,B", *lines])})
+    with pytest.raises(Exception, match=r"Damaged line \(\w+\) in .*broken.csv"):
+        csv_files.read_csv(spark, root, max_lines=max_lines).where("A = '0'").count()
+
+    table = csv_files.read_csv(spark, root, max_lines=max_lines, quarantine=f"{tmp_path}/aside")
+    assert_rows(table, [(str(n), "x, y" if n % 2 else '5" of rain') for n in range(100) if n not in damaged])
+    reasons = [(text, "bad_quoting" if '"' in text else "wrong_field_count") for text in damaged.values()]
+    set_aside = spark.read.parquet(f"{tmp_path}/aside").where("endswith(file_path, 'broken.csv')")
+    assert_rows(set_aside.drop("file_path"), reasons)
+
+
+def test_a_large_file_is_parsed_by_many_tasks_without_a_shuffle(spark, tmp_path):
+    root = write_files(tmp_path, {"values.csv": "A;B\n" + "".join(f'{n};"x;y"\n' for n in range(3000))})
+    with session_settings(spark, SMALL_BLOCKS):
+        table = csv_files.read_csv(spark, f"{root}/values.csv", ";")
+        numbers, tasks = zip(*rows_of(table.selectExpr("int(A)", "spark_partition_id()")))
+    assert sorted(numbers) == list(range(3000)) and len(set(tasks)) > 20
+    assert "hashpartitioning" not in physical_plan(table)
+
+
+def test_line_breaks_in_fields_survive_splitting_and_damage_nearby(spark, tmp_path):
+    # Made-up fields whose lines look like records, or like the ends of others.
+    fields = [*filter(None, AWKWARD), "a\n1,2,3\nb", "\n", ',\n\n"",', "long\n" * 500]
+    records = [[str(n), fields[n % len(fields)], fields[n // len(fields)]] for n in range(len(fields) ** 2)]
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["N", "A", "B"], *records[:90]])
+        file.write('0,"cut short\r\n')
+        csv.writer(file).writerows(records[90:])
+    with session_settings(spark, SMALL_BLOCKS):
+        table = csv_files.read_csv(spark, f"{tmp_path}/a.csv", quarantine=f"{tmp_path}/aside", extra={"place": "order"})
+    assert rows_of(table.orderBy("place").drop("place")) == list(map(tuple, records))
+    assert spark.read.parquet(f"{tmp_path}/aside").count() == 1
+
+
+@pytest.mark.parametrize("skip", [1, 2])
+def test_every_file_loses_its_subheader_and_records_keep_their_order(spark, tmp_path, skip):
+    files = {"1.csv": '\ufeffA;B\n"second\nheader";x\nz;0\nz;1\n', "2.csv": "B;A\nshort\n2;y\n3;y\n4;y\n"}
+    table = csv_files.read_csv(spark, write_files(tmp_path, files), ";", skip=skip, extra={"place": "order"})
+    assert "".join(row.B for row in table.orderBy("place").collect()) == ["01234", "134"][skip - 1]
+
 
+def test_more_files_take_no_more_jobs(spark, tmp_path):
+    def jobs(files: int) -> int:
+        root = write_files(tmp_path / str(files), {f"{n}.csv": f"A,B\nsub,header\n{n},x\n" for n in range(files)})
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", root)
+        assert csv_files.read_csv(spark, root, skip=1).count() == files
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
 
-def test_records_keep_their_order_across_files_and_line_breaks(spark, tmp_path):
-    files = {"1.csv": '﻿A;B\n"second\nheader";x\nz;1\n', "2.csv": "B;A\n" + "".join(f"{n};y\n" for n in range(2, 50))}
-    records = csv_files.read_in_order(spark, write_files(tmp_path, files), "place", ";")
-    for skip in (1, 2):
-        data = csv_files.skip_subheader(records, "place", skip).orderBy("place")
-        assert rows_of(data.select("B")) == [(str(n),) for n in range(skip, 50)]
+    assert jobs(100) <= jobs(2) + 1
 
 
 def test_lines_are_numbered_in_order_even_when_files_are_split(spark, tmp_path):
     files = {"2010/a +é.csv": ["head", "", "x"], "2011/b.csv": [f"line {n}" for n in range(500)]}
     root = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, SMALL_BLOCKS):
         numbered = csv_files.read_lines(spark, root)
     expected = [(name, line) for name, lines in files.items() for line in lines]
     assert rows_of(numbered.orderBy("line_id").drop("line_id")) == expected

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from fairweather import CORRECTED, ORIGINAL, cli
-from fairweather.jobs import files
+from fairweather.jobs import files, ingest
 from fairweather.jobs.runner import run_jobs
+from fairweather.plans.quality import station_delivery_audit
 from fairweather.plans.tourism import department_weather_tourism
-from fairweather.sources.outputs import Output
 from tests.support import assert_rows, stop_before_commit
 
 ORIGINAL_2018, CORRECTED_2018 = (replace(rules, first_year=2018, last_year=2018) for rules in (ORIGINAL, CORRECTED))
@@ -94,7 +94,7 @@ def write_sources(root):
 
 
 def only_file(folder):
-    [file] = Path(folder).glob("part-*")
+    [file] = Path(folder).rglob("*.csv")
     return file
 
 
@@ -157,17 +157,45 @@ def test_original_result(outputs):
 
 
 def test_corrected_result_from_the_command_line(spark, sources, tmp_path):
-    cli.main(["run", str(sources), str(tmp_path), "--corrected", "--split-files", *ONLY_2018])
-    assert_result(Output(spark, f"{tmp_path}/weather_tourism").path, CORRECTED_RESULT)
+    cli.main(["run", str(sources), str(tmp_path), "--corrected", "--max-lines", "1", *ONLY_2018])
+    assert_result(f"{tmp_path}/weather_tourism", CORRECTED_RESULT)
 
 
 def test_loaded_tables_give_the_same_result(spark, sources, tmp_path):
-    cli.main(["load", str(sources), str(tmp_path), "--delivery", str(sources), *ONLY_2018])
+    cli.main(["load", str(sources), str(tmp_path), "--delivery", str(sources)])
     assert_rows(department_weather_tourism(spark, str(tmp_path), ORIGINAL_2018), ORIGINAL_RESULT)
     cli.main(["query", "weather_file_audit", str(tmp_path), "--out", f"{tmp_path}/audit"])
     assert_rows(spark.read.parquet(f"{tmp_path}/audit"), [("2018/daily.csv", "accepted", 7, 7, 0, True)])
 
 
+def test_a_load_sets_damaged_lines_aside_and_gives_copies_one_id(spark, tmp_path):
+    inputs, tables = write_sources(tmp_path / "in"), str(tmp_path / "tables")
+    header, first, *_ = SOURCES["2018/daily.csv"].splitlines()
+    # A copy, a line cut short on purpose, and a correction.
+    (inputs / "2018/daily.csv").write_text("\n".join([header, first, first, first[:28], first.replace("32.0", "7")]))
+    ingest.load_tables(spark, str(inputs), tables, tables=["daily_weather"])
+    account = ingest.account_for_load(spark, tables, ["daily_weather"])
+    assert_rows(account.where("field = 'temp_mean'"), [("daily_weather", "temp_mean", 3, 1, 3, 9)])
+    assert_rows(station_delivery_audit(spark, tables).select("stored_rows", "reports", "days"), [(3, 2, 1)])
+    assert spark.read.parquet(f"{tables}/daily_weather.parquet").orderBy("report_id").tail(1)[0].temp_mean == "7"
+
+
+def test_daily_files_may_differ_in_their_column_order(spark, outputs, tmp_path):
+    header, *rows = csv.reader(SOURCES["2018/daily.csv"].splitlines())
+    (tmp_path / "2018").mkdir()
+    for name, step, some in (("a", 1, rows[::2]), ("b", -1, rows[1::2])):
+        with (tmp_path / f"2018/{name}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows(row[::step] for row in [header, *some])
+    path = files.monthly_weather(spark, str(tmp_path), outputs["format_centroids"], f"{tmp_path}/out", ORIGINAL_2018)
+    assert sorted(records(path)) == sorted(records(outputs["monthly_weather"]))
+
+
+def test_the_station_list_can_be_written_in_parts(spark, sources, outputs, tmp_path):
+    stations, centres = f"{sources}/stations.csv", outputs["format_centroids"]
+    path = files.assign_stations(spark, stations, centres, f"{tmp_path}/out", single_file=False)
+    assert_rows(*(spark.read.csv(folder, header=True) for folder in (path, outputs["assign_stations"])))
+
+
 def test_another_country(spark, sources, outputs, tmp_path):
     spain = replace(ORIGINAL_2018, country="SP")
     path = files.monthly_weather(spark, str(sources), outputs["format_centroids"], f"{tmp_path}/out", spain)
@@ -176,8 +204,12 @@ def test_another_country(spark, sources, outputs, tmp_path):
 
 def test_centres_replace_their_output_but_other_jobs_refuse(spark, sources, tmp_path):
     target = f"{tmp_path}/centres"
-    first, second = (files.format_centroids(spark, f"{sources}/coords.csv", target) for _ in range(2))
-    assert Output(spark, target).path == second != first
+    (tmp_path / "fewer.csv").write_text("\n".join(SOURCES["coords.csv"].splitlines()[:3]), "utf-8")
+    for source in (f"{sources}/coords.csv", f"{tmp_path}/fewer.csv"):
+        assert files.format_centroids(spark, source, target) == target
+    assert_rows(spark.read.csv(target, header=True), [("01", "Ain", "a", "n1", "46.09944", "5.34889")])
+    with pytest.raises(FileExistsError, match="holds centres"):
+        files.format_centroids(spark, f"{sources}/coords.csv", str(tmp_path))
     with pytest.raises(FileExistsError):
         files.assign_stations(spark, f"{sources}/stations.csv", target, str(tmp_path))
 
@@ -209,7 +241,7 @@ def test_a_stopped_run_resumes_and_redoes_only_what_is_out_of_date(spark, tmp_pa
     with pytest.raises(FileNotFoundError, match="has finished"):
         files.weather_tourism(spark, f"{out}/monthly_weather", f"{out}/hotel_nights", f"{tmp_path}/early")
 
-    stopped = snapshot()
+    stopped = {file: time for file, time in snapshot().items() if file.parent.name != "hotel_nights"}
     assert resume() == ["hotel_nights", "weather_tourism"]
     finished = snapshot()
     assert stopped.items() <= finished.items()
@@ -220,3 +252,7 @@ def test_a_stopped_run_resumes_and_redoes_only_what_is_out_of_date(spark, tmp_pa
 
     (inputs / "2018/daily.csv").write_text(SOURCES["2018/daily.csv"].replace("DELTA", "SIGMA"))
     assert resume() == ["monthly_weather", "weather_tourism"]
+
+    (inputs / "coords.csv").write_text(SOURCES["coords.csv"].replace("46° 05′", "46° 06′"), "utf-8")
+    assert resume() == ["format_centroids", "assign_stations", "monthly_weather", "weather_tourism"]
+    assert snapshot().keys() == finished.keys()

@@ -6,36 +6,50 @@ from datetime import datetime
 import pytest
 
 from fairweather import CORRECTED, cli
-from fairweather.jobs import publish
+from fairweather.jobs import files, publish
 from fairweather.jobs.merges import DailyWeatherStore, FigureStore
 from fairweather.jobs.refresh import MonthlyWeatherStore
 from fairweather.plans.climate import find_heat_waves, heat_waves
-from fairweather.plans.daily import tag_days
-from fairweather.plans.places import Departments, read_departments
+from fairweather.plans.daily import read_clean_months, tag_days
+from fairweather.plans.places import read_departments
 from fairweather.plans.places_sql import COMMUNE_POSITIONS
-from fairweather.sources.stored_table import StoredTable, yearly_table
 from tests.odd_rows import HEADER, line, report, revision
 from tests.support import assert_rows, frame, rows_of, sql_rows, stop_before_commit, table_rows
+from tests.worked_examples import CENTRES, Example, label, write_rows
 
 CUTOFF = datetime(2019, 1, 1)
 
 
-def test_a_rerun_replaces_only_the_years_it_covers(spark, small_tables, tmp_path):
-    cli.main(["build", "daily_weather_clean", small_tables, str(tmp_path)])
-    table = yearly_table(spark, f"{tmp_path}/daily_weather_clean")
-    first = table.read()
-    reasons = StoredTable(spark, f"{tmp_path}/quarantine/daily_weather_clean").read().select("reason").distinct()
-    assert_rows(reasons, [("no_station",), ("bad_date",), ("date_out_of_range",)])
+def test_a_rerun_replaces_only_the_years_it_covers(spark, tmp_path):
+    def run(dates, rules):
+        data_dir = Example(None, [], daily_weather=[report(obs_date=day) for day in dates]).write(tmp_path)
+        publish.weather_tourism_clean(spark, data_dir, str(tmp_path), rules)
+        return spark.read.parquet(f"{tmp_path}/weather_tourism_clean").select("year", "ref_month")
+
+    assert run(["2017-01-01", "2018-01-01", "2019-01-01"], CORRECTED).count() == 3
+    rerun = run(["2016-06-01", "2018-02-01"], replace(CORRECTED, first_year=2018))
+    assert_rows(rerun, [(2017, "2017-01"), (2018, "2018-02")])
+
 
-    publish.daily_weather_clean(spark, small_tables, str(tmp_path), replace(CORRECTED, first_year=2018))
-    assert_rows(table.read(), first)
-    new_files = set(table.read().inputFiles()) - set(first.inputFiles())
-    assert {file.split("/")[-2] for file in new_files} == {"year=2018", "year=2019"}
+def test_the_hotel_job_reads_the_repaired_catalog(spark, tmp_path):
+    catalog = [label("1", "01-SOUTH"), label("1"), label(None)]
+    publish.series_catalog_repair(spark, Example(None, [], series_catalog=catalog).write(tmp_path), str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/quarantine/series_catalog_repair").count() == 1
+    (tmp_path / "values.csv").write_text("idBank;2019-01\n1;5\n")
+    january = replace(CORRECTED, first_year=2019, last_month=1)
+    paths = (f"{tmp_path}/{name}" for name in ("series_catalog_repair.csv", "values.csv", "out"))
+    files.hotel_nights(spark, *paths, january)
+    assert_rows(spark.read.csv(f"{tmp_path}/out", header=True), [("South", "Ensemble", "5.0")])
 
 
-def test_analyses_can_start_from_the_stored_clean_days(spark, small_tables, tmp_path):
-    publish.daily_weather_clean(spark, small_tables, str(tmp_path))
-    days = yearly_table(spark, f"{tmp_path}/daily_weather_clean").read()
+def test_analyses_can_start_from_the_published_clean_days(spark, small_tables, tmp_path):
+    cli.main(["build", "daily_weather_clean", small_tables, str(tmp_path)])
+    reasons = spark.read.parquet(f"{tmp_path}/quarantine/daily_weather_clean").select("reason").distinct()
+    assert_rows(reasons, [("no_station",), ("bad_date",), ("date_out_of_range",)])
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        publish.daily_weather_clean(spark, small_tables, str(tmp_path))
+
+    days = spark.read.parquet(f"{tmp_path}/daily_weather_clean")
     waves = rows_of(find_heat_waves(tag_days(days, read_departments(spark, small_tables, CORRECTED))))
     assert waves
     assert_rows(waves, heat_waves(spark, small_tables))
@@ -43,7 +57,7 @@ def test_analyses_can_start_from_the_stored_clean_days(spark, small_tables, tmp_
 
 def test_communes_without_a_valid_position_are_set_aside_with_their_text(spark, small_tables, tmp_path):
     publish.convert_commune_coords(spark, small_tables, str(tmp_path))
-    set_aside = StoredTable(spark, f"{tmp_path}/quarantine/convert_commune_coords").read()
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine/convert_commune_coords")
     expected = f"""SELECT record_no, dms, status FROM ({COMMUNE_POSITIONS}) JOIN commune_coords USING (record_no)
                    WHERE status <> 'ok'"""
     assert_rows(set_aside.select("record_no", "dms", "status"), sql_rows(small_tables, expected))
@@ -84,28 +98,34 @@ def test_an_older_revision_neither_overrides_nor_revives_a_figure(spark, tmp_pat
     assert_rows(store.invalid_revisions.read().select("revision_id", "reason"), [(6, "no_id")])
 
 
-@pytest.mark.parametrize("stopped_at", ["station_months", "department_months"])
-def test_a_stopped_refresh_resumes_and_rewrites_only_touched_months(spark, tmp_path, stopped_at):
-    centres = frame(
-        spark,
-        "record_no int, dep_num string, departement string, lat double, lon double",
-        [(1, "01", "South", 45, 2), (2, "02", "North", 50, 2)],
-    )
-    reports = [
-        report("a", "2015-05-01"),
-        report("a", "2015-06-01"),
-        report("a", "2015-06-01", CUTOFF, latitude="50"),
-        report("b", "2015-07-01", datetime(2019, 2, 1)),
-    ]
-    store = MonthlyWeatherStore(spark, str(tmp_path), Departments(centres, CORRECTED), CUTOFF)
-    store.build(table_rows(spark, "daily_weather", reports))
+@pytest.fixture
+def archive(tmp_path):
+    (tmp_path / "data/daily_weather.parquet").mkdir(parents=True)
+    return tmp_path / "data"
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    departments = read_departments(spark, Example(None, []).write(tmp_path), CORRECTED)
+    return MonthlyWeatherStore(spark, f"{tmp_path}/store", departments, CUTOFF)
+
+
+def deliver(archive, number, *reports):
+    write_rows(archive / f"daily_weather.parquet/file {number}.parquet", "daily_weather", reports, 100 * number)
+
+
+@pytest.mark.parametrize("stopped_at", ["subtotals", "department_months"])
+def test_a_stopped_refresh_resumes_and_rewrites_only_touched_months(archive, store, stopped_at):
+    moved = report("a", "2015-06-01", CUTOFF, latitude="50")
+    deliver(archive, 1, report("a", "2015-05-01"), report("a", "2015-06-01"), moved)
+    store.build(str(archive))
     first_build, untouched_files = rows_of(store.read()), store.months.read(["2015-05"]).inputFiles()
     with stop_before_commit(stopped_at):
-        store.refresh(table_rows(spark, "daily_weather", reports[:3]))
+        store.refresh(str(archive))
     assert_rows(store.read(), first_build)
-    assert store.read_until == CUTOFF
 
-    assert store.refresh(table_rows(spark, "daily_weather", reports)) == ["2015-06", "2015-07"]
+    deliver(archive, 2, report("b", "2015-07-01", datetime(2019, 2, 1)))
+    assert store.refresh(str(archive)) == ["2015-06", "2015-07"]
     assert_rows(
         store.read().select("departement", "ref_month", "days", "prcp", "is_new", "late_days"),
         [
@@ -115,4 +135,21 @@ def test_a_stopped_refresh_resumes_and_rewrites_only_touched_months(spark, tmp_p
         ],
     )
     assert store.months.read(["2015-05"]).inputFiles() == untouched_files
-    assert store.refresh(table_rows(spark, "daily_weather", reports)) == [] and store.months.version == 2
+    assert store.refresh(str(archive)) == [] and store.months.version == 2
+
+
+def test_a_report_counts_whenever_it_lands_and_whatever_its_time_says(spark, archive, store):
+    def refreshed():
+        months = store.refresh(str(archive))
+        assert_rows(store.read().drop("is_new", "late_days"), read_clean_months(spark, str(archive)))
+        return months
+
+    write_rows(archive / "department_coords.parquet", "department_coords", CENTRES)
+    now = datetime(2019, 6, 1)
+    newest, far_future = report("a", "2015-01-01", now), report("b", "2015-02-01", datetime(2999, 1, 1))
+    deliver(archive, 1, newest, far_future)
+    assert refreshed() == ["2015-01", "2015-02"]
+    deliver(archive, 2, report("c", "2015-03-01", now), report("d", "2015-04-01", datetime(2015, 5, 1)))
+    assert refreshed() == ["2015-03", "2015-04"]
+    deliver(archive, 1, newest, far_future, report("a", "2015-01-01", now, temp_mean="68"))
+    assert refreshed() == ["2015-01", "2015-02"]

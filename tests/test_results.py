@@ -1,11 +1,14 @@
 """Every exact result against its SQL statement, on the sample tables with the odd rows added."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fairweather.jobs import merges, merges_sql, publish, refresh, refresh_sql
 from fairweather.plans import (
+    catalog_sql,
     climate,
     climate_sql,
     daily,
@@ -71,6 +74,7 @@ STATEMENTS = {
     hotels.nights_year_over_year: hotels_sql.NIGHTS_YEAR_OVER_YEAR,
     hotels.nights_like_for_like: hotels_sql.NIGHTS_LIKE_FOR_LIKE,
     hotels.nights_yearly_ranking: hotels_sql.NIGHTS_YEARLY_RANKING,
+    hotels.hotel_nights_vintages: hotels_sql.NIGHTS_BY_VINTAGE,
     tourism.department_weather_tourism: tourism_sql.WEATHER_TOURISM,
     tourism.corrected_weather_tourism: tourism_sql.CORRECTED_WEATHER_TOURISM,
     tourism.department_name_matches: tourism_sql.DEPARTMENT_NAME_MATCHES,
@@ -87,21 +91,29 @@ STATEMENTS = {
     publish.convert_commune_coords: places_sql.COMMUNE_POSITIONS,
     publish.read_weather_files: delivery_sql.DELIVERED_REPORTS,
     publish.series_revision_history: series_sql.REVISION_HISTORY,
+    publish.series_catalog_repair: catalog_sql.REPAIRED_CATALOG,
     merges.daily_weather_upsert: merges_sql.MERGED_DAYS,
     merges.series_revision_merge: series_sql.REVISED_FIGURES,
     refresh.monthly_weather_refresh: refresh_sql.REFRESHED_MONTHS,
 }
 
 
+def scalable(df):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(df))
+    return df
+
+
 @pytest.fixture(scope="module")
 def checks(spark, tables, request):
+    """Whatever a query writes on the way has its plan checked too."""
+
     def check(query):
-        result = query(spark, tables)
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
-        assert_matches_sql(result, tables, STATEMENTS[query])
+        assert_matches_sql(scalable(query(spark, tables)), tables, STATEMENTS[query])
 
-    with side_by_side(request, "query", check) as started:
-        yield started
+    checked_writer = property(lambda df: DataFrameWriter(scalable(df)))
+    with mock.patch.object(type(spark.range(0)), "write", checked_writer):
+        with side_by_side(request, "query", check) as started:
+            yield started
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
