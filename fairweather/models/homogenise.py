@@ -15,7 +15,7 @@ from fairweather.operators.aggregate import top_per_key
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.tiles import nearest_by_tiles
 from fairweather.plans.daily import monthly_temperatures, read_clean_days
-from fairweather.sources.scratch import materialize
+from fairweather.sources.scratch import LoopState, materialize, materialized
 
 _STATION_MONTH = ["station", "month_no"]
 _EDGE_MONTHS = 3
@@ -51,23 +51,39 @@ def station_series(days: DataFrame) -> DataFrame:
 def homogenise(station_months: DataFrame, test: JumpTest = JumpTest()) -> DataFrame:
     """Bring each series to the level of its latest part. Passes repeat until one finds no further jump.
 
+    After the first, a pass looks only at the stations whose comparisons have changed, and stores only the jumps.
+
     Gives every station month with its ``temp_mean``, the ``jump`` that begins in it (else null), the ``adjustment``
     for all later jumps, and the ``homogenised`` temperature. A series that cannot be compared stays as it is.
     """
-    series = materialize(
-        derive_columns(station_months, month_no=month_index("ref_month"), jump="double(NULL)", adjustment="0D")
-    )
+    series = materialize(derive_columns(station_months, month_no=month_index("ref_month")))
     links = materialize(_neighbour_links(series, test))
-    later_jumps = (
-        "sum(jump) OVER (PARTITION BY station ORDER BY month_no DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    while not (found := materialize(_clearest_jumps(_steps(series, links, test), test))).isEmpty():
-        marked = derive_columns(series.join(found, _STATION_MONTH, "left"), jump="coalesce(jump, step)").drop("step")
-        series = materialize(derive_columns(marked, adjustment=f"coalesce({later_jumps}, 0)"))
-    corrected = derive_columns(series, homogenised="temp_mean + adjustment")
+    state, due = LoopState(), links
+    jumps = series.selectExpr(*_STATION_MONTH, "0D AS jump", "true AS is_new").limit(0)
+    while True:
+        with materialized(series.sparkSession, _clearest_jumps(_steps(series, jumps, due, test), test)) as found:
+            if found.isEmpty():
+                break
+            jumps = state.store(derive_columns(jumps, is_new="false").union(derive_columns(found, is_new="true")))
+        due = _links_to_redo(links, jumps.where("is_new").select("station"))
+    corrected = derive_columns(_adjusted(series, jumps), homogenised="temp_mean + adjustment")
     return corrected.select("station", "ref_month", "temp_mean", "jump", "adjustment", "homogenised")
 
 
+def _adjusted(series: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Append the ``jump`` that begins in each month and the ``adjustment`` for the later ones."""
+    per_station = jumps.groupBy("station").agg(*named(jumps="sort_array(collect_list(struct(month_no, jump)))"))
+    later = "aggregate(jumps, 0D, (total, each) -> total + IF(each.month_no > month_no, each.jump, 0))"
+    here = "get(filter(jumps, each -> each.month_no = month_no), 0).jump"
+    return derive_columns(series.join(per_station, "station", "left"), jump=here, adjustment=f"coalesce({later}, 0)")
+
+
+def _links_to_redo(links: DataFrame, corrected: DataFrame) -> DataFrame:
+    """All links of the corrected stations and of those compared with one. No other verdict can have changed."""
+    comparing = links.join(corrected.toDF("neighbour"), "neighbour", "left_semi").select("station")
+    return links.join(corrected.union(comparing).distinct(), "station", "left_semi")
+
+
 def _neighbour_links(series: DataFrame, test: JumpTest) -> DataFrame:
     """Whom to compare with in each month, among the stations whose records are long enough to show a step."""
     placed = derive_columns(series.where("lat IS NOT NULL"), months="count(*) OVER (PARTITION BY station)")
@@ -78,11 +94,12 @@ def _neighbour_links(series: DataFrame, test: JumpTest) -> DataFrame:
     return close.select(*_STATION_MONTH, "neighbour")
 
 
-def _steps(series: DataFrame, links: DataFrame, test: JumpTest) -> DataFrame:
+def _steps(series: DataFrame, jumps: DataFrame, links: DataFrame, test: JumpTest) -> DataFrame:
     """For each station month without a jump yet, what the comparisons with its neighbours say of a step there.
 
     ``step`` and ``score`` come from the ``pairs`` with long enough records, ``edge`` from the months next to it.
     """
+    series = _adjusted(series, jumps)
     own = series.selectExpr(*_STATION_MONTH, "jump", "temp_mean + adjustment AS own")
     theirs = series.selectExpr("station AS neighbour", "month_no", "temp_mean + adjustment AS theirs")
     differences = links.join(theirs, ["neighbour", "month_no"]).join(own, _STATION_MONTH)

@@ -1,12 +1,14 @@
 """Monthly temperature and rain anywhere, by fixed rank kriging (after Cressie and Johannesson, 2008).
 
-A value is the month's anomaly plus a bounded number of local terms: a base, the elevation, and smooth bumps around
-knots at three scales. Each local term has a constant part and a yearly wave. One pass over the station months sums the
-normal equations of five folds of stations. From those alone follow the smoothing that predicts unseen stations best,
-and the size of the error to expect.
+A value is a sum of local terms: a base, smooth bumps around knots at three scales, slopes across the widest bumps, and
+the elevation. Each term has a constant part and a yearly wave. The regional ones also have a part of their own in every
+month, so the north can have a cold March while the south has not. Spark sums the products of the terms per month and
+fold of stations. From those alone follow the smoothing that predicts unseen stations best, and the error to expect.
 """
 
+import itertools
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -17,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairweather.functions.dates import month_at_index, month_index
 from fairweather.functions.expressions import named
 from fairweather.functions.numbers import number
-from fairweather.operators.aggregate import top_per_key
-from fairweather.operators.arrays import append_computed, as_lists, as_numpy, sum_over_rows
+from fairweather.operators.arrays import append_computed, as_lists, as_matrix, as_numpy
 from fairweather.operators.columns import derive_columns, require_columns
 from fairweather.operators.sphere import unit_vectors
 from fairweather.plans.daily import by_month, french_with_position, read_clean_days
@@ -32,15 +33,21 @@ log = logging.getLogger(__name__)
 # What is predicted, and the column of its standard error.
 TARGETS = {"temp_mean": "temp_sd", "rain_mm_per_day": "rain_sd"}
 
-_KNOT_SPACINGS_DEGREES = (24, 6, 1.5)
-_KNOTS_PER_SCALE = 64
+# Knots stand on grids of these spacings, in degrees. All but the finest vary by month.
+KNOT_SPACINGS = (24.0, 6.0, 1.5)
+
+# The sums that are collected grow with the square of the knots. A wider area needs wider spacings.
+MAX_KNOTS = 300
+
+# A slope of weight 1 rises by this much over the width of its bump.
+_STEEPNESS = 4
 _FOLDS = 5
-_SMOOTHINGS = 10.0 ** np.arange(-3, 4)
+_LASTING_SMOOTHINGS, _MONTHLY_SMOOTHINGS = 10.0 ** np.arange(-3, 4), 10.0 ** np.arange(-4, 3, 2)
 
 
 @dataclass(frozen=True)
 class Basis:
-    """The columns of the model: the local terms times each of the ``waves``, then one for each month."""
+    """The local terms, with the knots in order of falling spacing, and how their effects may vary over the months."""
 
     knots: np.ndarray
     spacings: np.ndarray
@@ -51,34 +58,83 @@ class Basis:
     @property
     def waves(self) -> np.ndarray:
         angles = np.arange(self.months) * np.pi / 6
-        return np.array([np.ones(self.months), np.cos(angles), np.sin(angles)])
+        return np.column_stack([np.ones(self.months), np.cos(angles), np.sin(angles)])
+
+    @property
+    def slopes(self) -> int:
+        """Each of the widest bumps has one along each axis of space."""
+        return 3 * np.count_nonzero(self.spacings == self.spacings.max(initial=0))
+
+    @property
+    def terms(self) -> int:
+        return self.slopes + len(self.knots) + 2
 
     @property
-    def size(self) -> int:
-        return len(self.waves) * (len(self.knots) + 2) + self.months
+    def regional(self) -> int:
+        """So many of the first terms have an anomaly in each month."""
+        return 1 + self.slopes + np.count_nonzero(self.spacings > self.spacings.min(initial=np.inf))
 
     def local_terms(self, places: pa.RecordBatch) -> np.ndarray:
-        """The base, the bumps and, last, the standardised elevation, which is zero where it is unknown."""
-        closeness = unit_vectors(as_numpy(places, "lat"), as_numpy(places, "lon")) @ self.knots.T
+        """The base, the slopes, the bumps and, last, the standardised elevation, which is zero where it is unknown."""
+        vectors = unit_vectors(as_numpy(places, "lat"), as_numpy(places, "lon"))
         height = (as_numpy(places, "elevation") - self.elevation_mean) / self.elevation_sd
-        bumps = np.exp((closeness - 1) / np.radians(self.spacings) ** 2)
-        return np.column_stack([np.ones(len(places)), bumps, np.nan_to_num(height)])
+        widths, widest = np.radians(self.spacings), slice(self.slopes // 3)
+        bumps = np.exp((vectors @ self.knots.T - 1) / widths**2)
+        slopes = (vectors[:, None] - self.knots[widest]) * (_STEEPNESS * bumps / widths)[:, widest, None]
+        return np.column_stack([np.ones(len(places)), slopes.reshape(len(places), -1), bumps, np.nan_to_num(height)])
 
-    def penalty(self, smoothing: float) -> np.ndarray:
-        """The base is all but free, and finer bumps are expected to be smaller."""
-        local = [1e-3, *(smoothing * (max(_KNOT_SPACINGS_DEGREES) / self.spacings) ** 2), 1]
-        return np.diag(np.append(np.tile(local, len(self.waves)), np.ones(self.months)))
+    def penalty(self, smoothing: float, base: float) -> np.ndarray:
+        """For each term. Finer bumps are expected to be smaller."""
+        fineness = (self.spacings.max(initial=0) / self.spacings) ** 2
+        return np.array([base, *[smoothing] * self.slopes, *(smoothing * fineness), 1])
 
 
 class Fit(NamedTuple):
-    """A prediction ``x @ weights`` has the variance ``noise + x @ covariance @ x``."""
+    """In month m, local terms x predict ``x @ effects[m]`` with the variance ``noise + x @ covariances[m] @ x``."""
 
-    weights: np.ndarray
-    covariance: np.ndarray
+    effects: np.ndarray
+    covariances: np.ndarray
     noise: float
     held_out_error: float
 
 
+class _Equations:
+    """The penalised normal equations of some monthly products, with each month's anomaly eliminated."""
+
+    def __init__(self, products: np.ndarray, basis: Basis, monthly_smoothing: float) -> None:
+        self.basis, self.waves, regional = basis, basis.waves, slice(basis.regional)
+        monthly_penalty = np.diag(basis.penalty(monthly_smoothing, base=1)[regional])
+        self.own = np.zeros((basis.months, basis.terms, basis.terms))
+        self.own[:, regional, regional] = _inverse(products[:, regional, regional] + monthly_penalty)
+        self.anomalies = self.own[:, :, regional] @ products[:, regional]
+        reduced = products[:, :-1] - products[:, :-1, regional] @ self.anomalies[:, regional]
+        pairs = np.einsum("ma,mb,mij->aibj", self.waves, self.waves, reduced[:, :, :-1], optimize=True)
+        self.right = (self.waves.T @ reduced[:, :, -1]).ravel()
+        self.left = pairs.reshape(len(self.right), -1)
+
+    def solve(self, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+        """By month, what the waves and what the anomaly add to the effect of each term."""
+        lasting = self.waves @ np.linalg.solve(self._penalised(smoothing), self.right).reshape(-1, self.basis.terms)
+        return lasting, self.anomalies[:, :, -1] - np.einsum("mij,mj->mi", self.anomalies[:, :, :-1], lasting)
+
+    def covariances(self, smoothing: float) -> np.ndarray:
+        """Of each month's effects, for a noise of 1."""
+        terms = self.basis.terms
+        inverse = _inverse(self._penalised(smoothing)).reshape(-1, terms, self.waves.shape[1], terms)
+        lasting = np.einsum("ma,mb,aibj->mij", self.waves, self.waves, inverse, optimize=True)
+        remaining = np.eye(terms) - self.anomalies[:, :, :-1]
+        return remaining @ lasting @ remaining.swapaxes(1, 2) + self.own
+
+    def _penalised(self, smoothing: float) -> np.ndarray:
+        """The base is all but free."""
+        return self.left + np.diag(np.tile(self.basis.penalty(smoothing, base=1e-3), self.waves.shape[1]))
+
+
+def _inverse(matrices: np.ndarray) -> np.ndarray:
+    # Not np.linalg.inv: its threaded factorisation deadlocks in some OpenBLAS builds once the JVM has been forked.
+    return np.linalg.pinv(matrices, hermitian=True)
+
+
 @dataclass(frozen=True)
 class ClimateSurface:
     """A fitted surface. Its size does not depend on the number of stations."""
@@ -88,15 +144,23 @@ class ClimateSurface:
     first_year: int
 
     @classmethod
-    def fit(cls, station_months: DataFrame, rules: Rules = CORRECTED) -> Self:
-        """Learn from rows of ``station``, ``lat``, ``lon``, ``elevation``, ``ref_month`` and the ``TARGETS``."""
+    def fit(
+        cls,
+        station_months: DataFrame,
+        rules: Rules = CORRECTED,
+        area: DataFrame | None = None,
+        spacings: tuple[float, ...] = KNOT_SPACINGS,
+    ) -> Self:
+        """Learn from rows of ``station``, ``lat``, ``lon``, ``elevation``, ``ref_month`` and the ``TARGETS``.
+
+        Every grid point that is the nearest to some station is a knot, however little was measured there. If ``area``
+        gives the places to be predicted, it must also be the nearest to one of those.
+        """
         month_no = f"{month_index('ref_month')} - {rules.first_year * 12}"
         fold = f"pmod(xxhash64(station), {_FOLDS})"
-        points = materialize(derive_columns(station_months, month_no=month_no, fold=fold))
-        basis = _choose_basis(points, 12 * len(rules.years))
-        shape = (len(TARGETS), _FOLDS, basis.size + 1, basis.size + 1)
-        products = sum_over_rows(points, lambda batch: _cross_products(batch, basis), shape)
-        fits = {target: _cross_validate(folds, basis) for target, folds in zip(TARGETS, products)}
+        points = materialize(derive_columns(station_months, month_no=month_no, fold=fold).drop("station", "ref_month"))
+        basis = _choose_basis(points, area or points, spacings, 12 * len(rules.years))
+        fits = {target: _cross_validate(folds, basis) for target, folds in zip(TARGETS, _cross_products(points, basis))}
         for target, fit in fits.items():
             log.info("Root mean squared error of %s at unseen stations: %.2f", target, fit.held_out_error)
         return cls(basis, fits, rules.first_year)
@@ -119,77 +183,70 @@ class ClimateSurface:
         return derive_columns(predictions, rain_mm_per_day="IF(rain_mm_per_day < 0, 0, rain_mm_per_day)")
 
 
-def _choose_basis(points: DataFrame, months: int) -> Basis:
-    """At each scale, the knots are the grid points around which most was measured."""
-    spacings = ", ".join(f"double({spacing})" for spacing in _KNOT_SPACINGS_DEGREES)
-    nodes = (
-        derive_columns(points, spacing=f"explode(array({spacings}))")
-        .select("spacing", *named(lat="rint(lat / spacing) * spacing", lon="rint(lon / spacing) * spacing"))
-        .groupBy("spacing", "lat", "lon")
-        .count()
-    )
-    knots = top_per_key(nodes, ["spacing"], "count DESC, lat, lon", _KNOTS_PER_SCALE).toArrow()
-    vectors = unit_vectors(as_numpy(knots, "lat"), as_numpy(knots, "lon"))
+def _choose_basis(points: DataFrame, area: DataFrame, spacings: tuple[float, ...], months: int) -> Basis:
+    def grid_points(places: DataFrame) -> DataFrame:
+        scaled = derive_columns(places, spacing=f"explode(array({', '.join(f'double({each})' for each in spacings)}))")
+        return scaled.select("spacing", *named(row="bigint(rint(lat / spacing))", column="bigint(rint(lon / spacing))"))
+
+    nodes = grid_points(points).intersect(grid_points(area)).limit(MAX_KNOTS + 1).toArrow()
+    if len(nodes) > MAX_KNOTS:
+        raise ValueError(f"The area needs more than {MAX_KNOTS} knots; choose wider spacings than {spacings}")
+    knots = nodes.sort_by([(name, "descending") for name in nodes.column_names])
+    spacing, row, column = (as_numpy(knots, name) for name in nodes.column_names)
     mean, sd = points.selectExpr("coalesce(avg(elevation), 0)", "greatest(stddev_pop(elevation), 1)").first()
-    return Basis(vectors, as_numpy(knots, "spacing"), mean, sd, months)
+    return Basis(unit_vectors(row * spacing, column * spacing), spacing, mean, sd, months)
 
 
-def _cross_products(batch: pa.RecordBatch, basis: Basis) -> np.ndarray:
-    """For each target and fold, the products of all columns of the model and, last, of the target."""
-    month, fold, local = as_numpy(batch, "month_no"), as_numpy(batch, "fold"), basis.local_terms(batch)
-    design = np.hstack([*(local * wave[month, None] for wave in basis.waves), np.eye(basis.months)[month]])
+def _cross_products(points: DataFrame, basis: Basis) -> np.ndarray:
+    """By target, fold and month, the products of all local terms and, last, of the target."""
 
-    def products(values: np.ndarray, chosen_fold: int) -> np.ndarray:
-        chosen = np.isfinite(values) & (fold == chosen_fold)
-        rows = np.column_stack([design[chosen], values[chosen]])
-        return rows.T @ rows
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(TARGETS), basis.terms + 1, basis.terms + 1))
+        for batch in batches:
+            local = basis.local_terms(batch)
+            for total, values in zip(totals, (as_numpy(batch, target) for target in TARGETS)):
+                rows = np.column_stack([local, values])[np.isfinite(values)]
+                total += rows.T @ rows
+        yield batch.select(["fold", "month_no"])[:1].append_column("sums", as_lists(totals.reshape(1, -1)))
 
-    return np.array([[products(as_numpy(batch, target), each) for each in range(_FOLDS)] for target in TARGETS])
+    groups = points.groupBy("fold", "month_no").applyInArrow(add_up, "fold bigint, month_no int, sums array<double>")
+    products = np.zeros((_FOLDS, basis.months, len(TARGETS), basis.terms + 1, basis.terms + 1))
+    for rows in filter(len, groups.toArrow().to_batches()):
+        sums = as_matrix(rows, "sums").reshape(-1, *products.shape[2:])
+        products[as_numpy(rows, "fold"), as_numpy(rows, "month_no")] = sums
+    return np.moveaxis(products, 2, 0)
 
 
 def _cross_validate(folds: np.ndarray, basis: Basis) -> Fit:
     total = folds.sum(axis=0)
-    rows_per_month = total.diagonal()[-1 - basis.months : -1]
-    rows = rows_per_month.sum()
+    measured, rows = total[:, 0, 0] > 0, total[:, 0, 0].sum()
     if not rows:
-        return Fit(np.full(basis.size, np.nan), total[:-1, :-1], np.nan, np.nan)
-
-    def held_out_squares(fold: np.ndarray, smoothing: float) -> float:
-        others = total - fold
-        residual = np.append(np.linalg.solve(others[:-1, :-1] + basis.penalty(smoothing), others[:-1, -1]), -1)
-        return max(0, residual @ fold @ residual)
-
-    mean_squares = {each: sum(held_out_squares(fold, each) for fold in folds) / rows for each in _SMOOTHINGS}
-    smoothing = min(mean_squares, key=mean_squares.get)
-    # Not np.linalg.inv: its threaded factorisation deadlocks in some OpenBLAS builds once the JVM has been forked.
-    inverse = np.linalg.pinv(total[:-1, :-1] + basis.penalty(smoothing), hermitian=True)
+        return Fit(np.full((basis.months, basis.terms), np.nan), total[:, :-1, :-1], np.nan, np.nan)
+
+    squares = dict.fromkeys(itertools.product(_LASTING_SMOOTHINGS, _MONTHLY_SMOOTHINGS), 0.0)
+    for fold, monthly in itertools.product(folds, _MONTHLY_SMOOTHINGS):
+        others = _Equations(total - fold, basis, monthly)
+        for smoothing in _LASTING_SMOOTHINGS:
+            residuals = np.column_stack([sum(others.solve(smoothing)), -np.ones(basis.months)])
+            squares[smoothing, monthly] += max(0, (residuals[:, None] @ fold @ residuals[:, :, None]).sum())
+    best = smoothing, monthly = min(squares, key=squares.get)
+    equations = _Equations(total, basis, monthly)
+    (lasting, anomalies), covariances = equations.solve(smoothing), equations.covariances(smoothing)
     # The noise is set so that the variance stated for the stations is, on average, what was seen when holding them out.
-    noise = mean_squares[smoothing] / (1 + (inverse * total[:-1, :-1]).sum() / rows)
-    weights, covariance = inverse @ total[:-1, -1], noise * inverse
+    noise = squares[best] / (rows + (covariances * total[:, :-1, :-1]).sum())
+    covariances *= noise
     # An unmeasured month may be as unusual as the measured ones were.
-    unmeasured = np.flatnonzero(rows_per_month == 0) - basis.months
-    covariance[unmeasured, unmeasured] = np.mean(weights[-basis.months :][rows_per_month > 0] ** 2)
-    return Fit(weights, covariance, noise, mean_squares[smoothing] ** 0.5)
+    seen = anomalies[measured].T @ anomalies[measured] / measured.sum()
+    covariances[~measured] += seen - noise * equations.own[~measured]
+    return Fit(lasting + anomalies, covariances, noise, (squares[best] / rows) ** 0.5)
 
 
 def _predict(places: pa.RecordBatch, basis: Basis, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
-    """Means and standard errors by place and month, without building a row of the model for each pair of them."""
-    local, waves = basis.local_terms(places), basis.waves
-    terms, split = (len(waves), local.shape[1]), -basis.months
-    effects = fit.weights[:split].reshape(terms).T @ waves
-    means = local @ effects + fit.weights[split:]
-
-    blocks = fit.covariance[:split, :split].reshape(*terms, *terms).swapaxes(1, 2)
-    per_pair_of_waves = np.array([[(local @ block * local).sum(axis=1) for block in row] for row in blocks])
-    with_levels = np.einsum("akm,am->km", fit.covariance[:split, split:].reshape(*terms, -1), waves)
-    variances = (
-        fit.noise
-        + np.einsum("abp,am,bm->pm", per_pair_of_waves, waves, waves, optimize=True)
-        + 2 * local @ with_levels
-        + fit.covariance.diagonal()[split:]
-        + np.isnan(as_numpy(places, "elevation"))[:, None] * effects[-1] ** 2
-    )
-    return means, np.sqrt(variances)
+    """Means and standard errors by place and month."""
+    local = basis.local_terms(places)
+    of_effects = np.column_stack([(local @ covariance * local).sum(axis=1) for covariance in fit.covariances])
+    of_height = np.isnan(as_numpy(places, "elevation"))[:, None] * fit.effects[:, -1] ** 2
+    return local @ fit.effects.T, np.sqrt(fit.noise + of_effects + of_height)
 
 
 def station_climate(days: DataFrame, min_days: int = 10) -> DataFrame:
@@ -208,7 +265,7 @@ def station_climate(days: DataFrame, min_days: int = 10) -> DataFrame:
 
 def commune_climate_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and daily rain, with standard errors, for every month at every commune that has a valid position."""
-    surface = ClimateSurface.fit(station_climate(read_clean_days(spark, data_dir)))
     communes = located_communes(read_table(spark, data_dir, "commune_coords"))
-    places = communes.selectExpr("record_no", "commune_code", "lat", "lon", "double(NULL) AS elevation")
+    places = materialize(communes.selectExpr("record_no", "commune_code", "lat", "lon", "double(NULL) AS elevation"))
+    surface = ClimateSurface.fit(station_climate(read_clean_days(spark, data_dir)), area=places)
     return surface.predict(places).drop("lat", "lon", "elevation")

@@ -1,5 +1,7 @@
 """Climate zones: stations clustered by their mean weather instead of by department."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +50,10 @@ def _cluster(points: DataFrame, zones: int, total_squares: float) -> KMeansModel
         if unexplained < 1e-20 or (not unused and unexplained <= _MAX_UNEXPLAINED):
             return model
         attempts.append((unused, unexplained, seed, model))
-    return min(attempts)[-1]
+    unused, unexplained, _, model = min(attempts)
+    faults = f"leaves {unused} zones unused and {unexplained:.0%} of the variance unexplained"
+    warnings.warn(f"The stations form no clear zones: the best of {_MAX_STARTS} clusterings {faults}", stacklevel=3)
+    return model
 
 
 def station_climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:

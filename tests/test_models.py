@@ -3,7 +3,7 @@
 import bisect
 import json
 from datetime import date
-from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -11,23 +11,22 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from fairweather import Rules
-from fairweather.models import nights, rain, seasonal, zones
+from fairweather.models import effects, nights, rain, seasonal, zones
 from fairweather.models.homogenise import homogenise, homogenise_station_temperatures, station_series
 from fairweather.models.offsets import fit_offsets, station_temperature_offsets
 from fairweather.models.surface import TARGETS, ClimateSurface, commune_climate_surface
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.months import month_column
 from fairweather.plans.climate import approx_weather_quantiles
-from fairweather.plans.climate_sql import SORTED_READINGS, STATION_TEMPERATURE_ANOMALIES
+from fairweather.plans.climate_sql import MONTHLY_WEATHER_INDICATORS, SORTED_READINGS, STATION_TEMPERATURE_ANOMALIES
 from fairweather.plans.daily import read_clean_days
-from fairweather.plans.daily_sql import CLEAN_DAYS, REF_MONTH
-from fairweather.plans.hotels_sql import CLEAN_NIGHTS
+from fairweather.plans.daily_sql import CLEAN_DAYS, CLEAN_MONTHS, REF_MONTH
+from fairweather.plans.hotels_sql import CLEAN_HOTEL_SERIES, CLEAN_NIGHTS
 from fairweather.plans.places_sql import COMMUNE_POSITIONS
 from fairweather.plans.quality import approx_network_size, estimate_network_size
 from fairweather.plans.quality_sql import EXACT_NETWORK_SIZE
-from fairweather.plans.series_sql import LONG_FIGURES, SEASON_PROFILES
+from fairweather.plans.series_sql import CELLS, LONG_FIGURES, SEASON_PROFILES
 from fairweather.plans.tourism_sql import CLEAN_WEATHER_TOURISM
-from fairweather.sources.outputs import Output
 from fairweather.sources.tables import read_table
 from tests.support import assert_rows, data_dir, frame, rows_of, sql_rows
 
@@ -111,6 +110,35 @@ def test_few_distinct_stations_each_get_a_zone(spark, temperatures):
     assert len(pairs) == len({zone for _, zone in pairs}) == len(set(temperatures))
 
 
+def test_a_poor_clustering_is_not_passed_off_as_good(spark):
+    points = np.random.default_rng(0).normal(size=(40, 3)).tolist()
+    stations = frame(spark, "temp_mean double, daily_range double, wdsp double", points)
+    with mock.patch.object(zones, "_MAX_STARTS", 1), pytest.warns(UserWarning, match="no clear zones"):
+        zones.assign_zones(stations, zones=2)
+
+
+def test_weather_effects_equal_a_regression_on_every_pair(spark, tables):
+    statement = f"""
+        SELECT departement, residence, idbank, ref_month, temp_mean, rain_mm_per_day, ref_month[:4]::INT, ln(amount)
+        FROM (FROM ({CELLS}) WHERE amount > 0) JOIN ({CLEAN_HOTEL_SERIES}) USING (idbank)
+        JOIN ({CLEAN_MONTHS}) USING (departement, ref_month)
+        JOIN ({MONTHLY_WEATHER_INDICATORS}) USING (departement, ref_month)
+        WHERE residence IN ('France', 'Étranger', 'Ensemble')"""
+    variables, expected = [*effects.TERMS, "y"], []
+    table = pd.DataFrame(sql_rows(tables, statement), columns=["name", "residence", "idbank", "month", *variables])
+    for key, points in table.dropna().groupby(["name", "residence"]):
+        seasons = points.groupby(["idbank", points.month.str[5:]])
+        centred = (points[variables] - seasons[variables].transform("mean"))[seasons.y.transform("size") > 1]
+        x, months = centred[effects.TERMS], points.month[centred.index]
+        if months.nunique() >= 24:
+            slopes, bread = np.linalg.lstsq(x, centred.y)[0], np.linalg.pinv(x.T @ x)
+            scores = x.mul(centred.y - x @ slopes, axis=0).groupby(months).sum().to_numpy()
+            errors = np.sqrt(np.diag(bread @ scores.T @ scores @ bread))
+            expected += [(*key, term, len(x), len(scores), *fit) for term, *fit in zip(effects.TERMS, slopes, errors)]
+    assert expected
+    assert_rows(effects.weather_effect_on_nights(spark, tables), expected)
+
+
 def test_rain_model_beats_the_base_rate_and_can_be_loaded(spark, tables, tmp_path):
     result = rain.rain_day_classifier(spark, tables, str(tmp_path))
     judged = f"SELECT station, obs_date, prcp > 0 FROM ({CLEAN_DAYS}) WHERE year(obs_date) >= 2018 OR prcp IS NULL"
@@ -121,7 +149,7 @@ def test_rain_model_beats_the_base_rate_and_can_be_loaded(spark, tables, tmp_pat
     rained = days.rained.dropna().astype(float)
     assert ((days.rain_probability - rained) ** 2).mean() <= 0.5 * ((base_rate - rained) ** 2).mean()
 
-    model = PipelineModel.load(Output(spark, f"{tmp_path}/rain_day_classifier").path)
+    model = PipelineModel.load(f"{tmp_path}/rain_day_classifier")
     columns = ", ".join(f"{name} double" for name in rain.READINGS)
     blank_day = frame(spark, f"obs_date date, {columns}", [{"obs_date": date(2020, 1, 1)}])
     assert 0 < rain.predict_rain(model, blank_day).first().rain_probability < 1
@@ -136,7 +164,7 @@ def test_nights_model_beats_each_departments_mean(spark, tables, tmp_path):
     assert_rows([row[:3] for row in rows], [row for row in sql_rows(tables, tested) if row[0] in means])
     errors = [abs(predicted - true) for *_, true, predicted in rows]
     assert sum(errors) <= 0.6 * sum(abs(means[name] - true) for name, _, true, _ in rows)
-    saved = Path(Output(spark, f"{tmp_path}/nights_from_weather_model").path)
+    saved = tmp_path / "nights_from_weather_model"
     report = json.loads((saved / "test_error.json").read_text())
     assert report["mean_absolute_error"] == pytest.approx(np.mean(errors))
 
@@ -274,6 +302,25 @@ def test_surface_predicts_unseen_places_within_its_stated_error(spark):
     assert wide.temp_sd.loc[401].mean() == pytest.approx(np.hypot(0.5, 0.0065 * metres.std()), rel=0.1)
 
 
+def test_surface_learns_regional_anomalies_and_keeps_the_knots_of_thinly_measured_places(spark):
+    rng = np.random.default_rng(5)
+    places = np.vstack([[-21, 55.5], rng.uniform([42, -5], [52, 10], (399, 2))])
+    truth = 12 + (places[:, :1].clip(42) - 47) * rng.normal(0, 0.7, 24) + rng.normal(0, 0.1, (400, 24))
+    position = "lat double, lon double, elevation double"
+    points = frame(
+        spark,
+        f"station int, {position}, ref_month string, temp_mean double, rain_mm_per_day double",
+        [(n, *places[n], 0, month_name(m), truth[n, m], None) for n in range(300) for m in range(24 if n else 1)],
+    )
+    surface = ClimateSurface.fit(points, Rules(last_year=2011))
+    assert (surface.basis.spacings == 1.5).sum() == len(np.unique(np.rint(places[:300] / 1.5), axis=0)) > 64
+    unseen = frame(spark, f"place int, {position}", [(n, *places[n], 0) for n in range(300, 400)])
+    predicted = surface.predict(unseen).toPandas().pivot(index="place", columns="ref_month").temp_mean
+    assert np.sqrt(np.mean((predicted.to_numpy() - truth[300:]) ** 2)) < 0.125
+    with pytest.raises(ValueError, match="wider spacings"):
+        ClimateSurface.fit(points, Rules(last_year=2011), spacings=(1, 0.1))
+
+
 def test_surface_covers_every_commune_and_month(spark, tables):
     result = commune_climate_surface(spark, tables).where(
         "temp_mean BETWEEN -20 AND 45 AND rain_mm_per_day BETWEEN 0 AND 20 AND temp_sd > 0 AND rain_sd > 0"
