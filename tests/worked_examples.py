@@ -138,7 +138,10 @@ _MAIN = {
         publish.daily_weather_clean,
         [("a", JUNE[0], True, 45, 40, 2), ("a", JUNE[1], True, 45, None, 3), ("b", JUNE[0], False, None, 10, 5)],
         "station obs_date french lat temp_max report_id",
-        daily_weather=[*_JUNE_REPORTS, report("b", received_at=datetime(2016, 1, 1), station_name=None, longitude="181")],
+        daily_weather=[
+            *_JUNE_REPORTS,
+            report("b", received_at=datetime(2016, 1, 1), station_name=None, longitude="181"),
+        ],
     ),
     "a station that moves changes department": Example(
         daily.tag_daily_weather,
@@ -327,9 +330,15 @@ _QUALITY = {
     ),
     "a return is a new stay and a respelling is not": Example(
         quality.station_position_history,
-        [(1, 45, JUNE[0], JUNE[1], 2, None), (2, 46, JUNE[3], JUNE[3], 1, DEGREE), (3, 45, JUNE[4], JUNE[4], 1, DEGREE)],
+        [
+            (1, 45, JUNE[0], JUNE[1], 2, None),
+            (2, 46, JUNE[3], JUNE[3], 1, DEGREE),
+            (3, 45, JUNE[4], JUNE[4], 1, DEGREE),
+        ],
         "stay_no lat first_date last_date days moved_m",
-        daily_weather=[report("a", str(day), latitude=lat) for day, lat in zip(JUNE, ["45", "+045.0", None, "46", "45"])],
+        daily_weather=[
+            report("a", str(day), latitude=lat) for day, lat in zip(JUNE, ["45", "+045.0", None, "46", "45"])
+        ],
     ),
     "the list against the reports": Example(
         quality.station_list_reconcile,
@@ -374,7 +383,12 @@ _QUALITY = {
     ),
     "a gap of half a night is still right": Example(
         hotels.residence_total_check,
-        [("2015-01", 0.5, "ok"), ("2015-02", -1, "mismatch"), ("2015-03", 1, "missing_cells"), ("2015-04", None, "incomplete")],
+        [
+            ("2015-01", 0.5, "ok"),
+            ("2015-02", -1, "mismatch"),
+            ("2015-03", 1, "missing_cells"),
+            ("2015-04", None, "incomplete"),
+        ],
         "ref_month gap status",
         **nights(
             (SOUTH, "France", {"2015-01": 6, "2015-02": 6, "2015-03": 6, "2015-04": 6}),
@@ -430,7 +444,12 @@ _CLIMATE = {
     ),
     "trailing spans count dates, not rows": Example(
         climate.rolling_station_weather,
-        [(JUNE[0], 0, 1, 50, 1), (JUNE[6], 5, 2, 100, 2), (JUNE[7], 15, 2, 150, 3), (date(2015, 7, 1), None, 0, 100, 2)],
+        [
+            (JUNE[0], 0, 1, 50, 1),
+            (JUNE[6], 5, 2, 100, 2),
+            (JUNE[7], 15, 2, 150, 3),
+            (date(2015, 7, 1), None, 0, 100, 2),
+        ],
         "obs_date temp_7d temp_days prcp_30d prcp_days",
         daily_weather=[
             *(days("a", day, 1, c)[0] for day, c in [("2015-06-01", 0), ("2015-06-07", 10), ("2015-06-08", 20)]),
@@ -439,13 +458,21 @@ _CLIMATE = {
     ),
     "a month needs ten days and an anomaly two years": Example(
         climate.station_temperature_anomalies,
-        [("a", "2015-06", 10, 10, 2, 12, -2), ("a", "2016-06", 30, 14, 2, 12, 2), ("a", "2016-07", 10, 14, 1, 14, None)],
+        [
+            ("a", "2015-06", 10, 10, 2, 12, -2),
+            ("a", "2016-06", 30, 14, 2, 12, 2),
+            ("a", "2016-07", 10, 14, 1, 14, None),
+        ],
         daily_weather=[*days("a", "2015-06-01", 10), *days("a", "2016-06-01", 40, 14), *days("a", "2017-06-01", 9, 30)],
     ),
     "a warm station that opens late is no warming": Example(
         climate.department_warming_trends,
         [("South", 1, 2, 5)],
-        daily_weather=[*days("a", "2015-06-01", 10), *days("a", "2017-06-01", 10, 11), *days("b", "2017-06-01", 10, 30)],
+        daily_weather=[
+            *days("a", "2015-06-01", 10),
+            *days("a", "2017-06-01", 10, 11),
+            *days("b", "2017-06-01", 10, 30),
+        ],
     ),
     "weights fall with the square of the distance": Example(
         climate.interpolate_department_temperature,
@@ -496,7 +523,9 @@ _TOURISM = {
         tourism.weather_nights_lag_response,
         [("South", 1, 3, -1), ("South", 3, 2, None)],
         daily_weather=_THREE_JUNES,
-        **nights((SOUTH, "Ensemble", {"2015-06": 9, "2015-07": 3, "2016-07": 2, "2017-07": 1, "2015-09": 1, "2016-09": 2})),
+        **nights(
+            (SOUTH, "Ensemble", {"2015-06": 9, "2015-07": 3, "2016-07": 2, "2017-07": 1, "2015-09": 1, "2016-09": 2}),
+        ),
     ),
     "a missing month is neither skipped nor zero": Example(
         hotels.nights_year_over_year,
@@ -531,9 +560,15 @@ _TOURISM = {
     ),
     "a trend needs thirteen months": Example(
         series.series_seasonal_adjustment,
-        [("a", "2010-06", 12, None, None, None), ("a", "2010-07", 36, 15, 2.4, 15), ("a", "2011-07", 24, None, 2.4, 10)],
+        [
+            ("a", "2010-06", 12, None, None, None),
+            ("a", "2010-07", 36, 15, 2.4, 15),
+            ("a", "2011-07", 24, None, 2.4, 10),
+        ],
         where="ref_month IN ('2010-06', '2010-07', '2011-07')",
-        series_values=[figures("a", dict.fromkeys(CORRECTED.months[:13], 12) | {"2010-01": 36, "2010-07": 36, "2011-07": 24})],
+        series_values=[
+            figures("a", dict.fromkeys(CORRECTED.months[:13], 12) | {"2010-01": 36, "2010-07": 36, "2011-07": 24}),
+        ],
     ),
     "the greatest number counts and a flag is not empty": Example(
         series.unpivot_series,
