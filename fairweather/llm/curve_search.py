@@ -48,7 +48,8 @@ def nearest_by_cosine(
             where the vectors cluster, and a good part of the table where they have no structure.
         sample_rows: The most vectors that the curves are fitted on, and the most queries in the sample.
     """
-    members, asked = (materialize(usable_vectors(df.where("exists(embedding, x -> x <> 0)"))) for df in (vectors, queries))
+    not_zero = "exists(embedding, x -> x <> 0)"
+    members, asked = (materialize(usable_vectors(df.where(not_zero))) for df in (vectors, queries))
     (member_count, query_count), widths = zip(count_and_width(members), count_and_width(asked))
     if not member_count or not query_count:
         return best_per_query(vectors.sparkSession.createDataFrame(_MATCHES.empty_table()), k)
@@ -90,9 +91,10 @@ def _brute_force(sample: pa.Table, members: DataFrame, k: int, width: int) -> Da
 
 
 def _window_for(recall: float, truth: DataFrame, places: DataFrame) -> int:
-    """The least window within which that share of the true pairs, k for each query of the sample, lies on some curve."""
+    """The least window that holds that share of the true pairs on some curve. The sample bounds their number."""
     queries = places.where("member = 0").selectExpr("vec_id AS query_id", "curve", "place AS query_place")
-    pairs = places.where("member = 1").join(F.broadcast(queries.join(F.broadcast(truth), "query_id")), ["vec_id", "curve"])
+    sought = queries.join(F.broadcast(truth), "query_id")
+    pairs = places.where("member = 1").join(F.broadcast(sought), ["vec_id", "curve"])
     gaps = pairs.groupBy("query_id", "vec_id").agg(*named(gap="min(abs(place - query_place))"))
     return gaps.selectExpr(f"coalesce(ceil(percentile(gap, {recall})), 0)").first()[0]
 

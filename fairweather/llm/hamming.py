@@ -56,7 +56,7 @@ def close_pairs(
 
 
 class ProbePlan:
-    """The partitions, and histograms of all fingerprints on a few bits at a time, from which candidates are estimated."""
+    """The partitions, and histograms of all fingerprints on a few bits at a time, to estimate candidates from."""
 
     def __init__(self, partitions: list[list[int]], max_distance: int) -> None:
         self.partitions = partitions

@@ -49,7 +49,7 @@ def match_passages(
     # The least share of its bigrams that either side has in a match, with room for rounding.
     share = literal(min_dice / (2 - min_dice) - 1e-9)
     known = _template_bigrams(docs.sparkSession, standard_templates() if templates is None else templates)
-    bounded = known.selectExpr("*", f"ceil(size(wording) * {share}) AS least", f"floor(size(wording) / {share}) AS most")
+    bounded = known.select("*", *named(least=f"ceil(size(wording) * {share})", most=f"floor(size(wording) / {share})"))
     by_size = bounded.selectExpr("*", f"explode(sequence({_size_class('least')}, {_size_class('most')})) AS size_class")
 
     # A passage with too few bigrams that any template has is dropped at once, as nearly all are.
@@ -65,7 +65,8 @@ def match_passages(
     dice = "2 * size(array_intersect(bigrams, wording)) / (size(bigrams) + size(wording))"
     candidates = passages.join(F.broadcast(by_size), like_size)
     scored = candidates.select("doc_id", "licence", *named(passage="xxhash64(bigrams)", dice=dice))
-    return scored.where(f"dice >= {literal(float(min_dice))}").groupBy("doc_id", "passage").agg(*_best()).drop("passage")
+    matches = scored.where(f"dice >= {literal(float(min_dice))}")
+    return matches.groupBy("doc_id", "passage").agg(*_best()).drop("passage")
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:

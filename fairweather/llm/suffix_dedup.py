@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fairweather.functions.expressions import named, quoted
@@ -38,6 +38,9 @@ from fairweather.operators.arrays import sorted_by
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _RUN_BYTES = 12 << 20
 
+# With more blocks than this, a task works through several in turn.
+_MAX_TASKS = 1 << 16
+
 
 def _message(*contents: str) -> pa.Schema:
     """What passes between a block and a bucket. A block numbers its runs, and sends each bucket its part of each."""
@@ -66,7 +69,8 @@ def remove_repeats(
 
     Args:
         whole_characters: Also remove the rest of a character that is cut, so that ``kept`` is valid text.
-        block_bytes: How much text a task holds at a time, on average. A document is never divided.
+        block_bytes: How much text a task holds at a time, on average. A document is never divided. Larger blocks
+            send fewer and longer messages, so give a very large corpus as much as the workers' memory allows.
         crowd: How many suffixes may begin alike before their windows are spread over the buckets.
     """
     if not MIN_WIDTH <= min_bytes <= MAX_WIDTH or not 0 < crowd < 0xFFFF:
@@ -77,7 +81,7 @@ def remove_repeats(
     steps = _Steps(min_bytes, 2 * blocks, crowd, whole_characters, places.index("doc_id"), places.index("text"))
 
     def by(df: DataFrame, number: str) -> GroupedData:
-        return df.repartitionById(blocks, F.col(number)).groupBy(F.col(number))
+        return df.repartitionById(min(blocks, _MAX_TASKS), F.col(number)).groupBy(F.col(number))
 
     # Spark reuses this shuffle for all three readings. Identical rows are spread by where they were read.
     rows = boxed(docs, block=f"int(pmod(xxhash64(doc_id, text, spark_partition_id()), {blocks}))")
@@ -89,12 +93,13 @@ def remove_repeats(
     repeats = by(runs, "bucket").applyInArrow(lambda bucket: steps.find_repeats(bucket), answers)
     both = kinds.withColumn("is_kind", F.lit(True)).union(repeats.withColumn("is_kind", F.lit(False)))
     result = StructType([rows.schema["row"], *StructType.fromDDL(_RESULTS)])
-    cut = texts.cogroup(by(both, "block")).applyInArrow(lambda block, told: steps.cut(block, told), result)
+    judged, declared = texts.cogroup(by(both, "block")), to_arrow_schema(result)
+    cut = judged.applyInArrow(lambda block, told: steps.cut(block, told).cast(declared), result)
     return unboxed(cut, kept="kept", spans="spans")
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """The same columns, with ``text`` as ``remove_repeats`` leaves it in whole characters, and any ``n_chars`` to match.
+    """The same columns, with ``text`` cut by ``remove_repeats`` in whole characters, and any ``n_chars`` to match.
 
     A document that loses all its text is dropped. One that loses nothing, such as a null or empty one, is unchanged.
     """

@@ -113,8 +113,9 @@ def train_toxicity(
             return ToxicityModel({}, float(np.log(prior)))
         toxic = bounded_sample(verdicts.where("toxic = 1").select("digest"), "digest", max_toxic)
         unlabelled = bounded_sample(digests.select("digest").distinct(), "digest", max_unlabelled)
-        roles = derive_columns(toxic, toxic="true").join(derive_columns(unlabelled, unlabelled="true"), "digest", "full")
-        chosen = texts.drop("doc_id").join(F.broadcast(roles.fillna(False)), "digest").dropDuplicates(["digest"])
+        toxic, unlabelled = derive_columns(toxic, toxic="true"), derive_columns(unlabelled, unlabelled="true")
+        roles = toxic.join(unlabelled, "digest", "full").fillna(False)
+        chosen = texts.drop("doc_id").join(F.broadcast(roles), "digest").dropDuplicates(["digest"])
         with materialized(spark, chosen) as sample:
             return _fit(sample, _telling_terms(sample, max_terms), prior)
 

@@ -56,9 +56,9 @@ def test_pruning_loses_no_match(spark, min_dice):
 
     def edited():
         words = pick.choice(templates)[1].split()
-        return " ".join(words[pick.randint(0, len(words) // 2) :] + prose(pick.random(), pick.choice([0, 2, 9])).split())
+        return " ".join([*words[pick.randint(0, len(words) // 2) :], prose(pick.random(), pick.choice([0, 2, 9]))])
 
-    rows = [(n, pick.choice([" ", "\n", "\n \n"]).join(edited() for _ in range(pick.randint(1, 3)))) for n in range(400)]
+    rows = [(n, pick.choice([" ", "\n", "\n \n"]).join(edited() for _ in range(1 + n % 3))) for n in range(400)]
     assert_rows(scan_licences(documents(spark, rows), templates, min_dice), brute_force(rows, templates, min_dice))
 
 

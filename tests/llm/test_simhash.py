@@ -60,7 +60,8 @@ def test_odd_rows_and_chains_of_near_copies(spark, length, max_distance):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
-    rows = [(4, text), (3, text), (3, text), (None, text), (9, f" {text}\n"), (4, other), (None, third), (7, ""), (6, None)]
+    rows = [(4, text), (3, text), (3, text), (None, text), (9, f" {text}\n")]
+    rows += [(4, other), (None, third), (7, ""), (6, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     expected = [(3, text), (4, other), (None, third), (6, None)]
     assert_rows(kept, [(*row, *["extra"] * len(CLASHING)) for row in expected])

@@ -60,7 +60,8 @@ def test_the_best_spelling_is_not_the_greedy_one():
 )
 def test_ids_equal_those_of_the_sentencepiece_library_ties_included(scores, texts):
     content = unigram_file({"▁": -3} | scores)
-    assert encoded(UnigramModel(content), texts) == [SentencePieceProcessor(model_proto=content).encode(t) for t in texts]
+    library = SentencePieceProcessor(model_proto=content)
+    assert encoded(UnigramModel(content), texts) == list(map(library.encode, texts))
 
 
 def test_a_large_vocabulary_on_the_sample_corpus_equals_the_library():
@@ -74,7 +75,8 @@ def test_a_large_vocabulary_on_the_sample_corpus_equals_the_library():
 def test_odd_rows_survive_the_round_trip(spark, rows):
     model = tokenizer_file(PIECES)
     both = decode_ids(encode_texts(with_clashing_columns(documents(spark, rows)), model), model)
-    assert_rows(both.selectExpr("doc_id", "decoded", "size(ids) > 0"), [(n, text or "", bool(text)) for n, text in rows])
+    expected = [(doc_id, text or "", bool(text)) for doc_id, text in rows]
+    assert_rows(both.selectExpr("doc_id", "decoded", "size(ids) > 0"), expected)
 
 
 def test_decoding_odd_ids(spark):
