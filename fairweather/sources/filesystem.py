@@ -94,5 +94,5 @@ class OwnFolder(FileSystem):
 
     def remove_entries(self, names: Collection[str]) -> None:
         """Remove some of what has been written to the folder."""
-        for name in set(names).intersection(self.names(self.path)):
+        for name in names and set(names).intersection(self.names(self.path)):
             self._fs.delete(self._path(self._location, name), True)

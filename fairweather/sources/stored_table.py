@@ -39,7 +39,7 @@ class StoredTable:
         self.path = path
         self.slice_by = slice_by
         self._files = FileSystem(spark, path)
-        self._own_writes: dict[str, OwnFolder] = {}
+        self._own_slices: dict[OwnFolder, set[str]] = {}
 
     @property
     def version(self) -> int:
@@ -67,15 +67,16 @@ class StoredTable:
         """Make the rows the whole content of the given slices. One that gets no rows is emptied."""
         before, replaced = self._manifest(), set(map(str, slices))
         write = f"{_WRITE}{max(self._write_numbers(), default=0) + 1}"
-        folder = self._own_writes[write] = OwnFolder(self.spark, self.path, name=write)
+        folder = OwnFolder(self.spark, self.path, name=write)
         df.write.parquet(folder.path, mode="append", partitionBy=self.slice_by)
         written = {name.partition("=")[2]: f"{write}/{name}" for name in self._files.names(folder.path)}
+        self._own_slices[folder] = set(written.values())
         if not written.keys() <= replaced:
             raise ValueError(f"Rows of {min(written.keys() - replaced)} lie outside the slices being written")
         held = {name: path for name, path in before["slices"].items() if name not in replaced} | written
         manifest = {"version": before["version"] + 1, "schema": df.schema.toNullable().jsonValue(), "slices": held}
         self._files.write_json(f"{folder.path}/{_MANIFEST}", manifest)
-        self._remove_own_except({*before["slices"].values(), *held.values()}, write)
+        self._remove_own_except({*before["slices"].values(), *held.values()}, folder)
 
     def replace_small(self, df: DataFrame, slices: Slices) -> None:
         """``replace`` for many slices that each suit one task, and so one file."""
@@ -94,11 +95,11 @@ class StoredTable:
         paths = (f"{self.path}/{_WRITE}{number}/{_MANIFEST}" for number in reversed(self._write_numbers()))
         return next(map(self._files.read_json, filter(self._files.exists, paths)), {"version": 0, "slices": {}})
 
-    def _remove_own_except(self, needed: set[str], latest: str) -> None:
-        for write in self._own_writes.keys() - {latest}:
-            names = self._files.names(f"{self.path}/{write}")
-            spent = [name for name in names if f"{write}/{name}" not in needed]
-            if spent == names:
-                self._own_writes.pop(write).remove()
+    def _remove_own_except(self, needed: set[str], latest: OwnFolder) -> None:
+        for folder in self._own_slices.keys() - {latest}:
+            written = self._own_slices.pop(folder)
+            if written & needed:
+                folder.remove_entries([path.partition("/")[2] for path in written - needed])
+                self._own_slices[folder] = written & needed
             else:
-                self._own_writes[write].remove_entries(spent)
+                folder.remove()

@@ -10,6 +10,9 @@ from fairweather.operators.columns import derive_columns, derive_once
 from fairweather.plans.daily import dated_reports
 from fairweather.streaming.maintained import MaintainedTable
 
+# The slice into which the others are gathered. No batch has this number, so a repeated batch cannot replace it.
+_GATHERED = -1
+
 
 def reporting_stretches(reports: DataFrame, max_step: int = 7) -> DataFrame:
     """Runs of a station's dates that lie at most ``max_step`` days apart, each with the outage before it.
@@ -54,7 +57,7 @@ class OutageStream(MaintainedTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.result.replace(derive_columns(batch, slice=f"{batch_id}L"), [batch_id])
         if len(self.result.slices) >= self.gather_every:
-            self.result.replace(derive_columns(self.read(), slice=f"{batch_id}L"), [*self.result.slices, batch_id])
+            self.result.replace(derive_columns(self.read(), slice=f"{_GATHERED}L"), [*self.result.slices, _GATHERED])
 
     def read(self) -> DataFrame:
         ranked = derive_columns(self.result.read(), age="rank() OVER (PARTITION BY station ORDER BY slice DESC)")

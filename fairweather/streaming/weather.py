@@ -16,6 +16,7 @@ from fairweather.plans.hotels import read_clean_nights
 from fairweather.plans.places import Departments, read_departments
 from fairweather.plans.tourism import add_nights
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
+from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.scratch import materialize, materialized
 from fairweather.sources.stored_table import StoredTable, month_and_bucket, slices_in
 from fairweather.streaming.maintained import MaintainedTable
@@ -67,7 +68,8 @@ class MonthlyWeatherStream(MaintainedTable):
 class WeatherTourismStream(MaintainedTable):
     """Clean department months beside hotel nights. Each station day counts once, by its last received report.
 
-    The winning reports are as many as the days, so they are kept in a table and not in the state store.
+    The winning reports are as many as the days, so they are kept in a table and not in the state store. Invalid
+    reports go to the Parquet table ``<folder>/quarantine``.
 
     Args:
         nights: Hotel nights per department, residence and month. They are computed once, when the job is set up.
@@ -86,7 +88,6 @@ class WeatherTourismStream(MaintainedTable):
         self.nights = materialize(nights)
         self.rules = rules
         self.weather = IncrementalMonths(spark, folder, departments, rules, buckets)
-        self.invalid_reports = StoredTable(spark, f"{folder}/quarantine/reports", "batch")
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, folder: str, buckets: int = BUCKETS) -> Self:
@@ -94,8 +95,12 @@ class WeatherTourismStream(MaintainedTable):
         return cls(spark, folder, departments, read_clean_nights(spark, data_dir), buckets=buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        invalid = derive_columns(invalid_reports(batch, self.rules), batch=f"{batch_id}L")
         (weather, months), _ = together(
-            self.spark, lambda: self.weather.take_in(batch), lambda: self.invalid_reports.replace(invalid, [batch_id])
+            self.spark, lambda: self.weather.take_in(batch), lambda: self._set_aside(batch, batch_id)
         )
         self.replace_totals(add_nights(weather, self.nights, self.rules), "ref_month", months)
+
+    def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
+        path = f"{self.folder}/quarantine/batch={batch_id}"
+        if not FileSystem(self.spark, path).exists(f"{path}/_SUCCESS"):
+            invalid_reports(batch, self.rules).write.parquet(path, mode="append")
