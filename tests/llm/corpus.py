@@ -18,9 +18,9 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c",
     "one",
     "One  TWO",
-    "  padded, with odd 　 spaces  and\x1c controls\x00 \n\n",
+    "  padded, with\u00a0odd \u3000 spaces\u2028 and\x1c controls\x00 \n\n",
     "it's  they'll 'S a.b,c ... 3.14, 1,000 <|endoftext|> x<|endoftext|>. <|startoftext|>",
-    "ΟΔΟΣ İstanbul é ́ ▁marker 日本語のテキスト。 한글 \U0001f642\U0001f9ec ﻿ �",
+    "ΟΔΟΣ İstanbul e\u0301 \u0301 ▁marker 日本語のテキスト。 한글 \U0001f642\U0001f9ec \ufeff \ufffd",
     "a" * 3000,
     "ab" * 700,
 ]

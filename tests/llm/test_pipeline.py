@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import odd_documents, prose, sample_rows, with_clashing_columns
-from tests.support import data_dir, frame, rows_of
+from tests.support import assert_rows, data_dir, frame, rows_of, session_settings
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -40,7 +40,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 @pytest.mark.parametrize("rows", [odd_documents(), []])
 def test_odd_rows_and_extra_columns_pass_through(spark, tmp_path, rows):
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [(*row, None, None, None) for row in rows]))
-    *filtered, packed = after_each_stage(spark, docs, tmp_path)
+    docs = docs.selectExpr("*", "map('a', array(1.5)) AS tags", "TIMESTAMP '2020-01-01 12:00:00' AS fetched")
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
+        *filtered, packed = after_each_stage(spark, docs, tmp_path)
+    assert_rows(*(table.select("tags", "fetched").limit(1) for table in (filtered[-1], docs)))
     assert all(result.dtypes == docs.dtypes for result in filtered)
     assert packed.where("piece = 0").count() == filtered[-1].count() >= len(rows) // 2
 

@@ -1,7 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
-from fairweather.llm.queries import balanced_shards
+from fairweather.llm.__main__ import main
 from fairweather.llm.queries_sql import SHARD_PLACES
 from fairweather.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import MANY_TASKS, documents, odd_documents, sample_rows, with_clashing_columns
@@ -45,8 +45,9 @@ def test_shards_are_written_as_folders(spark, tmp_path):
     assert rows_of(second.select("slot", "text")) == [(0, "3"), (1, "4"), (2, "5")]
 
 
-def test_sample_corpus(spark):
-    manifest = balanced_shards(spark, data_dir("sf0.01"))
+def test_sample_corpus_from_the_command_line(spark, tmp_path):
+    main(["balanced_shards", data_dir("sf0.01"), f"{tmp_path}/manifest"])
+    manifest = spark.read.parquet(f"{tmp_path}/manifest")
     assert_matches_sql(manifest.select("doc_id", "size", "shard", "slot"), data_dir("sf0.01"), SHARD_PLACES)
     expected = [(n, zlib.crc32(text.encode()), "bytes", None) for n, text in sample_rows("documents", "doc_id", "text")]
     assert_rows(manifest.select("doc_id", "text_crc32", "law", "grown_shard"), expected)

@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, odd_documents, prose, sample_rows, token
 from tests.support import assert_rows, data_dir
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 ᠎  　.,'!aZs1éßΣİ́日한\U0001f642", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 \u180e  \u3000.,'!aZs1éßΣİ\u0301日한\U0001f642", "'ll", "<|endoftext|>"]
 
 
 @cache

@@ -83,7 +83,7 @@ def test_decoding_odd_ids(spark):
     # Made-up lists: control pieces around "▁t" and "in", ids that name no piece, and half a character.
     lists = [[1, 261, 262, 261, 2], None, [], [261, None, -5, 32000], [3 + 0xC3]]
     decoded = decode_ids(frame(spark, "ids array<int>", [(ids,) for ids in lists]), tokenizer_file(PIECES))
-    assert [text for _, text in rows_of(decoded)] == ["tin t", "", "", "t ⁇  ⁇  ⁇ ", "�"]
+    assert [text for _, text in rows_of(decoded)] == ["tin t", "", "", "t ⁇  ⁇  ⁇ ", "\ufffd"]
 
 
 def test_the_library_reads_the_sample_corpus_back(spark):
