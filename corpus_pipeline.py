@@ -1,8 +1,10 @@
-"""From raw documents to packed training sequences, in four stages.
+"""From raw documents to packed training sequences, in four stages: ``python corpus_pipeline.py DATA OUT``.
 
 Each stage takes what the one before kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.llm import queries
@@ -10,6 +12,7 @@ from fairweather.llm.packing import pack_pieces
 from fairweather.llm.simhash import drop_near_duplicates
 from fairweather.llm.suffix_dedup import without_repeats
 from fairweather.llm.tables import read_table
+from fairweather.session import build_session
 from fairweather.sources.scratch import LoopState
 
 
@@ -47,3 +50,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = latest.store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack the documents of a data folder.")
+    parser.add_argument("data_dir")
+    parser.add_argument("out", help="a new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.out)
