@@ -83,35 +83,35 @@ class ToxicityModel:
 
 def train_toxicity(
     docs: DataFrame,
-    reviews: DataFrame,
+    labels: DataFrame,
     prior: float | None = None,
     max_toxic: int = 10_000,
     max_unlabelled: int = 30_000,
     max_terms: int = 4_000,
 ) -> ToxicityModel:
-    """Learn from the documents that ``reviews`` confirms as toxic, against documents drawn regardless of label.
+    """Learn from the documents that ``labels`` confirms as toxic, against documents drawn regardless of label.
 
-    Each distinct text counts once, and is confirmed if any review of any copy says so. If none is, this warns and
+    Each distinct text counts once, and is confirmed if any label of any copy says so. If none is, this warns and
     returns a model that accepts everything.
 
     Args:
-        reviews: Rows of ``doc_id`` and ``toxic``, 1 or 0. Nulls in either say nothing.
-        prior: The share of toxic texts in the corpus; by default that among the reviewed ones. That is the only use
-            of the zeros, so give it if only toxic texts are reported, or if reviewers do not draw at random.
+        labels: Rows of ``doc_id`` and ``toxic``, 1 or 0. Nulls in either say nothing.
+        prior: The share of toxic texts in the corpus; by default that among the labelled ones. That is the only use
+            of the zeros, so give it if only toxic texts are reported, or if the labelled ones are no random draw.
         max_toxic, max_unlabelled: The most texts of either kind to fit on.
         max_terms: The most terms to fit. Only their numbers in each sampled text are collected.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", *named(digest="xxhash64(coalesce(text, ''))", text="binary(text)"))
     with materialized(spark, texts.drop("text")) as digests:
-        reviewed = digests.join(reviews.selectExpr("doc_id", "int(toxic = 1) AS toxic").dropna(), "doc_id")
-        verdicts = reviewed.groupBy("digest").agg(*named(toxic="max(toxic)"))
-        share = verdicts.selectExpr("avg(toxic)").first()[0]
+        labelled = digests.join(labels.selectExpr("doc_id", "int(toxic = 1) AS toxic").dropna(), "doc_id")
+        by_text = labelled.groupBy("digest").agg(*named(toxic="max(toxic)"))
+        share = by_text.selectExpr("avg(toxic)").first()[0]
         prior = float(np.clip((prior or share) if share else 0, _LEAST_PRIOR, 1 - _LEAST_PRIOR))
         if not share:
             warnings.warn("No document is confirmed as toxic, so the model accepts every text", stacklevel=2)
             return ToxicityModel({}, float(np.log(prior)))
-        toxic = bounded_sample(verdicts.where("toxic = 1").select("digest"), "digest", max_toxic)
+        toxic = bounded_sample(by_text.where("toxic = 1").select("digest"), "digest", max_toxic)
         unlabelled = bounded_sample(digests.select("digest").distinct(), "digest", max_unlabelled)
         toxic, unlabelled = derive_columns(toxic, toxic="true"), derive_columns(unlabelled, unlabelled="true")
         roles = toxic.join(unlabelled, "digest", "full").fillna(False)
