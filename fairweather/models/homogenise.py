@@ -79,7 +79,7 @@ def _adjusted(series: DataFrame, jumps: DataFrame) -> DataFrame:
 
 
 def _links_to_redo(links: DataFrame, corrected: DataFrame) -> DataFrame:
-    """All links of the corrected stations and of those compared with one. No other verdict can have changed."""
+    """All links of the corrected stations and of those compared with one. No other finding can have changed."""
     comparing = links.join(corrected.toDF("neighbour"), "neighbour", "left_semi").select("station")
     return links.join(corrected.union(comparing).distinct(), "station", "left_semi")
 
@@ -120,13 +120,13 @@ def _steps(series: DataFrame, jumps: DataFrame, links: DataFrame, test: JumpTest
     )
     long_enough = f"FILTER (WHERE least(n_before, n_after) >= {test.min_months})"
     standard_error = "sqrt(try_divide(variance_before, n_before) + variance_after / n_after + 1e-6)"
-    verdicts = named(
+    findings = named(
         pairs=f"count(*) {long_enough}",
         step=f"median(mean_after - mean_before) {long_enough}",
         score=f"abs(median((mean_after - mean_before) / {standard_error}) {long_enough})",
         edge="median(just_after - just_before)",
     )
-    return sides.where("jump IS NULL").groupBy(*_STATION_MONTH).agg(*verdicts)
+    return sides.where("jump IS NULL").groupBy(*_STATION_MONTH).agg(*findings)
 
 
 def _clearest_jumps(steps: DataFrame, test: JumpTest) -> DataFrame:

@@ -22,7 +22,7 @@ from fairweather.functions.numbers import number
 from fairweather.operators.arrays import append_computed, as_lists, as_matrix, as_numpy
 from fairweather.operators.columns import derive_columns, require_columns
 from fairweather.operators.sphere import unit_vectors
-from fairweather.plans.daily import by_month, french_with_position, read_clean_days
+from fairweather.plans.daily import by_month, french_with_position, read_french_days
 from fairweather.plans.places import located_communes
 from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.scratch import materialize
@@ -267,5 +267,5 @@ def commune_climate_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and daily rain, with standard errors, for every month at every commune that has a valid position."""
     communes = located_communes(read_table(spark, data_dir, "commune_coords"))
     places = materialize(communes.selectExpr("record_no", "commune_code", "lat", "lon", "double(NULL) AS elevation"))
-    surface = ClimateSurface.fit(station_climate(read_clean_days(spark, data_dir)), area=places)
+    surface = ClimateSurface.fit(station_climate(read_french_days(spark, data_dir)), area=places)
     return surface.predict(places).drop("lat", "lon", "elevation")

@@ -16,6 +16,7 @@ from fairweather.plans.daily import (
     french_with_position,
     monthly_temperatures,
     read_clean_days,
+    read_french_days,
     tag_daily_weather,
 )
 from fairweather.plans.places import centre_sites, department_centres
@@ -180,7 +181,7 @@ def usual_ranges(department_days: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def interpolate_department_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly temperature at every department's centre, including departments without a station."""
-    return interpolate_at_centres(read_clean_days(spark, data_dir), department_centres(spark, data_dir, CORRECTED))
+    return interpolate_at_centres(read_french_days(spark, data_dir), department_centres(spark, data_dir, CORRECTED))
 
 
 def station_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

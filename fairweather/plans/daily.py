@@ -44,19 +44,26 @@ def invalid_reports(reports: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
     return derive_columns(reports, reason=reason).where("reason IS NOT NULL")
 
 
-def clean_days(reports: DataFrame, rules: Rules = CORRECTED, precedence: str = LAST_RECEIVED) -> DataFrame:
+def clean_days(
+    reports: DataFrame, rules: Rules = CORRECTED, precedence: str = LAST_RECEIVED, only_french: bool = False
+) -> DataFrame:
     """The first valid report of each station and day by ``precedence``, typed, with markers null and in Celsius.
 
     Adds ``french`` (the name ends with the country of the rules), ``country``, and ``lat`` and ``lon``, which are both
     null unless the position is possible. Measures are parsed after the choice, so a flood of reissues costs no parsing.
+
+    With ``only_french``, a foreign report can still supersede a French one, but is shuffled without its readings.
     """
+    readings = ["latitude", "longitude", *MEASURE_NAMES]
     named_reports = derive_columns(
         valid_reports(reports, rules),
         french=f"coalesce(endswith(station_name, {literal(rules.country_suffix)}), false)",
         country=r"nullif(regexp_extract(station_name, r', ([A-Z][A-Z])\z', 1), '')",
     )
-    winners = top_per_key(named_reports, STATION_DAY, precedence)
-    typed = to_celsius(cast_measures(winners, ["latitude", "longitude", *MEASURE_NAMES], MARKERS), TEMPERATURES)
+    wanted = "french" if only_french else "true"
+    lightened = derive_columns(named_reports, **{name: f"IF({wanted}, {name}, NULL)" for name in readings})
+    winners = top_per_key(lightened, STATION_DAY, precedence).where(wanted)
+    typed = to_celsius(cast_measures(winners, readings, MARKERS), TEMPERATURES)
     possible = on_globe("latitude", "longitude")
     placed = derive_columns(typed, lat=f"IF({possible}, latitude, NULL)", lon=f"IF({possible}, longitude, NULL)")
     return placed.drop("latitude", "longitude")
@@ -119,14 +126,19 @@ def read_clean_days(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED
     return clean_days(read_table(spark, data_dir, "daily_weather"), rules)
 
 
+def read_french_days(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
+    """The French ``clean_days`` of the source table, which is mostly foreign in a worldwide archive."""
+    return clean_days(read_table(spark, data_dir, "daily_weather"), rules, only_french=True)
+
+
 def read_clean_months(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
     """``department_months`` of the source tables."""
-    return department_months(read_clean_days(spark, data_dir, rules), read_departments(spark, data_dir, rules))
+    return department_months(read_french_days(spark, data_dir, rules), read_departments(spark, data_dir, rules))
 
 
 def tag_daily_weather(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
     """Every clean French station day with its department: the base of all departmental analyses."""
-    return tag_days(read_clean_days(spark, data_dir, rules), read_departments(spark, data_dir, rules))
+    return tag_days(read_french_days(spark, data_dir, rules), read_departments(spark, data_dir, rules))
 
 
 def country_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:

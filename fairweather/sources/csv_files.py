@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from fairweather.functions.expressions import literal, named, quoted
 from fairweather.functions.text import csv_line
-from fairweather.sources.csv_lines import field_value, read_records
+from fairweather.operators.columns import derive_once
+from fairweather.sources.csv_lines import field_values, read_records
 from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.scratch import materialize
 
@@ -62,10 +63,9 @@ def read_csv(
         damaged = records.where("reason IS NOT NULL").selectExpr("file AS file_path", "text AS line_text", "reason")
         damaged.write.parquet(quarantine, mode="append")
     refusal = "false" if quarantine else "raise_error(concat('Damaged line (', reason, ') in ', file, ': ', text))"
-    raw = [f"get(fields, positions[{number}]) AS _{number}" for number in range(len(names))]
-    values = [f"{field_value(f'_{number}', keep_empty)} AS {quoted(name)}" for number, name in enumerate(names)]
-    appended = [f"{expression} AS {quoted(name)}" for name, expression in (extra or {}).items()]
-    return records.where(f"IF(reason IS NULL, true, {refusal})").selectExpr("*", *raw).selectExpr(*values, *appended)
+    sound = derive_once(records.where(f"IF(reason IS NULL, true, {refusal})"), "cells", field_values(keep_empty))
+    columns = [f"get(cells, positions[{number}]) AS {quoted(name)}" for number, name in enumerate(names)]
+    return sound.selectExpr(*columns, *(f"{value} AS {quoted(name)}" for name, value in (extra or {}).items()))
 
 
 def read_written_csv(spark: SparkSession, path: str, keep_empty: bool = True, **options: str) -> DataFrame:

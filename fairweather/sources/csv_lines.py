@@ -56,11 +56,11 @@ def read_records(spark: SparkSession, paths: list[str], sep: str, max_lines: int
     return judged.select("file", "modified", "order", "text", "fields", "positions", "reason"), names
 
 
-def field_value(field: str, keep_empty: bool) -> str:
-    """What a raw field holds. An empty one is null, but with ``keep_empty`` only if it is not quoted."""
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    empty = "''" if keep_empty else """'', '""'"""
-    return f"""CASE WHEN {field} IN ({empty}) THEN NULL WHEN startswith({field}, '"') THEN {inside} ELSE {field} END"""
+def field_values(keep_empty: bool) -> str:
+    """What the raw ``fields`` hold. An empty one is null, but with ``keep_empty`` only if it is not quoted."""
+    inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    if_quoted = inside if keep_empty else f"""IF(field = '""', NULL, {inside})"""
+    return f"""transform(fields, field -> IF(startswith(field, '"'), {if_quoted}, IF(field = '', NULL, field)))"""
 
 
 def _layouts(lines: DataFrame, sep: str) -> tuple[pa.Table, list[str]]:
@@ -94,7 +94,8 @@ def _rejoined(lines: DataFrame, sep: str, max_lines: int) -> DataFrame:
     """
     blocks = lines.groupBy("file", "block").agg(*named(lines="count(*)", last="max(place)"))
     shifts = blocks.selectExpr("file", "block", "sum(lines) OVER (PARTITION BY file ORDER BY block) - last AS shift")
-    numbered = derive_columns(lines.join(F.broadcast(shifts), ["file", "block"]), line="place + shift")
+    per_block = F.broadcast(lines.sparkSession.createDataFrame(shifts.toArrow()))
+    numbered = derive_columns(lines.join(per_block, ["file", "block"]), line="place + shift")
 
     by_line = "OVER (PARTITION BY file ORDER BY first)"
     opens = literal(rf'\A(?:{_field(sep)}\Q{sep}\E)*+"{_INSIDE_QUOTES}\z')

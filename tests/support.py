@@ -28,8 +28,9 @@ def local_session() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        # On so little data the optimising compiler takes more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # On so little data the optimising compiler takes more time than it saves. Hadoop forks for every file it makes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -Djdk.lang.Process.launchMechanism=vfork",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
