@@ -27,6 +27,9 @@ from fairweather.sources.scratch import materialized
 _WORD = re.compile(r"\w+")
 _SHORTEST_STEM, _LONGEST_STEM = 4, 8
 
+# A stem counts for so many word forms at most, or a weak one would add up in any long text.
+_MAX_FORMS = 3
+
 # A term is a candidate if the likelihood-ratio statistic of its excess among the toxic examples reaches this, which
 # chance does about once in 20,000.
 _MIN_EVIDENCE = 15.0
@@ -47,13 +50,14 @@ def terms_of(word: str) -> list[str]:
 
 
 def find_terms(texts: pa.Array, terms: Iterable[str]) -> pa.ListArray:
-    """For each text, the ascending numbers of the given terms, each as often as distinct words have it."""
+    """For each text, the ascending numbers of the given terms, a stem's once for each word form that counts."""
     numbers = {term: number for number, term in enumerate(terms)}
     beginnings = {term[:_SHORTEST_STEM] for term in numbers}
 
     def find(text: pa.Scalar) -> list[int]:
         words = [word for word in words_of(text.as_py()) if word[:_SHORTEST_STEM] in beginnings]
-        return sorted(numbers[term] for word in words for term in terms_of(word) if term in numbers)
+        forms = Counter(numbers[term] for word in words for term in terms_of(word) if term in numbers)
+        return [number for number in sorted(forms) for _ in range(min(forms[number], _MAX_FORMS))]
 
     return pa.array(map(find, texts), pa.list_(pa.int32()))
 
