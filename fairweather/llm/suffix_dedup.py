@@ -216,6 +216,8 @@ class _Steps:
             sizes = self.width * np.where(crowded, block.window_counts(suffixes), 1)
             for rows in portions(offsets_of(sizes), _RUN_BYTES):
                 yield self._sort(block, *block.one_per_window(suffixes.take(rows), crowded[rows]))
+        if len(unread):
+            raise RuntimeError("A block has changed between two readings; store the documents first")
 
     def _sort(self, block: Block, suffixes: Suffixes, single: np.ndarray) -> _Run:
         start, before, after = suffixes
