@@ -97,9 +97,10 @@ class StoredTable:
 
     def _remove_own_except(self, needed: set[str], latest: OwnFolder) -> None:
         for folder in self._own_slices.keys() - {latest}:
-            written = self._own_slices.pop(folder)
-            if written & needed:
-                folder.remove_entries([path.partition("/")[2] for path in written - needed])
-                self._own_slices[folder] = written & needed
-            else:
+            written = self._own_slices[folder]
+            if written.isdisjoint(needed):
                 folder.remove()
+                del self._own_slices[folder]
+            elif spent := written - needed:
+                folder.remove_entries([path.partition("/")[2] for path in spent])
+                written -= spent
