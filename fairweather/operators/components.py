@@ -1,5 +1,6 @@
 """Connected components, by the star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,8 @@ def connected_components(edges: DataFrame, batch_edges: int = 500_000) -> DataFr
     """Map each ``node`` to ``root``, the smallest node it is connected to. Roots themselves get no row.
 
     ``edges`` has two columns of whole numbers. The number of passes grows with the logarithm of the longest chain.
-    Each pass is written to shared storage and frees the one before. To save passes, a task first turns every
-    ``batch_edges`` edges that it holds into stars.
+    Each pass is written to shared storage and frees the one before. To save passes, the edges are first taken in
+    batches of ``batch_edges``, each of which a task turns into stars.
     """
 
     def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,7 +28,9 @@ def connected_components(edges: DataFrame, batch_edges: int = 500_000) -> DataFr
     pairs = edges.toDF("a", "b").where("a <> b")
     links = pairs.select(*named(node="bigint(greatest(a, b))", root="bigint(least(a, b))")).distinct()
     while True:
-        links = state.store(links.mapInArrow(as_stars, links.schema))
+        links = state.store(links)
+        full_batches = links.coalesce(max(1, math.ceil(links.count() / batch_edges)))
+        links = state.store(full_batches.mapInArrow(as_stars, links.schema))
         if _only_stars(links):
             return links.distinct()
         links = _small_star(state.store(_large_star(links)))
