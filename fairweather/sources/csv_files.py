@@ -53,7 +53,7 @@ def read_csv(
     Args:
         keep_empty: Empty fields are null; with this a quoted one stays empty text, as the writers here mark it.
         skip: How many records after the header of each file continue it and hold no data.
-        max_lines: The most lines that a record may span. Give 1 for files that have no line breaks in fields.
+        max_lines: The most lines that a record may span, within 2 MiB. Give 1 if no field holds a line break.
         quarantine: A Parquet table to which the damaged lines are appended: ``file_path``, ``line_text``, ``reason``.
         extra: Columns to append, as SQL over a record's ``file``, the time that was ``modified``, and its ``order``.
     """

@@ -6,6 +6,7 @@ which any number of tasks can share.
 """
 
 import csv
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import literal, named
 from fairweather.operators.columns import derive_columns, derive_once
-from fairweather.sources.scratch import materialize
+from fairweather.sources.csv_multiline import field_pattern, join_lines
 
 # A line with an odd number of quotes begins or ends a record of several lines, or is damaged.
 _IS_ODD = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
@@ -23,8 +24,6 @@ _IS_ODD = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
 _PLACE = f"_metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1})"
 _PLACE_BITS = 41
 
-_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
-
 
 def read_records(spark: SparkSession, paths: list[str], sep: str, max_lines: int, skip: int) -> tuple[DataFrame, list]:
     """One row for each record or damaged line, and the names of the columns of all files in order of appearance.
@@ -40,16 +39,16 @@ def read_records(spark: SparkSession, paths: list[str], sep: str, max_lines: int
     )
     layouts, names = _layouts(lines, sep)
     files = F.broadcast(spark.createDataFrame(layouts))
-    records = lines.drop("modified")
-    if max_lines > 1 and any(layouts["has_odd_lines"].to_pylist()):
-        odd_files = files.where("has_odd_lines").select("file", "width")
-        rejoined = _rejoined(materialize(records.join(odd_files, "file")), sep, max_lines)
-        records = records.join(odd_files, "file", "left_anti").unionByName(rejoined)
+    records = lines.drop("modified").join(files, "file")
+    has_odd_lines = layouts["has_odd_lines"].to_pylist()
+    if max_lines > 1 and any(has_odd_lines):
+        joined = join_lines(records.where("has_odd_lines"), sep, max_lines).join(files, "file_no")
+        records = joined if all(has_odd_lines) else records.where("NOT has_odd_lines").unionByName(joined)
 
-    trimmed = derive_columns(records.join(files, "file"), text=_without_line_end("text"))
+    trimmed = derive_columns(records, text=_without_line_end("text"))
     filled = trimmed.where("text NOT IN ('', header)")
     if skip:
-        numbered = derive_columns(filled, number="row_number() OVER (PARTITION BY file, block ORDER BY place)")
+        numbered = derive_columns(filled, number="row_number() OVER (PARTITION BY file_no, block ORDER BY place)")
         filled = numbered.where(f"block > 0 OR number > {skip}")
     order = f"shiftleft(file_no, {_PLACE_BITS}) + place"
     judged = derive_columns(derive_once(filled, "fields", _fields(sep)), order=order, reason=_reason(sep))
@@ -65,11 +64,9 @@ def field_values(keep_empty: bool) -> str:
 
 def _layouts(lines: DataFrame, sep: str) -> tuple[pa.Table, list[str]]:
     """What one pass finds out about each file. Like Spark's own listing, it has a row per file."""
-    blocks = lines.groupBy("file", "modified", "block").agg(
-        *named(first_line=_without_line_end("first(text)"), parities=f"collect_set({_IS_ODD})")
-    )
-    facts = named(header="min_by(first_line, block)", has_odd_lines="bool_or(array_contains(parities, true))")
-    files = blocks.groupBy("file", "modified").agg(*facts).toArrow().sort_by("file")
+    header, has_odd_lines = _without_line_end("min_by(text, place)"), f"array_contains(collect_set({_IS_ODD}), true)"
+    files = lines.groupBy("file", "modified").agg(*named(header=header, has_odd_lines=has_odd_lines))
+    files = files.toArrow().sort_by("file")
 
     names, places = {}, defaultdict(dict)
     for header in files["header"].unique().to_pylist():
@@ -87,52 +84,14 @@ def _layouts(lines: DataFrame, sep: str) -> tuple[pa.Table, list[str]]:
     return pa.table(dict(zip(files.column_names, files.columns)) | columns), list(names.values())
 
 
-def _rejoined(lines: DataFrame, sep: str, max_lines: int) -> DataFrame:
-    """Join the lines from one odd line to the next wherever that makes a sound record. All others stay as they are.
-
-    Only the numbers of a file's odd lines meet in one task.
-    """
-    blocks = lines.groupBy("file", "block").agg(*named(lines="count(*)", last="max(place)"))
-    shifts = blocks.selectExpr("file", "block", "sum(lines) OVER (PARTITION BY file ORDER BY block) - last AS shift")
-    per_block = F.broadcast(lines.sparkSession.createDataFrame(shifts.toArrow()))
-    numbered = derive_columns(lines.join(per_block, ["file", "block"]), line="place + shift")
-
-    by_line = "OVER (PARTITION BY file ORDER BY first)"
-    opens = literal(rf'\A(?:{_field(sep)}\Q{sep}\E)*+"{_INSIDE_QUOTES}\z')
-    odd = numbered.where(_IS_ODD).select("file", *named(first="line", opens=f"text RLIKE {opens}"))
-    spans = derive_columns(odd, last=f"lead(first) {by_line}").where(f"opens AND last - first < {max_lines}")
-    members = _with_each_line(spans).join(numbered, ["file", "line"])
-    text = r"array_join(sort_array(collect_list(struct(line, text))).text, '\n')"
-    joined = members.groupBy("file", "first", "last", "width").agg(
-        *named(block="min(block)", place="min(place)", text=_without_line_end(text))
-    )
-    sound = materialize(derive_once(joined, "fields", _fields(sep)).where(f"{_reason(sep)} IS NULL").drop("fields"))
-
-    # A line cannot end one record and begin the next, so of a chain of overlapping spans every other one counts.
-    chain_start = f"max(IF(first = last_before, NULL, number)) {by_line}"
-    chained = derive_columns(sound, number=f"row_number() {by_line}", last_before=f"lag(last) {by_line}")
-    chosen = derive_columns(chained, link=f"number - {chain_start}").where("link % 2 = 0")
-    records = sound.join(chosen.select("file", "first"), ["file", "first"])
-    others = numbered.join(_with_each_line(chosen), ["file", "line"], "left_anti")
-    return records.select("file", "block", "place", "text").union(others.select("file", "block", "place", "text"))
-
-
-def _with_each_line(spans: DataFrame) -> DataFrame:
-    return derive_columns(spans, line="explode(sequence(first, last))")
-
-
 def _without_line_end(text: str) -> str:
     return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
 
-def _field(sep: str) -> str:
-    """Wholly quoted with inner quotes doubled, or not beginning with a quote."""
-    return rf'(?:"{_INSIDE_QUOTES}"|(?!")[^\Q{sep}\E\n]*+)'
-
-
 def _fields(sep: str) -> str:
     """The fields of ``text`` with their quotes, as far as it is well quoted."""
-    return f"regexp_extract_all(concat(text, {literal(sep)}), {literal(rf'\G({_field(sep)})\Q{sep}\E')}, 1)"
+    next_field = literal(rf"\G({field_pattern(sep)}){re.escape(sep)}")
+    return f"regexp_extract_all(concat(text, {literal(sep)}), {next_field}, 1)"
 
 
 def _reason(sep: str) -> str:

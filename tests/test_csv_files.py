@@ -22,7 +22,7 @@ def parts(folder):
     return sorted(folder.glob("part-*"))
 
 
-@pytest.mark.parametrize("sep", [",", ";"])
+@pytest.mark.parametrize("sep", [",", ";", "|", "\t"])
 def test_text_survives_a_round_trip(spark, tmp_path, awkward, sep):
     text, path = awkward.drop("place"), str(tmp_path / "out")
     csv_files.write_csv(text, path, sep)
@@ -114,6 +114,13 @@ def test_line_breaks_in_fields_survive_splitting_and_damage_nearby(spark, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/aside").count() == 1
 
 
+def test_a_line_that_is_no_utf8_is_set_aside_beside_a_record_of_several_lines(spark, tmp_path):
+    # The last line is in Latin-1 on purpose.
+    (tmp_path / "a.csv").write_bytes(b'A,B\n1,"x\ny"\n2,caf\xe9 noir\n')
+    assert_rows(csv_files.read_csv(spark, f"{tmp_path}/a.csv", quarantine=f"{tmp_path}/aside"), [("1", "x\ny")])
+    assert spark.read.parquet(f"{tmp_path}/aside").count() == 1
+
+
 @pytest.mark.parametrize("skip", [1, 2])
 def test_every_file_loses_its_subheader_and_records_keep_their_order(spark, tmp_path, skip):
     files = {"1.csv": '\ufeffA;B\n"second\nheader";x\nz;0\nz;1\n', "2.csv": "B;A\nshort\n2;y\n3;y\n4;y\n"}
