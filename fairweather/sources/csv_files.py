@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from fairweather.functions.expressions import literal, named, quoted
 from fairweather.functions.text import csv_line
-from fairweather.operators.columns import derive_once
-from fairweather.sources.csv_lines import field_values, read_records
+from fairweather.sources.csv_lines import parse_records, read_records
 from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.scratch import materialize
 
@@ -46,9 +45,9 @@ def read_csv(
 ) -> DataFrame:
     """Read source files by header name, in whatever order and case. Many tasks share a large file.
 
-    A column that only some files have is null in the others. A line is damaged if it is badly quoted or has another
-    number of fields than its header, and is no part of a sound record of several lines. It then fails the read with
-    its file and text, unless there is a ``quarantine``.
+    A column that only some files have is null in the others. A line is damaged if it is badly encoded, or if it is
+    badly quoted or has another number of fields than its header and is no part of a sound record of several lines. It
+    then fails the read with its file and text, unless there is a ``quarantine``.
 
     Args:
         keep_empty: Empty fields are null; with this a quoted one stays empty text, as the writers here mark it.
@@ -58,14 +57,13 @@ def read_csv(
         extra: Columns to append, as SQL over a record's ``file``, the time that was ``modified``, and its ``order``.
     """
     paths = require_paths(spark, [path] if isinstance(path, str) else path)
-    records, names = read_records(spark, paths, sep, max_lines, skip)
+    records, positions = read_records(spark, paths, sep, max_lines, skip)
     if quarantine:
         damaged = records.where("reason IS NOT NULL").selectExpr("file AS file_path", "text AS line_text", "reason")
         damaged.write.parquet(quarantine, mode="append")
     refusal = "false" if quarantine else "raise_error(concat('Damaged line (', reason, ') in ', file, ': ', text))"
-    sound = derive_once(records.where(f"IF(reason IS NULL, true, {refusal})"), "cells", field_values(keep_empty))
-    columns = [f"get(cells, positions[{number}]) AS {quoted(name)}" for number, name in enumerate(names)]
-    return sound.selectExpr(*columns, *(f"{value} AS {quoted(name)}" for name, value in (extra or {}).items()))
+    sound = records.where(f"IF(reason IS NULL, true, {refusal})")
+    return parse_records(sound, positions, sep, keep_empty, extra or {})
 
 
 def read_written_csv(spark: SparkSession, path: str, keep_empty: bool = True, **options: str) -> DataFrame:

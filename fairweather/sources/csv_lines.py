@@ -2,20 +2,22 @@
 
 Spark's own reader either splits a file or allows line breaks in fields, and in the second case an unclosed quote
 swallows the records after it. It also binds the columns of all files by position. So files are read here as lines,
-which any number of tasks can share.
+which any number of tasks can share, and Spark's parser is given only the records that are sound.
 """
 
 import csv
-import re
-from collections import defaultdict
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairweather.functions.expressions import literal, named
+from fairweather.functions.expressions import literal, named, quoted
 from fairweather.operators.columns import derive_columns, derive_once
-from fairweather.sources.csv_multiline import field_pattern, join_lines
+from fairweather.sources.csv_multiline import join_lines, record_pattern
+
+# For each column, in order of appearance, the positions that it has in the files; None if some file lacks it.
+Positions = dict[str, list[int | None]]
 
 # A line with an odd number of quotes begins or ends a record of several lines, or is damaged.
 _IS_ODD = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
@@ -24,20 +26,24 @@ _IS_ODD = """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1"""
 _PLACE = f"_metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1})"
 _PLACE_BITS = 41
 
+# Unicode keeps this code out of text, and ``from_csv`` takes it for the end of a record.
+_NO_CHARACTER = "\uffff"
+
 
-def read_records(spark: SparkSession, paths: list[str], sep: str, max_lines: int, skip: int) -> tuple[DataFrame, list]:
-    """One row for each record or damaged line, and the names of the columns of all files in order of appearance.
+def read_records(
+    spark: SparkSession, paths: list[str], sep: str, max_lines: int, skip: int
+) -> tuple[DataFrame, Positions]:
+    """One row for each record or damaged line, and the columns of all files.
 
     A row has its ``file``, when that was ``modified``, an ``order`` that rises through each file and from file to file
-    by name, its ``text``, its raw ``fields``, the ``positions`` among them of the named columns, and the ``reason``
-    why it is damaged, if it is. Empty lines, lines that repeat the header and ``skip`` records of each file are
-    left out.
+    by name, its ``text``, the ``width`` of its file and the ``positions`` of the columns there, and the ``reason`` why
+    it is damaged, if it is. Empty lines, lines that repeat the header and ``skip`` records of each file are left out.
     """
     place = {"file": "_metadata.file_path", "block": "_metadata.file_block_start", "place": _PLACE}
     lines = spark.read.text(paths, lineSep="\n").select(
         *named(**place, modified="_metadata.file_modification_time", text="value")
     )
-    layouts, names = _layouts(lines, sep)
+    layouts, positions = _layouts(lines, sep)
     files = F.broadcast(spark.createDataFrame(layouts))
     records = lines.drop("modified").join(files, "file")
     has_odd_lines = layouts["has_odd_lines"].to_pylist()
@@ -45,55 +51,74 @@ def read_records(spark: SparkSession, paths: list[str], sep: str, max_lines: int
         joined = join_lines(records.where("has_odd_lines"), sep, max_lines).join(files, "file_no")
         records = joined if all(has_odd_lines) else records.where("NOT has_odd_lines").unionByName(joined)
 
-    trimmed = derive_columns(records, text=_without_line_end("text"))
-    filled = trimmed.where("text NOT IN ('', header)")
+    filled = derive_columns(records, text=_without_line_end("text")).where("text NOT IN ('', header)")
     if skip:
         numbered = derive_columns(filled, number="row_number() OVER (PARTITION BY file_no, block ORDER BY place)")
         filled = numbered.where(f"block > 0 OR number > {skip}")
-    order = f"shiftleft(file_no, {_PLACE_BITS}) + place"
-    judged = derive_columns(derive_once(filled, "fields", _fields(sep)), order=order, reason=_reason(sep))
-    return judged.select("file", "modified", "order", "text", "fields", "positions", "reason"), names
-
-
-def field_values(keep_empty: bool) -> str:
-    """What the raw ``fields`` hold. An empty one is null, but with ``keep_empty`` only if it is not quoted."""
-    inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    if_quoted = inside if keep_empty else f"""IF(field = '""', NULL, {inside})"""
-    return f"""transform(fields, field -> IF(startswith(field, '"'), {if_quoted}, IF(field = '', NULL, field)))"""
-
-
-def _layouts(lines: DataFrame, sep: str) -> tuple[pa.Table, list[str]]:
+    order = f"shiftleft(file_no, {_PLACE_BITS}) + place AS order"
+    judged = derive_once(filled, "reason", _reason(sep))
+    return judged.selectExpr("file", "modified", order, "text", "width", "positions", "reason"), positions
+
+
+def parse_records(
+    records: DataFrame, positions: Positions, sep: str, keep_empty: bool, extra: Mapping[str, str]
+) -> DataFrame:
+    """The columns of sound records and then the ``extra``. Empty is null, but with ``keep_empty`` not if quoted."""
+    null = _NO_CHARACTER if keep_empty else ""
+    options = {"sep": sep, "escape": '"', "charToEscapeQuoteEscaping": _NO_CHARACTER, "nullValue": null}
+    settings = ", ".join(literal(part) for option in options.items() for part in option)
+    schema = ", ".join(f"_{position} string" for position in range(max(1, len(positions))))
+    # Records of narrower files are filled up, since the parser handles a short one by a costly exception.
+    cells = f"from_csv(concat(text, repeat({literal(sep)}, {len(positions)} - width)), '{schema}', map({settings}))"
+    columns = [(name, _cell(number, positions[name])) for number, name in enumerate(positions)]
+    parsed = derive_once(records, "cells", cells)
+    return parsed.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in [*columns, *extra.items()]))
+
+
+def _layouts(lines: DataFrame, sep: str) -> tuple[pa.Table, Positions]:
     """What one pass finds out about each file. Like Spark's own listing, it has a row per file."""
-    header, has_odd_lines = _without_line_end("min_by(text, place)"), f"array_contains(collect_set({_IS_ODD}), true)"
-    files = lines.groupBy("file", "modified").agg(*named(header=header, has_odd_lines=has_odd_lines))
-    files = files.toArrow().sort_by("file")
+    first_line, any_odd = _without_line_end("min_by(text, place)"), f"array_contains(collect_set({_IS_ODD}), true)"
+    facts = lines.groupBy("file", "modified").agg(*named(header=first_line, has_odd_lines=any_odd))
+    files = facts.toArrow().sort_by("file")
 
-    names, places = {}, defaultdict(dict)
-    for header in files["header"].unique().to_pylist():
+    names, places = {}, {header: {} for header in files["header"].to_pylist()}
+    for header, found in places.items():
         for position, name in enumerate(next(csv.reader([header], delimiter=sep))):
             name = name or f"_c{position}"
             names.setdefault(name.lower(), name)
-            if places[header].setdefault(name.lower(), position) != position:
+            if found.setdefault(name.lower(), position) != position:
                 raise ValueError(f"{name} stands twice in the header {header!r}")
     by_file = [places[header] for header in files["header"].to_pylist()]
     columns = {
         "file_no": pa.array(range(len(files)), pa.int64()),
         "width": pa.array(map(len, by_file), pa.int32()),
+        "pattern": pa.array([_whole(record_pattern(sep, len(found))) for found in by_file], pa.string()),
         "positions": pa.array([list(map(found.get, names)) for found in by_file], pa.list_(pa.int32())),
     }
-    return pa.table(dict(zip(files.column_names, files.columns)) | columns), list(names.values())
+    positions = {name: list(dict.fromkeys(found.get(key) for found in places.values())) for key, name in names.items()}
+    return pa.table(dict(zip(files.column_names, files.columns)) | columns), positions
+
+
+def _cell(number: int, positions: list[int | None]) -> str:
+    """The column with that number, wherever it stands in a record's file."""
+    if len(positions) == 1:
+        return f"cells._{positions[0]}"
+    choices = " ".join(f"WHEN {position} THEN cells._{position}" for position in positions if position is not None)
+    return f"CASE positions[{number}] {choices} END"
 
 
 def _without_line_end(text: str) -> str:
     return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
 
-def _fields(sep: str) -> str:
-    """The fields of ``text`` with their quotes, as far as it is well quoted."""
-    next_field = literal(rf"\G({field_pattern(sep)}){re.escape(sep)}")
-    return f"regexp_extract_all(concat(text, {literal(sep)}), {next_field}, 1)"
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
 
 
 def _reason(sep: str) -> str:
-    return f"""CASE WHEN array_join(fields, {literal(sep)}) <> text THEN 'bad_quoting'
-                    WHEN size(fields) <> width THEN 'wrong_field_count' END"""
+    """Unlike ``RLIKE``, ``regexp_instr`` compiles a pattern from a column only when it changes."""
+    fields = f"concat(text, {literal(sep)})"
+    return f"""CASE WHEN NOT is_valid_utf8(text) OR contains(text, {literal(_NO_CHARACTER)}) THEN 'bad_encoding'
+                    WHEN regexp_instr({fields}, pattern) = 1 THEN NULL
+                    WHEN {fields} RLIKE {literal(_whole(record_pattern(sep)))} THEN 'wrong_field_count'
+                    ELSE 'bad_quoting' END"""

@@ -22,8 +22,13 @@ MAX_RECORD_BYTES = 2 << 20
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 
 
-def field_pattern(sep: str) -> str:
-    """Wholly quoted with inner quotes doubled, or not beginning with a quote. Java and Python read it alike."""
+def record_pattern(sep: str, width: int | None = None) -> str:
+    """So many fields, or any number, with a separator after each. Java and Python read the pattern alike."""
+    return f"(?:{_field(sep)}{re.escape(sep)})" + ("*+" if width is None else f"{{{width}}}+")
+
+
+def _field(sep: str) -> str:
+    """Wholly quoted with inner quotes doubled, or not beginning with a quote."""
     return rf'(?:"{_INSIDE_QUOTES}"|(?!")[^{re.escape(sep)}\n]*+)'
 
 
@@ -72,10 +77,9 @@ class LineJoiner:
     """The two steps of ``join_lines``. Their result does not depend on where the blocks are cut."""
 
     def __init__(self, sep: str, max_lines: int) -> None:
-        self._max_lines = max_lines
-        self._field, self._sep = field_pattern(sep), re.escape(sep)
-        self._opening = re.compile(f'(?:{self._field}{self._sep})*+"{_INSIDE_QUOTES}'.encode())
-        self._closing = re.compile(rf'{_INSIDE_QUOTES}"(?:{self._sep}{self._field})*+\r?'.encode())
+        self._sep, self._max_lines = sep, max_lines
+        self._opening = re.compile(f'{record_pattern(sep)}"{_INSIDE_QUOTES}'.encode())
+        self._closing = re.compile(rf'{_INSIDE_QUOTES}"(?:{re.escape(sep)}{_field(sep)})*+\r?'.encode())
 
     def within_block(self, lines: Iterator[Line]) -> Iterator[Line]:
         """Hold lines for as long as their fate may depend on the block before, and join the rest."""
@@ -122,9 +126,10 @@ class LineJoiner:
     def _record(self, lines: list[Line]) -> Line | None:
         """The lines as one, if they make a sound record."""
         text = b"\n".join(line.text for line in lines)
-        fields = rf"{self._field}(?:{self._sep}{self._field}){{{lines[0].width - 1}}}\r?".encode()
-        is_sound = len(lines) <= self._max_lines and len(text) <= MAX_RECORD_BYTES and re.fullmatch(fields, text)
-        return lines[0]._replace(text=text) if is_sound else None
+        if len(lines) > self._max_lines or len(text) > MAX_RECORD_BYTES:
+            return None
+        pattern, fields = record_pattern(self._sep, lines[0].width), text.removesuffix(b"\r") + self._sep.encode()
+        return lines[0]._replace(text=text) if re.fullmatch(pattern.encode(), fields) else None
 
     def _opens(self, line: Line) -> bool:
         return line.is_odd and bool(self._opening.fullmatch(line.text))

@@ -1,6 +1,7 @@
 """CSV readers and writers, checked with Python's own csv module."""
 
 import csv
+from itertools import product
 
 import pytest
 
@@ -115,10 +116,26 @@ def test_line_breaks_in_fields_survive_splitting_and_damage_nearby(spark, tmp_pa
 
 
 def test_a_line_that_is_no_utf8_is_set_aside_beside_a_record_of_several_lines(spark, tmp_path):
-    # The last line is in Latin-1 on purpose.
-    (tmp_path / "a.csv").write_bytes(b'A,B\n1,"x\ny"\n2,caf\xe9 noir\n')
+    # The last lines are damaged on purpose, by Latin-1 and by a code that is no character.
+    (tmp_path / "a.csv").write_bytes(b'A,B\n1,"x\ny"\n2,caf\xe9 noir\n' + "3,a\uffffb".encode())
     assert_rows(csv_files.read_csv(spark, f"{tmp_path}/a.csv", quarantine=f"{tmp_path}/aside"), [("1", "x\ny")])
-    assert spark.read.parquet(f"{tmp_path}/aside").count() == 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/aside").select("reason"), [("bad_encoding",)] * 2)
+
+
+@pytest.mark.parametrize("header", ["A", "A,B"])
+def test_every_short_line_is_read_as_by_python_or_set_aside(spark, tmp_path, header):
+    def fields_of(line: str) -> list[str]:
+        try:
+            return next(csv.reader([line], strict=True))
+        except csv.Error:
+            return []
+
+    lines = ["".join(characters) for length in range(1, 7) for characters in product('", \\\0', repeat=length)]
+    root = write_files(tmp_path / "in", {"a.csv": "\n".join([header, *lines])})
+    table = csv_files.read_csv(spark, root, max_lines=1, quarantine=f"{tmp_path}/aside", extra={"line": "text"})
+    sound = {line: fields for line in lines if len(fields := fields_of(line)) == len(fields_of(header))}
+    assert {line: [value or "" for value in values] for *values, line in rows_of(table)} == sound
+    assert spark.read.parquet(f"{tmp_path}/aside").count() == len(lines) - len(sound)
 
 
 @pytest.mark.parametrize("skip", [1, 2])
