@@ -1,9 +1,14 @@
-"""Approximate nearest neighbours by cosine, from windows along several Hilbert orderings of the vectors."""
+"""Approximate nearest neighbours by cosine, from windows along several Hilbert orderings of the vectors.
+
+Every curve costs a shuffle of all vectors, so there are few, and a query looks at several places on each: its own and
+those of some points around it. See Panigrahy, "Entropy Based Nearest Neighbor Search in High Dimensions".
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -14,12 +19,14 @@ from fairweather.llm.rows import bounded_sample, running_totals
 from fairweather.llm.vectors import as_padded_matrix, best_per_query, count_and_width, usable_vectors
 from fairweather.operators.arrays import as_numpy, in_tables, row_chunks
 from fairweather.operators.columns import derive_columns
+from fairweather.operators.joins import join_summary
 from fairweather.sources.scratch import materialize
 
 _MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
-# A task compares one page of a curve with one batch of queries at a time.
+# A task holds one page of a curve and one batch of queries. It compares each strip of the page with those that reach it.
 _MAX_PAGE_ROWS = 8192
+_MIN_STRIP_ROWS = 64
 _BATCH_QUERIES = 4096
 _MIN_WINDOW = 128
 
@@ -29,7 +36,8 @@ def nearest_by_cosine(
     vectors: DataFrame,
     k: int,
     recall: float = 0.95,
-    curves: int = 12,
+    curves: int = 3,
+    probes: int = 17,
     window: int | None = None,
     sample_rows: int = 512,
 ) -> DataFrame:
@@ -39,11 +47,12 @@ def nearest_by_cosine(
     never finds its own id, and finds all others if there are fewer than k. Ties go to the smaller id. Shorter vectors
     count as padded with zeros.
 
-    Every vector is ranked along each curve. A query's candidates are the pages within ``window`` places of where it
-    would stand. They are scored on the original vectors, in double precision, and merged over the curves.
+    Every vector is ranked along each curve. A query's candidates are the strips within ``window`` places of where one
+    of its probes would stand. They are scored on the original vectors, in double precision, and merged over the curves.
 
     Args:
         recall: The share of the true neighbours that the windows must hold for a sample of the queries.
+        probes: The points that stand for a query: itself, and others as far from it as neighbours usually are.
         window: By default the least that reaches ``recall``, as measured by brute force for that sample. It is small
             where the vectors cluster, and a good part of the table where they have no structure.
         sample_rows: The most vectors that the curves are fitted on, and the most queries in the sample.
@@ -54,44 +63,49 @@ def nearest_by_cosine(
     if not member_count or not query_count:
         return best_per_query(vectors.sparkSession.createDataFrame(_MATCHES.empty_table()), k)
     width = max(widths)
-    sample = bounded_sample(members, "vec_id", sample_rows).toArrow()
-    places = _places(asked, members, member_count, Curves(_unit_vectors(sample, width), curves), width)
+    some_members, some_queries = (bounded_sample(df, "vec_id", sample_rows).toArrow() for df in (members, asked))
+    truth = materialize(_brute_force(some_queries, members, k, width))
+    distance = truth.selectExpr("sqrt(greatest(2 - 2 * median(score), 0))").first()[0]
+    orderings = Curves(_unit_vectors(some_members, width), curves)
+    places = _places(asked, members, member_count, orderings, distance * orderings.probe_directions(probes))
     if window is None:
-        truth = _brute_force(bounded_sample(asked, "vec_id", sample_rows).toArrow(), members, k, width)
         window = max(_MIN_WINDOW, _window_for(recall, truth, places))
     return best_per_query(_search_windows(asked, members, places, max(window, k + 1), k, width), k)
 
 
-def _places(asked: DataFrame, members: DataFrame, member_count: int, curves: Curves, width: int) -> DataFrame:
-    """Each member's and query's ``place`` on each ``curve``: the number of members before it.
+def _places(asked: DataFrame, members: DataFrame, member_count: int, curves: Curves, steps: np.ndarray) -> DataFrame:
+    """The ``place`` on each ``curve`` of each member, and of each query after each of the steps: the members before it.
 
-    A query stands before the members with its key, among which the smaller ids come first. Queries that follow each
-    other on a curve share a ``batch``.
+    A query stands before the members with its key, among which the smaller ids come first.
     """
+    width = steps.shape[1]
+
+    def keyed(vectors: DataFrame, moves: np.ndarray) -> DataFrame:
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in in_tables(batches, max(1, 4096 // len(moves))):
+                points = (_unit_vectors(rows, width)[:, None] + moves).reshape(-1, width)
+                ids = np.repeat(as_numpy(rows, "vec_id"), len(moves))
+                for curve, keys in enumerate(curves.keys(points)):
+                    yield pa.record_batch({"curve": np.full(len(ids), curve), "key": keys, "vec_id": ids})
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_tables(batches, 4096):
-            for curve, keys in enumerate(curves.keys(_unit_vectors(rows, width))):
-                columns = [np.full(len(rows), curve), keys, as_numpy(rows, "member"), as_numpy(rows, "vec_id")]
-                yield pa.record_batch(columns, names=["curve", "key", "member", "vec_id"])
+        return vectors.mapInArrow(locate, "curve bigint, key bigint, vec_id bigint")
 
-    both = derive_columns(members, member="1").unionByName(derive_columns(asked, member="0"))
-    keyed = both.mapInArrow(locate, "curve bigint, key bigint, member int, vec_id bigint")
-    ranked = running_totals(keyed, keyed.columns, "member").rows
-    place, batch = f"amount_before - curve * {member_count}", f"(rows_before - amount_before) DIV {_BATCH_QUERIES}"
-    return ranked.select("curve", "member", "vec_id", *named(place=place, batch=batch))
+    standing, probing = keyed(members, np.zeros((1, width))), keyed(asked, steps)
+    both = derive_columns(standing, member="1").unionByName(derive_columns(probing, member="0"))
+    ranked = running_totals(both, ["curve", "key", "member", "vec_id"], "member").rows
+    return ranked.select("curve", "member", "vec_id", *named(place=f"amount_before - curve * {member_count}"))
 
 
 def _brute_force(sample: pa.Table, members: DataFrame, k: int, width: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in in_tables(batches, _MAX_PAGE_ROWS):
-            yield from _nearest_in_page(sample, page, k, width).to_batches()
+            yield from _nearest_among(sample, page, k, width).to_batches()
 
     return best_per_query(members.mapInArrow(search, from_arrow_schema(_MATCHES)), k)
 
 
 def _window_for(recall: float, truth: DataFrame, places: DataFrame) -> int:
-    """The least window that holds that share of the true pairs on some curve. The sample bounds their number."""
+    """The least window that holds that share of the true pairs at some probe. The sample bounds their number."""
     queries = places.where("member = 0").selectExpr("vec_id AS query_id", "curve", "place AS query_place")
     sought = queries.join(F.broadcast(truth), "query_id")
     pairs = places.where("member = 1").join(F.broadcast(sought), ["vec_id", "curve"])
@@ -103,19 +117,39 @@ def _search_windows(
     asked: DataFrame, members: DataFrame, places: DataFrame, window: int, k: int, width: int
 ) -> DataFrame:
     """Each query's best matches in each page that it reaches. A page is copied for each batch that reaches it."""
-    page_rows = min(window, _MAX_PAGE_ROWS)
+    page_rows, page = min(4 * window, _MAX_PAGE_ROWS), ["curve", "page"]
     pages = f"sequence(greatest(place - {window}, 0) DIV {page_rows}, (place + {window}) DIV {page_rows})"
-    cell = ["curve", "page", "batch"]
-    probes = places.where("member = 0").select("vec_id", "curve", "batch", *named(page=f"explode({pages})"))
-    paged = places.where("member = 1").select("vec_id", "curve", *named(page=f"place DIV {page_rows}"))
-    reached = paged.join(probes.select(*cell).distinct(), ["curve", "page"])
+    probes = derive_columns(places.where("member = 0"), page=f"explode({pages})")
+    visits = probes.groupBy("vec_id", *page).agg(*named(places="collect_set(place)"))
+    demand = visits.groupBy(*page).agg(*named(batches=f"ceil(count(places) / {_BATCH_QUERIES})"))
+    batched = derive_columns(join_summary(visits, demand, page), batch="pmod(xxhash64(vec_id), batches)")
+    paged = derive_columns(places.where("member = 1"), page=f"place DIV {page_rows}").drop("member")
+    reached = derive_columns(paged.join(demand, page), batch="explode(sequence(0, batches - 1))")
+
+    def search(batch: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(batch) or not len(rows):
+            return _MATCHES.empty_table()
+        return _nearest_in_windows(batch, rows, window, k, width)
+
+    sides = (batched.drop("batches").join(asked, "vec_id"), reached.drop("batches").join(members, "vec_id"))
+    left, right = (side.toDF(*side.columns).groupBy(*page, "batch") for side in sides)
+    return left.cogroup(right).applyInArrow(search, from_arrow_schema(_MATCHES)).dropDuplicates(["query_id", "vec_id"])
 
-    def search(batch: pa.Table, page: pa.Table) -> pa.Table:
-        return _nearest_in_page(batch, page, k, width) if len(page) else _MATCHES.empty_table()
 
-    sides = (probes.join(asked, "vec_id"), reached.join(members, "vec_id"))
-    left, right = (side.toDF(*side.columns).groupBy(*cell) for side in sides)
-    return left.cogroup(right).applyInArrow(search, from_arrow_schema(_MATCHES)).dropDuplicates(["query_id", "vec_id"])
+def _nearest_in_windows(batch: pa.Table, page: pa.Table, window: int, k: int, width: int) -> pa.Table:
+    """Each query's k best matches in those strips of the page that lie within ``window`` of one of its ``places``."""
+    owners, centres = np.asarray(pc.list_parent_indices(batch["places"])), np.asarray(pc.list_flatten(batch["places"]))
+    page, strip_rows, found = page.sort_by("place"), max(window // 4, _MIN_STRIP_ROWS), [_MATCHES.empty_table()]
+    for start in range(0, len(page), strip_rows):
+        strip = page.slice(start, strip_rows)
+        first, last = as_numpy(strip, "place")[[0, -1]]
+        reaching = np.unique(owners[(centres >= first - window) & (centres <= last + window)])
+        if len(reaching):
+            found.append(_nearest_among(batch.take(reaching), strip, k, width))
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    ranked = pa.concat_tables(found).sort_by(order)
+    query_ids = as_numpy(ranked, "query_id")
+    return ranked.filter(np.arange(len(ranked)) - np.searchsorted(query_ids, query_ids) < k)
 
 
 def _unit_vectors(rows: pa.Table, width: int) -> np.ndarray:
@@ -125,7 +159,7 @@ def _unit_vectors(rows: pa.Table, width: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _nearest_in_page(batch: pa.Table, page: pa.Table, k: int, width: int) -> pa.Table:
+def _nearest_among(batch: pa.Table, page: pa.Table, k: int, width: int) -> pa.Table:
     """A matrix product rounds by position, so equal vectors share a column and the chosen pairs are scored again."""
     page = page.sort_by("vec_id")
     query_ids, ids = as_numpy(batch, "vec_id"), as_numpy(page, "vec_id")

@@ -42,12 +42,18 @@ class Curves:
     def __init__(self, sample: np.ndarray, count: int, seed: int = 0) -> None:
         random = np.random.default_rng(seed)
         self._mean = sample.mean(axis=0)
-        centred = sample - self._mean
+        self._centred = centred = sample - self._mean
         axes = min(AXES, sample.shape[1])
         self._projections = np.linalg.qr(centred.T @ random.normal(size=(count, len(sample), axes))).Q
         self._projections /= (centred @ self._projections).std(axis=1, keepdims=True) + 1e-9
         self._shifts = random.uniform(0, _SHIFT, (count, 1, axes))
 
+    def probe_directions(self, count: int, seed: int = 1) -> np.ndarray:
+        """So many rows: zero, and then pairs of opposite unit vectors along which the sample varies."""
+        drawn = np.random.default_rng(seed).normal(size=(count // 2, len(self._centred))) @ self._centred
+        drawn /= np.linalg.norm(drawn, axis=1, keepdims=True) + 1e-9
+        return np.vstack([np.zeros_like(self._mean), drawn, -drawn])[:count]
+
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The keys by curve and vector."""
         # This spreads a bell-shaped coordinate nearly evenly between 0 and 1.

@@ -1,12 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fairweather.llm import curve_search
 from fairweather.llm.ball_tree import Ball, BestSoFar, branch_and_bound, quantise, top_inner_products
 from fairweather.llm.curve_search import nearest_by_cosine
-from fairweather.llm.hilbert import hilbert_keys
+from fairweather.llm.hilbert import Curves, hilbert_keys
 from fairweather.llm.queries import approximate_neighbours, exact_top_scores
 from fairweather.llm.queries_sql import TOP_INNER_PRODUCTS
 from tests.llm.corpus import MANY_TASKS, embeddings, sample_rows, with_clashing_columns
@@ -102,6 +103,28 @@ def test_narrow_windows_find_clustered_neighbours_and_the_smallest_ids_among_cop
     assert_rows(*([row for row in result if row[0] % 3 == 0] for result in (found, expected)))
 
 
+def test_probes_find_the_neighbours_that_lie_across_a_fold():
+    random = np.random.default_rng(4)
+    queries = random.normal(0, 0.2, (5000, 24))
+    neighbours = queries + random.normal(0, 0.02, queries.shape)
+    curve = Curves(queries[:500], count=1)
+    [keys] = curve.keys(neighbours)
+
+    def share_found(probes: int) -> float:
+        probe_keys = np.vstack([curve.keys(queries + step / 10) for step in curve.probe_directions(probes)])
+        places = np.searchsorted(np.sort(keys), probe_keys)
+        return (np.abs(places - keys.argsort().argsort()).min(axis=0) <= 10).mean()
+
+    assert share_found(1) < 0.85 and share_found(17) > 0.95
+
+
+def test_a_query_is_compared_only_with_the_strips_that_its_windows_reach():
+    page = pa.table({"vec_id": range(640), "place": range(640), "embedding": [[1.0, n] for n in range(640)]})
+    batch = pa.table({"vec_id": [-1, -2], "places": [[300, 600], [5000]], "embedding": [[1.0, 0.0]] * 2})
+    found = curve_search._nearest_in_windows(batch, page, window=10, k=2, width=2)
+    assert found.select(["query_id", "vec_id"]).to_pydict() == {"query_id": [-1, -1], "vec_id": [256, 257]}
+
+
 def test_recall_on_vectors_without_structure(spark):
     points = np.random.default_rng(3).normal(size=(20_000, 48))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
