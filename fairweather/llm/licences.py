@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import literal, named
 from fairweather.llm.licence_templates import standard_templates
+from fairweather.operators.columns import derive_columns
 from fairweather.operators.joins import join_summary
 
 # The templates are broadcast, and their bigrams become a constant of the plan.
@@ -15,6 +16,7 @@ MAX_TEMPLATE_CHARACTERS = 2_000_000
 _WORD = literal(r"[\p{L}\p{N}]+")
 _HOLDER = literal(r"copyright (?:\(c\)|©|\d{4})(?:(?!all rights)[^\n.]){0,100}")
 _LINES_WITHOUT_WORDS = literal(r"\n[^\p{L}\p{N}]*\n")
+_SENTENCE_END = literal(r"[.!?][ \t]")
 
 
 def scan_licences(
@@ -37,9 +39,10 @@ def match_passages(
 ) -> DataFrame:
     """The closest template of each distinct passage that reaches ``min_dice``: ``doc_id``, ``licence`` and ``dice``.
 
-    The passages of a text are its lines, its paragraphs and the whole. Case, punctuation, the spelling of "licence"
-    and statements of who holds the copyright are ignored. With n and m distinct bigrams, of which c are shared, the
-    coefficient is 2c / (n + m). As c is at most the lesser of n and m, only templates of a like size are compared.
+    The passages of a text are its lines, the sentences in those, its paragraphs and the whole. Case, punctuation, the
+    spelling of "licence" and statements of who holds the copyright are ignored. With n and m distinct bigrams, of
+    which c are shared, the coefficient is 2c / (n + m). As c is at most the lesser of n and m, only templates of a
+    like size are compared.
 
     Args:
         templates: Pairs of licence and wording; by default ``standard_templates``.
@@ -56,7 +59,8 @@ def match_passages(
     vocabulary = known.selectExpr("explode(wording) AS bigram").agg(F.collect_set("bigram")).first()[0]
     is_known = f"bigram IN ({', '.join(f'{bigram}L' for bigram in sorted(vocabulary)) or 'NULL'})"
     is_promising = f"size(filter(bigrams, bigram -> {is_known})) >= greatest(1, size(bigrams) * {share})"
-    passages = docs.select("doc_id", *named(paragraphs=_paragraphs(_normalised("text")))).selectExpr(
+    sentences = docs.select("doc_id", *named(sentences=_sentences(_normalised("text"))))
+    passages = derive_columns(sentences, paragraphs=_PARAGRAPHS).selectExpr(
         "doc_id",
         f"explode(filter(transform({_PASSAGES}, words -> {_bigrams('words')}), bigrams -> {is_promising})) AS bigrams",
     )
@@ -91,13 +95,16 @@ def _words(text: str) -> str:
     return f"transform(regexp_extract_all({text}, {_WORD}, 0), word -> xxhash64(word))"
 
 
-def _paragraphs(text: str) -> str:
-    """The hashed words of each line of each paragraph."""
-    lines = f"transform(split(paragraph, '\\n'), line -> {_words('line')})"
+def _sentences(text: str) -> str:
+    """The hashed words of each sentence of each line of each paragraph."""
+    sentences = f"transform(split(line, {_SENTENCE_END}), sentence -> {_words('sentence')})"
+    lines = f"transform(split(paragraph, '\\n'), line -> {sentences})"
     return f"transform(split({text}, {_LINES_WITHOUT_WORDS}), paragraph -> {lines})"
 
 
+_PARAGRAPHS = "transform(sentences, lines -> transform(lines, line -> flatten(line)))"
 _PASSAGES = """concat(
+    flatten(filter(flatten(sentences), line -> size(line) > 1)),
     flatten(paragraphs),
     transform(filter(paragraphs, lines -> size(lines) > 1), lines -> flatten(lines)),
     IF(size(paragraphs) > 1, array(flatten(flatten(paragraphs))), array()))"""

@@ -19,7 +19,8 @@ def brute_force(rows: list[tuple], templates: list[tuple], min_dice: float) -> l
     """Every passage against every template."""
     wordings, results = [(licence, bigrams(text)) for licence, text in templates], []
     for doc_id, text in rows:
-        passages = filter(None, map(bigrams, {text, *text.split("\n"), *re.split(r"\n[\W_]*\n", text)}))
+        parts = {part for end in (r"\n|[.!?][ \t]", r"\n", r"\n[\W_]*\n") for part in re.split(end, text)}
+        passages = filter(None, map(bigrams, {text, *parts}))
         closest = [min((-2 * len(p & w) / (len(p) + len(w)), name) for name, w in wordings) for p in passages]
         found = sorted(match for match in closest if -match[0] >= min_dice)
         best = (found[0][1], -found[0][0]) if found else (None, None)
@@ -49,6 +50,14 @@ def test_notices_are_found_however_they_are_set(spark):
     ]
 
 
+def test_notices_are_found_in_the_middle_of_a_long_line(spark):
+    notices = {"CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0."}
+    notices |= {licence: " ".join(STANDARD_TEXTS[licence].split()) for licence in ("MIT", "ISC", "GPL-3.0")}
+    texts = [f"{prose(5, 2000)}. {notice} {prose(6, 2000)}" for notice in notices.values()]
+    found = scan_licences(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "licence"), list(enumerate(notices)))
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1])
 def test_pruning_loses_no_match(spark, min_dice):
     pick = random.Random(4)
@@ -58,7 +67,7 @@ def test_pruning_loses_no_match(spark, min_dice):
         words = pick.choice(templates)[1].split()
         return " ".join([*words[pick.randint(0, len(words) // 2) :], prose(pick.random(), pick.choice([0, 2, 9]))])
 
-    rows = [(n, pick.choice([" ", "\n", "\n \n"]).join(edited() for _ in range(1 + n % 3))) for n in range(400)]
+    rows = [(n, pick.choice([" ", ". ", "\n", "\n \n"]).join(edited() for _ in range(1 + n % 3))) for n in range(400)]
     assert_rows(scan_licences(documents(spark, rows), templates, min_dice), brute_force(rows, templates, min_dice))
 
 
