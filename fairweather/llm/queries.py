@@ -15,7 +15,7 @@ from fairweather.llm.suffix_dedup import remove_repeats
 from fairweather.llm.tables import read_table
 from fairweather.llm.token_counts import count_tokens
 from fairweather.llm.toxicity import ToxicityModel, train_toxicity
-from fairweather.llm.unigram import decode_ids, encode_texts
+from fairweather.llm.unigram import encode_and_verify
 from fairweather.sources.scratch import scratch_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
@@ -84,8 +84,8 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text."""
     model = _tokenizer("piece_bpe_32k.model", tokenizer_dir)
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), model), model)
-    return decoded.select("doc_id", "ids", *named(n_tokens="size(ids)", round_trip="decoded = coalesce(text, '')"))
+    encoded = encode_and_verify(read_table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", "ids", *named(n_tokens="size(ids)"), "round_trip")
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -55,6 +55,24 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.withColumn("decoded", spelt_text("ids"))
 
 
+def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
+    """``encode_texts``, and also ``round_trip``: whether the ids decode to the text, with null as the empty one.
+
+    The ids are decoded in the worker that made them, which spares them and the decoded text a passage through Spark.
+    """
+    model = per_worker(docs.sparkSession, UnigramModel, model_path)
+
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
+    def verified_ids(texts: pa.Array) -> pa.Array:
+        ids = pa.concat_arrays(list(model().encode(texts)))
+        decoded = pa.chunked_array(model().vocabulary.decode(ids), pa.string())
+        same = pc.equal(decoded, texts.fill_null("")).combine_chunks()
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    verified = verified_ids(F.expr("string(text)"))
+    return docs.withColumns({"ids": verified["ids"], "round_trip": verified["round_trip"]})
+
+
 class Vocabulary:
     """The pieces of a SentencePiece model file, each as the bytes that it spells, and their log scores."""
 
@@ -94,7 +112,7 @@ class UnigramModel(Encoder):
 
     def __init__(self, content: bytes) -> None:
         super().__init__()
-        self._vocabulary = vocabulary = Vocabulary(content)
+        self.vocabulary = vocabulary = Vocabulary(content)
         self._trie = DoubleArrayTrie(vocabulary.piece_ids)
         self._scores = list(vocabulary.scores)
         lowest = min((self._scores[number] for number in vocabulary.piece_ids.values()), default=0.0)
@@ -106,7 +124,7 @@ class UnigramModel(Encoder):
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         texts = texts.cast(pa.binary())
-        prefixes = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", self._vocabulary.prefix)
+        prefixes = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", self.vocabulary.prefix)
         return super().encode(pc.binary_join_element_wise(prefixes, texts, b""))
 
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
@@ -128,7 +146,7 @@ class UnigramModel(Encoder):
                 following += 1
             pieces = prefixes(word, start)
             if not pieces or pieces[0][0] != following:
-                pieces.append((following, self._vocabulary.unknown_id))
+                pieces.append((following, self.vocabulary.unknown_id))
             so_far = best[start]
             for end, number in pieces:
                 if (score := so_far + scores[number]) > best[end]:
@@ -138,7 +156,7 @@ class UnigramModel(Encoder):
 
     def _spell(self, word: bytes, starts: array, ids: array) -> list[int]:
         """Follow the best spelling back from the word's end, with bytes in place of unknown characters."""
-        unknown_id, byte_ids = self._vocabulary.unknown_id, self._vocabulary.byte_ids
+        unknown_id, byte_ids = self.vocabulary.unknown_id, self.vocabulary.byte_ids
         backwards, end = [], len(word)
         while end:
             if ids[end] == unknown_id and byte_ids:

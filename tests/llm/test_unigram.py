@@ -9,9 +9,9 @@ from sentencepiece import SentencePieceProcessor
 
 from fairweather.llm.queries import piece_round_trip
 from fairweather.llm.trie import DoubleArrayTrie
-from fairweather.llm.unigram import UnigramModel, Vocabulary, decode_ids, encode_texts
+from fairweather.llm.unigram import UnigramModel, Vocabulary, decode_ids, encode_and_verify, encode_texts
 from tests.llm.corpus import documents, odd_documents, sample_rows, tokenizer_file, with_clashing_columns
-from tests.support import assert_rows, data_dir, frame, rows_of
+from tests.support import assert_rows, data_dir, frame, physical_plan, rows_of
 
 PIECES = "piece_bpe_32k.model"
 
@@ -77,6 +77,15 @@ def test_odd_rows_survive_the_round_trip(spark, rows):
     both = decode_ids(encode_texts(with_clashing_columns(documents(spark, rows)), model), model)
     expected = [(doc_id, text or "", bool(text)) for doc_id, text in rows]
     assert_rows(both.selectExpr("doc_id", "decoded", "size(ids) > 0"), expected)
+    verified = encode_and_verify(with_clashing_columns(documents(spark, rows)), model)
+    assert_rows(verified.select("doc_id", "ids", "round_trip"), both.selectExpr("doc_id", "ids", "true AS round_trip"))
+
+
+def test_verifying_encodes_once_and_tells_of_a_lost_character(spark, tmp_path):
+    (tmp_path / "tiny.model").write_bytes(unigram_file({"▁": -1.0, "a": -1.0}, byte_fallback=False))
+    verified = encode_and_verify(documents(spark, [(1, "a"), (2, "aé")]), str(tmp_path / "tiny.model"))
+    assert physical_plan(verified, "simple").count("verified_ids") == 1
+    assert_rows(verified.drop("text"), [(1, [1, 2], True), (2, [1, 2, 0], False)])
 
 
 def test_decoding_odd_ids(spark):
