@@ -4,7 +4,6 @@ import json
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +19,7 @@ ID_LISTS = pa.list_(pa.int32())
 
 MAX_VOCABULARY_BYTES = 128 << 20
 _PORTION_BYTES = 4 << 20
+_PORTION_WORDS = 4096
 _MEMO_BYTES = 48 << 20
 
 
@@ -38,7 +38,7 @@ class Encoder(ABC):
         """For each byte but the last, whether a text may be cut after it without changing its ids."""
 
     @abstractmethod
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[list[int]]:
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of each word."""
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
@@ -66,7 +66,7 @@ class Encoder(ABC):
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [pa.array(self._encode_words(some), ID_LISTS) for some in batched(new.to_pylist(), 4096)]
+        encoded = [self._encode_words(new.slice(first, _PORTION_WORDS)) for first in range(0, len(new), _PORTION_WORDS)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
@@ -108,9 +108,13 @@ class JsonEncoder(Encoder):
         space, stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(".")) | (data == ord(","))
         return (visible[:-1] & space[1:] | letter[:-1] & stop[1:]) & self.cuts_texts
 
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[list[int]]:
-        texts = [word.decode(errors="replace") for word in words]
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(_as_texts(words), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+
+def _as_texts(words: pa.BinaryArray) -> list[str]:
+    return [word.decode(errors="replace") for word in words.to_pylist()]
 
 
 def _works_word_by_word(config: dict) -> bool:
@@ -141,8 +145,8 @@ class ModelEncoder(Encoder):
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
         return np.zeros_like(data[1:], bool)
 
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[list[int]]:
-        return self._processor.encode([word.decode(errors="replace") for word in words], num_threads=1)
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        return pa.array(self._processor.encode(_as_texts(words), num_threads=1), ID_LISTS)
 
 
 def library_encoder(path: str) -> type[JsonEncoder | ModelEncoder]:

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from itertools import groupby
 
+import numpy as np
+
 _BYTES = 256
 
 
@@ -25,26 +27,29 @@ class DoubleArrayTrie:
                 child = self._base[node] + byte
                 self._check[child], taken[child] = node, 1
                 waiting.append((child, depth + 1, below))
+        self._base, self._check, self._numbers = np.array([self._base, self._check, self._numbers])
 
     def _free_base(self, taken: bytearray, labels: list[int]) -> int:
-        """The lowest base at which the cells of all the ascending labels are free. The arrays grow as needed."""
+        """A base at which the cells of all the ascending labels are free. The arrays grow as needed.
+
+        A single label fills the first hole. Several would seldom fit there, so they are tried only near the end.
+        """
         if any(taken[-2 * _BYTES :]):
             for cells, empty in ((taken, 0), (self._base, 0), (self._check, -1), (self._numbers, -1)):
                 cells.extend([empty] * 2 * _BYTES)
-        cell = taken.find(0)
+        cell = taken.find(0, 0 if len(labels) == 1 else -4 * _BYTES)
         while any(taken[cell + label - labels[0]] for label in labels):
             cell = taken.find(0, cell + 1)
         return cell - labels[0]
 
-    def prefixes(self, text: bytes, start: int) -> list[tuple[int, int]]:
-        """The end and the number of every key that the text continues with at ``start``, shortest first."""
-        base, check, numbers = self._base, self._check, self._numbers
-        found, node = [], 0
-        for position in range(start, len(text)):
-            child = base[node] + text[position]
-            if check[child] != node:
-                break
-            node = child
-            if numbers[node] >= 0:
-                found.append((position + 1, numbers[node]))
-        return found
+    def prefixes(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Every key that begins a ``data[starts[i] : stops[i]]``, shortest first: the i, the ends and the numbers."""
+        rows, nodes, places = np.arange(len(starts)), np.zeros_like(starts), starts
+        found = [np.empty((3, 0), np.int64)]
+        while (going := np.flatnonzero(places < stops[rows])).size:
+            children = self._base[nodes[going]] + data[places[going]]
+            exists = self._check[children] == nodes[going]
+            rows, nodes, places = rows[going[exists]], children[exists], places[going[exists]] + 1
+            numbers = self._numbers[nodes]
+            found.append(np.stack([rows, places, numbers]).compress(numbers >= 0, axis=1))
+        return np.hstack(found)

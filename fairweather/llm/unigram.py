@@ -1,7 +1,5 @@
 """SentencePiece encoding by the unigram model (Kudo, "Subword Regularization"), and decoding."""
 
-import math
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +9,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.llm.buffers import as_bytes, offsets_of, portions
+from fairweather.llm.buffers import as_bytes, offsets_of, portions, positions_within
 from fairweather.llm.encoders import Encoder, per_worker
 from fairweather.llm.trie import DoubleArrayTrie
 
@@ -22,6 +20,7 @@ _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
 _PORTION_IDS = 1 << 20
+_PORTION_CHARACTERS = 1 << 16
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -114,7 +113,8 @@ class UnigramModel(Encoder):
         super().__init__()
         self.vocabulary = vocabulary = Vocabulary(content)
         self._trie = DoubleArrayTrie(vocabulary.piece_ids)
-        self._scores = list(vocabulary.scores)
+        self._byte_ids = np.array([vocabulary.byte_ids.get(byte, vocabulary.unknown_id) for byte in range(256)])
+        self._scores = np.array(vocabulary.scores)
         lowest = min((self._scores[number] for number in vocabulary.piece_ids.values()), default=0.0)
         self._scores[vocabulary.unknown_id] = lowest - _UNKNOWN_PENALTY
         self._breaks = np.zeros((256, 256), bool)
@@ -131,37 +131,55 @@ class UnigramModel(Encoder):
         """Between two bytes that no piece joins, every spelling has a boundary. Those beside words are used."""
         return self._breaks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[list[int]]:
-        return [self._spell(word, *self._viterbi(word)) for word in words]
-
-    def _viterbi(self, word: bytes) -> tuple[array, array]:
-        """For each position, the start and the id of the last piece in the best spelling up to there."""
-        scores, prefixes, size = self._scores, self._trie.prefixes, len(word)
-        best = array("d", [-math.inf]) * (size + 1)
-        starts, ids = array("i", [0]) * (size + 1), array("i", [0]) * (size + 1)
-        best[0], start = 0.0, 0
-        while start < size:
-            following = start + 1
-            while following < size and word[following] & 0xC0 == 0x80:
-                following += 1
-            pieces = prefixes(word, start)
-            if not pieces or pieces[0][0] != following:
-                pieces.append((following, self.vocabulary.unknown_id))
-            so_far = best[start]
-            for end, number in pieces:
-                if (score := so_far + scores[number]) > best[end]:
-                    best[end], starts[end], ids[end] = score, start, number
-            start = following
-        return starts, ids
-
-    def _spell(self, word: bytes, starts: array, ids: array) -> list[int]:
-        """Follow the best spelling back from the word's end, with bytes in place of unknown characters."""
-        unknown_id, byte_ids = self.vocabulary.unknown_id, self.vocabulary.byte_ids
-        backwards, end = [], len(word)
-        while end:
-            if ids[end] == unknown_id and byte_ids:
-                backwards.extend(byte_ids[byte] for byte in reversed(word[starts[end] : end]))
-            else:
-                backwards.append(ids[end])
-            end = starts[end]
-        return backwards[::-1]
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Each piece's id is noted at its last byte, or one at every byte of a character that is unknown."""
+        data, offsets = as_bytes(words)
+        last_starts, last_ids = self._viterbi(data, offsets)
+        ends = _piece_ends(last_starts, offsets)
+        ids = np.full(len(data), -1, np.int32)
+        ids[ends - 1] = last_ids[ends]
+        if self.vocabulary.byte_ids:
+            unknown = np.repeat(last_ids[ends] == self.vocabulary.unknown_id, ends - last_starts[ends])
+            ids[unknown] = self._byte_ids[data[unknown]]
+        return pa.ListArray.from_arrays(offsets_of(ids >= 0)[offsets].astype(np.int32), ids[ids >= 0])
+
+    def _viterbi(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each position, the start and the id of the last piece in the best spelling of its word up to there.
+
+        All words advance together: a step tries the pieces that start at the same column of any of them.
+        """
+        columns = positions_within(np.diff(offsets))
+        characters = np.append(np.flatnonzero((data & 0xC0 != 0x80) | (columns == 0)), len(data))
+        by_column = np.argsort(columns[characters[:-1]], kind="stable")
+        best, (last_starts, last_ids) = np.full(len(data) + 1, -np.inf), np.zeros((2, len(data) + 1), np.int32)
+        for first in range(0, len(by_column), _PORTION_CHARACTERS):
+            some = by_column[first : first + _PORTION_CHARACTERS]
+            pieces = self._pieces_at(data, offsets, characters[some], characters[some + 1])
+            for starts, ends, ids in np.hsplit(pieces, np.flatnonzero(np.diff(columns[pieces[0]])) + 1):
+                scores = self._scores[ids] + (best[starts] if columns[starts[0]] else 0)
+                better = scores > best[ends]
+                ends = ends[better]
+                best[ends], last_starts[ends], last_ids[ends] = scores[better], starts[better], ids[better]
+        return last_starts, last_ids
+
+    def _pieces_at(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The starts, ends and ids of the pieces that begin with some characters, in the order of those.
+
+        A character that is no piece by itself may be the unknown one.
+        """
+        known = self._trie.prefixes(data, starts, offsets[np.searchsorted(offsets, starts, side="right")])
+        lacking = np.delete(np.arange(len(starts)), known[0, known[1] == ends[known[0]]])
+        pieces = np.hstack([known, [lacking, ends[lacking], np.full(len(lacking), self.vocabulary.unknown_id)]])
+        pieces = pieces.take(np.argsort(pieces[0], kind="stable"), axis=1)
+        pieces[0] = starts[pieces[0]]
+        return pieces
+
+
+def _piece_ends(last_starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the pieces of the best spellings end, found by following each back from the end of its word."""
+    is_end, firsts, ends = np.zeros(len(last_starts), bool), offsets[:-1], offsets[1:]
+    while (going := ends > firsts).any():
+        firsts, ends = firsts[going], ends[going]
+        is_end[ends] = True
+        ends = last_starts[ends]
+    return np.flatnonzero(is_end)

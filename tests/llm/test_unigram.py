@@ -1,6 +1,7 @@
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -43,8 +44,9 @@ def test_the_trie_finds_exactly_the_keys_that_a_text_starts_with(keys, ending):
     numbers = {key: number for number, key in enumerate(keys)}
     trie = DoubleArrayTrie(numbers)
     for text in (key + ending for key in [b"", *keys]):
-        expected = sorted((1 + len(key), numbers[key]) for key in keys if text.startswith(key))
-        assert trie.prefixes(b"?" + text, 1) == expected
+        expected = sorted([0, 1 + len(key), numbers[key]] for key in keys if text.startswith(key))
+        data = np.frombuffer(b"?" + text + b"ab", np.uint8)
+        assert trie.prefixes(data, np.array([1]), np.array([1 + len(text)])).T.tolist() == expected
 
 
 def test_the_best_spelling_is_not_the_greedy_one():
