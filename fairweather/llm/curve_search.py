@@ -24,7 +24,7 @@ from fairweather.sources.scratch import materialize
 
 _MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
-# A task holds one page of a curve and one batch of queries. It compares each strip of the page with those that reach it.
+# A task holds one page of a curve and one batch of queries, and compares each strip with the queries that reach it.
 _MAX_PAGE_ROWS = 8192
 _MIN_STRIP_ROWS = 64
 _BATCH_QUERIES = 4096
