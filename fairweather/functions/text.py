@@ -1,4 +1,4 @@
-"""Area labels and CSV lines."""
+"""Area labels, file names and CSV lines."""
 
 import unicodedata
 from collections.abc import Sequence
@@ -39,6 +39,11 @@ def joined(first: str, second: str, separator: str = "-") -> str:
     return f"concat({first}, {literal(separator)}, {second})"
 
 
+def file_name(url: str, parts: int = 1) -> str:
+    """The last parts of a path that Spark gives as a URL, as they are spelt on the file system."""
+    return f"url_decode(replace(substring_index({url}, '/', -{parts}), '+', '%2B'))"
+
+
 def is_well_quoted(line: str) -> str:
     """Whether every field of a comma-separated line is either wholly quoted or free of quotes."""
     return rf"concat({line}, ',') RLIKE r'\A(?:{_CSV_FIELD})++\z'"

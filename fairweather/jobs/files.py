@@ -2,31 +2,48 @@
 
 An input is a file, a folder of files or the output of another job. A target is a path or an ``Output``; each job
 returns the folder that holds its file. Columns that a job does not name are kept, except where it aggregates.
-``options`` are those of ``read_csv``, for the job's source files.
+``options`` are those of ``read_csv``, for the job's source files. A job turns to the output of another only when it
+has done what it can without, so that path may be one that waits.
 """
 
+from functools import partial
+from os import PathLike, fspath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fairweather.functions.text import file_name
 from fairweather.measures import MEASURE_NAMES
+from fairweather.operators.aggregate import number_rows
 from fairweather.operators.columns import add_period_key, derive_columns, drop_column_at, require_columns
 from fairweather.operators.coordinates import convert_dms
 from fairweather.operators.months import month_column, months_in, unpivot_months
-from fairweather.plans.hotels import BY_RESIDENCE, NIGHT_COLUMNS, hotel_series, wide_nights
+from fairweather.plans.hotels import BY_RESIDENCE, HOTEL_NIGHTS, NIGHT_COLUMNS, hotel_series, wide_nights
 from fairweather.plans.monthly import summarise_weather
 from fairweather.plans.places import Departments
 from fairweather.plans.stations import tag_stations
 from fairweather.plans.tourism import add_nights
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources import headers
-from fairweather.sources.csv_files import read_csv, read_written_csv, read_year_range, write_csv, write_quoted_csv
+from fairweather.sources.csv_files import (
+    read_csv,
+    read_written_csv,
+    read_year_range,
+    write_csv,
+    write_quoted_csv,
+    write_quoted_files,
+)
+from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.headers import from_headers, to_headers
-from fairweather.sources.outputs import Output
+from fairweather.sources.outputs import Output, replace_files
 
 Target = str | Output
+Earlier = str | PathLike[str]
 
 # The raw list of centres has its positions in the fourth field, whatever the header calls it.
 DMS_FIELD = 3
 
+_WHENCE = {"_file": file_name("file"), "_record": "place"}
+
 
 def _as_output(spark: SparkSession, target: Target, replace: bool = False) -> Output:
     return target if isinstance(target, Output) else Output(spark, target, replace=replace)
@@ -37,8 +54,9 @@ def write_output(df: DataFrame, file_headers: dict[str, str], target: Target) ->
     return _as_output(df.sparkSession, target).publish(lambda path: write_csv(to_headers(df, file_headers), path))
 
 
-def read_output(spark: SparkSession, path: str, file_headers: dict[str, str], keep_empty: bool = True) -> DataFrame:
+def read_output(spark: SparkSession, job: Earlier, file_headers: dict[str, str], keep_empty: bool = True) -> DataFrame:
     """A job's output as text, under the library's column names."""
+    path = fspath(job)
     return from_headers(read_written_csv(spark, Output(spark, path).path, keep_empty), file_headers, path)
 
 
@@ -53,31 +71,59 @@ def with_numbers(output: DataFrame) -> DataFrame:
     return _as_doubles(output, [name for name in output.columns if name in numeric])
 
 
-def _read_departments(spark: SparkSession, path: str, rules: Rules) -> Departments:
+def _read_departments(spark: SparkSession, path: Earlier, rules: Rules) -> Departments:
     """From the output of ``format_centroids``, whose order breaks ties."""
     centres = derive_columns(read_output(spark, path, headers.CENTRES), record_no="monotonically_increasing_id()")
     return Departments(_as_doubles(centres, ["lat", "lon"]), rules)
 
 
+def _read_places(spark: SparkSession, path: str, rules: Rules, added: int, **options: object) -> DataFrame:
+    """Raw coordinate files with decimal degrees for their fourth field. The options append ``added`` columns.
+
+    Their remarks are free text, in which any line may stand, so quotes are trusted unless the options say otherwise.
+    """
+    records = read_csv(spark, path, ";", skip=1, **{"line_breaks": "trusted"} | options)
+    if len(records.columns) - added <= DMS_FIELD:
+        raise ValueError(f"{path} lacks required columns: the position in field {DMS_FIELD + 1}")
+    names = tuple(headers.POSITION.values())
+    return drop_column_at(convert_dms(records, records.columns[DMS_FIELD], rules.west_letters, names), DMS_FIELD)
+
+
 def format_centroids(
     spark: SparkSession, raw_centres: str, target: Target, rules: Rules = ORIGINAL, **options: object
 ) -> str:
     """Convert the semicolon file of department centres to decimal ``Lat`` and ``Long``. Replaces an earlier output."""
-    records = read_csv(spark, raw_centres, ";", keep_empty=True, skip=1, extra={"_record": "order"}, **options)
-    fields = require_columns(records, headers.RAW_CENTRES.values(), raw_centres).columns[:-1]
-    if len(fields) <= DMS_FIELD:
-        raise ValueError(f"{raw_centres} lacks required columns: the position in field {DMS_FIELD + 1}")
-    names = (headers.CENTRES["lat"], headers.CENTRES["lon"])
-    centres = convert_dms(records, fields[DMS_FIELD], rules.west_letters, names)
-    return _as_output(spark, target, replace=True).publish(
-        lambda path: write_quoted_csv(drop_column_at(centres, DMS_FIELD), path, order="_record")
-    )
+    centres = _read_places(spark, raw_centres, rules, added=1, keep_empty=True, order="_record", **options)
+    require_columns(centres, headers.RAW_CENTRES.values(), raw_centres)
+    return _as_output(spark, target, replace=True).publish(partial(write_quoted_csv, centres, order="_record"))
+
+
+def format_coordinate_files(
+    spark: SparkSession, folder: str, target: str, rules: Rules = ORIGINAL, **options: object
+) -> str:
+    """Convert every raw coordinate file of a folder, however large, to a comma file of the same name.
+
+    Each loses exactly its second record, and keeps the others in order. Replaces an earlier output.
+    """
+    names = FileSystem(spark, folder).names(folder)
+    if not names:
+        raise FileNotFoundError(f"Missing input: {folder} is no folder with files")
+    places = _read_places(spark, folder, rules, added=2, extra=_WHENCE, **options)
+    replace_files(spark, target, names, partial(write_quoted_files, places, by="_file", order="_record"))
+    return target
+
+
+def read_coordinate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``format_coordinate_files`` wrote, with each row's ``file_name`` and its ``record_pos`` there, from 1."""
+    records = read_csv(spark, folder, line_breaks="trusted", extra=_WHENCE)
+    numbered = number_rows(records, "_file", "_record", "record_pos").withColumnRenamed("_file", "file_name")
+    return _as_doubles(from_headers(numbered.drop("_record"), headers.POSITION, folder), list(headers.POSITION))
 
 
 def assign_stations(
     spark: SparkSession,
     stations: str,
-    centres: str,
+    centres: Earlier,
     target: Target,
     rules: Rules = ORIGINAL,
     single_file: bool = True,
@@ -87,7 +133,8 @@ def assign_stations(
 
     This is the one output that grows with its input. Without ``single_file`` each task writes a part of it.
     """
-    listed = from_headers(read_csv(spark, stations, **{"keep_empty": True} | options), headers.STATIONS, stations)
+    records = read_csv(spark, stations, containing=rules.country, **{"keep_empty": True} | options)
+    listed = from_headers(records, headers.STATIONS, stations)
     tagged = tag_stations(listed, _read_departments(spark, centres, rules), rules)
     if single_file:
         return write_output(tagged, headers.TAGGED_STATIONS, target)
@@ -97,10 +144,14 @@ def assign_stations(
 
 
 def monthly_weather(
-    spark: SparkSession, root: str, centres: str, target: Target, rules: Rules = ORIGINAL, **options: object
+    spark: SparkSession, root: str, centres: Earlier, target: Target, rules: Rules = ORIGINAL, **options: object
 ) -> str:
-    """Reduce the daily files in ``<root>/<year>/`` to department months. Fails if the target exists."""
-    reports = from_headers(read_year_range(spark, root, rules.years, **options), headers.DAILY_WEATHER, root)
+    """Reduce the daily files in ``<root>/<year>/`` to department months. Fails if the target exists.
+
+    Most of a worldwide archive is foreign. Those lines are checked for damage, but their fields are never parsed.
+    """
+    records = read_year_range(spark, root, rules.years, containing=rules.country_suffix, **options)
+    reports = from_headers(records, headers.DAILY_WEATHER, root)
     months = summarise_weather(reports, _read_departments(spark, centres, rules), rules)
     return write_output(months, headers.MONTHLY_WEATHER, target)
 
@@ -109,12 +160,15 @@ def hotel_nights(
     spark: SparkSession, catalog: str, values: str, target: Target, rules: Rules = ORIGINAL, **options: object
 ) -> str:
     """Add up the semicolon files of series to nights per department and residence. Fails if the target exists."""
-    labels = from_headers(read_csv(spark, catalog, ";", **options), headers.SERIES_CATALOG, catalog)
+    records = read_csv(spark, catalog, ";", containing=HOTEL_NIGHTS, **options)
+    labels = from_headers(records, headers.SERIES_CATALOG, catalog)
     figures = from_headers(read_csv(spark, values, ";", **options), headers.SERIES_VALUES, values)
     return write_output(wide_nights(hotel_series(labels, rules), figures, rules), headers.HOTEL_NIGHTS, target)
 
 
-def weather_tourism(spark: SparkSession, weather: str, hotels: str, target: Target, rules: Rules = ORIGINAL) -> str:
+def weather_tourism(
+    spark: SparkSession, weather: Earlier, hotels: Earlier, target: Target, rules: Rules = ORIGINAL
+) -> str:
     """Add the output of ``hotel_nights`` to that of ``monthly_weather``. Fails if the target exists."""
     months = add_period_key(read_output(spark, weather, headers.WEATHER_KEYS))
     cells = unpivot_months(read_output(spark, hotels, headers.HOTEL_NIGHTS), BY_RESIDENCE, "nights")

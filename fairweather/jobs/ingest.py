@@ -13,7 +13,8 @@ from fairweather.jobs.runner import CATALOG_FILE, CENTRES_FILE, STATIONS_FILE, V
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.joins import join_summary
 from fairweather.sources import headers
-from fairweather.sources.csv_files import MAX_RECORD_LINES, read_csv, read_lines, read_year_range
+from fairweather.sources.csv_files import read_csv, read_lines, read_year_range
+from fairweather.sources.csv_records import LineBreaks
 from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.headers import from_headers
 
@@ -21,33 +22,29 @@ GROWING_TABLES = ("weather_stations", "daily_weather", "series_catalog", "series
 SOURCE_TABLES = ("department_coords", *GROWING_TABLES)
 
 # A report counts as received when its file was last written.
-_RECEIPT = {
-    "report_id": "order",
-    "folder_year": "int(split_part(file, '/', -2))",
-    "received_at": "CAST(modified AS TIMESTAMP_NTZ)",
-}
+_RECEIPT = {"folder_year": "int(split_part(file, '/', -2))", "received_at": "CAST(modified AS TIMESTAMP_NTZ)"}
 
 
 def source_table(
-    spark: SparkSession, input_root: str, table: str, years: Iterable[int] | None = None, **options: str | int
+    spark: SparkSession, input_root: str, table: str, years: Iterable[int] | None = None, **options: str
 ) -> DataFrame:
     """One of the ``SOURCE_TABLES`` from its files, by default of all years. ``options`` are those of ``read_csv``."""
 
-    def read(name: str, sep: str, file_headers: dict[str, str], **extra: str) -> DataFrame:
-        return from_headers(read_csv(spark, f"{input_root}/{name}", sep, extra=extra, **options), file_headers, name)
+    def read(name: str, sep: str, file_headers: dict[str, str], order: str | None = None) -> DataFrame:
+        return from_headers(read_csv(spark, f"{input_root}/{name}", sep, order=order, **options), file_headers, name)
 
     match table:
         case "department_coords":
-            centres = read(CENTRES_FILE, ";", headers.RAW_CENTRES, record_no="order")
+            centres = read(CENTRES_FILE, ";", headers.RAW_CENTRES, order="record_no")
             return centres.withColumnRenamed(centres.columns[DMS_FIELD], "dms")
         case "weather_stations":
-            return read(STATIONS_FILE, ",", headers.STATIONS, entry_id="order")
+            return read(STATIONS_FILE, ",", headers.STATIONS, order="entry_id")
         case "series_catalog":
             return read(CATALOG_FILE, ";", headers.SERIES_CATALOG).withColumnsRenamed(headers.SERIES_NOTES)
         case "series_values":
             return read(VALUES_FILE, ";", headers.SERIES_VALUES).withColumnsRenamed(headers.SERIES_NOTES)
     present = [int(name) for name in FileSystem(spark, input_root).names(input_root) if re.fullmatch(r"\d{4}", name)]
-    reports = read_year_range(spark, input_root, years or present, extra=_RECEIPT, **options)
+    reports = read_year_range(spark, input_root, years or present, extra=_RECEIPT, order="report_id", **options)
     lowered = reports.toDF(*map(str.lower, reports.columns))
     return _with_shared_ids(from_headers(lowered, headers.DAILY_WEATHER, input_root))
 
@@ -67,15 +64,17 @@ def load_tables(
     years: Iterable[int] | None = None,
     delivery_root: str | None = None,
     tables: Iterable[str] = SOURCE_TABLES,
-    max_lines: int = MAX_RECORD_LINES,
+    line_breaks: LineBreaks = "never",
 ) -> None:
     """Write the tables, and the lines of a later delivery if there is one, to ``data_dir``. None may exist yet.
 
-    Damaged lines go to ``<data_dir>/quarantine/<table>``, and cost no other record.
+    Damaged lines go to ``<data_dir>/quarantine/<table>``, and cost no other record. That is why a record of the
+    ``GROWING_TABLES`` is one line, unless ``line_breaks`` says otherwise. The centres' remarks may always hold several.
     """
 
     def load(table: str) -> None:
-        options = {"quarantine": _quarantine(data_dir, table), "max_lines": max_lines}
+        choice = line_breaks if table in GROWING_TABLES else "trusted"
+        options = {"quarantine": _quarantine(data_dir, table), "line_breaks": choice}
         source_table(spark, input_root, table, years, **options).write.parquet(f"{data_dir}/{table}.parquet")
 
     together(spark, *(partial(load, table) for table in tables))

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from fairweather.jobs import files
 from fairweather.jobs.concurrency import start
 from fairweather.rules import ORIGINAL, Rules
-from fairweather.sources.csv_files import MAX_RECORD_LINES, require_paths, year_folders
+from fairweather.sources.csv_files import require_paths, year_folders
+from fairweather.sources.csv_records import LineBreaks
 from fairweather.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,15 @@ class JobResult(NamedTuple):
     reused: bool
 
 
+class _OutputOf(NamedTuple):
+    """The path of a job's output. Asking for it waits until that job has finished."""
+
+    job: Future[JobResult]
+
+    def __fspath__(self) -> str:
+        return self.job.result().path
+
+
 JOBS = (
     Job("format_centroids", files.format_centroids, sources=(CENTRES_FILE,)),
     Job("assign_stations", files.assign_stations, sources=(STATIONS_FILE,), after=("format_centroids",)),
@@ -64,10 +74,10 @@ def run_jobs(
     rules: Rules = ORIGINAL,
     resume: bool = False,
     quarantine: str | None = None,
-    max_lines: int = MAX_RECORD_LINES,
+    line_breaks: LineBreaks | None = None,
     jobs: Sequence[Job] = JOBS,
 ) -> dict[str, JobResult]:
-    """Run the jobs, each after those whose output in ``<output_root>/<job>`` it reads, and otherwise side by side.
+    """Run the jobs side by side. Each waits where it needs the output of another, in ``<output_root>/<job>``.
 
     All sources are looked for before any job starts. If a job fails, those that do not need it still finish.
 
@@ -76,7 +86,7 @@ def run_jobs(
         resume: Skip a job that has finished before with the same rules, and with the same source files for it and for
             the jobs that it follows. Replace any other output, at the same path.
         quarantine: A folder that gets a table of damaged source lines for each job. Without it they fail their job.
-        max_lines: The most lines that a record of the sources may span.
+        line_breaks: As for ``read_csv``, in place of the choice that each job makes for its own sources.
     """
 
     def source_paths(job: Job) -> list[str]:
@@ -84,23 +94,27 @@ def run_jobs(
             return year_folders(input_root, rules.years)
         return [f"{input_root}/{source}" for source in job.sources]
 
-    def run(job: Job) -> JobResult:
+    def describe(job: Job) -> dict:
         sources = _fingerprint(spark, source_paths(job))
-        earlier = [started[name].result().path for name in job.after]
-        made_from[job.name] = {"rules": repr(rules), "sources": sources, "after": [made_from[n] for n in job.after]}
-        output = Output(spark, f"{output_root}/{job.name}", made_from[job.name], replace=resume)
+        earlier = [made_from[name].result() for name in job.after]
+        return {"rules": repr(rules), "line_breaks": line_breaks, "sources": sources, "after": earlier}
+
+    def run(job: Job) -> JobResult:
+        output = Output(spark, f"{output_root}/{job.name}", made_from[job.name].result(), replace=resume)
         reused = resume and output.is_current()
         if not reused:
-            paths = (f"{input_root}/{source}" for source in job.sources)
-            options = {"quarantine": quarantine and f"{quarantine}/{job.name}", "max_lines": max_lines}
-            job.run(spark, *paths, *earlier, output, rules, **options if job.sources else {})
+            inputs = [*(f"{input_root}/{name}" for name in job.sources), *(_OutputOf(started[n]) for n in job.after)]
+            options = {"quarantine": quarantine and f"{quarantine}/{job.name}", "line_breaks": line_breaks}
+            given = {name: value for name, value in options.items() if value and job.sources}
+            job.run(spark, *inputs, output, rules, **given)
         log.info("%s %s %s", job.name, "reused" if reused else "wrote", output.path)
         return JobResult(output.path, reused)
 
     require_paths(spark, [path for job in jobs for path in source_paths(job)])
     started: dict[str, Future[JobResult]] = {}
-    made_from: dict[str, dict] = {}
+    made_from: dict[str, Future[dict]] = {}
     for job in jobs:
+        made_from[job.name] = start(spark, partial(describe, job))
         started[job.name] = start(spark, partial(run, job))
     wait(started.values())
     return {name: future.result() for name, future in started.items()}

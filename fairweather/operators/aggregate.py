@@ -54,6 +54,18 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: str, count: int = 1,
     return numbered.where(f"{place} <= {count}").drop("_place")
 
 
+def number_rows(df: DataFrame, key: str, order: str, name: str, stretch: int = 1 << 22) -> DataFrame:
+    """Append each row's rank from 1 within its ``key`` by a whole-numbered ``order``, with many tasks to a key.
+
+    Rows are ranked within stretches of the order, and only the stretches' counts are added up per key.
+    """
+    placed = derive_columns(df, _stretch=f"struct({quoted(key)} AS key, {quoted(order)} DIV {stretch} AS number)")
+    before = "sum(count) OVER (PARTITION BY _stretch.key ORDER BY _stretch.number) - count"
+    offsets = placed.groupBy("_stretch").count().select("_stretch", *named(_before=before))
+    rank = f"_before + row_number() OVER (PARTITION BY _stretch ORDER BY {quoted(order)})"
+    return derive_columns(placed.join(offsets, "_stretch"), **{name: rank}).drop("_stretch", "_before")
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """``n``, ``median`` and ``greatest`` of a column's non-null values per key, from their histogram."""
     values = df.withColumnRenamed(column, "_value").where("_value IS NOT NULL")

@@ -27,13 +27,19 @@ def _angle(n: int) -> str:
     return f"(try_cast(p.d{n} AS DOUBLE) + try_cast(p.m{n} AS DOUBLE) / 60 + try_cast(p.s{n} AS DOUBLE) / 3600)"
 
 
-def formatted_centres(west: str = "'O'") -> str:
-    """``west`` lists the letters that make a longitude negative."""
+def with_degrees(places: str, west: str = "'O'") -> str:
+    """The rows of a statement with ``lat`` and ``lon`` for ``dms``. ``west`` lists the letters of a negative ``lon``."""
     return f"""
-    SELECT record_no, dep_num, departement, commune, remark,
+    SELECT * EXCLUDE (dms, p),
            round({_angle(1)} * IF(p.letter1 = 'N', 1, -1), 5) AS lat,
            round({_angle(2)} * IF(p.letter2 IN ({west}), -1, 1), 5) AS lon
-    FROM (SELECT *, {_dms_parts("[[:alpha:]]", "[[:alpha:]]")} AS p FROM department_coords)
+    FROM (SELECT *, {_dms_parts("[[:alpha:]]", "[[:alpha:]]")} AS p FROM ({places}))"""
+
+
+def formatted_centres(west: str = "'O'") -> str:
+    return f"""
+    SELECT record_no, dep_num, departement, commune, remark, lat, lon
+    FROM ({with_degrees("FROM department_coords", west)})
     WHERE record_no > (SELECT min(record_no) FROM department_coords)"""
 
 

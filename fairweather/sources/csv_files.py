@@ -1,26 +1,24 @@
 """Headed UTF-8 CSV files. Every field is read as text; padding, quotes and line breaks survive both ways."""
 
-from collections.abc import Iterable, Mapping
+import hashlib
+from collections.abc import Collection, Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairweather.functions.expressions import literal, named, quoted
-from fairweather.functions.text import csv_line
-from fairweather.sources.csv_lines import parse_records, read_records
-from fairweather.sources.filesystem import FileSystem
+from fairweather.functions.text import csv_line, file_name
+from fairweather.operators.columns import derive_columns
+from fairweather.sources.csv_records import LineBreaks, Reading, cell, read_records
+from fairweather.sources.filesystem import FileSystem, OwnFolder
 from fairweather.sources.scratch import materialize
+from fairweather.sources.text_blocks import ROW_IN_TASK
 
 CRLF = "\r\n"
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A quote that is not closed within so many lines counts as damage.
-MAX_RECORD_LINES = 10_000
-
-# monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
-_FIRST_ROW_OF_TASK = f"(monotonically_increasing_id() & {2**33 - 1}) = 0"
-
 
 def require_paths(spark: SparkSession, paths: list[str]) -> list[str]:
     """The paths, or an error that names every one that is missing."""
@@ -39,31 +37,63 @@ def read_csv(
     sep: str = ",",
     keep_empty: bool = False,
     skip: int = 0,
-    max_lines: int = MAX_RECORD_LINES,
+    line_breaks: LineBreaks = "checked",
+    containing: str = "",
     quarantine: str | None = None,
     extra: Mapping[str, str] | None = None,
+    order: str | None = None,
 ) -> DataFrame:
     """Read source files by header name, in whatever order and case. Many tasks share a large file.
 
-    A column that only some files have is null in the others. A line is damaged if it is badly encoded, or if it is
-    badly quoted or has another number of fields than its header and is no part of a sound record of several lines. It
-    then fails the read with its file and text, unless there is a ``quarantine``.
+    The first line of each file is its header, and a later copy of it is a record like any other. A column that only
+    some files have is null in the others. Empty lines are left out. A record may have any size and number of lines.
+
+    A line is damaged if it is badly encoded, or if it is badly quoted or has another number of fields than its header
+    and is no part of a sound record. It then fails the read with its file and text, unless there is a ``quarantine``.
 
     Args:
         keep_empty: Empty fields are null; with this a quoted one stays empty text, as the writers here mark it.
-        skip: How many records after the header of each file continue it and hold no data.
-        max_lines: The most lines that a record may span, within 2 MiB. Give 1 if no field holds a line break.
-        quarantine: A Parquet table to which the damaged lines are appended: ``file_path``, ``line_text``, ``reason``.
-        extra: Columns to append, as SQL over a record's ``file``, the time that was ``modified``, and its ``order``.
+        skip: How many records after the header of each file hold no data. They go by position, even if they are empty,
+            damaged or equal to the header.
+        line_breaks: Whether fields hold any. Two lines cut inside quotes can look just like one field that holds the
+            records between them. ``never`` takes them for damaged, ``trusted`` for one record, and ``checked`` allows
+            line breaks but fails on such a field rather than guess.
+        containing: Records without this text are checked for damage, but neither parsed nor returned. Use it ahead of
+            a filter that asks for the text in one column.
+        quarantine: A Parquet table for the damaged lines: ``file_path``, ``line_text``, ``reason`` and
+            ``source_version``, which stands for the files and these options. Reading them again adds nothing.
+        extra: Columns to append, as SQL over a record's ``file``, the time that was ``modified``, and its ``place``,
+            which rises through the file.
+        order: The name of a last column, which rises through each file and from file to file by name.
     """
     paths = require_paths(spark, [path] if isinstance(path, str) else path)
-    records, positions = read_records(spark, paths, sep, max_lines, skip)
+    reading = Reading(sep, keep_empty, skip, line_breaks, containing, allow_damage=bool(quarantine))
+    source, records, damaged = read_records(spark, paths, reading)
     if quarantine:
-        damaged = records.where("reason IS NOT NULL").selectExpr("file AS file_path", "text AS line_text", "reason")
-        damaged.write.parquet(quarantine, mode="append")
-    refusal = "false" if quarantine else "raise_error(concat('Damaged line (', reason, ') in ', file, ': ', text))"
-    sound = records.where(f"IF(reason IS NULL, true, {refusal})")
-    return parse_records(sound, positions, sep, keep_empty, extra or {})
+        version = hashlib.sha256(repr((source.version, sep, skip, line_breaks)).encode()).hexdigest()
+        _write_once(damaged, quarantine, f"source_version=v{version[:16]}")
+    columns = [*((name, cell(column)) for column, name in enumerate(source.names)), *(extra or {}).items()]
+    if order:
+        records = _with_file_offsets(records, source.files)
+        columns.append((order, "file_offset + place"))
+    return records.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns))
+
+
+def _write_once(rows: DataFrame, table: str, partition: str) -> None:
+    """Add a partition that appears whole or not at all, unless it is there."""
+    files = FileSystem(rows.sparkSession, table)
+    if not files.exists(f"{table}/{partition}"):
+        with OwnFolder(rows.sparkSession, table, hidden=True) as staging:
+            rows.write.parquet(f"{staging.path}/rows")
+            files.rename(f"{staging.path}/rows", f"{table}/{partition}")
+
+
+def _with_file_offsets(records: DataFrame, files: list[str]) -> DataFrame:
+    """Give each file an equal share of the positive numbers."""
+    if len(files) <= 1:
+        return derive_columns(records, file_offset="0L")
+    offsets = [number * (2**63 // len(files)) for number in range(len(files))]
+    return records.join(records.sparkSession.createDataFrame(pa.table({"file": files, "file_offset": offsets})), "file")
 
 
 def read_written_csv(spark: SparkSession, path: str, keep_empty: bool = True, **options: str) -> DataFrame:
@@ -90,7 +120,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = spark.read.text(f"{root}/*/*").select(
         *named(
-            file_path="url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))",
+            file_path=file_name("_metadata.file_path", parts=2),
             block="_metadata.file_block_start",
             place="monotonically_increasing_id()",
             line_text="value",
@@ -112,18 +142,36 @@ def write_quoted_csv(df: DataFrame, path: str, order: str | None = None) -> None
     With ``order`` there is one file, sorted by that column and without it; otherwise there is one for each task.
     The lines are formatted here because Spark's CSV writer would turn the line breaks inside fields into CRLF too.
     """
-    names = [name for name in df.columns if name != order]
-    header = csv_line([literal(name) for name in names])
-    record = csv_line([f"CAST({quoted(name)} AS STRING)" for name in names])
+    header, record = _header_and_record([name for name in df.columns if name != order])
     # A row without a line makes sure that an empty table gets its header as well.
     header_only = df.sparkSession.sql("SELECT NULL AS place, NULL AS line")
     lines = header_only.union(df.select(*named(place=quoted(order) if order else "0", line=record)))
     if order:
         lines = lines.repartition(1).sortWithinPartitions("place")
-    text = lines.selectExpr(f"concat_ws({literal(CRLF)}, IF({_FIRST_ROW_OF_TASK}, {header}, NULL), line)")
+    text = lines.selectExpr(f"concat_ws({literal(CRLF)}, IF({ROW_IN_TASK} = 0, {header}, NULL), line)")
     text.write.option("maxRecordsPerFile", 0).text(path, lineSep=CRLF)
 
 
+def write_quoted_files(df: DataFrame, path: str, names: Collection[str], by: str, order: str) -> dict[str, str]:
+    """``write_quoted_csv`` of one file for each of the ``names`` that the column ``by`` can hold, side by side.
+
+    Each is sorted by ``order``, and has neither of the two columns. Returns where below ``path`` each one lies.
+    """
+    spark = df.sparkSession
+    header, record = _header_and_record([name for name in df.columns if name not in (by, order)])
+    listed = spark.createDataFrame(pa.table({"name": pa.array(list(names), pa.string())}))
+    headers = listed.select(*named(file="md5(name)", place="NULL", line=header))
+    lines = headers.union(df.select(*named(file=f"md5({quoted(by)})", place=quoted(order), line=record)))
+    ordered = lines.repartition("file").sortWithinPartitions("file", "place").drop("place")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file").text(path, lineSep=CRLF)
+    files = FileSystem(spark, path)
+    return {name: files.only_file(f"{path}/file={hashlib.md5(name.encode()).hexdigest()}") for name in names}
+
+
+def _header_and_record(columns: list[str]) -> tuple[str, str]:
+    return csv_line(list(map(literal, columns))), csv_line([f"CAST({quoted(name)} AS STRING)" for name in columns])
+
+
 def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read back exactly what ``write_quoted_csv`` wrote, as text or with the types of ``schema``."""
     text = read_written_csv(spark, path, lineSep=CRLF)

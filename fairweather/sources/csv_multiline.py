@@ -1,138 +1,87 @@
-"""CSV records that span several lines, put together by the tasks that read them.
+"""Bringing together the lines of a split file that may belong to one record.
 
-A line with an odd number of quotes begins or ends such a record, or is damaged. The lines from one odd line to the
-next are joined wherever that makes a sound record, and all others stay as they are. A task settles its own block of a
-file. It holds back only the records that may reach over the block's edges, and those meet once per file.
+Most lines are records by themselves, and stay where they were read. The others are *loose*. Whether a loose line can
+continue the one before depends on the quote that was left open, which may lie any number of blocks back. So each block
+is summed up by its last quote and its last certain start of a record, and a scan over a file's summaries tells every
+block how it begins. The loose lines from one certain start to the next form a *passage*, which is mostly one record.
 """
 
-import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import attrgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-# A quote that is not closed within so many bytes counts as damage. This is half of Spark's smallest block by default.
-MAX_RECORD_BYTES = 2 << 20
+from fairweather.functions.expressions import named
+from fairweather.operators.columns import derive_columns
+from fairweather.sources.csv_grammar import Grammar
 
-_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_BLOCK = ["file", "block"]
+_IN_BLOCK = "OVER (PARTITION BY file, block ORDER BY place)"
+_EARLIER_BLOCKS = "OVER (PARTITION BY file ORDER BY block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
+# The field that a line leaves open, if it is not known by its number.
+_NONE, _ANY = -1, -2
 
-def record_pattern(sep: str, width: int | None = None) -> str:
-    """So many fields, or any number, with a separator after each. Java and Python read the pattern alike."""
-    return f"(?:{_field(sep)}{re.escape(sep)})" + ("*+" if width is None else f"{{{width}}}+")
 
+class Passages(NamedTuple):
+    """The ``file``, ``modified``, ``place`` and ``text`` of each passage, and each ``file`` and ``block`` in doubt.
 
-def _field(sep: str) -> str:
-    """Wholly quoted with inner quotes doubled, or not beginning with a quote."""
-    return rf'(?:"{_INSIDE_QUOTES}"|(?!")[^{re.escape(sep)}\n]*+)'
-
-
-class Line(NamedTuple):
-    """A line or record of a file with ``width`` columns. An empty one without a block keeps held lines apart."""
-
-    file_no: int
-    width: int
-    block: int | None
-    place: int
-    text: bytes
-    held: bool = False
-
-    @property
-    def is_odd(self) -> bool:
-        return self.text.count(b'"') % 2 == 1
-
-
-def join_lines(lines: DataFrame, sep: str, max_lines: int) -> DataFrame:
-    """``file_no``, ``block``, ``place`` and ``text`` of the records, from lines that still lie as they were read.
-
-    Some empty lines are added.
+    A block is in doubt if lines of it that were taken for records may lie between the quotes of a field.
     """
-    joiner = LineJoiner(sep, max_lines)
-    raw = lines.selectExpr("file_no", "width", "block", "place", "binary(text) AS text", "false AS held")
-    settled = _map_runs(raw, ["file_no", "block"], joiner.within_block)
-    met = settled.repartition("file_no", F.expr("IF(held, NULL, block)"))
-    joined = _map_runs(met.sortWithinPartitions("file_no", "place", "held"), ["file_no", "held"], joiner.across_blocks)
-    return joined.selectExpr("file_no", "block", "place", "string(text) AS text")
-
-
-def _map_runs(lines: DataFrame, keys: list[str], step: Callable[[Iterator[Line]], Iterator[Line]]) -> DataFrame:
-    """Stream each run of lines with equal keys through ``step``."""
-    schema = lines.schema.toNullable()
-
-    def map_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(map(Line, *batch.to_pydict().values()) for batch in batches)
-        results = chain.from_iterable(step(run) for _, run in groupby(rows, attrgetter(*keys)))
-        for some in batched(results, 4096):
-            yield pa.record_batch(list(zip(*some)), schema=to_arrow_schema(schema))
-
-    return lines.mapInArrow(map_task, schema)
-
-
-class LineJoiner:
-    """The two steps of ``join_lines``. Their result does not depend on where the blocks are cut."""
-
-    def __init__(self, sep: str, max_lines: int) -> None:
-        self._sep, self._max_lines = sep, max_lines
-        self._opening = re.compile(f'{record_pattern(sep)}"{_INSIDE_QUOTES}'.encode())
-        self._closing = re.compile(rf'{_INSIDE_QUOTES}"(?:{re.escape(sep)}{_field(sep)})*+\r?'.encode())
-
-    def within_block(self, lines: Iterator[Line]) -> Iterator[Line]:
-        """Hold lines for as long as their fate may depend on the block before, and join the rest."""
-        stretches, before = self._stretches(lines), []
-        for stretch, is_last in stretches:
-            if not is_last and not (self._record(before + stretch) if before else self._closes(stretch[-1])):
-                yield stretch[0]._replace(block=None, text=b"")
-                yield from self._join(chain([(stretch, is_last)], stretches))
-                return
-            yield from (line._replace(held=True) for line in stretch)
-            before = stretch[-1:]
-
-    def across_blocks(self, lines: Iterator[Line]) -> Iterator[Line]:
-        """Join a run of held lines, and let a run of settled ones pass."""
-        first = next(lines)
-        run = chain([first], lines)
-        return self._join(self._stretches(run)) if first.held else run
-
-    def _stretches(self, lines: Iterable[Line]) -> Iterator[tuple[list[Line], bool]]:
-        """Lines up to the next odd one or until they are too long for a record, and at last those left over."""
-        stretch, size = [], 0
-        for line in lines:
-            stretch.append(line)
-            size += len(line.text)
-            if line.is_odd or len(stretch) > self._max_lines or size > MAX_RECORD_BYTES:
-                yield stretch, False
-                stretch, size = [], 0
-        yield stretch, True
-
-    def _join(self, stretches: Iterable[tuple[list[Line], bool]]) -> Iterator[Line]:
-        """Starts outside any record. One that is still open at the end is held."""
-        opening = []
-        for stretch, is_last in stretches:
-            lines = opening + stretch
-            if is_last:
-                yield from (line._replace(held=bool(opening)) for line in lines)
-            elif opening and (record := self._record(lines)):
-                yield record
-                opening = []
-            else:
-                opening = [lines.pop()] if self._opens(lines[-1]) else []
-                yield from lines
-
-    def _record(self, lines: list[Line]) -> Line | None:
-        """The lines as one, if they make a sound record."""
-        text = b"\n".join(line.text for line in lines)
-        if len(lines) > self._max_lines or len(text) > MAX_RECORD_BYTES:
-            return None
-        pattern, fields = record_pattern(self._sep, lines[0].width), text.removesuffix(b"\r") + self._sep.encode()
-        return lines[0]._replace(text=text) if re.fullmatch(pattern.encode(), fields) else None
-
-    def _opens(self, line: Line) -> bool:
-        return line.is_odd and bool(self._opening.fullmatch(line.text))
-
-    def _closes(self, line: Line) -> bool:
-        return line.is_odd and bool(self._closing.fullmatch(line.text))
+
+    texts: DataFrame
+    blocks_in_doubt: DataFrame
+
+
+def gather_passages(lines: DataFrame, grammar: Grammar, block_bytes: int) -> Passages:
+    """``lines`` are those of ``TextBlocks``, of which only the loose ones have their ``text``."""
+    loose = derive_columns(
+        _with_quotes(lines.where("text IS NOT NULL"), grammar),
+        before=f"lag(quote) IGNORE NULLS {_IN_BLOCK}",
+        after_gap=f"place > coalesce(lag(place) {_IN_BLOCK} + 1, block * {block_bytes})",
+    )
+    informed = derive_columns(
+        loose.join(_beginnings(loose, lines.where("text IS NULL"), grammar), _BLOCK),
+        before="coalesce(before, quote_so_far)",
+    )
+    start = f"IF(after_gap OR NOT {_can_continue(f'coalesce(before.field, {_NONE})', 'inside', grammar)}, place, NULL)"
+    placed = derive_columns(informed, start=f"coalesce(max({start}) {_IN_BLOCK}, start_so_far)")
+    text = r"array_join(sort_array(collect_list(struct(place, text))).text, '\n')"
+    texts = placed.groupBy("file", "modified", "start").agg(*named(place="min(place)", text=text))
+    continues = _can_continue("before.field", "inside", grammar)
+    parted = placed.where(f"quote IS NOT NULL AND start > before.place AND {continues}")
+    return Passages(texts, parted.selectExpr("file", "explode(sequence(before.block, block)) AS block").distinct())
+
+
+def _with_quotes(loose: DataFrame, grammar: Grammar) -> DataFrame:
+    """Read each line as if it began ``outside`` and ``inside`` quotes. ``quote`` is null if all it has are doubled."""
+    read = derive_columns(loose, outside=grammar.ending("text"), inside=grammar.ending("""concat('"', text)"""))
+    field = f"CASE WHEN inside.open THEN {_ANY} WHEN outside.open THEN outside.field ELSE {_NONE} END"
+    quote = f"IF(inside.open AND inside.field = 0, NULL, struct(place, block, {field} AS field))"
+    return derive_columns(read, quote=quote)
+
+
+def _beginnings(loose: DataFrame, settled: DataFrame, grammar: Grammar) -> DataFrame:
+    """The last quote and the last start before each block, by a scan over one summary per block."""
+    certain = f"after_gap OR NOT {_can_continue(f'coalesce(before.field, {_ANY})', 'inside', grammar)}"
+    of_loose = loose.groupBy(*_BLOCK).agg(
+        *named(
+            has_loose="true",
+            first="min_by(struct(place, inside), quote.place)",
+            last_quote="max(quote)",
+            last_start=f"max(place) FILTER (WHERE {certain})",
+        )
+    )
+    of_settled = settled.groupBy(*_BLOCK).agg(*named(last_start="max(place) + 1"))
+    both = of_loose.unionByName(of_settled, allowMissingColumns=True)
+    summaries = derive_columns(both, quote_so_far=f"max(last_quote) {_EARLIER_BLOCKS}")
+    continues = _can_continue(f"coalesce(quote_so_far.field, {_NONE})", "first.inside", grammar)
+    start = f"greatest(last_start, IF({continues}, NULL, first.place))"
+    scanned = derive_columns(summaries, start_so_far=f"max({start}) {_EARLIER_BLOCKS}")
+    return scanned.where("has_loose").select(*_BLOCK, "quote_so_far", "start_so_far")
+
+
+def _can_continue(field: str, inside: str, grammar: Grammar) -> str:
+    """Whether a line, read from ``inside`` the open ``field``, leaves its record with a possible number of fields."""
+    reached, last = f"{field} + {inside}.field", grammar.width - 1
+    fits = f"{field} <> {_NONE} AND IF({inside}.open, {reached} <= {last}, {reached} = {last})"
+    return f"({inside} IS NOT NULL AND ({field} = {_ANY} OR {fits}))"

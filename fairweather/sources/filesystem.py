@@ -1,19 +1,26 @@
 """Paths on whatever file system the session can reach: local, HDFS or an object store."""
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def as_reader_path(url: str) -> str:
+    """A value of ``_metadata.file_path`` as Spark's readers take it: decoded, and with no character a wildcard."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(url))
+
+
 class FileSystem:
     """The few metadata operations that DataFrame readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        self._spark = spark
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -27,6 +34,11 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def only_file(self, folder: str) -> str:
+        """The path of the one file that a task has written to a folder."""
+        [name] = self.names(folder)
+        return f"{folder}/{name}"
+
     def size(self, path: str) -> int:
         """Bytes in a file or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -38,13 +50,22 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot rename {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Write the content of a small file to another path, over whatever is there."""
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path(source), self._fs, self._path(target), False, True, self._fs.getConf())
+
     def put(self, source: str, target: str) -> None:
-        """Give a staged file its place. If a file is there already, it is written over."""
-        if self.exists(target):
-            self._copy(self._fs, self._path(source), self._fs, self._path(target), False, True, self._fs.getConf())
-        else:
+        """Give a staged file its place, instead of the file that may be there. Its bytes are not fetched for that."""
+        if not self.exists(target):
             self._fs.mkdirs(self._path(target).getParent())
-            self.rename(source, target)
+            return self.rename(source, target)
+        choices = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        over = self._spark.sparkContext._gateway.new_array(choices, 1)
+        over[0] = choices.OVERWRITE
+        context = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+        both = (self._fs.makeQualified(self._path(path)) for path in (source, target))
+        context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(*both, over)
 
     def read_json(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
@@ -54,15 +75,14 @@ class FileSystem:
             stream.close()
 
     def write_json(self, path: str, content: Any, replace: bool = False) -> None:
-        """Create a small file that appears whole or not at all, or with ``replace`` write straight to its path."""
-        draft = path if replace else f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), replace)
+        """Write a small file that appears whole or not at all. Without ``replace``, its name must still be free."""
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not replace:
-            self.rename(draft, path)
+        (self.put if replace else self.rename)(draft, path)
 
 
 class OwnFolder(FileSystem):

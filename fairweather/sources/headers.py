@@ -34,7 +34,8 @@ SERIES_VALUES = {"idbank": "idBank"}
 # Header to column name, for what the two files of series may also have.
 SERIES_NOTES = {"Libellé": "libelle", "Période": "periode"}
 
-CENTRES = {**RAW_CENTRES, "lat": "Lat", "lon": "Long"}
+POSITION = {"lat": "Lat", "lon": "Long"}
+CENTRES = {**RAW_CENTRES, **POSITION}
 TAGGED_STATIONS = {**STATIONS, "departement": "departement", "depnum": "depNum"}
 WEATHER_KEYS = {"departement": "DEPARTEMENT", "year": "YEAR", "mo": "MO"}
 MONTHLY_WEATHER = {**WEATHER_KEYS, "depnum": "DEPNUM", **_MEASURES}

@@ -4,7 +4,7 @@ A result that may be replaced has files of fixed names, and a rerun writes over
 ever deleted, and whatever else lies there is safe.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,7 @@ class Output:
         self._files.write_json(self._receipt_path, None, replace=True)
         with OwnFolder(self.spark, self.folder, hidden=True) as staging:
             write(f"{staging.path}/rows")
-            _put_only_file(self._files, f"{staging.path}/rows", f"{self.folder}/{CSV_FILE}")
+            self._files.put(self._files.only_file(f"{staging.path}/rows"), f"{self.folder}/{CSV_FILE}")
         self._files.write_json(self._receipt_path, self._due_receipt(), replace=True)
         return self.folder
 
@@ -63,6 +63,25 @@ class Output:
             return None
 
 
+def replace_files(
+    spark: SparkSession, folder: str, names: Collection[str], write: Callable[[str, list[str]], Mapping[str, str]]
+) -> None:
+    """Make a set of named files the content of a folder. An earlier one that is not among them is left without rows.
+
+    ``write`` gets a new folder and the names, those earlier ones included, and says where it has put the file of each.
+    A hidden list tells the files of earlier runs from anybody else's, which are refused rather than written over.
+    """
+    files, listing = FileSystem(spark, folder), f"{folder}/_files.json"
+    earlier = files.read_json(listing) if files.exists(listing) else []
+    _require_only(files, folder, *earlier)
+    due = sorted({*earlier, *names})
+    with OwnFolder(spark, folder, hidden=True) as staging:
+        staged = write(f"{staging.path}/rows", due)
+        files.write_json(listing, due, replace=True)
+        for name in due:
+            files.put(staged[name], f"{folder}/{name}")
+
+
 def replace_years(df: DataFrame, path: str, years: Iterable[int]) -> None:
     """Make the rows, by their column ``year``, the content of those years of a Parquet table. Other years stay.
 
@@ -79,14 +98,9 @@ def replace_years(df: DataFrame, path: str, years: Iterable[int]) -> None:
         for folder in folders:
             if not files.exists(f"{staged}/{folder}"):
                 df.drop("year").limit(0).write.parquet(f"{staged}/{folder}")
-            _put_only_file(files, f"{staged}/{folder}", f"{path}/{folder}/{PARQUET_FILE}")
+            files.put(files.only_file(f"{staged}/{folder}"), f"{path}/{folder}/{PARQUET_FILE}")
 
 
-def _require_only(files: FileSystem, folder: str, name: str) -> None:
-    if others := set(files.names(folder)) - {name}:
+def _require_only(files: FileSystem, folder: str, *names: str) -> None:
+    if others := set(files.names(folder)) - set(names):
         raise FileExistsError(f"{folder} holds {min(others)}, which a reader would take for part of the result")
-
-
-def _put_only_file(files: FileSystem, folder: str, target: str) -> None:
-    [name] = files.names(folder)
-    files.put(f"{folder}/{name}", target)

@@ -83,6 +83,11 @@ def stop_before_commit(folder_name: str) -> Iterator[None]:
         yield
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """What the local session has read from files so far."""
+    return sum(counter.getBytesRead() for counter in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)

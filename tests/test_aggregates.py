@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from fairweather import Rules
-from fairweather.operators.aggregate import aggregate_by_spec, exact_median, sum_by_category
+from fairweather.operators.aggregate import aggregate_by_spec, exact_median, number_rows, sum_by_category
 from fairweather.operators.columns import cast_measures
 from fairweather.operators.months import pivot_months, select_month_columns, unpivot_months
 from fairweather.operators.versions import version_periods
@@ -83,3 +83,9 @@ def test_versions_run_on_across_hours(spark):
         expected += [(*row, number, row[1], end) for number, (row, end) in enumerate(zip(changes, ends), 1)]
         log += rows
     assert_rows(version_periods(frame(spark, "key int, at timestamp_ntz, x int", log), ["key"], "at", "x"), expected)
+
+
+def test_rows_are_numbered_per_key_across_stretches(spark):
+    rows = [(key, place * 7) for key in ("a", None) for place in range(20)]
+    numbered = number_rows(frame(spark, "key string, place bigint", rows), "key", "place", "rank", stretch=30)
+    assert_rows(numbered, [(key, place, place // 7 + 1) for key, place in rows])

@@ -1,12 +1,14 @@
 """CSV readers and writers, checked with Python's own csv module."""
 
 import csv
+import gzip
 from itertools import product
 
 import pytest
 
+from fairweather.functions.text import file_name
 from fairweather.sources import csv_files
-from tests.support import assert_rows, frame, physical_plan, rows_of, session_settings
+from tests.support import assert_rows, bytes_read, frame, physical_plan, rows_of, session_settings
 
 # Made-up fields with everything that CSV can get wrong.
 AWKWARD = ['x "y", z', " padded ", "007", "a;b", "a\nb", "a\r\nb", "back\\", '\\"', "#é", "", None]
@@ -76,20 +78,20 @@ def test_a_name_may_stand_only_once_in_a_header(spark, tmp_path):
         csv_files.read_csv(spark, write_files(tmp_path, {"a.csv": "A,a\n1,2\n"}))
 
 
-@pytest.mark.parametrize("max_lines", [1, 100])
-def test_a_damaged_line_is_refused_or_set_aside_and_costs_no_other(spark, tmp_path, max_lines):
+@pytest.mark.parametrize("line_breaks", ["never", "checked", "trusted"])
+def test_a_damaged_line_is_refused_or_set_aside_and_costs_no_other(spark, tmp_path, line_breaks):
     # Lines damaged on purpose: cut inside quotes, cut short, too long, and with text after a closing quote.
     damaged = {1: '1,"cut', 30: "30", 31: "31,x,y", 70: '70,"a"b', 98: '"98'}
     lines = [damaged.get(n, f'{n},"x, y"' if n % 2 else f'{n},5" of rain') for n in range(100)]
     root = write_files(tmp_path / "in", {"broken.csv": "\n".join(["A,B", *lines])})
     with pytest.raises(Exception, match=r"Damaged line \(\w+\) in .*broken.csv"):
-        csv_files.read_csv(spark, root, max_lines=max_lines).where("A = '0'").count()
+        csv_files.read_csv(spark, root, line_breaks=line_breaks).where("A = '0'").count()
 
-    table = csv_files.read_csv(spark, root, max_lines=max_lines, quarantine=f"{tmp_path}/aside")
+    table = csv_files.read_csv(spark, root, line_breaks=line_breaks, quarantine=f"{tmp_path}/aside")
     assert_rows(table, [(str(n), "x, y" if n % 2 else '5" of rain') for n in range(100) if n not in damaged])
     reasons = [(text, "bad_quoting" if '"' in text else "wrong_field_count") for text in damaged.values()]
     set_aside = spark.read.parquet(f"{tmp_path}/aside").where("endswith(file_path, 'broken.csv')")
-    assert_rows(set_aside.drop("file_path"), reasons)
+    assert_rows(set_aside.select("line_text", "reason"), reasons)
 
 
 def test_a_large_file_is_parsed_by_many_tasks_without_a_shuffle(spark, tmp_path):
@@ -109,17 +111,24 @@ def test_line_breaks_in_fields_survive_splitting_and_damage_nearby(spark, tmp_pa
         csv.writer(file).writerows([["N", "A", "B"], *records[:90]])
         file.write('0,"cut short\r\n')
         csv.writer(file).writerows(records[90:])
+    options = {"line_breaks": "trusted", "quarantine": f"{tmp_path}/aside", "order": "place"}
     with session_settings(spark, SMALL_BLOCKS):
-        table = csv_files.read_csv(spark, f"{tmp_path}/a.csv", quarantine=f"{tmp_path}/aside", extra={"place": "order"})
+        table = csv_files.read_csv(spark, f"{tmp_path}/a.csv", **options)
     assert rows_of(table.orderBy("place").drop("place")) == list(map(tuple, records))
     assert spark.read.parquet(f"{tmp_path}/aside").count() == 1
 
 
-def test_a_line_that_is_no_utf8_is_set_aside_beside_a_record_of_several_lines(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, SMALL_BLOCKS])
+@pytest.mark.parametrize("filler", ["é", '"é"'])
+def test_a_line_that_is_no_utf8_is_set_aside_beside_a_record_of_several_lines(spark, tmp_path, settings, filler):
     # The last lines are damaged on purpose, by Latin-1 and by a code that is no character.
-    (tmp_path / "a.csv").write_bytes(b'A,B\n1,"x\ny"\n2,caf\xe9 noir\n' + "3,a\uffffb".encode())
-    assert_rows(csv_files.read_csv(spark, f"{tmp_path}/a.csv", quarantine=f"{tmp_path}/aside"), [("1", "x\ny")])
-    assert_rows(spark.read.parquet(f"{tmp_path}/aside").select("reason"), [("bad_encoding",)] * 2)
+    sound = 'A,B\n1,"x\ny"\n' + f"0,{filler}\n" * 500
+    (tmp_path / "a é.csv").write_bytes(sound.encode() + b"2,caf\xe9 noir\n2,caf\xe9\r\n" + "3,a\uffffb".encode())
+    with session_settings(spark, settings):
+        table = csv_files.read_csv(spark, f"{tmp_path}/a é.csv", quarantine=f"{tmp_path}/aside")
+    assert_rows(table, [("1", "x\ny"), *[("0", "é")] * 500])
+    set_aside = spark.read.parquet(f"{tmp_path}/aside").selectExpr(file_name("file_path"), "reason")
+    assert_rows(set_aside, [("a é.csv", "bad_encoding")] * 3)
 
 
 @pytest.mark.parametrize("header", ["A", "A,B"])
@@ -132,19 +141,106 @@ def test_every_short_line_is_read_as_by_python_or_set_aside(spark, tmp_path, hea
 
     lines = ["".join(characters) for length in range(1, 7) for characters in product('", \\\0', repeat=length)]
     root = write_files(tmp_path / "in", {"a.csv": "\n".join([header, *lines])})
-    table = csv_files.read_csv(spark, root, max_lines=1, quarantine=f"{tmp_path}/aside", extra={"line": "text"})
+    table = csv_files.read_csv(spark, root, line_breaks="never", quarantine=f"{tmp_path}/aside", order="line")
     sound = {line: fields for line in lines if len(fields := fields_of(line)) == len(fields_of(header))}
-    assert {line: [value or "" for value in values] for *values, line in rows_of(table)} == sound
+    assert {lines[line - 1]: [value or "" for value in values] for *values, line in rows_of(table)} == sound
     assert spark.read.parquet(f"{tmp_path}/aside").count() == len(lines) - len(sound)
 
 
 @pytest.mark.parametrize("skip", [1, 2])
 def test_every_file_loses_its_subheader_and_records_keep_their_order(spark, tmp_path, skip):
     files = {"1.csv": '\ufeffA;B\n"second\nheader";x\nz;0\nz;1\n', "2.csv": "B;A\nshort\n2;y\n3;y\n4;y\n"}
-    table = csv_files.read_csv(spark, write_files(tmp_path, files), ";", skip=skip, extra={"place": "order"})
+    table = csv_files.read_csv(spark, write_files(tmp_path, files), ";", skip=skip, order="place")
     assert "".join(row.B for row in table.orderBy("place").collect()) == ["01234", "134"][skip - 1]
 
 
+@pytest.mark.parametrize("skip", [1, 3])
+@pytest.mark.parametrize("line_breaks", ["checked", "trusted"])
+@pytest.mark.parametrize("settings", [{}, SMALL_BLOCKS])
+def test_the_records_after_the_header_go_by_position_alone(spark, tmp_path, settings, line_breaks, skip):
+    # Second records that repeat the header, are data, span lines, are empty, and are damaged on purpose.
+    seconds = ["A;B", "0;x", '"two\nlines";x', "", 'cut;"short']
+    data = [*((str(n), "x") for n in range(400)), ("A", "B")]
+    files = {f"{n}.csv": "\n".join(["A;B", second, *map(";".join, data)]) for n, second in enumerate(seconds)}
+    options = {"skip": skip, "line_breaks": line_breaks, "order": "place"}
+    with session_settings(spark, settings):
+        table = csv_files.read_csv(spark, write_files(tmp_path, files), ";", **options)
+    assert [row[:2] for row in sorted(rows_of(table), key=lambda row: row[2])] == data[skip - 1 :] * len(files)
+    assert "hashpartitioning" not in physical_plan(table)
+
+
+def test_a_header_may_be_longer_than_a_block(spark, tmp_path):
+    root = write_files(tmp_path, {"a.csv": f'A,{"B" * 2500}\n"sub",header\n1,2\n'})
+    with session_settings(spark, SMALL_BLOCKS):
+        assert_rows(csv_files.read_csv(spark, root, skip=1), [("1", "2")])
+
+
+@pytest.mark.parametrize("block_bytes", ["1m", "128m"])
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_files_are_read_once(spark, tmp_path, block_bytes, quarantine):
+    line = f'1,"{"x" * 200}, y"\n'
+    files = {f"{year}/a.csv": header + line * 15_000 for year, header in [(2010, "A,B\n"), (2011, "B,A\n")]}
+    root, before = write_files(tmp_path, files), bytes_read(spark)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        table = csv_files.read_year_range(spark, root, [2010, 2011], quarantine=quarantine and f"{tmp_path}/aside")
+        assert table.where("A = '1'").count() == 15_000
+    assert 1 <= (bytes_read(spark) - before) / sum(map(len, files.values())) < 1.2
+
+
+def test_files_with_odd_names_and_compressed_files_keep_their_own_layout(spark, tmp_path):
+    root = write_files(tmp_path, {"a [1] {2}*+%41é.csv": "A,B\n1,2\n", "b.csv": "B,A\n4,3\n"})
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b'B,A\n"6\n",5\nB,A\n'))
+    assert_rows(csv_files.read_csv(spark, root), [("1", "2"), ("3", "4"), ("5", "6\n"), ("A", "B")])
+
+
+def test_reading_leaves_the_session_as_it_was(spark, tmp_path):
+    root = write_files(tmp_path, {f"{n}.csv": "A,B\n" + "1,x\n" * 1000 for n in range(2)})
+    with session_settings(spark, SMALL_BLOCKS):
+        before = spark.conf.getAll
+        tables = [csv_files.read_csv(spark, root, line_breaks=choice) for choice in ("never", "checked", "trusted")]
+        assert spark.conf.getAll == before
+    assert all(table.sparkSession is spark and table.count() == 2000 for table in tables)
+
+
+@pytest.mark.parametrize("line_breaks", ["checked", "trusted"])
+def test_unwanted_lines_are_checked_but_not_parsed(spark, tmp_path, line_breaks):
+    lines = ["A,B", '1,"5"" in, FR"', '2,"FAR\nAWAY, FR"', *["3,elsewhere"] * 300]
+    root = write_files(tmp_path, {"a.csv": "\n".join(lines)})
+
+    def read(text: str):
+        with session_settings(spark, SMALL_BLOCKS):
+            return csv_files.read_csv(spark, root, containing=text, line_breaks=line_breaks)
+
+    assert_rows(read(", FR").select("A"), [("1",), ("2",)])
+    assert_rows(read('5" in').select("A"), [("1",)])
+    if line_breaks == "checked":
+        plan = physical_plan(read(", FR"))
+        assert plan.index(", FR") < plan.index("from_csv")
+    # An unwanted line that is cut short on purpose.
+    write_files(tmp_path, {"a.csv": "\n".join([*lines, '4,"MADRID'])})
+    with pytest.raises(Exception, match="Damaged line"):
+        read(", FR").count()
+
+
+def test_a_damaged_line_is_set_aside_once_for_each_version_of_its_source(spark, tmp_path):
+    def lines_by_version() -> list[list[str]]:
+        assert csv_files.read_csv(spark, f"{tmp_path}/a.csv", ";", quarantine=f"{tmp_path}/aside").count() == 1
+        versions = spark.read.parquet(f"{tmp_path}/aside").groupBy("source_version").agg({"line_text": "collect_list"})
+        return sorted(sorted(lines) for _, lines in rows_of(versions))
+
+    # Two lines are damaged on purpose, and then one of them is taken out.
+    write_files(tmp_path, {"a.csv": 'A;B\n1;x\n2\n3;"cut\n'})
+    assert lines_by_version() == lines_by_version() == [["2", '3;"cut']]
+    write_files(tmp_path, {"a.csv": "A;B\n1;x\n2\n"})
+    assert lines_by_version() == [["2"], ["2", '3;"cut']]
+
+
+def test_a_source_without_records_is_an_empty_table(spark, tmp_path):
+    assert csv_files.read_csv(spark, write_files(tmp_path, {"a.csv": ""})).collect() == []
+    table = csv_files.read_csv(spark, write_files(tmp_path, {"a.csv": "A,B"}), skip=1)
+    assert table.columns == ["A", "B"] and table.isEmpty()
+
+
 def test_more_files_take_no_more_jobs(spark, tmp_path):
     def jobs(files: int) -> int:
         root = write_files(tmp_path / str(files), {f"{n}.csv": f"A,B\nsub,header\n{n},x\n" for n in range(files)})

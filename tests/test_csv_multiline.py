@@ -1,70 +1,135 @@
-"""Joining the lines of records block by block, checked against one reading from the start of the file."""
+"""Records of several lines, checked against one reading from the start of each file, wherever blocks are cut."""
 
 import csv
 import io
-from itertools import groupby, pairwise
+import random
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from fairweather.sources.csv_multiline import MAX_RECORD_BYTES, Line, LineJoiner
+from fairweather.functions.text import file_name
+from fairweather.sources import csv_records, text_blocks
+from fairweather.sources.csv_files import read_csv
+from tests.support import physical_plan, rows_of
 
-# Made-up lines that open records, close them, could do either, or are damaged.
-LINES = ['1,"a', 'b"', '"', '1,"', '",2', '"a', 'b",2', '","', "1,2", "", 'x""y', '1,5" of rain', '"a"b"']
+# Made-up lines that open records, close them, could do either, are records themselves or are damaged.
+LINES = ['1,"a', 'b"', '"', '1,"', '",2', '"a', 'b",2', '","', "1,2", "1,2,3", "x", "", 'x""y', '1,5" of rain', '"a"b"']
 
+WHOLE_FILES = 1 << 27
 
-def first_step(texts: list[str], cuts: set[int], joiner: LineJoiner, width: int = 2) -> list[Line]:
-    blocks = pairwise(sorted({0, len(texts), *(cut for cut in cuts if cut < len(texts))}))
-    lines = ([Line(0, width, start, n, texts[n].encode()) for n in range(start, stop)] for start, stop in blocks)
-    return [line for block in lines for line in joiner.within_block(iter(block))]
 
+def blocks_of(size: int):
+    return mock.patch.object(text_blocks, "MAX_BLOCK_BYTES", size)
 
-def by_blocks(texts: list[str], cuts: set[int], max_lines: int, width: int = 2) -> list[str]:
-    joiner = LineJoiner(",", max_lines)
-    lines = first_step(texts, cuts, joiner, width)
-    runs = groupby((line for line in lines if line.held or line.block is None), lambda line: line.held)
-    records = [line for _, run in runs for line in joiner.across_blocks(run)]
-    records += [line for line in lines if not line.held]
-    return [line.text.decode() for line in sorted(line for line in records if line.block is not None)]
 
+@contextmanager
+def passages_gathered():
+    """The passages of each call, which are all that is shuffled."""
+    gather, found = csv_records.gather_passages, []
 
-def from_the_start(texts: list[str], max_lines: int, width: int) -> list[str]:
-    def is_sound(text: str) -> bool:
+    def watched(*arguments):
+        passages = gather(*arguments)
+        found.append([text for [text] in rows_of(passages.texts.select("text"))])
+        return passages
+
+    with mock.patch.object(csv_records, "gather_passages", watched):
+        yield found
+
+
+def from_the_start(lines: list[str], width: int) -> tuple[list[tuple], list[str]]:
+    """The records and the damaged lines: at each line, the shortest run that Python's reader takes for one record."""
+
+    def fields(text: str) -> list[str] | None:
         try:
-            return [len(fields) for fields in csv.reader(io.StringIO(text), strict=True)] == [width]
+            records = list(csv.reader(io.StringIO(text + "\n", newline="\n"), strict=True))
         except csv.Error:
-            return False
-
-    next_odd = dict(pairwise(n for n, text in enumerate(texts) if text.count('"') % 2))
-    records, start = [], 0
-    while start < len(texts):
-        lines = texts[start : next_odd.get(start, start) + 1]
-        taken = len(lines) if len(lines) <= max_lines and is_sound("\n".join(lines)) else 1
-        records.append("\n".join(lines[:taken]))
-        start += taken
-    return records
-
-
-@settings(deadline=None, database=None, max_examples=500)
-@given(
-    st.lists(st.sampled_from(LINES), min_size=8, max_size=30),
-    st.sets(st.integers(0, 30)),
-    st.integers(2, 6),
-    st.integers(1, 3),
-)
-def test_where_blocks_are_cut_changes_nothing(texts, cuts, max_lines, width):
-    assert by_blocks(texts, cuts, max_lines, width) == from_the_start(texts, max_lines, width)
-
-
-@pytest.mark.parametrize("record", [['1,"a', "b", 'c"'], ['1,"', "b", '"']])
-def test_only_the_edges_of_blocks_are_held_when_every_record_has_several_lines(record):
-    cuts = set(range(0, 9000, 1000))
-    lines = first_step(record * 3000, cuts, LineJoiner(",", 10_000))
-    assert sum(line.held for line in lines) <= len(record) * len(cuts)
-
-
-def test_a_quote_that_stays_open_too_long_is_damage_and_holds_no_block():
-    texts = ['1,"a', *["x" * (MAX_RECORD_BYTES // 4)] * 5, 'b"']
-    assert by_blocks(texts, {1, 6}, 100) == texts
-    assert [line.place for line in first_step(texts, {1, 6}, LineJoiner(",", 100)) if line.held] == [0, 6]
+            return None
+        return records[0] if list(map(len, records)) == [width] else None
+
+    records, damaged, start = [], [], 0
+    while start < len(lines):
+        runs = ((stop, fields("\n".join(lines[start:stop]))) for stop in range(start + 1, len(lines) + 1))
+        stop, record = next(((stop, record) for stop, record in runs if record), (start + 1, None))
+        if record:
+            records.append(tuple(field or None for field in record))
+        elif line := lines[start].removesuffix("\r"):
+            damaged.append(line)
+        start = stop
+    return records, damaged
+
+
+@pytest.mark.parametrize("block_bytes", [23, 64, WHOLE_FILES])
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_where_blocks_are_cut_changes_nothing(spark, tmp_path, width, block_bytes):
+    pick, records, damaged = random.Random(width * block_bytes), [], []
+    (tmp_path / "in").mkdir()
+    for name in map("{:02d}".format, range(12)):
+        end = pick.choice(["", "\r"])
+        lines = [line + end for line in pick.choices(pick.sample(LINES, pick.randint(3, 8)), k=30)]
+        (tmp_path / "in" / name).write_bytes("\n".join([",".join("ABC"[:width]) + end, *lines]).encode())
+        for rows, found in zip((records, damaged), from_the_start(lines, width)):
+            rows += [(row, name) for row in found]
+
+    options = {"quarantine": f"{tmp_path}/aside", "extra": {"name": file_name("file")}, "order": "place"}
+    with blocks_of(block_bytes):
+        table = read_csv(spark, f"{tmp_path}/in", line_breaks="trusted", **options)
+    assert [(row[:-2], row[-2]) for row in sorted(rows_of(table), key=lambda row: row[-1])] == records
+    set_aside = spark.read.parquet(f"{tmp_path}/aside").selectExpr("line_text", file_name("file_path"))
+    assert sorted(rows_of(set_aside)) == sorted(damaged)
+
+
+def test_line_breaks_within_blocks_cost_no_shuffle_no_copy_and_no_python(spark, tmp_path):
+    lines = ['1,"two\nlines"', *(f"{n},x" for n in range(2, 3000))]
+    (tmp_path / "a.csv").write_text("\n".join(["A,B", *lines]))
+    with blocks_of(1000), mock.patch.object(csv_records, "materialize") as store:
+        table = read_csv(spark, f"{tmp_path}/a.csv")
+    assert rows_of(table.where("B <> 'x'")) == [("1", "two\nlines")] and table.count() == len(lines)
+    assert not store.called and not any(node in physical_plan(table) for node in ("Exchange", "Python", "Arrow"))
+
+
+def test_only_the_lines_of_a_record_move_when_it_crosses_blocks(spark, tmp_path):
+    record = '0,"' + "a long remark\n" * 200 + '"'
+    lines = [f"{n},x" for n in range(1, 2000)]
+    (tmp_path / "a.csv").write_text("\n".join(["A,B", *lines[:500], record, *lines[500:]]))
+    with blocks_of(1000), passages_gathered() as moved:
+        assert read_csv(spark, f"{tmp_path}/a.csv").count() == 2000
+    assert moved == [[record]]
+
+
+@pytest.mark.parametrize("record", ['1,"a\nb\nc"', '1,"\nb\n"', '"\na\n","\nb\n"', "1;2;3"])
+def test_no_task_gathers_a_file_in_which_no_line_is_a_record(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text("\n".join(["A,B", *[record] * 1000]))
+    with blocks_of(1000), passages_gathered() as moved:
+        read_csv(spark, f"{tmp_path}/a.csv", quarantine=f"{tmp_path}/aside")
+    assert moved == [[record] * 1000]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 18, WHOLE_FILES])
+def test_a_record_may_have_any_number_of_lines_and_bytes(spark, tmp_path, block_bytes):
+    remark = "".join(f'line {n} says "{"x" * 300}"\n' for n in range(10_001))
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([["A", "B"], [1, remark], [2, "short"]])
+    with blocks_of(block_bytes):
+        table = read_csv(spark, f"{tmp_path}/a.csv", quarantine=f"{tmp_path}/aside")
+    assert sorted(rows_of(table)) == [("1", remark), ("2", "short")]
+    assert spark.read.parquet(f"{tmp_path}/aside").isEmpty()
+
+
+@pytest.mark.parametrize("block_bytes", [10_000, WHOLE_FILES])
+def test_records_inside_a_field_are_never_guessed_at(spark, tmp_path, block_bytes):
+    # Either one record of 10,002 lines, or 10,000 records between two lines that were cut on purpose.
+    inner = [f"{n},x" for n in range(10_000)]
+    (tmp_path / "a.csv").write_text("\n".join(["A,B", 'first,"cut', *inner, '"', "last,y"]))
+
+    def read(**options) -> list[tuple]:
+        with blocks_of(block_bytes):
+            return sorted(rows_of(read_csv(spark, f"{tmp_path}/a.csv", **options)))
+
+    with pytest.raises(Exception, match="holds lines that are records themselves|Damaged line"):
+        read()
+    with pytest.raises(Exception, match="holds lines that are records themselves in .*a.csv"):
+        read(quarantine=f"{tmp_path}/aside")
+    assert read(line_breaks="trusted") == [("first", "\n".join(["cut", *inner, ""])), ("last", "y")]
+    assert len(read(line_breaks="never", quarantine=f"{tmp_path}/aside")) == 10_001
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/aside").select("line_text"))) == [('"',), ('first,"cut',)]

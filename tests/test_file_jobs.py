@@ -3,15 +3,17 @@
 import csv
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fairweather import CORRECTED, ORIGINAL, cli
 from fairweather.jobs import files, ingest
 from fairweather.jobs.runner import run_jobs
 from fairweather.plans.quality import station_delivery_audit
 from fairweather.plans.tourism import department_weather_tourism
-from tests.support import assert_rows, stop_before_commit
+from tests.support import assert_rows, physical_plan, session_settings, stop_before_commit
 
 ORIGINAL_2018, CORRECTED_2018 = (replace(rules, first_year=2018, last_year=2018) for rules in (ORIGINAL, CORRECTED))
 ONLY_2018 = ["--first-year", "2018", "--last-year", "2018"]
@@ -157,7 +159,7 @@ def test_original_result(outputs):
 
 
 def test_corrected_result_from_the_command_line(spark, sources, tmp_path):
-    cli.main(["run", str(sources), str(tmp_path), "--corrected", "--max-lines", "1", *ONLY_2018])
+    cli.main(["run", str(sources), str(tmp_path), "--corrected", "--line-breaks", "never", *ONLY_2018])
     assert_result(f"{tmp_path}/weather_tourism", CORRECTED_RESULT)
 
 
@@ -190,6 +192,92 @@ def test_daily_files_may_differ_in_their_column_order(spark, outputs, tmp_path):
     assert sorted(records(path)) == sorted(records(outputs["monthly_weather"]))
 
 
+def test_a_second_header_equal_to_the_first_costs_no_department(spark, outputs, tmp_path):
+    header, _, *departments = SOURCES["coords.csv"].splitlines()
+    (tmp_path / "coords.csv").write_text("\n".join([header, header, *departments]), "utf-8")
+    path = files.format_centroids(spark, f"{tmp_path}/coords.csv", f"{tmp_path}/out")
+    assert records(path) == records(outputs["format_centroids"])
+
+
+def test_two_cut_lines_never_swallow_the_stations_between_them(spark, outputs, tmp_path):
+    # One line is cut on purpose in its last field, and a later one just after a quote.
+    stations = [f"S{n},FR,46.0,4.0" for n in range(101)]
+    lines = ["station,country,lat,lon", stations[0], 'X,FR,46.0,"4', *stations[1:], 'Y,FR,"']
+    (tmp_path / "stations.csv").write_text("\n".join(lines))
+
+    def assign(target: str, **options: str) -> list[list[str]]:
+        paths = f"{tmp_path}/stations.csv", outputs["format_centroids"], f"{tmp_path}/{target}"
+        return records(files.assign_stations(spark, *paths, **options))[1:]
+
+    with pytest.raises(Exception, match="records themselves in .*stations.csv. Set line_breaks"):
+        assign("by default")
+    assert len(assign("by line", line_breaks="never", quarantine=f"{tmp_path}/aside")) == 101
+    ingest.load_tables(spark, str(tmp_path), f"{tmp_path}/tables", tables=["weather_stations"])
+    account = ingest.account_for_load(spark, f"{tmp_path}/tables", ["weather_stations"])
+    assert_rows(account.select("loaded", "quarantined").distinct(), [(101, 2)])
+
+
+def test_a_title_of_two_lines_changes_no_nights_and_needs_no_python(spark, sources, outputs, tmp_path):
+    values = SOURCES["valeurs_mensuelles.csv"].replace("l;001", '"Nuitées\ndans l\'hôtellerie";001')
+    (tmp_path / "values.csv").write_text(values + "l;999;p;9;;;;;;9;;;;;9\n" * 200, "utf-8")
+    plans = []
+    watched = property(lambda df: plans.append(physical_plan(df)) or DataFrameWriter(df))
+    with (
+        session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}),
+        mock.patch.object(type(spark.range(0)), "write", watched),
+    ):
+        paths = f"{sources}/caract.csv", f"{tmp_path}/values.csv", f"{tmp_path}/out"
+        path = files.hotel_nights(spark, *paths, ORIGINAL_2018)
+    assert sorted(records(path)) == sorted(records(outputs["hotel_nights"]))
+    assert plans and not any(node in plan for plan in plans for node in ("Python", "Arrow"))
+
+
+def test_a_damaged_foreign_report_is_noticed_though_it_is_never_parsed(spark, outputs, tmp_path):
+    # The last line is cut short on purpose.
+    (write_sources(tmp_path) / "2018/daily.csv").write_text(SOURCES["2018/daily.csv"] + 'S5,2018-01-02,40,-3,"DELTA')
+    inputs = str(tmp_path), outputs["format_centroids"]
+    with pytest.raises(Exception, match="Damaged line .*DELTA"):
+        files.monthly_weather(spark, *inputs, f"{tmp_path}/strict", ORIGINAL_2018)
+    path = files.monthly_weather(spark, *inputs, f"{tmp_path}/out", ORIGINAL_2018, quarantine=f"{tmp_path}/aside")
+    assert sorted(records(path)) == sorted(records(outputs["monthly_weather"]))
+    assert spark.read.parquet(f"{tmp_path}/aside").count() == 1
+
+
+def test_coordinate_files_are_converted_one_for_one_and_replaced(spark, tmp_path):
+    folder, target = tmp_path / "raw", tmp_path / "out"
+    header, position = ["code", "name", "dep", "dms", "remark"], "46° 30′ 00″ N, 1° 15′ 00″ O"
+    # Made-up remarks, one of them with a line that looks like a record.
+    remarks = [" padded ", 'say "hi", twice', "a\n1;2;3;4;5\nb", "back\\", "x\r\ny", ""]
+    large = [[f"{n:05d}", "é", "01", position, remarks[n % 6]] for n in range(300)]
+    contents = {"large one.csv": [header, *large, header], "note.csv": [["a\nnote"] * 5, large[0]], "lone.csv": large[:1]}
+    folder.mkdir()
+    for name, rows in contents.items():
+        with (folder / name).open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file, delimiter=";").writerows([header, *rows])
+
+    def written() -> dict[str, list[list[str]]]:
+        texts = {file.name: file.read_bytes().decode() for file in target.glob("[!._]*")}
+        assert all(text.startswith("code,name,dep,remark,Lat,Long\r\n") for text in texts.values())
+        return {name: list(csv.reader(text.splitlines(True)))[1:] for name, text in texts.items()}
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        cli.main(["convert", str(folder), str(target)])
+    converted = [[*row[:3], row[4], "46.5", "-1.25"] for row in large]
+    copied_header = ["code", "name", "dep", "remark", "", ""]
+    assert written() == {"large one.csv": [*converted, copied_header], "note.csv": converted[:1], "lone.csv": []}
+    read_back = files.read_coordinate_files(spark, str(target)).where("file_name = 'large one.csv' AND lat = 46.5")
+    expected = [(n, row[0], row[4] or None) for n, row in enumerate(large, 1)]
+    assert_rows(read_back.select("record_pos", "code", "remark"), expected)
+
+    fewer = tmp_path / "fewer"
+    fewer.mkdir()
+    (fewer / "lone.csv").write_bytes((folder / "note.csv").read_bytes())
+    files.format_coordinate_files(spark, str(fewer), str(target))
+    assert written() == {"large one.csv": [], "note.csv": [], "lone.csv": converted[:1]}
+    with pytest.raises(FileExistsError, match="holds lone.csv"):
+        files.format_coordinate_files(spark, str(fewer), str(fewer))
+
+
 def test_the_station_list_can_be_written_in_parts(spark, sources, outputs, tmp_path):
     stations, centres = f"{sources}/stations.csv", outputs["format_centroids"]
     path = files.assign_stations(spark, stations, centres, f"{tmp_path}/out", single_file=False)
@@ -256,3 +344,19 @@ def test_a_stopped_run_resumes_and_redoes_only_what_is_out_of_date(spark, tmp_pa
     (inputs / "coords.csv").write_text(SOURCES["coords.csv"].replace("46° 05′", "46° 06′"), "utf-8")
     assert resume() == ["format_centroids", "assign_stations", "monthly_weather", "weather_tourism"]
     assert snapshot().keys() == finished.keys()
+
+
+def test_a_rebuild_removes_one_row_and_adds_another_and_doubles_no_damage(spark, tmp_path):
+    inputs = write_sources(tmp_path / "in")
+    # A line that is cut short on purpose, and that both runs meet.
+    (inputs / "2018/daily.csv").write_text(SOURCES["2018/daily.csv"] + "S1,2018-02\n")
+
+    def run() -> str:
+        options = {"resume": True, "quarantine": f"{tmp_path}/aside"}
+        return run_jobs(spark, str(inputs), f"{tmp_path}/out", ORIGINAL_2018, **options)["weather_tourism"].path
+
+    assert_result(run(), ORIGINAL_RESULT)
+    # With its centre moved far to the west, Corsica loses its station to Ain.
+    (inputs / "coords.csv").write_text(SOURCES["coords.csv"].replace("9° 00′ 00″ E", "9° 00′ 00″ O"), "utf-8")
+    assert_result(run(), [*ORIGINAL_RESULT[:2], ("Ain", "01", *ORIGINAL_RESULT[2][2:])])
+    assert_rows(spark.read.parquet(f"{tmp_path}/aside/monthly_weather").select("line_text"), [("S1,2018-02",)])
