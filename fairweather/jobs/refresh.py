@@ -1,6 +1,7 @@
 """Keeping clean monthly weather up to date without reading again what has been taken in."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +14,14 @@ from fairweather.plans.daily import DAY_VALUES, LAST_RECEIVED, STATION_DAY, clea
 from fairweather.plans.places import Departments, read_departments
 from fairweather.plans.tourism import DEPARTMENT_PERIOD
 from fairweather.rules import CORRECTED, Rules
-from fairweather.sources.filesystem import FileSystem
+from fairweather.sources.filesystem import FileSystem, as_reader_path
 from fairweather.sources.scratch import materialized, scratch_folder
 from fairweather.sources.stored_table import StoredTable, month_and_bucket, slices_in
-from fairweather.sources.tables import read_table
+from fairweather.sources.tables import COLUMNS, read_table
 
 FIRST_BUILD_UNTIL = datetime(2019, 1, 1)
 
-# Into how many slices a store divides each month. For a large archive, choose enough for a few hundred megabytes each.
+# Into how many slices a store divides each month. With more, a few late reports rewrite less.
 BUCKETS = 2
 
 _DEPARTMENT_MONTH = ["departement", "depnum", "ref_month"]
@@ -63,7 +64,7 @@ class IncrementalMonths:
         with materialized(self.spark, cleaned) as new_days:
             slices = slices_in(new_days, "slice")
             rivals = new_days.unionByName(self.days.read(slices)) if self.days.version else new_days
-            self.days.replace_small(top_per_key(rivals, STATION_DAY, LAST_RECEIVED), slices)
+            self.days.replace_compactly(top_per_key(rivals, STATION_DAY, LAST_RECEIVED), slices)
         self._add_up(slices)
         months = sorted({name.partition("_")[0] for name in slices})
         subtotals = self.subtotals.read().where(one_of("ref_month", months))
@@ -85,7 +86,7 @@ class IncrementalMonths:
         buckets = {name.partition("_")[2] for name in slices}
         if self.subtotals.version:
             subtotals = subtotals.unionByName(self.subtotals.read(buckets).where(f"NOT {one_of('slice', slices)}"))
-        self.subtotals.replace_small(subtotals, buckets)
+        self.subtotals.replace_compactly(subtotals, buckets)
 
 
 class MonthlyWeatherStore:
@@ -125,15 +126,11 @@ class MonthlyWeatherStore:
         self.build(data_dir)
         listed = self._source_files(data_dir)
         known = listed.join(self._files_read.read(), listed.columns, "left")
-        unread = known.where("NOT extent <=> 'whole'").collect()
-        if not unread:
+        unread = known.where("NOT extent <=> 'whole'").groupBy("extent").agg(*named(paths="collect_list(path)"))
+        parts = [self._unread_reports(data_dir, *files) for files in unread.collect()]
+        if not parts:
             return []
-        is_open, is_unseen = (
-            one_of("_metadata.file_path", [file.path for file in unread if file.extent in extents])
-            for extents in ([None, "early"], [None])
-        )
-        reports = read_table(self.spark, data_dir, "daily_weather")
-        months = self._advance(reports.where(f"{is_open} AND ({is_unseen} OR NOT {self._is_early})"))
+        months = self._advance(reduce(DataFrame.union, parts))
         self._files_read.replace(derive_columns(listed, extent="'whole'"), ["early", "whole"])
         return months
 
@@ -149,9 +146,14 @@ class MonthlyWeatherStore:
         files = self.spark.read.format("binaryFile").load(f"{data_dir}/daily_weather.parquet")
         return files.selectExpr("_metadata.file_path AS path", "length", "modificationTime")
 
+    def _unread_reports(self, data_dir: str, extent: str | None, paths: list[str]) -> DataFrame:
+        """Only these files are opened. Their paths are no more than any reader of them has to list."""
+        reports = read_table(self.spark, data_dir, "daily_weather", files=map(as_reader_path, paths))
+        return reports.where(f"NOT {self._is_early}" if extent == "early" else "true").select(*COLUMNS["daily_weather"])
+
     def _advance(self, reports: DataFrame) -> list[str]:
         rows, months = self.increments.take_in(reports)
-        self.months.replace_small(rows, months)
+        self.months.replace_compactly(rows, months)
         return months
 
 

@@ -27,8 +27,9 @@ def month_and_bucket(month: str, key: str, buckets: int) -> str:
 class StoredTable:
     """A table partitioned into slices by the column ``slice_by``, with one writer at a time.
 
-    Each write goes to a new folder, ``write=<n>/``, and takes effect when that gets its manifest, which says from
-    which write each slice is to be read. A stop at any moment thus leaves either the old or the new table.
+    Each write goes to a new folder, ``_versions/write=<n>/``, and takes effect when that gets its manifest, which says
+    from which write each slice is to be read. A stop at any moment thus leaves either the old or the new table. The
+    folders are hidden, so a plain Parquet read of ``path`` fails rather than mix current and superseded rows.
 
     A slice that this object wrote is removed at the write after the one that replaced it, so a result of ``read``
     outlasts one write. What earlier runs wrote is never removed; see ``unused_folders``.
@@ -38,6 +39,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.slice_by = slice_by
+        self._root = f"{path}/_versions"
         self._files = FileSystem(spark, path)
         self._own_slices: dict[OwnFolder, set[str]] = {}
 
@@ -51,6 +53,11 @@ class StoredTable:
         """Those that have rows."""
         return sorted(self._manifest()["slices"])
 
+    @property
+    def slice_versions(self) -> dict[str, str]:
+        """For each of the ``slices``, the name of its first file, which Spark makes unique to the write."""
+        return {name: self._files.names(f"{self._root}/{held}")[0] for name, held in self._manifest()["slices"].items()}
+
     def read(self, slices: Slices | None = None) -> DataFrame:
         """The current rows, of all slices or only of those given."""
         manifest = self._manifest()
@@ -60,14 +67,14 @@ class StoredTable:
         wanted = held if slices is None else held.keys() & map(str, slices)
         if not wanted:
             return self.spark.range(0).select(*named(**dict.fromkeys(schema.names, "NULL"))).to(schema)
-        folders = (f"{self.path}/{held[name]}" for name in wanted)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)
+        folders = (f"{self._root}/{held[name]}" for name in wanted)
+        return self.spark.read.schema(schema).option("basePath", self._root).parquet(*folders).to(schema)
 
     def replace(self, df: DataFrame, slices: Slices) -> None:
         """Make the rows the whole content of the given slices. One that gets no rows is emptied."""
         before, replaced = self._manifest(), set(map(str, slices))
         write = f"{_WRITE}{max(self._write_numbers(), default=0) + 1}"
-        folder = OwnFolder(self.spark, self.path, name=write)
+        folder = OwnFolder(self.spark, self._root, name=write)
         df.write.parquet(folder.path, mode="append", partitionBy=self.slice_by)
         written = {name.partition("=")[2]: f"{write}/{name}" for name in self._files.names(folder.path)}
         self._own_slices[folder] = set(written.values())
@@ -78,21 +85,21 @@ class StoredTable:
         self._files.write_json(f"{folder.path}/{_MANIFEST}", manifest)
         self._remove_own_except({*before["slices"].values(), *held.values()}, folder)
 
-    def replace_small(self, df: DataFrame, slices: Slices) -> None:
-        """``replace`` for many slices that each suit one task, and so one file."""
-        self.replace(df.repartition(self.spark.sparkContext.defaultParallelism, self.slice_by), slices)
+    def replace_compactly(self, df: DataFrame, slices: Slices) -> None:
+        """``replace`` for rows that lie scattered: a small slice becomes one file, and many tasks share a large one."""
+        self.replace(df.hint("rebalance", self.slice_by), slices)
 
     def unused_folders(self) -> list[str]:
         """Slices that were replaced or never took effect, for the owner to remove once nothing reads or writes them."""
         writes = (f"{_WRITE}{number}" for number in self._write_numbers())
-        present = {f"{write}/{name}" for write in writes for name in self._files.names(f"{self.path}/{write}")}
-        return [f"{self.path}/{folder}" for folder in sorted(present - set(self._manifest()["slices"].values()))]
+        present = {f"{write}/{name}" for write in writes for name in self._files.names(f"{self._root}/{write}")}
+        return [f"{self._root}/{folder}" for folder in sorted(present - set(self._manifest()["slices"].values()))]
 
     def _write_numbers(self) -> list[int]:
-        return sorted(int(name.removeprefix(_WRITE)) for name in self._files.names(self.path))
+        return sorted(int(name.removeprefix(_WRITE)) for name in self._files.names(self._root))
 
     def _manifest(self) -> dict:
-        paths = (f"{self.path}/{_WRITE}{number}/{_MANIFEST}" for number in reversed(self._write_numbers()))
+        paths = (f"{self._root}/{_WRITE}{number}/{_MANIFEST}" for number in reversed(self._write_numbers()))
         return next(map(self._files.read_json, filter(self._files.exists, paths)), {"version": 0, "slices": {}})
 
     def _remove_own_except(self, needed: set[str], latest: OwnFolder) -> None:

@@ -1,9 +1,12 @@
 """The source tables, as Parquet below one data folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.measures import MEASURE_NAMES
 from fairweather.operators.columns import require_columns
+from fairweather.sources.filesystem import FileSystem
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -32,9 +35,14 @@ COLUMNS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, and check that the required columns exist."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), COLUMNS[table], table)
+def read_table(spark: SparkSession, data_dir: str, table: str, files: Iterable[str] | None = None) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, or only some ``files`` of it, and check its columns."""
+    path = f"{data_dir}/{table}.parquet"
+    if files is None or not FileSystem(spark, path).names(path):
+        rows = spark.read.parquet(path)
+    else:
+        rows = spark.read.option("basePath", path).parquet(*files)
+    return require_columns(rows, COLUMNS[table], table)
 
 
 def stream_table(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:

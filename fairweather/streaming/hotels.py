@@ -57,7 +57,7 @@ class HotelNightsStream(MaintainedTable):
         with materialized(self.spark, derive_columns(figures.join(self.labels, "idbank"), slice=self._slice)) as new:
             slices = slices_in(new, "slice")
             rivals = new.unionByName(self.figures.read(slices)) if self.figures.version else new
-            self.figures.replace_small(latest_figures(rivals, BY_RESIDENCE), slices)
+            self.figures.replace_compactly(latest_figures(rivals, BY_RESIDENCE), slices)
         self.replace_totals(_totals(self.figures.read(slices)), self._slice, slices)
 
 

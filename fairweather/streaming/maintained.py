@@ -55,7 +55,7 @@ class MaintainedTable(ABC):
         rows = derive_columns(totals, slice=f"concat('y', left({part}, 4))")
         if self.result.version:
             rows = rows.unionByName(self.result.read(years).where(f"NOT {one_of(part, changed)}"))
-        self.result.replace_small(rows, years)
+        self.result.replace_compactly(rows, years)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the stream from where the last run stopped. ``trigger`` is as for ``DataStreamWriter.trigger``."""

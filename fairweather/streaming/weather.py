@@ -61,7 +61,7 @@ class MonthlyWeatherStream(MaintainedTable):
             if self.station_months.version:
                 stored = self.station_months.read(slices)
                 rows = rows.unionByName(join_summary(stored, changed.select(*keys), keys, "left_anti"))
-            self.station_months.replace_small(rows, slices)
+            self.station_months.replace_compactly(rows, slices)
         self.replace_totals(monthly.summarise_departments(self.station_months.read(slices)), self._slice, slices)
 
 
