@@ -99,11 +99,17 @@ def _last_published(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return series.latest_figures(stored.unionByName(changes))
 
 
-def daily_weather_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge a delivery of new and corrected days into the clean daily table, which is built first if need be."""
-    store = DailyWeatherStore(spark, f"{out_dir or scratch_folder(spark)}/daily_weather_upsert")
+def open_daily_store(spark: SparkSession, data_dir: str, out_dir: str) -> DailyWeatherStore:
+    """The clean daily table below ``out_dir``, which is built from the source table if it is not there yet."""
+    store = DailyWeatherStore(spark, f"{out_dir}/daily_weather_upsert")
     if not store.days.version:
         store.build(read_table(spark, data_dir, "daily_weather"))
+    return store
+
+
+def daily_weather_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge a delivery of new and corrected days into the clean daily table, which is built first if need be."""
+    store = open_daily_store(spark, data_dir, out_dir or scratch_folder(spark))
     store.merge(read_table(spark, data_dir, "weather_lines"))
     return store.read()
 
