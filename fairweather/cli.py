@@ -8,14 +8,27 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from fairweather.jobs import merges, publish, refresh
+from fairweather.jobs import export, merges, publish, refresh
+from fairweather.jobs.files import format_coordinate_files
 from fairweather.jobs.ingest import account_for_load, load_tables
 from fairweather.jobs.runner import run_jobs
 from fairweather.models import effects, homogenise, nights, offsets, rain, seasonal, surface, zones
-from fairweather.plans import climate, daily, delivery, hotels, monthly, places, quality, series, stations, tourism
+from fairweather.plans import (
+    climate,
+    daily,
+    delivery,
+    extremes,
+    hotels,
+    monthly,
+    places,
+    quality,
+    series,
+    stations,
+    tourism,
+)
 from fairweather.rules import CORRECTED, ORIGINAL
 from fairweather.session import build_session
-from fairweather.sources.csv_files import MAX_RECORD_LINES
+from fairweather.sources.csv_records import LINE_BREAKS
 from fairweather.sources.tables import stream_table
 from fairweather.streaming.hotels import HotelNightsStream
 from fairweather.streaming.outages import OutageStream
@@ -59,6 +72,7 @@ QUERIES = _by_name(
     climate.rolling_station_weather,
     climate.department_weather_records,
     climate.approx_weather_quantiles,
+    extremes.weather_return_levels,
     series.unpivot_series,
     series.series_seasonal_adjustment,
     series.series_join_audit,
@@ -97,11 +111,13 @@ PUBLISHERS = _by_name(
     publish.monthly_weather_clean,
     publish.hotel_nights_clean,
     publish.weather_tourism_clean,
+    publish.heavy_rain_events,
     publish.convert_commune_coords,
     publish.read_weather_files,
     publish.series_revision_history,
     publish.series_catalog_repair,
     merges.daily_weather_upsert,
+    export.daily_weather_export,
     merges.series_revision_merge,
     refresh.monthly_weather_refresh,
     rain.rain_day_classifier,
@@ -120,13 +136,19 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the five jobs from the source files to their CSV outputs."""
     scope = {"first_year": args.first_year, "last_year": args.last_year, "country": args.country}
     rules = replace(CORRECTED if args.corrected else ORIGINAL, **scope)
-    reading = {"max_lines": args.max_lines, "quarantine": args.quarantine}
+    reading = {"line_breaks": args.line_breaks, "quarantine": args.quarantine}
     run_jobs(spark, args.input_root, args.output_root, rules, args.resume, **reading)
 
 
+def convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert a folder of raw coordinate files to decimal degrees, file by file."""
+    reading = {"line_breaks": args.line_breaks, "quarantine": args.quarantine}
+    format_coordinate_files(spark, args.folder, args.target, CORRECTED if args.corrected else ORIGINAL, **reading)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the source files as Parquet tables, and show how many records arrived and how many lines were damaged."""
-    load_tables(spark, args.input_root, args.data_dir, args.years, args.delivery, max_lines=args.max_lines)
+    load_tables(spark, args.input_root, args.data_dir, args.years, args.delivery, line_breaks=args.line_breaks)
     account_for_load(spark, args.data_dir).select("source", "loaded", "quarantined").distinct().show()
 
 
@@ -175,14 +197,16 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     running, loading = add(run, "input_root", "output_root"), add(load, "input_root", "data_dir")
-    for sub in (running, loading):
-        sub.add_argument("--max-lines", type=int, default=MAX_RECORD_LINES, help="the most lines of one record")
+    converting = add(convert, "folder", "target")
+    for sub, default in ((running, None), (loading, "never"), (converting, "trusted")):
+        sub.add_argument("--line-breaks", choices=LINE_BREAKS, default=default, help="whether quoted fields hold any")
+    for sub in (running, converting):
+        sub.add_argument("--corrected", action="store_true", help="use the corrected rules instead of the original")
+        sub.add_argument("--quarantine", help="a folder for damaged lines, which otherwise fail their job")
     running.add_argument("--first-year", type=int, default=ORIGINAL.first_year)
     running.add_argument("--last-year", type=int, default=ORIGINAL.last_year)
     running.add_argument("--country", default=ORIGINAL.country)
-    running.add_argument("--corrected", action="store_true", help="use the corrected rules instead of the original")
     running.add_argument("--resume", action="store_true", help="keep current outputs, replace partial or stale ones")
-    running.add_argument("--quarantine", help="a folder for damaged lines, which otherwise fail their job")
     loading.add_argument("--years", type=int, nargs="+", help="the year folders to load, if not all")
     loading.add_argument("--delivery", help="year folders of a later delivery, to be loaded as weather_lines")
     add(query, "data_dir", choices=QUERIES).add_argument("--out", help="a new folder for the result")

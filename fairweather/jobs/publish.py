@@ -16,9 +16,10 @@ from fairweather.jobs import files
 from fairweather.jobs.concurrency import together
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.coordinates import validate_dms
-from fairweather.plans import delivery
+from fairweather.plans import daily, delivery
 from fairweather.plans.catalog import repair_catalog
 from fairweather.plans.daily import DAY_VALUES, STATION_DAY, clean_days, invalid_reports, read_clean_months
+from fairweather.plans.extremes import link_heavy_days, summarise_events
 from fairweather.plans.hotels import department_hotel_nights, read_clean_nights
 from fairweather.plans.monthly import department_monthly_weather
 from fairweather.plans.places import department_centres
@@ -101,6 +102,16 @@ def weather_tourism(
     return files.with_numbers(files.read_output(spark, result, headers.WEATHER_TOURISM))
 
 
+def heavy_rain_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rainstorms that cross stations, departments and days, with their duration, extent and peak.
+
+    Beside them, ``heavy_rain_days`` holds every heavy day once, with its event and its department.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    heavy_days = _publish(link_heavy_days(daily.tag_daily_weather(spark, data_dir)), f"{out_dir}/heavy_rain_days")
+    return _publish(summarise_events(heavy_days), f"{out_dir}/heavy_rain_events")
+
+
 def convert_commune_coords(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the communes' valid positions as CSV and set the others aside. Returns both, told apart by ``status``."""
     out_dir = out_dir or scratch_folder(spark)

@@ -15,38 +15,49 @@ from fairweather.operators.tiles import nearest_by_tiles
 from fairweather.sources.scratch import materialize
 
 _CORNER = ["_x", "_y", "_z"]
+_CELL = ["_period", *_CORNER]
 
-# A link spans at most two cubes along each axis. Of two opposite steps one is enough, because links are mutual.
-_STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
 
-
-def group_by_proximity(points: DataFrame, max_distance_m: float, name: str) -> DataFrame:
+def group_by_proximity(
+    points: DataFrame, max_distance_m: float, name: str, period: str | None = None, decimals: int = 9
+) -> DataFrame:
     """Append a number ``name`` shared by all points (``lat``, ``lon``) that hops of at most the distance connect.
 
     Space is cut into cubes whose diagonal is just under that distance. The points in one are all linked, so a crowded
     spot costs no pairs. Two cubes are linked if some point of one finds its nearest point in the other close enough.
+
+    Args:
+        period: A whole number, as SQL. If it is given, a hop stays within a period or goes to one next to it.
+        decimals: To how many decimals of a metre distances are rounded.
     """
     side = 2 * math.sin(max_distance_m / EARTH_RADIUS_M / 2) / math.sqrt(3) * (1 - 1e-6)
     in_sides = [f"{axis} / {literal(side)}" for axis in unit_vector("lat", "lon")]
-    placed = derive_columns(points, **{corner: f"floor({axis})" for corner, axis in zip(_CORNER, in_sides)})
-    cubes = materialize(derive_columns(placed.select(*_CORNER).distinct(), _cube="monotonically_increasing_id()"))
-    numbered = materialize(join_summary(placed, cubes, _CORNER))
-    positions = numbered.select("lat", "lon", "_cube", *_CORNER).distinct()
+    corners = {corner: f"floor({axis})" for corner, axis in zip(_CORNER, in_sides)}
+    placed = derive_columns(points, _period=period or "0", **corners)
+    cubes = materialize(derive_columns(placed.select(*_CELL).distinct(), _cube="monotonically_increasing_id()"))
+    numbered = materialize(join_summary(placed, cubes, _CELL))
+    positions = numbered.select("lat", "lon", "_cube", *_CELL).distinct()
 
-    probes = join_summary(_cubes_in_reach(positions, in_sides, radius=1 / side), cubes, _CORNER).drop(*_CORNER)
+    in_reach = _cubes_in_reach(positions, in_sides, radius=1 / side, periods=2 if period else 1)
+    probes = join_summary(in_reach, cubes, _CELL).drop(*_CELL)
     sites = positions.select("_cube", *named(site_lat="lat", site_lon="lon"))
     nearest = nearest_by_tiles(
-        probes, sites, ["lat", "lon", "_cube"], ["site_lat", "site_lon"], within="_cube", decimals=9
+        probes, sites, ["lat", "lon", "_own", "_cube"], ["site_lat", "site_lon"], within="_cube", decimals=decimals
     )
-    roots = connected_components(nearest.where(f"distance_m <= {max_distance_m}").select("_own", "_cube"))
+    links = nearest.where(f"round(distance_m, {decimals}) <= {max_distance_m}")
+    roots = connected_components(links.select("_own", "_cube"))
     grouped = join_summary(numbered, roots.toDF("_cube", "_root"), ["_cube"], "left")
-    return derive_columns(grouped, **{name: "coalesce(_root, _cube)"}).drop("_root", "_cube", *_CORNER)
+    return derive_columns(grouped, **{name: "coalesce(_root, _cube)"}).drop("_root", "_cube", *_CELL)
 
 
-def _cubes_in_reach(positions: DataFrame, in_sides: list[str], radius: float) -> DataFrame:
-    """For each position, the corners of the other cubes that lie within a diagonal of it and touch the sphere."""
-    steps = ", ".join(f"array{step}" for step in _STEPS)
-    corners = {corner: f"{corner} + _step[{axis}]" for axis, corner in enumerate(_CORNER)}
+def _cubes_in_reach(positions: DataFrame, in_sides: list[str], radius: float, periods: int) -> DataFrame:
+    """For each position, the corners of the other cubes that lie within a diagonal of it and touch the sphere.
+
+    A link spans at most two cubes along each axis. Of two opposite steps one is enough, because links are mutual.
+    """
+    possible = itertools.product(range(periods), *[range(-2, 3)] * 3)
+    steps = ", ".join(f"array{step}" for step in possible if step > (0, 0, 0, 0))
+    corners = {corner: f"{corner} + _step[{axis}]" for axis, corner in enumerate(_CELL)}
     gaps = (f"greatest(0, {corner} - {axis}, {axis} - {corner} - 1)" for corner, axis in zip(_CORNER, in_sides))
     diagonal = math.sqrt(3) + 0.001
     return (

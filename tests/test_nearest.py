@@ -167,6 +167,16 @@ def test_proximity_groups_equal_those_of_all_links(spark):
     assert_rows(roots, list(enumerate(smallest_reachable(metres_between(positions, positions) <= 150))))
 
 
+def test_proximity_groups_over_periods_equal_those_of_all_links(spark):
+    positions = uneven_positions(13, 900)
+    periods = np.random.default_rng(14).choice([-3, -2, -1, 0, 2, 3, 7], len(positions))
+    points = numbered(spark, f"{POINTS}, day bigint", *positions.T, periods)
+    grouped = group_by_proximity(points, 100_000, "storm", period="day")
+    links = (metres_between(positions, positions) <= 100_000) & (abs(periods - periods[:, None]) <= 1)
+    roots = grouped.selectExpr("point", "min(point) OVER (PARTITION BY storm)")
+    assert_rows(roots, list(enumerate(smallest_reachable(links))))
+
+
 def test_nearest_vectors_are_nearly_all_true_and_exactly_measured(spark):
     vectors = np.vstack([np.random.default_rng(11).normal(size=(2000, 8)), np.ones((1000, 8))])
     found = nearest_vectors(numbered(spark, "id int, v array<double>", vectors), "id", "v", 5, block_rows=100)

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fairweather.jobs import merges, merges_sql, publish, refresh, refresh_sql
+from fairweather.jobs import export, export_sql, merges, merges_sql, publish, refresh, refresh_sql
 from fairweather.plans import (
     catalog_sql,
     climate,
@@ -15,6 +15,8 @@ from fairweather.plans import (
     daily_sql,
     delivery,
     delivery_sql,
+    extremes,
+    extremes_sql,
     hotels,
     hotels_sql,
     monthly,
@@ -93,6 +95,9 @@ STATEMENTS = {
     publish.series_revision_history: series_sql.REVISION_HISTORY,
     publish.series_catalog_repair: catalog_sql.REPAIRED_CATALOG,
     merges.daily_weather_upsert: merges_sql.MERGED_DAYS,
+    export.daily_weather_export: export_sql.EXPORT_MANIFEST,
+    publish.heavy_rain_events: extremes_sql.HEAVY_RAIN_EVENTS,
+    extremes.weather_return_levels: extremes_sql.RETURN_LEVELS,
     merges.series_revision_merge: series_sql.REVISED_FIGURES,
     refresh.monthly_weather_refresh: refresh_sql.REFRESHED_MONTHS,
 }

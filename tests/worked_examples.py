@@ -17,6 +17,7 @@ from fairweather import CORRECTED
 from fairweather.jobs import publish
 from fairweather.operators.months import month_column
 from fairweather.plans import climate, daily, delivery, hotels, monthly, places, quality, series, stations, tourism
+from fairweather.plans.extremes import weather_return_levels
 from fairweather.sources.tables import COLUMNS
 from tests.odd_rows import HEADER, line, report, revision
 from tests.support import assert_rows
@@ -417,7 +418,53 @@ _QUALITY = {
     ),
 }
 
+# 300 days, nearly all at 0. Rain has ten peaks: 1 to 10 inches, of which 10 ends a run of two days and only a missing
+# date parts 1 from 2. Wind has ten equal peaks, and heat has nine.
+_RAIN = {0: 1, 2: 2, **{10 * inches: inches for inches in range(3, 11)}, 99: 4}
+_PEAKS = [
+    report(
+        "a",
+        str(date(2015, 1, 1) + timedelta(day)),
+        prcp=str(_RAIN.get(day, 0)),
+        mxspd="7" if day % 30 == 5 else "0",
+        temp_max="90" if day % 30 == 5 < day else "32",
+    )
+    for day in range(301)
+    if day != 1
+]
+
 _CLIMATE = {
+    "a storm moves north over New Year, and a station that jumps does not carry it": Example(
+        publish.heavy_rain_events,
+        [
+            (date(2015, 12, 31), "B", date(2016, 1, 2), 4, 3, 2, 2),
+            (date(2015, 12, 31), "far", date(2015, 12, 31), 1, 1, 1, 1),
+            (date(2016, 1, 3), "c", date(2016, 1, 3), 1, 1, 1, 1),
+            (date(2016, 1, 4), "a", date(2016, 1, 4), 1, 1, 1, 1),
+        ],
+        daily_weather=[
+            report(station, day, latitude=f"{47 + km * 1000 / DEGREE:.12f}", prcp=inches)
+            for station, day, km, inches in [
+                ("a", "2015-12-31", 0, "0.4"),
+                ("B", "2015-12-31", 0, "1"),
+                ("far", "2015-12-31", -100.000002, "1"),
+                ("c", "2016-01-01", 100.0000004, "2"),
+                ("c", "2016-01-02", 100, "1"),
+                ("c", "2016-01-03", 300, "1"),
+                ("a", "2016-01-03", 0, "0.39"),
+                ("B", "2016-01-03", 0, "99.99"),
+                ("a", "2016-01-04", 0, "1"),
+            ]
+        ],
+    ),
+    "peaks of 1 to 10 have the mean 5.5 and the spread 11/6": Example(
+        weather_return_levels,
+        [
+            ("a", "prcp", 300, 0, 10, -1, 11, 11 - 11 / 121.75, 11 - 11 / 608.75),
+            ("a", "mxspd", 300, 0, 10, None, None, None, None),
+        ],
+        daily_weather=_PEAKS,
+    ),
     "exactly 28 degrees for three days over New Year": Example(
         climate.heat_waves,
         [("South", date(2015, 12, 30), date(2016, 1, 1), 3, 28, 28)],
