@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = re.compile(rb"\s|\Z")
 
@@ -39,6 +40,22 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(first, stop) for first, stop in pairwise([*firsts, len(offsets) - 1]))
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """A task's rows in tables that end as soon as the texts of a column, each with one byte more, reach ``size``."""
+    waiting, room = [], size
+    for batch in batches:
+        offsets, start = offsets_of(pc.binary_length(batch[column]).to_numpy() + 1), 0
+        while start < len(batch):
+            stop = min(len(batch), int(np.searchsorted(offsets, offsets[start] + room)))
+            waiting.append(batch[start:stop])
+            room, start = room - (offsets[stop] - offsets[start]), stop
+            if room <= 0:
+                yield pa.Table.from_batches(waiting)
+                waiting, room = [], size
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def positions_within(lengths: np.ndarray) -> np.ndarray:
     """The numbers from 0 up to each of the lengths, laid end to end."""
     offsets = offsets_of(lengths)
