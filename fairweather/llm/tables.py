@@ -9,6 +9,7 @@ COLUMNS = {
     "documents": ("doc_id", "text"),
     "labels": ("doc_id", "toxic"),
     "embeddings": ("vec_id", "embedding"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 
