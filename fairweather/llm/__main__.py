@@ -18,8 +18,18 @@ QUERIES = (
     queries.piece_round_trip,
     queries.packing_plan,
     queries.balanced_shards,
+    queries.language_model_scores,
+    queries.repaired_turns,
+    queries.document_proofs,
 )
 
+# The options of those queries that take them.
+OPTIONS = {
+    "cache_dir": {"help": "a folder in which token counts are kept from run to run"},
+    "tokenizer_dir": {"help": "the folder of the tokenizer files, in place of TOKENIZER_DIR"},
+    "prior": {"type": float, "help": "the share of toxic texts in the corpus, if it is known"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fairweather.llm", description="Apply one operator to a corpus.")
@@ -28,9 +38,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(query.__name__, help=inspect.getdoc(query).splitlines()[0])
         command.add_argument("data_dir")
         command.add_argument("out", help="a new folder for the result, as Parquet")
+        for name in filter(OPTIONS.__contains__, inspect.signature(query).parameters):
+            command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
         command.set_defaults(query=query)
-    args = parser.parse_args(argv)
-    args.query(build_session(), args.data_dir).write.parquet(args.out)
+    options = vars(parser.parse_args(argv))
+    query, out = options.pop("query"), options.pop("out")
+    query(build_session(), **options).write.parquet(out)
 
 
 if __name__ == "__main__":

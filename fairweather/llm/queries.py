@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.expressions import named
 from fairweather.llm.ball_tree import quantise, top_inner_products
+from fairweather.llm.conversations import repair_conversations
 from fairweather.llm.curve_search import nearest_by_cosine
+from fairweather.llm.language_model import score_texts
 from fairweather.llm.licences import scan_licences
+from fairweather.llm.merkle import build_manifest, verify_documents
 from fairweather.llm.packing import Capacity, cut_pieces, pack_pieces
 from fairweather.llm.sharding import assign_shards
 from fairweather.llm.simhash import near_duplicate_groups
@@ -107,5 +110,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", *named(n_bytes=size), *removed, *named(kept_sha256="sha2(kept, 256)"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of them, beside a unigram baseline."""
+    held_out = "(crc32(string(doc_id)) % 10 <=> 0)"
+    scores = score_texts(read_table(spark, data_dir, "documents"), training=f"NOT {held_out}").scores
+    return scores.select("doc_id", *named(held_out=held_out), *scores.columns[1:])
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make user and assistant alternate."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The root hash of all documents, and for each of them the proof that it belongs to that root."""
+    docs = read_table(spark, data_dir, "documents")
+    return verify_documents(docs, build_manifest(docs))
+
+
 def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
