@@ -15,31 +15,34 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fairweather.functions.expressions import named
 from fairweather.llm import interpolation
-from fairweather.llm.buffers import in_blocks
+from fairweather.llm.buffers import in_blocks, offsets_of, portions, run_starts
+from fairweather.llm.byte_planes import Packing
 from fairweather.llm.interpolation import MAX_ORDER, OCTAVES, estimates_and_buckets
-from fairweather.llm.ngrams import TokenBlock, context_counts
-from fairweather.llm.routing import Packing, Route, hops_for
+from fairweather.llm.ngrams import COUNTED, DELETED, KEY_BITS, SCORED, TokenBlock, context_counts, distinct_ranks
+from fairweather.llm.routing import Route, hops_for
 from fairweather.operators.arrays import as_numpy
 
-# A document is only scored, or also counted, or counted but deleted from the counts while the weights are fitted.
-_SCORED, _COUNTED, _DELETED = range(3)
-
 _MAX_TASKS = 1 << 16
+_PORTION_TOKENS = 1 << 15
+
+# Each bin tells the first home, under this number in place of a block's, how many distinct words it has.
+_CENSUS = -1
 
-_ADDRESS = [("block", pa.int64()), ("order", pa.int8()), ("bin", pa.int32())]
-_QUESTIONS = pa.schema([*_ADDRESS, ("ngram", pa.uint64()), ("count", pa.int32()), ("deleted", pa.int32())])
+_ADDRESS = [("block", pa.int64()), ("bin", pa.int32())]
+_QUESTIONS = pa.schema([*_ADDRESS, ("key", pa.uint64()), ("count", pa.int32()), ("deleted", pa.int32())])
 _ANSWERS = pa.schema([*_ADDRESS, ("home", pa.int32()), ("count", pa.int64()), ("deleted", pa.int64())])
 
 _BLOCKS = "home int, block bigint, ids array<bigint>, content array<binary>"
-_EVENTS = "bucket bigint, event bigint, tokens bigint"
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+_EVENTS = pa.schema(dict.fromkeys(["bucket", "event", "tokens"], pa.int64()))
+_COUNTS = dict.fromkeys(["doc_id", "n_tokens", "n_known", "train_tokens"], pa.int64())
+_SCORES = pa.schema(_COUNTS | {"base_score": pa.float64(), "score": pa.float64()})
 
 
 class Scoring(NamedTuple):
@@ -80,32 +83,32 @@ def score_texts(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-    fold = f"IF({training}, IF({deleted}, {_DELETED}, {_COUNTED}), {_SCORED})"
+    fold = f"IF({training}, IF({deleted}, {DELETED}, {COUNTED}), {SCORED})"
     texts = docs.select(*named(doc_id="bigint(doc_id)", fold=f"tinyint({fold})", text="binary(coalesce(text, ''))"))
     size = texts.select(*named(size="coalesce(sum(octet_length(text) + 1), 0)")).first().size
     bins = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     hops, tasks = hops_for(bins, fan_out), min(bins, _MAX_TASKS)
-    out = Route(Packing(_QUESTIONS, ascending=("ngram",)), "bin", bins, hops)
-    back = Route(Packing(_ANSWERS), "home", bins, hops)
+    out = Route(Packing(_QUESTIONS, stepwise=("block", "bin", "key")), "bin", bins, hops)
+    back = Route(Packing(_ANSWERS, stepwise=("block", "bin", "home")), "home", bins, hops)
     steps = _Steps(order, pseudo_count, block_bytes, out, back)
 
     # Spark makes each of these three shuffles once, however often the plan reads it.
     blocks = texts.mapInArrow(lambda batches: steps.make_blocks(batches), _BLOCKS).repartitionById(tasks, F.col("home"))
     asked = blocks.groupBy("home").applyInArrow(lambda rows: steps.ask(rows), out.parcels)
-    by_bin = out.deliver(asked, tasks).groupBy("bin")
-    answers = back.deliver(by_bin.applyInArrow(lambda parcels: steps.answer(parcels), back.parcels), tasks)
+    totals = out.deliver(asked, tasks).groupBy("bin").applyInArrow(lambda parcels: steps.answer(parcels), back.parcels)
+    answers = back.deliver(totals, tasks)
 
-    words = by_bin.applyInArrow(lambda parcels: steps.count_words(parcels), "words bigint")
+    words = answers.groupBy("home").applyInArrow(lambda parcels: steps.count_words(parcels), "words bigint")
     vocabulary = words.select(*named(size="coalesce(sum(words), 0) + 1")).scalar()
     answered = blocks.groupBy("home").cogroup(answers.groupBy("home"))
-    events = answered.applyInArrow(lambda rows, parcels: steps.list_events(rows, parcels), _EVENTS)
+    events = answered.applyInArrow(lambda rows, parcels: steps.list_events(rows, parcels), from_arrow_schema(_EVENTS))
     held_out = events.groupBy("bucket", "event").agg(*named(tokens="sum(tokens)")).withColumn("vocabulary", vocabulary)
     fitted = held_out.groupBy("bucket").applyInArrow(_fit_bucket, "bucket bigint, weights array<double>")
 
     # There are at most 64 buckets for each order, so every block can be given all their weights.
     model = {"vocabulary": vocabulary, "fitted": fitted.select(*named(all="collect_list(struct(*))")).scalar()}
     informed = blocks.withColumns(model).groupBy("home").cogroup(answers.groupBy("home"))
-    scores = informed.applyInArrow(lambda rows, parcels: steps.score(rows, parcels), _SCORES)
+    scores = informed.applyInArrow(lambda rows, parcels: steps.score(rows, parcels), from_arrow_schema(_SCORES))
     context = named(order=f"int(bucket DIV {OCTAVES})", min_count=f"shiftleft(1L, int(bucket % {OCTAVES}))")
     return Scoring(scores, fitted.select(*context, "weights"))
 
@@ -119,15 +122,6 @@ def _fit_bucket(events: pa.Table) -> pa.Table:
     return pa.table({"bucket": [bucket], "weights": [weights]})
 
 
-class _Counted(NamedTuple):
-    """A block with the corpus's counts of the n-grams at its tokens, by order, and the deleted fold's part of those."""
-
-    row: pa.Table
-    block: TokenBlock
-    counts: np.ndarray
-    deleted: np.ndarray
-
-
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do, in order. A block waits for its answers at its ``home``, which a few blocks may share."""
@@ -146,81 +140,81 @@ class _Steps:
             yield pa.record_batch([self._homes(block), block, doc_ids, [content]], ["home", "block", "ids", "content"])
 
     def ask(self, rows: pa.Table) -> pa.Table:
-        blocks = zip(rows["block"].to_pylist(), map(TokenBlock.unpack, rows["content"].to_pylist()))
-        return pa.concat_tables(self.out.pack(pa.concat_tables(self._questions(*block))) for block in blocks)
+        def parcels(number: int, content: list[bytes]) -> pa.Table:
+            keys, *counts = TokenBlock.unpack(content).count(self.order)
+            bins = ((keys >> KEY_BITS - 32) * self.out.targets >> 32).astype(np.int32)
+            return self.out.pack(pa.table([np.full(len(keys), number), bins, keys, *counts], schema=_QUESTIONS))
+
+        return pa.concat_tables(map(parcels, rows["block"].to_pylist(), rows["content"].to_pylist()))
 
     def answer(self, parcels: pa.Table) -> pa.Table:
         """The deleted fold's count goes only to the blocks that have a part in it, as no other has a use for it."""
         asked = self.out.open(parcels)
-        orders, ngrams = as_numpy(asked, "order"), as_numpy(asked, "ngram")
-        totals = {name: as_numpy(asked, name).astype(np.int64) for name in ("count", "deleted")}
-        for order in range(self.order + 1):
-            chosen = np.flatnonzero(orders == order)
-            same = np.unique(ngrams[chosen], return_inverse=True)[1]
-            for counts in totals.values():
-                counts[chosen] = np.bincount(same, counts[chosen])[same]
-        totals["deleted"] *= as_numpy(asked, "deleted") > 0
-        address = {name: asked[name] for name, _ in _ADDRESS} | {"home": self._homes(as_numpy(asked, "block"))}
-        return self.back.pack(pa.table(address | totals, _ANSWERS))
+        blocks, bins, keys, counts, deleted = (as_numpy(asked, name) for name in _QUESTIONS.names)
+        same, starts = distinct_ranks(keys), run_starts(blocks)
+        totals, deleted_totals = (np.bincount(same, own).astype(np.int64)[same] for own in (counts, deleted))
+        homes = np.repeat(self._homes(blocks[starts]), np.diff(starts, append=len(blocks)))
+        answers = pa.table([blocks, bins, homes, totals, deleted_totals * (deleted > 0)], schema=_ANSWERS)
+        words = np.count_nonzero(np.bincount(same[(keys & 1 > 0) & (counts > 0)]))
+        census = pa.table([[_CENSUS], bins[:1], [0], [words], [0]], schema=_ANSWERS)
+        return pa.concat_tables(map(self.back.pack, (answers, census)))
 
     def count_words(self, parcels: pa.Table) -> pa.Table:
-        words = self.out.open(parcels).filter((pc.field("order") == 1) & (pc.field("count") > 0))
-        return pa.table({"words": [pc.count_distinct(words["ngram"]).as_py()]})
+        answers = self.back.open(parcels.filter(as_numpy(parcels, "home") == 0))
+        return pa.table({"words": answers.filter(as_numpy(answers, "block") == _CENSUS)["count"]})
 
     def list_events(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """How many tokens of the deleted fold have each bucket and rounded estimates, by the other fold's counts."""
-        tables = []
-        for _, block, counts, deleted in self._counted(rows, parcels):
-            chosen = np.flatnonzero(np.repeat(block.folds == _DELETED, block.lengths))
-            kept = counts[:, chosen] - deleted[:, chosen]
-            contexts = context_counts(kept, block.lengths[block.folds == _DELETED])
+        tables = [_EVENTS.empty_table().drop_columns("tokens")]
+        for _, block, places, answers in self._answered(rows, parcels):
+            places = places[:, np.repeat(block.folds == DELETED, block.lengths)]
+            kept = as_numpy(answers, "count")[places] - as_numpy(answers, "deleted")[places]
+            contexts = context_counts(kept, block.lengths[block.folds == DELETED])
             estimates, buckets = estimates_and_buckets(kept[1:], contexts)
             tables.append(pa.table({"bucket": buckets, "event": interpolation.as_events(estimates)}))
         events = pa.concat_tables(tables).group_by(["bucket", "event"], use_threads=False)
         return events.aggregate([([], "count_all")]).rename_columns({"count_all": "tokens"})
 
     def score(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        if not len(rows):
+            return _SCORES.empty_table()
         vocabulary, fitted = (rows[name][0].as_py() for name in ("vocabulary", "fitted"))
         weights = interpolation.weight_table({fit["bucket"]: fit["weights"] for fit in fitted}, self.order)
         tables = []
-        for row, block, counts, _ in self._counted(rows, parcels):
-            estimates, buckets = estimates_and_buckets(counts[1:], context_counts(counts, block.lengths))
-            mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, [1 / vocabulary, *estimates]))
-            base = (counts[1] + self.pseudo_count) / (counts[0] + self.pseudo_count * vocabulary)
-            columns = {
-                "doc_id": pc.list_flatten(row["ids"]),
-                "n_tokens": block.lengths,
-                "n_known": np.add.reduceat(counts[1] > 0, block.starts, dtype=np.int64),
-                "train_tokens": counts[0, block.starts],
-                "base_score": np.add.reduceat(np.log10(base), block.starts),
-                "score": np.add.reduceat(np.log10(mixed), block.starts),
-            }
-            tables.append(pa.table(columns))
+        for doc_ids, block, places, answers in self._answered(rows, parcels):
+            totals, offsets = as_numpy(answers, "count"), offsets_of(block.lengths)
+            for some in portions(offsets, _PORTION_TOKENS):
+                counts = totals[places[:, offsets[some.start] : offsets[some.stop]]]
+                scores = self._scores(counts, block.lengths[some], weights, vocabulary)
+                tables.append(pa.table({"doc_id": doc_ids[some]} | scores))
         return pa.concat_tables(tables)
 
+    def _scores(self, counts: np.ndarray, lengths: np.ndarray, weights: np.ndarray, vocabulary: int) -> dict:
+        estimates, buckets = estimates_and_buckets(counts[1:], context_counts(counts, lengths))
+        mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, [1 / vocabulary, *estimates]))
+        base = (counts[1] + self.pseudo_count) / (counts[0] + self.pseudo_count * vocabulary)
+        starts = offsets_of(lengths)[:-1]
+        return {
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat(counts[1] > 0, starts, dtype=np.int64),
+            "train_tokens": counts[0, starts],
+            "base_score": np.add.reduceat(np.log10(base), starts),
+            "score": np.add.reduceat(np.log10(mixed), starts),
+        }
+
     def _homes(self, blocks: np.ndarray) -> np.ndarray:
         """Steps of irrational length spread the blocks of all tasks more evenly than a hash would."""
         turns = (blocks >> 32) * 0.7548776662466927 + (blocks & 0xFFFFFFFF) * 0.5698402909980532
         return ((turns - np.floor(turns)) * self.back.targets).astype(np.int32)
 
-    def _questions(self, number: int, block: TokenBlock) -> Iterator[pa.Table]:
-        folds = np.repeat(block.folds, block.lengths)
-        for order, (ngrams, at_token) in enumerate(block.ngrams(self.order)):
-            sender = [np.full(len(ngrams), number), np.full(len(ngrams), order, np.int8)]
-            bins = ((ngrams >> 32) * self.out.targets >> 32).astype(np.int32)
-            counts = (np.bincount(at_token[folds >= fold], minlength=len(ngrams)) for fold in (_COUNTED, _DELETED))
-            yield pa.table([*sender, bins, ngrams, *(count.astype(np.int32) for count in counts)], schema=_QUESTIONS)
-
-    def _counted(self, rows: pa.Table, parcels: pa.Table) -> Iterator[_Counted]:
+    def _answered(self, rows: pa.Table, parcels: pa.Table) -> Iterator[tuple]:
+        """Each block's document ids, its tokens, the place of each n-gram's answer, and those answers."""
         answers = self.back.open(parcels)
-        askers, orders, bins = (as_numpy(answers, name) for name, _ in _ADDRESS)
-        for row in (rows.slice(place, 1) for place in range(len(rows))):
-            block, own = TokenBlock.unpack(row["content"][0].as_py()), askers == row["block"][0].as_py()
-            counts, deleted = np.empty((2, self.order + 1, len(block.tokens)), np.int64)
-            for order, (ngrams, at_token) in enumerate(block.ngrams(self.order)):
-                places = np.flatnonzero(own & (orders == order))
-                if len(places) != len(ngrams):
-                    raise RuntimeError("A block has changed between two readings; store the documents first")
-                places = places[np.argsort(bins[places], kind="stable")][at_token]
-                counts[order], deleted[order] = (as_numpy(answers, name)[places] for name in ("count", "deleted"))
-            yield _Counted(row, block, counts, deleted)
+        askers, bins = as_numpy(answers, "block"), as_numpy(answers, "bin")
+        for number, doc_ids, content in zip(rows["block"].to_pylist(), rows["ids"], rows["content"]):
+            block, own = TokenBlock.unpack(content.as_py()), np.flatnonzero(askers == number)
+            places = block.ranks(self.order)
+            if len(own) != places.max() + 1:
+                raise RuntimeError("A block has changed between two readings; store the documents first")
+            by_key = own[np.argsort(bins[own], kind="stable")]
+            yield doc_ids.values, block, places, answers.select(["count", "deleted"]).take(by_key)

@@ -1,10 +1,11 @@
 """A block of documents inside a task: its tokens, and the n-gram of each order that ends at every one of them.
 
-An n-gram is known by a 64-bit hash. Among n distinct ones, each has a chance of n / 2^64 to share its count.
+An n-gram is known by a *key*: 61 bits of a hash, and a last bit that is set for single words. Among n distinct ones,
+each has a chance of n / 2^61 to share its count.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -12,14 +13,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from fairweather.llm.buffers import offsets_of
-from fairweather.llm.routing import Packing
+from fairweather.llm.buffers import offsets_of, run_starts
+from fairweather.llm.byte_planes import Packing
+
+# A document is only scored, or also counted, or counted but deleted from the counts while the weights are fitted.
+SCORED, COUNTED, DELETED = range(3)
+
+KEY_BITS, _FOLD_BITS = 62, 2
 
 # No word holds white space, so these stand for none.
 _START, _END = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
 _ODD, _OTHER_ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
-_PARTS = {"folds": pa.int8(), "lengths": pa.int64(), "words": pa.uint64(), "tokens": pa.int32()}
+_PARTS = {"folds": pa.uint8(), "lengths": pa.int64(), "words": pa.uint64(), "tokens": pa.int32()}
+_PACKINGS = [Packing(pa.schema([part]), stepwise=("words",)) for part in _PARTS.items()]
 
 
 @dataclass(frozen=True)
@@ -40,37 +47,94 @@ class TokenBlock:
         counts = np.bincount(pc.list_parent_indices(pieces).filter(is_word).to_numpy(), minlength=len(texts))
         words = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
         tokens = np.insert(encoded.indices.to_numpy(), np.cumsum(counts), len(words))
-        return cls(folds, counts + 1, np.append(words, _END), tokens)
+        words = np.append(words, _END)
+        # Frequent words get small numbers and equally frequent ones ascend, which makes both pack well.
+        order = np.lexsort((words, -np.bincount(tokens)))
+        return cls(folds.astype(np.uint8), counts + 1, words[order], np.argsort(order).astype(np.int32)[tokens])
 
     @classmethod
     def unpack(cls, values: list[bytes]) -> Self:
-        tables = (Packing(pa.schema([part])).unpack([value]) for part, value in zip(_PARTS.items(), values))
-        return cls(*(table[0].to_numpy() for table in tables))
+        return cls(*(packing.unpack([value])[0].to_numpy() for packing, value in zip(_PACKINGS, values)))
 
     def pack(self) -> list[bytes]:
-        tables = (pa.table({name: pa.array(getattr(self, name), kind)}) for name, kind in _PARTS.items())
-        return [Packing(table.schema).pack(table, np.zeros(1, int))[0] for table in tables]
+        tables = (pa.table({name: getattr(self, name)}) for name in _PARTS)
+        return [packing.pack(table, np.zeros(1, int))[0] for packing, table in zip(_PACKINGS, tables)]
 
     @property
     def starts(self) -> np.ndarray:
         """Where the tokens of each document begin."""
         return offsets_of(self.lengths)[:-1]
 
-    def ngrams(self, highest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order from 0, the distinct n-grams in ascending order, and which of them ends at each token.
+    def keys(self, highest: int) -> np.ndarray:
+        """For each order from 0, the key of the n-gram that ends at each token.
 
         That of order 0 is the empty one, which every token has. A text is preceded by as many start marks as needed.
         """
-        yield np.zeros(1, np.uint64), np.zeros(len(self.tokens), np.int8)
-        distinct, numbers = np.unique(self.words, return_inverse=True)
-        yield distinct, numbers[self.tokens]
-        hashes = words = self.words[self.tokens]
-        for _ in range(1, highest):
-            contexts = np.roll(hashes, 1)
-            contexts[self.starts] = _START
-            hashes = contexts * _ODD + words
-            hashes = (hashes ^ hashes >> 32) * _OTHER_ODD
-            yield np.unique(hashes, return_inverse=True)
+        keys = np.zeros((highest + 1, len(self.tokens)), np.uint64)
+        keys[1] = self.words[self.tokens]
+        for marks, (shorter, hashes) in enumerate(pairwise(keys[1:]), 1):
+            hashes[1:] = shorter[:-1]
+            hashes[self.starts] = _START + marks
+            hashes *= _ODD
+            hashes += keys[1]
+            hashes ^= hashes >> 32
+            hashes *= _OTHER_ODD
+        keys >>= 64 - KEY_BITS + 1
+        keys <<= 1
+        keys[1] |= 1
+        return keys
+
+    def count(self, highest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct ``keys`` in ascending order, with their counts in training and in its deleted fold."""
+        marked = self.keys(highest)
+        marked <<= _FOLD_BITS
+        marked |= np.repeat(self.folds, self.lengths)
+        marked = marked.ravel()
+        marked.sort()
+        folds = marked.astype(np.uint8) & (1 << _FOLD_BITS) - 1
+        marked >>= _FOLD_BITS
+        starts = run_starts(marked)
+        return marked[starts], *(_sums_of_runs(folds >= fold, starts) for fold in (COUNTED, DELETED))
+
+    def ranks(self, highest: int) -> np.ndarray:
+        """For each of the ``keys``, its place among the distinct ones. Those of words are ranked once for each word."""
+        keys = np.concatenate([np.zeros(1, np.uint64), self._word_keys(), self.keys(highest)[2:].ravel()])
+        of_words, of_longer = np.split(distinct_ranks(keys)[1:], [len(self.words)])
+        return np.vstack([np.zeros_like(self.tokens), of_words[self.tokens], of_longer.reshape(-1, len(self.tokens))])
+
+    def _word_keys(self) -> np.ndarray:
+        return self.words >> 64 - KEY_BITS | 1
+
+
+def _sums_of_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    totals = np.zeros(len(values) + 1, np.int32)
+    np.cumsum(values, out=totals[1:])
+    return np.diff(totals[starts], append=totals[-1:])
+
+
+def distinct_ranks(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many distinct ones are smaller.
+
+    Sorting numbers is several times faster than finding their order. So the leading bits of each key are sorted with
+    its place attached, which leaves next to nothing out of order.
+    """
+    place_bits = keys.size.bit_length()
+    tagged = keys.ravel() >> place_bits
+    tagged <<= place_bits
+    tagged |= np.arange(keys.size, dtype=np.uint32)
+    tagged.sort()
+    tagged &= (1 << place_bits) - 1
+    order = tagged.view(np.int64)
+    ordered = keys.take(order)
+    if len(early := np.flatnonzero(ordered[1:] < ordered[:-1])):
+        leading = ordered >> place_bits
+        for bounds in np.searchsorted(leading, np.unique(leading[early])[:, None] + np.arange(2, dtype=np.uint64)):
+            run = slice(*bounds)
+            order[run], ordered[run] = order[run][np.argsort(ordered[run])], np.sort(ordered[run])
+    steps, ranks = np.zeros((2, len(order)), np.int32)
+    steps[run_starts(ordered)[1:]] = 1
+    ranks[order] = np.cumsum(steps, out=steps)
+    return ranks.reshape(keys.shape)
 
 
 def context_counts(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

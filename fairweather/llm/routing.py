@@ -15,90 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairweather.llm.buffers import as_binary, as_bytes, offsets_of, portions
+from fairweather.llm.buffers import as_bytes, portions, run_starts
+from fairweather.llm.byte_planes import Packing
 from fairweather.operators.arrays import as_numpy
 
 # How many bytes of records a relay gathers before it packs them.
 _RELAY_BYTES = 48 << 20
 
-_LENGTH = np.dtype("<u4")
-
 
 def hops_for(targets: int, fan_out: int) -> int:
     """The fewest hops in which no task needs more than ``fan_out`` parcels."""
     return next(hops for hops in range(1, 64) if fan_out**hops >= targets)
 
 
-@dataclass(frozen=True)
-class Packing:
-    """Records of whole numbers and byte strings, without nulls, as compact values.
-
-    Bytes of the same significance are laid side by side, where they compress well. Those that look like noise, as the
-    low bytes of hashes do, are left as they are. Of the ``ascending`` columns only the steps are kept.
-    """
-
-    schema: pa.Schema
-    ascending: tuple[str, ...] = ()
-
-    def pack(self, records: pa.Table, starts: np.ndarray) -> list[bytes]:
-        """A value for the rows from each of the starts to the next."""
-        planes, strings = [], []
-        for field in self.schema:
-            if field.type == pa.binary():
-                strings.append(as_bytes(records[field.name]))
-                numbers = np.diff(strings[-1][1]).astype(_LENGTH)
-            else:
-                numbers = values = as_numpy(records, field.name)
-                if field.name in self.ascending and len(values):
-                    numbers = np.diff(values, prepend=values[:1])
-                    numbers[starts] = values[starts]
-            planes.append(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
-        planes = np.concatenate(planes, out=np.empty((sum(map(len, planes)), len(records)), np.uint8))
-        is_noise = np.array([len(set(plane[:1024].tobytes())) > 240 for plane in planes])
-        mask, noise, rest, codec = np.packbits(is_noise), planes[is_noise], planes[~is_noise], pa.Codec("zstd")
-
-        def value(start: int, stop: int) -> bytes:
-            texts = (data[offsets[start] : offsets[stop]] for data, offsets in strings)
-            plain = b"".join([rest[:, start:stop].tobytes(), *texts])
-            sizes = np.array([stop - start, len(plain)], _LENGTH)
-            return b"".join([sizes, mask, noise[:, start:stop].tobytes(), codec.compress(plain)])
-
-        return list(map(value, starts.tolist(), [*starts[1:].tolist(), len(records)]))
-
-    def unpack(self, values: list[bytes]) -> pa.Table:
-        """The records of the values, in their order."""
-        kinds = [_LENGTH if kind == pa.binary() else np.dtype(kind.to_pandas_dtype()) for kind in self.schema.types]
-        columns = offsets_of([kind.itemsize for kind in kinds]).tolist()
-        sizes = np.frombuffer(b"".join(value[:8] for value in values), _LENGTH).reshape(-1, 2)
-        starts, codec = offsets_of(sizes[:, 0]), pa.Codec("zstd")
-        planes, tails, mask_end = np.empty((columns[-1], starts[-1]), np.uint8), [], 8 + math.ceil(columns[-1] / 8)
-        for value, start, (rows, size) in zip(values, starts.tolist(), sizes.tolist()):
-            content = np.frombuffer(value, np.uint8)
-            is_noise = np.unpackbits(content[8:mask_end], count=len(planes)).view(bool)
-            noisy = np.count_nonzero(is_noise)
-            noise_end, others = mask_end + noisy * rows, len(planes) - noisy
-            plain = np.frombuffer(codec.decompress(content[noise_end:], size), np.uint8)
-            planes[is_noise, start : start + rows] = content[mask_end:noise_end].reshape(noisy, rows)
-            planes[~is_noise, start : start + rows] = plain[: others * rows].reshape(others, rows)
-            tails.append(plain[others * rows :].tobytes())
-
-        arrays = []
-        for field, kind, first in zip(self.schema, kinds, columns):
-            numbers = np.stack(planes[first : first + kind.itemsize], axis=1).view(kind).ravel()
-            if field.type == pa.binary():
-                offsets = offsets_of(numbers)
-                lengths = np.diff(offsets[starts]).tolist()
-                data = b"".join(tail[:length] for tail, length in zip(tails, lengths))
-                tails = [tail[length:] for tail, length in zip(tails, lengths)]
-                arrays.append(as_binary(np.frombuffer(data, np.uint8), offsets))
-            elif field.name in self.ascending and len(numbers):
-                sums = np.cumsum(numbers, dtype=kind)
-                arrays.append(sums - np.repeat((sums - numbers)[starts[:-1]], sizes[:, 0]))
-            else:
-                arrays.append(numbers)
-        return pa.table(arrays, schema=self.schema)
-
-
 @dataclass(frozen=True)
 class Route:
     """The way of records to the target in their column ``address``, a number below ``targets``, in so many ``hops``.
@@ -119,10 +48,11 @@ class Route:
     def pack(self, records: pa.Table, hop: int = 1) -> pa.Table:
         """A parcel for each range of targets that the hop tells apart."""
         ranges = as_numpy(records, self.address) // self._span(hop)
-        order = np.argsort(ranges, kind="stable")
-        ranges = ranges[order]
-        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-        parcels = pa.array(self.packing.pack(records.take(order), starts), pa.binary())
+        if (ranges[1:] < ranges[:-1]).any():
+            order = np.argsort(ranges, kind="stable")
+            ranges, records = ranges[order], records.take(order)
+        starts = run_starts(ranges)
+        parcels = pa.array(self.packing.pack(records, starts), pa.binary())
         return pa.table({self.address: pa.array(ranges[starts], pa.int32()), "parcel": parcels})
 
     def open(self, parcels: pa.Table) -> pa.Table:

@@ -88,11 +88,13 @@ def test_weights_are_those_that_plain_expectation_maximisation_finds(spark):
         events[bucket].append([1 / (kept.words + 1), *estimates])
     found = fitted_weights(score_texts(documents(spark, rows), **FOLDS, block_bytes=10_000))
     assert found.keys() == events.keys()
+    ratios = []
     for bucket, probabilities in events.items():
         rounded = [[even, *(p and 2 ** (round(4 * math.log2(p)) / 4) for p in rest)] for even, *rest in probabilities]
         assert found[bucket] == pytest.approx(plain_weights(rounded).tolist(), abs=1e-3)
-        loss = np.log10(probabilities @ plain_weights(probabilities) / (probabilities @ np.array(found[bucket])))
-        assert loss.mean() < 1e-3
+        ratios.extend(probabilities @ plain_weights(probabilities) / (probabilities @ np.array(found[bucket])))
+    # What the rounding of the estimates costs the held-out tokens.
+    assert np.log10(ratios).mean() < 1e-3
     assert found[3, 6][-1] > found[3, 0][-1]
 
 
