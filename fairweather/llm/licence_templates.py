@@ -1,5 +1,7 @@
 """The licence wordings that a scan looks for unless it is given its own."""
 
+import re
+
 # Licences by SPDX identifier, with the names by which notices refer to them.
 _NAMES = {
     "MIT": ("the MIT License",),
@@ -8,14 +10,22 @@ _NAMES = {
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "ISC": ("the ISC License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPL v2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPL v3"),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "CC0-1.0": ("CC0 1.0 Universal",),
 }
 
+# The GNU licences: abbreviation, name, version, and the date in the title of the full text.
+_GNU_LICENCES = (
+    ("GPL", "General Public License", "1", "February 1989"),
+    ("GPL", "General Public License", "2", "June 1991"),
+    ("GPL", "General Public License", "3", "29 June 2007"),
+    ("LGPL", "Library General Public License", "2", "June 1991"),
+    ("LGPL", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL", "Affero General Public License", "3", "19 November 2007"),
+    ("GFDL", "Free Documentation License", "1.2", "November 2002"),
+    ("GFDL", "Free Documentation License", "1.3", "3 November 2008"),
+)
+
 # The conditions of the Creative Commons licences, abbreviated and in full.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -26,6 +36,9 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# Their versions, and what each calls its worldwide form.
+_CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
 # The sentences in which a notice names a licence.
 _NOTICES = (
     "Licensed under {}.",
@@ -36,6 +49,14 @@ _NOTICES = (
     "This project is licensed under {}.",
 )
 
+# How the long legal texts begin, which is enough to know them by.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions. 1.0.1. Commercial Use means distribution",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
 # The standard texts and file headers, as their stewards publish them.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -99,6 +120,11 @@ THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+
+def _identifier(abbreviation: str, version: str) -> str:
+    return f"{abbreviation}-{float(version)}"
+
+
 STANDARD_TEXTS = {
     "MIT": _MIT,
     "Apache-2.0": _APACHE,
@@ -106,21 +132,32 @@ STANDARD_TEXTS = {
     "BSD-3-Clause": _BSD.format(third=_BSD_THIRD_CLAUSE),
     "ISC": _ISC,
     "MPL-2.0": _MOZILLA,
-    "GPL-2.0": _GNU.format(name="General Public License", version="2"),
-    "GPL-3.0": _GNU.format(name="General Public License", version="3"),
-    "LGPL-2.1": _GNU.format(name="Lesser General Public License", version="2.1"),
-    "LGPL-3.0": _GNU.format(name="Lesser General Public License", version="3"),
-    "AGPL-3.0": _GNU.format(name="Affero General Public License", version="3"),
+    **{
+        _identifier(short, version): _GNU.format(name=name, version=version)
+        for short, name, version, _ in _GNU_LICENCES
+        if short != "GFDL"
+    },
     "LicenseRef-all-rights-reserved": "All rights reserved.",
 }
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of licence and wording: each standard text, its opening paragraph, and the notices that name it."""
-    names = _NAMES | {
-        f"CC-{short}-4.0": (f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License")
-        for short, full in _CREATIVE_COMMONS.items()
-    }
+    """Pairs of licence and wording: standard texts and their opening paragraphs, titles, notices and SPDX tags."""
+    names, titles, tags = dict(_NAMES), dict(_TITLES), set()
+    for short, name, version, date in _GNU_LICENCES:
+        licence = _identifier(short, version)
+        names[licence] = (f"the GNU {name}, version {version}", f"the GNU {short} v{version}")
+        titles[licence] = f"GNU {name} Version {version}, {date}"
+        tags |= {(licence, f"{licence}-{scope}") for scope in ("only", "or-later")}
+    for short, full in _CREATIVE_COMMONS.items():
+        for version, form in _CREATIVE_COMMONS_VERSIONS.items():
+            spelt_out = f"a Creative Commons {full} {version} {form} License"
+            names[f"CC-{short}-{version}"] = (f"CC {short} {version}", spelt_out)
+    tags |= {(licence, licence) for licence in names}
+
+    unnumbered = {licence: re.sub(r"(?<!\S)\d\. ", "", text) for licence, text in STANDARD_TEXTS.items()}
+    texts = STANDARD_TEXTS.items() | unnumbered.items()
+    openings = {(licence, text.partition("\n\n")[0]) for licence, text in texts}
     notices = {(licence, notice.format(name)) for licence in names for name in names[licence] for notice in _NOTICES}
-    openings = {(licence, text.partition("\n\n")[0]) for licence, text in STANDARD_TEXTS.items()}
-    return sorted({*STANDARD_TEXTS.items(), *openings, *notices})
+    tagged = {(licence, f"SPDX-License-Identifier: {tag}") for licence, tag in tags}
+    return sorted({*texts, *openings, *titles.items(), *notices, *tagged})

@@ -1,4 +1,10 @@
-"""Finding licence texts and notices by the Dice coefficient of word bigrams, with built-in functions only."""
+"""Finding licence texts and notices by the Dice coefficient of word bigrams, with built-in functions only.
+
+A text is cut into *clauses* at its line ends and punctuation, and every run of consecutive clauses is a *passage*. So
+it does not matter how a licence is wrapped, commented out or surrounded. A passage with n bigrams and a template with m
+that share c of them, repeats counted, have the coefficient 2c / (n + m). As c is at most the lesser of n and m, only
+templates of a like size are compared, and only passages made mostly of bigrams that some template has.
+"""
 
 from collections.abc import Sequence
 
@@ -7,28 +13,33 @@ from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import literal, named
 from fairweather.llm.licence_templates import standard_templates
-from fairweather.operators.columns import derive_columns
+from fairweather.operators.columns import derive_columns, derive_once
 from fairweather.operators.joins import join_summary
 
 # The templates are broadcast, and their bigrams become a constant of the plan.
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 
-_WORD = literal(r"[\p{L}\p{N}]+")
-_HOLDER = literal(r"copyright (?:\(c\)|©|\d{4})(?:(?!all rights)[^\n.]){0,100}")
-_LINES_WITHOUT_WORDS = literal(r"\n[^\p{L}\p{N}]*\n")
-_SENTENCE_END = literal(r"[.!?][ \t]")
+# One of the first words before one of the second takes a notice back. The "t" is that of "isn't".
+_NEGATIONS = ("not", "never", "longer", "t")
+_GRANTS = ("licensed", "released", "distributed", "available", "provided", "covered", "under")
+
+_WORD = literal(r"[\p{L}\p{N}]++(?:(?<=[0-9])\.[0-9]++)*+")
+_CLAUSE_END = literal(rf"\n(?<!\b(?:{'|'.join(_NEGATIONS)})\r?\n)|[.!?,;][ \t]|:(?<!identifier:)[ \t]")
+_ZERO_AFTER_VERSION = literal(r"\.0(?<=[0-9]\.0)(?![0-9])")
 
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, its best ``licence`` with its ``dice``, and all its ``licences``, sorted.
+    """One row per input row: ``doc_id``, its weightiest ``licence`` with its ``dice``, and all its ``licences``.
 
     A document without a match, such as a null or empty one, has nulls and an empty list. Rows that share an id, or
-    have none, count as one document. Equal coefficients go to the licence that sorts first.
+    have none, count as one document. Ties go to the licence that sorts first. Texts of any length are scanned whole,
+    other columns are ignored, and an empty table gives no rows.
     """
-    found = match_passages(docs, templates, min_dice).groupBy("doc_id")
-    summary = found.agg(*_best(), *named(licences="array_sort(collect_set(licence))"))
+    best = "min(struct(-weight, licence, dice))"
+    columns = named(licence=f"{best}.licence", dice=f"{best}.dice", licences="array_sort(collect_set(licence))")
+    summary = match_passages(docs, templates, min_dice).groupBy("doc_id").agg(*columns)
     return join_summary(docs.select("doc_id"), summary, ["doc_id"], "left").selectExpr(
         "doc_id", "licence", "dice", "coalesce(licences, array()) AS licences"
     )
@@ -37,83 +48,135 @@ def scan_licences(
 def match_passages(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
 ) -> DataFrame:
-    """The closest template of each distinct passage that reaches ``min_dice``: ``doc_id``, ``licence`` and ``dice``.
+    """The passages that state a licence: ``doc_id``, their ``first`` and ``last`` word, ``licence`` and ``dice``.
 
-    The passages of a text are its lines, the sentences in those, its paragraphs and the whole. Case, punctuation, the
-    spelling of "licence" and statements of who holds the copyright are ignored. With n and m distinct bigrams, of
-    which c are shared, the coefficient is 2c / (n + m). As c is at most the lesser of n and m, only templates of a
-    like size are compared.
+    Case, punctuation, the spelling of "licence" and the ".0" of a version are ignored. Besides reaching ``min_dice``, a
+    passage must not deny the grant, and must have the template's version and its "under", or else what follows that
+    version, so that a mere mention is no match.
+
+    A match's ``weight`` is the number of shared bigrams times the coefficient, so three words never beat a whole text.
+    Each licence has its weightiest match from each word. Those go that a weightier one of the same licence overlaps,
+    which leaves each statement at its true extent, and then those that any weightier one overlaps.
 
     Args:
-        templates: Pairs of licence and wording; by default ``standard_templates``.
+        templates: Pairs of licence and wording; by default ``standard_templates``. A number is the version if the
+            licence's identifier has it too.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     # The least share of its bigrams that either side has in a match, with room for rounding.
-    share = literal(min_dice / (2 - min_dice) - 1e-9)
+    share = min_dice / (2 - min_dice) - 1e-9
     known = _template_bigrams(docs.sparkSession, standard_templates() if templates is None else templates)
-    bounded = known.select("*", *named(least=f"ceil(size(wording) * {share})", most=f"floor(size(wording) / {share})"))
-    by_size = bounded.selectExpr("*", f"explode(sequence({_size_class('least')}, {_size_class('most')})) AS size_class")
+    vocabulary, longest = known.selectExpr("flatten(collect_list(bigrams))", "coalesce(max(size(bigrams)), 1)").first()
+    passages = _promising_passages(docs, sorted(set(vocabulary)), int(longest / share), literal(share))
 
-    # A passage with too few bigrams that any template has is dropped at once, as nearly all are.
-    vocabulary = known.selectExpr("explode(wording) AS bigram").agg(F.collect_set("bigram")).first()[0]
-    is_known = f"bigram IN ({', '.join(f'{bigram}L' for bigram in sorted(vocabulary)) or 'NULL'})"
-    is_promising = f"size(filter(bigrams, bigram -> {is_known})) >= greatest(1, size(bigrams) * {share})"
-    sentences = docs.select("doc_id", *named(sentences=_sentences(_normalised("text"))))
-    passages = derive_columns(sentences, paragraphs=_PARAGRAPHS).selectExpr(
-        "doc_id",
-        f"explode(filter(transform({_PASSAGES}, words -> {_bigrams('words')}), bigrams -> {is_promising})) AS bigrams",
-    )
-
-    like_size = F.expr(f"{_size_class('size(bigrams)')} = size_class AND size(bigrams) BETWEEN least AND most")
-    dice = "2 * size(array_intersect(bigrams, wording)) / (size(bigrams) + size(wording))"
+    least, most = (f"size(wording) {operator} {literal(share)}" for operator in "*/")
+    bounded = derive_columns(known.drop("bigrams"), least=f"ceil({least})", most=f"floor({most})")
+    by_size = bounded.selectExpr("*", f"explode(sequence({_size_class('least')}, {_size_class('most')})) AS size_class")
+    like_size = F.expr(f"{_size_class('size(passage)')} = size_class AND size(passage) BETWEEN least AND most")
     candidates = passages.join(F.broadcast(by_size), like_size)
-    scored = candidates.select("doc_id", "licence", *named(passage="xxhash64(bigrams)", dice=dice))
-    matches = scored.where(f"dice >= {literal(float(min_dice))}")
-    return matches.groupBy("doc_id", "passage").agg(*_best()).drop("passage")
+    compared = derive_once(candidates, "shared", "size(array_intersect(passage, wording))")
+    denials = ", ".join(_first_occurrence(f"'{no}'", f"'{grant}'") for no in _NEGATIONS for grant in _GRANTS)
+    matches = derive_columns(compared, dice="2 * shared / (size(passage) + size(wording))").where(
+        f"""dice >= {literal(float(min_dice))} AND size(array_except(required, passage)) = 0
+            AND NOT arrays_overlap(array_except(passage, wording), array({denials}))"""
+    )
+    return _weightiest(matches, int(longest / share))
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template's ``licence`` and ``wording``, as bigrams. One of fewer than two words can match nothing."""
+    """Each ``licence`` with its ``bigrams``, those as a ``wording``, and the ``required``. One word matches nothing."""
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates must hold from 1 to {MAX_TEMPLATE_CHARACTERS} characters")
     rows = ", ".join(f"({literal(licence)}, {literal(text)})" for licence, text in templates)
     texts = spark.sql(f"VALUES {rows} AS templates(licence, text)")
-    words = texts.select("licence", *named(words=_words(_normalised("text")))).where("size(words) > 1")
-    return words.select("licence", *named(wording=_bigrams("words")))
+    words = derive_columns(texts, words=_words(_normalised("text"))).where("size(words) > 1")
+    pairs = "transform(slice(words, 2, size(words)), (word, place) -> struct(words[place] AS first, word AS second))"
+    identifier = _words(_normalised("licence"))
 
+    def first_pair(test: str) -> str:
+        return f"get(filter({pairs}, pair -> {test}), 0)"
 
-def _best() -> list:
-    return named(licence="min(struct(-dice, licence)).licence", dice="max(dice)")
+    def is_version(word: str) -> str:
+        return f"{word} RLIKE '^v?[0-9]' AND array_contains({identifier}, trim(LEADING 'v' FROM {word}))"
+
+    context = f"coalesce({first_pair("pair.first = 'under'")}, {first_pair(is_version('pair.first'))})"
+    needed = f"array_compact(array({first_pair(is_version('pair.second'))}, {context}))"
+    required = f"transform({needed}, pair -> {_first_occurrence('pair.first', 'pair.second')})"
+    hashed = derive_once(derive_once(words, "hashes", _hashes("words")), "bigrams", _bigrams("hashes"))
+    return hashed.select("licence", "bigrams", *named(wording=_occurrences("bigrams"), required=required))
+
+
+def _promising_passages(docs: DataFrame, vocabulary: list[int], most: int, share: str) -> DataFrame:
+    """Those of at most so many bigrams, of which that share is known. No other can match, and prose has hardly any.
+
+    A passage whose first clause has no known bigram is left out too, since it does better without that clause.
+    """
+    clauses = f"transform(split({_normalised('text')}, {_CLAUSE_END}), clause -> {_hashes(_words('clause'))})"
+    is_known = f"bigrams[place] IN ({', '.join(f'{bigram}L' for bigram in vocabulary) or 'NULL'})"
+    steps = {
+        "clauses": clauses,
+        "hashes": "flatten(clauses)",
+        "bigrams": _bigrams("hashes"),
+        # At each word, how many more its clause has, and how many known bigrams begin before it.
+        "to_go": "flatten(transform(filter(clauses, words -> size(words) > 0), words -> sequence(size(words) - 1, 0)))",
+        "lasts": "filter(transform(to_go, (more, place) -> IF(more = 0, place, -1)), place -> place >= 0)",
+        "known": f"filter(sequence(-1, size(bigrams)), place -> IF(place IN (-1, size(bigrams)), true, {is_known}))",
+        "before": "flatten(transform(slice(known, 2, size(known)), (place, n) -> array_repeat(n, place - known[n])))",
+    }
+    rows = docs.select("doc_id", "text", *named(digest="xxhash64(text)"))
+    for name, expression in steps.items():
+        rows = derive_once(rows, name, expression)
+
+    has_known = "before[least(clause.last + 1, size(bigrams))] > before[clause.first]"
+    spans = "transform(lasts, (last, n) -> struct(n AS n, IF(n = 0, 0, lasts[n - 1] + 1) AS first, last AS last))"
+    length = "(last - clause.first)"
+    is_promising = f"{length} BETWEEN 1 AND {most} AND before[last] - before[clause.first] >= {length} * {share}"
+    ends = f"filter(slice(lasts, clause.n + 1, {most + 1}), last -> {is_promising})"
+    openings = f"transform(filter({spans}, clause -> {has_known}), clause -> struct(clause.first, {ends} AS ends))"
+    reach = "slice(bigrams, one.first + 1, array_max(one.ends) - one.first)"
+    begun = f"transform(filter({openings}, one -> size(one.ends) > 0), one -> struct(one.first, one.ends, {reach}))"
+    starts = rows.selectExpr("doc_id", "digest", f"inline({begun}) AS (first, ends, bigrams)")
+    each = derive_columns(derive_once(starts, "longest", _occurrences("bigrams")), last="explode(ends)")
+    return each.select("doc_id", "digest", "first", "last", *named(passage="slice(longest, 1, last - first)"))
+
+
+def _weightiest(matches: DataFrame, most: int) -> DataFrame:
+    """Each match is compared with those that begin near it. Matches of different texts never meet."""
+    match = "min(struct(-shared * dice AS minus_weight, licence, first, last, dice))"
+    kept = matches.groupBy("doc_id", "digest", "first", "licence").agg(*named(match=match))
+    near = f"PARTITION BY doc_id, digest ORDER BY first RANGE BETWEEN {most} PRECEDING AND {most} FOLLOWING"
+    beats = "rival < match AND rival.first <= match.last AND match.first <= rival.last"
+    for competes in ("rival.licence = licence", "true"):
+        compared = derive_columns(kept, rivals=f"collect_list(match) OVER ({near})")
+        kept = compared.where(f"NOT exists(rivals, rival -> {competes} AND {beats})").drop("rivals")
+    return kept.selectExpr("doc_id", "first", "match.last", "match.licence", "match.dice", "-match.minus_weight weight")
 
 
 def _normalised(text: str) -> str:
-    return f"regexp_replace(replace(lower({text}), 'licenc', 'licens'), {_HOLDER}, '')"
+    return f"regexp_replace(replace(lower({text}), 'licenc', 'licens'), {_ZERO_AFTER_VERSION}, '')"
 
 
 def _words(text: str) -> str:
-    return f"transform(regexp_extract_all({text}, {_WORD}, 0), word -> xxhash64(word))"
+    return f"regexp_extract_all({text}, {_WORD}, 0)"
+
+
+def _hashes(words: str) -> str:
+    return f"transform({words}, word -> xxhash64(word))"
 
 
-def _sentences(text: str) -> str:
-    """The hashed words of each sentence of each line of each paragraph."""
-    sentences = f"transform(split(line, {_SENTENCE_END}), sentence -> {_words('sentence')})"
-    lines = f"transform(split(paragraph, '\\n'), line -> {sentences})"
-    return f"transform(split({text}, {_LINES_WITHOUT_WORDS}), paragraph -> {lines})"
+def _bigrams(hashes: str) -> str:
+    return f"transform(slice({hashes}, 2, size({hashes})), (word, place) -> xxhash64({hashes}[place], word))"
 
 
-_PARAGRAPHS = "transform(sentences, lines -> transform(lines, line -> flatten(line)))"
-_PASSAGES = """concat(
-    flatten(filter(flatten(sentences), line -> size(line) > 1)),
-    flatten(paragraphs),
-    transform(filter(paragraphs, lines -> size(lines) > 1), lines -> flatten(lines)),
-    IF(size(paragraphs) > 1, array(flatten(flatten(paragraphs))), array()))"""
+def _occurrences(bigrams: str) -> str:
+    """Each bigram hashed with how often it came before, so that an intersection of sets counts repeats."""
+    earlier = f"place - size(array_remove(slice({bigrams}, 1, place), bigram))"
+    return f"transform({bigrams}, (bigram, place) -> xxhash64(bigram, {earlier}))"
 
 
-def _bigrams(words: str) -> str:
-    """The distinct hashes of neighbouring words."""
-    pairs = f"transform(slice({words}, 2, size({words})), (word, place) -> xxhash64({words}[place], word))"
-    return f"array_distinct({pairs})"
+def _first_occurrence(first_word: str, second_word: str) -> str:
+    return f"xxhash64(xxhash64(xxhash64({first_word}), xxhash64({second_word})), 0)"
 
 
 def _size_class(size: str) -> str:

@@ -1,6 +1,8 @@
 import random
 import re
-from itertools import pairwise
+import textwrap
+from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -10,21 +12,42 @@ from fairweather.llm.queries import document_licences
 from tests.llm.corpus import documents, odd_documents, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, data_dir, physical_plan, rows_of
 
+RESERVED = "LicenseRef-all-rights-reserved"
 
-def bigrams(text: str) -> set[tuple]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+(?:(?<=\d)\.\d+)*", re.sub(r"(?<=\d)\.0(?!\d)", "", text.lower()))
 
 
 def brute_force(rows: list[tuple], templates: list[tuple], min_dice: float) -> list[tuple]:
-    """Every passage against every template."""
-    wordings, results = [(licence, bigrams(text)) for licence, text in templates], []
+    """Every run of clauses against every template, for texts that neither deny a licence nor change its version."""
+    sizes, owners, results = [len(words_of(text)) - 1 for _, text in templates], defaultdict(list), []
+    for number, (_, text) in enumerate(templates):
+        for bigram, count in Counter(pairwise(words_of(text))).items():
+            owners[bigram].append((number, count))
+
+    def matches_from(words: list[str], first: int, lasts: set[int]):
+        """A run is followed until it has more unknown bigrams than even the longest template could bear."""
+        seen, shared, strangers, bearable = Counter(), Counter(), 0, 2 * max(sizes) * (1 / min_dice - 1) + 1
+        for last in range(first + 1, len(words)):
+            if (bigram := (words[last - 1], words[last])) in owners:
+                seen[bigram] += 1
+                shared.update(number for number, count in owners[bigram] if seen[bigram] <= count)
+            elif (strangers := strangers + 1) > bearable:
+                return
+            for number, count in shared.items() if last in lasts and seen.total() * 3 >= last - first else ():
+                if (dice := 2 * count / (last - first + sizes[number])) >= min_dice:
+                    yield -count * dice, templates[number][0], first, last, dice
+
     for doc_id, text in rows:
-        parts = {part for end in (r"\n|[.!?][ \t]", r"\n", r"\n[\W_]*\n") for part in re.split(end, text)}
-        passages = filter(None, map(bigrams, {text, *parts}))
-        closest = [min((-2 * len(p & w) / (len(p) + len(w)), name) for name, w in wordings) for p in passages]
-        found = sorted(match for match in closest if -match[0] >= min_dice)
-        best = (found[0][1], -found[0][0]) if found else (None, None)
-        results.append((doc_id, *best, sorted({name for _, name in found})))
+        clauses = list(filter(None, map(words_of, re.split(r"\n|[.!?,;:][ \t]", text))))
+        words, bounds = sum(clauses, []), list(accumulate(map(len, clauses), initial=0))
+        lasts = {bound - 1 for bound in bounds}
+        matches = sorted((match for first in bounds for match in matches_from(words, first, lasts)), reverse=True)
+        best = sorted({match[1:3]: match for match in matches}.values())
+        tight = [a for a in best if not any(b < a and b[1] == a[1] and b[2] <= a[3] and a[2] <= b[3] for b in best)]
+        kept = [a for a in tight if not any(b < a and b[2] <= a[3] and a[2] <= b[3] for b in tight)]
+        results.append((doc_id, *(kept[0][1::3] if kept else (None, None)), sorted({match[1] for match in kept})))
     return results
 
 
@@ -43,7 +66,7 @@ def test_notices_are_found_however_they_are_set(spark):
         (0, "MIT", 1.0, ["MIT"]),
         (1, "Apache-2.0", 1.0, ["Apache-2.0"]),
         (2, "MIT", 1.0, ["MIT"]),
-        (3, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0", "LicenseRef-all-rights-reserved"]),
+        (3, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0", RESERVED]),
         (4, "GPL-2.0", 1.0, ["GPL-2.0"]),
         (5, "GPL-3.0", 20 / 22, ["GPL-3.0"]),
         (6, None, None, []),
@@ -58,6 +81,38 @@ def test_notices_are_found_in_the_middle_of_a_long_line(spark):
     assert_rows(found.select("doc_id", "licence"), list(enumerate(notices)))
 
 
+def test_real_layouts_versions_and_denials(spark):
+    bsd, code = STANDARD_TEXTS["BSD-3-Clause"], "\n".join(f"x{n} = compute({n})" for n in range(200))
+    spaced = re.sub(r"\s(\d\. )", r"\n\n\1", bsd)
+    cc = "This work is licensed under a Creative Commons Attribution-NonCommercial {} License."
+    gnu = "This work is {} under the GNU General Public License, version {}."
+    cases = {
+        f"{spaced}\n\n{code}": ["BSD-3-Clause"],
+        re.sub(r"\d\. ", "* ", spaced): ["BSD-3-Clause"],
+        f"Copyright (c) 2020, Made Up Ltd\nAll rights reserved.\n\n{spaced}": ["BSD-3-Clause", RESERVED],
+        STANDARD_TEXTS["BSD-2-Clause"]: ["BSD-2-Clause"],
+        "\n".join([code, *textwrap.wrap(STANDARD_TEXTS["MIT"], 60), code]): ["MIT"],
+        f"{STANDARD_TEXTS['ISC']}\n{STANDARD_TEXTS['MIT']}": ["MIT", "ISC"],
+        "Copyright 2020 Acme, released under the MIT License.": ["MIT"],
+        f"// SPDX-License-Identifier: MIT\n{code}": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "SPDX-License-Identifier: Made-Up-1.0": [],
+        f"  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n{prose(1, 900)}": ["LGPL-3.0"],
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(1, 900)}": ["CC0-1.0"],
+        gnu.format("licensed", 1): ["GPL-1.0"],
+        gnu.format("licensed", "2.0"): ["GPL-2.0"],
+        gnu.format("licensed", 4): [],
+        gnu.format("not licensed", 3): [],
+        gnu.format("no longer\nlicensed", 3): [],
+        cc.format("3.0 Unported"): ["CC-BY-NC-3.0"],
+        cc.format("1.0 International"): [],
+        "Compare it with, for one, the GNU Lesser General Public License, version 2.1.": [],
+        (prose(2, 1000) + ".\n") * 500 + STANDARD_TEXTS["MPL-2.0"]: ["MPL-2.0"],
+    }
+    found = scan_licences(documents(spark, enumerate(cases))).drop("dice")
+    assert_rows(found, [(n, next(iter(names), None), sorted(names)) for n, names in enumerate(cases.values())])
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1])
 def test_pruning_loses_no_match(spark, min_dice):
     pick = random.Random(4)
