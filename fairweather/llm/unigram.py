@@ -19,6 +19,7 @@ _MARKER = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
+_PORTION_BYTES = 4 << 20
 _PORTION_IDS = 1 << 20
 _PORTION_CHARACTERS = 1 << 16
 
@@ -26,9 +27,13 @@ _PORTION_CHARACTERS = 1 << 16
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """Append or replace ``ids``: the pieces that spell ``text`` with the highest sum of log scores.
 
-    A character that no piece covers becomes its UTF-8 bytes, or the unknown piece if the model has no byte pieces.
-    Texts are not normalised, so with byte pieces ``decode_ids`` gives them back exactly. Null and empty texts have no
-    ids. Of two spellings with equal scores, that with the longer last piece wins.
+    Texts are first normalised as the model says. A character that no piece covers becomes its UTF-8 bytes; if the model
+    has no byte pieces, a run of such characters becomes one unknown piece. If it has them and does not normalise,
+    ``decode_ids`` gives every text back exactly, even one that holds the marker for a space. Of two spellings with
+    equal scores, that with the longer last piece wins.
+
+    Null and empty texts have no ids, and long ones are encoded whole. Each row is encoded by itself, repeats included,
+    so an empty table gives no rows.
     """
     model = per_worker(docs.sparkSession, UnigramModel, model_path)
 
@@ -76,7 +81,7 @@ class Vocabulary:
     """The pieces of a SentencePiece model file, each as the bytes that it spells, and their log scores."""
 
     def __init__(self, content: bytes) -> None:
-        model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self._model = model = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.unknown_id = model.unk_id()
         self.prefix = b" " if model.normalize("a").startswith(_MARKER) else b""
         self.scores = [model.get_score(number) for number in range(len(model))]
@@ -94,6 +99,15 @@ class Vocabulary:
                 spellings[number] = piece.replace(_MARKER, " ").encode()
                 self.piece_ids[spellings[number]] = number
         self._spellings = pa.array(spellings, pa.binary())
+        self._can_keep_markers = bool(self.byte_ids) and 2 * _MARKER in model.normalize("a  b")
+
+    def normalise(self, text: bytes) -> bytes:
+        """What is to be spelt: the text by the model's own rules and table of characters, with spaces for markers."""
+        plain = text.decode(errors="replace")
+        normal = self._model.normalize(plain).replace(_MARKER, " ").encode()
+        if self._can_keep_markers and _MARKER in plain and normal == self.prefix + plain.replace(_MARKER, " ").encode():
+            return self.prefix + plain.encode()
+        return normal
 
     def decode(self, lists: pa.ListArray) -> Iterator[pa.StringArray]:
         """The text of each list of ids, a portion at a time."""
@@ -123,9 +137,19 @@ class UnigramModel(Encoder):
             self._breaks[list(piece[:-1]), list(piece[1:])] = False
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        texts = texts.cast(pa.binary())
-        prefixes = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", self.vocabulary.prefix)
-        return super().encode(pc.binary_join_element_wise(prefixes, texts, b""))
+        texts = texts.cast(pa.binary()).fill_null(b"")
+        for rows in portions(as_bytes(texts)[1], _PORTION_BYTES):
+            normal = pa.array(map(self.vocabulary.normalise, texts[rows].to_pylist()), pa.binary())
+            yield from map(self._merge_unknown_runs, super().encode(normal))
+
+    def _merge_unknown_runs(self, lists: pa.ListArray) -> pa.ListArray:
+        """Runs may span words, so this is done once a text's ids are together."""
+        if self.vocabulary.byte_ids:
+            return lists
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        is_unknown = ids == self.vocabulary.unknown_id
+        stays = ~(is_unknown & np.roll(is_unknown, 1)) | (positions_within(np.diff(offsets)) == 0)
+        return pa.ListArray.from_arrays(offsets_of(stays)[offsets].astype(np.int32), ids[stays])
 
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
         """Between two bytes that no piece joins, every spelling has a boundary. Those beside words are used."""

@@ -6,12 +6,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from fairweather.llm.queries import piece_round_trip
 from fairweather.llm.trie import DoubleArrayTrie
 from fairweather.llm.unigram import UnigramModel, Vocabulary, decode_ids, encode_and_verify, encode_texts
-from tests.llm.corpus import documents, odd_documents, sample_rows, tokenizer_file, with_clashing_columns
+from tests.llm.corpus import documents, odd_documents, prose, sample_rows, tokenizer_file, with_clashing_columns
 from tests.support import assert_rows, data_dir, frame, physical_plan, rows_of
 
 PIECES = "piece_bpe_32k.model"
@@ -59,9 +59,10 @@ def test_the_best_spelling_is_not_the_greedy_one():
 @given(
     st.dictionaries(st.text("▁abé.\n", min_size=1, max_size=4), st.integers(-20, -1), min_size=1, max_size=30),
     st.lists(st.text(" abé.\n日", max_size=20)),
+    st.booleans(),
 )
-def test_ids_equal_those_of_the_sentencepiece_library_ties_included(scores, texts):
-    content = unigram_file({"▁": -3} | scores)
+def test_ids_equal_those_of_the_sentencepiece_library_ties_included(scores, texts, byte_fallback):
+    content = unigram_file({"▁": -3} | scores, byte_fallback)
     library = SentencePieceProcessor(model_proto=content)
     assert encoded(UnigramModel(content), texts) == list(map(library.encode, texts))
 
@@ -73,7 +74,47 @@ def test_a_large_vocabulary_on_the_sample_corpus_equals_the_library():
     assert encoded(UnigramModel(content), texts) == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
-@pytest.mark.parametrize("rows", [odd_documents(), []])
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nmt_nfkc_cf"])
+def test_a_model_that_normalises_gives_the_ids_and_texts_of_the_library(rules, byte_fallback):
+    spellings = list(Vocabulary(Path(tokenizer_file(PIECES)).read_bytes()).piece_ids.items())
+    scores = {piece.decode().replace(" ", "▁"): -rank.bit_length() for piece, rank in spellings if piece.isascii()}
+    defaults = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    normaliser = SentencePieceNormalizer(rule_name=rules, **defaults).serialized_model_proto()
+    content = unigram_file(scores, byte_fallback) + normaliser
+    model, library = UnigramModel(content), SentencePieceProcessor(model_proto=content)
+    texts = [text or "" for _, text in sample_rows("documents", "doc_id", "text", scale="sf0.001") + odd_documents()]
+    texts.append("  ﬁ ①\n\n日本 ")
+    ids = encoded(model, texts)
+    assert ids == library.encode(texts) and library.decode(ids[-1]).startswith("fi 1 ")
+    decoded = model.vocabulary.decode(pa.array(ids, pa.list_(pa.int32())))
+    assert pa.chunked_array(decoded).to_pylist() == library.decode(ids)
+
+
+def test_the_sample_corpus_gets_the_scores_of_a_plain_viterbi(spark):
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECES))
+    special = (library.is_unknown, library.is_control, library.is_byte)
+    normal = (n for n in range(len(library)) if not any(test(n) for test in special))
+    scores = {library.id_to_piece(n): library.get_score(n) for n in normal}
+    unknown, longest = min(scores.values()) - 10, max(map(len, scores))
+
+    def best_score(text: str) -> float:
+        best = [0.0]
+        for stop in range(1, len(text) + 1):
+            known = (best[n] + scores[text[n:stop]] for n in range(stop)[-longest:] if text[n:stop] in scores)
+            best.append(max([best[-1] + unknown, *known]))
+        return best[-1]
+
+    def score_of(number: int) -> float:
+        piece = library.id_to_piece(number)
+        return unknown * (piece[3] not in "89AB") if library.is_byte(number) else scores[piece]
+
+    found = [(n, sum(map(score_of, ids), 0.0)) for n, ids, *_ in rows_of(piece_round_trip(spark, data_dir("sf0.001")))]
+    texts = sample_rows("documents", "doc_id", "text", scale="sf0.001")
+    assert sorted(found) == sorted((n, best_score(library.normalize(text))) for n, text in texts)
+
+
+@pytest.mark.parametrize("rows", [[*odd_documents(), (1, prose(1, 1000) * 500)], []])
 def test_odd_rows_survive_the_round_trip(spark, rows):
     model = tokenizer_file(PIECES)
     both = decode_ids(encode_texts(with_clashing_columns(documents(spark, rows)), model), model)
