@@ -13,10 +13,13 @@ ever choose what is compared, so the result is exact.
 
 Answers come back in the order of the questions, which the block works out again. Thus no position is ever sent, and
 all that an executor holds can be computed anew.
+
+Every block has a message for every bucket, so messages shrink as the corpus grows. Once they would be too small to be
+rows of their own, they travel in parcels by way of relays (see ``routing``).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,6 +33,8 @@ from pyspark.sql.types import StructType
 
 from fairweather.functions.expressions import named, quoted
 from fairweather.llm.buffers import as_binary, as_bytes, offsets_of, portions
+from fairweather.llm.byte_planes import Packing
+from fairweather.llm.routing import Route, hops_for
 from fairweather.llm.rows import boxed, unboxed
 from fairweather.llm.suffix_blocks import MAX_WIDTH, MIN_WIDTH, Block, Suffixes
 from fairweather.llm.suffix_merge import common_prefixes, front_code, merge_runs, rest_offsets
@@ -38,8 +43,11 @@ from fairweather.operators.arrays import sorted_by
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _RUN_BYTES = 12 << 20
 
-# With more blocks than this, a task works through several in turn.
-_MAX_TASKS = 1 << 16
+# With smaller or more blocks than this, a task works through several in turn.
+_TASK_BYTES, _MAX_TASKS = 8 << 20, 1 << 16
+
+# A message is a row while it stands for so much text. Beyond that, no task makes more parcels than this at a time.
+_TEXT_PER_MESSAGE, _FAN_OUT = 1024, 1024
 
 
 def _message(*contents: str) -> pa.Schema:
@@ -65,45 +73,42 @@ def remove_repeats(
 
     Appends ``kept``, the remaining UTF-8 bytes, and ``spans``, the ``start`` and ``stop`` of each maximal removed run,
     replacing such columns. Repeats are judged on the input and never cross documents. Rows with equal ids do not cut
-    each other, and a row without an id neither cuts nor is cut. Null is the empty text.
+    each other, and a row without an id neither cuts nor is cut. Null is the empty text, and no rows give no rows.
 
     Args:
         whole_characters: Also remove the rest of a character that is cut, so that ``kept`` is valid text.
-        block_bytes: How much text a task holds at a time, on average. A document is never divided. Larger blocks
-            send fewer and longer messages, so give a very large corpus as much as the workers' memory allows.
+        block_bytes: How much text a task holds at a time, on average. A document is never divided.
         crowd: How many suffixes may begin alike before their windows are spread over the buckets.
     """
     if not MIN_WIDTH <= min_bytes <= MAX_WIDTH or not 0 < crowd < 0xFFFF:
         raise ValueError(f"min_bytes must be from {MIN_WIDTH} to {MAX_WIDTH}, and crowd from 1 to {0xFFFF - 1}")
     size = docs.select(*named(size="coalesce(sum(octet_length(text)), 0)")).first().size
-    blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(size / block_bytes), cores)
     places = [name.lower() for name in docs.columns]
     steps = _Steps(min_bytes, 2 * blocks, crowd, whole_characters, places.index("doc_id"), places.index("text"))
-
-    def by(df: DataFrame, number: str) -> GroupedData:
-        return df.repartitionById(min(blocks, _MAX_TASKS), F.col(number)).groupBy(F.col(number))
+    tasks = min(blocks, max(math.ceil(size / _TASK_BYTES), cores), _MAX_TASKS)
+    post = _Post(tasks, {"block": blocks, "bucket": steps.buckets}, steps.buckets * _TEXT_PER_MESSAGE > block_bytes)
 
     # Spark reuses this shuffle for all three readings. Identical rows are spread by where they were read.
     rows = boxed(docs, block=f"int(pmod(xxhash64(doc_id, text, spark_partition_id()), {blocks}))")
-    texts, answers = by(rows, "block"), from_arrow_schema(_ANSWERS)
+    texts = rows.repartitionById(tasks, F.col("block")).groupBy(F.col("block"))
     hashes = texts.applyInArrow(lambda block: steps.send_hashes(block), from_arrow_schema(_HASHES))
-    kinds = by(hashes, "bucket").applyInArrow(lambda bucket: steps.count_hashes(bucket), answers)
-    counted = texts.cogroup(by(kinds, "block"))
-    runs = counted.applyInArrow(lambda block, told: steps.send_runs(block, told), from_arrow_schema(_RUNS))
-    repeats = by(runs, "bucket").applyInArrow(lambda bucket: steps.find_repeats(bucket), answers)
-    both = kinds.withColumn("is_kind", F.lit(True)).union(repeats.withColumn("is_kind", F.lit(False)))
-    result = StructType([rows.schema["row"], *StructType.fromDDL(_RESULTS)])
-    judged, declared = texts.cogroup(by(both, "block")), to_arrow_schema(result)
-    cut = judged.applyInArrow(lambda block, told: steps.cut(block, told).cast(declared), result)
+    kinds = post.to_buckets(hashes, steps.count_hashes)
+    runs = post.to_blocks(texts, kinds, steps.send_runs, from_arrow_schema(_RUNS))
+    repeats = post.to_buckets(runs, steps.find_repeats)
+    both = kinds.withColumn("is_kind", F.lit(1)).union(repeats.withColumn("is_kind", F.lit(0)))
+    cut = post.to_blocks(texts, both, steps.cut, StructType([rows.schema["row"], *StructType.fromDDL(_RESULTS)]))
     return unboxed(cut, kept="kept", spans="spans")
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, min_bytes: int = 50, **options: int) -> DataFrame:
     """The same columns, with ``text`` cut by ``remove_repeats`` in whole characters, and any ``n_chars`` to match.
 
     A document that loses all its text is dropped. One that loses nothing, such as a null or empty one, is unchanged.
     """
-    cut = remove_repeats(docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others"), min_bytes, True)
+    carried = docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others")
+    cut = remove_repeats(carried, min_bytes, whole_characters=True, **options)
     columns = {name: f"others.{quoted(name)}" for name in docs.columns}
     for name in docs.columns:
         if name.lower() == "text":
@@ -114,6 +119,30 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return cut.where("size(spans) = 0 OR length(kept) > 0").select(*named(**columns))
 
 
+@dataclass(frozen=True)
+class _Post:
+    """Takes messages to the buckets or blocks that they name, and lets a step work on all those of each."""
+
+    tasks: int
+    targets: dict[str, int]
+    in_parcels: bool
+
+    def to_buckets(self, messages: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        buckets, read = self._deliver(messages, "bucket")
+        return buckets.applyInArrow(lambda told: step(read(told)), from_arrow_schema(_ANSWERS))
+
+    def to_blocks(self, texts: GroupedData, messages: DataFrame, step: Callable, result: StructType) -> DataFrame:
+        (blocks, read), declared = self._deliver(messages, "block"), to_arrow_schema(result)
+        return texts.cogroup(blocks).applyInArrow(lambda rows, told: step(rows, read(told)).cast(declared), result)
+
+    def _deliver(self, messages: DataFrame, address: str) -> tuple[GroupedData, Callable[[pa.Table], pa.Table]]:
+        if not self.in_parcels:
+            return messages.repartitionById(self.tasks, F.col(address)).groupBy(F.col(address)), lambda rows: rows
+        packing, targets = Packing(to_arrow_schema(messages.schema), ("block", "bucket")), self.targets[address]
+        route = Route(packing, address, targets, hops_for(targets, _FAN_OUT))
+        return route.deliver(route.pack_rows(messages), self.tasks).groupBy(F.col(address)), route.open
+
+
 class _Run(NamedTuple):
     """Some ``suffixes`` of a block, and the distinct ones among them in order of bucket and content."""
 
@@ -183,9 +212,9 @@ class _Steps:
 
     def cut(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         documents, block = self._open(rows)
-        covered = _in_order(answers.filter(~pc.field("is_kind"))).view(block.length_type).reshape(-1, 2)
+        covered = _in_order(answers.filter(pc.field("is_kind") == 0)).view(block.length_type).reshape(-1, 2)
         stretches = [np.empty((2, 0), np.int64)]
-        for run in self._sorted_runs(block, answers.filter(pc.field("is_kind"))):
+        for run in self._sorted_runs(block, answers.filter(pc.field("is_kind") == 1)):
             (before, after), covered = covered[run.distinct_of].T, covered[len(run.firsts) :]
             start, doc_ids = run.suffixes.start, block.doc_ids_at(run.suffixes.start)
             follows = doc_ids > doc_ids[run.firsts][run.distinct_of]

@@ -71,6 +71,21 @@ def test_a_line_in_every_document(spark):
     assert_like_brute_force(documents(spark, rows), rows, crowd=50)
 
 
+def test_hundreds_of_blocks_send_their_messages_by_way_of_relays(spark):
+    rows = [(n, f"{prose(n, 12)} {prose(n % 40, 20)} {prose(-n, 6)}") for n in range(1, 500)]
+    block_bytes = sum(len(text.encode()) for _, text in rows) // 600
+    plan = physical_plan(remove_repeats(documents(spark, rows), block_bytes=block_bytes))
+    assert "relay" in plan and "relay" not in physical_plan(remove_repeats(documents(spark, rows)))
+    assert_like_brute_force(documents(spark, rows), rows, block_bytes=block_bytes)
+
+
+def test_one_document_of_several_megabytes_fills_several_runs(spark):
+    text = random.Random(1).randbytes(2_000_000).hex()
+    cut = remove_repeats(documents(spark, [(1, text), (2, f"<{text[:3_000_000]}|{text[3_000_000:]}>")]))
+    expected = [(1, 4_000_000, [], []), (2, 3, [1, 3_000_002], [3_000_001, 4_000_002])]
+    assert_rows(cut.selectExpr("doc_id", "length(kept)", "spans.start", "spans.stop"), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_text_at_all(spark, rows):
     assert_like_brute_force(documents(spark, rows), rows)
