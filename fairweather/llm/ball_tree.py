@@ -6,19 +6,21 @@ Inner-Product Search Using Cone Trees".
 
 import heapq
 import math
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fairweather.functions.expressions import named
+from fairweather.llm.buffers import offsets_of
+from fairweather.llm.regions import ShardBalls, safe_radius, shard_by_region
 from fairweather.llm.vectors import as_padded_matrix, best_per_query, count_and_width, usable_vectors
-from fairweather.operators.arrays import as_numpy
+from fairweather.operators.arrays import append_computed, as_numpy, row_chunks
 from fairweather.operators.columns import derive_columns
-from fairweather.sources.scratch import LoopState, materialize
+from fairweather.sources.scratch import LoopState, materialize, materialized
 
 _MATCHES = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -38,16 +40,22 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, shard_num
     never finds its own id, and finds all others if there are fewer than k. Ties go to the smaller id. Shorter vectors
     count as padded with zeros, and scores beyond the range of bigint as its ends.
 
-    A task searches one shard of the vectors for one block of the queries, each of about ``shard_numbers`` components.
-    The shards are searched in growing waves. Each wave is told every query's k-th score so far, so it prunes from the
-    start and returns only what beats that.
+    An empty table on either side gives no rows, and other columns are ignored.
+
+    Vectors are sharded by region (see ``regions``), with about ``shard_numbers`` components to a shard. Each query goes
+    through the shards by falling upper bound, in growing waves. A wave knows its k-th score so far, sends it only where
+    that can still be reached, and returns only what beats it. A shard that no query needs is not shuffled, and one is
+    copied only if more queries come to it than it has vectors.
     """
     members, asked = materialize(usable_vectors(vectors)), materialize(usable_vectors(queries))
     (member_count, query_count), widths = zip(count_and_width(members), count_and_width(asked))
+    best = best_per_query(vectors.sparkSession.createDataFrame(_MATCHES.empty_table()), k)
+    if not member_count or not query_count:
+        return best
     width = max(widths)
-    shards, blocks = (max(1, math.ceil(rows * width / shard_numbers)) for rows in (member_count, query_count))
-    members = derive_columns(members, shard=f"int(pmod(xxhash64(vec_id), {shards}))")
-    asked = derive_columns(asked.toDF("query_id", "embedding"), block=f"int(pmod(xxhash64(query_id), {blocks}))")
+    block_rows = max(1, shard_numbers // width)
+    members, balls = shard_by_region(members, width, math.ceil(member_count / block_rows))
+    asked = asked.toDF("query_id", "embedding")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
@@ -59,19 +67,34 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, shard_num
         return best.found()
 
     state, searched = LoopState(), 0
-    best = best_per_query(vectors.sparkSession.createDataFrame(_MATCHES.empty_table()), k)
-    while searched < shards:
-        first, searched = searched, min(shards, max(1, searched * _WAVE_GROWTH))
+    while searched < len(balls.starts):
+        first, searched = searched, max(1, searched * _WAVE_GROWTH)
         floored = asked.join(best.where(f"rank = {k}"), "query_id", "left")
-        probes = floored.select("*", *named(shard=f"explode(sequence({first}, {searched - 1}))"))
-        wave = members.where(f"shard >= {first} AND shard < {searched}")
-        copies = wave.select("*", *named(block=f"explode(sequence(0, {blocks - 1}))"))
-        left, right = (side.groupBy(F.col("shard"), F.col("block")) for side in (probes, copies))
-        found = left.cogroup(right).applyInArrow(search, from_arrow_schema(_MATCHES))
-        best = state.store(best_per_query(found.unionByName(best.drop("rank")), k))
+        routes = append_computed(floored, partial(_worth_visiting, balls, slice(first, searched)), "shards array<int>")
+        with materialized(vectors.sparkSession, routes) as routed:
+            probes = derive_columns(routed, shard="explode(shards)").drop("shards")
+            visited = materialize(probes.groupBy("shard").agg(*named(blocks=f"int(ceil(count(*) / {block_rows}))")))
+            dealt = derive_columns(probes.join(visited, "shard"), block="int(pmod(xxhash64(query_id), blocks))")
+            copies = derive_columns(members.join(visited, "shard"), block="explode(sequence(0, blocks - 1))")
+            left, right = (side.toDF(*side.columns).groupBy("shard", "block") for side in (dealt, copies))
+            found = left.cogroup(right).applyInArrow(search, from_arrow_schema(_MATCHES))
+            best = state.store(best_per_query(found.unionByName(best.drop("rank")), k))
     return best
 
 
+def _worth_visiting(balls: ShardBalls, ranks: slice, queries: pa.RecordBatch) -> list[pa.ListArray]:
+    """For each query, those of its shards with the given ranks by upper bound that may reach its k-th score."""
+    points = as_padded_matrix(queries, balls.centres.shape[1])
+    floors, shards, counts = queries["score"].fill_null(_LOWEST).to_numpy(), [], []
+    for rows in row_chunks(len(points), len(balls.cells)):
+        bounds = np.maximum(balls.bounds(points[rows]), _LOWEST)
+        ranked = np.argsort(-bounds, axis=1, kind="stable")[:, ranks]
+        promising = np.take_along_axis(bounds, ranked, axis=1) >= floors[rows, None]
+        shards.append(ranked[promising].astype(np.int32))
+        counts.append(promising.sum(axis=1))
+    return [pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)).astype(np.int32), np.concatenate(shards))]
+
+
 class Ball:
     """A node of a ball tree. It is halved across the line between two far points when it is first looked into."""
 
@@ -80,8 +103,7 @@ class Ball:
         self.centre = points.mean(axis=0)
         self._offsets = points - self.centre
         self._distances = np.linalg.norm(self._offsets, axis=1)
-        # A little wider, so that rounding never prunes a tie.
-        self.radius = self._distances.max() * (1 + 1e-9) + np.linalg.norm(self.centre) * 1e-9
+        self.radius = safe_radius(self._distances.max(), self.centre)
 
     def halves(self) -> list["Ball"]:
         one = self._offsets[self._distances.argmax()]

@@ -1,10 +1,11 @@
 import math
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairweather.llm import curve_search
+from fairweather.llm import ball_tree, curve_search
 from fairweather.llm.ball_tree import Ball, BestSoFar, branch_and_bound, quantise, top_inner_products
 from fairweather.llm.curve_search import nearest_by_cosine
 from fairweather.llm.hilbert import Curves, hilbert_keys
@@ -71,6 +72,25 @@ def test_bounds_prune_clusters_and_a_shared_score_prunes_more():
     assert compared(10**9) == 0 < compared(2 * 10**7) < compared(-(2**63)) < 40 * len(points) / 2
 
 
+def test_queries_skip_most_shards_of_clustered_vectors_and_stay_exact(spark, monkeypatch):
+    random, visits, store = np.random.default_rng(5), [], ball_tree.materialized
+    points = (random.normal(0, 1000, (1, 40, 16)) + random.normal(0, 20, (100, 40, 16))).reshape(-1, 16).astype(int)
+
+    @contextmanager
+    def watched(*arguments):
+        with store(*arguments) as routed:
+            visits.append(routed.selectExpr("sum(size(shards))").first()[0])
+            yield routed
+
+    monkeypatch.setattr(ball_tree, "materialized", watched)
+    rows = list(enumerate(points.tolist()))
+    vectors = embeddings(spark, rows, "bigint")
+    # That makes 40 shards, and queries enough for four blocks.
+    found = top_inner_products(vectors.where("vec_id % 11 = 0"), vectors, k=5, shard_numbers=1600)
+    assert_rows(found, brute_force(rows, 11, 5, inner_product))
+    assert sum(visits) < 0.15 * 40 * len(rows[::11])
+
+
 def test_exact_search_of_the_sample(spark):
     assert_matches_sql(exact_top_scores(spark, data_dir("sf0.1")), data_dir("sf0.1"), TOP_INNER_PRODUCTS)
 
