@@ -45,7 +45,7 @@ def nearest_by_cosine(
 
     Both tables have ``vec_id`` and ``embedding``, and count as their ``usable_vectors`` that are not zero. A query
     never finds its own id, and finds all others if there are fewer than k. Ties go to the smaller id. Shorter vectors
-    count as padded with zeros.
+    count as padded with zeros. Other columns are ignored, and an empty table on either side gives no rows.
 
     Every vector is ranked along each curve. A query's candidates are the strips within ``window`` places of where one
     of its probes would stand. They are scored on the original vectors, in double precision, and merged over the curves.

@@ -41,7 +41,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int) ->
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece, the end id. Every row is cut, whether its
-    id is null or repeated.
+    id is null or repeated. Other columns are ignored, and an empty table gives no pieces.
     """
     encoder = per_worker(docs.sparkSession, library_encoder(tokenizer), tokenizer)
 
@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, group_pieces: int = 8192)
 
     The pieces are ranked by length and dealt like cards into groups of at most ``group_pieces``, so each group has the
     mix of lengths of the whole corpus. The groups are packed in parallel, from their lengths alone. The same rows give
-    the same sequences however they are partitioned.
+    the same sequences however they are partitioned, and no rows give none.
     """
     numbered = materialize(boxed(pieces, row_id="monotonically_increasing_id()"))
     lengths = numbered.select("row_id", "row.length", "row.doc_id", "row.piece")

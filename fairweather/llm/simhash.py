@@ -63,7 +63,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group is all that links
     lead to. Texts without words share the fingerprint 0 and link like any other. A repeated id links nothing by
-    itself. A group in which every id is null has a null ``component_id``.
+    itself. A group in which every id is null has a null ``component_id``. Texts of any length count whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", *named(component_id="first_key.doc_id")

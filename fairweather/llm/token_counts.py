@@ -24,7 +24,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str, normalised: st
     """One row per input row, with ``doc_id``, ``n_bytes`` and ``n_tokens`` of its normalised text.
 
     Counts are looked up by the SHA-256 of that text and the tokenizer's version. Each distinct text that the cache
-    lacks is encoded once, and its count appended. Null is the empty text. Ids may be null or repeated.
+    lacks is encoded once, and its count appended. Null is the empty text. Ids may be null or repeated. Long texts are
+    counted whole, other columns are ignored, and an empty table gives no rows.
 
     Args:
         tokenizer: A ``.json`` file of ``tokenizers`` or a ``.model`` of ``sentencepiece``. No tokens are added.

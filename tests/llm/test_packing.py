@@ -51,6 +51,27 @@ def test_every_capacity_holds():
         assert sum(held) <= 100 and len(held) <= 4 and (sum(n * n for n in held) <= 4000 or len(held) == 1)
 
 
+def test_placement_equals_a_plain_best_fit_with_all_three_limits_binding(spark):
+    capacity, limits = Capacity(100, documents=4, attention=0.4, weights=(1, 0.37, 0.61)), (100, 4, 4000)
+    lengths = random.Random(2).choices([*range(1, 64), *range(1, 12), 1, 1], k=400)
+    sequences, expected, binding = [], [], set()
+    for doc_id, length in sorted(enumerate(lengths), key=lambda piece: -piece[1]):
+        options = []
+        for number, held in enumerate(sequences):
+            used = sum(held) + length, len(held) + 1, sum(n * n for n in held) + length**2
+            left = [1 - amount / limit for amount, limit in zip(used, limits)]
+            binding.add(tuple(share < 0 for share in left))
+            if min(left) >= 0:
+                options.append((sum(weight * share**2 for weight, share in zip(capacity.weights, left)), number))
+        _, number = min(options, default=(0, len(sequences)))
+        sequences += [[]] * (not options)
+        expected.append((doc_id, 0, length, number, sum(sequences[number])))
+        sequences[number].append(length)
+    assert binding >= {(True, False, False), (False, True, False), (False, False, True)}
+    pieces = frame(spark, "doc_id bigint, piece int, length bigint", [row[:3] for row in expected])
+    assert_rows(pack_pieces(pieces.repartition(3), capacity), expected)
+
+
 def test_a_piece_that_is_too_long_is_refused():
     with pytest.raises(ValueError, match="cannot fit"):
         best_fit(np.array([11]), Capacity(tokens=10))

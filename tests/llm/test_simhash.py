@@ -67,6 +67,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept, [(*row, *["extra"] * len(CLASHING)) for row in expected])
 
 
+def test_a_text_of_several_megabytes_counts_to_its_end(spark):
+    rows = [(1, prose(1, 1000) * 200 + prose(2, 1000) * 300), (2, prose(1, 1000))]
+    assert_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows))
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

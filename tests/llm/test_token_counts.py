@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fairweather.llm import encoders
+from fairweather.llm.__main__ import main
 from fairweather.llm.queries import document_token_counts
 from fairweather.llm.token_counts import count_tokens, tokenizer_version
 from tests.llm.corpus import documents, odd_documents, prose, sample_rows, tokenizer_file, with_clashing_columns
@@ -77,6 +78,16 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert count(["known"], WORDS) == ([1], 5)
 
 
+def test_the_command_line_keeps_its_cache_and_counts_a_text_of_several_megabytes(spark, tmp_path):
+    rows = [(1, prose(1, 1000) * 400), (2, "short")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(n, len(library("byte_bpe_50k.json")(text))) for n, text in rows]
+    for run in ("first", "second"):
+        main(["document_token_counts", str(tmp_path), f"{tmp_path}/{run}", "--cache-dir", f"{tmp_path}/cache"])
+        assert_rows(spark.read.parquet(f"{tmp_path}/{run}").select("doc_id", "n_tokens"), expected)
+        assert spark.read.parquet(f"{tmp_path}/cache").count() == 2
+
+
 def test_empty_table(spark, tmp_path):
     assert count_tokens(documents(spark, []), tokenizer_file(BYTES), str(tmp_path)).count() == 0
 
