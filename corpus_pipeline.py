@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in four stages: ``python corpus_pipeline.py DATA OUT``.
 
-Each stage takes what the one before kept. All but the last return the columns that they were given.
+Each stage takes what the one before kept. All but the last return the columns that they were given, whatever their
+names. Every stage takes whole texts of any length, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -17,22 +18,34 @@ from fairweather.sources.scratch import LoopState
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labelled documents rejects. Null and empty texts stay."""
+    """Drop what the model of the folder's labelled documents rejects.
+
+    Null and empty texts stay, and repeated rows share their fate. No column is added or changed; no rows give no rows.
+    """
     return queries.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the smallest id. Texts without words are one group."""
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Texts without words are one group, and so are repeated rows. No column is added or changed; no rows give no rows.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that a document with a smaller id has too, and drop documents that lose everything."""
+    """Cut out the passages that a document with a smaller id has too, and drop documents that lose everything.
+
+    Null and empty texts stay, as do rows with equal ids. Only ``text`` and ``n_chars`` change; no rows give no rows.
+    """
     return without_repeats(docs, queries.MIN_REPEAT_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, in pieces with their sequence and offset. A null or empty text is its end id."""
+    """The token ids of every row, in pieces with their sequence and offset.
+
+    A null or empty text is its end id, and repeated rows are all packed. Other columns are dropped; no rows give none.
+    """
     return pack_pieces(queries.training_pieces(docs), queries.SEQUENCE)
 
 
