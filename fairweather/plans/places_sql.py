@@ -28,7 +28,7 @@ def _angle(n: int) -> str:
 
 
 def with_degrees(places: str, west: str = "'O'") -> str:
-    """The rows of a statement with ``lat`` and ``lon`` for ``dms``. ``west`` lists the letters of a negative ``lon``."""
+    """A statement's rows with ``lat`` and ``lon`` for ``dms``. ``west`` lists the letters of a negative ``lon``."""
     return f"""
     SELECT * EXCLUDE (dms, p),
            round({_angle(1)} * IF(p.letter1 = 'N', 1, -1), 5) AS lat,

@@ -249,7 +249,8 @@ def test_coordinate_files_are_converted_one_for_one_and_replaced(spark, tmp_path
     # Made-up remarks, one of them with a line that looks like a record.
     remarks = [" padded ", 'say "hi", twice', "a\n1;2;3;4;5\nb", "back\\", "x\r\ny", ""]
     large = [[f"{n:05d}", "é", "01", position, remarks[n % 6]] for n in range(300)]
-    contents = {"large one.csv": [header, *large, header], "note.csv": [["a\nnote"] * 5, large[0]], "lone.csv": large[:1]}
+    note = ["a\nnote"] * 5
+    contents = {"large one.csv": [header, *large, header], "note.csv": [note, large[0]], "lone.csv": large[:1]}
     folder.mkdir()
     for name, rows in contents.items():
         with (folder / name).open("w", newline="", encoding="utf-8") as file:
