@@ -5,7 +5,8 @@ made by hashing every run of ``fan_out`` consecutive nodes, as hexadecimal text;
 single node. That goes on while a tree has several nodes.
 
 Nodes are stored as rows that link to a parent, and a recursive query climbs those links for all documents at once.
-Every step of it shuffles the proofs so far, so a link spans ``stride`` levels and holds the siblings of each.
+Each step folds a document's hash further and appends a row with the siblings that it has passed, so no proof is
+shuffled again and again as it grows. Steps still cost a job each, so a link spans ``stride`` levels.
 """
 
 from collections.abc import Sequence
@@ -87,15 +88,18 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     any_leaf = leaves.groupBy("doc_id").agg(*named(any_leaf="min(first_leaf)"))
     hashed = docs.select("doc_id", *named(digest=_leaf(manifest.fields)))
     found = join_summary(join_summary(hashed, own, ["doc_id", "digest"], "left"), any_leaf, ["doc_id"], "left")
-    shown = found.select("doc_id", *named(shown="digest", first_leaf="coalesce(own, any_leaf)"))
+    shown = named(climber="monotonically_increasing_id()", shown="digest", first_leaf="coalesce(own, any_leaf)")
 
     copies = f"explode(sequence(first_leaf DIV {_LEAVES_PER_COPY}, last_leaf DIV {_LEAVES_PER_COPY}))"
-    climbed = docs.sparkSession.sql(
+    steps = docs.sparkSession.sql(
         _CLIMB,
-        starts=shown.join(leaves.drop("doc_id"), "first_leaf", "left"),
-        above=derive_columns(manifest.nodes.where("tier > 0"), copy=copies),
+        starts=materialize(found.select("doc_id", *shown)).join(leaves.drop("doc_id"), "first_leaf", "left"),
+        above=materialize(derive_columns(manifest.nodes.where("tier > 0"), copy=copies)),
         height=manifest.height,
     )
+    met_once = {name: f"any_value({name}, true)" for name in ("doc_id", "leaf", "subroot")}
+    siblings = _end_to_end("sort_array(collect_list(struct(next_tier, siblings))).siblings")
+    climbed = steps.groupBy("climber").agg(*named(**met_once, siblings=siblings, folded="max_by(folded, next_tier)"))
     texts = {name: _as_text(name) for name in ("leaf", "subroot")} | {"root": f"string({literal(manifest.root)})"}
     proof = f"regexp_extract_all({_as_text('siblings')}, '.{{64}}', 0)"
     results = climbed.select("doc_id", *named(**texts, proof=proof, folded_root=_as_text("folded")))
@@ -122,24 +126,23 @@ def _end_to_end(digests: str) -> str:
     return f"aggregate({digests}, X'', (joined, digest) -> concat(joined, digest))"
 
 
-def _along_path(siblings: str, folded: str) -> str:
-    """The siblings so far with those of a node's ``path`` appended, and a hash folded with them."""
-    return f"""aggregate(path, {siblings}, (so_far, level) -> concat(so_far, level.left, level.right)),
+def _step(folded: str) -> str:
+    """What a node gives: its link, its digest if it is a subroot, its siblings, and a hash folded with those."""
+    return f"""parent_tier, parent_leaf, IF(is_subroot, digest, NULL),
+               aggregate(path, X'', (siblings, level) -> concat(siblings, level.left, level.right)),
                aggregate(path, {folded}, (own, level) -> {_hash("concat(level.left, own, level.right)")})"""
 
 
 # LIMIT ALL lifts Spark's limit on the rows of a recursion. The height of the tree ends it.
 _CLIMB = f"""
-    WITH RECURSIVE climb (doc_id, leaf, copy, next_tier, next_leaf, subroot, siblings, folded) AS (
-        SELECT doc_id, digest, first_leaf DIV {_LEAVES_PER_COPY}, parent_tier, parent_leaf,
-               IF(is_subroot, digest, NULL), {_along_path("X''", "shown")}
+    WITH RECURSIVE climb (climber, copy, doc_id, leaf, next_tier, next_leaf, subroot, siblings, folded) AS (
+        SELECT climber, first_leaf DIV {_LEAVES_PER_COPY}, doc_id, digest, {_step("shown")}
         FROM {{starts}}
         UNION ALL
-        SELECT climb.doc_id, leaf, climb.copy, parent_tier, parent_leaf,
-               IF(is_subroot, digest, subroot), {_along_path("siblings", "folded")}
+        SELECT climber, climb.copy, NULL, NULL, {_step("folded")}
         FROM climb JOIN {{above}} node ON tier = next_tier AND first_leaf = next_leaf AND node.copy = climb.copy
         WHERE next_tier < {{height}})
-    SELECT * FROM climb WHERE coalesce(next_tier = {{height}}, true) LIMIT ALL"""
+    SELECT * FROM climb LIMIT ALL"""
 
 
 class _TreeBuilder:
