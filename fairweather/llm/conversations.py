@@ -38,8 +38,8 @@ class Repairs(NamedTuple):
     """A ``report`` with one row per conversation, and the ``turns`` that they have after their repair.
 
     The report has ``conv_id``, the turn numbers missing between the first and the last (``gaps``), the count of each
-    of the ``FAULTS`` and of ``illegal`` neighbours, and the ``cost`` and ``audit`` of the edits. A turn has ``conv_id``,
-    a new ``turn`` from 0, ``role``, ``text`` and the ``edit`` that gave it.
+    of the ``FAULTS`` and of ``illegal`` neighbours, and the ``cost`` and ``audit`` of the edits. A turn has
+    ``conv_id``, a new ``turn`` from 0, ``role``, ``text`` and the ``edit`` that gave it.
     """
 
     report: DataFrame
@@ -129,11 +129,11 @@ def _with_faults(rows: DataFrame) -> DataFrame:
     fault = """CASE WHEN ending = '' THEN 'blank'
                     WHEN seen OR place > min(place) OVER (PARTITION BY passage, role, text) THEN 'duplicate'
                     WHEN ending NOT IN ('.', '!', '?') THEN 'truncated' END"""
-    return derive_columns(numbered, fault=fault).drop("ending", "seen")
+    return derive_columns(numbered, fault=fault).drop("ending")
 
 
 def _choose_edits(judged: DataFrame, costs: Costs) -> DataFrame:
-    """Per conversation its counts, the ``numbers`` of its passages and the ``steps`` that repair them."""
+    """Per conversation its counts, its ``passages`` and the ``steps`` that repair them."""
 
     @F.arrow_udf(from_arrow_type(_STEPS))
     def options(codes: pa.Array, opens: pa.Array) -> pa.Array:
@@ -151,16 +151,16 @@ def _choose_edits(judged: DataFrame, costs: Costs) -> DataFrame:
     counts = {fault: f"count_if(fault = '{fault}')" for fault in FAULTS}
     codes = "sort_array(collect_list(struct(place, code))).code"
     passages = coded.groupBy("passage").agg(*named(**counts, codes=codes))
-    priced = passages.select("passage.*", *FAULTS, "codes").withColumn("options", options("codes", F.expr("number = 0")))
+    priced = passages.withColumn("options", options("codes", F.expr("passage.number = 0")))
 
     sums = {fault: f"sum({fault})" for fault in FAULTS}
-    parts = "sort_array(collect_list(struct(number, codes, options)))"
-    whole = priced.groupBy("conv_id").agg(*named(**sums, parts=parts))
+    parts = "sort_array(collect_list(struct(passage, codes, options)))"
+    whole = priced.groupBy("passage.conv_id").agg(*named(**sums, parts=parts))
     lined_up = derive_columns(whole, roles=f"transform(flatten(parts.codes), code -> code % {audits.TRUNCATED})")
     legal = ", ".join(f"array{pair}" for pair in audits.LEGAL_PAIRS)
     illegal = f"bigint(size(filter(roles, (role, n) -> n > 0 AND array(roles[n - 1], role) NOT IN ({legal}))))"
     steps = choose(F.expr("parts.options")).alias("steps")
-    return lined_up.select("conv_id", *FAULTS, *named(illegal=illegal, numbers="parts.number"), steps)
+    return lined_up.select("conv_id", *FAULTS, *named(illegal=illegal, passages="parts.passage"), steps)
 
 
 def _apply_edits(judged: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -168,17 +168,19 @@ def _apply_edits(judged: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Every edit but a deletion gives a turn. The assistant has the last, so a turn's number tells whose it must be.
     """
-    steps = chosen.selectExpr("conv_id", "inline(arrays_zip(numbers, steps)) AS (number, step)")
+    steps = chosen.selectExpr("conv_id", "inline(arrays_zip(passages, steps)) AS (passage, step)")
     made = "length(replace(step.audit, 'D'))"
     plans = steps.select(
+        "passage",
         *named(
-            passage="struct(conv_id, number)",
             edits="regexp_extract_all(step.audit, 'I*[DKR](?:I+$)?', 0)",
-            earlier=f"sum({made}) OVER (PARTITION BY conv_id ORDER BY number) - {made}",
+            earlier=f"sum({made}) OVER (PARTITION BY conv_id ORDER BY passage.number) - {made}",
             total=f"sum({made}) OVER (PARTITION BY conv_id)",
-        )
+        ),
     )
-    edited = derive_columns(judged.join(plans, "passage"), edits="replace(edits[place - 1], 'D')").where("edits <> ''")
+    # A turn seen before is always deleted. By asking for that, this reading can share the shuffle of the other.
+    planned = derive_columns(judged.join(plans, "passage"), text="IF(seen, NULL, text)")
+    edited = derive_columns(planned, edits="replace(edits[place - 1], 'D')").where("edits <> ''")
     first = "earlier + sum(length(edits)) OVER (PARTITION BY passage ORDER BY place) - length(edits)"
     each = derive_columns(edited, first=first).selectExpr("*", "posexplode(split(edits, '')) AS (offset, edit)")
     role = "CASE WHEN edit = 'K' THEN role WHEN (total - first - offset) % 2 = 0 THEN 'user' ELSE 'assistant' END"
