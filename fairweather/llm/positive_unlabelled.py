@@ -10,12 +10,15 @@ import numpy as np
 # An example without any feature is negative, whatever the prior.
 _MAX_BIAS = -1.0
 
+_RISK_OF_ERROR = 0.1
+
 
 class Examples(NamedTuple):
-    """Example ``rows[i]`` has feature ``columns[i]``. An example may be both positive and among the unlabelled."""
+    """Example ``rows[i]`` has ``amounts[i]`` of feature ``columns[i]``. It may be both positive and unlabelled."""
 
     rows: np.ndarray
     columns: np.ndarray
+    amounts: np.ndarray
     is_positive: np.ndarray
     is_unlabelled: np.ndarray
 
@@ -24,6 +27,33 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
+def estimate_prior(examples: Examples, features: int) -> float:
+    """The share of positives among the unlabelled, from these two kinds of example alone; 0 without any feature.
+
+    The share of the unlabelled that have any of some features, over that of the positives, is at least the prior, and
+    equals it if only positives have them. Features are added from the purest on, up to where the upper confidence
+    bound of that ratio is least. See Garg et al., "Mixture Proportion Estimation and PU Learning: A Modern Approach".
+    """
+    if not features:
+        return 0.0
+    kinds = examples.is_positive, examples.is_unlabelled
+    in_positives, in_unlabelled = (np.bincount(examples.columns, kind[examples.rows], features) for kind in kinds)
+    ranks = np.argsort(np.argsort((in_unlabelled + 1) / (in_positives + 1), kind="stable"))
+    purest = np.full(len(examples.is_positive), features)
+    np.minimum.at(purest, examples.rows, ranks[examples.columns])
+    reached = (np.bincount(purest[kind], minlength=features + 1).cumsum() for kind in kinds)
+    positive, unlabelled = (counts[:-1] / counts[-1] for counts in reached)
+    margin = sum(np.sqrt(np.log(4 / _RISK_OF_ERROR) / (2 * kind.sum())) for kind in kinds)
+    best = np.argmax(positive / (unlabelled + margin))
+    return float(unlabelled[best] / positive[best])
+
+
+def risk(margins: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The non-negative risk under the sigmoid loss, with weights as for ``risk_gradient``."""
+    scores = sigmoid(margins)
+    return positive @ (1 - scores) + max(0.0, (unlabelled - positive) @ scores)
+
+
 def risk_gradient(margins: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     """The gradient of the non-negative risk under the sigmoid loss, by example.
 
@@ -41,20 +71,25 @@ def fit_weights(
 ) -> tuple[np.ndarray, float]:
     """A weight of zero or more for each feature, and a negative bias, by projected gradient descent.
 
+    Features that always come together all step at once and may overshoot, so the best point on the way is returned.
+
     Args:
         prior: The share of positives among the unlabelled examples.
         sparsity: What a unit of weight costs, in positive examples missed. It keeps features that explain many.
     """
     positive = prior * examples.is_positive / examples.is_positive.sum()
     unlabelled = examples.is_unlabelled / examples.is_unlabelled.sum()
-    values = np.append(np.zeros(features), np.log(prior / (1 - prior)))
+    values = np.append(np.zeros(features), min(np.log(prior / (1 - prior)), _MAX_BIAS))
     mean, square = np.zeros((2, features + 1))
+    best, least_cost = values, np.inf
     for step in range(1, steps + 1):
-        margins = values[-1] + np.bincount(examples.rows, values[examples.columns], len(positive))
+        margins = values[-1] + np.bincount(examples.rows, values[examples.columns] * examples.amounts, len(positive))
+        if (cost := risk(margins, positive, unlabelled) + sparsity * positive.max() * values[:-1].sum()) < least_cost:
+            best, least_cost = values.copy(), cost
         slopes = risk_gradient(margins, positive, unlabelled)
-        by_feature = np.bincount(examples.columns, slopes[examples.rows], features) + sparsity * positive.max()
-        gradient = np.append(by_feature, slopes.sum())
+        by_feature = np.bincount(examples.columns, slopes[examples.rows] * examples.amounts, features)
+        gradient = np.append(by_feature + sparsity * positive.max(), slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
         values[:-1], values[-1] = np.maximum(values[:-1], 0), min(values[-1], _MAX_BIAS)
-    return values[:-1], float(values[-1])
+    return best[:-1], float(best[-1])

@@ -1,14 +1,17 @@
 """Scoring texts for toxicity with a model learnt from confirmed toxic examples and unlabelled text.
 
-A word's terms are itself and its stems, which carry what is learnt over to its other forms. Each distinct word of a
-text counts once and no weight is negative, so no amount of harmless text hides an insult.
+A word's terms are itself and its stems, which carry what is learnt over to its other forms. A term that n distinct
+words of a text have is there in the *amount* log2(1 + n), alike in choosing terms, in fitting and in scoring. No weight
+is negative, so no length of harmless text hides an insult.
 """
 
+import math
 import re
 import warnings
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import named
 from fairweather.llm.buffers import slices_between_words
-from fairweather.llm.positive_unlabelled import Examples, fit_weights, sigmoid
+from fairweather.llm.positive_unlabelled import Examples, estimate_prior, fit_weights, sigmoid
 from fairweather.llm.rows import bounded_sample
 from fairweather.operators.arrays import as_numpy, in_tables
 from fairweather.operators.columns import derive_columns
@@ -27,9 +30,6 @@ from fairweather.sources.scratch import materialized
 _WORD = re.compile(r"\w+")
 _SHORTEST_STEM, _LONGEST_STEM = 4, 8
 
-# A stem counts for so many word forms at most, or a weak one would add up in any long text.
-_MAX_FORMS = 3
-
 # A term is a candidate if the likelihood-ratio statistic of its excess among the toxic examples reaches this, which
 # chance does about once in 20,000.
 _MIN_EVIDENCE = 15.0
@@ -49,17 +49,21 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:length] + "-" for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1))]
 
 
+def amounts_of(terms: Iterable[Iterable[str]]) -> dict[str, float]:
+    """From the terms of each distinct word of a text."""
+    return {term: math.log2(1 + words) for term, words in Counter(chain.from_iterable(terms)).items()}
+
+
 def find_terms(texts: pa.Array, terms: Iterable[str]) -> pa.ListArray:
-    """For each text, the ascending numbers of the given terms, a stem's once for each word form that counts."""
+    """For each text, the ascending ``number`` of each of the given terms that it has, with its ``amount``."""
     numbers = {term: number for number, term in enumerate(terms)}
     beginnings = {term[:_SHORTEST_STEM] for term in numbers}
 
-    def find(text: pa.Scalar) -> list[int]:
-        words = [word for word in words_of(text.as_py()) if word[:_SHORTEST_STEM] in beginnings]
-        forms = Counter(numbers[term] for word in words for term in terms_of(word) if term in numbers)
-        return [number for number in sorted(forms) for _ in range(min(forms[number], _MAX_FORMS))]
+    def find(text: pa.Scalar) -> list[tuple[int, float]]:
+        amounts = amounts_of(terms_of(word) for word in words_of(text.as_py()) if word[:_SHORTEST_STEM] in beginnings)
+        return sorted((numbers[term], amount) for term, amount in amounts.items() if term in numbers)
 
-    return pa.array(map(find, texts), pa.list_(pa.int32()))
+    return pa.array(map(find, texts), pa.list_(pa.struct({"number": pa.int32(), "amount": pa.float64()})))
 
 
 @dataclass(frozen=True)
@@ -74,14 +78,17 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            rows, numbers = _rows_and_values(find_terms(texts, self.weights))
+            rows, numbers, amounts = _as_entries(find_terms(texts, self.weights))
             weights = np.fromiter(self.weights.values(), np.float64)
-            return pa.array(sigmoid(self.bias + np.bincount(rows, weights[numbers], len(texts))))
+            return pa.array(sigmoid(self.bias + np.bincount(rows, weights[numbers] * amounts, len(texts))))
 
         return toxicity(text.cast("binary"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, whole and repeats included, whose ``text`` scores below the threshold."""
+        """The rows, whole and repeats included, whose ``text`` scores below the threshold.
+
+        Texts of any length are scored whole. No column is added, so none clashes, and an empty table stays empty.
+        """
         return docs.where(self.score(docs["text"]) < threshold)
 
 
@@ -91,19 +98,18 @@ def train_toxicity(
     prior: float | None = None,
     max_toxic: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_terms: int = 4_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` confirms as toxic, against documents drawn regardless of label.
 
-    Each distinct text counts once, and is confirmed if any label of any copy says so. If none is, this warns and
-    returns a model that accepts everything.
+    Each distinct text counts once, and is confirmed if any label of any copy says so. If none is, as in an empty
+    table, this warns and returns a model that accepts everything. Every term that passes a test of evidence is fitted.
+    Columns other than those named here are ignored.
 
     Args:
         labels: Rows of ``doc_id`` and ``toxic``, 1 or 0. Nulls in either say nothing.
-        prior: The share of toxic texts in the corpus; by default that among the labelled ones. That is the only use
-            of the zeros, so give it if only toxic texts are reported, or if the labelled ones are no random draw.
-        max_toxic, max_unlabelled: The most texts of either kind to fit on.
-        max_terms: The most terms to fit. Only their numbers in each sampled text are collected.
+        prior: The share of toxic texts in the corpus. By default it is that among the labelled ones, which is the only
+            use of the zeros, so give it if those are no random draw. Without any zero, it is estimated from the terms.
+        max_toxic, max_unlabelled: The most texts of either kind to fit on. Only their telling terms are collected.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", *named(digest="xxhash64(coalesce(text, ''))", text="binary(text)"))
@@ -111,57 +117,56 @@ def train_toxicity(
         labelled = digests.join(labels.selectExpr("doc_id", "int(toxic = 1) AS toxic").dropna(), "doc_id")
         by_text = labelled.groupBy("digest").agg(*named(toxic="max(toxic)"))
         share = by_text.selectExpr("avg(toxic)").first()[0]
-        prior = float(np.clip((prior or share) if share else 0, _LEAST_PRIOR, 1 - _LEAST_PRIOR))
         if not share:
             warnings.warn("No document is confirmed as toxic, so the model accepts every text", stacklevel=2)
-            return ToxicityModel({}, float(np.log(prior)))
+            return ToxicityModel({}, math.log(_LEAST_PRIOR))
         toxic = bounded_sample(by_text.where("toxic = 1").select("digest"), "digest", max_toxic)
         unlabelled = bounded_sample(digests.select("digest").distinct(), "digest", max_unlabelled)
         toxic, unlabelled = derive_columns(toxic, toxic="true"), derive_columns(unlabelled, unlabelled="true")
         roles = toxic.join(unlabelled, "digest", "full").fillna(False)
         chosen = texts.drop("doc_id").join(F.broadcast(roles), "digest").dropDuplicates(["digest"])
         with materialized(spark, chosen) as sample:
-            return _fit(sample, _telling_terms(sample, max_terms), prior)
+            return _fit(sample, _telling_terms(sample), prior or (share if share < 1 else None))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
+def _telling_terms(sample: DataFrame) -> list[str]:
     """The terms that are most surely over twice as frequent in the confirmed texts as in the others."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_tables(batches, 1024):
             for is_toxic in (True, False):
-                words, counts = Counter(), Counter()
-                for text in rows.filter(pc.field("toxic") == is_toxic)["text"]:
-                    words.update(words_of(text.as_py()))
-                for word, count in words.items():
-                    for term in terms_of(word):
-                        counts[term] += count
-                tally = np.fromiter(counts.values(), np.int64)
+                counts = defaultdict(float)
+                for text in rows.filter(as_numpy(rows, "toxic") == is_toxic)["text"]:
+                    for term, amount in amounts_of(map(terms_of, words_of(text.as_py()))).items():
+                        counts[term] += amount
+                tally = np.fromiter(counts.values(), np.float64)
                 columns = [pa.array(list(counts), pa.string()), tally * is_toxic, tally * (not is_toxic)]
                 yield pa.record_batch(columns, names=["term", "toxic", "other"])
 
     share = sample.selectExpr("avg(int(toxic))").first()[0]
-    counted = sample.select("text", "toxic").mapInArrow(count_terms, "term string, toxic bigint, other bigint")
+    counted = sample.select("text", "toxic").mapInArrow(count_terms, "term string, toxic double, other double")
     totals = counted.groupBy("term").agg(*named(toxic="sum(toxic)", other="sum(other)"))
     evidence = " + ".join(
         f"IF({count} = 0, 0, 2 * {count} * ln({count} / ((toxic + other) * {expected}D)))"
         for count, expected in (("toxic", share), ("other", 1 - share))
     )
     frequent = derive_columns(totals.where(f"toxic * {1 - share}D > 2 * other * {share}D"), evidence=evidence)
-    best = frequent.where(f"evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    return sorted(row.term for row in frequent.where(f"evidence >= {_MIN_EVIDENCE}").collect())
 
 
-def _fit(sample: DataFrame, terms: list[str], prior: float) -> ToxicityModel:
-    @F.arrow_udf("array<int>")
+def _fit(sample: DataFrame, terms: list[str], prior: float | None) -> ToxicityModel:
+    @F.arrow_udf("array<struct<number: int, amount: double>>")
     def term_numbers(texts: pa.Array) -> pa.Array:
         return find_terms(texts, terms)
 
     table = sample.withColumn("terms", term_numbers("text")).drop("text").toArrow().sort_by("digest")
-    examples = Examples(*_rows_and_values(table["terms"]), as_numpy(table, "toxic"), as_numpy(table, "unlabelled"))
+    examples = Examples(*_as_entries(table["terms"]), as_numpy(table, "toxic"), as_numpy(table, "unlabelled"))
+    prior = np.clip(prior or estimate_prior(examples, len(terms)), _LEAST_PRIOR, 1 - _LEAST_PRIOR)
     weights, bias = fit_weights(examples, len(terms), prior)
     return ToxicityModel({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias)
 
 
-def _rows_and_values(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    return np.asarray(pc.list_parent_indices(lists)), np.asarray(pc.list_flatten(lists))
+def _as_entries(lists: pa.ListArray | pa.ChunkedArray) -> list[np.ndarray]:
+    """The row, number and amount of every term that ``find_terms`` found."""
+    fields = (pc.struct_field(pc.list_flatten(lists), name) for name in ("number", "amount"))
+    return [np.asarray(values) for values in (pc.list_parent_indices(lists), *fields)]
