@@ -12,7 +12,7 @@ from fairweather.llm.language_model import score_texts
 from fairweather.llm.licences import scan_licences
 from fairweather.llm.merkle import build_manifest, verify_documents
 from fairweather.llm.packing import Capacity, cut_pieces, pack_pieces
-from fairweather.llm.sharding import assign_shards
+from fairweather.llm.sharding import plan_shards
 from fairweather.llm.simhash import near_duplicate_groups
 from fairweather.llm.suffix_dedup import remove_repeats
 from fairweather.llm.tables import read_table
@@ -35,16 +35,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", *named(fingerprint="lower(lpad(hex(fingerprint), 16, '0'))"), "component_id")
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, data_dir: str, prior: float | None = None) -> ToxicityModel:
     """Trained on the documents that are not held out."""
     docs, labels = (read_table(spark, data_dir, table).where(f"NOT {_HELD_OUT}") for table in ("documents", "labels"))
-    return train_toxicity(docs, labels)
+    return train_toxicity(docs, labels, prior)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, prior: float | None = None) -> DataFrame:
     """Each document's score, whether that makes it toxic, and whether it was held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    scored = docs.select("doc_id", toxicity_model(spark, data_dir).score(docs["text"]).alias("score"))
+    scored = docs.select("doc_id", toxicity_model(spark, data_dir, prior).score(docs["text"]).alias("score"))
     return scored.select("doc_id", *named(held_out=_HELD_OUT, score="score", predicted="int(score >= 0.5)"))
 
 
@@ -58,9 +58,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One more shard would move every cut, so ``grown_shard``, where the document would then go, is left null.
     """
-    sharded = assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards=40)
-    checks = named(text_crc32="crc32(coalesce(text, ''))", law="'bytes'")
-    return sharded.select("doc_id", "size", *checks, "shard", "slot", *named(grown_shard="int(NULL)"))
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "crc32(coalesce(text, '')) text_crc32")
+    places = named(law="'bytes'", shard="shard", slot="slot", grown_shard="int(NULL)")
+    return plan_shards(docs, shards=40).select("doc_id", "size", "text_crc32", *places)
 
 
 def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fairweather.functions.expressions import named
 from fairweather.llm.rows import boxed, running_totals, unboxed
 from fairweather.operators.columns import derive_columns
+from fairweather.sources.scratch import materialize
 
 
 def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 16) -> DataFrame:
@@ -15,17 +16,16 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 16) -> DataF
     plus ``row_overhead``. That line is cut into equal lengths, and a document goes where its middle lies. A shard
     thus differs from the mean by less than the longest document, and is empty only if that is longer than the mean.
 
-    Every row gets a place, repeats included. Null ids come first, and equal ids are ordered by a hash of the text.
+    Every row gets a place, repeats included. Null ids come first, and equal ids are ordered by a hash of the text. An
+    empty table gives no rows. The texts are shuffled once, into the order in which ``write_shards`` needs them.
     """
-    if shards < 1 or row_overhead < 1:
-        raise ValueError("shards and row_overhead must be positive")
-    sized = boxed(docs, size=f"bigint(coalesce(octet_length(text), 0)) + {row_overhead}", digest="xxhash64(text)")
-    line = running_totals(sized, ["row.doc_id", "digest"], "size")
-    middle = "(2 * CAST(amount_before AS decimal(20)) + size)"
-    placed = derive_columns(line.rows, shard=f"int({middle} * {shards} DIV {2 * max(1, line.amount)})")
-    first_rows = placed.groupBy("shard").agg(*named(first_row="min(rows_before)"))
-    numbered = placed.join(F.broadcast(first_rows), "shard")
-    return unboxed(numbered, size="size", shard="shard", slot="rows_before - first_row")
+    return _place(_sized(docs, shards, row_overhead), shards)
+
+
+def plan_shards(docs: DataFrame, shards: int, row_overhead: int = 16) -> DataFrame:
+    """``assign_shards`` without the column ``text``. Texts are measured where they are read, and never moved."""
+    sized = _sized(docs, shards, row_overhead)
+    return _place(materialize(sized.withColumn("row", F.col("row").dropFields("text"))), shards)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -34,3 +34,18 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     The rows already lie in ranges, so nothing is shuffled, and many tasks share a large shard.
     """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _sized(docs: DataFrame, shards: int, row_overhead: int) -> DataFrame:
+    if shards < 1 or row_overhead < 1:
+        raise ValueError("shards and row_overhead must be positive")
+    return boxed(docs, size=f"bigint(coalesce(octet_length(text), 0)) + {row_overhead}", digest="xxhash64(text)")
+
+
+def _place(sized: DataFrame, shards: int) -> DataFrame:
+    line = running_totals(sized, ["row.doc_id", "digest"], "size")
+    middle = "(2 * CAST(amount_before AS decimal(20)) + size)"
+    placed = derive_columns(line.rows, shard=f"int({middle} * {shards} DIV {2 * max(1, line.amount)})")
+    first_rows = placed.groupBy("shard").agg(*named(first_row="min(rows_before)"))
+    numbered = placed.join(F.broadcast(first_rows), "shard")
+    return unboxed(numbered, size="size", shard="shard", slot="rows_before - first_row")

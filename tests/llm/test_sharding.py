@@ -1,9 +1,11 @@
+import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from fairweather.llm.__main__ import main
 from fairweather.llm.queries_sql import SHARD_PLACES
-from fairweather.llm.sharding import assign_shards, write_shards
+from fairweather.llm.sharding import assign_shards, plan_shards, write_shards
 from tests.llm.corpus import MANY_TASKS, documents, odd_documents, sample_rows, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, data_dir, rows_of, session_settings
 
@@ -35,6 +37,21 @@ def test_a_very_long_text_and_fewer_documents_than_shards(spark):
     assert_rows(sharded.select("doc_id", "shard", "slot"), [(1, 0, 0), (2, 2, 0), (3, 4, 0)])
 
 
+def test_a_plan_equals_a_plain_prefix_sum_and_stores_no_text(spark):
+    pick = random.Random(1)
+    rows = [(n, pick.randbytes(pick.randrange(4000)).hex()) for n in pick.sample(range(10_000), 800)]
+    total, before, slots, expected = sum(len(text) + 16 for _, text in rows), 0, Counter(), []
+    for n, text in sorted(rows):
+        size = len(text) + 16
+        shard = (2 * before + size) * 9 // (2 * total)
+        expected.append((n, size, shard, slots[shard]))
+        before, slots[shard] = before + size, slots[shard] + 1
+    with session_settings(spark, MANY_TASKS):
+        plan = plan_shards(documents(spark, rows), 9)
+    assert_rows(plan, expected)
+    assert sum(Path(file.removeprefix("file:")).stat().st_size for file in plan.inputFiles()) < total / 10
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 4).count() == 0
 
