@@ -1,14 +1,14 @@
 """Scoring texts for toxicity with a model learnt from confirmed toxic examples and unlabelled text.
 
-A word's terms are itself and its stems, which carry what is learnt over to its other forms. A term that n distinct
-words of a text have is there in the *amount* log2(1 + n), alike in choosing terms, in fitting and in scoring. No weight
-is negative, so no length of harmless text hides an insult.
+A word's terms are itself and its stems, which carry what is learnt over to its other forms. The *amount* of a term
+in a text is the number of its distinct words that have it, alike in choosing terms, in fitting and in scoring. No
+weight is negative, so no length of harmless text hides an insult.
 """
 
 import math
 import re
 import warnings
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -49,21 +49,16 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:length] + "-" for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1))]
 
 
-def amounts_of(terms: Iterable[Iterable[str]]) -> dict[str, float]:
-    """From the terms of each distinct word of a text."""
-    return {term: math.log2(1 + words) for term, words in Counter(chain.from_iterable(terms)).items()}
-
-
 def find_terms(texts: pa.Array, terms: Iterable[str]) -> pa.ListArray:
     """For each text, the ascending ``number`` of each of the given terms that it has, with its ``amount``."""
     numbers = {term: number for number, term in enumerate(terms)}
     beginnings = {term[:_SHORTEST_STEM] for term in numbers}
 
-    def find(text: pa.Scalar) -> list[tuple[int, float]]:
-        amounts = amounts_of(terms_of(word) for word in words_of(text.as_py()) if word[:_SHORTEST_STEM] in beginnings)
-        return sorted((numbers[term], amount) for term, amount in amounts.items() if term in numbers)
+    def find(text: pa.Scalar) -> list[tuple[int, int]]:
+        words = [word for word in words_of(text.as_py()) if word[:_SHORTEST_STEM] in beginnings]
+        return sorted(Counter(numbers[term] for word in words for term in terms_of(word) if term in numbers).items())
 
-    return pa.array(map(find, texts), pa.list_(pa.struct({"number": pa.int32(), "amount": pa.float64()})))
+    return pa.array(map(find, texts), pa.list_(pa.struct({"number": pa.int32(), "amount": pa.int32()})))
 
 
 @dataclass(frozen=True)
@@ -135,16 +130,18 @@ def _telling_terms(sample: DataFrame) -> list[str]:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_tables(batches, 1024):
             for is_toxic in (True, False):
-                counts = defaultdict(float)
+                words, counts = Counter(), Counter()
                 for text in rows.filter(as_numpy(rows, "toxic") == is_toxic)["text"]:
-                    for term, amount in amounts_of(map(terms_of, words_of(text.as_py()))).items():
-                        counts[term] += amount
-                tally = np.fromiter(counts.values(), np.float64)
+                    words.update(words_of(text.as_py()))
+                for word, count in words.items():
+                    for term in terms_of(word):
+                        counts[term] += count
+                tally = np.fromiter(counts.values(), np.int64)
                 columns = [pa.array(list(counts), pa.string()), tally * is_toxic, tally * (not is_toxic)]
                 yield pa.record_batch(columns, names=["term", "toxic", "other"])
 
     share = sample.selectExpr("avg(int(toxic))").first()[0]
-    counted = sample.select("text", "toxic").mapInArrow(count_terms, "term string, toxic double, other double")
+    counted = sample.select("text", "toxic").mapInArrow(count_terms, "term string, toxic bigint, other bigint")
     totals = counted.groupBy("term").agg(*named(toxic="sum(toxic)", other="sum(other)"))
     evidence = " + ".join(
         f"IF({count} = 0, 0, 2 * {count} * ln({count} / ((toxic + other) * {expected}D)))"
@@ -155,7 +152,7 @@ def _telling_terms(sample: DataFrame) -> list[str]:
 
 
 def _fit(sample: DataFrame, terms: list[str], prior: float | None) -> ToxicityModel:
-    @F.arrow_udf("array<struct<number: int, amount: double>>")
+    @F.arrow_udf("array<struct<number: int, amount: int>>")
     def term_numbers(texts: pa.Array) -> pa.Array:
         return find_terms(texts, terms)
 
