@@ -14,7 +14,7 @@ from tests.support import assert_rows, data_dir, frame, session_settings
 
 # All chat turns here are made up for the tests.
 ROLES = [*["user", "assistant"] * 4, "system", "system", "tool", "admin", "User", "", None]
-TEXTS = ["Hello.", "Why?", "Stop! \t\n\x0b\x0c\r", "cut off", "é. ", "", " \n", " ", None, "a.\nb"]
+TEXTS = ["Hello.", "Why?", "Stop! \t\n\x0b\x0c\r", "cut off", "é.\u00a0", "", " \n", "\u00a0", None, "a.\nb"]
 
 
 def table(spark, conversations: dict):

@@ -19,7 +19,7 @@ def test_a_lone_document_is_its_own_root_and_a_stranger_is_not_verified(spark):
 
 @pytest.mark.parametrize(("fan_out", "stride"), [(3, 1), (3, 4), (2, 3)])
 def test_proofs_equal_those_of_plain_trees(spark, fan_out, stride):
-    sizes = {"hot": 250, "": 1, "Z": 2, "a": 3, "é": 4, "￮": 9, "\U0001f642": 10, "x": 81, "y": 82}
+    sizes = {"hot": 250, "": 1, "Z": 2, "a": 3, "é": 4, "\uffee": 9, "\U0001f642": 10, "x": 81, "y": 82}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rows = [(n * 37 % 1000, source, "en", n, f"line\n{n}") for n, source in enumerate(sources)]
     rows += [(n, None, None, None, text) for n, text in [*odd_documents(), (1200, prose(1, 1000) * 500)]]
