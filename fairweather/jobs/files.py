@@ -12,6 +12,7 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.text import file_name
+from fairweather.jobs.concurrency import together
 from fairweather.measures import MEASURE_NAMES
 from fairweather.operators.aggregate import number_rows
 from fairweather.operators.columns import add_period_key, derive_columns, drop_column_at, require_columns
@@ -160,9 +161,15 @@ def hotel_nights(
     spark: SparkSession, catalog: str, values: str, target: Target, rules: Rules = ORIGINAL, **options: object
 ) -> str:
     """Add up the semicolon files of series to nights per department and residence. Fails if the target exists."""
-    records = read_csv(spark, catalog, ";", containing=HOTEL_NIGHTS, **options)
-    labels = from_headers(records, headers.SERIES_CATALOG, catalog)
-    figures = from_headers(read_csv(spark, values, ";", **options), headers.SERIES_VALUES, values)
+
+    def read(path: str, file_headers: dict[str, str], containing: str = "") -> DataFrame:
+        return from_headers(read_csv(spark, path, ";", containing=containing, **options), file_headers, path)
+
+    labels, figures = together(
+        spark,
+        partial(read, catalog, headers.SERIES_CATALOG, containing=HOTEL_NIGHTS),
+        partial(read, values, headers.SERIES_VALUES),
+    )
     return write_output(wide_nights(hotel_series(labels, rules), figures, rules), headers.HOTEL_NIGHTS, target)
 
 
@@ -170,7 +177,10 @@ def weather_tourism(
     spark: SparkSession, weather: Earlier, hotels: Earlier, target: Target, rules: Rules = ORIGINAL
 ) -> str:
     """Add the output of ``hotel_nights`` to that of ``monthly_weather``. Fails if the target exists."""
-    months = add_period_key(read_output(spark, weather, headers.WEATHER_KEYS))
-    cells = unpivot_months(read_output(spark, hotels, headers.HOTEL_NIGHTS), BY_RESIDENCE, "nights")
+    months, cells = together(
+        spark,
+        lambda: add_period_key(read_output(spark, weather, headers.WEATHER_KEYS)),
+        lambda: unpivot_months(read_output(spark, hotels, headers.HOTEL_NIGHTS), BY_RESIDENCE, "nights"),
+    )
     result = add_nights(months, _as_doubles(cells, ["nights"]), rules).drop("ref_month")
     return write_output(result, headers.WEATHER_KEYS | headers.NIGHTS, target)

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from typing import Any, Self
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -56,16 +57,22 @@ class FileSystem:
         copy(self._fs, self._path(source), self._fs, self._path(target), False, True, self._fs.getConf())
 
     def put(self, source: str, target: str) -> None:
-        """Give a staged file its place, instead of the file that may be there. Its bytes are not fetched for that."""
+        """Give a staged file its place, instead of the file that may be there.
+
+        That is a rename, unless Hadoop knows of no way to rename over a file on this file system.
+        """
         if not self.exists(target):
             self._fs.mkdirs(self._path(target).getParent())
             return self.rename(source, target)
+        contexts = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+        try:
+            context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+        except Py4JJavaError:
+            return self.copy(source, target)
         choices = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
         over = self._spark.sparkContext._gateway.new_array(choices, 1)
         over[0] = choices.OVERWRITE
-        context = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
-        both = (self._fs.makeQualified(self._path(path)) for path in (source, target))
-        context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(*both, over)
+        context.rename(*(self._fs.makeQualified(self._path(path)) for path in (source, target)), over)
 
     def read_json(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
