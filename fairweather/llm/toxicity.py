@@ -1,16 +1,17 @@
 """Scoring texts for toxicity with a model learnt from confirmed toxic examples and unlabelled text.
 
 A word's terms are itself and its stems, which carry what is learnt over to its other forms. The *amount* of a term
-in a text is the number of its distinct words that have it, alike in choosing terms, in fitting and in scoring. No
-weight is negative, so no length of harmless text hides an insult.
+in a text rises ever more slowly with the distinct words that have it, alike in choosing terms, in fitting and in
+scoring. So a weak stem does not add up in a long text, and as no weight is negative, no harmless text hides an insult.
 """
 
 import math
 import re
 import warnings
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from fairweather.sources.scratch import materialized
 _WORD = re.compile(r"\w+")
 _SHORTEST_STEM, _LONGEST_STEM = 4, 8
 
+# The k of BM25's term frequency: n words give the amount n(k + 1) / (n + k).
+_SATURATION = 4
+
 # A term is a candidate if the likelihood-ratio statistic of its excess among the toxic examples reaches this, which
 # chance does about once in 20,000.
 _MIN_EVIDENCE = 15.0
@@ -48,16 +52,22 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:length] + "-" for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1))]
 
 
+def amounts_of(words: Iterable[str]) -> dict[str, float]:
+    """The amount of each term, from the distinct words of a text."""
+    counts = Counter(chain.from_iterable(map(terms_of, words)))
+    return {term: count * (_SATURATION + 1) / (count + _SATURATION) for term, count in counts.items()}
+
+
 def find_terms(texts: pa.Array, terms: Iterable[str]) -> pa.ListArray:
     """For each text, the ascending ``number`` of each of the given terms that it has, with its ``amount``."""
     numbers = {term: number for number, term in enumerate(terms)}
     beginnings = {term[:_SHORTEST_STEM] for term in numbers}
 
-    def find(text: pa.Scalar) -> list[tuple[int, int]]:
-        words = [word for word in words_of(text.as_py()) if word[:_SHORTEST_STEM] in beginnings]
-        return sorted(Counter(numbers[term] for word in words for term in terms_of(word) if term in numbers).items())
+    def find(text: pa.Scalar) -> list[tuple[int, float]]:
+        amounts = amounts_of(word for word in words_of(text.as_py()) if word[:_SHORTEST_STEM] in beginnings)
+        return sorted((numbers[term], amount) for term, amount in amounts.items() if term in numbers)
 
-    return pa.array(map(find, texts), pa.list_(pa.struct({"number": pa.int32(), "amount": pa.int32()})))
+    return pa.array(map(find, texts), pa.list_(pa.struct({"number": pa.int32(), "amount": pa.float64()})))
 
 
 @dataclass(frozen=True)
@@ -129,18 +139,16 @@ def _telling_terms(sample: DataFrame) -> list[str]:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_tables(batches, 1024):
             for is_toxic in (True, False):
-                words, counts = Counter(), Counter()
+                counts = defaultdict(float)
                 for text in rows.filter(as_numpy(rows, "toxic") == is_toxic)["text"]:
-                    words.update(words_of(text.as_py()))
-                for word, count in words.items():
-                    for term in terms_of(word):
-                        counts[term] += count
-                tally = np.fromiter(counts.values(), np.int64)
+                    for term, amount in amounts_of(words_of(text.as_py())).items():
+                        counts[term] += amount
+                tally = np.fromiter(counts.values(), np.float64)
                 columns = [pa.array(list(counts), pa.string()), tally * is_toxic, tally * (not is_toxic)]
                 yield pa.record_batch(columns, names=["term", "toxic", "other"])
 
     share = sample.selectExpr("avg(int(toxic))").first()[0]
-    counted = sample.select("text", "toxic").mapInArrow(count_terms, "term string, toxic bigint, other bigint")
+    counted = sample.select("text", "toxic").mapInArrow(count_terms, "term string, toxic double, other double")
     totals = counted.groupBy("term").agg(*named(toxic="sum(toxic)", other="sum(other)"))
     evidence = " + ".join(
         f"IF({count} = 0, 0, 2 * {count} * ln({count} / ((toxic + other) * {expected}D)))"
@@ -151,7 +159,7 @@ def _telling_terms(sample: DataFrame) -> list[str]:
 
 
 def _fit(sample: DataFrame, terms: list[str], prior: float | None) -> ToxicityModel:
-    @F.arrow_udf("array<struct<number: int, amount: int>>")
+    @F.arrow_udf("array<struct<number: int, amount: double>>")
     def term_numbers(texts: pa.Array) -> pa.Array:
         return find_terms(texts, terms)
 
