@@ -60,8 +60,9 @@ def read_csv(
             line breaks but fails on such a field rather than guess.
         containing: Records without this text are checked for damage, but neither parsed nor returned. Use it ahead of
             a filter that asks for the text in one column.
-        quarantine: A Parquet table for the damaged lines: ``file_path``, ``line_text``, ``reason`` and
-            ``source_version``, which stands for the files and these options. Reading them again adds nothing.
+        quarantine: A Parquet table for the damaged lines: ``file_path``, ``file_modified``, ``line_text``, ``reason``
+            and ``source_version``, which stands for the files and options of the read that first met them. A file that
+            has not changed adds nothing when it is read again, whatever other files are read with it.
         extra: Columns to append, as SQL over a record's ``file``, the time that was ``modified``, and its ``place``,
             which rises through the file.
         order: The name of a last column, which rises through each file and from file to file by name.
@@ -71,7 +72,7 @@ def read_csv(
     source, records, damaged = read_records(spark, paths, reading)
     if quarantine:
         version = hashlib.sha256(repr((source.version, sep, skip, line_breaks)).encode()).hexdigest()
-        _write_once(damaged, quarantine, f"source_version=v{version[:16]}")
+        _add_once(damaged, quarantine, f"source_version=v{version[:16]}")
     columns = [*((name, cell(column)) for column, name in enumerate(source.names)), *(extra or {}).items()]
     if order:
         records = _with_file_offsets(records, source.files)
@@ -79,13 +80,19 @@ def read_csv(
     return records.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns))
 
 
-def _write_once(rows: DataFrame, table: str, partition: str) -> None:
-    """Add a partition that appears whole or not at all, unless it is there."""
-    files = FileSystem(rows.sparkSession, table)
-    if not files.exists(f"{table}/{partition}"):
-        with OwnFolder(rows.sparkSession, table, hidden=True) as staging:
-            rows.write.parquet(f"{staging.path}/rows")
-            files.rename(f"{staging.path}/rows", f"{table}/{partition}")
+def _add_once(rows: DataFrame, table: str, partition: str) -> None:
+    """Add the rows that the table lacks as a partition, which appears whole or not at all, unless it is there."""
+    spark = rows.sparkSession
+    files = FileSystem(spark, table)
+    present = files.names(table)
+    if partition in present:
+        return
+    if present:
+        held = spark.read.schema(rows.schema).parquet(table).select(*rows.columns).distinct()
+        rows = rows.join(held, rows.columns, "left_anti")
+    with OwnFolder(spark, table, hidden=True) as staging:
+        rows.write.parquet(f"{staging.path}/rows")
+        files.rename(f"{staging.path}/rows", f"{table}/{partition}")
 
 
 def _with_file_offsets(records: DataFrame, files: list[str]) -> DataFrame:

@@ -89,7 +89,7 @@ def read_records(spark: SparkSession, paths: list[str], reading: Reading) -> Rec
     return Records(
         source,
         _union([judged, *stored]).where("parsed"),
-        damaged.select(*named(file_path="file", line_text="make_valid_utf8(text)"), "reason"),
+        damaged.select(*named(file_path="file", file_modified="modified", line_text="make_valid_utf8(text)"), "reason"),
     )
 
 

@@ -235,6 +235,21 @@ def test_a_damaged_line_is_set_aside_once_for_each_version_of_its_source(spark,
     assert lines_by_version() == [["2"], ["2", '3;"cut']]
 
 
+def test_an_unchanged_file_is_not_set_aside_again_when_others_come_or_change(spark, tmp_path):
+    def set_aside(years: list[int], **options: str) -> list[str]:
+        csv_files.read_year_range(spark, str(tmp_path), years, quarantine=f"{tmp_path}/aside", **options)
+        return sorted(row.line_text for row in spark.read.parquet(f"{tmp_path}/aside").collect())
+
+    # The lines of one field are damaged on purpose. Equal ones count apart, within a file and between files.
+    write_files(tmp_path, {"2010/a.csv": "A,B\nshort\n1,x\nshort\n", "2011/a.csv": "A,B\nshort\n"})
+    assert set_aside([2010]) == ["short"] * 2
+    write_files(tmp_path, {"2010/b.csv": "A,B\nlate\n"})
+    assert set_aside([2010]) == ["late", *["short"] * 2]
+    assert set_aside([2010, 2011]) == set_aside([2011], line_breaks="never") == ["late", *["short"] * 3]
+    write_files(tmp_path, {"2010/b.csv": "A,B\nlate,but mended\n"})
+    assert set_aside([2010, 2011]) == ["late", *["short"] * 3]
+
+
 def test_a_source_without_records_is_an_empty_table(spark, tmp_path):
     assert csv_files.read_csv(spark, write_files(tmp_path, {"a.csv": ""})).collect() == []
     table = csv_files.read_csv(spark, write_files(tmp_path, {"a.csv": "A,B"}), skip=1)
