@@ -28,7 +28,7 @@ from fairweather.plans import (
 )
 from fairweather.rules import CORRECTED, ORIGINAL
 from fairweather.session import build_session
-from fairweather.sources.csv_records import LINE_BREAKS
+from fairweather.sources.csv_layouts import LINE_BREAKS
 from fairweather.sources.tables import stream_table
 from fairweather.streaming.hotels import HotelNightsStream
 from fairweather.streaming.outages import OutageStream

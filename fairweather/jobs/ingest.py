@@ -14,16 +14,13 @@ from fairweather.operators.columns import derive_columns
 from fairweather.operators.joins import join_summary
 from fairweather.sources import headers
 from fairweather.sources.csv_files import read_csv, read_lines, read_year_range
-from fairweather.sources.csv_records import LineBreaks
+from fairweather.sources.csv_layouts import LineBreaks
 from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.headers import from_headers
 
 GROWING_TABLES = ("weather_stations", "daily_weather", "series_catalog", "series_values")
 SOURCE_TABLES = ("department_coords", *GROWING_TABLES)
 
-# A report counts as received when its file was last written.
-_RECEIPT = {"folder_year": "int(split_part(file, '/', -2))", "received_at": "CAST(modified AS TIMESTAMP_NTZ)"}
-
 
 def source_table(
     spark: SparkSession, input_root: str, table: str, years: Iterable[int] | None = None, **options: str
@@ -43,12 +40,21 @@ def source_table(
             return read(CATALOG_FILE, ";", headers.SERIES_CATALOG).withColumnsRenamed(headers.SERIES_NOTES)
         case "series_values":
             return read(VALUES_FILE, ";", headers.SERIES_VALUES).withColumnsRenamed(headers.SERIES_NOTES)
-    present = [int(name) for name in FileSystem(spark, input_root).names(input_root) if re.fullmatch(r"\d{4}", name)]
-    reports = read_year_range(spark, input_root, years or present, extra=_RECEIPT, order="report_id", **options)
+    files = FileSystem(spark, input_root)
+    present = [int(name) for name in files.names(input_root) if re.fullmatch(r"\d{4}", name)]
+    receipt = _receipt(files.depth(input_root))
+    reports = read_year_range(spark, input_root, years or present, extra=receipt, order="report_id", **options)
     lowered = reports.toDF(*map(str.lower, reports.columns))
     return _with_shared_ids(from_headers(lowered, headers.DAILY_WEATHER, input_root))
 
 
+def _receipt(root_depth: int) -> dict[str, str]:
+    """A report belongs to the folder just below the root, and counts as received when its file was last written."""
+    names = "regexp_replace(file, '^[^/]*(//[^/]*)?/', '')"
+    folder = f"split_part({names}, '/', {root_depth + 1})"
+    return {"folder_year": f"int({folder})", "received_at": "CAST(modified AS TIMESTAMP_NTZ)"}
+
+
 def _with_shared_ids(reports: DataFrame) -> DataFrame:
     """Give the copies of a report one id, that of the last, so that they can be told from corrections."""
     content = column_list(name for name in reports.columns if name != "report_id")

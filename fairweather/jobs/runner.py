@@ -12,7 +12,7 @@ from fairweather.jobs import files
 from fairweather.jobs.concurrency import start
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.csv_files import require_paths, year_folders
-from fairweather.sources.csv_records import LineBreaks
+from fairweather.sources.csv_layouts import LineBreaks
 from fairweather.sources.outputs import Output
 
 log = logging.getLogger(__name__)

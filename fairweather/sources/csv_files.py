@@ -11,23 +11,26 @@ from pyspark.sql.types import StructType
 from fairweather.functions.expressions import literal, named, quoted
 from fairweather.functions.text import csv_line, file_name
 from fairweather.operators.columns import derive_columns
-from fairweather.sources.csv_records import LineBreaks, Reading, cell, read_records
-from fairweather.sources.filesystem import FileSystem, OwnFolder
+from fairweather.sources.csv_layouts import LineBreaks, Reading
+from fairweather.sources.csv_records import cell, read_records
+from fairweather.sources.filesystem import FileSystem, OwnFolder, without_wildcards
 from fairweather.sources.scratch import materialize
-from fairweather.sources.text_blocks import ROW_IN_TASK
+from fairweather.sources.text_blocks import ROW_IN_TASK, TextBlocks
 
 CRLF = "\r\n"
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def require_paths(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths, or an error that names every one that is missing."""
+    """The paths, or an error that names every one that is missing or that Spark would pass over."""
     if not paths:
         raise FileNotFoundError("Missing input: there is nothing to read")
     files = FileSystem(spark, paths[0])
     missing = [path for path in paths if not files.exists(path)]
     if missing:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
+    if hidden := list(filter(files.is_hidden_file, paths)):
+        raise ValueError(f"Spark reads no file whose name begins with _ or a full stop: {', '.join(hidden)}")
     return paths
 
 
@@ -42,14 +45,16 @@ def read_csv(
     quarantine: str | None = None,
     extra: Mapping[str, str] | None = None,
     order: str | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """Read source files by header name, in whatever order and case. Many tasks share a large file.
 
-    The first line of each file is its header, and a later copy of it is a record like any other. A column that only
+    The first record of each file is its header, and a later copy of it is a record like any other. A column that only
     some files have is null in the others. Empty lines are left out. A record may have any size and number of lines.
 
     A line is damaged if it is badly encoded, or if it is badly quoted or has another number of fields than its header
     and is no part of a sound record. It then fails the read with its file and text, unless there is a ``quarantine``.
+    So does every line of a file whose header is badly encoded, badly quoted or has a name twice.
 
     Args:
         keep_empty: Empty fields are null; with this a quoted one stays empty text, as the writers here mark it.
@@ -66,10 +71,11 @@ def read_csv(
         extra: Columns to append, as SQL over a record's ``file``, the time that was ``modified``, and its ``place``,
             which rises through the file.
         order: The name of a last column, which rises through each file and from file to file by name.
+        nested: Whether the files in the subfolders of a folder are read too.
     """
     paths = require_paths(spark, [path] if isinstance(path, str) else path)
     reading = Reading(sep, keep_empty, skip, line_breaks, containing, allow_damage=bool(quarantine))
-    source, records, damaged = read_records(spark, paths, reading)
+    source, records, damaged = read_records(TextBlocks(spark, paths, nested), reading)
     if quarantine:
         version = hashlib.sha256(repr((source.version, sep, skip, line_breaks)).encode()).hexdigest()
         _add_once(damaged, quarantine, f"source_version=v{version[:16]}")
@@ -88,7 +94,7 @@ def _add_once(rows: DataFrame, table: str, partition: str) -> None:
     if partition in present:
         return
     if present:
-        held = spark.read.schema(rows.schema).parquet(table).select(*rows.columns).distinct()
+        held = spark.read.schema(rows.schema).parquet(without_wildcards(table)).select(*rows.columns).distinct()
         rows = rows.join(held, rows.columns, "left_anti")
     with OwnFolder(spark, table, hidden=True) as staging:
         rows.write.parquet(f"{staging.path}/rows")
@@ -108,7 +114,8 @@ def read_written_csv(spark: SparkSession, path: str, keep_empty: bool = True, **
     settings = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     if keep_empty:
         settings["nullValue"] = "\0"
-    return spark.read.options(**settings | options).csv(require_paths(spark, [path]))
+    require_paths(spark, [path])
+    return spark.read.options(**settings | options).csv(without_wildcards(path))
 
 
 def year_folders(root: str, years: Iterable[int]) -> list[str]:
@@ -116,8 +123,8 @@ def year_folders(root: str, years: Iterable[int]) -> list[str]:
 
 
 def read_year_range(spark: SparkSession, root: str, years: Iterable[int], **options: object) -> DataFrame:
-    """``read_csv`` of the files in ``<root>/<year>/``. Other years are not even listed."""
-    return read_csv(spark, year_folders(root, years), **options)
+    """``read_csv`` of the files in ``<root>/<year>/`` and its subfolders. Other years are not even listed."""
+    return read_csv(spark, year_folders(root, years), nested=True, **options)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,12 @@ class Grammar:
     def is_record(self, text: str) -> str:
         return _matches(text, rf"\A{self._record(_IN_QUOTES)}\z")
 
+    def header(self, text: str, line_breaks: bool) -> str:
+        """A file's text up to the end of its first record, of any width, or else of its first line that is not empty."""
+        field = self._field(_IN_QUOTES if line_breaks else _IN_QUOTES_ON_ONE_LINE)
+        pattern = rf"\A(?:\r?\n)*+(?:(?:{field}{self._sep})*+{field}(?=\r?(?:\n|\z))|[^\n]*+)"
+        return f"regexp_extract({text}, {literal(pattern)}, 0)"
+
     def can_close(self, line: str) -> str:
         """Whether the line could end a quoted field that an earlier line began."""
         pattern = rf'\A{_IN_QUOTES}"(?:{self._sep}|\r?\z)'
@@ -60,7 +66,9 @@ class Grammar:
                         WHEN {self._is_well_quoted(text)} THEN named_struct('field', {field}, 'open', false) END"""
 
     def damage(self, text: str, is_record: str) -> str:
-        """Why a text cannot be parsed; null if it can."""
+        """Why a text cannot be parsed; null if it can. Without a header there is no width, and none can."""
+        if not self.width:
+            return "'bad_header'"
         return f"""CASE WHEN NOT {is_well_encoded(text)} THEN 'bad_encoding'
                         WHEN {is_record} THEN NULL
                         WHEN {self._is_well_quoted(text)} THEN 'wrong_field_count'

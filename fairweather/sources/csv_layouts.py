@@ -3,23 +3,49 @@
 import csv
 import hashlib
 from collections import defaultdict
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Literal, NamedTuple, get_args
 
+from fairweather.functions.expressions import named
 from fairweather.sources.csv_grammar import Grammar
 from fairweather.sources.filesystem import as_reader_path
 from fairweather.sources.text_blocks import TextBlocks
 
+LineBreaks = Literal["never", "checked", "trusted"]
+LINE_BREAKS = get_args(LineBreaks)
+
+# A header whose quote is still open after so many lines of its file was cut short.
+MAX_HEADER_LINES = 1000
+
 # The endings of compressed files, whose blocks may hold any amount of text.
 _COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
+@dataclass(frozen=True)
+class Reading:
+    """The options of ``read_csv`` that decide what becomes of a line."""
+
+    sep: str
+    keep_empty: bool
+    skip: int
+    line_breaks: LineBreaks
+    containing: str
+    allow_damage: bool
+
+    def __post_init__(self) -> None:
+        if self.line_breaks not in LINE_BREAKS:
+            raise ValueError(f"line_breaks must be one of {', '.join(LINE_BREAKS)}, not {self.line_breaks!r}")
+
+
 class Layout(NamedTuple):
     """Files with the same columns in the same order, which ``columns`` numbers as ``Source.names`` does.
 
+    Their records come after ``header_lines`` lines. Files without a usable header have neither such lines nor columns.
     With ``whole_blocks``, each of their blocks fits in memory and begins a record, and so can be read by itself.
     """
 
     columns: tuple[int, ...]
+    header_lines: int
     whole_blocks: bool
     paths: list[str]
     smallest_file: int
@@ -36,14 +62,9 @@ class Source(NamedTuple):
     version: str
 
 
-def inspect_source(blocks: TextBlocks, sep: str, trust_sound_lines: bool) -> Source:
-    """Each distinct header is fetched once. Of a file, little more comes back than Spark's own listing holds.
-
-    Args:
-        trust_sound_lines: Take it that a block begins a record if its first line is one, even if that line could also
-            lie inside a quoted field.
-    """
-    doubt = f"IF(place > 0, {Grammar(sep).width_if_in_doubt('text')}, NULL)"
+def inspect_source(blocks: TextBlocks, reading: Reading) -> Source:
+    """Each distinct header is fetched once. Of a file, little more comes back than Spark's own listing holds."""
+    doubt = f"IF(place > 0, {Grammar(reading.sep).width_if_in_doubt('text')}, NULL)"
     found = blocks.summarise_first_lines(
         headers="collect_set(IF(place = 0, struct(xxhash64(text), text), NULL))",
         files="collect_set(IF(place = 0, struct(file, file_bytes, unix_micros(modified), xxhash64(text)), NULL))",
@@ -54,14 +75,26 @@ def inspect_source(blocks: TextBlocks, sep: str, trust_sound_lines: bool) -> Sou
     for file, width in found["doubts"]:
         widths_in_doubt[file].add(width)
 
+    header_of = {file: header for file, *_, header in files}
+    unfinished = {header for header, line in headers.items() if not _fields(line, reading.sep)}
+    if late := [file for file, header in header_of.items() if header in unfinished]:
+        for header, text, owners in _look_further(blocks, late, reading):
+            headers[header] = text
+            header_of |= dict.fromkeys(owners, header)
+
+    # Were a sound line inside a field, the block before would end in damage, and the read must fail either way.
+    trust_sound_lines = reading.line_breaks == "checked" and not reading.allow_damage
     spellings, columns_of, sizes_of = {}, {}, defaultdict(dict)
-    for file, size, _, header in files:
+    for file, size, *_ in files:
+        header = header_of[file]
         if header not in columns_of:
-            names = _column_names(headers[header], sep, file)
+            names = _column_names(headers[header], reading, file)
             columns_of[header] = tuple(spellings.setdefault(name.lower(), (len(spellings), name))[0] for name in names)
         columns = columns_of[header]
         trusted = {len(columns)} if trust_sound_lines else set()
-        sizes_of[columns, widths_in_doubt[file] <= trusted and not file.endswith(_COMPRESSED)][file] = size
+        header_lines = headers[header].count("\n") + 1 if columns else 0
+        whole_blocks = header_lines == 1 and widths_in_doubt[file] <= trusted and not file.endswith(_COMPRESSED)
+        sizes_of[columns, header_lines, whole_blocks][file] = size
 
     layouts = []
     for kind, sizes in sizes_of.items():
@@ -69,21 +102,49 @@ def inspect_source(blocks: TextBlocks, sep: str, trust_sound_lines: bool) -> Sou
         layouts.append(Layout(*kind, paths, min(sizes.values()), max(sizes.values())))
     return Source(
         names=[name for _, name in spellings.values()],
-        layouts=layouts or [Layout((), True, blocks.paths, 0, 0)],
+        layouts=layouts or [Layout((), 0, True, blocks.paths, 0, 0)],
         files=[file for file, *_ in files],
         longest_header=max((len(header.encode()) for header in headers.values()), default=0),
         version=hashlib.sha256(repr(files).encode()).hexdigest(),
     )
 
 
-def _column_names(header: str, sep: str, file: str) -> list[str]:
+def _look_further(blocks: TextBlocks, files: list[str], reading: Reading) -> list[tuple[int, str, list[str]]]:
+    """The hash, text and files of each header that is not all on the first line. Only these files are scanned."""
+    heads = blocks.lines(list(map(as_reader_path, files))).where(f"block = 0 AND place < {MAX_HEADER_LINES}")
+    head = r"array_join(sort_array(collect_list(struct(place, text))).text, '\n')"
+    headers = heads.groupBy("file").agg(*named(text=Grammar(reading.sep).header(head, reading.line_breaks != "never")))
+    return headers.groupBy(*named(header="xxhash64(text)"), "text").agg(*named(files="collect_list(file)")).collect()
+
+
+def _fields(text: str, sep: str) -> list[str]:
+    """Those of a record; none if it is empty or badly quoted."""
     try:
-        fields = next(csv.reader([header.removesuffix("\r")], delimiter=sep, strict=True))
-    except csv.Error as error:
-        raise ValueError(f"The first line of {file} is no whole header: {error}") from None
-    names, seen = [name or f"_c{position}" for position, name in enumerate(fields)], set()
+        return next(csv.reader([text.strip("\r\n")], delimiter=sep, strict=True))
+    except csv.Error:
+        return []
+
+
+def _column_names(header: str, reading: Reading, file: str) -> list[str]:
+    """A header that cannot be used fails the read, or has no names if damage is allowed."""
+    names = [name or f"_c{position}" for position, name in enumerate(_fields(header, reading.sep))]
+    fault = _header_fault(header, names, reading)
+    if fault and not reading.allow_damage:
+        raise ValueError(f"{fault} in the header of {file}")
+    return [] if fault else names
+
+
+def _header_fault(header: str, names: list[str], reading: Reading) -> str | None:
+    if "\N{REPLACEMENT CHARACTER}" in header:
+        return "There are bytes that are no UTF-8"
+    if not names and header.strip("\r\n"):
+        return "A quote or a carriage return is out of place"
+    inner_lines = (line for name in names for line in name.split("\n")[1:-1])
+    if reading.line_breaks == "checked" and any(len(_fields(line, reading.sep)) == len(names) for line in inner_lines):
+        return "A quoted name holds lines that are records themselves"
+    seen = set()
     for name in names:
         if name.lower() in seen:
-            raise ValueError(f"{name} stands twice in the header of {file}")
+            return f"{name} stands twice"
         seen.add(name.lower())
-    return names
+    return None

@@ -9,46 +9,26 @@ their line breaks, with nothing shuffled or stored. Any other file is read as li
 themselves are parsed and stored on the spot, and the same pattern cuts the passages that the others form.
 """
 
-from dataclasses import dataclass
 from functools import reduce
-from typing import Literal, NamedTuple, get_args
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 
 from fairweather.functions.expressions import literal, named
 from fairweather.operators.aggregate import top_per_key
 from fairweather.operators.columns import derive_columns, derive_once
 from fairweather.sources.csv_grammar import NO_CHARACTER, Grammar, is_well_encoded, without_last
-from fairweather.sources.csv_layouts import Layout, Source, inspect_source
+from fairweather.sources.csv_layouts import Layout, Reading, Source, inspect_source
 from fairweather.sources.csv_multiline import gather_passages
 from fairweather.sources.scratch import materialize
 from fairweather.sources.text_blocks import TextBlocks
 
-LineBreaks = Literal["never", "checked", "trusted"]
-LINE_BREAKS = get_args(LineBreaks)
-
 _WHERE = ["file", "modified", "place"]
 
 # How much of a text an error shows.
 _SHOWN = 300
 
 
-@dataclass(frozen=True)
-class Reading:
-    """The options of ``read_csv`` that decide what becomes of a line."""
-
-    sep: str
-    keep_empty: bool
-    skip: int
-    line_breaks: LineBreaks
-    containing: str
-    allow_damage: bool
-
-    def __post_init__(self) -> None:
-        if self.line_breaks not in LINE_BREAKS:
-            raise ValueError(f"line_breaks must be one of {', '.join(LINE_BREAKS)}, not {self.line_breaks!r}")
-
-
 class Records(NamedTuple):
     """The ``file``, ``modified``, ``place`` and cells of the sound records, and the lines that are damaged."""
 
@@ -62,11 +42,9 @@ def cell(column: int) -> str:
     return f"cell_{column}"
 
 
-def read_records(spark: SparkSession, paths: list[str], reading: Reading) -> Records:
+def read_records(blocks: TextBlocks, reading: Reading) -> Records:
     """If damage is allowed, the pass is made at once and stored, so that it feeds both results."""
-    blocks = TextBlocks(spark, paths)
-    # Were such a line inside a field, the block before would end in damage, and the read must fail either way.
-    source = inspect_source(blocks, reading.sep, reading.line_breaks == "checked" and not reading.allow_damage)
+    source = inspect_source(blocks, reading)
 
     # A record's place is known only within the first block. A byte order mark and a line end may come before it.
     skip_by_rank = reading.skip > (1 if source.longest_header + 4 <= blocks.block_bytes else 0)
@@ -75,8 +53,8 @@ def read_records(spark: SparkSession, paths: list[str], reading: Reading) -> Rec
     for layout in source.layouts:
         reader, is_split = _LayoutReader(layout, reading), layout.largest_file > blocks.block_bytes
         if not layout.whole_blocks or (is_split and skip_by_rank):
-            parts = reader.sort_out(blocks.lines(layout.paths).where("place > 0"), blocks.block_bytes)
-            pieces, *settled = _without_first(parts, reading.skip, skip_by_rank)
+            parts = reader.sort_out(_after_header(blocks, layout), blocks.block_bytes)
+            pieces, *settled = _without_first(parts, reading.skip, skip_by_rank) if layout.columns else parts
             stored += settled
         else:
             texts = [blocks.whole_files(layout.paths)] if layout.smallest_file <= blocks.block_bytes else []
@@ -97,6 +75,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _after_header(blocks: TextBlocks, layout: Layout) -> DataFrame:
+    """The lines that follow the header, with places as if that were a single line."""
+    place = f"IF(block = 0, place + 1 - {layout.header_lines}, place)"
+    return derive_columns(blocks.lines(layout.paths), place=place).where("place > 0")
+
+
 def _without_first(parts: list[DataFrame], count: int, by_rank: bool) -> list[DataFrame]:
     """Leave out the first rows of each file. To rank them, each task hands on only its own first few."""
     if not by_rank:
@@ -141,7 +125,7 @@ class _LayoutReader:
 
     def sort_out(self, lines: DataFrame, block_bytes: int) -> list[DataFrame]:
         """The pieces that the lines form, and then the records that have been parsed and stored on the way, if any."""
-        if self.reading.line_breaks == "never":
+        if self.reading.line_breaks == "never" or not self.cells:
             return [self._single_lines(lines)]
         stored, pieces, blocks_in_doubt = self._settle(derive_columns(lines, in_doubt="false"), block_bytes)
         if blocks_in_doubt is not None and not blocks_in_doubt.isEmpty():

@@ -10,10 +10,17 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
+
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take to the letter."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
 
 def as_reader_path(url: str) -> str:
-    """A value of ``_metadata.file_path`` as Spark's readers take it: decoded, and with no character a wildcard."""
-    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(url))
+    """A value of ``_metadata.file_path`` as Spark's readers take it."""
+    return without_wildcards(unquote(url))
 
 
 class FileSystem:
@@ -27,13 +34,22 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_hidden_file(self, path: str) -> bool:
+        """Whether it is a file that Spark's readers pass over even when they are given its path."""
+        location = self._path(path)
+        return location.getName().startswith(_HIDDEN) and self._fs.isFile(location)
+
+    def depth(self, path: str) -> int:
+        """How many names the full path has."""
+        return self._fs.makeQualified(self._path(path)).depth()
+
     def names(self, folder: str) -> list[str]:
         """What a folder holds, sorted and without hidden entries; nothing if it is no folder."""
         location = self._path(folder)
         if not self._fs.isDirectory(location):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def only_file(self, folder: str) -> str:
         """The path of the one file that a task has written to a folder."""

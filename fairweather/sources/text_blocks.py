@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import named
-from fairweather.sources.filesystem import FileSystem
+from fairweather.sources.filesystem import FileSystem, without_wildcards
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
@@ -24,11 +24,14 @@ class TextBlocks:
 
     Every row has its ``file``, when that was ``modified``, and a ``place``. That is 0 for a file's first line and
     counts on from the offset of each block, so it rises through the file. Only a line feed ends a line.
+
+    A path has no wildcards. The files in a folder's subfolders count only if it is ``nested``.
     """
 
-    def __init__(self, spark: SparkSession, paths: list[str]) -> None:
+    def __init__(self, spark: SparkSession, paths: list[str], nested: bool = False) -> None:
         self.spark = spark
-        self.paths = paths
+        self.paths = list(map(without_wildcards, paths))
+        self._nested = nested
         files = FileSystem(spark, paths[0])
         total_bytes = sum(map(files.size, paths))
         per_core = total_bytes // spark.sparkContext.defaultParallelism + 1
@@ -58,8 +61,9 @@ class TextBlocks:
 
     def whole_files(self, paths: list[str]) -> DataFrame:
         """The ``text`` of each of those files that is a single block, with the ``place`` of its second line."""
-        files = self.spark.read.text(paths, wholetext=True).where(f"_metadata.file_size <= {self.block_bytes}")
-        return files.select(*named(**_FILE, place="1L", text="value"))
+        files = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=self._nested)
+        small = files.where(f"_metadata.file_size <= {self.block_bytes}")
+        return small.select(*named(**_FILE, place="1L", text="value"))
 
     def blocks_of_files(self, paths: list[str]) -> DataFrame:
         """The same for each block of the larger files. A label stands first, in place of the file's own first line.
@@ -81,7 +85,8 @@ class TextBlocks:
         return texts.withColumns({name: _from_latin_1(name) for name in ("file", "text")})
 
     def _lines(self, paths: list[str], larger_than: int = 0) -> DataFrame:
-        files = self._session.read.text(paths, lineSep="\n").where(f"_metadata.file_size > {larger_than}")
+        listed = self._session.read.text(paths, lineSep="\n", recursiveFileLookup=self._nested)
+        files = listed.where(f"_metadata.file_size > {larger_than}")
         start = "_metadata.file_block_start"
         where = {"block": f"{start} DIV {self.block_bytes}", "place": f"{start} + {ROW_IN_TASK}"}
         return files.select(*named(**_FILE, **where, text="value", file_bytes="_metadata.file_size"))
