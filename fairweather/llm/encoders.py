@@ -20,7 +20,8 @@ ID_LISTS = pa.list_(pa.int32())
 MAX_VOCABULARY_BYTES = 128 << 20
 _PORTION_BYTES = 4 << 20
 _PORTION_WORDS = 4096
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES, _PAGE_BYTES = 48 << 20, 1 << 20
+_MEMO = pa.schema({"word": pa.binary(), "ids": ID_LISTS})
 
 
 class Encoder(ABC):
@@ -54,21 +55,29 @@ class Encoder(ABC):
             yield pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        self._memo = [pa.RecordBatch.from_pylist([], _MEMO)]
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of some distinct words, of which the new ones are encoded and remembered."""
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+        if sum(page.nbytes for page in self._memo) > _MEMO_BYTES:
             self._forget()
+        memo = pa.Table.from_batches(self._memo)
         # The memo is looked up among the words, since the smaller side is quicker to hash.
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        found = pc.index_in(memo["word"], words)
+        known, places = found.drop_null().to_numpy(), np.full(len(words), -1)
+        places[known] = np.arange(len(known))
         new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places[places < 0] = len(known) + np.arange(len(new))
         encoded = [self._encode_words(new.slice(first, _PORTION_WORDS)) for first in range(0, len(new), _PORTION_WORDS)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
+        new_ids = pa.chunked_array(encoded, ID_LISTS).combine_chunks()
+        self._remember(pa.record_batch([new, new_ids], _MEMO))
+        return pa.concat_arrays([*memo["ids"].filter(found.is_valid()).chunks, new_ids]).take(places)
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        """Only the last page of the memo is ever copied, so growing it takes next to no memory beside its own."""
+        if self._memo[-1].nbytes < _PAGE_BYTES:
+            entries = pa.concat_batches([self._memo.pop(), entries])
+        self._memo.append(entries)
 
 
 # Steps of a tokenizer file that treat a text alike whether or not it is cut where JsonEncoder cuts it.

@@ -48,6 +48,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
 def test_small_portions_and_a_full_memo_change_nothing(monkeypatch):
     monkeypatch.setattr(encoders, "_PORTION_BYTES", 500)
     monkeypatch.setattr(encoders, "_MEMO_BYTES", 4000)
+    monkeypatch.setattr(encoders, "_PAGE_BYTES", 1000)
     texts = [prose(seed, seed) for seed in range(90)]
     assert encoded(encoder(BYTES), texts) == list(map(library(BYTES), texts))
 
