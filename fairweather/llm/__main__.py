@@ -21,6 +21,7 @@ QUERIES = (
     queries.language_model_scores,
     queries.repaired_turns,
     queries.document_proofs,
+    queries.document_changes,
 )
 
 # The options of those queries that take them.
@@ -28,6 +29,8 @@ OPTIONS = {
     "cache_dir": {"help": "a folder in which token counts are kept from run to run"},
     "tokenizer_dir": {"help": "the folder of the tokenizer files, in place of TOKENIZER_DIR"},
     "prior": {"type": float, "help": "the share of toxic texts in the corpus, if it is known"},
+    "manifest_dir": {"help": "the folder of the corpus's manifest; document_proofs stores one if it has none"},
+    "root": {"help": "the published root, which the stored manifest must have"},
 }
 
 
@@ -38,8 +41,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(query.__name__, help=inspect.getdoc(query).splitlines()[0])
         command.add_argument("data_dir")
         command.add_argument("out", help="a new folder for the result, as Parquet")
-        for name in filter(OPTIONS.__contains__, inspect.signature(query).parameters):
-            command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
+        for name, parameter in inspect.signature(query).parameters.items():
+            if name in OPTIONS:
+                required = parameter.default is parameter.empty
+                command.add_argument(f"--{name.replace('_', '-')}", required=required, **OPTIONS[name])
         command.set_defaults(query=query)
     options = vars(parser.parse_args(argv))
     query, out = options.pop("query"), options.pop("out")

@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.functions.expressions import literal, named, quoted
 from fairweather.llm.rows import running_totals
 from fairweather.operators.columns import derive_columns
 from fairweather.operators.joins import join_summary
+from fairweather.sources.filesystem import FileSystem, OwnFolder, without_wildcards
 from fairweather.sources.scratch import materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -26,6 +27,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # All climbs end at one node. So a node's row is copied for every so many leaves below it, and they share only that.
 _LEAVES_PER_COPY = 1 << 14
 
+_STORED, _SUMMARY = "nodes", "_summary.json"
+
 _NODE = ["tier", "first_leaf", "last_leaf", "digest", "is_subroot", "doc_id"]
 _NO_PATH = "CAST(array() AS array<struct<left: binary, right: binary>>)"
 
@@ -106,6 +109,45 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return derive_columns(results, verified="coalesce(folded_root = root, false)")
 
 
+def changed_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each ``doc_id`` whose rows are not those of the manifest. Unlike a proof, this also shows what is missing.
+
+    ``rows_gone`` counts its leaves that no row matches and ``rows_new`` the reverse, repeats included. By those, its
+    ``change`` is ``removed``, ``added`` or ``altered``. Null ids count as one, and against an empty table every
+    document is removed. The stored leaves are taken at their word, and only digests are shuffled.
+    """
+    listed = manifest.nodes.where("tier = 0").select("doc_id", "digest", *named(surplus="-1L"))
+    present = docs.select("doc_id", *named(digest=_leaf(manifest.fields), surplus="1L"))
+    balance = listed.union(present).groupBy("doc_id", "digest").agg(*named(surplus="sum(surplus)"))
+    counts = named(rows_gone="sum(greatest(-surplus, 0))", rows_new="sum(greatest(surplus, 0))")
+    change = "CASE WHEN rows_new = 0 THEN 'removed' WHEN rows_gone = 0 THEN 'added' ELSE 'altered' END"
+    return derive_columns(balance.where("surplus <> 0").groupBy("doc_id").agg(*counts), change=change)
+
+
+def write_manifest(manifest: Manifest, folder: str) -> None:
+    """Keep a manifest beyond the application. It appears whole or not at all, and never replaces another."""
+    spark = manifest.nodes.sparkSession
+    with OwnFolder(spark, folder, hidden=True) as staging:
+        manifest.nodes.write.parquet(f"{staging.path}/{_STORED}")
+        summary = {"root": manifest.root, "height": manifest.height, "fields": list(manifest.fields)}
+        staging.write_json(f"{staging.path}/{_STORED}/{_SUMMARY}", summary)
+        staging.rename(f"{staging.path}/{_STORED}", f"{folder}/{_STORED}")
+
+
+def has_manifest(spark: SparkSession, folder: str) -> bool:
+    return FileSystem(spark, folder).exists(f"{folder}/{_STORED}")
+
+
+def read_manifest(spark: SparkSession, folder: str, root: str | None = None) -> Manifest:
+    """What ``write_manifest`` kept. Give the published ``root`` unless the folder itself can be trusted."""
+    if not has_manifest(spark, folder):
+        raise FileNotFoundError(f"There is no manifest in {folder}")
+    summary = FileSystem(spark, folder).read_json(f"{folder}/{_STORED}/{_SUMMARY}")
+    if root not in (None, summary["root"]):
+        raise ValueError(f"The manifest in {folder} has the root {summary['root']}, not {root}")
+    return Manifest(spark.read.parquet(without_wildcards(f"{folder}/{_STORED}")), **summary)
+
+
 def _leaf(fields: Sequence[str]) -> str:
     """Each field is its length in bytes, a colon and its value, or a hyphen if it is null."""
     values = (f"CAST({quoted(name)} AS STRING)" for name in fields)

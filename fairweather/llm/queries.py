@@ -10,7 +10,15 @@ from fairweather.llm.conversations import repair_conversations
 from fairweather.llm.curve_search import nearest_by_cosine
 from fairweather.llm.language_model import score_texts
 from fairweather.llm.licences import scan_licences
-from fairweather.llm.merkle import build_manifest, verify_documents
+from fairweather.llm.merkle import (
+    Manifest,
+    build_manifest,
+    changed_documents,
+    has_manifest,
+    read_manifest,
+    verify_documents,
+    write_manifest,
+)
 from fairweather.llm.packing import Capacity, cut_pieces, pack_pieces
 from fairweather.llm.sharding import plan_shards
 from fairweather.llm.simhash import near_duplicate_groups
@@ -122,10 +130,29 @@ def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_conversations(read_table(spark, data_dir, "conversations")).turns
 
 
-def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_proofs(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """The root hash of all documents, and for each of them the proof that it belongs to that root."""
     docs = read_table(spark, data_dir, "documents")
-    return verify_documents(docs, build_manifest(docs))
+    return verify_documents(docs, _manifest(docs, manifest_dir, root))
+
+
+def document_changes(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """The documents that have been added, removed or altered since a manifest was stored."""
+    return changed_documents(read_table(spark, data_dir, "documents"), read_manifest(spark, manifest_dir))
+
+
+def _manifest(docs: DataFrame, folder: str | None, root: str | None) -> Manifest:
+    """The one in the folder. If there is none and no root is asked for, that of the documents is put there first."""
+    spark = docs.sparkSession
+    if not folder:
+        if root:
+            raise ValueError("A root can only be checked against a stored manifest")
+        return build_manifest(docs)
+    if not root and not has_manifest(spark, folder):
+        write_manifest(build_manifest(docs), folder)
+    return read_manifest(spark, folder, root)
 
 
 def _tokenizer(name: str, folder: str | None) -> str:

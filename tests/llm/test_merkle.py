@@ -1,6 +1,7 @@
 import pytest
 
-from fairweather.llm.merkle import build_manifest, verify_documents
+from fairweather.llm.__main__ import main
+from fairweather.llm.merkle import build_manifest, changed_documents, read_manifest, verify_documents, write_manifest
 from tests.llm.corpus import odd_documents, prose, with_clashing_columns
 from tests.llm.plain_versions import plain_proofs, sha256
 from tests.support import assert_rows, frame, physical_plan, session_settings
@@ -41,6 +42,32 @@ def test_every_document_of_a_tree_whose_upper_nodes_are_copied_verifies_once(spa
     assert_rows(proofs.selectExpr("count(*)", "count(DISTINCT doc_id)", "count_if(verified)"), [(40_000,) * 3])
 
 
+def test_a_later_copy_of_a_corpus_is_held_to_the_stored_manifest(spark, tmp_path):
+    def run(command: str, copy: str, *options: str):
+        main([command, f"{tmp_path}/{copy}", f"{tmp_path}/{copy}/{command}", "--manifest-dir", kept, *options])
+        return spark.read.parquet(f"{tmp_path}/{copy}/{command}")
+
+    kept, rows = f"{tmp_path}/kept", [(n, "web", None, 1, "x") for n in (None, 1, 2, 3, 3, 4)]
+    # On purpose, one row is altered, one repeated and one added, and two are lost.
+    later = [(1, "web", None, 1, "y"), rows[2], rows[2], rows[3], rows[5], (5, None, None, None, None)]
+    for copy, content in {"first": rows, "later": later}.items():
+        with_clashing_columns(table(spark, content)).write.parquet(f"{tmp_path}/{copy}/documents.parquet")
+    [(root, verified)] = run("document_proofs", "first").select("root", "verified").distinct().collect()
+    assert verified
+    assert_rows(run("document_proofs", "later", "--root", root).where("NOT verified").select("doc_id"), [(1,), (5,)])
+    changes = [(None, 1, 0, "removed"), (1, 1, 1, "altered"), (2, 0, 1, "added"), (3, 1, 0, "removed")]
+    assert_rows(run("document_changes", "later"), [*changes, (5, 0, 1, "added")])
+
+    manifest = read_manifest(spark, kept)
+    assert_rows(changed_documents(table(spark, []), manifest).groupBy("change").sum("rows_gone"), [("removed", 6)])
+    with pytest.raises(FileExistsError):
+        write_manifest(manifest, kept)
+    with pytest.raises(ValueError, match=root):
+        read_manifest(spark, kept, root=sha256("another"))
+    with pytest.raises(FileNotFoundError):
+        read_manifest(spark, f"{tmp_path}/first")
+
+
 def test_an_empty_corpus_has_no_root(spark):
     manifest = build_manifest(table(spark, []))
     assert manifest.root is None and verify_documents(table(spark, []), manifest).isEmpty()
