@@ -13,6 +13,7 @@ from fairweather.jobs.concurrency import start
 from fairweather.rules import ORIGINAL, Rules
 from fairweather.sources.csv_files import require_paths, year_folders
 from fairweather.sources.csv_layouts import LineBreaks
+from fairweather.sources.filesystem import without_wildcards
 from fairweather.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -60,10 +61,10 @@ JOBS = (
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
-    """A hash of the names, sizes and modification times of all files. Their content is not read."""
+    """A hash of the names, sizes and modification times of all files, at any depth. Their content is not read."""
     if not paths:
         return None
-    listing = spark.read.format("binaryFile").load(paths)
+    listing = spark.read.format("binaryFile").load(list(map(without_wildcards, paths)), recursiveFileLookup=True)
     return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 

@@ -37,7 +37,7 @@ class Grammar:
         return _matches(text, rf"\A{self._record(_IN_QUOTES)}\z")
 
     def header(self, text: str, line_breaks: bool) -> str:
-        """A file's text up to the end of its first record, of any width, or else of its first line that is not empty."""
+        """A file's text up to the end of its first record, of any width, or else of its first line with any text."""
         field = self._field(_IN_QUOTES if line_breaks else _IN_QUOTES_ON_ONE_LINE)
         pattern = rf"\A(?:\r?\n)*+(?:(?:{field}{self._sep})*+{field}(?=\r?(?:\n|\z))|[^\n]*+)"
         return f"regexp_extract({text}, {literal(pattern)}, 0)"

@@ -3,7 +3,10 @@
 import pytest
 
 from fairweather.functions.text import file_name
+from fairweather.jobs.files import write_output
 from fairweather.jobs.ingest import source_table
+from fairweather.jobs.runner import YEAR_FOLDERS, Job, run_jobs
+from fairweather.rules import Rules
 from fairweather.sources.csv_files import read_csv, read_year_range
 from tests.odd_rows import HEADER, line
 from tests.support import assert_rows, rows_of, session_settings
@@ -71,6 +74,20 @@ def test_the_subfolders_of_a_year_belong_to_that_year(spark, tmp_path):
     assert_rows(reports.select("station", "folder_year"), [("a", 2010), ("b", 2010), ("c", 2011)])
 
 
+def test_a_correction_in_a_subfolder_makes_a_resumed_job_run_again(spark, tmp_path):
+    def copy_reports(session, root, target, rules):
+        return write_output(read_year_range(session, root, rules.years), {}, target)
+
+    def is_reused(files: dict[str, bytes]) -> bool:
+        root, rules = write_files(tmp_path / "in", files), Rules(first_year=2010, last_year=2010)
+        job = Job("copy", copy_reports, sources=(YEAR_FOLDERS,))
+        return run_jobs(spark, root, f"{tmp_path}/out", rules, resume=True, jobs=[job])["copy"].reused
+
+    assert not is_reused({"2010/a.csv": b"A\n1\n", "2010/late/b.csv": b"A\n2\n"})
+    assert is_reused({})
+    assert not is_reused({"2010/late/b.csv": b"A\n20\n"})
+
+
 def test_a_path_means_that_file_or_folder_and_no_other(spark, tmp_path):
     write_files(tmp_path, {"in[1]/a.csv": b"A\nmeant\n", "in1/a.csv": b"A\nother\n", "_a.csv": b"A\nhidden\n"})
     assert_rows(read_csv(spark, f"{tmp_path}/in[1]"), [("meant",)])
