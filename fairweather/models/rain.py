@@ -3,13 +3,13 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from fairweather.plans.daily import STATION_DAY, read_clean_days
-from fairweather.sources.scratch import materialize, scratch_folder
+from fairweather.sources.scratch import materialize, scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,15 @@ def fit_rain_model(days: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(days.selectExpr("*", "double(rained) AS label"))
+    *preparation, regression = Pipeline(stages=stages).fit(days.selectExpr("*", "double(rained) AS label")).stages
+    return PipelineModel([*preparation, _without_summary(days.sparkSession, regression)])
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A training summary holds the session, which cannot be sent to tasks once it has observed any query's metrics."""
+    with temporary_folder(spark) as folder:
+        model.save(f"{folder}/model")
+        return LogisticRegressionModel.load(f"{folder}/model")
 
 
 def predict_rain(model: PipelineModel, days: DataFrame) -> DataFrame:

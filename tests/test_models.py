@@ -9,8 +9,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 
 from fairweather import Rules
+from fairweather.functions.expressions import named
 from fairweather.models import effects, nights, rain, seasonal, zones
 from fairweather.models.homogenise import homogenise, homogenise_station_temperatures, station_series
 from fairweather.models.offsets import fit_offsets, station_temperature_offsets
@@ -155,6 +157,15 @@ def test_rain_model_beats_the_base_rate_and_can_be_loaded(spark, tables, tmp_pat
     assert 0 < rain.predict_rain(model, blank_day).first().rain_probability < 1
 
 
+def test_rain_model_predicts_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), *named(rows="count(*)")).collect()
+    columns = ", ".join(f"{name} double" for name in rain.READINGS)
+    rows = [{"obs_date": date(2015, 6, day), "rained": day < 5, "slp": 1000.0 + 3 * day} for day in range(1, 9)]
+    days = frame(spark, f"obs_date date, rained boolean, {columns}", rows).repartition(1)
+    judged = rain.predict_rain(rain.fit_rain_model(days), days)
+    assert rows_of(judged.selectExpr("rained = (rain_probability > 0.5)")) == [(True,)] * 8
+
+
 def test_nights_model_beats_each_departments_mean(spark, tables, tmp_path):
     rows = rows_of(nights.nights_from_weather_model(spark, tables, str(tmp_path)))
     earlier = f"FROM ({CLEAN_NIGHTS}) WHERE residence = 'Ensemble' AND ref_month < '2018'"
