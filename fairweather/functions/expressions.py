@@ -1,6 +1,6 @@
 """Putting Python values and column names into SQL text, and SQL text into DataFrame calls."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ def column_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def row_hash(names: Sequence[str], *salt: int) -> str:
+    """64 bits for the values of some columns. A hash skips nulls, so it is also told where they stand."""
+    nulls = (f"isnull({quoted(name)})" for name in names)
+    return f"xxhash64({', '.join([*map(literal, salt), *map(quoted, names), *nulls])})"
+
+
 def one_of(expression: str, values: Iterable[Scalar]) -> str:
     """Whether the expression equals one of the values; false if there are none."""
     listed = ", ".join(map(literal, values))

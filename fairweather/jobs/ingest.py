@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.functions.expressions import column_list, literal, named, quoted
+from fairweather.functions.expressions import literal, named, quoted, row_hash
 from fairweather.jobs.concurrency import together
 from fairweather.jobs.files import DMS_FIELD
 from fairweather.jobs.runner import CATALOG_FILE, CENTRES_FILE, STATIONS_FILE, VALUES_FILE
@@ -17,10 +17,14 @@ from fairweather.sources.csv_files import read_csv, read_lines, read_year_range
 from fairweather.sources.csv_layouts import LineBreaks
 from fairweather.sources.filesystem import FileSystem
 from fairweather.sources.headers import from_headers
+from fairweather.sources.scratch import materialize, materialized
 
 GROWING_TABLES = ("weather_stations", "daily_weather", "series_catalog", "series_values")
 SOURCE_TABLES = ("department_coords", *GROWING_TABLES)
 
+# So many consecutive ids share one list of those among them that change.
+_IDS_PER_STRETCH = 256
+
 
 def source_table(
     spark: SparkSession, input_root: str, table: str, years: Iterable[int] | None = None, **options: str
@@ -56,11 +60,20 @@ def _receipt(root_depth: int) -> dict[str, str]:
 
 
 def _with_shared_ids(reports: DataFrame) -> DataFrame:
-    """Give the copies of a report one id, that of the last, so that they can be told from corrections."""
-    content = column_list(name for name in reports.columns if name != "report_id")
-    digested, same = derive_columns(reports, _digest=f"md5(to_json(struct({content})))"), ["_digest"]
-    ids = digested.groupBy(*same).agg(*named(report_id="max(report_id)"))
-    return join_summary(digested.drop("report_id"), ids, same).drop("_digest")
+    """Give the copies of a report one id, that of the last, so that they can be told from corrections.
+
+    Copies are found by 128 bits of hash alone. Whole reports are shuffled only if too many ids change for Spark to
+    broadcast them, and then by stretches of ids, so that no number of copies overloads a task.
+    """
+    content, same = [name for name in reports.columns if name != "report_id"], ["high", "low"]
+    hashed = reports.select("report_id", *named(high=row_hash(content, 1), low=row_hash(content, 2)))
+    stretch, new_ids = f"report_id DIV {_IDS_PER_STRETCH}", "map_from_entries(collect_list(struct(report_id, shared)))"
+    with materialized(reports.sparkSession, hashed) as digests:
+        counted = digests.groupBy(*same).agg(*named(shared="max(report_id)", copies="count(*)"))
+        earlier = join_summary(digests, materialize(counted.where("copies > 1")), same).where("report_id < shared")
+        changes = materialize(earlier.groupBy(*named(_stretch=stretch)).agg(*named(_new_ids=new_ids)))
+    placed = derive_columns(reports, _stretch=stretch).join(changes, "_stretch", "left")
+    return placed.select(*map(quoted, content), *named(report_id="coalesce(_new_ids[report_id], report_id)"))
 
 
 def load_tables(

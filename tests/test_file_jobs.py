@@ -182,6 +182,21 @@ def test_a_load_sets_damaged_lines_aside_and_gives_copies_one_id(spark, tmp_path
     assert spark.read.parquet(f"{tables}/daily_weather.parquet").orderBy("report_id").tail(1)[0].temp_mean == "7"
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_copies_are_found_apart_from_the_pass_that_writes_the_reports(spark, tmp_path, broadcast_limit):
+    header, first, *_ = csv.reader(SOURCES["2018/daily.csv"].splitlines())
+    report = dict(zip(header, first))
+    one, other = report | {"TEMP": "", "DEWP": "5"}, report | {"TEMP": "5", "DEWP": ""}
+    (tmp_path / "2018").mkdir()
+    with (tmp_path / "2018/daily.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([header, *(row.values() for row in [one, other] * 300 + [report])])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        reports = ingest.source_table(spark, str(tmp_path), "daily_weather", quarantine=f"{tmp_path}/aside")
+        assert "Aggregate" not in physical_plan(reports)
+        ids = reports.groupBy("report_id", "temp_mean").count()
+        assert_rows(ids, [(599, None, 300), (600, "5", 300), (601, report["TEMP"], 1)])
+
+
 def test_daily_files_may_differ_in_their_column_order(spark, outputs, tmp_path):
     header, *rows = csv.reader(SOURCES["2018/daily.csv"].splitlines())
     (tmp_path / "2018").mkdir()
