@@ -50,20 +50,21 @@ def peaks_over_threshold(days: DataFrame, percent: int = 95) -> DataFrame:
     """The greatest value of each run of consecutive dates on which a station's measure exceeds its ``threshold``.
 
     That is the smallest of its values that ``percent`` of them do not exceed, and ``days`` counts them all. Everything
-    happens within one station's clean days, which the calendar bounds, so they are shuffled once.
+    happens within one station's clean days, which the calendar bounds. So they are shuffled once, as a list for each
+    measure, and only the few above the threshold become rows again.
     """
-    by_station = days.select(*STATION_DAY, *EXTREME_MEASURES).repartition("station")
+    lists = {
+        name: f"sort_array(collect_list(IF({name} IS NULL, NULL, struct({name} AS value, obs_date))))"
+        for name in EXTREME_MEASURES
+    }
     measures = ", ".join(f"'{name}', {name}" for name in EXTREME_MEASURES)
-    values = by_station.selectExpr(*STATION_DAY, f"stack({len(EXTREME_MEASURES)}, {measures}) AS (measure, value)")
-    series = "PARTITION BY station, measure"
-    judged = derive_columns(
-        values.where("value IS NOT NULL"),
-        days=f"int(count(*) OVER ({series}))",
-        rank=f"row_number() OVER ({series} ORDER BY value)",
-    )
-    threshold = f"min(IF(100 * rank >= {percent} * days, value, NULL)) OVER ({series})"
-    high = derive_columns(judged, threshold=threshold).where("value > threshold")
-    runs = derive_columns(high, run=f"unix_date(obs_date) - row_number() OVER ({series} ORDER BY obs_date)")
+    stations = days.groupBy("station").agg(*named(**lists))
+    series = stations.selectExpr("station", f"stack({len(EXTREME_MEASURES)}, {measures}) AS (measure, rising)")
+    rank = f"greatest(1, int(ceil({percent} * size(rising) / 100)))"
+    judged = derive_columns(series, days="size(rising)", threshold=f"get(rising, {rank} - 1).value")
+    upper = judged.selectExpr(*_SERIES, "days", "threshold", f"inline(slice(rising, {rank} + 1, days))")
+    run = "unix_date(obs_date) - row_number() OVER (PARTITION BY station, measure ORDER BY obs_date)"
+    runs = derive_columns(upper.where("value > threshold"), run=run)
     return runs.groupBy(*_SERIES, "days", "threshold", "run").agg(*named(peak="max(value)")).drop("run")
 
 

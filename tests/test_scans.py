@@ -1,17 +1,19 @@
 """What must hold of the plans for them to scale."""
 
 import re
+from datetime import date
 
 import pytest
 
 from fairweather.plans.climate import heat_waves
 from fairweather.plans.daily import tag_daily_weather
 from fairweather.plans.delivery import judge_lines, typed_lines
+from fairweather.plans.extremes import peaks_over_threshold
 from fairweather.plans.places import nearest_centroid_accuracy
 from fairweather.plans.series import unpivot_series
 from fairweather.plans.tourism import department_weather_tourism
 from fairweather.sources.tables import read_table
-from tests.support import physical_plan, session_settings
+from tests.support import assert_rows, frame, physical_plan, session_settings
 
 
 def scans_of(plan, table):
@@ -46,3 +48,12 @@ def test_per_row_code_stays_small_enough_for_the_jvm_to_compile(spark, small_tab
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         generated = physical_plan(query(spark, small_tables), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) <= 8000
+
+
+def test_only_the_days_above_a_threshold_pass_through_a_window(spark):
+    heat = [1, 9, 8, 2, 7, None, 6, 3, 3]
+    rows = [("a", date(2015, 6, day), value, 0, None) for day, value in enumerate(heat, 1)]
+    days = frame(spark, "station string, obs_date date, temp_max double, prcp double, mxspd double", rows)
+    peaks = peaks_over_threshold(days, percent=50)
+    assert physical_plan(peaks, "simple").count("Window [") == 1
+    assert_rows(peaks, [("a", "temp_max", 8, 3.0, peak) for peak in (9.0, 7.0, 6.0)])
