@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fairweather.functions.dates import month_of
 from fairweather.functions.expressions import named, one_of
 from fairweather.measures import MEASURE_NAMES, MONTHLY_SUMMARY
-from fairweather.operators.aggregate import combine_subtotals, subtotals_by_spec, top_per_key
+from fairweather.operators.aggregate import combine_subtotals, subtotals_by_spec
 from fairweather.operators.columns import derive_columns
-from fairweather.plans.daily import DAY_VALUES, LAST_RECEIVED, STATION_DAY, clean_days, department_station_months
+from fairweather.plans.daily import (
+    DAY_VALUES,
+    STATION_DAY,
+    clean_days,
+    department_station_months,
+    without_foreign_readings,
+)
 from fairweather.plans.places import Departments, read_departments
 from fairweather.plans.tourism import DEPARTMENT_PERIOD
 from fairweather.rules import CORRECTED, Rules
@@ -24,6 +30,9 @@ FIRST_BUILD_UNTIL = datetime(2019, 1, 1)
 # Into how many slices a store divides each month. With more, a few late reports rewrite less.
 BUCKETS = 2
 
+# Late days come to lie in files of their own. Slices are gathered again when they have more than so many on average.
+_FILES_PER_SLICE = 4
+
 _DEPARTMENT_MONTH = ["departement", "depnum", "ref_month"]
 
 
@@ -60,16 +69,32 @@ class IncrementalMonths:
     def take_in(self, reports: DataFrame) -> tuple[DataFrame, list[str]]:
         """Returns all department rows of the months that the reports touch, and those months."""
         where = named(slice=month_and_bucket(month_of("obs_date"), "station", self.buckets))
-        cleaned = clean_days(reports, self.rules).select(*STATION_DAY, *DAY_VALUES, "received_at", "report_id", *where)
+        days = clean_days(without_foreign_readings(reports, self.rules), self.rules)
+        cleaned = days.select(*STATION_DAY, *DAY_VALUES, "received_at", "report_id", *where)
         with materialized(self.spark, cleaned) as new_days:
             slices = slices_in(new_days, "slice")
-            rivals = new_days.unionByName(self.days.read(slices)) if self.days.version else new_days
-            self.days.replace_compactly(top_per_key(rivals, STATION_DAY, LAST_RECEIVED), slices)
+            self._store_winners(new_days, slices)
         self._add_up(slices)
         months = sorted({name.partition("_")[0] for name in slices})
         subtotals = self.subtotals.read().where(one_of("ref_month", months))
         return combine_subtotals(subtotals, _DEPARTMENT_MONTH, self._sums("stations") | MONTHLY_SUMMARY), months
 
+    def _store_winners(self, new_days: DataFrame, slices: list[str]) -> None:
+        """Rivals meet without their readings. While Spark can broadcast the losers, no stored reading is shuffled."""
+        revisited = sorted(set(slices).intersection(self.days.slices))
+        if not revisited:
+            return self.days.replace_compactly(new_days, slices)
+        stored, receipt = self.days.read(revisited), "struct(received_at, report_id)"
+        late = new_days.where(one_of("slice", revisited)).select(*STATION_DAY, *named(new=receipt))
+        rivals = late.hint("merge").join(stored.select(*STATION_DAY, *named(old=receipt)), STATION_DAY)
+        with materialized(self.spark, rivals.select(*STATION_DAY, *named(superseded="new >= old"))) as contested:
+            kept = stored.join(contested.where("superseded"), STATION_DAY, "left_anti")
+            added = new_days.join(contested.where("NOT superseded"), STATION_DAY, "left_anti")
+            if len(stored.inputFiles()) > _FILES_PER_SLICE * len(revisited):
+                self.days.replace_compactly(kept.unionByName(added), slices)
+            else:
+                self.days.replace(kept.unionByName(added.hint("rebalance", "slice")), slices)
+
     def _sums(self, *others: str) -> dict[str, str]:
         return dict.fromkeys([*others, "days", *self.counts], "sum")
 

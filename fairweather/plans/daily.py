@@ -18,6 +18,8 @@ STATION_DAY = ["station", "obs_date"]
 DAY_VALUES = ["french", "lat", "lon", *MEASURE_NAMES]
 LAST_RECEIVED = "received_at DESC, report_id DESC"
 
+_READINGS = ["latitude", "longitude", *MEASURE_NAMES]
+
 
 def _in_years(rules: Rules) -> str:
     """A test on the date's text, which Parquet can apply to whole row groups."""
@@ -44,6 +46,15 @@ def invalid_reports(reports: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
     return derive_columns(reports, reason=reason).where("reason IS NOT NULL")
 
 
+def _is_french(rules: Rules) -> str:
+    return f"coalesce(endswith(station_name, {literal(rules.country_suffix)}), false)"
+
+
+def without_foreign_readings(reports: DataFrame, rules: Rules = CORRECTED) -> DataFrame:
+    """Foreign reports lose their position and measures, for uses in which they only supersede French ones."""
+    return derive_columns(reports, **{name: f"IF({_is_french(rules)}, {name}, NULL)" for name in _READINGS})
+
+
 def clean_days(
     reports: DataFrame, rules: Rules = CORRECTED, precedence: str = LAST_RECEIVED, only_french: bool = False
 ) -> DataFrame:
@@ -54,16 +65,13 @@ def clean_days(
 
     With ``only_french``, a foreign report can still supersede a French one, but is shuffled without its readings.
     """
-    readings = ["latitude", "longitude", *MEASURE_NAMES]
     named_reports = derive_columns(
-        valid_reports(reports, rules),
-        french=f"coalesce(endswith(station_name, {literal(rules.country_suffix)}), false)",
+        valid_reports(without_foreign_readings(reports, rules) if only_french else reports, rules),
+        french=_is_french(rules),
         country=r"nullif(regexp_extract(station_name, r', ([A-Z][A-Z])\z', 1), '')",
     )
-    wanted = "french" if only_french else "true"
-    lightened = derive_columns(named_reports, **{name: f"IF({wanted}, {name}, NULL)" for name in readings})
-    winners = top_per_key(lightened, STATION_DAY, precedence).where(wanted)
-    typed = to_celsius(cast_measures(winners, readings, MARKERS), TEMPERATURES)
+    winners = top_per_key(named_reports, STATION_DAY, precedence).where("french" if only_french else "true")
+    typed = to_celsius(cast_measures(winners, _READINGS, MARKERS), TEMPERATURES)
     possible = on_globe("latitude", "longitude")
     placed = derive_columns(typed, lat=f"IF({possible}, latitude, NULL)", lon=f"IF({possible}, longitude, NULL)")
     return placed.drop("latitude", "longitude")

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -14,7 +15,7 @@ from fairweather.plans.daily import read_clean_months, tag_days
 from fairweather.plans.places import read_departments
 from fairweather.plans.places_sql import COMMUNE_POSITIONS
 from tests.odd_rows import HEADER, line, report, revision
-from tests.support import assert_rows, frame, rows_of, sql_rows, stop_before_commit, table_rows
+from tests.support import assert_rows, frame, physical_plan, rows_of, sql_rows, stop_before_commit, table_rows
 from tests.worked_examples import CENTRES, Example, label, write_rows
 
 CUTOFF = datetime(2019, 1, 1)
@@ -153,3 +154,27 @@ def test_a_report_counts_whenever_it_lands_and_whatever_its_time_says(spark, arc
     assert refreshed() == ["2015-03", "2015-04"]
     deliver(archive, 1, newest, far_future, report("a", "2015-01-01", now, temp_mean="68"))
     assert refreshed() == ["2015-01", "2015-02"]
+
+
+def test_late_reports_are_merged_without_shuffling_the_stored_readings(spark, store):
+    months = store.increments
+    months.take_in(table_rows(spark, "daily_weather", [report(station) for station in "abcd"]))
+    late = [
+        report("a", received_at=CUTOFF, prcp="1"),
+        report("b", received_at=datetime(2015, 6, 2), prcp="2"),
+        report("c", station_name="ODD, BE"),
+        report("e", prcp="3"),
+    ]
+    plans, write = [], months.days.replace
+    with mock.patch.object(months.days, "replace", lambda df, at: plans.append(physical_plan(df)) or write(df, at)):
+        totals, _ = months.take_in(table_rows(spark, "daily_weather", late, first_id=10))
+    assert [plan.count("hashpartitioning") for plan in plans] == [1]
+    assert_rows(months.days.read().select("station", "prcp"), list(zip("abcde", [1.0, 50.0, None, 50.0, 3.0])))
+    assert_rows(totals.select("days", "prcp"), [(4, 104.0)])
+
+
+def test_many_late_batches_leave_a_slice_in_few_files(spark, store):
+    for day in range(1, 7):
+        totals, _ = store.increments.take_in(table_rows(spark, "daily_weather", [report("a", f"2015-06-0{day}")], day))
+    assert len(store.increments.days.read().inputFiles()) <= 5
+    assert_rows(totals.select("days"), [(6,)])
