@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fairweather.measures import MEASURE_NAMES
 from fairweather.operators.columns import require_columns
 from fairweather.sources.filesystem import FileSystem
+from fairweather.sources.scans import TASK_BYTES, bytes_setting, in_session, twin_session
+
+# The tables' short texts take some fifteen times their size on disk once a task sorts or groups them.
+MAX_TASK_BYTES = 32 << 20
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -36,13 +40,20 @@ COLUMNS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, files: Iterable[str] | None = None) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, or only some ``files`` of it, and check its columns."""
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, or only some ``files`` of it, and check its columns.
+
+    A task gets ``MAX_TASK_BYTES`` at most, rounded to whole row groups, so its memory does not grow with the table.
+    """
     path = f"{data_dir}/{table}.parquet"
-    if files is None or not FileSystem(spark, path).names(path):
-        rows = spark.read.parquet(path)
+    store = FileSystem(spark, path)
+    is_small = store.exists(path) and store.size(path) <= MAX_TASK_BYTES
+    fits = is_small or bytes_setting(spark, TASK_BYTES) <= MAX_TASK_BYTES
+    reader = (spark if fits else twin_session(spark, {TASK_BYTES: MAX_TASK_BYTES})).read
+    if files is None or not store.names(path):
+        rows = reader.parquet(path)
     else:
-        rows = spark.read.option("basePath", path).parquet(*files)
-    return require_columns(rows, COLUMNS[table], table)
+        rows = reader.option("basePath", path).parquet(*files)
+    return require_columns(rows if fits else in_session(spark, rows), COLUMNS[table], table)
 
 
 def stream_table(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Text files in blocks of whole lines: each block as one text, as numbered lines, or by its first line alone."""
 
 import math
-import re
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fairweather.functions.expressions import named
 from fairweather.sources.filesystem import FileSystem, without_wildcards
+from fairweather.sources.scans import OPEN_COST, TASK_BYTES, bytes_setting, in_session, twin_session
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
@@ -15,7 +15,6 @@ ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 # A task holds a block several times over while it cuts it up.
 MAX_BLOCK_BYTES = 32 << 20
 
-_TASK_BYTES, _OPEN_COST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
 _FILE = {"file": "_metadata.file_path", "modified": "_metadata.file_modification_time"}
 
 
@@ -35,7 +34,7 @@ class TextBlocks:
         files = FileSystem(spark, paths[0])
         total_bytes = sum(map(files.size, paths))
         per_core = total_bytes // spark.sparkContext.defaultParallelism + 1
-        task_bytes = min(_bytes_setting(spark, _TASK_BYTES), max(_bytes_setting(spark, _OPEN_COST), per_core))
+        task_bytes = min(bytes_setting(spark, TASK_BYTES), max(bytes_setting(spark, OPEN_COST), per_core))
         self.block_bytes = min(task_bytes, MAX_BLOCK_BYTES)
         self._blocks_per_task = task_bytes // self.block_bytes
         is_one_block = len(paths) == 1 and total_bytes <= self.block_bytes and not files.names(paths[0])
@@ -55,9 +54,7 @@ class TextBlocks:
 
     def lines(self, paths: list[str]) -> DataFrame:
         """The ``text`` of each line of some of the files, the number of its ``block``, and the ``file_bytes``."""
-        lines = self._lines(paths)
-        # A scan keeps the block size of the session that made it, and a union belongs to that of its first part.
-        return self.spark.range(0).where("false").select(*named(**dict.fromkeys(lines.columns, "NULL"))).union(lines)
+        return in_session(self.spark, self._lines(paths))
 
     def whole_files(self, paths: list[str]) -> DataFrame:
         """The ``text`` of each of those files that is a single block, with the ``place`` of its second line."""
@@ -96,17 +93,6 @@ def _from_latin_1(column: str) -> Column:
     return F.encode(column, "ISO-8859-1").cast("string")
 
 
-def _bytes_setting(spark: SparkSession, key: str) -> int:
-    """A size from the session's settings, however it is written there: ``1000``, ``128m`` or ``1GB``."""
-    digits, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
-    return int(digits) * 1024 ** " kmgtp".index(unit or " ")
-
-
 def _with_a_partition_per_block(spark: SparkSession, block_bytes: int) -> SparkSession:
     """A twin of the session in which no partition has room for a second block. The caller's settings stay."""
-    twin = spark.newSession()
-    settings = spark.conf.getAll | dict.fromkeys([_TASK_BYTES, _OPEN_COST], str(block_bytes))
-    for key, value in settings.items() - twin.conf.getAll.items():
-        twin.conf.set(key, value)
-    twin.conf.unset("spark.sql.files.maxPartitionNum")
-    return twin
+    return twin_session(spark, {TASK_BYTES: block_bytes, OPEN_COST: block_bytes})

@@ -1,8 +1,11 @@
 """What must hold of the plans for them to scale."""
 
+import os
 import re
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fairweather.plans.climate import heat_waves
@@ -13,7 +16,9 @@ from fairweather.plans.places import nearest_centroid_accuracy
 from fairweather.plans.series import unpivot_series
 from fairweather.plans.tourism import department_weather_tourism
 from fairweather.sources.tables import read_table
+from tests.odd_rows import report
 from tests.support import assert_rows, frame, physical_plan, session_settings
+from tests.worked_examples import CENTRES, write_rows
 
 
 def scans_of(plan, table):
@@ -57,3 +62,32 @@ def test_only_the_days_above_a_threshold_pass_through_a_window(spark):
     peaks = peaks_over_threshold(days, percent=50)
     assert physical_plan(peaks, "simple").count("Window [") == 1
     assert_rows(peaks, [("a", "temp_max", 8, 3.0, peak) for peak in (9.0, 7.0, 6.0)])
+
+
+@pytest.fixture
+def bulky_tables(tmp_path):
+    """Twelve files of one report each, padded to 9 MiB with made-up bytes."""
+    write_rows(tmp_path / "department_coords.parquet", "department_coords", CENTRES)
+    write_rows(tmp_path / "plain", "daily_weather", [report()])
+    padded = pq.read_table(tmp_path / "plain").append_column("padding", pa.array([os.urandom(9 << 20)]))
+    (tmp_path / "daily_weather.parquet").mkdir()
+    for number in range(12):
+        pq.write_table(padded, tmp_path / f"daily_weather.parquet/{number}.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def one_core(spark):
+    """A session that fills its tasks to the brim, as any does once a table is large enough."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session
+
+
+def test_a_task_reads_a_bounded_share_of_a_table(one_core, bulky_tables):
+    settings = one_core.conf.getAll
+    reports = read_table(one_core, bulky_tables, "daily_weather")
+    tasks = reports.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert_rows(tasks.select("count"), [(2,)] * 6)
+    assert reports.sparkSession is one_core and one_core.conf.getAll == settings
+    assert reports.schema == one_core.read.parquet(f"{bulky_tables}/daily_weather.parquet").schema
