@@ -91,3 +91,13 @@ def test_a_task_reads_a_bounded_share_of_a_table(one_core, bulky_tables):
     assert_rows(tasks.select("count"), [(2,)] * 6)
     assert reports.sparkSession is one_core and one_core.conf.getAll == settings
     assert reports.schema == one_core.read.parquet(f"{bulky_tables}/daily_weather.parquet").schema
+
+
+def test_small_tasks_keep_filters_in_the_scan_and_thin_days_before_the_shuffle(one_core, bulky_tables):
+    days = tag_daily_weather(one_core, bulky_tables)
+    assert days._jdf.queryExecution().sparkPlan().collectLeaves().head().inputRDD().getNumPartitions() == 6
+    plan = physical_plan(days)
+    [daily] = scans_of(plan, "daily_weather")
+    assert "GreaterThanOrEqual(obs_date,2010-01-01)" in daily and "padding" not in daily
+    assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
+    assert_rows(days.select("station", "departement"), [("odd", "South")])
