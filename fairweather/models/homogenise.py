@@ -98,11 +98,12 @@ def _steps(series: DataFrame, jumps: DataFrame, links: DataFrame, test: JumpTest
     """For each station month without a jump yet, what the comparisons with its neighbours say of a step there.
 
     ``step`` and ``score`` come from the ``pairs`` with long enough records, ``edge`` from the months next to it.
+    The series are small on disk, so without the hints Spark would fetch and broadcast them twice in every pass.
     """
     series = _adjusted(series, jumps)
     own = series.selectExpr(*_STATION_MONTH, "jump", "temp_mean + adjustment AS own")
     theirs = series.selectExpr("station AS neighbour", "month_no", "temp_mean + adjustment AS theirs")
-    differences = links.join(theirs, ["neighbour", "month_no"]).join(own, _STATION_MONTH)
+    differences = links.join(theirs.hint("merge"), ["neighbour", "month_no"]).join(own.hint("merge"), _STATION_MONTH)
 
     def either_side(name: str, aggregate: str, months: int) -> dict[str, str]:
         over = f"{aggregate}(own - theirs) OVER (PARTITION BY station, neighbour ORDER BY month_no RANGE BETWEEN"

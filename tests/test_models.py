@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import Observation
+from pyspark.sql import DataFrameWriter, Observation
 
 from fairweather import Rules
 from fairweather.functions.expressions import named
@@ -30,7 +30,7 @@ from fairweather.plans.quality_sql import EXACT_NETWORK_SIZE
 from fairweather.plans.series_sql import CELLS, LONG_FIGURES, SEASON_PROFILES
 from fairweather.plans.tourism_sql import CLEAN_WEATHER_TOURISM
 from fairweather.sources.tables import read_table
-from tests.support import assert_rows, data_dir, frame, rows_of, sql_rows
+from tests.support import assert_rows, data_dir, frame, physical_plan, rows_of, sql_rows
 
 
 def month_name(index):
@@ -275,6 +275,17 @@ def test_a_changed_sensor_is_found_in_the_patchy_sample_network(spark):
     assert rows_of(jumps) == [(longest, "2015-03", pytest.approx(1.5, abs=0.3))]
 
 
+def test_no_pass_broadcasts_the_monthly_series(spark):
+    rows = [(n, month_name(month), 10.0, 45 + n / 20, 2) for n in range(4) for month in range(20)]
+    series = frame(spark, "station int, ref_month string, temp_mean double, lat double, lon double", rows)
+    plans = []
+    watched = property(lambda df: plans.append(physical_plan(df, "simple")) or DataFrameWriter(df))
+    with mock.patch.object(type(series), "write", watched):
+        homogenise(series)
+    joins = [line for plan in plans if "percentile" in plan for line in plan.splitlines() if "Join [" in line]
+    assert ["SortMergeJoin" in line for line in joins if "month_no" in line] == [True, True]
+
+
 def test_homogenising_keeps_every_station_month(spark, tables):
     homogenised = homogenise_station_temperatures(spark, tables)
     result = homogenised.selectExpr("station", "ref_month", "homogenised - adjustment")
