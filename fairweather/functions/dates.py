@@ -20,6 +20,12 @@ def month_of(date: str) -> str:
     return f"left(CAST({date} AS STRING), 7)"
 
 
+def month_within(date: str, years: range) -> str:
+    """``month_of`` a date in one of the years. It is looked up, which costs far less than formatting every date."""
+    months = ", ".join(f"'{year:04d}-{month:02d}'" for year in years for month in range(1, 13))
+    return f"array({months})[(year({date}) - {years.start}) * 12 + month({date}) - 1]"
+
+
 def year_of_month(month: str) -> str:
     return f"CAST(left({month}, 4) AS INT)"
 

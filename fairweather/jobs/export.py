@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.functions.dates import month_of
+from fairweather.functions.dates import month_of, month_within
 from fairweather.functions.expressions import literal, named, one_of
 from fairweather.jobs.merges import DailyWeatherStore, open_daily_store
 from fairweather.measures import MEASURE_NAMES
@@ -31,14 +31,17 @@ class DailyWeatherExport:
     def update(self) -> list[str]:
         """Replace the months whose days differ, and return them. Years that no merge has touched are not even read."""
         versions = self.store.days.slice_versions
-        return self.files.update(self._days(self.files.stale_years(versions)), versions)
+        return self.files.update(self._days(self.files.stale_years(versions)), versions, scattered=False)
 
     def count(self) -> DataFrame:
         """The figures of the manifest, counted anew from the files as any reader finds them."""
         return self.files.read(self._days([]).schema).groupBy(MONTH).agg(*named(**_FIGURES))
 
     def _days(self, years: Slices) -> DataFrame:
-        return self.store.days.read(years).select(*STATION_DAY, *DAY_VALUES, *named(**{MONTH: month_of("obs_date")}))
+        """Each task has days of one year only, so a month lies in few tasks without any shuffle."""
+        known = sorted(map(int, years))
+        month = month_within("obs_date", range(known[0], known[-1] + 1)) if known else month_of("obs_date")
+        return self.store.days.read_apart(years).select(*STATION_DAY, *DAY_VALUES, *named(**{MONTH: month}))
 
 
 def daily_weather_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

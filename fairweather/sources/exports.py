@@ -7,7 +7,8 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fairweather.functions.expressions import column_list, named, one_of, quoted
+from fairweather.functions.expressions import named, one_of, row_hash
+from fairweather.operators.columns import derive_columns
 from fairweather.sources.filesystem import FileSystem, OwnFolder
 
 MONTH = "ref_month"
@@ -44,12 +45,13 @@ class MonthlyExport:
             raise FileExistsError(f"{self.path} holds {others[0]}, but is no export")
         return {"months": {}, "versions": {}}
 
-    def update(self, rows: DataFrame, versions: Mapping[str, str]) -> list[str]:
+    def update(self, rows: DataFrame, versions: Mapping[str, str], scattered: bool = True) -> list[str]:
         """Make the export equal the table, and return the months for which that took a write.
 
         Args:
             rows: Those of the ``stale_years`` at least, with their ``ref_month``.
             versions: For each year that the table has, a text that changes whenever its rows may have.
+            scattered: Whether a month's rows must be shuffled together. If not, each task writes its own share of it.
         """
         before, years = self.manifest, self.stale_years(versions)
         due = self._summarise(rows.where(one_of(f"left({MONTH}, 4)", years)))
@@ -62,7 +64,8 @@ class MonthlyExport:
         kept = {month: entry for month, entry in before["months"].items() if month not in changed}
         if changed:
             self._write_manifest(kept, before["versions"] | dict.fromkeys(years, ""))
-            self._replace(rows.where(one_of(MONTH, changed)), changed)
+            new_rows = rows.where(one_of(MONTH, changed))
+            self._replace(new_rows.hint("rebalance", MONTH) if scattered else new_rows, changed)
             found = self._summarise(self.read(rows.schema).where(one_of(MONTH, changed)), **self.figures)
             if wrong := [month for month in changed if _content(found, month) != _content(due, month)]:
                 raise OSError(f"{wrong[0]} does not read back from {self.path} as it was written")
@@ -79,17 +82,17 @@ class MonthlyExport:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _summarise(self, rows: DataFrame, **figures: str) -> dict[str, dict]:
-        """One row per month is fetched. A hash skips nulls, so it is also told where they stand."""
-        values = sorted(set(rows.columns) - {MONTH})
-        row_hash = f"xxhash64({column_list(values)}, {', '.join(f'isnull({quoted(name)})' for name in values)})"
-        content = f"concat(count(*), ' rows, checksum ', sum(CAST({row_hash} AS decimal(20))))"
-        months = rows.groupBy(MONTH).agg(*named(content=content, **figures)).collect()
+        """One row per month is fetched. Hashes are added up in halves, which needs no decimal for each row."""
+        hashed = derive_columns(rows, _hash=row_hash(sorted(set(rows.columns) - {MONTH})))
+        checksum = f"CAST(sum(_hash >> 32) AS decimal(19)) * {2**32}BD + sum(_hash & {2**32 - 1})"
+        content = f"concat(count(*), ' rows, checksum ', {checksum})"
+        months = hashed.groupBy(MONTH).agg(*named(content=content, **figures)).collect()
         return {month[MONTH]: {name: month[name] for name in ("content", *figures)} for month in months}
 
     def _replace(self, rows: DataFrame, months: Collection[str]) -> None:
         """Staging lies beside the export, where not even a reader that takes every file below it can meet it."""
         with OwnFolder(self.spark, f"{self.path}/..", hidden=True) as staging:
-            writer = rows.hint("rebalance", MONTH).write.option("maxRecordsPerFile", self.rows_per_file)
+            writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
             writer.parquet(f"{staging.path}/rows", partitionBy=MONTH)
             rows.drop(MONTH).limit(0).write.parquet(f"{staging.path}/none")
             no_rows = self._files.only_file(f"{staging.path}/none")

@@ -1,6 +1,8 @@
 """Parquet tables whose partitions are replaced together or not at all, for merges and streams."""
 
+import math
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ Slices = Collection[str | int]
 
 _WRITE = "write="
 _MANIFEST = "_manifest.json"
+_TASK_BYTES = 16 << 20
 
 
 def slices_in(df: DataFrame, expression: str) -> list[str | int]:
@@ -70,6 +73,17 @@ class StoredTable:
         folders = (f"{self._root}/{held[name]}" for name in wanted)
         return self.spark.read.schema(schema).option("basePath", self._root).parquet(*folders).to(schema)
 
+    def read_apart(self, slices: Slices) -> DataFrame:
+        """``read`` in which no task has rows of two slices, and a slice has only the tasks that its size calls for."""
+        held = self._manifest()["slices"]
+
+        def read_one(name: str) -> DataFrame:
+            tasks = math.ceil(self._files.size(f"{self._root}/{held[name]}") / _TASK_BYTES)
+            # Spark would run a union of single partitions as one task.
+            return self.read([name]).coalesce(max(tasks, 2))
+
+        return reduce(DataFrame.union, map(read_one, sorted(held.keys() & map(str, slices))), self.read([]))
+
     def replace(self, df: DataFrame, slices: Slices) -> None:
         """Make the rows the whole content of the given slices. One that gets no rows is emptied."""
         before, replaced = self._manifest(), set(map(str, slices))

@@ -6,13 +6,14 @@ from unittest import mock
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fairweather.jobs.export import DailyWeatherExport, daily_weather_export
 from fairweather.jobs.merges import DailyWeatherStore
 from fairweather.sources.exports import MonthlyExport
 from fairweather.sources.filesystem import FileSystem
 from tests.odd_rows import HEADER, line, report
-from tests.support import assert_rows, frame, table_rows
+from tests.support import assert_rows, frame, physical_plan, table_rows
 from tests.worked_examples import Example
 
 STORED = [report("a"), report("b"), report("a", "2015-07-01"), report("a", "2011-01-01")]
@@ -100,3 +101,19 @@ def test_a_folder_that_holds_something_else_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not an export")
     with pytest.raises(FileExistsError, match="notes.txt"):
         MonthlyExport(spark, str(tmp_path)).update(frame(spark, "a int, ref_month string", []), {})
+
+
+def test_stored_days_are_exported_without_a_shuffle(spark, export):
+    plans = []
+    watched = property(lambda df: plans.append(physical_plan(df)) or DataFrameWriter(df))
+    with mock.patch.object(type(spark.range(0)), "write", watched):
+        assert export.update() == ["2015-06", "2015-08"]
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_a_checksum_is_the_exact_sum_of_the_row_hashes(spark, tmp_path):
+    rows = frame(spark, "a int, ref_month string", [(n, "2015-01") for n in range(100)])
+    export = MonthlyExport(spark, f"{tmp_path}/export")
+    export.update(rows, {"2015": "first"})
+    checksum = sum(row[0] for row in rows.selectExpr("xxhash64(a, isnull(a))").collect())
+    assert export.manifest["months"]["2015-01"]["content"] == f"100 rows, checksum {checksum}"
