@@ -10,9 +10,10 @@ from fairweather.functions.geo import on_globe
 from fairweather.measures import MARKERS, MEASURE_NAMES, MONTHLY_SUMMARY, TEMPERATURES
 from fairweather.operators.aggregate import aggregate_by_spec, top_per_key
 from fairweather.operators.columns import cast_measures, derive_columns, to_celsius
+from fairweather.operators.spread import spread_by_key
 from fairweather.plans.places import Departments, read_departments
 from fairweather.rules import CORRECTED, Rules
-from fairweather.sources.tables import read_table
+from fairweather.sources.tables import read_table, table_bytes
 
 STATION_DAY = ["station", "obs_date"]
 DAY_VALUES = ["french", "lat", "lon", *MEASURE_NAMES]
@@ -56,7 +57,11 @@ def without_foreign_readings(reports: DataFrame, rules: Rules = CORRECTED) -> Da
 
 
 def clean_days(
-    reports: DataFrame, rules: Rules = CORRECTED, precedence: str = LAST_RECEIVED, only_french: bool = False
+    reports: DataFrame,
+    rules: Rules = CORRECTED,
+    precedence: str = LAST_RECEIVED,
+    only_french: bool = False,
+    source_bytes: int = 0,
 ) -> DataFrame:
     """The first valid report of each station and day by ``precedence``, typed, with markers null and in Celsius.
 
@@ -64,13 +69,18 @@ def clean_days(
     null unless the position is possible. Measures are parsed after the choice, so a flood of reissues costs no parsing.
 
     With ``only_french``, a foreign report can still supersede a French one, but is shuffled without its readings.
+    Given ``source_bytes``, the reports' size on disk, a large archive is sorted by as many tasks as that calls for.
+    Each gets whole station months, so that a monthly summary has little left to shuffle.
     """
     named_reports = derive_columns(
         valid_reports(without_foreign_readings(reports, rules) if only_french else reports, rules),
         french=_is_french(rules),
         country=r"nullif(regexp_extract(station_name, r', ([A-Z][A-Z])\z', 1), '')",
+        _month="trunc(obs_date, 'MM')",
     )
-    winners = top_per_key(named_reports, STATION_DAY, precedence).where("french" if only_french else "true")
+    spread = spread_by_key(named_reports, ["station", "_month"], source_bytes)
+    keys = STATION_DAY if spread is named_reports else [*STATION_DAY, "_month"]
+    winners = top_per_key(spread, keys, precedence).drop("_month").where("french" if only_french else "true")
     typed = to_celsius(cast_measures(winners, _READINGS, MARKERS), TEMPERATURES)
     possible = on_globe("latitude", "longitude")
     placed = derive_columns(typed, lat=f"IF({possible}, latitude, NULL)", lon=f"IF({possible}, longitude, NULL)")
@@ -129,14 +139,19 @@ def country_months(days: DataFrame) -> DataFrame:
     return area_months(station_months, ["country"])
 
 
+def _read_days(spark: SparkSession, data_dir: str, rules: Rules, only_french: bool) -> DataFrame:
+    reports, size = read_table(spark, data_dir, "daily_weather"), table_bytes(spark, data_dir, "daily_weather")
+    return clean_days(reports, rules, only_french=only_french, source_bytes=size)
+
+
 def read_clean_days(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
     """``clean_days`` of the source table."""
-    return clean_days(read_table(spark, data_dir, "daily_weather"), rules)
+    return _read_days(spark, data_dir, rules, only_french=False)
 
 
 def read_french_days(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
     """The French ``clean_days`` of the source table, which is mostly foreign in a worldwide archive."""
-    return clean_days(read_table(spark, data_dir, "daily_weather"), rules, only_french=True)
+    return _read_days(spark, data_dir, rules, only_french=True)
 
 
 def read_clean_months(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:

@@ -39,6 +39,13 @@ COLUMNS = {
 }
 
 
+def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The size of a source table on disk."""
+    path = f"{data_dir}/{table}.parquet"
+    store = FileSystem(spark, path)
+    return store.size(path) if store.exists(path) else 0
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, files: Iterable[str] | None = None) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, or only some ``files`` of it, and check its columns.
 
