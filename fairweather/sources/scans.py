@@ -1,6 +1,7 @@
 """Scans that divide their files among tasks in their own way, while the caller's settings stay as they are."""
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +31,13 @@ def in_session(spark: SparkSession, scan: DataFrame) -> DataFrame:
     """A scan keeps the task size of the session that made it, and a union belongs to that of its first part."""
     no_rows = spark.range(0).where("false").selectExpr(*(f"NULL AS {quoted(name)}" for name in scan.columns))
     return no_rows.union(scan)
+
+
+def stream_in_session(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """``in_session`` for a stream, which cannot be part of a union with a table and so goes through a passing view."""
+    name = f"fairweather_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return spark.readStream.table(f"{quoted(spark.conf.get('spark.sql.globalTempDatabase'))}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairweather.measures import MEASURE_NAMES
 from fairweather.operators.columns import require_columns
 from fairweather.sources.filesystem import FileSystem
-from fairweather.sources.scans import TASK_BYTES, bytes_setting, in_session, twin_session
+from fairweather.sources.scans import TASK_BYTES, bytes_setting, in_session, stream_in_session, twin_session
 
 # The tables' short texts take some fifteen times their size on disk once a task sorts or groups them.
 MAX_TASK_BYTES = 32 << 20
@@ -64,8 +64,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str, files: Iterable[s
 
 
 def stream_table(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder into which Parquet files with the rows of a table are delivered."""
-    reader = spark.readStream.schema(", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items()))
+    """Follow a folder into which Parquet files with the rows of a table are delivered.
+
+    However large a delivery is, a task gets no more of it than in ``read_table``.
+    """
+    fits = bytes_setting(spark, TASK_BYTES) <= MAX_TASK_BYTES
+    session = spark if fits else twin_session(spark, {TASK_BYTES: MAX_TASK_BYTES})
+    reader = session.readStream.schema(", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items()))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    arrivals = reader.parquet(inbox)
+    return arrivals if fits else stream_in_session(spark, arrivals)

@@ -15,7 +15,7 @@ from fairweather.plans.extremes import peaks_over_threshold
 from fairweather.plans.places import nearest_centroid_accuracy
 from fairweather.plans.series import unpivot_series
 from fairweather.plans.tourism import department_weather_tourism
-from fairweather.sources.tables import read_table
+from fairweather.sources.tables import read_table, stream_table
 from tests.odd_rows import report
 from tests.support import assert_rows, frame, physical_plan, session_settings
 from tests.worked_examples import CENTRES, write_rows
@@ -101,3 +101,12 @@ def test_small_tasks_keep_filters_in_the_scan_and_thin_days_before_the_shuffle(o
     assert "GreaterThanOrEqual(obs_date,2010-01-01)" in daily and "padding" not in daily
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
     assert_rows(days.select("station", "departement"), [("odd", "South")])
+
+
+def test_a_task_reads_a_bounded_share_of_a_delivery(one_core, bulky_tables):
+    settings = one_core.conf.getAll
+    arrivals = stream_table(one_core, f"{bulky_tables}/daily_weather.parquet", "daily_weather")
+    writer = arrivals.selectExpr("spark_partition_id() AS task").writeStream.trigger(availableNow=True)
+    writer.start(f"{bulky_tables}/tasks", checkpointLocation=f"{bulky_tables}/checkpoint").awaitTermination()
+    assert_rows(one_core.read.parquet(f"{bulky_tables}/tasks").groupBy("task").count().select("count"), [(2,)] * 6)
+    assert arrivals.sparkSession is one_core and one_core.conf.getAll == settings
