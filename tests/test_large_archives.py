@@ -41,3 +41,11 @@ def test_days_are_sorted_once_by_more_tasks_than_the_session_shuffles_to(spark,
     assert plan.count("hashpartitioning") == plan.count("Sort [") == 1
     assert days.rdd.getNumPartitions() == TASKS
     assert_matches_sql(days, tables, daily_sql.DEPARTMENT_DAYS)
+
+
+def test_a_station_month_is_summarised_in_the_task_that_sorted_it(spark, tables):
+    with as_large_archive(spark, tables):
+        days, months = daily.read_clean_days(spark, tables), daily.country_monthly_weather(spark, tables)
+    placed = days.selectExpr("station", "trunc(obs_date, 'MM') AS month", "spark_partition_id() AS task").distinct()
+    assert_rows(placed.groupBy("station", "month").count().selectExpr("max(count)"), [(1,)])
+    assert_matches_sql(months, tables, daily_sql.COUNTRY_MONTHS)
