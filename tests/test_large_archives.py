@@ -3,11 +3,12 @@
 from contextlib import contextmanager
 from unittest import mock
 
+from fairweather.models import rain
 from fairweather.operators import spread
 from fairweather.operators.spread import spread_by_key
 from fairweather.plans import daily, daily_sql
 from fairweather.sources.tables import table_bytes
-from tests.support import assert_matches_sql, assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan, sql_rows
 
 TASKS = 20
 
@@ -49,3 +50,16 @@ def test_a_station_month_is_summarised_in_the_task_that_sorted_it(spark, tables)
     placed = days.selectExpr("station", "trunc(obs_date, 'MM') AS month", "spark_partition_id() AS task").distinct()
     assert_rows(placed.groupBy("station", "month").count().selectExpr("max(count)"), [(1,)])
     assert_matches_sql(months, tables, daily_sql.COUNTRY_MONTHS)
+
+
+def is_spread(df):
+    return f", {TASKS}), REPARTITION_BY_NUM" in physical_plan(df, "simple")
+
+
+def test_the_rain_model_judges_the_same_days_of_a_large_archive(spark, tables):
+    with as_large_archive(spark, tables), mock.patch.object(rain, "materialize", wraps=rain.materialize) as stored:
+        judged = rain.rain_day_classifier(spark, tables)
+    assert is_spread(stored.call_args.args[0])
+    days = f"SELECT station, obs_date, prcp > 0 FROM ({daily_sql.CLEAN_DAYS})"
+    expected = sql_rows(tables, f"{days} WHERE prcp IS NULL OR year(obs_date) >= 2018")
+    assert_rows(judged.where("rain_probability BETWEEN 0 AND 1").drop("rain_probability"), expected)
