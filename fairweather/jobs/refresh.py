@@ -23,7 +23,7 @@ from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.filesystem import FileSystem, as_reader_path
 from fairweather.sources.scratch import materialized, scratch_folder
 from fairweather.sources.stored_table import StoredTable, month_and_bucket, slices_in
-from fairweather.sources.tables import COLUMNS, read_table
+from fairweather.sources.tables import COLUMNS, read_table, table_bytes
 
 FIRST_BUILD_UNTIL = datetime(2019, 1, 1)
 
@@ -66,10 +66,13 @@ class IncrementalMonths:
         self.days = StoredTable(spark, f"{folder}/days", "slice")
         self.subtotals = StoredTable(spark, f"{folder}/subtotals", "bucket")
 
-    def take_in(self, reports: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Returns all department rows of the months that the reports touch, and those months."""
+    def take_in(self, reports: DataFrame, source_bytes: int = 0) -> tuple[DataFrame, list[str]]:
+        """Returns all department rows of the months that the reports touch, and those months.
+
+        ``source_bytes`` is as for ``clean_days``.
+        """
         where = named(slice=month_and_bucket(month_of("obs_date"), "station", self.buckets))
-        days = clean_days(without_foreign_readings(reports, self.rules), self.rules)
+        days = clean_days(without_foreign_readings(reports, self.rules), self.rules, source_bytes=source_bytes)
         cleaned = days.select(*STATION_DAY, *DAY_VALUES, "received_at", "report_id", *where)
         with materialized(self.spark, cleaned) as new_days:
             slices = slices_in(new_days, "slice")
@@ -142,7 +145,8 @@ class MonthlyWeatherStore:
         """Make the first build from the table ``daily_weather``, or finish one that stopped."""
         if not self._files_read.version:
             listed = self._source_files(data_dir)
-            self._advance(read_table(self.spark, data_dir, "daily_weather").where(self._is_early))
+            reports = read_table(self.spark, data_dir, "daily_weather").where(self._is_early)
+            self._advance(reports, table_bytes(self.spark, data_dir, "daily_weather"))
             self._first_keys.replace(self.months.read().selectExpr(*DEPARTMENT_PERIOD, "false AS is_new"), ["false"])
             self._files_read.replace(derive_columns(listed, extent="'early'"), ["early"])
 
@@ -151,11 +155,12 @@ class MonthlyWeatherStore:
         self.build(data_dir)
         listed = self._source_files(data_dir)
         known = listed.join(self._files_read.read(), listed.columns, "left")
-        unread = known.where("NOT extent <=> 'whole'").groupBy("extent").agg(*named(paths="collect_list(path)"))
-        parts = [self._unread_reports(data_dir, *files) for files in unread.collect()]
+        by_extent = known.where("NOT extent <=> 'whole'").groupBy("extent")
+        unread = by_extent.agg(*named(paths="collect_list(path)", size="sum(length)")).collect()
+        parts = [self._unread_reports(data_dir, files.extent, files.paths) for files in unread]
         if not parts:
             return []
-        months = self._advance(reduce(DataFrame.union, parts))
+        months = self._advance(reduce(DataFrame.union, parts), sum(files.size for files in unread))
         self._files_read.replace(derive_columns(listed, extent="'whole'"), ["early", "whole"])
         return months
 
@@ -176,8 +181,8 @@ class MonthlyWeatherStore:
         reports = read_table(self.spark, data_dir, "daily_weather", files=map(as_reader_path, paths))
         return reports.where(f"NOT {self._is_early}" if extent == "early" else "true").select(*COLUMNS["daily_weather"])
 
-    def _advance(self, reports: DataFrame) -> list[str]:
-        rows, months = self.increments.take_in(reports)
+    def _advance(self, reports: DataFrame, source_bytes: int) -> list[str]:
+        rows, months = self.increments.take_in(reports, source_bytes)
         self.months.replace_compactly(rows, months)
         return months
 

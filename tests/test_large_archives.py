@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from unittest import mock
 
+from fairweather.jobs import refresh, refresh_sql
 from fairweather.models import rain
 from fairweather.operators import spread
 from fairweather.operators.spread import spread_by_key
@@ -63,3 +64,11 @@ def test_the_rain_model_judges_the_same_days_of_a_large_archive(spark, tables):
     days = f"SELECT station, obs_date, prcp > 0 FROM ({daily_sql.CLEAN_DAYS})"
     expected = sql_rows(tables, f"{days} WHERE prcp IS NULL OR year(obs_date) >= 2018")
     assert_rows(judged.where("rain_probability BETWEEN 0 AND 1").drop("rain_probability"), expected)
+
+
+def test_both_the_first_build_and_the_refresh_spread_their_reports(spark, tables):
+    watched = mock.patch.object(refresh, "materialized", wraps=refresh.materialized)
+    with as_large_archive(spark, tables), watched as stored:
+        months = refresh.monthly_weather_refresh(spark, tables)
+    assert sum(is_spread(call.args[1]) for call in stored.call_args_list) == 2
+    assert_matches_sql(months, tables, refresh_sql.REFRESHED_MONTHS)
