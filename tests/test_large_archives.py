@@ -3,7 +3,7 @@
 from contextlib import contextmanager
 from unittest import mock
 
-from fairweather.jobs import refresh, refresh_sql
+from fairweather.jobs import publish, refresh, refresh_sql
 from fairweather.models import rain
 from fairweather.operators import spread
 from fairweather.operators.spread import spread_by_key
@@ -72,3 +72,15 @@ def test_both_the_first_build_and_the_refresh_spread_their_reports(spark, tables
         months = refresh.monthly_weather_refresh(spark, tables)
     assert sum(is_spread(call.args[1]) for call in stored.call_args_list) == 2
     assert_matches_sql(months, tables, refresh_sql.REFRESHED_MONTHS)
+
+
+def assert_published_from_spread_days(spark, tables, job, statement):
+    watched = mock.patch.object(publish, "replace_years", wraps=publish.replace_years)
+    with as_large_archive(spark, tables), watched as written:
+        published = job(spark, tables)
+    assert is_spread(written.call_args.args[0])
+    assert_matches_sql(published, tables, statement)
+
+
+def test_clean_months_of_a_large_archive(spark, tables):
+    assert_published_from_spread_days(spark, tables, publish.monthly_weather_clean, daily_sql.CLEAN_MONTHS)
