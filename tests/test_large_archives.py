@@ -7,7 +7,7 @@ from fairweather.jobs import publish, refresh, refresh_sql
 from fairweather.models import rain
 from fairweather.operators import spread
 from fairweather.operators.spread import spread_by_key
-from fairweather.plans import daily, daily_sql
+from fairweather.plans import daily, daily_sql, tourism, tourism_sql
 from fairweather.sources.tables import table_bytes
 from tests.support import assert_matches_sql, assert_rows, physical_plan, sql_rows
 
@@ -84,3 +84,10 @@ def assert_published_from_spread_days(spark, tables, job, statement):
 
 def test_clean_months_of_a_large_archive(spark, tables):
     assert_published_from_spread_days(spark, tables, publish.monthly_weather_clean, daily_sql.CLEAN_MONTHS)
+
+
+def test_both_sets_of_rules_compared_on_a_large_archive(spark, tables):
+    with as_large_archive(spark, tables):
+        compared = tourism.original_versus_clean(spark, tables)
+    assert is_spread(compared)
+    assert_matches_sql(compared, tables, tourism_sql.ORIGINAL_VERSUS_CLEAN)
