@@ -91,3 +91,10 @@ def test_both_sets_of_rules_compared_on_a_large_archive(spark, tables):
         compared = tourism.original_versus_clean(spark, tables)
     assert is_spread(compared)
     assert_matches_sql(compared, tables, tourism_sql.ORIGINAL_VERSUS_CLEAN)
+
+
+def test_correlations_over_a_large_archive(spark, tables):
+    with as_large_archive(spark, tables):
+        correlations = tourism.weather_nights_correlation(spark, tables)
+    assert is_spread(correlations)
+    assert_matches_sql(correlations, tables, tourism_sql.WEATHER_NIGHTS_CORRELATION)
