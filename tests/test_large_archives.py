@@ -98,3 +98,7 @@ def test_correlations_over_a_large_archive(spark, tables):
         correlations = tourism.weather_nights_correlation(spark, tables)
     assert is_spread(correlations)
     assert_matches_sql(correlations, tables, tourism_sql.WEATHER_NIGHTS_CORRELATION)
+
+
+def test_clean_weather_and_nights_of_a_large_archive(spark, tables):
+    assert_published_from_spread_days(spark, tables, publish.weather_tourism_clean, tourism_sql.CLEAN_WEATHER_TOURISM)
