@@ -1,9 +1,10 @@
 """Shuffles whose number of tasks follows the size of their source rather than the session's fixed setting."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The share of a source, in bytes on disk, that one task sorts after the shuffle.
 SORT_TASK_BYTES = 16 << 20
@@ -15,17 +16,28 @@ SMALL_SOURCE_BYTES = 128 << 20
 _SAMPLE_BYTES = 4 << 20
 
 
-def spread_by_key(df: DataFrame, keys: Sequence[str], source_bytes: int) -> DataFrame:
-    """All rows, with each key in one task and enough tasks for what each gets not to grow with the source.
+def spread_by_key(
+    df: DataFrame, keys: Sequence[str], source_bytes: int, thin: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The rows, with each key in one task and enough tasks for what each gets not to grow with the source.
 
-    Spark thins a task's rows only below a shuffle that it inserts itself. So the shuffle is left to Spark if the source
-    is small, or if a sample shows one key to have more rows than a task of that shuffle would get.
+    Spark thins a task's rows only below a shuffle that it inserts itself. So a key that has more than a task's share of
+    a sample first goes through ``thin``: the reduction that the caller applies next, which must keep the columns and be
+    safe to repeat. Without ``thin`` such a key leaves the whole shuffle to Spark, as a small source does.
     """
     if source_bytes <= SMALL_SOURCE_BYTES:
         return df
     usual_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.select(*keys).sample(min(1.0, _SAMPLE_BYTES / source_bytes), seed=0).groupBy(*keys).count()
-    heaviest, total = counts.selectExpr("max(count)", "sum(count)").first()
-    if not total or heaviest * usual_tasks > total:
+    tasks = max(usual_tasks, math.ceil(source_bytes / SORT_TASK_BYTES))
+    key_hash = F.xxhash64(*keys)
+    sample = df.select(key_hash.alias("key")).sample(min(1.0, _SAMPLE_BYTES / source_bytes), seed=0)
+    # There cannot be more keys above a task's share than there are tasks.
+    heaviest = dict(sample.rollup("key").count().orderBy(F.desc("count")).head(tasks + 1))
+    total = heaviest.pop(None, 0)
+    flooding = [key for key, count in heaviest.items() if count * (tasks if thin else usual_tasks) > total]
+    if not total or (flooding and not thin):
         return df
-    return df.repartition(max(usual_tasks, math.ceil(source_bytes / SORT_TASK_BYTES)), *keys)
+    if flooding:
+        floods = key_hash.isin(flooding)
+        df = df.where(~floods).unionByName(thin(df.where(floods)))
+    return df.repartition(tasks, *keys)

@@ -1,6 +1,7 @@
 """Clean daily weather, one trustworthy row per station and day, and the monthly figures made from it."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,7 +71,8 @@ def clean_days(
 
     With ``only_french``, a foreign report can still supersede a French one, but is shuffled without its readings.
     Given ``source_bytes``, the reports' size on disk, a large archive is sorted by as many tasks as that calls for.
-    Each gets whole station months, so that a monthly summary has little left to shuffle.
+    Each gets whole station months, so that a monthly summary has little left to shuffle. A station month with more
+    reports than suit a task is reduced to its days beforehand.
     """
     named_reports = derive_columns(
         valid_reports(without_foreign_readings(reports, rules) if only_french else reports, rules),
@@ -78,7 +80,8 @@ def clean_days(
         country=r"nullif(regexp_extract(station_name, r', ([A-Z][A-Z])\z', 1), '')",
         _month="trunc(obs_date, 'MM')",
     )
-    spread = spread_by_key(named_reports, ["station", "_month"], source_bytes)
+    thin = partial(top_per_key, keys=STATION_DAY, order=precedence)
+    spread = spread_by_key(named_reports, ["station", "_month"], source_bytes, thin)
     keys = STATION_DAY if spread is named_reports else [*STATION_DAY, "_month"]
     winners = top_per_key(spread, keys, precedence).drop("_month").where("french" if only_french else "true")
     typed = to_celsius(cast_measures(winners, _READINGS, MARKERS), TEMPERATURES)
