@@ -31,6 +31,9 @@ _SIGNALS = {
 # Signals are cut off here, so that a spike in one sensor cannot outvote the others.
 _SIGNAL_LIMIT = 4
 
+# The share of the stored days that one task gets. The fit keeps their features in memory, at several times that size.
+_FIT_TASK_BYTES = 16 << 20
+
 
 def fit_rain_model(days: DataFrame) -> PipelineModel:
     """Logistic regression on clean days with a non-null ``rained``. A missing signal is zero and sets a flag."""
@@ -65,7 +68,7 @@ def classify_days(days: DataFrame, model_dir: str, test_from: int = 2018) -> Dat
 
     ``model_dir`` must be new. The model can be loaded again with ``PipelineModel.load(model_dir)``.
     """
-    labelled = materialize(days.selectExpr(*STATION_DAY, *READINGS, "prcp > 0 AS rained"))
+    labelled = materialize(days.selectExpr(*STATION_DAY, *READINGS, "prcp > 0 AS rained"), _FIT_TASK_BYTES)
     for_training = f"rained IS NOT NULL AND obs_date < DATE '{test_from}-01-01'"
     training, others = labelled.where(for_training), labelled.where(f"NOT ({for_training})")
     if training.isEmpty():

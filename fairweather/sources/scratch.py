@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairweather.sources.filesystem import OwnFolder
+from fairweather.sources.filesystem import FileSystem, OwnFolder
+from fairweather.sources.scans import TASK_BYTES, bytes_setting, in_session, twin_session
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,14 +31,20 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield folder.path
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
-    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+def _write_and_read(spark: SparkSession, df: DataFrame, folder: str, task_bytes: int | None = None) -> DataFrame:
+    path = f"{folder}/rows"
+    df.write.parquet(path)
+    if task_bytes and task_bytes < min(FileSystem(spark, path).size(path), bytes_setting(spark, TASK_BYTES)):
+        return in_session(spark, twin_session(spark, {TASK_BYTES: task_bytes}).read.schema(df.schema).parquet(path))
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage. Spark then knows their size when it plans a join."""
-    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession))
+def materialize(df: DataFrame, task_bytes: int | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage. Spark then knows their size when it plans a join.
+
+    Given ``task_bytes``, a task reads at most so much of the stored rows, rounded to whole row groups.
+    """
+    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession), task_bytes)
 
 
 @contextmanager

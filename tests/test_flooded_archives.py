@@ -2,15 +2,17 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from unittest import mock
 
 import pytest
 
+from fairweather.models import rain
 from fairweather.operators.aggregate import aggregate_by_spec
 from fairweather.operators.spread import spread_by_key
 from fairweather.plans import daily, daily_sql
 from tests.odd_rows import report
-from tests.support import assert_matches_sql, assert_rows
-from tests.test_large_archives import as_large_archive, is_spread
+from tests.support import assert_matches_sql, assert_rows, sql_rows
+from tests.test_large_archives import TASKS, as_large_archive, is_spread
 from tests.worked_examples import NORTH, SOUTH, Example, nights
 
 MONTHS = [f"{year}-{month:02d}" for year in (2015, 2018) for month in range(5, 9)]
@@ -54,3 +56,16 @@ def test_country_months_of_a_flooded_archive(spark, flooded):
         months = daily.country_monthly_weather(spark, flooded)
     assert is_spread(months)
     assert_matches_sql(months, flooded, daily_sql.COUNTRY_MONTHS)
+
+
+def test_the_rain_model_is_fitted_in_small_tasks_however_few_the_cores(spark, flooded):
+    one_core = spark.newSession()
+    one_core.conf.set("spark.sql.files.minPartitionNum", "1")
+    watched = mock.patch.object(rain, "fit_rain_model", wraps=rain.fit_rain_model)
+    with as_large_archive(spark, flooded), mock.patch.object(rain, "_FIT_TASK_BYTES", 8 << 10), watched as fitted:
+        judged = rain.rain_day_classifier(one_core, flooded)
+    training = fitted.call_args.args[0]
+    assert training.rdd.getNumPartitions() == TASKS
+    days = f"SELECT station, obs_date, prcp > 0 FROM ({daily_sql.CLEAN_DAYS}) WHERE year(obs_date) < 2018"
+    assert_rows(training.select("station", "obs_date", "rained"), sql_rows(flooded, days))
+    assert_rows(judged, rain.rain_day_classifier(spark, flooded))
