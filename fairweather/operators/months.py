@@ -2,17 +2,23 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fairweather.functions.expressions import literal, named, quoted
 from fairweather.functions.numbers import number
-from fairweather.operators.columns import require_columns
+from fairweather.operators.aggregate import aggregate_by_spec
+from fairweather.operators.columns import derive_columns, require_columns
+from fairweather.operators.spread import spread_by_key
 
 # The columns in which ``fold_years`` puts January to December, and what stands for any of them in ``for_each_cell``.
 CELLS = [f"cell_{month}" for month in range(1, 13)]
 CELL = "<cell>"
 
+# A task of ``sum_month_columns`` holds its figures as partial sums, as sums per key, and sorted for the join.
+_TIMES_HELD = 3
+
 
 def month_column(month: str) -> str:
     return "m" + month.replace("-", "_")
@@ -87,29 +93,36 @@ def unfold_years(df: DataFrame, arrays: Sequence[str], months: Sequence[str]) ->
     )
 
 
-def sum_month_columns(values: DataFrame, labels: DataFrame, key: str, months: Sequence[str]) -> DataFrame:
+def sum_month_columns(
+    values: DataFrame, labels: DataFrame, key: str, months: Sequence[str], source_bytes: int = 0
+) -> DataFrame:
     """Join figures to their labels on ``key`` and add up each month by the labels' other columns.
 
     Gives one row per label and ``ref_month``: ``total`` of the cells that are numbers, null if none is, their count
     ``cells``, and ``missing_cells``. Repeats of a key multiply as in any inner join, but both sides are reduced to
     sums and counts first, so the pairs are never formed.
+
+    Given ``source_bytes``, the figures' size on disk, as many tasks as that calls for reduce and join a large table.
     """
     groups = [name for name in labels.columns if name != key]
     label_counts = labels.groupBy(key, *groups).agg(*named(_copies="count(*)"))
-    amount = number(CELL)
-    per_key = (
-        fold_years(values, [key], months)
-        .groupBy(key, "year")
-        .agg(*named(_sums=for_each_cell(f"sum({amount})"), _counts=for_each_cell(f"count({amount})"), _rows="count(*)"))
+    sums, counts = ([f"_{kind}_{cell}" for cell in CELLS] for kind in ("sum", "count"))
+    years = fold_years(values.where(f"{quoted(key)} IS NOT NULL"), [key], months)
+    figures = derive_columns(
+        years.select(key, "year", *named(**dict(zip(sums, map(number, CELLS))))),
+        **{count: f"bigint({amount} IS NOT NULL)" for count, amount in zip(counts, sums)},
+        _rows="1L",
     )
+    add_up = partial(aggregate_by_spec, keys=[key, "year"], spec=dict.fromkeys([*sums, *counts, "_rows"], "sum"))
+    per_key = add_up(spread_by_key(figures, [key], source_bytes * _TIMES_HELD, add_up))
 
-    def weighted(array: str) -> str:
-        return f"array({', '.join(f'sum({array}[{month}] * _copies)' for month in range(12))})"
+    def weighted(columns: Sequence[str]) -> str:
+        return f"array({', '.join(f'sum({column} * _copies)' for column in columns)})"
 
     per_label = (
         per_key.join(label_counts, key)
         .groupBy(*groups, "year")
-        .agg(*named(total=weighted("_sums"), cells=weighted("_counts"), _pairs="sum(_rows * _copies)"))
+        .agg(*named(total=weighted(sums), cells=weighted(counts), _pairs="sum(_rows * _copies)"))
     )
     long = unfold_years(per_label, ["total", "cells"], months)
     return long.selectExpr(*map(quoted, groups), "ref_month", "total", "cells", "_pairs - cells AS missing_cells")

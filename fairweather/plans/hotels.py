@@ -12,7 +12,7 @@ from fairweather.operators.columns import derive_columns, derive_once, filter_te
 from fairweather.operators.months import pivot_months, select_month_columns, sum_month_columns
 from fairweather.plans.series import FIGURE, latest_figures, series_arrays, unrevised_figures, valid_revisions
 from fairweather.rules import CORRECTED, ORIGINAL, Rules
-from fairweather.sources.tables import read_table
+from fairweather.sources.tables import read_table, table_bytes
 
 # How the catalog words a monthly series, a count of hotel nights, and the three residences.
 MONTHLY = "Mensuelle"
@@ -36,10 +36,17 @@ def join_series(series: DataFrame, values: DataFrame, rules: Rules = ORIGINAL) -
 
 
 def sum_nights(
-    series: DataFrame, values: DataFrame, rules: Rules = ORIGINAL, keys: Sequence[str] = BY_RESIDENCE
+    series: DataFrame,
+    values: DataFrame,
+    rules: Rules = ORIGINAL,
+    keys: Sequence[str] = BY_RESIDENCE,
+    source_bytes: int = 0,
 ) -> DataFrame:
-    """Per key and month the ``nights``, null without any number, and the counts ``cells`` and ``missing_cells``."""
-    sums = sum_month_columns(values, series.select("idbank", *keys), "idbank", rules.months)
+    """Per key and month the ``nights``, null without any number, and the counts ``cells`` and ``missing_cells``.
+
+    ``source_bytes``, the size of ``values`` on disk, decides how many tasks share a large table.
+    """
+    sums = sum_month_columns(values, series.select("idbank", *keys), "idbank", rules.months, source_bytes)
     return sums.withColumnRenamed("total", "nights")
 
 
@@ -170,7 +177,8 @@ def hotel_series_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_nights(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """``sum_nights`` of the source tables."""
-    return sum_nights(hotel_series_catalog(spark, data_dir, rules), read_table(spark, data_dir, "series_values"), rules)
+    values, size = read_table(spark, data_dir, "series_values"), table_bytes(spark, data_dir, "series_values")
+    return sum_nights(hotel_series_catalog(spark, data_dir, rules), values, rules, source_bytes=size)
 
 
 def read_clean_nights(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:

@@ -1,5 +1,6 @@
 """One key with most of the rows must not leave the other rows to the session's few tasks. All rows are made up."""
 
+import re
 from datetime import datetime, timedelta
 from functools import partial
 from unittest import mock
@@ -9,9 +10,9 @@ import pytest
 from fairweather.models import rain
 from fairweather.operators.aggregate import aggregate_by_spec
 from fairweather.operators.spread import spread_by_key
-from fairweather.plans import daily, daily_sql
+from fairweather.plans import daily, daily_sql, tourism, tourism_sql
 from tests.odd_rows import report
-from tests.support import assert_matches_sql, assert_rows, sql_rows
+from tests.support import assert_matches_sql, assert_rows, physical_plan, sql_rows
 from tests.test_large_archives import TASKS, as_large_archive, is_spread
 from tests.worked_examples import NORTH, SOUTH, Example, nights
 
@@ -69,3 +70,15 @@ def test_the_rain_model_is_fitted_in_small_tasks_however_few_the_cores(spark, fl
     days = f"SELECT station, obs_date, prcp > 0 FROM ({daily_sql.CLEAN_DAYS}) WHERE year(obs_date) < 2018"
     assert_rows(training.select("station", "obs_date", "rained"), sql_rows(flooded, days))
     assert_rows(judged, rain.rain_day_classifier(spark, flooded))
+
+
+def spread_keys(df):
+    """The first key of each shuffle that is sized by its source."""
+    return sorted(re.findall(r"hashpartitioning\((\w+)#.*REPARTITION_BY_NUM", physical_plan(df, "simple")))
+
+
+def test_both_sets_of_rules_are_compared_from_spread_days_and_figures(spark, flooded):
+    with as_large_archive(spark, flooded):
+        compared = tourism.original_versus_clean(spark, flooded)
+    assert spread_keys(compared) == ["idbank", "idbank", "station"]
+    assert_matches_sql(compared, flooded, tourism_sql.ORIGINAL_VERSUS_CLEAN)
