@@ -14,7 +14,7 @@ from fairweather.plans.daily import DAY_VALUES, STATION_DAY, clean_days, invalid
 from fairweather.rules import CORRECTED, Rules
 from fairweather.sources.scratch import materialized, scratch_folder
 from fairweather.sources.stored_table import StoredTable, slices_in
-from fairweather.sources.tables import read_table
+from fairweather.sources.tables import read_table, table_bytes
 
 
 def _set_aside(rows: DataFrame, quarantine: StoredTable, table: StoredTable) -> None:
@@ -32,9 +32,10 @@ class DailyWeatherStore:
         self.rejected_lines = StoredTable(spark, f"{folder}/quarantine/lines", "table_version")
         self.invalid_changes = StoredTable(spark, f"{folder}/quarantine/changes", "table_version")
 
-    def build(self, reports: DataFrame) -> None:
-        """Store the clean days of raw reports."""
-        days = derive_columns(self._as_stored(clean_days(reports, self.rules)), outcome="'kept'")
+    def build(self, reports: DataFrame, source_bytes: int = 0) -> None:
+        """Store the clean days of raw reports. ``source_bytes`` is as for ``clean_days``."""
+        clean = clean_days(reports, self.rules, source_bytes=source_bytes)
+        days = derive_columns(self._as_stored(clean), outcome="'kept'")
         self.days.replace(days, self.rules.years)
 
     def merge(self, lines: DataFrame) -> None:
@@ -103,7 +104,7 @@ def open_daily_store(spark: SparkSession, data_dir: str, out_dir: str) -> DailyW
     """The clean daily table below ``out_dir``, which is built from the source table if it is not there yet."""
     store = DailyWeatherStore(spark, f"{out_dir}/daily_weather_upsert")
     if not store.days.version:
-        store.build(read_table(spark, data_dir, "daily_weather"))
+        store.build(read_table(spark, data_dir, "daily_weather"), table_bytes(spark, data_dir, "daily_weather"))
     return store
 
 

@@ -30,7 +30,7 @@ from fairweather.sources import headers
 from fairweather.sources.csv_files import read_quoted_csv, write_csv, write_quoted_csv
 from fairweather.sources.outputs import replace_years
 from fairweather.sources.scratch import scratch_folder
-from fairweather.sources.tables import read_table
+from fairweather.sources.tables import read_table, table_bytes
 
 
 def _publish_years(df: DataFrame, path: str, rules: Rules) -> DataFrame:
@@ -51,7 +51,8 @@ def daily_weather_clean(
     """One validated and typed row per station and day. Reports without a station or a usable date are set aside."""
     out_dir = out_dir or scratch_folder(spark)
     reports = read_table(spark, data_dir, "daily_weather")
-    days = clean_days(reports, rules).selectExpr(*STATION_DAY, *DAY_VALUES, "report_id", "year(obs_date) AS year")
+    clean = clean_days(reports, rules, source_bytes=table_bytes(spark, data_dir, "daily_weather"))
+    days = clean.selectExpr(*STATION_DAY, *DAY_VALUES, "report_id", "year(obs_date) AS year")
     published, _ = together(
         spark,
         lambda: _publish(days, f"{out_dir}/daily_weather_clean", partition_by="year").drop("year"),

@@ -5,15 +5,19 @@ from datetime import datetime, timedelta
 from functools import partial
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from fairweather.jobs import merges, publish
 from fairweather.models import rain
 from fairweather.operators.aggregate import aggregate_by_spec
 from fairweather.operators.spread import spread_by_key
 from fairweather.plans import daily, daily_sql, tourism, tourism_sql
+from fairweather.sources.stored_table import StoredTable
 from tests.odd_rows import report
 from tests.support import assert_matches_sql, assert_rows, physical_plan, sql_rows
-from tests.test_large_archives import TASKS, as_large_archive, is_spread
+from tests.test_large_archives import TASKS, as_large_archive, assert_published_from_spread_days, is_spread
 from tests.worked_examples import NORTH, SOUTH, Example, nights
 
 MONTHS = [f"{year}-{month:02d}" for year in (2015, 2018) for month in range(5, 9)]
@@ -38,7 +42,12 @@ def flooded(tmp_path_factory):
     series["series_values"] += [series["series_values"][1]] * 300 + [series["series_values"][0] | {"idbank": None}]
     series["series_catalog"] += [series["series_catalog"][1], series["series_catalog"][0] | {"idbank": None}]
     tables = Example(None, [], daily_weather=[*calm, *reissues, moved_abroad], **series)
-    return tables.write(tmp_path_factory.mktemp("flooded"))
+    folder = tables.write(tmp_path_factory.mktemp("flooded"))
+    path = f"{folder}/department_coords.parquet"
+    centres = pq.read_table(path)
+    blank = pa.nulls(len(centres), pa.string())
+    pq.write_table(centres.append_column("commune", blank).append_column("remark", blank), path)
+    return folder
 
 
 @pytest.mark.parametrize("flooding", ["0", "NULL"])
@@ -82,3 +91,19 @@ def test_both_sets_of_rules_are_compared_from_spread_days_and_figures(spark, flo
         compared = tourism.original_versus_clean(spark, flooded)
     assert spread_keys(compared) == ["idbank", "idbank", "station"]
     assert_matches_sql(compared, flooded, tourism_sql.ORIGINAL_VERSUS_CLEAN)
+
+
+def test_clean_months_of_a_flooded_archive(spark, flooded):
+    assert_published_from_spread_days(spark, flooded, publish.monthly_weather_clean, daily_sql.CLEAN_MONTHS)
+
+
+def test_published_and_stored_days_of_a_flooded_archive(spark, flooded, tmp_path):
+    with as_large_archive(spark, flooded):
+        with mock.patch.object(publish, "_publish", wraps=publish._publish) as published:
+            days = publish.daily_weather_clean(spark, flooded)
+        with mock.patch.object(StoredTable, "replace", autospec=True, side_effect=StoredTable.replace) as stored:
+            store = merges.open_daily_store(spark, flooded, str(tmp_path))
+    assert sorted(is_spread(call.args[0]) for call in published.call_args_list) == [False, True]
+    assert is_spread(stored.call_args.args[1])
+    assert_matches_sql(days, flooded, daily_sql.CLEAN_DAYS)
+    assert_rows(store.read().drop("outcome"), days.drop("report_id"))
