@@ -51,10 +51,14 @@ def sum_nights(
 
 
 def wide_nights(
-    series: DataFrame, values: DataFrame, rules: Rules = ORIGINAL, keys: Sequence[str] = BY_RESIDENCE
+    series: DataFrame,
+    values: DataFrame,
+    rules: Rules = ORIGINAL,
+    keys: Sequence[str] = BY_RESIDENCE,
+    source_bytes: int = 0,
 ) -> DataFrame:
     """``sum_nights`` with a column for each month."""
-    return pivot_months(sum_nights(series, values, rules, keys), keys, "nights", rules.months)
+    return pivot_months(sum_nights(series, values, rules, keys, source_bytes), keys, "nights", rules.months)
 
 
 def residence_columns(nights: DataFrame, period: str = "ref_month", **others: str) -> DataFrame:
@@ -188,14 +192,15 @@ def read_clean_nights(spark: SparkSession, data_dir: str, rules: Rules = CORRECT
 
 def department_hotel_nights(spark: SparkSession, data_dir: str, rules: Rules = ORIGINAL) -> DataFrame:
     """Hotel nights per department and residence, with a column for each month."""
-    values = read_table(spark, data_dir, "series_values")
-    return wide_nights(hotel_series_catalog(spark, data_dir, rules), values, rules)
+    values, size = read_table(spark, data_dir, "series_values"), table_bytes(spark, data_dir, "series_values")
+    return wide_nights(hotel_series_catalog(spark, data_dir, rules), values, rules, source_bytes=size)
 
 
 def nights_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel nights per department and indicator, with a column for each month: what the totals are made of."""
-    values = read_table(spark, data_dir, "series_values")
-    return wide_nights(hotel_series_catalog(spark, data_dir), values, keys=["departement", "indicateur"])
+    values, size = read_table(spark, data_dir, "series_values"), table_bytes(spark, data_dir, "series_values")
+    keys = ["departement", "indicateur"]
+    return wide_nights(hotel_series_catalog(spark, data_dir), values, keys=keys, source_bytes=size)
 
 
 def nights_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fairweather.jobs import merges, publish
 from fairweather.models import rain
 from fairweather.operators.aggregate import aggregate_by_spec
 from fairweather.operators.spread import spread_by_key
-from fairweather.plans import daily, daily_sql, tourism, tourism_sql
+from fairweather.plans import daily, daily_sql, hotels, hotels_sql, tourism, tourism_sql
 from fairweather.sources.stored_table import StoredTable
 from tests.odd_rows import report
 from tests.support import assert_matches_sql, assert_rows, physical_plan, sql_rows
@@ -107,3 +107,19 @@ def test_published_and_stored_days_of_a_flooded_archive(spark, flooded, tmp_path
     assert is_spread(stored.call_args.args[1])
     assert_matches_sql(days, flooded, daily_sql.CLEAN_DAYS)
     assert_rows(store.read().drop("outcome"), days.drop("report_id"))
+
+
+@pytest.mark.parametrize(
+    "query, keys, statement",
+    [
+        (tourism.weather_nights_correlation, ["idbank", "station"], tourism_sql.WEATHER_NIGHTS_CORRELATION),
+        (hotels.department_hotel_nights, ["idbank"], hotels_sql.HOTEL_NIGHTS),
+        (hotels.nights_by_indicator, ["idbank"], hotels_sql.NIGHTS_BY_INDICATOR),
+    ],
+    ids=["correlations", "by_residence", "by_indicator"],
+)
+def test_analyses_of_nights_start_from_spread_figures(spark, flooded, query, keys, statement):
+    with as_large_archive(spark, flooded):
+        result = query(spark, flooded)
+    assert spread_keys(result) == keys
+    assert_matches_sql(result, flooded, statement)
