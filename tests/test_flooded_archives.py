@@ -16,7 +16,7 @@ from fairweather.operators.spread import spread_by_key
 from fairweather.plans import daily, daily_sql, hotels, hotels_sql, tourism, tourism_sql
 from fairweather.sources.stored_table import StoredTable
 from tests.odd_rows import report
-from tests.support import assert_matches_sql, assert_rows, physical_plan, sql_rows
+from tests.support import assert_matches_sql, assert_rows, physical_plan, session_settings, sql_rows
 from tests.test_large_archives import TASKS, as_large_archive, assert_published_from_spread_days, is_spread
 from tests.worked_examples import NORTH, SOUTH, Example, nights
 
@@ -123,3 +123,14 @@ def test_analyses_of_nights_start_from_spread_figures(spark, flooded, query, key
         result = query(spark, flooded)
     assert spread_keys(result) == keys
     assert_matches_sql(result, flooded, statement)
+
+
+def test_a_catalog_too_large_to_broadcast_is_joined_in_the_tasks_of_the_figures(spark, flooded):
+    watched = mock.patch.object(publish, "replace_years", wraps=publish.replace_years)
+    no_broadcast = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with as_large_archive(spark, flooded), no_broadcast, watched as written:
+        published = publish.weather_tourism_clean(spark, flooded)
+        plan = physical_plan(written.call_args.args[0], "simple")
+    figure_tasks, catalog_tasks = map(int, re.findall(r"hashpartitioning\(idbank#\d+, (\d+)\)", plan))
+    assert figure_tasks == catalog_tasks > TASKS
+    assert_matches_sql(published, flooded, tourism_sql.CLEAN_WEATHER_TOURISM)
